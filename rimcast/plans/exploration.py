@@ -42,7 +42,8 @@ def pca_loadings(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def pca_by_season(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the components for every season, to follow how what sets players apart shifts over the years."""
-    return components.loadings(_fit(League(spark, data_dir, settings)), settings.model.features).drop("place")
+    fitted = _fit(League(spark, data_dir, settings)).where(f"n_rows > {len(components.COMPONENTS)}")
+    return components.loadings(fitted, settings.model.features).drop("place")
 
 
 def pca_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

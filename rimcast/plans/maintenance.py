@@ -4,6 +4,7 @@ The data folder is only read. Each job keeps its tables in the output folder, st
 the data folder's when they do not exist yet, and can be run again at any time without harm.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.operators import box_scores
+from rimcast.operators.games import clean_games
 from rimcast.operators.relational import stack
 from rimcast.plans.ingest import BOX_ROW_COLUMNS, fetched_rows
 from rimcast.plans.league import League
@@ -70,7 +72,11 @@ def box_score_corrections(spark: SparkSession, data_dir: str, output_dir: str |
         rows = accepted(payloads.box_rows(spread(league[schemas.BOX_PAYLOADS], "payload_id")))
         return materialize(box_scores.refetched_players(materialize(rows.where("target = 'player'").drop("note"))))
 
-    refetched, _ = run_together([refetch, lambda: table.exists() or table.start_from(_compacted(league))])
+    def compact() -> None:
+        if not table.exists():
+            table.start_from(_compacted(league))
+
+    refetched, _ = run_together([refetch, compact])
     old = materialize(table.read().join(refetched.select("game_id").distinct(), "game_id", "left_semi"))
     new = materialize(refetched.join(old.select("game_id", "season").distinct(), "game_id"))
     report = materialize(box_scores.differences(old, new))
@@ -117,51 +123,57 @@ def ratings_refresh(
 
     Returns all stored ratings beside their values before the refresh.
     """
-    folder = output_folder(spark, output_dir)
-    landed, updated = League(spark, data_dir, settings), League(spark, folder, settings)
+    league, folder = League(spark, data_dir, settings), output_folder(spark, output_dir)
     stored = PartitionedTable(spark, f"{folder}/player_ratings.parquet", _RATING_COLUMNS)
 
     def ratings_so_far() -> DataFrame:
         if not stored.exists():
-            stored.start_from(landed.rated(*PLAYER_SEASON))
-        return materialize(stored.read().selectExpr(*PLAYER_SEASON, "per AS old_per", "ws AS old_ws", "false AS is_new"))
+            stored.start_from(league.rated(*PLAYER_SEASON))
+        old = stored.read().selectExpr(*PLAYER_SEASON, "per AS old_per", "ws AS old_ws", "false AS is_new")
+        return materialize(old)
 
-    before, seasons = run_together([ratings_so_far, partial(_update_inputs, landed, updated)])
+    before, (updated, seasons) = run_together([ratings_so_far, partial(_update_inputs, league, folder)])
     if seasons:
         fresh = updated.limited_to(seasons).rated(*PLAYER_SEASON)
         stored.replace_partitions(fresh, emptied=seasons - stored.partitions_of(fresh))
     return stored.read().join(before, PLAYER_SEASON, "left").fillna({"is_new": True})
 
 
-def _update_inputs(landed: League, updated: League) -> set[str]:
-    """Bring the five inputs in ``updated``'s folder up to date, and name the seasons that the responses touch.
+def _update_inputs(league: League, folder: str) -> tuple[League, set[str]]:
+    """Bring the five inputs stored in ``folder`` up to date. Returns them, and the seasons that were touched.
 
-    The seasons are read off the stored rows that stem from these responses, whichever run wrote them.
-    A run that resumes after a stop therefore finds the same seasons.
+    The seasons are read off the stored rows that stem from the league's responses, whichever run wrote
+    them. A run that resumes after a stop therefore finds the same seasons.
     """
-    spark, folder = landed.spark, updated.data_dir
+    spark = league.spark
     logs, boxes = GameLogStore.in_folder(spark, folder), BoxScoreStore.in_folder(spark, folder)
-    season_payloads, box_payloads = landed[schemas.SEASON_PAYLOADS], landed[schemas.BOX_PAYLOADS]
-    rows = materialize(payloads.season_rows(season_payloads, landed.settings.seasons))
-
-    def update_totals(totals: schemas.Table) -> DataFrame:
-        store = TotalsStore.in_folder(spark, folder, totals)
-        store.start_from(landed[totals])
-        store.merge(fetched_rows(rows, totals))
+    players = TotalsStore.in_folder(spark, folder, schemas.PLAYER_TOTALS)
+    teams = TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS)
+    season_payloads, box_payloads = league[schemas.SEASON_PAYLOADS], league[schemas.BOX_PAYLOADS]
+    rows, *_ = run_together(
+        [
+            partial(materialize, payloads.season_rows(season_payloads, league.settings.seasons)),
+            partial(logs.start_from, league[schemas.GAME_LOGS]),
+            partial(boxes.start_from, league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES]),
+            *(partial(store.start_from, league[store.totals]) for store in (players, teams)),
+        ]
+    )
+
+    def update_totals(store: TotalsStore) -> DataFrame:
+        store.merge(fetched_rows(rows, store.totals))
         return _stemming_from(store.table.read(), season_payloads).select("season")
 
     def update_games() -> DataFrame:
-        logs.start_from(landed[schemas.GAME_LOGS])
         logs.append(fetched_rows(rows, schemas.GAME_LOGS))
-        boxes.start_from(landed[schemas.PLAYER_BOX_SCORES], landed[schemas.TEAM_BOX_SCORES])
-        boxes.load(updated.games, box_payloads)
-        loaded_games = _stemming_from(boxes.read(), box_payloads).select("game_id").distinct()
-        logged = _stemming_from(logs.table.read(), season_payloads)
-        return stack(part.select("season") for part in (logged, updated.games.join(loaded_games, "game_id")))
-
-    totals_updates = [partial(update_totals, totals) for totals in (schemas.PLAYER_TOTALS, schemas.TEAM_TOTALS)]
-    touched = stack(run_together([update_games, *totals_updates]))
-    return {season for (season,) in touched.distinct().collect()}
+        games = materialize(clean_games(logs.table.read(), league.settings.window))
+        boxes.load(games, box_payloads)
+        loaded = games.join(_stemming_from(boxes.read(), box_payloads).select("game_id").distinct(), "game_id")
+        return stack(part.select("season") for part in (loaded, _stemming_from(logs.table.read(), season_payloads)))
+
+    touched = stack(run_together([update_games, partial(update_totals, players), partial(update_totals, teams)]))
+    tables = (logs.table, players.table, teams.table, boxes.players, boxes.teams)
+    inputs = {declared.name: table.read() for declared, table in zip(schemas.RATING_INPUTS, tables)}
+    return replace(league, given=inputs), players.table.partitions_of(touched)
 
 
 def _stemming_from(stored: DataFrame, responses: DataFrame) -> DataFrame:

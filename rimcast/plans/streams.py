@@ -75,7 +75,7 @@ def stream_team_totals_upsert(
     store = TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS)
     store.start_from(league[schemas.TEAM_TOTALS])
     merged = _replay(league, schemas.SEASON_PAYLOADS, "payload_id", folder).through(
-        lambda responses: jobs.totals_merger(responses, settings.seasons, schemas.TEAM_TOTALS, store)
+        lambda responses: jobs.totals_merger(responses, settings.seasons, store)
     )
     return merged.selectExpr(*schemas.TEAM_TOTALS.columns, "payload_id")
 

@@ -105,12 +105,12 @@ class TotalsStore:
     """
 
     table: PartitionedTable
-    key: tuple[str, ...]
+    totals: schemas.Table
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, totals: schemas.Table) -> "TotalsStore":
         columns = totals.columns | {"outcome": "string"} | FETCH_ORDER
-        return cls(PartitionedTable(spark, table_path(folder, totals), columns), totals.key)
+        return cls(PartitionedTable(spark, table_path(folder, totals), columns), totals)
 
     def start_from(self, totals: DataFrame) -> None:
         self.table.start_from(totals.withColumns({"mins": finite("mins"), "outcome": F.lit("kept")}))
@@ -122,7 +122,8 @@ class TotalsStore:
             return
         incoming = fetched.withColumn("outcome", F.lit("inserted")).select(*self.table.columns)
         versions = stack([self.table.read_partitions(seasons), incoming])
-        newest = last_per_key(versions, self.key, list(FETCH_ORDER), F.expr("any(outcome != 'inserted') AS original"))
+        original = F.expr("any(outcome != 'inserted') AS original")
+        newest = last_per_key(versions, self.totals.key, list(FETCH_ORDER), original)
         outcome = F.expr("IF(original AND payload_id IS NOT NULL, 'replaced', outcome)")
         self.table.replace_partitions(newest.withColumn("outcome", outcome))
 

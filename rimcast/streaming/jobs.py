@@ -63,11 +63,11 @@ def box_score_loader(responses: DataFrame, game_list: DataFrame, store: BoxScore
     return StreamJob(responses, partial(store.load, game_list), store.read)
 
 
-def totals_merger(responses: DataFrame, seasons: SeasonRange, totals: schemas.Table, store: TotalsStore) -> StreamJob:
+def totals_merger(responses: DataFrame, seasons: SeasonRange, store: TotalsStore) -> StreamJob:
     """Merge the player or team totals of season responses. An older fetch never overwrites a newer one."""
 
     def merge(batch: DataFrame) -> None:
-        store.merge(materialize(accepted(payloads.season_rows(batch, seasons, [totals]))))
+        store.merge(materialize(accepted(payloads.season_rows(batch, seasons, [store.totals]))))
 
     return StreamJob(responses, merge, store.table.read)
 
