@@ -3,9 +3,9 @@
 Tag case does not matter and end tags may be missing. Nested tables and lists are not supported.
 """
 
-import html
+import json
+from html.entities import html5
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +15,10 @@ _NAME_ENDS = r"(?=[\s/>])"
 
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|script{_NAME_ENDS}.*?(?:</script\s*+>|\z))"
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
+_ENTITY_OR_TEXT = r"&(?:#0*[0-9]{1,8}+|#[xX]0*[0-9A-Fa-f]{1,8}+|[A-Za-z0-9]++);?|&|[^&]++"
+
+# Browsers read these numeric entities as Windows-1252 characters instead of control codes.
+_WINDOWS_CODES = bytes(range(0x80, 0xA0))
 
 
 def visible(markup: Column) -> Column:
@@ -42,13 +46,25 @@ def without_table_head(table: Column) -> Column:
 
 def plain_text(markup: Column) -> Column:
     """Text without tags, with entities decoded and white space, no-break spaces included, normalized."""
-    # Marked non-deterministic so that a filter on the result does not send the text to Python twice.
-    decode = F.pandas_udf(_decode_entities, "string").asNondeterministic()
-    return F.trim(F.regexp_replace(decode(F.regexp_replace(markup, _ANY_TAG, "")), r"(?U)\s++", " "))
+    pieces = F.regexp_extract_all(F.regexp_replace(markup, _ANY_TAG, ""), F.lit(_ENTITY_OR_TEXT), 0)
+    return F.trim(F.regexp_replace(F.array_join(F.transform(pieces, _decoded), ""), r"(?U)\s++", " "))
+
+
+def _decoded(piece: Column) -> Column:
+    named = F.from_json(F.lit(json.dumps(html5)), "map<string, string>")
+    digits = F.regexp_extract(piece, "[0-9A-Fa-f]++", 0)
+    code = F.when(piece.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
+    return (
+        F.when(~piece.startswith("&"), piece)
+        .when(piece.startswith("&#"), _character(code))
+        .otherwise(F.coalesce(F.try_element_at(named, F.substr(piece, F.lit(2))), piece))
+    )
 
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+def _character(code: Column) -> Column:
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    return F.translate(character, _WINDOWS_CODES.decode("latin-1"), _WINDOWS_CODES.decode("cp1252", "replace"))
 
 
 def _start_tag(tag: str) -> str:

@@ -10,6 +10,10 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # A plain cast is more lenient than this: it also reads "12d", "1f" and "0x1p3".
 _NUMBER_TEXT = rf"r'^\s*+{DECIMAL_NUMBER}\s*+\z'"
 
+# The usual spellings, which need no further checks.
+_PLAIN_WHOLE = r"r'^-?[0-9]++(?:\.0*+)?\z'"
+_PLAIN_DECIMAL = r"r'^-?[0-9]{1,18}+(?:\.[0-9]*+)?\z'"
+
 _DRAW_STEPS = 1 << 53
 
 
@@ -23,24 +27,23 @@ def all_finite(columns: Iterable[str]) -> dict[str, Column]:
     return {column: finite(column) for column in columns}
 
 
-def real_number(column: str) -> Column:
-    """A text column as finite doubles."""
-    value = f"try_cast(`{column}` AS DOUBLE)"
-    return F.expr(f"IF(`{column}` RLIKE {_NUMBER_TEXT} AND abs({value}) < double('inf'), {value}, NULL)")
-
+def read_as(sql_type: str, text: str) -> str:
+    """SQL that reads ``text``, the name of a text value, as a ``string``, ``double``, ``bigint`` or ``int``.
 
-def whole_number(column: str) -> Column:
-    """A text column as bigints, with every digit kept. ``12.0`` and ``1.2e1`` are whole; ``12.5`` is not."""
-    text = f"`{column}`"
-    exact = f"try_cast({text} AS DECIMAL(38, 19))"
-    return F.expr(
-        rf"""CASE
-            WHEN {text} RLIKE r'^-?[0-9]++(?:\.0*+)?\z'
-                THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-            WHEN {text} RLIKE {_NUMBER_TEXT} AND try_cast({text} AS DOUBLE) % 1 = 0 AND {exact} % 1 = 0
-                THEN try_cast({exact} AS BIGINT)
+    Whole numbers keep every digit. ``12.0`` and ``1.2e1`` are whole; ``12.5`` is not, and gives null.
+    """
+    real, exact = f"try_cast({text} AS DOUBLE)", f"try_cast({text} AS DECIMAL(38, 19))"
+    if sql_type == "string":
+        return text
+    if sql_type == "double":
+        return f"""CASE
+            WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN {real}
+            WHEN {text} RLIKE {_NUMBER_TEXT} AND abs({real}) < double('inf') THEN {real}
         END"""
-    )
+    return f"""CASE
+        WHEN {text} RLIKE {_PLAIN_WHOLE} THEN try_cast(substring_index({text}, '.', 1) AS {sql_type})
+        WHEN {text} RLIKE {_NUMBER_TEXT} AND {real} % 1 = 0 AND {exact} % 1 = 0 THEN try_cast({exact} AS {sql_type})
+    END"""
 
 
 def uniform_draw(seed: int, *columns: str) -> Column:

@@ -44,7 +44,8 @@ def romanized(name: Column) -> Column:
     Scripts without a table here are spelled after their Unicode letter names. Characters that have no
     such reading, as in Chinese, are written as ``[u+4e2d]``, so different names stay different.
     """
-    respell = F.pandas_udf(_romanize_all, "string")
+    # Marked non-deterministic so that a filter or join on the result does not send the names to Python twice.
+    respell = F.pandas_udf(_romanize_all, "string").asNondeterministic()
     return F.coalesce(respell(F.when(~is_ascii(name), name)), name)
 
 

@@ -42,7 +42,7 @@ def archetypes(standardized: DataFrame, axes: Sequence[str], groups: int, seed:
     return grouped.select(
         *PLAYER_SEASON,
         F.array_position(F.lit(ranking), F.col("group")).cast("int").alias("archetype"),
-        F.sqrt(F.get(_squared_distances(axes, next_centres), "group")).alias("distance"),
+        F.expr(f"sqrt(array({', '.join(_squared_distances(axes, next_centres))})[group]) AS distance"),
     )
 
 
@@ -52,10 +52,9 @@ def _group_means(points: DataFrame, axes: Sequence[str], centres: Centres) -> di
 
 
 def _nearest(axes: Sequence[str], centres: Centres) -> Column:
-    distances = _squared_distances(axes, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    options = ", ".join(f"({distance}, {group})" for group, distance in enumerate(_squared_distances(axes, centres)))
+    return F.expr(f"array_min(array({options})).col2")
 
 
-def _squared_distances(axes: Sequence[str], centres: Centres) -> Column:
-    sums = (" + ".join(f"pow({axis} - {value:.17e}, 2)" for axis, value in zip(axes, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(sums)})")
+def _squared_distances(axes: Sequence[str], centres: Centres) -> list[str]:
+    return [" + ".join(f"pow({axis} - {value:.17e}, 2)" for axis, value in zip(axes, centre)) for centre in centres]

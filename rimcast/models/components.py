@@ -8,19 +8,24 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rimcast.operators.statistics import product_sums, z_names
-from rimcast.runtime import broadcast_if_small
+from rimcast.runtime import broadcast_summary
 
 COMPONENTS = ("pc1", "pc2")
 
 # Weights that agree to this many decimals tie, and the earlier feature comes first.
 _TIE_DECIMALS = 12
 
+_FITTED_TYPE = "array<struct<component: int, eigenvalue: double, total_variance: double, weights: array<double>>>"
 
-def fit_components(standardized: DataFrame, features: Sequence[str]) -> DataFrame:
+
+def fit_every_season(standardized: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per season with ``n_rows`` and its leading ``components``: their variances and unit weights.
 
     Each component is signed so that its largest weight is positive.
@@ -29,11 +34,23 @@ def fit_components(standardized: DataFrame, features: Sequence[str]) -> DataFram
     def decompose(sums: pd.Series, n_rows: pd.Series) -> pd.Series:
         return pd.Series([_leading_components(triangle / n, len(features)) for triangle, n in zip(sums, n_rows)])
 
-    seasons = standardized.groupBy("season").agg(
-        F.count("*").alias("n_rows"), product_sums(z_names(features)).alias("sums")
-    )
-    fitted = "array<struct<component: int, eigenvalue: double, total_variance: double, weights: array<double>>>"
-    return seasons.select("season", "n_rows", F.pandas_udf(decompose, fitted)("sums", "n_rows").alias("components"))
+    components = F.pandas_udf(decompose, _FITTED_TYPE)("sums", "n_rows")
+    return _season_sums(standardized, features).select("season", "n_rows", components.alias("components"))
+
+
+def fit_season(standardized: DataFrame, features: Sequence[str], season: str) -> DataFrame:
+    """``fit_every_season`` for one season, whose single matrix is not worth starting a Python worker for."""
+    sums = _season_sums(standardized.where(F.col("season") == season), features).toArrow().to_pylist()
+    fitted = [
+        row | {"components": _leading_components(np.divide(row["sums"], row["n_rows"]), len(features))} for row in sums
+    ]
+    schema = StructType.fromDDL(f"season string, n_rows bigint, components {_FITTED_TYPE}")
+    return standardized.sparkSession.createDataFrame(pa.Table.from_pylist(fitted, to_arrow_schema(schema)), schema)
+
+
+def _season_sums(standardized: DataFrame, features: Sequence[str]) -> DataFrame:
+    sums = product_sums(z_names(features)).alias("sums")
+    return standardized.groupBy("season").agg(F.count("*").alias("n_rows"), sums)
 
 
 def _leading_components(upper_triangle: np.ndarray, size: int) -> list[dict]:
@@ -75,7 +92,7 @@ def loadings(fitted: DataFrame, features: Sequence[str]) -> DataFrame:
 def project(standardized: DataFrame, fitted: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``pc1`` and ``pc2``: each row's coordinates on its season's components."""
     weights = [f"components[{index}].weights AS {name}_weights" for index, name in enumerate(COMPONENTS)]
-    axes = broadcast_if_small(fitted.selectExpr("season", *weights))
+    axes = broadcast_summary(fitted.selectExpr("season", *weights))
     scores = [
         " + ".join(f"{z_name} * {name}_weights[{index}]" for index, z_name in enumerate(z_names(features)))
         + f" AS {name}"

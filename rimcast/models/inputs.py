@@ -13,7 +13,7 @@ from rimcast.settings import COUNTING_FEATURES, ModelSettings
 # Fits get one task per this many rows, and up to _MIN_TASKS of them sooner, to keep a small machine busy.
 _ROWS_PER_TASK = 250_000
 _MIN_TASKS = 8
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 3_000
 
 
 def fill_gaps(training: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.romanize import loose_key, romanized
 from rimcast.operators.labels import LABEL, with_name_keys, with_season_year
-from rimcast.operators.relational import derive, flag_matches
+from rimcast.operators.relational import derive, flag_matches, stack
 from rimcast.operators.spelling import similar_spellings
-from rimcast.runtime import broadcast_if_small, materialize
+from rimcast.runtime import broadcast_summary, materialize
 
 _PLAYER = ("player_id", "season", "player_name")
 
@@ -15,11 +15,13 @@ _PLAYER = ("player_id", "season", "player_name")
 def lost_labels(selections: DataFrame, player_totals: DataFrame, rated: DataFrame) -> DataFrame:
     """The distinct selections that match none of the ``rated`` player-seasons, with the ``reason``."""
     players = with_season_year(player_totals)
-    lost = selections.distinct().join(with_season_year(rated).select(LABEL).distinct(), LABEL, "left_anti")
-    years = broadcast_if_small(players.select("season_year", F.lit(True).alias("has_season")).distinct())
-    flagged = flag_matches(lost, players, LABEL, "has_totals").join(years, "season_year", "left")
+    sources = {"is_label": selections, "has_totals": players, "is_rated": with_season_year(rated)}
+    sightings = stack(rows.select(*LABEL, F.lit(True).alias(flag)) for flag, rows in sources.items())
+    names = sightings.groupBy(*LABEL).agg(*(F.max(flag).alias(flag) for flag in sources))
+    years = broadcast_summary(players.select("season_year", F.lit(True).alias("has_season")).distinct())
+    lost = names.where("is_label AND is_rated IS NULL").join(years, "season_year", "left")
     reason = "CASE WHEN has_season IS NULL THEN 'no_season' WHEN has_totals THEN 'not_rated' ELSE 'unknown_name' END"
-    return flagged.selectExpr(*LABEL, f"{reason} AS reason")
+    return lost.selectExpr(*LABEL, f"{reason} AS reason")
 
 
 def spelling_suggestions(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rimcast.functions.calendar import season_end_year
 from rimcast.functions.names import first_word, fold_accents
 from rimcast.operators.relational import flag_matches, last_per_key
-from rimcast.runtime import broadcast_if_small, materialize
+from rimcast.runtime import broadcast_summary
 
 LABEL = ["player_name", "season_year"]
 
@@ -44,13 +44,9 @@ def label_by_name(features: DataFrame, selections: DataFrame) -> DataFrame:
 def label_by_name_key(features: DataFrame, selections: DataFrame, aliases: DataFrame) -> DataFrame:
     """Label on name keys from both sides, keeping namesakes and leaving out years without any selection."""
     keyed = with_name_keys(with_season_year(features), aliases).drop("aliased")
-    labelled_years = broadcast_if_small(selections.select("season_year").distinct())
+    labelled_years = broadcast_summary(selections.select("season_year").distinct())
     eligible = keyed.join(labelled_years, "season_year", "left_semi").select(*keyed.columns)
-    return _mark_selected(eligible, materialize(_distinct_keys(selections, aliases)), ["name_key", "season_year"])
-
-
-def _distinct_keys(selections: DataFrame, aliases: DataFrame) -> DataFrame:
-    return with_name_keys(selections, aliases).select("name_key", "season_year").distinct()
+    return _mark_selected(eligible, with_name_keys(selections, aliases), ["name_key", "season_year"])
 
 
 def _mark_selected(rows: DataFrame, selections: DataFrame, keys: list[str]) -> DataFrame:

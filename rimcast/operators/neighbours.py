@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.numbers import uniform_draw
 from rimcast.operators.relational import stack, top_per_group
-from rimcast.runtime import materialize
+from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import ddl
 
-BOX_ROWS = 1024
-QUERIES_PER_TASK = 1024
+BOX_ROWS = 4096
+QUERIES_PER_LANE = 2048
 
 # One level cuts a box in two this many times over, going by a sample of this many of its points.
-_CUTS_PER_LEVEL = 7
-_SAMPLE_ROWS = 16_384
+_CUTS_PER_LEVEL = 6
+_SAMPLE_ROWS = 8192
+
+# Distances from a matrix product are only used to shortlist, with this much room for their rounding error.
+_ROUNDING_ROOM = 1e-12
 
 
 @dataclass(frozen=True)
@@ -47,18 +50,16 @@ def nearest_neighbours(
     ``reach`` is below 1; a missed candidate is then at least ``reach`` times as far as the k-th match.
     """
     boxed, levels = _build_boxes(_thin_copies(candidates, space, k), space, box_rows)
-    starting = materialize(queries.select(space.owner, *space.axes, F.lit("").alias("box")))
-
-    at_home = materialize(_descend(starting, levels, _contains(space)))
-    nearby = materialize(_search(at_home, boxed, space, k))
-    bounds = nearby.groupBy(space.owner).agg(
-        F.when(F.count("*") == k, F.max("distance") * reach).alias("radius")
-    )
-    restarted = at_home.withColumns({"home": F.col("box"), "box": F.substring_index("box", "/", 1)})
-    searching = restarted.join(bounds, space.owner, "left")
-    away = materialize(_descend(searching, levels, _within_radius(space)).where("box != home").select(at_home.columns))
-
-    found = stack([nearby, _search(away, boxed, space, k)])
+    starting = _at_root(queries.select(space.owner, *space.axes, F.lit(np.inf).alias("radius")))
+    at_home = _descend(starting, levels, _contains(space))
+    found = _search(at_home, boxed, space, k)
+    if levels:
+        found = materialize(found)
+        # A query that found too few candidates at home keeps its infinite radius and looks everywhere.
+        bounds = found.groupBy(space.owner).agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
+        bounded = at_home.join(bounds, space.owner, "left").withColumn("radius", F.least("radius", "bound"))
+        visits = _descend(_at_root(bounded.withColumnRenamed("box", "home")), levels, _within_reach(space, reach))
+        found = stack([found, _search(visits.where("box != home").select(at_home.columns), boxed, space, k)])
     return top_per_group(found, [space.owner], found.columns[1:], k)
 
 
@@ -68,6 +69,11 @@ def _thin_copies(candidates: DataFrame, space: Space, k: int) -> DataFrame:
     return candidates.withColumn("_rank", rank).where(F.col("_rank") <= k + 1).drop("_rank")
 
 
+def _at_root(points: DataFrame) -> DataFrame:
+    """Put all points into the outermost box. A part of a box is named ``<box>/<part>``."""
+    return materialize(points.withColumn("box", F.lit("")))
+
+
 def _build_boxes(candidates: DataFrame, space: Space, box_rows: int) -> tuple[DataFrame, list[DataFrame]]:
     """The candidates with their ``box``, and one table per level that lists the parts of each cut box."""
 
@@ -76,21 +82,21 @@ def _build_boxes(candidates: DataFrame, space: Space, box_rows: int) -> tuple[Da
         # Aim well below the limit, so that sampling error seldom calls for another level.
         enough = 0.7 * box_rows * len(points) / sample["count"].iloc[0]
         bound = np.full(len(space.axes), np.inf)
-        parts = _cut_in_two(points, -bound, bound, enough, _CUTS_PER_LEVEL)
-        return pd.DataFrame(parts, columns=["low", "high"]).assign(box=sample["box"].iloc[0], part=range(len(parts)))
+        parts = pd.DataFrame(_cut_in_two(points, -bound, bound, enough, _CUTS_PER_LEVEL), columns=["low", "high"])
+        return parts.assign(cut_box=sample["box"].iloc[0], part=parts.index)
 
-    boxed, levels, crowding = materialize(candidates.withColumn("box", F.lit(""))), [], None
+    boxed, levels, crowding = _at_root(candidates), [], None
     while True:
-        crowded = boxed.groupBy("box").count().where(F.col("count") > box_rows)
+        crowded = broadcast_summary(boxed.groupBy("box").count().where(F.col("count") > box_rows))
         before, crowding = crowding, tuple(crowded.agg(F.count("*"), F.sum("count")).first())
         # Copies of one point cannot be parted, so a level may also end the loop by changing nothing.
         if not crowding[0] or crowding == before:
             return boxed, levels
         drawn = uniform_draw(len(levels), *candidates.columns) * F.col("count") < _SAMPLE_ROWS
         samples = boxed.join(crowded, "box").where(drawn).select("box", "count", *space.axes).groupBy("box")
-        level = samples.applyInPandas(cut, "box string, part int, low array<double>, high array<double>")
-        levels.append(materialize(_clip(level, levels[-1]) if levels else level))
-        boxed = materialize(_step_down(boxed, levels[-1], _contains(space)))
+        level = samples.applyInPandas(cut, "cut_box string, part int, low array<double>, high array<double>")
+        levels.append(broadcast_summary(_clip(level, levels[-1]) if levels else level))
+        boxed = _descend(boxed, levels[-1:], _contains(space))
 
 
 def _cut_in_two(points: np.ndarray, low: np.ndarray, high: np.ndarray, enough: float, depth: int) -> list[tuple]:
@@ -114,29 +120,20 @@ def _cut_in_two(points: np.ndarray, low: np.ndarray, high: np.ndarray, enough: f
 
 def _clip(level: DataFrame, parents: DataFrame) -> DataFrame:
     """Close the open sides of each part with the bounds of the box that it was cut from."""
-    outer = parents.select(_part_name().alias("box"), F.col("low").alias("floor"), F.col("high").alias("ceiling"))
+    outer = parents.selectExpr("concat_ws('/', cut_box, part) AS cut_box", "low AS outer_low", "high AS outer_high")
     bounds = {
-        "low": F.expr("zip_with(low, floor, (own, inherited) -> greatest(own, inherited))"),
-        "high": F.expr("zip_with(high, ceiling, (own, inherited) -> least(own, inherited))"),
+        "low": F.expr("zip_with(low, outer_low, (own, inherited) -> greatest(own, inherited))"),
+        "high": F.expr("zip_with(high, outer_high, (own, inherited) -> least(own, inherited))"),
     }
-    return level.join(outer, "box").withColumns(bounds).select(level.columns)
-
-
-def _part_name() -> Column:
-    return F.concat_ws("/", "box", "part")
+    return level.join(outer, "cut_box").withColumns(bounds).select(level.columns)
 
 
 def _descend(placed: DataFrame, levels: Sequence[DataFrame], enters: Column) -> DataFrame:
+    """Move each point, level by level, into the parts of its box that it ``enters``."""
     for level in levels:
-        placed = _step_down(placed, level, enters)
-    return placed
-
-
-def _step_down(placed: DataFrame, level: DataFrame, enters: Column) -> DataFrame:
-    """Move each point into the parts of its box that it ``enters``. Boxes that were not cut keep theirs."""
-    parts = level.withColumnRenamed("box", "cut_box")
-    entered = placed.join(parts, (F.col("box") == F.col("cut_box")) & enters, "left")
-    return entered.withColumn("box", _part_name()).select(placed.columns)
+        entered = placed.join(level, (F.col("box") == F.col("cut_box")) & enters, "left")
+        placed = entered.withColumn("box", F.concat_ws("/", "box", "part")).select(placed.columns)
+    return materialize(placed) if levels else placed
 
 
 def _contains(space: Space) -> Column:
@@ -144,14 +141,13 @@ def _contains(space: Space) -> Column:
     return F.expr(" AND ".join(inside))
 
 
-def _within_radius(space: Space) -> Column:
-    """A query without a ``radius`` has found too few candidates at home and looks everywhere."""
-    gaps = (f"pow(greatest(low[{index}] - {axis}, {axis} - high[{index}], 0), 2)" for index, axis in enumerate(space.axes))
-    return F.expr(f"radius IS NULL OR sqrt({' + '.join(gaps)}) <= radius")
+def _within_reach(space: Space, reach: float) -> Column:
+    gaps = (f"greatest(low[{index}] - {axis}, {axis} - high[{index}], 0)" for index, axis in enumerate(space.axes))
+    return F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})") <= F.col("radius") * reach
 
 
 def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFrame:
-    """The ``k`` best matches of each query within each box that it visits.
+    """The ``k`` best matches of each query, up to its ``radius``, within each box that it visits.
 
     A box with many visitors is copied to several lanes, so that no task gets more than its share.
     """
@@ -160,28 +156,43 @@ def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFr
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         candidates = candidates.sort_values(carried)
-        squares = sum(np.subtract.outer(queries[axis].to_numpy(), candidates[axis].to_numpy()) ** 2 for axis in axes)
-        distances = np.sqrt(squares)
-        distances[np.equal.outer(queries[owner].to_numpy(), candidates[owner].to_numpy())] = np.inf
-        query, match = _smallest_per_row(distances, k)
+        barred = np.equal.outer(queries[owner].to_numpy(), candidates[owner].to_numpy())
+        query, match, distance = _nearest_pairs(
+            queries[axes].to_numpy(), candidates[axes].to_numpy(), barred, queries["radius"].to_numpy(), k
+        )
         matches = candidates[carried].iloc[match].add_prefix("match_")
-        return matches.assign(**{owner: queries[owner].to_numpy()[query], "distance": distances[query, match]})
+        return matches.assign(**{owner: queries[owner].to_numpy()[query], "distance": distance})
 
-    lanes = visits.groupBy("box").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes"))
+    lanes = broadcast_summary(visits.groupBy("box").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("lanes")))
     asking = visits.join(lanes, "box").withColumn("lane", F.pmod(F.xxhash64(owner), "lanes"))
     offered = boxed.join(lanes, "box").withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+    # The search is heavy for its bytes, so a fixed number of tasks keeps Spark from merging them.
+    tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # toDF gives the columns new identities, which Spark needs when both sides stem from one table.
+    asking, offered = (
+        side.toDF(*side.columns).repartition(tasks, "box", "lane").groupBy("box", "lane") for side in (asking, offered)
+    )
     types = dict(boxed.dtypes)
     result = {owner: types[owner], "distance": "double", **{f"match_{name}": types[name] for name in carried}}
-    # Renaming gives the columns new identities, which Spark needs when both sides stem from one table.
-    paired = asking.groupBy("box", "lane").cogroup(offered.toDF(*offered.columns).groupBy("box", "lane"))
-    return paired.applyInPandas(search, ddl(result))
-
-
-def _smallest_per_row(distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column of the ``k`` smallest finite entries in each row; ties go to the earlier column."""
-    limit = np.partition(distances, k - 1, axis=1)[:, [k - 1]] if distances.shape[1] > k else np.inf
-    rows, columns = np.nonzero((distances <= limit) & np.isfinite(distances))
-    order = np.lexsort((columns, distances[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    chosen = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-    return rows[chosen], columns[chosen]
+    return asking.cogroup(offered).applyInPandas(search, ddl(result))
+
+
+def _nearest_pairs(
+    queries: np.ndarray, candidates: np.ndarray, barred: np.ndarray, radii: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query index, candidate index and distance of each query's ``k`` nearest; ties go to the earlier candidate."""
+    query_norms, candidate_norms = (queries**2).sum(axis=1), (candidates**2).sum(axis=1)
+    # The squared distances, less the query's own norm.
+    scores = (-2 * queries) @ candidates.T
+    scores += candidate_norms
+    scores[barred] = np.inf
+    limits = radii**2 - query_norms
+    if np.isinf(radii).any() and len(candidates) > k:
+        limits = np.minimum(limits, np.partition(scores, k - 1, axis=1)[:, k - 1])
+    limits += _ROUNDING_ROOM * (query_norms + candidate_norms.max(initial=0) + 1)
+    query, match = np.nonzero(scores < limits[:, None])
+
+    distance = np.sqrt(sum((queries[query, axis] - candidates[match, axis]) ** 2 for axis in range(queries.shape[1])))
+    order = np.lexsort((match, distance, query))
+    chosen = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+    return query[chosen], match[chosen], distance[chosen]

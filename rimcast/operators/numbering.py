@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimcast.runtime import broadcast_if_small, materialize
+from rimcast.runtime import broadcast_summary, materialize
 
 Order = Sequence[Column | str]
 
@@ -42,7 +42,7 @@ def rank_within(
     full_order = [*groups, *order]
     numbered = running_total(rows, full_order, weight, name) if weight else number_rows(rows, full_order, name)
     before = F.col(name) - (F.col(weight) if weight else 1)
-    starts = broadcast_if_small(numbered.groupBy(*groups).agg(F.min(before).alias("_start")))
+    starts = broadcast_summary(numbered.groupBy(*groups).agg(F.min(before).alias("_start")))
     return numbered.join(starts, list(groups)).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rimcast.operators.box_scores import normalized
 from rimcast.operators.relational import stack
-from rimcast.runtime import broadcast_if_small, materialize
+from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import TEAM_SEASON
 
 # Every team is treated as if it had also played this many games at the league's pace.
@@ -36,7 +36,7 @@ def adjusted_pace(
     seasons = pairings.groupBy("season").agg(
         F.expr("sum(pace_sum) / sum(games) AS league_pace"), (F.count("*") <= pairings_per_task).alias("small")
     )
-    seasons = broadcast_if_small(seasons)
+    seasons = broadcast_summary(seasons)
     pairings = pairings.join(seasons, "season").withColumn("excess", F.expr("pace_sum - games * league_pace"))
     solved = [_solve_per_task(pairings.where("small"))]
     if not seasons.where("NOT small").isEmpty():

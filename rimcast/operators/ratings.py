@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.numbers import all_finite, finite
 from rimcast.operators.relational import derive, join_keeping_left
-from rimcast.runtime import broadcast_if_small, materialize
+from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import PLAYER_SEASON, TEAM_COUNTS, TEAM_SEASON
 
 AVERAGE_PER = 15
@@ -99,7 +99,7 @@ def league_constants(teams: DataFrame) -> DataFrame:
 def team_context(teams: DataFrame) -> DataFrame:
     """Everything that the player formulas need to know about each of the ``team_seasons`` and its league."""
     teams = materialize(teams)
-    league = broadcast_if_small(league_constants(teams).drop("teams"))
+    league = broadcast_summary(league_constants(teams).drop("teams"))
     marked = [f"{name} AS {name}_tm" for name in ("mins", "pace", "oreb_pct", *TEAM_COUNTS)]
     return derive(teams.selectExpr(*TEAM_SEASON, *marked).join(league, "season"), TEAM_TERMS)
 
@@ -131,5 +131,5 @@ def rescale_efficiency(terms: DataFrame, mean_name: str, name: str, weight: str
     """Add the season's mean ``aper``, weighted by a column if one is named, and the rating that follows."""
     mean = f"try_divide(sum(aper * {weight}), sum({weight}))" if weight else "avg(aper)"
     means = terms.where("aper IS NOT NULL").groupBy("season").agg(F.expr(mean).alias(mean_name))
-    joined = terms.join(broadcast_if_small(means), "season", "left")
+    joined = terms.join(broadcast_summary(means), "season", "left")
     return derive(joined, {name: f"try_divide(aper * {AVERAGE_PER}, {mean_name})"})

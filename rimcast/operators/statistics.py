@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.operators.numbering import rank_within
-from rimcast.runtime import broadcast_if_small
+from rimcast.runtime import broadcast_summary
 
 # A deviation this small beside the mean is floating-point noise on a constant column.
 _NOISE = 1e-13
@@ -27,9 +27,11 @@ def standardize(rows: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
     ``rows`` is read twice, so it should be checkpointed.
     """
     moments = [F.expr(f"{stat}({name}) AS {stat}_{name}") for name in columns for stat in ("avg", "stddev_pop")]
-    joined = rows.join(broadcast_if_small(rows.groupBy(by).agg(*moments)), by)
+    joined = rows.join(broadcast_summary(rows.groupBy(by).agg(*moments)), by)
     scores = [
-        f"IF(stddev_pop_{name} > {_NOISE} * abs(avg_{name}), ({name} - avg_{name}) / stddev_pop_{name}, 0) AS {z_name}"
+        f"""coalesce(
+            ({name} - avg_{name}) / IF(stddev_pop_{name} > {_NOISE} * abs(avg_{name}), stddev_pop_{name}, NULL), 0
+        ) AS {z_name}"""
         for name, z_name in zip(columns, z_names(columns))
     ]
     return joined.selectExpr(*rows.columns, *scores)
@@ -61,7 +63,7 @@ def describe(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     A sketch first brackets each median. Moving all values outside the bracket onto its ends leaves the
     median where it is and few distinct values to rank. ``values`` is read twice.
     """
-    summary = broadcast_if_small(
+    summary = broadcast_summary(
         values.groupBy(*groups).agg(
             F.count("*").alias("n_rows"),
             F.avg("value").alias("mean_value"),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rimcast import schemas
 from rimcast.models import comparisons, components
 from rimcast.models.archetypes import archetypes
-from rimcast.models.inputs import is_held_out
 from rimcast.operators.statistics import z_names
 from rimcast.plans.forecasts import fit_on_split
 from rimcast.plans.league import League
@@ -22,7 +21,7 @@ def pca_projection(
     Writes the weights and variance shares of both components as CSV.
     """
     league = _target_season(spark, data_dir, settings)
-    fitted = materialize(_fit(league))
+    fitted = _fit(league)
     weights = components.loadings(fitted, settings.model.features)
     write_csv(weights, f"{output_folder(spark, output_dir)}/principal_components.csv")
     return _project(league, fitted)
@@ -42,8 +41,9 @@ def pca_loadings(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def pca_by_season(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the components for every season, to follow how what sets players apart shifts over the years."""
-    fitted = _fit(League(spark, data_dir, settings)).where(f"n_rows > {len(components.COMPONENTS)}")
-    return components.loadings(fitted, settings.model.features).drop("place")
+    features = settings.model.features
+    fitted = components.fit_every_season(League(spark, data_dir, settings).standardized, features)
+    return components.loadings(fitted.where(f"n_rows > {len(components.COMPONENTS)}"), features).drop("place")
 
 
 def pca_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,8 +64,7 @@ def pca_prediction_errors(spark: SparkSession, data_dir: str, settings: Settings
     """Place the players about whom the forest is wrong in the component plane, to see what it misjudges."""
     league, features = League(spark, data_dir, settings), settings.model.features
     forest, _ = fit_on_split(league.model_rows, settings.model)
-    season = league.standardized.where(is_held_out(settings.model))
-    projected = components.project(season, components.fit_components(season, features), features)
+    projected = components.project(league.standardized, _fit(league), features)
     error = "IF(selected = 1, 'missed', 'not_selected') AS error"
     wrong = forest.score(projected).where("selected != predicted")
     return wrong.selectExpr("player_id", "player_name", error, "probability", *components.COMPONENTS)
@@ -93,7 +92,8 @@ def _target_season(spark: SparkSession, data_dir: str, settings: Settings) -> Le
 
 
 def _fit(league: League) -> DataFrame:
-    return components.fit_components(league.standardized, league.settings.model.features)
+    model = league.settings.model
+    return components.fit_season(league.standardized, model.features, model.target_season)
 
 
 def _project(league: League, fitted: DataFrame) -> DataFrame:

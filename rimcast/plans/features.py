@@ -11,7 +11,7 @@ from rimcast.operators import labels, statistics
 from rimcast.plans.league import League
 from rimcast.runtime import output_folder, run_together
 from rimcast.schemas import PLAYER_SEASON
-from rimcast.settings import DEFAULTS, Settings
+from rimcast.settings import DEFAULTS, RATING_FEATURES, Settings
 from rimcast.sources.exports import write_csv
 from rimcast.sources.stored import StoredTable
 
@@ -60,7 +60,9 @@ def feature_vectors(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def train_test_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold out the season to predict, and divide the other player-seasons into training and test rows."""
-    split = with_split(League(spark, data_dir, settings).training, settings.model)
+    league = League(spark, data_dir, settings)
+    names = league.rated_players.select(*PLAYER_SEASON, "player_name")
+    split = with_split(labels.label_by_name(names, league[schemas.SELECTIONS]), settings.model)
     return split.select(*PLAYER_SEASON, "selected", "split_name")
 
 
@@ -88,7 +90,8 @@ def rule_baseline_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: tuple[str, ...] = ("pts", "per", "ws")
 ) -> DataFrame:
     """Measure how well ranking by one statistic finds the selections: the mark that a model has to beat."""
-    return evaluation.rule_baselines(League(spark, data_dir, settings).training, rules)
+    training = League(spark, data_dir, settings).labelled(*(name for name in rules if name not in RATING_FEATURES))
+    return evaluation.rule_baselines(training, rules)
 
 
 def _vectors(training: DataFrame, settings: Settings) -> DataFrame:

@@ -89,6 +89,11 @@ class League:
     def features(self) -> DataFrame:
         return self.rated(*_STATISTICS)
 
+    def labelled(self, *columns: str) -> DataFrame:
+        """The training table's rows with their keys, name, ratings and label, and only the named other columns."""
+        rated = self.rated(*schemas.PLAYER_SEASON, "player_name", *columns)
+        return labels.label_by_name(rated, self[schemas.SELECTIONS])
+
     @cached_property
     def training(self) -> DataFrame:
         return labels.label_by_name(self.features, self[schemas.SELECTIONS])

@@ -16,7 +16,7 @@ from rimcast.operators.games import clean_games
 from rimcast.operators.relational import stack
 from rimcast.plans.ingest import BOX_ROW_COLUMNS, fetched_rows
 from rimcast.plans.league import League
-from rimcast.runtime import materialize, output_folder, run_together, spread
+from rimcast.runtime import broadcast_keys, materialize, output_folder, run_together, spread
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import payloads
@@ -77,7 +77,8 @@ def box_score_corrections(spark: SparkSession, data_dir: str, output_dir: str |
             table.start_from(_compacted(league))
 
     refetched, _ = run_together([refetch, compact])
-    old = materialize(table.read().join(refetched.select("game_id").distinct(), "game_id", "left_semi"))
+    games = materialize(refetched.select("game_id").distinct())
+    old = materialize(table.read().join(broadcast_keys(games, games.count()), "game_id", "left_semi"))
     new = materialize(refetched.join(old.select("game_id", "season").distinct(), "game_id"))
     report = materialize(box_scores.differences(old, new))
     table.upsert(new.join(report, "game_id", "left_semi").withColumn("copies", F.lit(1)), ["game_id"])
@@ -135,7 +136,7 @@ def ratings_refresh(
     before, (updated, seasons) = run_together([ratings_so_far, partial(_update_inputs, league, folder)])
     if seasons:
         fresh = updated.limited_to(seasons).rated(*PLAYER_SEASON)
-        stored.replace_partitions(fresh, emptied=seasons - stored.partitions_of(fresh))
+        stored.replace_partitions(fresh, emptied=seasons - set(stored.partitions_of(fresh)))
     return stored.read().join(before, PLAYER_SEASON, "left").fillna({"is_new": True})
 
 
@@ -173,7 +174,7 @@ def _update_inputs(league: League, folder: str) -> tuple[League, set[str]]:
     touched = stack(run_together([update_games, partial(update_totals, players), partial(update_totals, teams)]))
     tables = (logs.table, players.table, teams.table, boxes.players, boxes.teams)
     inputs = {declared.name: table.read() for declared, table in zip(schemas.RATING_INPUTS, tables)}
-    return replace(league, given=inputs), players.table.partitions_of(touched)
+    return replace(league, given=inputs), set(players.table.partitions_of(touched))
 
 
 def _stemming_from(stored: DataFrame, responses: DataFrame) -> DataFrame:

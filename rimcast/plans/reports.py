@@ -17,12 +17,12 @@ def season_leaders(
 
 def career_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum up each player's career: its span, teams, points, ratings, selections and best season."""
-    return trends.careers(League(spark, data_dir, settings).training)
+    return trends.careers(League(spark, data_dir, settings).labelled("team_id", "mins", "pts"))
 
 
 def season_over_season(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how each player's ratings and team changed since the year before, and their run of selections."""
-    return trends.yearly_changes(League(spark, data_dir, settings).training)
+    return trends.yearly_changes(League(spark, data_dir, settings).labelled("team_id"))
 
 
 def team_win_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 10_000
+MAX_SUMMARY_ROWS = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 T = TypeVar("T")
 
@@ -44,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
     """Prepare a summary with narrow rows, such as one row per season, for joining to a large table.
 
     Up to ``max_rows`` it is computed now and broadcast, so the large side is never shuffled on a key
@@ -56,10 +57,18 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
 
 
+def broadcast_keys(keys: DataFrame, n_rows: int) -> DataFrame:
+    """Mark ``keys``, counted to have at most ``n_rows`` rows, for broadcasting if that is few enough.
+
+    Spark cannot tell the size of a checkpoint, and would shuffle a whole stored table to meet a few keys.
+    """
+    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
+
+
 def spread(documents: DataFrame, key: str) -> DataFrame:
     """Share the parsing of a small scan among all cores. A scan with enough splits is left alone."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, key)
+    return documents.repartition(cores, key) if documents.rdd.getNumPartitions() <= cores // 4 else documents
 
 
 def run_together(actions: Iterable[Callable[[], T]], at_once: int = 6) -> list[T]:

@@ -58,7 +58,7 @@ class ModelSettings:
     """The season to predict, the model's inputs and the shape of the forest.
 
     ``min_leaf_share`` is the least share of the training rows in a leaf. It bounds the size of a tree
-    however many rows there are, and the default has no effect below a million rows.
+    however many rows there are, and the default has no effect up to 100,000 rows.
     """
 
     target_season: str = "2022-23"
@@ -68,8 +68,8 @@ class ModelSettings:
     trees: int = 100
     max_depth: int = 30
     features_per_split: int = 3
-    bins: int = 32
-    min_leaf_share: float = 1e-6
+    bins: int = 64
+    min_leaf_share: float = 1e-5
 
 
 @dataclass(frozen=True)

@@ -2,15 +2,15 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.functions.numbers import real_number, whole_number
+from rimcast.functions.numbers import read_as
+from rimcast.operators.relational import derive
 from rimcast.schemas import Table, header_of
 
-_NUMBER_READERS = {"bigint": whole_number, "double": real_number}
-
 
 @dataclass(frozen=True)
 class CellReader:
@@ -23,7 +23,7 @@ class CellReader:
     tables: Mapping[str, Table]
     known: Collection[str] = ()
 
-    @property
+    @cached_property
     def columns(self) -> dict[str, str]:
         """The columns of all the tables. A row has nulls in those that its own table lacks."""
         merged = {name: sql_type for table in self.tables.values() for name, sql_type in table.delivered.items()}
@@ -43,10 +43,16 @@ class CellReader:
 
     def read(self, rows: DataFrame, empty_is_null: bool = False) -> DataFrame:
         """Add the typed columns to rows that have ``positions`` and ``cells``. Unreadable cells give null."""
-        cell = "nullif(get(cells, positions[{}]), '')" if empty_is_null else "get(cells, positions[{}])"
-        texts = rows.selectExpr("*", *(f"{cell.format(place)} AS {name}" for place, name in enumerate(self.columns)))
-        numeric = {name: sql_type for name, sql_type in self.columns.items() if sql_type in _NUMBER_READERS}
-        return texts.withColumns({name: _NUMBER_READERS[sql_type](name) for name, sql_type in numeric.items()})
+        cell = "nullif(get(cells, place), '')" if empty_is_null else "get(cells, place)"
+        places = {name: f"positions[{index}]" for index, name in enumerate(self.columns)}
+        arrays, typed = {}, {}
+        # One loop per type: spelled out per column, the generated code grows too large for the JVM to compile.
+        for sql_type in dict.fromkeys(self.columns.values()):
+            names = [name for name in self.columns if self.columns[name] == sql_type]
+            texts = f"transform(array({', '.join(places[name] for name in names)}), place -> {cell})"
+            arrays[f"{sql_type}_cells"] = f"transform({texts}, text -> {read_as(sql_type, 'text')})"
+            typed |= {name: f"{sql_type}_cells[{index}]" for index, name in enumerate(names)}
+        return derive(rows, arrays | typed).drop(*arrays)
 
     def lacks_key(self) -> Column:
         """Whether a typed row has a null where its table requires a value."""

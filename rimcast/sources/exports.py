@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rimcast.functions.numbers import all_finite, real_number, whole_number
+from rimcast.functions.numbers import all_finite, read_as
 from rimcast.operators.numbering import Order, number_rows
 from rimcast.schemas import header_of
 
@@ -16,8 +15,6 @@ UNNAMED_HEADER = "_c0"
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_NUMBER_READERS = {"int": whole_number, "bigint": whole_number, "double": real_number}
-
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write ``rows`` in place of earlier output, under the feed's headers unless ``headers`` names others.
@@ -46,7 +43,5 @@ def read_csv(
     """
     titles = {ROW_INDEX: UNNAMED_HEADER, **(headers or {})}
     fields = spark.read.csv(path, multiLine=True, **_DIALECT)
-    texts = fields.selectExpr(*(f"`{titles.get(name, header_of(name))}` AS {name}" for name in columns))
-    return texts.withColumns(
-        {name: _NUMBER_READERS.get(sql_type, F.col)(name).try_cast(sql_type) for name, sql_type in columns.items()}
-    )
+    texts = {name: f"`{titles.get(name, header_of(name))}`" for name in columns}
+    return fields.selectExpr(*(f"{read_as(columns[name], text)} AS {name}" for name, text in texts.items()))

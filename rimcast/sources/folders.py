@@ -1,5 +1,9 @@
 """The few file-system calls that Spark's readers and writers do not cover, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +24,14 @@ def publish(spark: SparkSession, draft: str, location: str) -> None:
         raise OSError(f"Could not publish {draft} as {location}")
 
 
+@contextmanager
+def drafting(spark: SparkSession, location: str) -> Iterator[str]:
+    """Yield a path beside ``location`` to write to, and publish it only if the writing succeeds."""
+    draft = f"{location.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    yield draft
+    publish(spark, draft, location)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

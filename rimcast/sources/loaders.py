@@ -12,7 +12,7 @@ from rimcast.operators import box_scores
 from rimcast.operators.games import unloaded_games, with_padded_ids
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import first_per_key, last_per_key, stack
-from rimcast.runtime import materialize, run_together, spread
+from rimcast.runtime import broadcast_keys, materialize, run_together, spread
 from rimcast.sources.cells import accepted, rejected
 from rimcast.sources.payloads import box_rows
 from rimcast.sources.stored import PartitionedTable, StoredTable
@@ -73,7 +73,7 @@ class BoxScoreStore:
         Responses for other games, or for games that both tables hold, are not even parsed. With
         ``reload`` both tables are rebuilt instead, from each game's newest response that has rows.
         """
-        listed = games.select("game_id").distinct()
+        listed = games.select("game_id")
         if reload:
             wanted = listed.withColumns({"needs_players": F.lit(True), "needs_teams": F.lit(True)})
         else:
@@ -116,16 +116,17 @@ class TotalsStore:
         self.table.start_from(totals.withColumns({"mins": finite("mins"), "outcome": F.lit("kept")}))
 
     def merge(self, fetched: DataFrame) -> None:
-        """Merge fetched rows, which are read twice, rewriting only their seasons."""
-        seasons = self.table.partitions_of(fetched)
+        """Merge fetched rows, which should be checkpointed. Only seasons in which a row changes are rewritten."""
+        key, seasons = list(self.totals.key), self.table.partitions_of(fetched)
         if not seasons:
             return
-        incoming = fetched.withColumn("outcome", F.lit("inserted")).select(*self.table.columns)
-        versions = stack([self.table.read_partitions(seasons), incoming])
+        fetched_keys = broadcast_keys(fetched.select(key), seasons.total())
+        rivals = self.table.read_partitions(seasons).join(fetched_keys, key, "left_semi")
+        versions = stack([rivals, fetched.select(*self.totals.columns, *FETCH_ORDER)])
+        # A fetched row has no outcome yet, so it loses to its own stored copy.
         original = F.expr("any(outcome != 'inserted') AS original")
-        newest = last_per_key(versions, self.totals.key, list(FETCH_ORDER), original)
-        outcome = F.expr("IF(original AND payload_id IS NOT NULL, 'replaced', outcome)")
-        self.table.replace_partitions(newest.withColumn("outcome", outcome))
+        winners = last_per_key(versions, key, [*FETCH_ORDER, "outcome"], original).where("outcome IS NULL")
+        self.table.upsert(materialize(winners.withColumn("outcome", F.expr("IF(original, 'replaced', 'inserted')"))), key)
 
 
 @dataclass(frozen=True)

@@ -85,7 +85,7 @@ def _names(pages: DataFrame, years: LabelYears, mentions: Column) -> DataFrame:
 
 
 def _with_text(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumn("raw_name", markup.plain_text(F.col("mention")))
+    return evaluate_once(mentions, "raw_name", markup.plain_text(F.col("mention")))
 
 
 def _is_player() -> Column:

@@ -4,7 +4,7 @@ Spark publishes a write only after all its tasks have succeeded, so a lost execu
 a result. Plain Parquet has no transactions, though: give each table one writer at a time.
 """
 
-import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.operators.relational import stack
+from rimcast.runtime import broadcast_keys
 from rimcast.schemas import ddl
 from rimcast.sources import folders
 
@@ -52,9 +53,8 @@ class StoredTable:
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, whole or not at all. A table that exists is left alone."""
         if not self.exists():
-            draft = replace(self, path=f"{self.path.rstrip('/')}.draft-{uuid.uuid4().hex}")
-            draft.append(rows)
-            folders.publish(self.spark, draft.path, self.path)
+            with folders.drafting(self.spark, self.path) as draft:
+                replace(self, path=draft).append(rows)
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0).where(F.lit(False)))
@@ -89,9 +89,9 @@ class PartitionedTable(StoredTable):
     def read_partitions(self, values: Collection[str | None]) -> DataFrame:
         return self.read().where(is_among(self.by, values))
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """The partitions to which ``rows`` belong: one value per folder."""
-        return {value for (value,) in rows.select(self.by).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> Counter[str | None]:
+        """How many of ``rows`` belong to each partition: one number per folder."""
+        return Counter(dict(rows.groupBy(self.by).count().collect()))
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str | None] = ()) -> None:
         """Replace every partition that occurs in ``rows``, and leave those in ``emptied`` without rows.
@@ -110,22 +110,21 @@ class PartitionedTable(StoredTable):
         """
         touched = self.partitions_of(rows)
         if touched:
-            kept = self.read_partitions(touched).join(rows, list(keys), "left_anti")
-            self.replace_partitions(stack([kept, rows]))
+            replaced = broadcast_keys(rows.select(*keys), touched.total())
+            self.replace_partitions(stack([self.read_partitions(touched).join(replaced, list(keys), "left_anti"), rows]))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Take out the stored rows that match ``keys`` on all its columns, wherever they lie, and put ``rows`` in.
 
         Both arguments are read more than once, so they should be cached or checkpointed.
         """
-        outgoing = self.read().join(keys, keys.columns, "left_semi")
-        sides = stack([outgoing.select(self.by), rows.select(self.by, F.lit(True).alias("incoming"))])
-        touched = dict(sides.groupBy(self.by).agg(F.max("incoming")).collect())
-        if touched:
-            kept = self.read_partitions(touched).join(keys, keys.columns, "left_anti")
-            shrinking = {value for value, incoming in touched.items() if not incoming}
-            surviving = self.partitions_of(kept.where(is_among(self.by, shrinking))) if shrinking else set()
-            self.replace_partitions(stack([kept, rows]), emptied=shrinking - surviving)
+        keys = broadcast_keys(keys, keys.count())
+        gaining = set(self.partitions_of(rows))
+        only_losing = set(self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))) - gaining
+        if gaining or only_losing:
+            kept = self.read_partitions(gaining | only_losing).join(keys, keys.columns, "left_anti")
+            surviving = self.partitions_of(kept.where(is_among(self.by, only_losing)))
+            self.replace_partitions(stack([kept, rows]), emptied=only_losing - set(surviving))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         named = self._conform(rows).withColumn(self.by, F.expr(f"IF({self.by} = '', '{_EMPTY_VALUE}', {self.by})"))

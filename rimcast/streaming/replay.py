@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rimcast.schemas import Table
 from rimcast.sources import folders
-from rimcast.sources.stored import PartitionedTable
 from rimcast.streaming.jobs import FILES_PER_BATCH, StreamJob, read_landed
 
 DELIVERIES = 3
@@ -34,14 +33,15 @@ class Replay:
         With ``strict_order`` each delivery is one batch, as its files have no order among themselves.
         """
         spark, landing = self.history.sparkSession, f"{self.folder}/landing"
-        waiting = PartitionedTable(spark, f"{self.folder}/waiting", self.table.columns | {"part": "string"}, by="part")
-        if not waiting.exists():
-            waiting.start_from(self._with_parts())
+        waiting = f"{self.folder}/waiting"
+        if not folders.exists(spark, waiting):
+            with folders.drafting(spark, waiting) as draft:
+                self._with_parts().write.partitionBy("part").parquet(draft)
         folders.make_folder(spark, landing)
         job = make_job(read_landed(spark, landing, self.table, None if strict_order else FILES_PER_BATCH))
         for part in range(self.deliveries):
-            if folders.exists(spark, f"{waiting.path}/part={part}"):
-                folders.publish(spark, f"{waiting.path}/part={part}", f"{landing}/history-{part}")
+            if folders.exists(spark, f"{waiting}/part={part}"):
+                folders.publish(spark, f"{waiting}/part={part}", f"{landing}/history-{part}")
             job.start(f"{self.folder}/progress").awaitTermination()
         return job.read()
 

@@ -1,4 +1,5 @@
 import csv
+import html
 import io
 import math
 import random
@@ -61,14 +62,14 @@ def test_non_finite_values_become_null(check):
 
 def test_real_numbers_from_text(check):
     unreadable = dict.fromkeys(["n/a", "NaN", "Infinity", "1e999", "12d", "0x1p3", "1,5", ".", "", None])
-    check(numbers.real_number("value"), {"1.5": 1.5, "-.5": -0.5, "+2.": 2.0, " 1E-3 ": 0.001} | unreadable)
+    check(F.expr(numbers.read_as("double", "value")), {"1.5": 1.5, "-.5": -0.5, "+2.": 2.0, " 1E-3 ": 0.001} | unreadable)
 
 
 def test_whole_numbers_from_text_keep_every_digit(check):
     whole = {"12": 12, "12.0": 12, "1.2e1": 12, "+012": 12, "-0.0": 0, "3.000000001E9": 3_000_000_001}
     large = {"9007199254740993": 2**53 + 1, "9007199254740993.0": 2**53 + 1, str(-(2**63)): -(2**63)}
     other = dict.fromkeys(["12.5", "1e-30", "9007199254740993.5", str(2**63), "1e999", "NaN", "7d", "", None])
-    check(numbers.whole_number("value"), whole | large | other)
+    check(F.expr(numbers.read_as("bigint", "value")), whole | large | other)
 
 
 def test_accents_are_folded_in_latin_letters_only(check):
@@ -144,6 +145,13 @@ def test_elements_are_found_by_their_whole_tag_name(check):
     check(markup.elements(F.col("value"), "a"), cases)
 
 
+def test_entities_are_decoded_as_browsers_do(check):
+    named = [f"x&{name}x" for name in html.entities.html5 if name.endswith(";")]
+    numeric = [f"x&#{code};x" for code in (0, 65, 146, 154, 0xD800, 0x1F600, 0x110000, "00065", "X41", "xe9")]
+    loose = ["a &amp b", "&#65b", "a & b", "&#;", "&#x;", "&unknown;", "&", "&&amp;"]
+    check(markup.plain_text(F.col("value")), {text: " ".join(html.unescape(text).split()) for text in named + numeric + loose})
+
+
 def test_plain_text(check):
     cases = {
         "<a title='a>b'> Don&ccaron;i&#263;&nbsp;\n<br>Jr.</a>": "Dončić Jr.",

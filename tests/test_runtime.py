@@ -30,7 +30,7 @@ def test_unnamed_outputs_get_new_folders_in_the_shared_one(spark):
 def test_only_summaries_within_the_bound_are_broadcast(spark, capsys, size, broadcast):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
-        joined = spark.range(100).join(runtime.broadcast_if_small(spark.range(size), max_rows=10), "id")
+        joined = spark.range(100).join(runtime.broadcast_summary(spark.range(size), max_rows=10), "id")
         joined.explain()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
