@@ -1,9 +1,9 @@
 """The command line: ``rimcast JOB --data DIR [--output DIR] [options]``."""
 
 import argparse
-import dataclasses
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -28,8 +28,8 @@ from rimcast.settings import DEFAULTS, Settings
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(end_to_end, ingest, games, ratings, labels, features, forecasts, exploration),
-    *(reports, audits, exchange, maintenance, streams),
+    end_to_end, ingest, games, ratings, labels, features, forecasts, exploration,
+    reports, audits, exchange, maintenance, streams,
 )
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "output_dir", "settings")
@@ -72,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if _takes(job, "output_dir"):
         arguments["output_dir"] = given["output"]
     if _takes(job, "settings"):
-        parts = {group: dataclasses.replace(part, **_chosen(vars(part), given)) for group, part in vars(DEFAULTS).items()}
+        parts = {group: replace(part, **_chosen(vars(part), given)) for group, part in vars(DEFAULTS).items()}
         arguments["settings"] = Settings(**parts)
 
     result = job(build_session(given["master"]), given["data"], **arguments)
@@ -99,9 +99,9 @@ def _add_flags(parser, defaults: Mapping[str, object]) -> None:
         elif isinstance(default, tuple):
             shape = {"type": type(default[0]), "nargs": "*", "metavar": "VALUE"}
         else:
-            shape = {"type": type(default), "metavar": "VALUE"}
+            shape = {"type": str if default is None else type(default), "metavar": "VALUE"}
         parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **shape)
 
 
 def _chosen(defaults: Mapping[str, object], given: Mapping[str, object]) -> dict[str, object]:
-    return {name: type(default)(given[name]) for name, default in defaults.items()}
+    return {name: tuple(given[name]) if isinstance(given[name], list) else given[name] for name in defaults}

@@ -13,7 +13,10 @@ from rimcast.schemas import PLAYER_SEASON
 # A grouping has settled once at most this share of the rows lies nearer to another group's mean.
 UNSETTLED_SHARE = 0.005
 
-Centres = Sequence[Sequence[float]]
+# Rows whose squared distance from their centre is below this only differ from it by rounding.
+_SAME_POINT = 1e-24
+
+Centres = list[list[float]]
 
 
 def archetypes(standardized: DataFrame, axes: Sequence[str], groups: int, seed: int) -> DataFrame:
@@ -25,36 +28,44 @@ def archetypes(standardized: DataFrame, axes: Sequence[str], groups: int, seed:
     points = materialize(fixed_layout(standardized.select(*PLAYER_SEASON, *axes), n_rows))
     if n_rows == 0:
         return points.selectExpr(*PLAYER_SEASON, "int(NULL) AS archetype", "double(NULL) AS distance")
-    kmeans = KMeans(k=groups, seed=seed, initSteps=groups, tol=0.01, maxIter=50)
-    centres = kmeans.fit(assembler(axes).transform(points)).clusterCenters()
+    kmeans = KMeans(k=groups, seed=seed, tol=0.01, maxIter=50).fit(assembler(axes).transform(points))
+    centres, means = _settle(points, n_rows, axes, [list(centre) for centre in kmeans.clusterCenters()], groups)
 
-    # Spark ML stops by how far the centres move. Go on until the rows themselves have settled.
-    while True:
-        means = _group_means(points, axes, centres)
-        next_centres = [means.get(group, centre) for group, centre in enumerate(centres)]
-        moving = points.where(_nearest(axes, centres) != _nearest(axes, next_centres)).count()
-        if moving <= UNSETTLED_SHARE * n_rows:
-            break
-        centres = next_centres
-
-    ranking = sorted(means, key=means.get, reverse=True)
-    grouped = points.withColumn("group", _nearest(axes, centres))
-    return grouped.select(
+    ranking = sorted(range(len(means)), key=lambda group: means[group], reverse=True)
+    return points.withColumn("group", _nearest(axes, centres)["group"]).select(
         *PLAYER_SEASON,
         F.array_position(F.lit(ranking), F.col("group")).cast("int").alias("archetype"),
-        F.expr(f"sqrt(array({', '.join(_squared_distances(axes, next_centres))})[group]) AS distance"),
+        F.expr(f"sqrt(array({', '.join(_squared_distance(axes, mean) for mean in means)})[group]) AS distance"),
     )
 
 
-def _group_means(points: DataFrame, axes: Sequence[str], centres: Centres) -> dict[int, list[float]]:
-    means = points.groupBy(_nearest(axes, centres).alias("group")).avg(*axes)
-    return {group: mean for group, *mean in means.collect()}
+def _settle(
+    points: DataFrame, n_rows: int, axes: Sequence[str], centres: Centres, groups: int
+) -> tuple[Centres, Centres]:
+    """Centres whose grouping has settled and leaves no group empty, and the means of those groups.
+
+    Spark ML stops by how far the centres move, and may end with fewer groups than it was asked for.
+    """
+    while True:
+        nearest = _nearest(axes, centres)
+        means = [mean for _, *mean in sorted(points.groupBy(nearest["group"]).avg(*axes).collect())]
+        if len(means) < groups:
+            gap = _nearest(axes, means)["gap"]
+            farthest = points.where(gap > _SAME_POINT).orderBy(gap.desc(), *axes).select(*axes).first()
+            if farthest:
+                centres = [*means, list(farthest)]
+                continue
+        moving = points.where(nearest["group"] != _nearest(axes, means)["group"]).count()
+        if len(means) == len(centres) and moving <= UNSETTLED_SHARE * n_rows:
+            return centres, means
+        centres = means
 
 
 def _nearest(axes: Sequence[str], centres: Centres) -> Column:
-    options = ", ".join(f"({distance}, {group})" for group, distance in enumerate(_squared_distances(axes, centres)))
-    return F.expr(f"array_min(array({options})).col2")
+    """The ``group`` of the nearest centre, and the squared distance to it as ``gap``."""
+    options = (f"({_squared_distance(axes, centre)} AS gap, {group} AS group)" for group, centre in enumerate(centres))
+    return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _squared_distances(axes: Sequence[str], centres: Centres) -> list[str]:
-    return [" + ".join(f"pow({axis} - {value:.17e}, 2)" for axis, value in zip(axes, centre)) for centre in centres]
+def _squared_distance(axes: Sequence[str], centre: Sequence[float]) -> str:
+    return " + ".join(f"pow({axis} - {value:.17e}, 2)" for axis, value in zip(axes, centre))

@@ -35,7 +35,7 @@ def contested(projected: DataFrame, neighbours: int) -> DataFrame:
 def look_alikes(standardized: DataFrame, axes: Sequence[str], season: str, matches: int, reach: float) -> DataFrame:
     """For each player of ``season``, the most similar seasons of other players in other years."""
     points = standardized.select("player_id", "season", "selected", *axes)
-    current = F.col("season") == season
-    nearest = nearest_neighbours(points.where(current), points.where(~current), Space(axes, "player_id"), matches, reach)
+    current, past = points.where(F.col("season") == season), points.where(F.col("season") != season)
+    nearest = nearest_neighbours(current, past, Space(axes, "player_id"), matches, reach)
     placed = top_per_group(nearest, ["player_id"], ["distance", "match_season", "match_player_id"], matches)
     return placed.select("player_id", "place", "match_player_id", "match_season", "match_selected", "distance")

@@ -5,17 +5,9 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.calendar import dated_within, leading_date, padded_game_id
 from rimcast.operators.relational import first_per_key, stack
-from rimcast.schemas import TEAM_SEASON
+from rimcast.schemas import CLEANED_GAME_LOGS, TEAM_SEASON
 from rimcast.settings import GameWindow
 
-CLEANED_GAME_COLUMNS = {
-    "game_id": "string",
-    "team_id": "bigint",
-    "game_date": "date",
-    "season": "string",
-    "row_ord": "bigint",
-}
-
 
 def with_padded_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("game_id", padded_game_id())
@@ -30,12 +22,12 @@ def first_logged(logs: DataFrame, both_teams: bool = False) -> DataFrame:
 def games_within(first_rows: DataFrame, window: GameWindow) -> DataFrame:
     """Keep the ``first_logged`` rows that are dated inside the window, and parse their dates."""
     kept = first_rows.where(dated_within(window))
-    return kept.withColumn("game_date", leading_date()).select(*CLEANED_GAME_COLUMNS)
+    return kept.withColumn("game_date", leading_date()).select(*CLEANED_GAME_LOGS.columns)
 
 
 def clean_games(logs: DataFrame, window: GameWindow) -> DataFrame:
     """One row per game that counts. A game is judged by its first row alone, even if a later one would pass."""
-    return games_within(first_logged(logs.select(*CLEANED_GAME_COLUMNS), window.both_teams), window)
+    return games_within(first_logged(logs.select(*CLEANED_GAME_LOGS.columns), window.both_teams), window)
 
 
 def game_seasons(logs: DataFrame) -> DataFrame:

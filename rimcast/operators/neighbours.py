@@ -39,6 +39,11 @@ class Space:
     axes: Sequence[str]
     owner: str
 
+    @property
+    def bounds(self) -> list[str]:
+        """The columns that describe a box: all its lower bounds, which are inclusive, then all its upper ones."""
+        return [f"{side}_{axis}" for side in ("low", "high") for axis in self.axes]
+
 
 def nearest_neighbours(
     queries: DataFrame, candidates: DataFrame, space: Space, k: int, reach: float = 1.0, box_rows: int = BOX_ROWS
@@ -82,7 +87,7 @@ def _build_boxes(candidates: DataFrame, space: Space, box_rows: int) -> tuple[Da
         # Aim well below the limit, so that sampling error seldom calls for another level.
         enough = 0.7 * box_rows * len(points) / sample["count"].iloc[0]
         bound = np.full(len(space.axes), np.inf)
-        parts = pd.DataFrame(_cut_in_two(points, -bound, bound, enough, _CUTS_PER_LEVEL), columns=["low", "high"])
+        parts = pd.DataFrame(_cut_in_two(points, -bound, bound, enough, _CUTS_PER_LEVEL), columns=space.bounds)
         return parts.assign(cut_box=sample["box"].iloc[0], part=parts.index)
 
     boxed, levels, crowding = _at_root(candidates), [], None
@@ -94,22 +99,22 @@ def _build_boxes(candidates: DataFrame, space: Space, box_rows: int) -> tuple[Da
             return boxed, levels
         drawn = uniform_draw(len(levels), *candidates.columns) * F.col("count") < _SAMPLE_ROWS
         samples = boxed.join(crowded, "box").where(drawn).select("box", "count", *space.axes).groupBy("box")
-        level = samples.applyInPandas(cut, "cut_box string, part int, low array<double>, high array<double>")
-        levels.append(broadcast_summary(_clip(level, levels[-1]) if levels else level))
+        level = samples.applyInPandas(cut, f"cut_box string, part int, {ddl(dict.fromkeys(space.bounds, 'double'))}")
+        levels.append(broadcast_summary(_clip(level, levels[-1], space) if levels else level))
         boxed = _descend(boxed, levels[-1:], _contains(space))
 
 
 def _cut_in_two(points: np.ndarray, low: np.ndarray, high: np.ndarray, enough: float, depth: int) -> list[tuple]:
     """Halve a box repeatedly along the axis where the points spread widely and split evenly."""
     if depth == 0 or len(points) <= enough:
-        return [(low, high)]
+        return [(*low, *high)]
     median = np.quantile(points, 0.5, axis=0, method="lower")
     # Points that lie on the median may go to either side, whichever is more even.
     cuts = np.stack([median, np.nextafter(median, np.inf)])
     share_below = (points < cuts[:, None]).mean(axis=1)
     merit = np.minimum(share_below, 1 - share_below) * points.std(axis=0)
     if not merit.any():
-        return [(low, high)]
+        return [(*low, *high)]
     side, axis = np.unravel_index(merit.argmax(), merit.shape)
     below, on_axis = points[:, axis] < cuts[side, axis], np.arange(len(low)) == axis
     return [
@@ -118,32 +123,30 @@ def _cut_in_two(points: np.ndarray, low: np.ndarray, high: np.ndarray, enough: f
     ]
 
 
-def _clip(level: DataFrame, parents: DataFrame) -> DataFrame:
+def _clip(level: DataFrame, parents: DataFrame, space: Space) -> DataFrame:
     """Close the open sides of each part with the bounds of the box that it was cut from."""
-    outer = parents.selectExpr("concat_ws('/', cut_box, part) AS cut_box", "low AS outer_low", "high AS outer_high")
-    bounds = {
-        "low": F.expr("zip_with(low, outer_low, (own, inherited) -> greatest(own, inherited))"),
-        "high": F.expr("zip_with(high, outer_high, (own, inherited) -> least(own, inherited))"),
-    }
-    return level.join(outer, "cut_box").withColumns(bounds).select(level.columns)
+    name = F.concat_ws("/", "cut_box", "part").alias("cut_box")
+    outer = parents.select(name, F.struct(*space.bounds).alias("parent"))
+    lows = [f"greatest(low_{axis}, parent.low_{axis}) AS low_{axis}" for axis in space.axes]
+    highs = [f"least(high_{axis}, parent.high_{axis}) AS high_{axis}" for axis in space.axes]
+    return level.join(outer, "cut_box").selectExpr("cut_box", "part", *lows, *highs)
 
 
 def _descend(placed: DataFrame, levels: Sequence[DataFrame], enters: Column) -> DataFrame:
     """Move each point, level by level, into the parts of its box that it ``enters``."""
     for level in levels:
         entered = placed.join(level, (F.col("box") == F.col("cut_box")) & enters, "left")
-        placed = entered.withColumn("box", F.concat_ws("/", "box", "part")).select(placed.columns)
-    return materialize(placed) if levels else placed
+        placed = materialize(entered.withColumn("box", F.concat_ws("/", "box", "part")).select(placed.columns))
+    return placed
 
 
 def _contains(space: Space) -> Column:
-    inside = (f"low[{index}] <= {axis} AND {axis} < high[{index}]" for index, axis in enumerate(space.axes))
-    return F.expr(" AND ".join(inside))
+    return F.expr(" AND ".join(f"low_{axis} <= {axis} AND {axis} < high_{axis}" for axis in space.axes))
 
 
 def _within_reach(space: Space, reach: float) -> Column:
-    gaps = (f"greatest(low[{index}] - {axis}, {axis} - high[{index}], 0)" for index, axis in enumerate(space.axes))
-    return F.expr(f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})") <= F.col("radius") * reach
+    gaps = (f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in space.axes)
+    return F.expr(f"sqrt({' + '.join(gaps)})") <= F.col("radius") * reach
 
 
 def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFrame:

@@ -98,7 +98,10 @@ def _solve_on_cluster(pairings: DataFrame) -> DataFrame:
     for _ in range(MAX_STEPS):
         state = materialize(_with_pull(state, pairings))
         energy, curvature, worst, largest = state.selectExpr(
-            "sum(residual * residual / weight)", "sum(pull * residual / weight)", "max(abs(residual))", "max(abs(effect))"
+            "sum(residual * residual / weight)",
+            "sum(pull * residual / weight)",
+            "max(abs(residual))",
+            "max(abs(effect))",
         ).first()
         if _converged(worst, largest):
             return state.select(*TEAM_SEASON, "effect")

@@ -25,9 +25,13 @@ def team_rates(team_box_scores: DataFrame, games: DataFrame) -> DataFrame:
 
 def player_rates(player_box_scores: DataFrame, games: DataFrame) -> DataFrame:
     """Mean true shooting, usage and impact per player and season, across all the player's teams."""
+    return player_means(counted_rows(player_box_scores, games), F.count_distinct("team_id").alias("teams"))
+
+
+def player_means(counted: DataFrame, *extras: Column) -> DataFrame:
+    """The number of ``counted`` rows per player and season, any further aggregates, and the three means."""
     means = [F.avg(finite(name)).alias(name) for name in RATE_FEATURES]
-    teams = F.count_distinct("team_id").alias("teams")
-    return counted_rows(player_box_scores, games).groupBy(*PLAYER_SEASON).agg(_box_rows(), teams, *means)
+    return counted.groupBy(*PLAYER_SEASON).agg(_box_rows(), *extras, *means)
 
 
 def player_sums(player_box_scores: DataFrame, games: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Small relational building blocks that stay safe when one key holds much of the table."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +20,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *ex
     return _one_per_key(rows, keys, order, extras, F.max)
 
 
-def _one_per_key(rows, keys, order, extras, extreme) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extras: Sequence[Column], extreme: Callable
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     chosen = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"), *extras)
     original = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns]
@@ -64,3 +66,9 @@ def derive(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column such that later filters read its value instead of repeating its expression."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def is_among(column: str, values: Collection[str | None]) -> Column:
+    """Like ``isin``, but a listed None matches null."""
+    listed = F.col(column).isin(sorted(value for value in values if value is not None))
+    return listed | F.isnull(column) if None in values else listed

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rimcast import schemas
-from rimcast.operators import quality, ratings
+from rimcast.operators import quality
 from rimcast.operators.relational import stack
 from rimcast.plans.league import League
 from rimcast.runtime import materialize
@@ -40,11 +40,10 @@ def box_score_coverage(spark: SparkSession, data_dir: str, settings: Settings =
 def rating_exclusions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why a player-season has no rating, or only one of the two."""
     league = League(spark, data_dir, settings)
-    totals = league[schemas.PLAYER_TOTALS]
     with_box_scores = materialize(league.player_rates.select(PLAYER_SEASON))
-    terms = ratings.rating_terms(totals, with_box_scores, league.team_context)
-    rated = ratings.with_per(terms.select(*PLAYER_SEASON, "aper", "ws"))
-    return quality.unrated_players(totals, with_box_scores, league[schemas.TEAM_TOTALS], league.team_rates, rated)
+    rated = league.rated_among(with_box_scores, *PLAYER_SEASON)
+    players, teams = league[schemas.PLAYER_TOTALS], league[schemas.TEAM_TOTALS]
+    return quality.unrated_players(players, with_box_scores, teams, league.team_rates, rated)
 
 
 def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

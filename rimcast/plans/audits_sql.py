@@ -68,9 +68,11 @@ FROM (
 
 RATING_EXCLUSIONS = f"""
 SELECT player_id, season, player_name, team_id, CASE
-    WHEN (player_id, season) NOT IN (SELECT (player_id, season) FROM ({games_sql.PLAYER_SEASON_SUMS})) THEN 'no_box_score'
+    WHEN (player_id, season) NOT IN (SELECT (player_id, season) FROM ({games_sql.PLAYER_SEASON_SUMS}))
+        THEN 'no_box_score'
     WHEN (team_id, season) NOT IN (SELECT (team_id, season) FROM team_totals) THEN 'no_team_totals'
-    WHEN (team_id, season) NOT IN (SELECT (team_id, season) FROM ({games_sql.TEAM_SEASON_RATES})) THEN 'no_team_box_score'
+    WHEN (team_id, season) NOT IN (SELECT (team_id, season) FROM ({games_sql.TEAM_SEASON_RATES}))
+        THEN 'no_team_box_score'
     WHEN coalesce({finite("mins")}, 0) <= 0 THEN 'no_minutes'
     WHEN fga = 0 OR fta = 0 THEN 'no_attempts'
     ELSE 'undefined_term'
@@ -100,5 +102,6 @@ SELECT season_year, season, season_year >= 1997 AS stats_expected, season_year !
     (SELECT count(*) FROM player_totals p WHERE p.season = c.season) AS players,
     (SELECT count(DISTINCT player_name) FROM selections s WHERE s.season_year = c.season_year) AS selected_names
 FROM (
-    SELECT CAST(y AS INTEGER) AS season_year, printf('%d-%02d', y - 1, y % 100) AS season FROM range(1996, 2024) years(y)
+    SELECT CAST(y AS INTEGER) AS season_year, printf('%d-%02d', y - 1, y % 100) AS season
+    FROM range(1996, 2024) years(y)
 ) c"""

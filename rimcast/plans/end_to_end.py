@@ -1,5 +1,6 @@
 """The whole way from landed responses and saved pages to predictions, as one resumable job."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -29,8 +30,9 @@ def full_run(
 ) -> DataFrame:
     """Run every stage, from landed responses and saved pages to ratings, labels and predictions.
 
-    Tables go to ``raw_data``, ``cleaned_data`` and ``final_data`` in the output folder. A run in the
-    same folder skips the stages that are finished there; use a new folder for new inputs or settings.
+    Tables go to ``raw_data``, ``cleaned_data`` and ``final_data`` in the output folder; ``raw_data``
+    then serves as a data folder for other jobs. A run in the same folder skips the stages that are
+    finished there, so use a new folder for new inputs or settings.
     Returns the training table's rows with the prediction for the held-out season.
     """
     run = FullRun(spark, data_dir, output_folder(spark, output_dir), settings)
@@ -52,7 +54,7 @@ class FullRun:
     settings: Settings
 
     @property
-    def stages(self) -> tuple:
+    def stages(self) -> tuple[Callable[[], None], ...]:
         return (
             self.ingest_seasons,
             self.clean_games,
@@ -73,8 +75,8 @@ class FullRun:
 
     @cached_property
     def game_list(self) -> StoredTable:
-        path = f"{self.folder}/cleaned_data/cleaned_game_logs.parquet"
-        return StoredTable(self.spark, path, games.CLEANED_GAME_COLUMNS)
+        path = table_path(f"{self.folder}/cleaned_data", schemas.CLEANED_GAME_LOGS)
+        return StoredTable(self.spark, path, schemas.CLEANED_GAME_LOGS.columns)
 
     def read_final(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.final}/{name}.parquet")
@@ -108,16 +110,18 @@ class FullRun:
 
     def rate_players(self) -> None:
         """Ratings and mean rates come from one pass over the box scores, so they share a stage."""
-        features = self.write_final("feature_table", League(self.spark, self.raw, self.settings).features)
+        league = League(self.spark, self.raw, self.settings, {schemas.CLEANED_GAME_LOGS.name: self.game_list.read()})
+        features = self.write_final("feature_table", league.features)
         best_first = features.orderBy(F.desc_nulls_last("ws"), "season", "player_id")
         write_csv(best_first.select("player_name", *PLAYER_SEASON, "per", "ws"), f"{self.final}/player_ratings.csv")
 
     def collect_labels(self) -> None:
-        self.write_final("selections", selection_labels(self.spark, self.data_dir, self.final, self.settings))
+        selections = selection_labels(self.spark, self.data_dir, self.final, self.settings)
+        StoredTable.write(selections, table_path(self.raw, schemas.SELECTIONS))
 
     def label_players(self) -> None:
-        training = labels.label_by_name(self.read_final("feature_table"), self.read_final("selections"))
-        self.write_final("training_table", training)
+        selections = read_table(self.spark, self.raw, schemas.SELECTIONS)
+        self.write_final("training_table", labels.label_by_name(self.read_final("feature_table"), selections))
 
     def predict(self) -> None:
         forest, split = fit_on_split(self.read_final("training_table"), self.settings.model)

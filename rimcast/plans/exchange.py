@@ -14,7 +14,7 @@ from rimcast.plans.league import League
 from rimcast.plans.ratings import ranked_ratings
 from rimcast.runtime import materialize, output_folder, run_together
 from rimcast.settings import DEFAULTS, Settings
-from rimcast.sources import deliveries, exports
+from rimcast.sources import deliveries, exports, folders
 from rimcast.sources.cells import accepted, rejected
 from rimcast.sources.stored import StoredTable
 from rimcast.sources.tables import read_table, table_path
@@ -83,22 +83,42 @@ def rate_csv_folders(
     and the ratings as CSV; lines that cannot be imported go to ``rejects``.
     """
     folder = output_folder(spark, output_dir)
+    league = League(spark, data_dir, settings, given=_inputs_from_folders(spark, data_dir, folder))
+    rated = ranked_ratings(league).drop("ws_rank")
+    outputs = {"cleaned_game_logs": league.games, "player_ratings": rated}
+    run_together(partial(exports.write_csv, rows, f"{folder}/{name}.csv") for name, rows in outputs.items())
+    return rated
+
+
+def import_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn CSV files that lie in one folder per input table into a data folder for the other jobs.
+
+    A ``selections`` folder, with the headers Player and Years, is taken along. Returns each table's size.
+    """
+    folder = output_folder(spark, output_dir)
+    inputs = _inputs_from_folders(spark, data_dir, folder)
+    labels = f"{data_dir}/{schemas.SELECTIONS.name}"
+    if folders.exists(spark, labels):
+        selections = exports.read_csv(spark, labels, schemas.SELECTIONS.columns, schemas.LABEL_HEADERS)
+        inputs[schemas.SELECTIONS.name] = selections.dropna()
+
+    def store(table: schemas.Table) -> DataFrame:
+        stored = StoredTable(spark, table_path(folder, table), table.columns)
+        stored.overwrite(inputs[table.name].withColumn("loaded_at", F.localtimestamp()))
+        return stored.read().select(F.lit(table.name).alias("table_name"), F.count("*").alias("n_rows"))
+
+    return stack(run_together(partial(store, table) for table in schemas.INPUTS if table.name in inputs))
+
+
+def _inputs_from_folders(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """The five rating inputs, with the game logs in delivery order and one row of totals per key."""
     rows = _import(deliveries.lines_of_folders(spark, data_dir), "IF(reason IS NULL, NULL, file_name) AS file_name")
+    _store_rejects(rows, folder)
     inputs = {table.name: _rows_of(rows, table) for table in schemas.RATING_INPUTS}
     inputs[schemas.GAME_LOGS.name] = number_rows(inputs[schemas.GAME_LOGS.name], DELIVERY_ORDER, "row_ord", start=0)
     for totals in (schemas.PLAYER_TOTALS, schemas.TEAM_TOTALS):
         inputs[totals.name] = last_per_key(inputs[totals.name], totals.key, DELIVERY_ORDER)
-
-    league = League(spark, data_dir, settings, given=inputs)
-    rated = ranked_ratings(league).drop("ws_rank")
-    run_together(
-        [
-            partial(exports.write_csv, league.games, f"{folder}/cleaned_game_logs.csv"),
-            partial(exports.write_csv, rated, f"{folder}/player_ratings.csv"),
-            partial(_store_rejects, rows, folder),
-        ]
-    )
-    return rated
+    return inputs
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:

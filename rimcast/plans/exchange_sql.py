@@ -65,7 +65,8 @@ FROM (
 ) GROUP BY kind, header_name"""
 
 CSV_EXPORT = f"""
-SELECT * REPLACE ({finite("mins")} AS mins, {each("nullif(#, '') AS #", ("season", "player_name", "team_abbreviation"))})
+SELECT * REPLACE (
+    {finite("mins")} AS mins, {each("nullif(#, '') AS #", ("season", "player_name", "team_abbreviation"))})
 FROM player_totals"""
 
 CSV_EXPORT_INDEXED = f"""

@@ -48,7 +48,7 @@ def training_table_folded_names(
     Names are matched by their keys, namesakes all stay, and years without any selection are left out.
     """
     league = League(spark, data_dir, settings)
-    labelled = labels.label_by_name_key(league.features, league[schemas.SELECTIONS], league[schemas.NAME_ALIASES])
+    labelled = labels.label_by_name_key(league.features, league[schemas.SELECTIONS], league.aliases)
     stored = StoredTable.write(labelled, f"{output_folder(spark, output_dir)}/training_table_folded_names.parquet")
     return stored.select(*PLAYER_SEASON, "season_year", "player_name", "name_key", "selected")
 

@@ -16,10 +16,10 @@ def clean_game_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the list of games that count: one row per game before the all-star break, with full-length ids."""
-    tables.check_columns(spark, data_dir, schemas.GAME_LOGS, games.CLEANED_GAME_COLUMNS)
+    tables.check_columns(spark, data_dir, schemas.GAME_LOGS, schemas.CLEANED_GAME_LOGS.columns)
     logs = tables.read_table(spark, data_dir, schemas.GAME_LOGS)
     tables.fail_on([tables.null_keys(logs, schemas.GAME_LOGS)])
-    path = f"{output_folder(spark, output_dir)}/cleaned_game_logs.parquet"
+    path = tables.table_path(output_folder(spark, output_dir), schemas.CLEANED_GAME_LOGS)
     return StoredTable.write(games.clean_games(logs, settings.window), path)
 
 
@@ -27,7 +27,8 @@ def pending_games(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """List the games whose box scores are still to be loaded, and how often each has been fetched."""
     league = League(spark, data_dir, settings)
     pending = games.unloaded_games(league.game_list, league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES])
-    attempts = games.with_padded_ids(league[schemas.BOX_PAYLOADS]).groupBy("game_id").agg(F.count("*").alias("attempts"))
+    fetches = games.with_padded_ids(league[schemas.BOX_PAYLOADS])
+    attempts = fetches.groupBy("game_id").agg(F.count("*").alias("attempts"))
     counted = pending.join(attempts, "game_id", "left").fillna({"attempts": 0})
     return counted.select("game_id", "season", "game_date", "needs_players", "needs_teams", "attempts")
 

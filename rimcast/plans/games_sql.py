@@ -57,7 +57,8 @@ FROM ({PLAYER_BOXES}) JOIN ({CLEAN_GAME_LOGS}) USING (game_id, team_id) GROUP BY
 
 # The rows that the two approximate summaries describe.
 PLAYER_BOXES_BY_SEASON = f"""
-SELECT * REPLACE (coalesce(season, 'unknown') AS season) FROM ({PLAYER_BOXES}) LEFT JOIN ({GAME_SEASONS}) USING (game_id)"""
+SELECT * REPLACE (coalesce(season, 'unknown') AS season)
+FROM ({PLAYER_BOXES}) LEFT JOIN ({GAME_SEASONS}) USING (game_id)"""
 
 # The sides of games from which the opponent-adjusted pace is solved.
 PACED_SIDES = f"""

@@ -16,8 +16,8 @@ from rimcast.sources.stored import PartitionedTable, StoredTable
 from rimcast.sources.tables import read_table, table_path
 
 SEASON_ROW_COLUMNS = (
-    *("season", "game_id", "game_date", "wl", "team_id", "player_id", "player_name", "team_abbreviation"),
-    *("gp", "mins", *schemas.PLAYER_COUNTS),
+    "season", "game_id", "game_date", "wl", "team_id", "player_id", "player_name", "team_abbreviation",
+    "gp", "mins", *schemas.PLAYER_COUNTS,
 )
 
 BOX_ROW_COLUMNS = ("target", "game_id", "team_id", "player_id", *schemas.PLAYER_RATES, "oreb_pct", "payload_id")

@@ -53,7 +53,8 @@ _BOX_TABLES = {"player": schemas.PLAYER_BOX_SCORES, "team": schemas.TEAM_BOX_SCO
 
 SEASON_INGEST = using(
     """FROM typed_rows WHERE team_id IS NOT NULL
-        AND (endpoint != 'player_totals' OR player_id IS NOT NULL) AND (endpoint != 'game_logs' OR game_id IS NOT NULL)""",
+        AND (endpoint != 'player_totals' OR player_id IS NOT NULL)
+        AND (endpoint != 'game_logs' OR game_id IS NOT NULL)""",
     typed_rows=f"""
     SELECT payload_id, row_pos, endpoint, season, {cells_by_header("endpoint", _SEASON_TABLES, SEASON_ROW_COLUMNS[1:])}
     FROM ({_table_rows("season_payloads", 1, 1)})

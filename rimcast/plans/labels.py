@@ -18,25 +18,28 @@ from rimcast.sources.exports import write_csv
 from rimcast.sources.stored import StoredTable
 from rimcast.sources.tables import read_table
 
-LABEL_HEADERS = {"player_name": "Player", "season_year": "Years"}
-
 
 def selection_labels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    aliases_dir: str | None = None,
 ) -> DataFrame:
     """Find who was selected in which year, injured players included, and write the labels as CSV.
 
-    Names are replaced by their alias or stripped of accents. Unusable pages go to ``rejects``.
+    Names are replaced by their alias, from the data folder unless ``aliases_dir`` names another, or
+    stripped of accents. Unusable pages go to ``rejects``.
     """
     folder = output_folder(spark, output_dir)
     saved = read_table(spark, data_dir, schemas.ROSTER_PAGES)
-    aliases = read_table(spark, data_dir, schemas.NAME_ALIASES)
+    aliases = League(spark, aliases_dir or data_dir).aliases
     found = labels.canonical_selections(pages.selected_names(saved, settings.labels), aliases).distinct()
     unusable = pages.unusable_pages(saved, settings.labels)
     selections, _ = run_together(
         [partial(materialize, found), partial(StoredTable.write, unusable, f"{folder}/rejects/roster_pages.parquet")]
     )
-    write_csv(selections, f"{folder}/selections.csv", LABEL_HEADERS)
+    write_csv(selections, f"{folder}/selections.csv", schemas.LABEL_HEADERS)
     return selections
 
 
@@ -59,7 +62,7 @@ def player_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each distinct player name the key under which other sources would list it."""
     league = League(spark, data_dir)
     names = league[schemas.PLAYER_TOTALS].select("player_name").dropna().distinct()
-    return labels.with_name_keys(names, league[schemas.NAME_ALIASES])
+    return labels.with_name_keys(names, league.aliases)
 
 
 def name_transliteration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -103,7 +106,7 @@ def label_name_suggestions(spark: SparkSession, data_dir: str, max_distance: int
     """Suggest similarly spelled players for each label that matches nobody, as candidates for the alias list."""
     league = League(spark, data_dir)
     return label_audit.spelling_suggestions(
-        league[schemas.SELECTIONS], league[schemas.PLAYER_TOTALS], league[schemas.NAME_ALIASES], max_distance
+        league[schemas.SELECTIONS], league[schemas.PLAYER_TOTALS], league.aliases, max_distance
     )
 
 

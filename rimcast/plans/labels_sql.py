@@ -30,7 +30,10 @@ SELECT *, CAST(coalesce(len(regexp_extract_all(shown, '(?i)<table(\s[^>]*)?>')),
         WHEN n_tables < 3 THEN 'too_few_tables'
         ELSE 'ok'
     END AS status
-FROM (SELECT *, regexp_replace(html, '(?is)<!--.*?(-->|$)|<script\b.*?(</script>|$)', '', 'g') AS shown FROM roster_pages)"""
+FROM (
+    SELECT *, regexp_replace(html, '(?is)<!--.*?(-->|$)|<script\b.*?(</script>|$)', '', 'g') AS shown
+    FROM roster_pages
+)"""
 
 ROSTER_NAMES = using(
     f"""FROM (SELECT page_id, season_year, table_no, row_no, {_TEXT} AS raw_name FROM first_cells)
@@ -50,11 +53,13 @@ DID_NOT_PLAY_NAMES = using(
     f"FROM (SELECT page_id, season_year, link_no, {_TEXT} AS raw_name FROM links) WHERE raw_name != ''",
     notes=rf"""
     SELECT page_id, season_year, regexp_extract_all(
-        list_filter(regexp_extract_all(shown, '(?is)<li\b.*?(</li>|$)'), lambda item: contains(item, 'Did not play'))[1],
+        list_filter(regexp_extract_all(shown, '(?is)<li\b.*?(</li>|$)'),
+            lambda item: contains(item, 'Did not play'))[1],
         '(?is)<a(?:\s[^>]*)?>(.*?)(?:</a>|$)', 1) AS snippets
     FROM ({_PAGES}) WHERE status = 'ok'""",
     links="""
-    SELECT page_id, season_year, CAST(generate_subscripts(snippets, 1) AS INTEGER) AS link_no, unnest(snippets) AS snippet
+    SELECT page_id, season_year, CAST(generate_subscripts(snippets, 1) AS INTEGER) AS link_no,
+        unnest(snippets) AS snippet
     FROM notes""",
 )
 
@@ -68,7 +73,8 @@ ROSTER_PAGE_AUDIT = using(
     SELECT page_id, season_year, status, n_tables,
         (SELECT CAST(count(*) AS INTEGER) FROM listed WHERE listed.page_id = page.page_id) AS n_roster_names,
         (SELECT CAST(count(*) AS INTEGER) FROM noted WHERE noted.page_id = page.page_id) AS n_note_names,
-        CASE WHEN html IS NOT NULL THEN nullif(min(page_id) OVER (PARTITION BY season_year, html), page_id) END AS copy_of
+        CASE WHEN html IS NOT NULL THEN nullif(min(page_id) OVER (PARTITION BY season_year, html), page_id) END
+            AS copy_of
     FROM ({_PAGES}) page""",
     listed=ROSTER_NAMES,
     noted=DID_NOT_PLAY_NAMES,
@@ -83,7 +89,8 @@ APPEARANCES = """
 SELECT player_name, CAST(count(*) AS INTEGER) AS appearances, list(season_year ORDER BY season_year) AS season_years
 FROM (SELECT DISTINCT * FROM selections) GROUP BY player_name"""
 
-APPEARANCE_LEADERBOARD = f"SELECT *, row_number() OVER (ORDER BY appearances DESC, player_name) AS place FROM ({APPEARANCES})"
+APPEARANCE_LEADERBOARD = f"""
+SELECT *, row_number() OVER (ORDER BY appearances DESC, player_name) AS place FROM ({APPEARANCES})"""
 
 _PLAYERS = f"SELECT player_id, season, player_name, {SEASON_YEAR} AS season_year FROM player_totals"
 _RATED = f"SELECT player_id, season, player_name, {SEASON_YEAR} AS season_year FROM ({RATING_TERMS})"
@@ -92,7 +99,8 @@ UNMATCHED_LABELS = using(
     f"""
     SELECT DISTINCT player_name, season_year, CASE
         WHEN NOT EXISTS (FROM players p WHERE p.season_year = s.season_year) THEN 'no_season'
-        WHEN EXISTS (FROM players p WHERE p.season_year = s.season_year AND p.player_name = s.player_name) THEN 'not_rated'
+        WHEN EXISTS (FROM players p WHERE p.season_year = s.season_year AND p.player_name = s.player_name)
+            THEN 'not_rated'
         ELSE 'unknown_name'
     END AS reason
     FROM selections s ANTI JOIN ({_RATED}) USING (player_name, season_year)""",

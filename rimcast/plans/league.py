@@ -9,21 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rimcast import schemas
 from rimcast.models.inputs import fill_gaps
 from rimcast.operators import games, labels, rates, ratings
+from rimcast.operators.relational import is_among
 from rimcast.operators.statistics import standardize
-from rimcast.runtime import materialize
+from rimcast.runtime import broadcast_summary, materialize
 from rimcast.settings import COUNTING_FEATURES, DEFAULTS, RATE_FEATURES, Settings
-from rimcast.sources.stored import is_among
 from rimcast.sources.tables import read_table
 
 _PROFILE = ("season", "player_id", "player_name", "team_id", "team_abbreviation", "gp", "mins")
-_STATISTICS = (*_PROFILE, *COUNTING_FEATURES, *RATE_FEATURES)
 
 
 @dataclass(frozen=True)
 class League:
     """The tables of one data folder and what derives from them, each built at most once.
 
-    ``given`` holds DataFrames, by table name, to use in place of the folder's tables.
+    ``given`` holds DataFrames, by table name, to use in place of the folder's tables. It may also hold
+    the cleaned game logs, which are otherwise derived.
     """
 
     spark: SparkSession
@@ -33,16 +33,21 @@ class League:
     seasons: Collection[str] | None = None
 
     def __getitem__(self, table: schemas.Table) -> DataFrame:
-        if table.name in self.given:
-            return self.given[table.name]
-        return read_table(self.spark, self.data_dir, table)
+        return self.given[table.name] if table.name in self.given else read_table(self.spark, self.data_dir, table)
 
     def limited_to(self, seasons: Collection[str]) -> "League":
         """Derive only these seasons. Their rows stay the same, as seasons never affect each other."""
         return replace(self, seasons=seasons)
 
+    @cached_property
+    def aliases(self) -> DataFrame:
+        return broadcast_summary(self[schemas.NAME_ALIASES])
+
     @cached_property
     def games(self) -> DataFrame:
+        """The games that count, with the team that each counts for."""
+        if schemas.CLEANED_GAME_LOGS.name in self.given:
+            return self._limit(self[schemas.CLEANED_GAME_LOGS])
         return materialize(self._limit(games.clean_games(self[schemas.GAME_LOGS], self.settings.window)))
 
     @cached_property
@@ -71,23 +76,27 @@ class League:
     def team_context(self) -> DataFrame:
         return ratings.team_context(self.teams)
 
-    @cached_property
-    def rating_terms(self) -> DataFrame:
-        return ratings.rating_terms(self._limit(self[schemas.PLAYER_TOTALS]), self.player_rates, self.team_context)
-
     @cached_property
     def rated_players(self) -> DataFrame:
         """The totals of the player-seasons that get a rating, for jobs that do not need the rating itself."""
-        totals, teams = self._limit(self[schemas.PLAYER_TOTALS]), self.teams.select(schemas.TEAM_SEASON)
-        return ratings.qualified_players(totals, self.player_rates, teams)
+        return ratings.qualified_players(self._players, self.player_rates, self.teams.select(schemas.TEAM_SEASON))
+
+    @cached_property
+    def rating_terms(self) -> DataFrame:
+        return ratings.rating_terms(self._players, self.player_rates, self.team_context)
 
     def rated(self, *columns: str) -> DataFrame:
-        """``per`` and ``ws`` of every rated player-season, beside the named columns, which include ``season``."""
-        return ratings.with_per(self.rating_terms.selectExpr(*columns, "aper", "ws")).selectExpr(*columns, "per", "ws")
+        """The named columns, which include ``season``, and then ``per`` and ``ws`` of every rated player-season."""
+        return self.rated_among(self.player_rates, *columns)
+
+    def rated_among(self, player_rates: DataFrame, *columns: str) -> DataFrame:
+        """``rated``, for a caller that has already aggregated the player box scores."""
+        terms = ratings.rating_terms(self._players, player_rates, self.team_context)
+        return ratings.with_per(terms.selectExpr(*columns, "aper", "ws")).selectExpr(*columns, "per", "ws")
 
     @cached_property
     def features(self) -> DataFrame:
-        return self.rated(*_STATISTICS)
+        return self.rated(*_PROFILE, *COUNTING_FEATURES, *RATE_FEATURES)
 
     def labelled(self, *columns: str) -> DataFrame:
         """The training table's rows with their keys, name, ratings and label, and only the named other columns."""
@@ -109,5 +118,9 @@ class League:
         features = self.settings.model.features
         return standardize(fill_gaps(self.model_rows, features), features, by="season")
 
+    @property
+    def _players(self) -> DataFrame:
+        return self._limit(self[schemas.PLAYER_TOTALS])
+
     def _limit(self, rows: DataFrame) -> DataFrame:
         return rows if self.seasons is None else rows.where(is_among("season", self.seasons))

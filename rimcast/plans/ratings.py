@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast import schemas
-from rimcast.operators import ratings
+from rimcast.operators import rates, ratings
 from rimcast.operators.numbering import number_rows
+from rimcast.operators.relational import flag_matches
 from rimcast.plans.league import League
-from rimcast.runtime import output_folder, run_together
+from rimcast.runtime import broadcast_keys, materialize, output_folder, run_together
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import tables
@@ -95,10 +96,17 @@ def ratings_all_games(spark: SparkSession, data_dir: str, settings: Settings = D
     """
     last_year = max(settings.window.last_year, settings.seasons.years[-1])
     every_game = replace(settings, window=replace(settings.window, both_teams=True, last_year=last_year))
-    complete, default = run_together(
+    complete, default = League(spark, data_dir, every_game), League(spark, data_dir, settings)
+
+    # The default games are among the complete ones, so one pass over the player box scores serves both.
+    flagged = flag_matches(complete.games, default.games, ["row_ord"], "by_default")
+    games = broadcast_keys(flagged, complete.games.count())
+    counted = rates.counted_rows(complete[schemas.PLAYER_BOX_SCORES], games).groupBy(*PLAYER_SEASON)
+    played = materialize(counted.agg(F.count("*").alias("box_rows"), F.max("by_default").alias("by_default")))
+    rated, by_default = run_together(
         [
-            partial(League(spark, data_dir, every_game).rated, *PLAYER_SEASON, "box_rows"),
-            partial(League(spark, data_dir, settings).rated, *PLAYER_SEASON),
+            partial(complete.rated_among, played, *PLAYER_SEASON, "box_rows"),
+            partial(default.rated_among, played.where("by_default"), *PLAYER_SEASON),
         ]
     )
-    return complete.join(default.withColumnsRenamed({"per": "default_per", "ws": "default_ws"}), PLAYER_SEASON, "left")
+    return rated.join(by_default.withColumnsRenamed({"per": "default_per", "ws": "default_ws"}), PLAYER_SEASON, "left")

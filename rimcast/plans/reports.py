@@ -28,7 +28,8 @@ def season_over_season(spark: SparkSession, data_dir: str, settings: Settings =
 def team_win_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set each team's summed win shares beside the games that it really won and lost."""
     league = League(spark, data_dir, settings)
-    return trends.team_contributions(league.rating_terms, games.team_records(league[schemas.GAME_LOGS], settings.window))
+    records = games.team_records(league[schemas.GAME_LOGS], settings.window)
+    return trends.team_contributions(league.rating_terms, records)
 
 
 def player_rolling_form(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_player_season_rates(
     """Keep each player's season averages current as box scores arrive, counting redelivered rows once."""
     league, folder = League(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/player_rates"
     return _replay(league, schemas.PLAYER_BOX_SCORES, "unix_date(date(loaded_at))", folder).through(
-        lambda box_scores: jobs.rate_averager(box_scores, league.games, f"{folder}/player_season_rates.parquet")
+        lambda box_scores: jobs.rate_averager(box_scores, league.games, folder)
     )
 
 
@@ -61,9 +61,8 @@ def stream_selection_counts(
 ) -> DataFrame:
     """Keep each player's selection years current as roster pages land."""
     league, folder = League(spark, data_dir), f"{output_folder(spark, output_dir)}/selection_counts"
-    aliases = league[schemas.NAME_ALIASES]
     return _replay(league, schemas.ROSTER_PAGES, "page_id", folder).through(
-        lambda pages: jobs.selection_counter(pages, aliases, settings.labels, f"{folder}/appearances.parquet")
+        lambda pages: jobs.selection_counter(pages, league.aliases, settings.labels, f"{folder}/appearances.parquet")
     )
 
 

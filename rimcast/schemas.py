@@ -1,4 +1,4 @@
-"""The declared layout of every input table."""
+"""The declared layouts of the tables that jobs read."""
 
 from dataclasses import dataclass
 
@@ -16,6 +16,9 @@ _BOOKKEEPING = ("row_ord", "loaded_at")
 # Headers in responses and CSV files that are not simply the column name in upper case.
 _IRREGULAR_HEADERS = {"mins": "MIN", "selected": "AS", "predicted": "PRED_AS"}
 
+# The headers of a CSV file of selections.
+LABEL_HEADERS = {"player_name": "Player", "season_year": "Years"}
+
 
 def header_of(column: str) -> str:
     """The header under which a column travels in responses and CSV files."""
@@ -163,4 +166,12 @@ NAME_ALIASES = Table(
     key=("first_word",),
 )
 
+CLEANED_GAME_LOGS = Table(
+    "cleaned_game_logs",
+    {"game_id": "string", "team_id": "bigint", "game_date": "date", "season": "string", "row_ord": "bigint"},
+    required=("game_id", "team_id", "season", "row_ord"),
+)
+
 RATING_INPUTS = (GAME_LOGS, PLAYER_TOTALS, TEAM_TOTALS, PLAYER_BOX_SCORES, TEAM_BOX_SCORES)
+DOCUMENTS = (SEASON_PAYLOADS, BOX_PAYLOADS, CSV_FILES, ROSTER_PAGES)
+INPUTS = (*RATING_INPUTS, *DOCUMENTS, SELECTIONS, COHORT_PICKS, NAME_ALIASES)

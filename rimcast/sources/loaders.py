@@ -79,7 +79,8 @@ class BoxScoreStore:
         else:
             wanted = unloaded_games(listed, self.players.read(), self.teams.read())
         wanted = materialize(wanted)
-        rows = materialize(box_rows(with_padded_ids(spread(payloads, "payload_id")).join(wanted, "game_id", "left_semi")))
+        responses = with_padded_ids(spread(payloads, "payload_id")).join(wanted, "game_id", "left_semi")
+        rows = materialize(box_rows(responses))
 
         def write(table: StoredTable, target: str, needed: str) -> None:
             offered = accepted(rows).where(F.col("target") == target).join(wanted.where(needed), "game_id", "left_semi")
@@ -126,7 +127,8 @@ class TotalsStore:
         # A fetched row has no outcome yet, so it loses to its own stored copy.
         original = F.expr("any(outcome != 'inserted') AS original")
         winners = last_per_key(versions, key, [*FETCH_ORDER, "outcome"], original).where("outcome IS NULL")
-        self.table.upsert(materialize(winners.withColumn("outcome", F.expr("IF(original, 'replaced', 'inserted')"))), key)
+        changes = winners.withColumn("outcome", F.expr("IF(original, 'replaced', 'inserted')"))
+        self.table.upsert(materialize(changes), key)
 
 
 @dataclass(frozen=True)

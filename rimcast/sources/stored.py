@@ -9,10 +9,10 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.operators.relational import stack
+from rimcast.operators.relational import is_among, stack
 from rimcast.runtime import broadcast_keys
 from rimcast.schemas import ddl
 from rimcast.sources import folders
@@ -111,7 +111,8 @@ class PartitionedTable(StoredTable):
         touched = self.partitions_of(rows)
         if touched:
             replaced = broadcast_keys(rows.select(*keys), touched.total())
-            self.replace_partitions(stack([self.read_partitions(touched).join(replaced, list(keys), "left_anti"), rows]))
+            kept = self.read_partitions(touched).join(replaced, list(keys), "left_anti")
+            self.replace_partitions(stack([kept, rows]))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Take out the stored rows that match ``keys`` on all its columns, wherever they lie, and put ``rows`` in.
@@ -130,9 +131,3 @@ class PartitionedTable(StoredTable):
         named = self._conform(rows).withColumn(self.by, F.expr(f"IF({self.by} = '', '{_EMPTY_VALUE}', {self.by})"))
         # Rebalancing gives a small partition one file and cuts a large one into as many as it needs.
         return named.hint("rebalance", self.by).write.partitionBy(self.by)
-
-
-def is_among(column: str, values: Collection[str | None]) -> Column:
-    """Like ``isin``, but a listed None matches null."""
-    listed = F.col(column).isin(sorted(value for value in values if value is not None))
-    return listed | F.isnull(column) if None in values else listed

@@ -8,13 +8,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimcast import schemas
-from rimcast.operators import box_scores, games, labels
-from rimcast.runtime import materialize
+from rimcast.operators import box_scores, games, labels, rates
+from rimcast.runtime import broadcast_keys, materialize, run_together
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import RATE_FEATURES, GameWindow, LabelYears, SeasonRange
 from rimcast.sources import pages, payloads
@@ -30,7 +30,7 @@ NAME_BUCKETS = 8
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of changes, and the function that writes one batch of them to a stored table."""
+    """A stream of changes, with the functions that write one batch of them to a stored table and read it."""
 
     changes: DataFrame
     store_batch: Callable[[DataFrame], None]
@@ -74,7 +74,7 @@ def totals_merger(responses: DataFrame, seasons: SeasonRange, store: TotalsStore
 
 def game_cleaner(logs: DataFrame, window: GameWindow, path: str) -> StreamJob:
     """Keep the list of games that count. A late row from earlier in the log can add, move or remove a game."""
-    table = PartitionedTable(logs.sparkSession, path, games.CLEANED_GAME_COLUMNS)
+    table = PartitionedTable(logs.sparkSession, path, schemas.CLEANED_GAME_LOGS.columns)
     keys = ["game_id", "team_id"] if window.both_teams else ["game_id"]
 
     def revise(batch: DataFrame) -> None:
@@ -84,17 +84,26 @@ def game_cleaner(logs: DataFrame, window: GameWindow, path: str) -> StreamJob:
     return StreamJob(games.first_logged(logs.select(*table.columns), window.both_teams), revise, table.read)
 
 
-def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, path: str) -> StreamJob:
-    """Keep each player's season averages. A row that is delivered again counts once; a revised one anew."""
-    counted = box_scores.normalized(player_box_scores).join(game_list, ["game_id", "team_id"])
-    # The state remembers every row, so long notes are kept as digests. Adding 0 makes -0.0 equal 0.0.
-    compact = counted.withColumns(
-        {"note": F.unhex(F.sha2("note", 256)), **{name: F.col(name) + 0.0 for name in schemas.PLAYER_RATES}}
-    )
-    distinct = compact.dropDuplicates(list(schemas.PLAYER_BOX_SCORES.columns))
-    means = [F.avg(name).alias(name) for name in RATE_FEATURES]
-    averages = distinct.groupBy(*PLAYER_SEASON).agg(F.count("*").alias("box_rows"), *means)
-    return _upserting(averages, path, PLAYER_SEASON, by="season")
+def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: str) -> StreamJob:
+    """Keep each player's season averages. A row that is delivered again counts once; a revised one anew.
+
+    Every counted row has to be remembered for good. They are kept in a table rather than in Spark's
+    state, which would grow without bound on the executors and send all copies of a row to one task.
+    """
+    spark, key = player_box_scores.sparkSession, {"player_id": "bigint", "season": "string"}
+    values = dict.fromkeys(RATE_FEATURES, "double")
+    seen = PartitionedTable(spark, f"{folder}/counted_rows.parquet", key | {"digest": "binary"} | values)
+    averages = PartitionedTable(spark, f"{folder}/player_season_rates.parquet", key | {"box_rows": "bigint"} | values)
+
+    def update(batch: DataFrame) -> None:
+        counted = rates.counted_rows(box_scores.with_digest(batch), game_list)
+        arrived = materialize(counted.select(*seen.columns).distinct())
+        seasons, _ = run_together([partial(seen.partitions_of, arrived), partial(seen.append, arrived)])
+        players = broadcast_keys(arrived.select(PLAYER_SEASON), seasons.total())
+        their_rows = seen.read_partitions(seasons).join(players, PLAYER_SEASON, "left_semi").distinct()
+        averages.upsert(materialize(rates.player_means(their_rows)), PLAYER_SEASON)
+
+    return StreamJob(player_box_scores, update, averages.read)
 
 
 def fetch_monitor(responses: DataFrame, path: str) -> StreamJob:
@@ -107,18 +116,17 @@ def fetch_monitor(responses: DataFrame, path: str) -> StreamJob:
         F.expr("count(reason) / count(*) AS reject_share"),
         F.expr("sum(coalesce(length(body), 0)) AS body_chars"),
     )
-    filed = health.withColumn("folder", F.col("fetch_date").cast("string"))
-    return _upserting(filed, path, ["fetch_date", "fetch_hour"], by="folder")
+    return _upserting(health, path, ["fetch_date", "fetch_hour"], folder=F.col("fetch_date"))
 
 
 def selection_counter(roster_pages: DataFrame, aliases: DataFrame, years: LabelYears, path: str) -> StreamJob:
     """Keep each player's set of selection years."""
     appearances = labels.appearances(labels.canonical_selections(pages.selected_names(roster_pages, years), aliases))
-    filed = appearances.withColumn("folder", F.pmod(F.xxhash64("player_name"), NAME_BUCKETS).cast("string"))
-    return _upserting(filed, path, ["player_name"], by="folder")
+    return _upserting(appearances, path, ["player_name"], folder=F.pmod(F.xxhash64("player_name"), NAME_BUCKETS))
 
 
-def _upserting(aggregates: DataFrame, path: str, keys: list[str], by: str) -> StreamJob:
-    """Store the groups that a batch changed in place of their earlier values."""
-    table = PartitionedTable(aggregates.sparkSession, path, dict(aggregates.dtypes), by)
-    return StreamJob(aggregates, lambda batch: table.upsert(materialize(batch), keys), lambda: table.read().drop("folder"))
+def _upserting(aggregates: DataFrame, path: str, keys: list[str], folder: Column) -> StreamJob:
+    """Store the groups that a batch changed in place of their earlier values, partitioned by ``folder``."""
+    filed = aggregates.withColumn("folder", folder.cast("string"))
+    table = PartitionedTable(filed.sparkSession, path, dict(filed.dtypes), by="folder")
+    return StreamJob(filed, lambda batch: table.upsert(materialize(batch), keys), lambda: table.read().drop("folder"))

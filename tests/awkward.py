@@ -103,7 +103,8 @@ def _add_game(rng, rows, number, pair, season, year, row_ords):
             logged = rng.choice(ODD_DATES) if rng.random() < 0.12 else date
             filed_under = "1999-00" if rng.random() < 0.03 else season
             side = (next(row_ords), game_id(), team, logged and logged.format(year), filed_under)
-            rows["game_logs"].append(dict(zip(schemas.GAME_LOGS.columns, (*side, rng.choice(["W", "L", "w", None]), 99))))
+            result = (rng.choice(["W", "L", "w", None]), 99)
+            rows["game_logs"].append(dict(zip(schemas.GAME_LOGS.columns, side + result)))
         shared = {"game_id": game_id(), "team_id": team}
         for _ in range(rng.choice([1, 1, 1, 2])):
             loaded = {"loaded_at": START + timedelta(days=rng.randrange(3))}
@@ -177,12 +178,14 @@ def _pages(rng):
     def roster():
         names = [spelled(name) for name in rng.sample(NAMES, 4) if name is not None]
         cells = [*names, "Reserves", "&nbsp;", "Fay&nbsp; <b>Ng</b><br>", "Tom &amp; &quot;Jo&quot;", "Team Totals"]
-        rows = "".join(f'<TR class="r"><{tag}>{cell}</{tag}><td>9</td></TR>' for cell, tag in zip(cells, 5 * ["td", "TH"]))
+        tagged = zip(cells, 5 * ["td", "TH"])
+        rows = "".join(f'<TR class="r"><{tag}>{cell}</{tag}><td>9</td></TR>' for cell, tag in tagged)
         return f"<TABLE><thead><tr><th>Starters</th></tr></thead><tr></tr>{rows}</TABLE>"
 
     def page():
         hidden = "<!-- <table><li>Did not play <a>Hidden</a></li> --><SCRIPT>'<table>'</SCRIPT>"
-        note = f"<li>Did not play: <a href='/x'>{spelled(rng.choice(NAMES[:14]))}</a><abbr>i</abbr><A> </A><a>Reserves</a></li>"
+        injured = spelled(rng.choice(NAMES[:14]))
+        note = f"<li>Did not play: <a href='/x'>{injured}</a><abbr>i</abbr><A> </A><a>Reserves</a></li>"
         notes = f"<li>did not play <a>Lower</a></li>{rng.choice([note, note, ''])}<li>Did not play <a>Later</a></li>"
         return f"<link>{hidden}<table><tr><td>Score</td></tr></table>{roster()}{roster()}{notes}{roster()}"
 

@@ -12,8 +12,6 @@ import pyarrow.parquet as pq
 
 from rimcast import schemas
 
-ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -38,7 +36,7 @@ def frame(spark, table, rows):
 def write_tables(folder, rows_by_table):
     """A data folder with the given rows; the other tables are empty."""
     Path(folder).mkdir(exist_ok=True)
-    for table in ALL_TABLES:
+    for table in schemas.INPUTS:
         pq.write_table(arrow_table(table.columns, rows_by_table.get(table.name, [])), f"{folder}/{table.name}.parquet")
     return str(folder)
 
@@ -50,7 +48,7 @@ def response(*tables):
 
 def run_sql(data_dir, query):
     with duckdb.connect() as database:
-        for table in ALL_TABLES:
+        for table in schemas.INPUTS:
             database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
         return database.sql(query).to_arrow_table()
 

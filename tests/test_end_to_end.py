@@ -4,10 +4,12 @@ from functools import wraps
 
 import pytest
 
-from rimcast import cli
-from rimcast.plans import end_to_end_sql, games
+from rimcast import cli, schemas
+from rimcast.plans import end_to_end_sql, exchange, features, features_sql, games
 from rimcast.plans.end_to_end import FullRun, full_run
+from rimcast.plans.league import League
 from rimcast.settings import GameWindow, ModelSettings, SeasonRange, Settings
+from rimcast.sources import exports
 from tests.support import assert_matches_sql, assert_same_rows, csv_lines, rows_of
 
 QUICK = Settings(model=ModelSettings(trees=10, max_depth=8))
@@ -35,8 +37,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
     assert written and written < set(tmp_path.rglob("part-*"))
     assert_matches_sql(resumed.drop("predicted"), awkward_dir, end_to_end_sql.LABELLED_RATINGS_FROM_RESPONSES)
     assert_same_rows(rows_of(resumed), rows_of(full_run(spark, awkward_dir, settings=QUICK)))
-    for rejects in ("raw_data/rejects/season_payloads", "raw_data/rejects/box_payloads", "final_data/rejects/roster_pages"):
-        assert not spark.read.parquet(f"{tmp_path}/{rejects}.parquet").where("reason IS NOT NULL").isEmpty()
+    rejects = {path.stem: spark.read.parquet(str(path)).count() for path in tmp_path.glob("*/rejects/*")}
+    assert set(rejects) == {"season_payloads", "box_payloads", "roster_pages"} and all(rejects.values())
 
 
 def test_nothing_is_predicted_without_past_seasons(spark, awkward_dir):
@@ -44,9 +46,25 @@ def test_nothing_is_predicted_without_past_seasons(spark, awkward_dir):
     assert set(rows_of(result, "season", "predicted")) == {("2022-23", None)}
 
 
+def test_tables_exported_as_csv_come_back_as_a_data_folder(spark, small_data_dir, tmp_path):
+    exported, imported = str(tmp_path / "csv"), str(tmp_path / "tables")
+    logs, *others = schemas.RATING_INPUTS
+    league = League(spark, small_data_dir)
+    exports.write_indexed_csv(league[logs], f"{exported}/{logs.name}", ["row_ord"], list(logs.delivered))
+    for table in others:
+        exports.write_csv(league[table], f"{exported}/{table.name}")
+    exports.write_csv(league[schemas.SELECTIONS], f"{exported}/selections", schemas.LABEL_HEADERS)
+
+    sizes = dict(exchange.import_csv_folders(spark, exported, imported).collect())
+    assert sizes == {table.name: league[table].count() for table in (*schemas.RATING_INPUTS, schemas.SELECTIONS)}
+    assert_matches_sql(features.training_table(spark, imported), small_data_dir, features_sql.TRAINING_TABLE)
+
+
 def test_the_command_line_passes_settings_and_stores_the_result(spark, small_data_dir, tmp_path):
-    cli.main(["clean_game_logs", "--data", small_data_dir, "--output", str(tmp_path), "--months", "3", "4", "--both-teams"])
-    expected = games.clean_game_logs(spark, small_data_dir, settings=Settings(window=GameWindow(months=(3, 4), both_teams=True)))
+    options = ["--output", str(tmp_path), "--months", "3", "4", "--both-teams"]
+    cli.main(["clean_game_logs", "--data", small_data_dir, *options])
+    settings = Settings(window=GameWindow(months=(3, 4), both_teams=True))
+    expected = games.clean_game_logs(spark, small_data_dir, settings=settings)
     assert not expected.isEmpty()
     for table in ("cleaned_game_logs", "results/clean_game_logs"):
         assert rows_of(spark.read.parquet(f"{tmp_path}/{table}.parquet")) == rows_of(expected)

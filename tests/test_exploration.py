@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from rimcast.models.archetypes import archetypes
 from rimcast.operators.statistics import z_names
 from rimcast.plans import exploration, features_sql
 from rimcast.settings import FEATURES
-from tests.support import assert_same_rows, csv_lines, rows_of, run_sql
+from tests.support import assert_same_rows, csv_lines, frame, rows_of, run_sql
 
 AXES = z_names(FEATURES)
 TARGET = "2022-23"
@@ -103,6 +104,15 @@ def test_archetypes_are_settled_ordered_and_repeatable(spark, data_dir, points):
     assert_same_rows(rows_of(exploration.player_archetypes(spark, data_dir)), rows_of(result))
 
 
+@pytest.mark.parametrize("places", [1, 3, 5, 6])
+def test_every_archetype_occurs_even_among_mostly_identical_players(spark, places):
+    rows = [(player, "s", 1000.0 ** -min(player, places - 1), 0.1) for player in range(300)]
+    table = frame(spark, {"player_id": "bigint", "season": "string", "x": "double", "y": "double"}, rows)
+    typed = dict(rows_of(archetypes(table, ["x", "y"], 5, seed=1), "player_id", "archetype"))
+    assert set(typed.values()) == set(range(1, min(places, 5) + 1))
+    assert [typed[player] for player in range(300)] == sorted(typed.values())
+
+
 def test_similar_players_are_nearly_the_nearest(spark, data_dir, points):
     found = exploration.similar_players(spark, data_dir).toPandas().sort_values("place")
     current, past = points[points.season == TARGET].set_index("player_id"), points[points.season != TARGET]

@@ -74,7 +74,8 @@ def test_a_second_fit_gives_metrics_that_agree_with_the_scores(spark, data_dir,
     measured = forecasts.forest_metrics(spark, data_dir).collect()
     assert len(measured) == 3
     for row in measured:
-        assert [row.tp, row.fp, row.fn, row.tn] == [counts[row.split_name, *cell] for cell in ((1, 1), (0, 1), (1, 0), (0, 0))]
+        expected = [counts[row.split_name, *cell] for cell in ((1, 1), (0, 1), (1, 0), (0, 0))]
+        assert [row.tp, row.fp, row.fn, row.tn] == expected
         assert min(row.precision_score, row.recall_score) >= 0.6
 
 
@@ -86,7 +87,8 @@ def test_the_report_lists_wrong_predictions_first(spark, data_dir, scores, tmp_p
     header, lines = csv_lines(tmp_path / "predictions.csv")
     assert header == "PLAYER_NAME,TEAM_ABBREVIATION,AS,PRED_AS,CORRECT_PRED"
     assert [line.rpartition(",")[2] for line in lines] == sorted(report.correct_pred)
-    assert sorted(line.split(",")[0] for line in csv_lines(tmp_path / "prediction_metrics.csv")[1]) == ["holdout", "test", "train"]
+    _, measured = csv_lines(tmp_path / "prediction_metrics.csv")
+    assert sorted(line.split(",")[0] for line in measured) == ["holdout", "test", "train"]
 
 
 def test_prediction_errors_are_placed_in_the_component_plane(spark, data_dir, scores):
@@ -112,7 +114,8 @@ def test_the_backtest_trains_on_earlier_seasons_only(spark, data_dir, labels):
     assert sorted(row.season for row in results) == ["2021-22", TARGET]
     for row in results:
         own = labels[labels.season == row.season]
-        assert (row.n_train, row.n_rows, row.n_selected) == ((labels.season < row.season).sum(), len(own), own.selected.sum())
+        assert row.n_train == (labels.season < row.season).sum()
+        assert (row.n_rows, row.n_selected) == (len(own), own.selected.sum())
         assert row.recall_score == row.tp / row.n_selected >= 0.5
 
 
@@ -160,8 +163,9 @@ def test_without_selections_to_learn_from_nobody_is_predicted(training, tmp_path
 
 
 def test_metrics_and_verdicts_on_five_players(spark):
-    columns = {"player_id": "int", "player_name": "string", "selected": "int", "predicted": "int", "team_abbreviation": "string"}
-    scored = frame(spark, columns, [(1, "a", 1, 1), (2, None, 1, 0), (3, "Z", 0, 1), (4, "d", 0, 0), (5, "e", 0, 0)])
+    columns = {"player_id": "int", "player_name": "string", "selected": "int", "predicted": "int"}
+    players = [(1, "a", 1, 1), (2, None, 1, 0), (3, "Z", 0, 1), (4, "d", 0, 0), (5, "e", 0, 0)]
+    scored = frame(spark, columns | {"team_abbreviation": "string"}, players)
     assert rows_of(evaluation.metrics(scored), *evaluation.SCORES) == [(0.6, 0.5, 0.5, 0.5)]
     assert rows_of(evaluation.metrics(scored.where("player_id > 3")), *evaluation.SCORES) == [(1.0, None, None, None)]
     verdicts = rows_of(evaluation.verdicts(scored), "report_pos", "player_id", "correct_pred")

@@ -62,7 +62,8 @@ def test_non_finite_values_become_null(check):
 
 def test_real_numbers_from_text(check):
     unreadable = dict.fromkeys(["n/a", "NaN", "Infinity", "1e999", "12d", "0x1p3", "1,5", ".", "", None])
-    check(F.expr(numbers.read_as("double", "value")), {"1.5": 1.5, "-.5": -0.5, "+2.": 2.0, " 1E-3 ": 0.001} | unreadable)
+    readable = {"1.5": 1.5, "-.5": -0.5, "+2.": 2.0, " 1E-3 ": 0.001}
+    check(F.expr(numbers.read_as("double", "value")), readable | unreadable)
 
 
 def test_whole_numbers_from_text_keep_every_digit(check):
@@ -141,15 +142,16 @@ def test_comments_and_scripts_hide_each_other(check):
 
 
 def test_elements_are_found_by_their_whole_tag_name(check):
-    cases = {"<abbr>x</abbr><A title='1>0'>y<b>z</b></A>!<a>open<a>last": ["<A title='1>0'>y<b>z</b>", "<a>open", "<a>last"]}
-    check(markup.elements(F.col("value"), "a"), cases)
+    page = "<abbr>x</abbr><A title='1>0'>y<b>z</b></A>!<a>open<a>last"
+    check(markup.elements(F.col("value"), "a"), {page: ["<A title='1>0'>y<b>z</b>", "<a>open", "<a>last"]})
 
 
 def test_entities_are_decoded_as_browsers_do(check):
     named = [f"x&{name}x" for name in html.entities.html5 if name.endswith(";")]
     numeric = [f"x&#{code};x" for code in (0, 65, 146, 154, 0xD800, 0x1F600, 0x110000, "00065", "X41", "xe9")]
     loose = ["a &amp b", "&#65b", "a & b", "&#;", "&#x;", "&unknown;", "&", "&&amp;"]
-    check(markup.plain_text(F.col("value")), {text: " ".join(html.unescape(text).split()) for text in named + numeric + loose})
+    cases = {text: " ".join(html.unescape(text).split()) for text in named + numeric + loose}
+    check(markup.plain_text(F.col("value")), cases)
 
 
 def test_plain_text(check):

@@ -38,7 +38,8 @@ def test_joins_and_unions_align_columns_by_name(spark):
     left = frame(spark, {"id": "int", "team": "string"}, [(1, "left"), (2, "alone")])
     right = frame(spark, {"team": "string", "id": "int", "pie": "double"}, [("right", 1, 0.5)])
     assert rows_of(relational.join_keeping_left(left, right, ["id"])) == [(1, "left", 0.5)]
-    assert_same_rows(rows_of(relational.stack([left, right])), [(1, "left", None), (2, "alone", None), (1, "right", 0.5)])
+    stacked = relational.stack([left, right])
+    assert_same_rows(rows_of(stacked), [(1, "left", None), (2, "alone", None), (1, "right", 0.5)])
     flagged = relational.flag_matches(left, right.union(right), ["id"], "found")
     assert rows_of(flagged, "id", "found") == [(1, True), (2, False)]
 
@@ -99,7 +100,8 @@ def test_standard_scores_use_the_population_deviation_of_each_group(spark):
     rows = [("a", 1.0, 0.1), ("a", 2.0, 0.1), ("a", 3.0, 0.1), ("b", 5.0, 0.0)]
     scored = statistics.standardize(frame(spark, {"g": "string", "x": "double", "y": "double"}, rows), ["x", "y"], "g")
     unit = math.sqrt(1.5)
-    assert_same_rows(rows_of(scored, "g", "z_x", "z_y"), [("a", -unit, 0.0), ("a", 0.0, 0.0), ("a", unit, 0.0), ("b", 0.0, 0.0)])
+    expected = [("a", -unit, 0.0), ("a", 0.0, 0.0), ("a", unit, 0.0), ("b", 0.0, 0.0)]
+    assert_same_rows(rows_of(scored, "g", "z_x", "z_y"), expected)
     correlated = statistics.correlations(scored.where("g = 'a'"), ["x", "y"])
     assert rows_of(correlated) == [("x", "y", 3, None)]
 
@@ -165,11 +167,13 @@ def test_nearest_neighbours_are_exact(spark, cloud):
 @pytest.mark.parametrize("pairings_per_task", [10, 1000])
 def test_pace_effects_solve_their_system_in_one_task_or_on_the_cluster(spark, pairings_per_task):
     rng = random.Random(6)
-    games = [(str(number), "busy", [0, rng.randrange(1, 7)] if number % 3 else rng.sample(range(7), 2)) for number in range(90)]
+    pairs = [[0, rng.randrange(1, 7)] if number % 3 else rng.sample(range(7), 2) for number in range(90)]
+    games = [(str(number), "busy", pair) for number, pair in enumerate(pairs)]
     games += [("90", "quiet", [1, 2]), ("91", "quiet", [1, 2])]
     sides = [(game, team, season, rng.uniform(80, 110)) for game, season, teams in games for team in teams]
     ignored = [("92", 1, 99.0), ("92", 2, 0.0), ("93", 1, 90.0), ("93", 2, 91.0), ("93", 3, 92.0), ("0", 0, math.nan)]
     boxes = frame(spark, schemas.TEAM_BOX_SCORES, [(game, team, value) for game, team, _, value in sides] + ignored)
     seasons = [(game.zfill(10), season) for game, season, _ in [*games, ("92", "busy", []), ("93", "busy", [])]]
-    adjusted = pace.adjusted_pace(boxes, frame(spark, {"game_id": "string", "season": "string"}, seasons), pairings_per_task)
+    game_seasons = frame(spark, {"game_id": "string", "season": "string"}, seasons)
+    adjusted = pace.adjusted_pace(boxes, game_seasons, pairings_per_task)
     assert_same_rows(rows_of(adjusted), solve_pace(sides))

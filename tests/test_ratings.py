@@ -43,7 +43,7 @@ def example():
         ],
         "team_box_scores": [("1", 1, 96.0, 0.30, LOADED), ("1", 2, 50.0, 0.9, LOADED), ("02", 2, 92.0, 0.27, LOADED)],
         "player_box_scores": [
-            {"game_id": "1", "team_id": 2 if player == 8 else 1, "player_id": player, "ts_pct": rate, "loaded_at": LOADED}
+            dict(game_id="1", team_id=2 if player == 8 else 1, player_id=player, ts_pct=rate, loaded_at=LOADED)
             for player in PLAYERS
             for rate in (0.4, None, 0.6)
         ],
@@ -61,7 +61,8 @@ def example_dir(tmp_path_factory):
 
 
 def test_league_constants(spark, example_dir):
-    constants = rows_of(ratings.league_constants(spark, example_dir), "factor", "vop", "drb_pct", "ppp_lg", "ppg_lg", "pace_l")
+    league = ratings.league_constants(spark, example_dir)
+    constants = rows_of(league, "factor", "vop", "drb_pct", "ppp_lg", "ppg_lg", "pace_l")
     assert constants == [pytest.approx((0.596360, 1.024937, 0.729412, 0.913887, 97, 94), abs=1e-6)]
 
 
@@ -110,7 +111,8 @@ def test_null_and_repeated_keys_stop_the_ratings_before_anything_is_written(spar
     tables = example()
     tables["team_totals"] *= 2
     tables["team_box_scores"].append(("1", None, 90.0, 0.2, LOADED))
-    with pytest.raises(InvalidInput, match=r"team_box_scores has nulls .*team_totals repeats team_id, season \(2 found\)"):
+    problems = r"team_box_scores has nulls .*team_totals repeats team_id, season \(2 found\)"
+    with pytest.raises(InvalidInput, match=problems):
         ratings.player_ratings(spark, write_tables(tmp_path / "in", tables), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

@@ -42,7 +42,8 @@ def test_concurrent_actions_keep_their_order_their_job_group_and_their_errors(sp
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
     try:
-        assert runtime.run_together([spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id")]) == [3, "nightly"]
+        actions = [spark.range(3).count, lambda: context.getLocalProperty("spark.jobGroup.id")]
+        assert runtime.run_together(actions) == [3, "nightly"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):

@@ -19,15 +19,16 @@ def data_files(folder):
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
 
 
-def box_payload(payload_id, game, players, teams=(1,), hour=0):
-    tables = (["TEAM_ID", "PLAYER_ID"], [[1, player] for player in players]), (["TEAM_ID"], [[team] for team in teams])
+def box_payload(payload_id, game, players, hour=0):
+    tables = (["TEAM_ID", "PLAYER_ID"], [[1, player] for player in players]), (["TEAM_ID"], [[1]])
     return payload_id, str(game), datetime(2023, 7, 10, hour), response(*tables)
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     stored = PartitionedTable(spark, str(tmp_path / "my table"), COLUMNS)
-    stored.start_from(frame(spark, COLUMNS, [(1, "007", "a"), (2, "007", "b"), (3, "", "c"), (4, None, "d"), (5, "x/y %", "e")]))
+    rows = [(1, "007", "a"), (2, "007", "b"), (3, "", "c"), (4, None, "d"), (5, "x/y %", "e")]
+    stored.start_from(frame(spark, COLUMNS, rows))
     return stored
 
 
@@ -64,7 +65,7 @@ def test_replacing_keys_can_move_rows_and_empty_partitions(spark, table):
 
 
 def test_games_are_loaded_once_from_their_first_response_with_rows(load):
-    first = [box_payload(1, 1, [], teams=[1]), box_payload(2, 1, [10, 10]), box_payload(3, 2, [20]), box_payload(4, 9, [90])]
+    first = [box_payload(1, 1, []), box_payload(2, 1, [10, 10]), box_payload(3, 2, [20]), box_payload(4, 9, [90])]
     later = [box_payload(5, 2, [21]), (6, "3", datetime(2023, 7, 10), "<html>"), box_payload(7, 3, [30, None])]
     load(*first)
     players = [("player", 1, 10, 2), ("player", 1, 10, 2), ("player", 2, 20, 3), ("player", 3, 30, 7)]
@@ -89,7 +90,8 @@ def test_an_empty_game_log_is_numbered_from_zero(spark, tmp_path):
     store = GameLogStore.in_folder(spark, str(tmp_path))
     columns = {"payload_id": "bigint", "row_pos": "int", **schemas.GAME_LOGS.delivered}
     store.append(frame(spark, columns, [(2, 0, "7", 1), (1, 1, "07", 1), (1, 0, "8", 1)]))
-    assert rows_of(store.table.read(), "row_ord", "game_id", "payload_id") == [(0, "0000000008", 1), (1, "0000000007", 1)]
+    logged = rows_of(store.table.read(), "row_ord", "game_id", "payload_id")
+    assert logged == [(0, "0000000008", 1), (1, "0000000007", 1)]
 
 
 @pytest.mark.parametrize(

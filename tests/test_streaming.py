@@ -23,6 +23,10 @@ def land(folder, table, rows):
     pq.write_table(arrow_table(table.columns, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
+def load_box_scores(stream, league, folder):
+    return jobs.box_score_loader(stream, league.games, BoxScoreStore.in_folder(league.spark, folder))
+
+
 def merge_team_totals(stream, league, folder):
     store = TotalsStore.in_folder(league.spark, folder, schemas.TEAM_TOTALS)
     store.start_from(league[schemas.TEAM_TOTALS])
@@ -31,11 +35,7 @@ def merge_team_totals(stream, league, folder):
 
 # What each stream reads, how its job is made, and the table that it must end with.
 STREAMS = {
-    "box_score_loader": (
-        schemas.BOX_PAYLOADS,
-        lambda stream, league, out: jobs.box_score_loader(stream, league.games, BoxScoreStore.in_folder(league.spark, out)),
-        maintenance_sql.FIRST_FETCHED_BOX_SCORES,
-    ),
+    "box_score_loader": (schemas.BOX_PAYLOADS, load_box_scores, maintenance_sql.FIRST_FETCHED_BOX_SCORES),
     "totals_merger": (schemas.SEASON_PAYLOADS, merge_team_totals, streams_sql.MERGED_TEAM_TOTALS),
     "game_cleaner": (
         schemas.GAME_LOGS,
@@ -84,8 +84,16 @@ def test_a_crash_after_storing_a_batch_changes_nothing(spark, awkward_dir, tmp_p
 
 
 def test_late_log_rows_add_move_and_remove_games_after_the_replay(spark, tmp_path):
-    history = [(10, "1", 1, "2000-01-05", "1999-00"), (11, "2", 1, "2001-01-05", "2000-01"), (12, "3", 1, None, "1999-00")]
-    late = [(1, "01", 2, "2000-04-05", "1999-00"), (2, "2", 2, "2002-01-05", "2001-02"), (3, "3", 2, "2002-01-06", "2001-02")]
+    history = [
+        (10, "1", 1, "2000-01-05", "1999-00"),
+        (11, "2", 1, "2001-01-05", "2000-01"),
+        (12, "3", 1, None, "1999-00"),
+    ]
+    late = [
+        (1, "01", 2, "2000-04-05", "1999-00"),
+        (2, "2", 2, "2002-01-05", "2001-02"),
+        (3, "3", 2, "2002-01-06", "2001-02"),
+    ]
     data, output = write_tables(tmp_path / "in", {"game_logs": history}), tmp_path / "out"
     assert rows_of(streams.stream_clean_game_logs(spark, data, str(output)), "row_ord") == [(10,), (11,)]
     land(output / "game_cleaning" / "landing", schemas.GAME_LOGS, [*late, (99, "2", 3, "2003-01-05", "2002-03")])
