@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from posixpath import normpath
 
 from pyspark.sql import DataFrame
 
@@ -66,7 +68,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. With ``--output``, its result is stored there as ``results/<job>.parquet``."""
-    given = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    given = vars(parser.parse_args(argv))
+    if given["output"] and normpath(given["output"]) == normpath(given["data"]):
+        parser.error("--output must differ from --data, or a job could replace its own input tables")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rimcast").setLevel(logging.INFO)
+
     job = jobs()[given["job"]]
     arguments = _chosen(_own_options(job), given)
     if _takes(job, "output_dir"):

@@ -1,4 +1,4 @@
-"""Picking elements out of HTML with regular expressions that run in linear time.
+"""Picking elements out of HTML with regular expressions that do not backtrack.
 
 Tag case does not matter and end tags may be missing. Nested tables and lists are not supported.
 """

@@ -1,5 +1,6 @@
 """The whole way from landed responses and saved pages to predictions, as one resumable job."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -12,7 +13,6 @@ from rimcast.operators import games, labels
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import last_per_key
 from rimcast.plans.forecasts import fit_on_split, write_report
-from rimcast.plans.ingest import fetched_rows, store_season_rejects
 from rimcast.plans.labels import selection_labels
 from rimcast.plans.league import League
 from rimcast.runtime import materialize, output_folder, run_together
@@ -20,10 +20,12 @@ from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import folders, payloads
 from rimcast.sources.exports import write_csv
-from rimcast.sources.loaders import FETCH_ORDER, LANDING_ORDER, BoxScoreStore
+from rimcast.sources.loaders import BoxScoreStore, Quarantine
 from rimcast.sources.stored import StoredTable
 from rimcast.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 
 def full_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -38,7 +40,10 @@ def full_run(
     run = FullRun(spark, data_dir, output_folder(spark, output_dir), settings)
     for stage in run.stages:
         finished = f"{run.folder}/_finished/{stage.__name__}"
-        if not folders.exists(spark, finished):
+        if folders.exists(spark, finished):
+            log.info("Stage %s is already finished", stage.__name__)
+        else:
+            log.info("Stage %s starts", stage.__name__)
             stage()
             folders.make_folder(spark, finished)
     return run.read_final("predictions")
@@ -90,15 +95,15 @@ class FullRun:
         rows = materialize(payloads.season_rows(responses, self.settings.seasons))
 
         def store(table: schemas.Table) -> None:
-            fetched = fetched_rows(rows, table)
+            fetched = payloads.fetched_rows(rows, table)
             if table is schemas.GAME_LOGS:
-                resolved = number_rows(fetched, LANDING_ORDER, "row_ord", start=0)
+                resolved = number_rows(fetched, payloads.LANDING_ORDER, "row_ord", start=0)
             else:
-                resolved = last_per_key(fetched, table.key, list(FETCH_ORDER))
+                resolved = last_per_key(fetched, table.key, list(payloads.FETCH_ORDER))
             StoredTable.write(resolved, table_path(self.raw, table))
 
         writes = [partial(store, table) for table in payloads.SEASON_TABLES]
-        run_together([*writes, partial(store_season_rejects, rows, self.raw)])
+        run_together([*writes, partial(Quarantine.for_seasons(self.spark, self.raw).replace, rows)])
 
     def clean_games(self) -> None:
         logs = read_table(self.spark, self.raw, schemas.GAME_LOGS)

@@ -11,7 +11,7 @@ from rimcast.runtime import materialize, output_folder, run_together, spread
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import payloads
 from rimcast.sources.cells import accepted, rejected
-from rimcast.sources.loaders import FETCH_ORDER
+from rimcast.sources.loaders import Quarantine
 from rimcast.sources.stored import PartitionedTable, StoredTable
 from rimcast.sources.tables import read_table, table_path
 
@@ -23,17 +23,6 @@ SEASON_ROW_COLUMNS = (
 BOX_ROW_COLUMNS = ("target", "game_id", "team_id", "player_id", *schemas.PLAYER_RATES, "oreb_pct", "payload_id")
 
 
-def fetched_rows(rows: DataFrame, table: schemas.Table) -> DataFrame:
-    """One table's usable rows out of ``payloads.season_rows``, with where and when each was fetched."""
-    return accepted(rows).where(F.col("endpoint") == table.name).selectExpr(*table.delivered, *FETCH_ORDER)
-
-
-def store_season_rejects(rows: DataFrame, folder: str) -> None:
-    """Keep the unusable responses and keyless rows of ``payloads.season_rows``, with their reasons."""
-    rejects = rejected(rows).select("payload_id", "endpoint", "season", "row_pos", "reason", "rejected_text")
-    StoredTable.write(rejects, f"{folder}/rejects/season_payloads.parquet")
-
-
 def season_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -46,11 +35,11 @@ def season_ingest(
     rows = materialize(payloads.season_rows(read_table(spark, data_dir, schemas.SEASON_PAYLOADS), settings.seasons))
 
     def store(table: schemas.Table) -> DataFrame:
-        stored = PartitionedTable.write(fetched_rows(rows, table), table_path(folder, table))
+        stored = PartitionedTable.write(payloads.fetched_rows(rows, table), table_path(folder, table))
         return stored.withColumn("endpoint", F.lit(table.name))
 
     writes = [partial(store, table) for table in payloads.SEASON_TABLES]
-    *tables, _ = run_together([*writes, partial(store_season_rejects, rows, folder)])
+    *tables, _ = run_together([*writes, partial(Quarantine.for_seasons(spark, folder).replace, rows)])
     return stack(tables).selectExpr("payload_id", "row_pos", "endpoint", *SEASON_ROW_COLUMNS)
 
 

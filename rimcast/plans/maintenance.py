@@ -4,6 +4,7 @@ The data folder is only read. Each job keeps its tables in the output folder, st
 the data folder's when they do not exist yet, and can be run again at any time without harm.
 """
 
+import logging
 from dataclasses import replace
 from functools import partial
 
@@ -14,15 +15,18 @@ from rimcast import schemas
 from rimcast.operators import box_scores
 from rimcast.operators.games import clean_games
 from rimcast.operators.relational import stack
-from rimcast.plans.ingest import BOX_ROW_COLUMNS, fetched_rows
+from rimcast.plans.ingest import BOX_ROW_COLUMNS
 from rimcast.plans.league import League
 from rimcast.runtime import broadcast_keys, materialize, output_folder, run_together, spread
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import payloads
 from rimcast.sources.cells import accepted
-from rimcast.sources.loaders import BoxScoreStore, GameLogStore, TotalsStore
-from rimcast.sources.stored import PartitionedTable
+from rimcast.sources.loaders import BoxScoreStore, GameLogStore, Quarantine, TotalsStore, load_seasons
+from rimcast.sources.stored import PartitionedTable, StoredTable
+from rimcast.sources.tables import table_path
+
+log = logging.getLogger(__name__)
 
 _COMPACT_COLUMNS = {
     "game_id": "string",
@@ -81,7 +85,8 @@ def box_score_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     old = materialize(table.read().join(broadcast_keys(games, games.count()), "game_id", "left_semi"))
     new = materialize(refetched.join(old.select("game_id", "season").distinct(), "game_id"))
     report = materialize(box_scores.differences(old, new))
-    table.upsert(new.join(report, "game_id", "left_semi").withColumn("copies", F.lit(1)), ["game_id"])
+    corrected = new.join(report.select("game_id").distinct(), "game_id", "left_semi")
+    table.upsert(corrected.withColumn("copies", F.lit(1)), ["game_id"])
     return report
 
 
@@ -98,34 +103,41 @@ def player_totals_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge fetched player totals into the stored ones, the newest fetch winning, and return the table."""
-    league, totals = League(spark, data_dir), schemas.PLAYER_TOTALS
-    store = TotalsStore.in_folder(spark, output_folder(spark, output_dir), totals)
-    fetched = fetched_rows(payloads.season_rows(league[schemas.SEASON_PAYLOADS], settings.seasons, [totals]), totals)
-    fetched, _ = run_together([partial(materialize, fetched), partial(store.start_from, league[totals])])
-    store.merge(fetched)
-    return store.table.read().selectExpr(*totals.columns, "outcome", "payload_id")
+    folder = output_folder(spark, output_dir)
+    store = TotalsStore.in_folder(spark, folder, schemas.PLAYER_TOTALS)
+    _take_in(League(spark, data_dir, settings), store, folder)
+    return store.table.read().selectExpr(*schemas.PLAYER_TOTALS.columns, "outcome", "payload_id")
 
 
 def game_log_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the fetched game-log rows that the stored log lacks, in landing order, and return the log."""
-    league, logs = League(spark, data_dir), schemas.GAME_LOGS
-    store = GameLogStore.in_folder(spark, output_folder(spark, output_dir))
-    store.start_from(league[logs])
-    store.append(fetched_rows(payloads.season_rows(league[schemas.SEASON_PAYLOADS], settings.seasons, [logs]), logs))
+    folder = output_folder(spark, output_dir)
+    store = GameLogStore.in_folder(spark, folder)
+    _take_in(League(spark, data_dir, settings), store, folder)
     return store.table.read()
 
 
+def _take_in(league: League, store: TotalsStore | GameLogStore, folder: str) -> None:
+    store.start_from(league[store.declared])
+    quarantine = Quarantine.for_seasons(league.spark, folder)
+    load_seasons(league[schemas.SEASON_PAYLOADS], league.settings.seasons, [store], quarantine)
+
+
 def ratings_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Take the landed responses into the stored inputs, and rate again only the seasons that they touch.
+    """Take newly landed responses into the stored inputs, and rate again only the seasons that they touch.
 
-    Returns all stored ratings beside their values before the refresh.
+    Returns all stored ratings beside their values before the refresh. A response counts as new until a
+    refresh that covered it has finished, so a stop at any point loses nothing.
     """
     league, folder = League(spark, data_dir, settings), output_folder(spark, output_dir)
     stored = PartitionedTable(spark, f"{folder}/player_ratings.parquet", _RATING_COLUMNS)
+    feeds = (schemas.SEASON_PAYLOADS, schemas.BOX_PAYLOADS)
+    covered = [StoredTable(spark, table_path(f"{folder}/refreshed", feed), {"payload_id": "bigint"}) for feed in feeds]
+    new = [league[feed].join(ids.read(), "payload_id", "left_anti") for feed, ids in zip(feeds, covered)]
 
     def ratings_so_far() -> DataFrame:
         if not stored.exists():
@@ -133,48 +145,41 @@ def ratings_refresh(
         old = stored.read().selectExpr(*PLAYER_SEASON, "per AS old_per", "ws AS old_ws", "false AS is_new")
         return materialize(old)
 
-    before, (updated, seasons) = run_together([ratings_so_far, partial(_update_inputs, league, folder)])
-    if seasons:
+    before, (updated, touched) = run_together([ratings_so_far, partial(_update_inputs, league, folder, *new)])
+    if seasons := set(stored.partitions_of(touched)):
         fresh = updated.limited_to(seasons).rated(*PLAYER_SEASON)
         stored.replace_partitions(fresh, emptied=seasons - set(stored.partitions_of(fresh)))
+    log.info("Rated %d seasons anew", len(seasons))
+    run_together(partial(ids.append, responses) for ids, responses in zip(covered, new))
     return stored.read().join(before, PLAYER_SEASON, "left").fillna({"is_new": True})
 
 
-def _update_inputs(league: League, folder: str) -> tuple[League, set[str]]:
-    """Bring the five inputs stored in ``folder`` up to date. Returns them, and the seasons that were touched.
+def _update_inputs(
+    league: League, folder: str, season_payloads: DataFrame, box_payloads: DataFrame
+) -> tuple[League, DataFrame]:
+    """Bring the inputs stored in ``folder`` up to date. Returns them, and the seasons that the responses touch.
 
-    The seasons are read off the stored rows that stem from the league's responses, whichever run wrote
-    them. A run that resumes after a stop therefore finds the same seasons.
+    The seasons are read off the stored rows that stem from the responses, whichever run wrote them.
     """
     spark = league.spark
     logs, boxes = GameLogStore.in_folder(spark, folder), BoxScoreStore.in_folder(spark, folder)
-    players = TotalsStore.in_folder(spark, folder, schemas.PLAYER_TOTALS)
-    teams = TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS)
-    season_payloads, box_payloads = league[schemas.SEASON_PAYLOADS], league[schemas.BOX_PAYLOADS]
-    rows, *_ = run_together(
-        [
-            partial(materialize, payloads.season_rows(season_payloads, league.settings.seasons)),
-            partial(logs.start_from, league[schemas.GAME_LOGS]),
-            partial(boxes.start_from, league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES]),
-            *(partial(store.start_from, league[store.totals]) for store in (players, teams)),
-        ]
-    )
-
-    def update_totals(store: TotalsStore) -> DataFrame:
-        store.merge(fetched_rows(rows, store.totals))
-        return _stemming_from(store.table.read(), season_payloads).select("season")
-
-    def update_games() -> DataFrame:
-        logs.append(fetched_rows(rows, schemas.GAME_LOGS))
-        games = materialize(clean_games(logs.table.read(), league.settings.window))
-        boxes.load(games, box_payloads)
-        loaded = games.join(_stemming_from(boxes.read(), box_payloads).select("game_id").distinct(), "game_id")
-        return stack(part.select("season") for part in (loaded, _stemming_from(logs.table.read(), season_payloads)))
-
-    touched = stack(run_together([update_games, partial(update_totals, players), partial(update_totals, teams)]))
-    tables = (logs.table, players.table, teams.table, boxes.players, boxes.teams)
-    inputs = {declared.name: table.read() for declared, table in zip(schemas.RATING_INPUTS, tables)}
-    return replace(league, given=inputs), set(players.table.partitions_of(touched))
+    totals = [TotalsStore.in_folder(spark, folder, table) for table in (schemas.PLAYER_TOTALS, schemas.TEAM_TOTALS)]
+    stores = [logs, *totals]
+    copy_boxes = partial(boxes.start_from, league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES])
+    run_together([copy_boxes, *(partial(store.start_from, league[store.declared]) for store in stores)])
+
+    load_seasons(season_payloads, league.settings.seasons, stores, Quarantine.for_seasons(spark, folder))
+    games = materialize(clean_games(logs.table.read(), league.settings.window))
+    # All game responses are offered, as an earlier one may belong to a game that has only now been logged.
+    boxes.load(games, league[schemas.BOX_PAYLOADS])
+
+    inputs = {store.declared.name: store.table.read() for store in stores}
+    touched = [_stemming_from(rows, season_payloads) for rows in inputs.values()]
+    touched.append(games.join(_stemming_from(boxes.read(), box_payloads).select("game_id").distinct(), "game_id"))
+    inputs[schemas.CLEANED_GAME_LOGS.name] = games
+    inputs[schemas.PLAYER_BOX_SCORES.name] = boxes.players.read()
+    inputs[schemas.TEAM_BOX_SCORES.name] = boxes.teams.read()
+    return replace(league, given=inputs), stack(rows.select("season") for rows in touched)
 
 
 def _stemming_from(stored: DataFrame, responses: DataFrame) -> DataFrame:

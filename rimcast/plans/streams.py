@@ -11,7 +11,7 @@ from rimcast.plans.ingest import BOX_ROW_COLUMNS
 from rimcast.plans.league import League
 from rimcast.runtime import output_folder
 from rimcast.settings import DEFAULTS, Settings
-from rimcast.sources.loaders import BoxScoreStore, TotalsStore
+from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore
 from rimcast.streaming import jobs
 from rimcast.streaming.replay import Replay
 
@@ -74,7 +74,7 @@ def stream_team_totals_upsert(
     store = TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS)
     store.start_from(league[schemas.TEAM_TOTALS])
     merged = _replay(league, schemas.SEASON_PAYLOADS, "payload_id", folder).through(
-        lambda responses: jobs.totals_merger(responses, settings.seasons, store)
+        lambda responses: jobs.totals_merger(responses, settings.seasons, store, Quarantine.for_seasons(spark, folder))
     )
     return merged.selectExpr(*schemas.TEAM_TOTALS.columns, "payload_id")
 

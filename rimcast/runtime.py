@@ -1,5 +1,6 @@
 """How jobs share work: checkpoints, scratch folders, checked broadcasts and concurrent actions."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 MAX_SUMMARY_ROWS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -36,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """Where a job writes: ``output_dir``, or a new folder inside the shared one."""
-    return output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    folder = output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-COUNTING_FEATURES = ("pts", "reb", "ast", "stl", "blk", "tov", "fg3m")
-RATE_FEATURES = ("ts_pct", "usg_pct", "pie")
-RATING_FEATURES = ("per", "ws")
-FEATURES = COUNTING_FEATURES + RATE_FEATURES + RATING_FEATURES
+# The model's features, in order: seven season totals, three mean rates from the box scores, and two ratings.
+FEATURES = ("pts", "reb", "ast", "stl", "blk", "tov", "fg3m", "ts_pct", "usg_pct", "pie", "per", "ws")
+COUNTING_FEATURES, RATE_FEATURES, RATING_FEATURES = FEATURES[:7], FEATURES[7:10], FEATURES[10:]
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Bringing fetched rows into stored tables. Each loader can be repeated, or rerun after a stop, without harm."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,49 +14,62 @@ from rimcast.operators.games import unloaded_games, with_padded_ids
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import first_per_key, last_per_key, stack
 from rimcast.runtime import broadcast_keys, materialize, run_together, spread
+from rimcast.settings import SeasonRange
 from rimcast.sources.cells import accepted, rejected
-from rimcast.sources.payloads import box_rows
+from rimcast.sources.payloads import FETCH_ORDER, LANDING_ORDER, box_rows, fetched_rows, season_rows
 from rimcast.sources.stored import PartitionedTable, StoredTable
 from rimcast.sources.tables import table_path
 
-# Of several fetched rows for one key, the highest by these columns is the newest.
-FETCH_ORDER = {"fetched_at": "timestamp_ntz", "payload_id": "bigint", "row_pos": "int"}
+_REJECT_COLUMNS = {"payload_id": "bigint", "row_pos": "int", "reason": "string", "rejected_text": "string"}
 
-# The order in which fetched rows landed.
-LANDING_ORDER = ["payload_id", "row_pos"]
 
-_SOURCE = {"payload_id": "bigint"}
+@dataclass(frozen=True)
+class Quarantine:
+    """The unusable responses and keyless rows of one feed, each with its reason and text."""
+
+    table: StoredTable
+
+    @classmethod
+    def for_seasons(cls, spark: SparkSession, folder: str) -> "Quarantine":
+        columns = {"endpoint": "string", "season": "string"} | _REJECT_COLUMNS
+        return cls(StoredTable(spark, table_path(f"{folder}/rejects", schemas.SEASON_PAYLOADS), columns))
+
+    @classmethod
+    def for_games(cls, spark: SparkSession, folder: str) -> "Quarantine":
+        columns = {"game_id": "string", "target": "string"} | _REJECT_COLUMNS
+        return cls(StoredTable(spark, table_path(f"{folder}/rejects", schemas.BOX_PAYLOADS), columns))
+
+    def add(self, rows: DataFrame) -> None:
+        """Keep the rejects among parsed ``rows``, unless their response is already on record."""
+        recorded = self.table.read().select("payload_id").distinct()
+        self.table.append(rejected(rows).join(recorded, "payload_id", "left_anti").hint("rebalance"))
 
-_BOX_REJECT_COLUMNS = {
-    "payload_id": "bigint",
-    "game_id": "string",
-    "target": "string",
-    "row_pos": "int",
-    "reason": "string",
-    "rejected_text": "string",
-}
+    def replace(self, rows: DataFrame) -> None:
+        self.table.overwrite(rejected(rows).hint("rebalance"))
 
 
 @dataclass(frozen=True)
 class BoxScoreStore:
-    """The stored player and team box scores, and the responses and rows that could not be loaded."""
+    """The stored player and team box scores, and what could not be loaded into them."""
 
     players: StoredTable
     teams: StoredTable
-    rejects: StoredTable
+    quarantine: Quarantine
 
     @classmethod
-    def at(cls, spark: SparkSession, players: str, teams: str, rejects: str) -> "BoxScoreStore":
+    def at(cls, spark: SparkSession, players: str, teams: str, quarantine: Quarantine) -> "BoxScoreStore":
+        """A store whose two tables lie at the given locations."""
+        source = {"payload_id": "bigint", "row_pos": "int"}
         return cls(
-            StoredTable(spark, players, schemas.PLAYER_BOX_SCORES.columns | _SOURCE | {"row_pos": "int"}),
-            StoredTable(spark, teams, schemas.TEAM_BOX_SCORES.columns | _SOURCE | {"row_pos": "int"}),
-            StoredTable(spark, rejects, _BOX_REJECT_COLUMNS),
+            StoredTable(spark, players, schemas.PLAYER_BOX_SCORES.columns | source),
+            StoredTable(spark, teams, schemas.TEAM_BOX_SCORES.columns | source),
+            quarantine,
         )
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "BoxScoreStore":
         players, teams = table_path(folder, schemas.PLAYER_BOX_SCORES), table_path(folder, schemas.TEAM_BOX_SCORES)
-        return cls.at(spark, players, teams, f"{folder}/rejects/box_payloads.parquet")
+        return cls.at(spark, players, teams, Quarantine.for_games(spark, folder))
 
     def start_from(self, player_box_scores: DataFrame, team_box_scores: DataFrame) -> None:
         """Create the tables that do not exist yet as copies of the given ones."""
@@ -77,8 +91,8 @@ class BoxScoreStore:
         if reload:
             wanted = listed.withColumns({"needs_players": F.lit(True), "needs_teams": F.lit(True)})
         else:
-            wanted = unloaded_games(listed, self.players.read(), self.teams.read())
-        wanted = materialize(wanted)
+            wanted = materialize(unloaded_games(listed, self.players.read(), self.teams.read()))
+        wanted = broadcast_keys(wanted, wanted.count())
         responses = with_padded_ids(spread(payloads, "payload_id")).join(wanted, "game_id", "left_semi")
         rows = materialize(box_rows(responses))
 
@@ -93,7 +107,7 @@ class BoxScoreStore:
             [
                 partial(write, self.players, "player", "needs_players"),
                 partial(write, self.teams, "team", "needs_teams"),
-                lambda: self.rejects.append(rejected(rows).join(self.rejects.read(), "payload_id", "left_anti")),
+                partial(self.quarantine.add, rows),
             ]
         )
 
@@ -106,28 +120,28 @@ class TotalsStore:
     """
 
     table: PartitionedTable
-    totals: schemas.Table
+    declared: schemas.Table
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, totals: schemas.Table) -> "TotalsStore":
-        columns = totals.columns | {"outcome": "string"} | FETCH_ORDER
-        return cls(PartitionedTable(spark, table_path(folder, totals), columns), totals)
+    def in_folder(cls, spark: SparkSession, folder: str, declared: schemas.Table) -> "TotalsStore":
+        columns = declared.columns | {"outcome": "string"} | FETCH_ORDER
+        return cls(PartitionedTable(spark, table_path(folder, declared), columns), declared)
 
     def start_from(self, totals: DataFrame) -> None:
         self.table.start_from(totals.withColumns({"mins": finite("mins"), "outcome": F.lit("kept")}))
 
-    def merge(self, fetched: DataFrame) -> None:
-        """Merge fetched rows, which should be checkpointed. Only seasons in which a row changes are rewritten."""
-        key, seasons = list(self.totals.key), self.table.partitions_of(fetched)
+    def merge(self, rows: DataFrame) -> None:
+        """Merge this table's part of the checkpointed season ``rows``. Only seasons that change are rewritten."""
+        fetched = fetched_rows(rows, self.declared)
+        key, seasons = list(self.declared.key), self.table.partitions_of(fetched)
         if not seasons:
             return
-        fetched_keys = broadcast_keys(fetched.select(key), seasons.total())
+        fetched_keys = broadcast_keys(fetched.select(key).distinct(), seasons.total())
         rivals = self.table.read_partitions(seasons).join(fetched_keys, key, "left_semi")
-        versions = stack([rivals, fetched.select(*self.totals.columns, *FETCH_ORDER)])
-        # A fetched row has no outcome yet, so it loses to its own stored copy.
         original = F.expr("any(outcome != 'inserted') AS original")
-        winners = last_per_key(versions, key, [*FETCH_ORDER, "outcome"], original).where("outcome IS NULL")
-        changes = winners.withColumn("outcome", F.expr("IF(original, 'replaced', 'inserted')"))
+        # A fetched row has no outcome yet, so it loses to its own stored copy.
+        winners = last_per_key(stack([rivals, fetched]), key, [*FETCH_ORDER, "outcome"], original)
+        changes = winners.where("outcome IS NULL").withColumn("outcome", F.expr("IF(original, 'replaced', 'inserted')"))
         self.table.upsert(materialize(changes), key)
 
 
@@ -136,18 +150,28 @@ class GameLogStore:
     """The stored game log, which only grows."""
 
     table: StoredTable
+    declared = schemas.GAME_LOGS
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "GameLogStore":
-        return cls(StoredTable(spark, table_path(folder, schemas.GAME_LOGS), schemas.GAME_LOGS.columns | _SOURCE))
+        columns = cls.declared.columns | {"payload_id": "bigint"}
+        return cls(StoredTable(spark, table_path(folder, cls.declared), columns))
 
     def start_from(self, logs: DataFrame) -> None:
         self.table.start_from(with_padded_ids(logs))
 
-    def append(self, fetched: DataFrame) -> None:
-        """Add the first fetched row of each game and team that the log lacks, continuing its ``row_ord``."""
+    def merge(self, rows: DataFrame) -> None:
+        """Append the first fetched row of each game and team that the log lacks, continuing its ``row_ord``."""
         stored, side = self.table.read(), ["game_id", "team_id"]
-        incoming = with_padded_ids(fetched).select(*schemas.GAME_LOGS.delivered, *LANDING_ORDER)
+        incoming = with_padded_ids(fetched_rows(rows, self.declared))
         new = first_per_key(incoming, side, LANDING_ORDER).join(stored.select(side).distinct(), side, "left_anti")
         (next_ord,) = stored.selectExpr("coalesce(max(row_ord) + 1, 0)").first()
         self.table.append(number_rows(new, LANDING_ORDER, "row_ord", start=next_ord))
+
+
+def load_seasons(
+    payloads: DataFrame, seasons: SeasonRange, stores: Sequence[TotalsStore | GameLogStore], quarantine: Quarantine
+) -> None:
+    """Parse the season responses that concern the ``stores`` once, and merge them into each."""
+    rows = materialize(season_rows(payloads, seasons, [store.declared for store in stores]))
+    run_together([*(partial(store.merge, rows) for store in stores), partial(quarantine.add, rows)])

@@ -21,6 +21,12 @@ SEASON_TABLES = (schemas.GAME_LOGS, schemas.PLAYER_TOTALS, schemas.TEAM_TOTALS)
 # The tables of a game response, in their order.
 BOX_TABLES = {"player": schemas.PLAYER_BOX_SCORES, "team": schemas.TEAM_BOX_SCORES}
 
+# Of several fetched rows for one key, the highest by these columns is the newest.
+FETCH_ORDER = {"fetched_at": "timestamp_ntz", "payload_id": "bigint", "row_pos": "int"}
+
+# The order in which fetched rows landed.
+LANDING_ORDER = ["payload_id", "row_pos"]
+
 # Spark stops reading after the first JSON value. Inside this envelope, trailing text spoils the
 # parse or the closing mark, and a second value shows up as a second body.
 _ENVELOPE = """concat('{"bodies":[', body, '],"closed":true}')"""
@@ -69,6 +75,11 @@ def season_rows(
     return _table_rows(parsed.withColumn("table", F.expr("tables[0]")), reader)
 
 
+def fetched_rows(rows: DataFrame, table: schemas.Table) -> DataFrame:
+    """One table's usable rows out of ``season_rows``, with where and when each was fetched."""
+    return accepted(rows).where(F.col("endpoint") == table.name).selectExpr(*table.delivered, *FETCH_ORDER)
+
+
 def box_rows(payloads: DataFrame) -> DataFrame:
     """The typed rows of game responses, with ``target`` telling player rows from team rows.
 

@@ -7,7 +7,6 @@ a result. Plain Parquet has no transactions, though: give each table one writer
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +99,12 @@ class PartitionedTable(StoredTable):
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for value in emptied:
-            for (file,) in self.read_partitions([value]).select(F.input_file_name()).take(1):
-                self._no_rows().drop(self.by).write.parquet(unquote(file).rpartition("/")[0], mode="overwrite")
+            self.spark.sql(
+                f"INSERT OVERWRITE {{files}} PARTITION ({self.by} = :value) SELECT * FROM {{nothing}}",
+                {"value": _EMPTY_VALUE if value == "" else value},
+                files=super().read(),
+                nothing=self._no_rows().drop(self.by),
+            )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of stored rows with the same ``keys``, which must decide the partition.

@@ -4,6 +4,7 @@ Spark may hand a batch over twice after a stop, so every sink here gives the sam
 repeated. There are no watermarks: a row counts however late it arrives.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -18,10 +19,11 @@ from rimcast.runtime import broadcast_keys, materialize, run_together
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import RATE_FEATURES, GameWindow, LabelYears, SeasonRange
 from rimcast.sources import pages, payloads
-from rimcast.sources.cells import accepted
-from rimcast.sources.loaders import BoxScoreStore, TotalsStore
+from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore, load_seasons
 from rimcast.sources.stored import PartitionedTable
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1000
 
 # Names have no season to file them under, so they are spread over this many folders by hash.
@@ -46,8 +48,9 @@ class StreamJob:
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
-    def _store(self, batch: DataFrame, _batch_id: int) -> None:
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
         self.store_batch(batch)
+        log.info("Stored batch %d", batch_id)
 
 
 def read_landed(
@@ -63,13 +66,9 @@ def box_score_loader(responses: DataFrame, game_list: DataFrame, store: BoxScore
     return StreamJob(responses, partial(store.load, game_list), store.read)
 
 
-def totals_merger(responses: DataFrame, seasons: SeasonRange, store: TotalsStore) -> StreamJob:
+def totals_merger(responses: DataFrame, seasons: SeasonRange, store: TotalsStore, quarantine: Quarantine) -> StreamJob:
     """Merge the player or team totals of season responses. An older fetch never overwrites a newer one."""
-
-    def merge(batch: DataFrame) -> None:
-        store.merge(materialize(accepted(payloads.season_rows(batch, seasons, [store.totals]))))
-
-    return StreamJob(responses, merge, store.table.read)
+    return StreamJob(responses, lambda batch: load_seasons(batch, seasons, [store], quarantine), store.table.read)
 
 
 def game_cleaner(logs: DataFrame, window: GameWindow, path: str) -> StreamJob:
@@ -99,7 +98,7 @@ def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: st
         counted = rates.counted_rows(box_scores.with_digest(batch), game_list)
         arrived = materialize(counted.select(*seen.columns).distinct())
         seasons, _ = run_together([partial(seen.partitions_of, arrived), partial(seen.append, arrived)])
-        players = broadcast_keys(arrived.select(PLAYER_SEASON), seasons.total())
+        players = broadcast_keys(arrived.select(PLAYER_SEASON).distinct(), seasons.total())
         their_rows = seen.read_partitions(seasons).join(players, PLAYER_SEASON, "left_semi").distinct()
         averages.upsert(materialize(rates.player_means(their_rows)), PLAYER_SEASON)
 

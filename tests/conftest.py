@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -6,13 +7,24 @@ from rimcast.session import build_session
 from tests import awkward
 from tests.support import write_tables
 
+# All pairs of two tables, Python called row by row, and a window over a whole table.
+UNSCALABLE = re.compile(
+    rb"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    rb"|windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) NULLS)"
+)
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder under TEST_DATA_DIR whose tables the jobs run on")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_dir):
     session = build_session(
         "local[*]",
         {
@@ -21,6 +33,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_dir),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +45,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def event_log(spark, event_dir):
+    with next(event_dir.glob("local-*")).open("rb") as events:
+        yield events
+
+
+@pytest.fixture(autouse=True)
+def only_plans_that_scale(event_log):
+    """Fail any test during which Spark planned an operator that would not survive a large table."""
+    yield
+    found = sorted(set(UNSCALABLE.findall(event_log.read())))
+    assert not found, f"Spark ran {found}"
+
+
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))

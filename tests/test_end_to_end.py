@@ -76,6 +76,11 @@ def test_the_command_line_shows_rows_and_passes_a_job_its_own_options(spark, sma
     assert {"distance"} < distances <= {"distance", "0", "1"}
 
 
+def test_the_command_line_refuses_to_write_into_the_data_folder(tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["season_ingest", "--data", str(tmp_path), "--output", f"{tmp_path}/"])
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for arguments in [[], *([name] for name in cli.jobs())]:

@@ -7,7 +7,8 @@ import pytest
 
 from rimcast import schemas
 from rimcast.plans import ingest, maintenance, maintenance_sql
-from rimcast.sources.loaders import BoxScoreStore, GameLogStore
+from rimcast.settings import SeasonRange
+from rimcast.sources.loaders import BoxScoreStore, GameLogStore, Quarantine, load_seasons
 from rimcast.sources.stored import PartitionedTable
 from tests import awkward
 from tests.support import assert_matches_sql, assert_same_rows, frame, response, rows_of, run_sql, write_tables
@@ -71,7 +72,7 @@ def test_games_are_loaded_once_from_their_first_response_with_rows(load):
     players = [("player", 1, 10, 2), ("player", 1, 10, 2), ("player", 2, 20, 3), ("player", 3, 30, 7)]
     teams = [("team", 1, None, 1), ("team", 2, None, 3), ("team", 3, None, 7)]
     assert load(*later) == load(*first, *later) == players + teams
-    assert rows_of(load.store.rejects.read(), "payload_id", "reason") == [(6, "bad_json"), (7, "missing_key")]
+    assert rows_of(load.store.quarantine.table.read(), "payload_id", "reason") == [(6, "bad_json"), (7, "missing_key")]
 
 
 def test_a_load_that_stopped_between_its_two_tables_is_completed(spark, load):
@@ -88,8 +89,13 @@ def test_a_reload_starts_over_from_the_newest_responses(load):
 
 def test_an_empty_game_log_is_numbered_from_zero(spark, tmp_path):
     store = GameLogStore.in_folder(spark, str(tmp_path))
-    columns = {"payload_id": "bigint", "row_pos": "int", **schemas.GAME_LOGS.delivered}
-    store.append(frame(spark, columns, [(2, 0, "7", 1), (1, 1, "07", 1), (1, 0, "8", 1)]))
+    landed = [
+        (payload_id, "game_logs", "1999-00", None, awkward.START, response((["GAME_ID", "TEAM_ID"], sides)))
+        for payload_id, sides in ((2, [["7", 1]]), (1, [["8", 1], ["07", 1], [None, 1]]))
+    ]
+    quarantine = Quarantine.for_seasons(spark, str(tmp_path))
+    load_seasons(frame(spark, schemas.SEASON_PAYLOADS, landed), SeasonRange(), [store], quarantine)
+    assert rows_of(quarantine.table.read(), "payload_id", "row_pos", "reason") == [(1, 2, "missing_key")]
     logged = rows_of(store.table.read(), "row_ord", "game_id", "payload_id")
     assert logged == [(0, "0000000008", 1), (1, "0000000007", 1)]
 
@@ -141,9 +147,10 @@ def test_a_refresh_redoes_only_touched_seasons_even_after_a_stop(spark, tmp_path
         patched.setattr(maintenance.League, "limited_to", stop)
         maintenance.ratings_refresh(spark, data, output)
     assert_matches_sql(maintenance.ratings_refresh(spark, data, output), data, maintenance_sql.RATINGS_REFRESH)
-    changed = before ^ data_files(f"{output}/player_ratings.parquet")
-    assert {path.parent.name for path in changed} == {"season=1998-99", "season=2021-22"}
+    after = data_files(f"{output}/player_ratings.parquet")
+    assert {path.parent.name for path in before ^ after} == {"season=1998-99", "season=2021-22"}
 
     columns = ("player_id", "season", "per", "ws")
     repeated = rows_of(maintenance.ratings_refresh(spark, data, output), *columns)
     assert_same_rows(repeated, rows_of(run_sql(data, maintenance_sql.RATINGS_REFRESH), *columns))
+    assert data_files(f"{output}/player_ratings.parquet") == after

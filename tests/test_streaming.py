@@ -12,7 +12,7 @@ from rimcast import schemas
 from rimcast.plans import games_sql, maintenance_sql, streams, streams_sql
 from rimcast.plans.league import League
 from rimcast.settings import DEFAULTS
-from rimcast.sources.loaders import BoxScoreStore, TotalsStore
+from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore
 from rimcast.streaming import jobs
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
@@ -30,7 +30,7 @@ def load_box_scores(stream, league, folder):
 def merge_team_totals(stream, league, folder):
     store = TotalsStore.in_folder(league.spark, folder, schemas.TEAM_TOTALS)
     store.start_from(league[schemas.TEAM_TOTALS])
-    return jobs.totals_merger(stream, DEFAULTS.seasons, store)
+    return jobs.totals_merger(stream, DEFAULTS.seasons, store, Quarantine.for_seasons(league.spark, folder))
 
 
 # What each stream reads, how its job is made, and the table that it must end with.
