@@ -39,7 +39,7 @@ class CellReader:
             )
             return f"array({', '.join(places)})"
 
-        return self._by_kind({kind: locate(table) for kind, table in self.tables.items()}).alias("positions")
+        return self._by_kind({kind: locate(table) for kind, table in self.tables.items()})
 
     def read(self, rows: DataFrame, empty_is_null: bool = False) -> DataFrame:
         """Add the typed columns to rows that have ``positions`` and ``cells``. Unreadable cells give null."""

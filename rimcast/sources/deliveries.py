@@ -61,6 +61,7 @@ def lines_of_folders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per block: its file's kind, number and header line, and how many lines precede it."""
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("n_lines"),
         F.min("serial").alias("first_serial"),
@@ -95,26 +96,28 @@ def _with_headers(files: DataFrame) -> DataFrame:
 
 def typed_rows(lines: DataFrame) -> DataFrame:
     """One typed row per non-empty data line, with a ``reason`` if the line cannot be imported."""
-    return _judge(lines.where("line_no > 1 AND line_text != ''"))
+    return _with_reason(lines.where("line_no > 1 AND line_text != ''"))
 
 
-def _judge(lines: DataFrame) -> DataFrame:
+def _with_reason(lines: DataFrame) -> DataFrame:
     typed = READER.read(evaluate_once(lines, "cells", split_fields("line_text")), empty_is_null=True)
     reason = (
         F.when(F.expr("line_text = header_line"), "repeated_header")
         .when(F.expr("(array_size(cells) = array_size(headers)) IS NOT TRUE"), "field_count")
         .when(READER.lacks_key(), "missing_key")
     )
-    return typed.withColumn("reason", reason)
+    return evaluate_once(typed, "reason", reason)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that holds all accepted fields under each header of each kind of file."""
     # A header line stays as a row without fields, so that the columns of header-only files are listed.
-    kept = _judge(lines).where("line_no = 1 OR reason IS NULL")
+    kept = _with_reason(lines).where("line_no = 1 OR reason IS NULL")
     fields = kept.selectExpr("kind", "inline(arrays_zip(headers, IF(line_no = 1, array(), cells))) AS (header, field)")
     field = F.col("field")
     missing = field.isin(*MISSING_MARKS)
+    # Each type holds all fields of the narrower ones. A column without any value counts as double.
+    types = F.lit(["double", "bigint", "double", "string"])
     width = (
         F.when(field.isNull() | missing, 0)
         .when(field.rlike(r"^-?[0-9]{1,18}\z"), 1)
@@ -123,7 +126,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
     header_name = F.expr(f"IF(header = '', '{UNNAMED_HEADER}', header) AS header_name")
     return fields.groupBy("kind", header_name).agg(
-        F.get(F.lit(["double", "bigint", "double", "string"]), F.max(width)).alias("inferred_type"),
+        F.get(types, F.max(width)).alias("inferred_type"),
         F.count(field).alias("n_values"),
         F.count_if(missing).alias("n_missing"),
         F.count_if(field.rlike(r"^0[0-9]++\z")).alias("n_leading_zero"),

@@ -98,7 +98,7 @@ def _table_rows(tables: DataFrame, reader: CellReader) -> DataFrame:
     located = evaluate_once(headed, "positions", reader.positions())
     cells = located.select("*", F.posexplode_outer("rowSet").alias("row_pos", "cells"))
     typed = reader.read(cells.where("row_pos IS NOT NULL OR reason IS NOT NULL"))
-    judged = typed.withColumn("reason", F.coalesce("reason", F.when(reader.lacks_key(), "missing_key")))
+    judged = evaluate_once(typed, "reason", F.coalesce("reason", F.when(reader.lacks_key(), "missing_key")))
     text = "IF(reason = 'missing_key', to_json(cells), body) AS rejected_text"
     return judged.selectExpr(*origin, "row_pos", *reader.columns, "reason", text)
 

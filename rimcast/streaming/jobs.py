@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 1000
 
+# By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
 # Names have no season to file them under, so they are spread over this many folders by hash.
 NAME_BUCKETS = 8
 
@@ -57,8 +60,10 @@ def read_landed(
     spark: SparkSession, landing_dir: str, table: schemas.Table, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the table's rows from the Parquet files that land in a folder, oldest files first."""
-    reader = spark.readStream.schema(schemas.ddl(table.columns)).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schemas.ddl(table.columns)).parquet(landing_dir)
 
 
 def box_score_loader(responses: DataFrame, game_list: DataFrame, store: BoxScoreStore) -> StreamJob:

@@ -1,5 +1,6 @@
 """Streams under late, repeated and reordered arrival, restarts and batches that are handed over twice."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import date
@@ -19,8 +20,11 @@ from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write
 
 
 def land(folder, table, rows):
+    """Add a file with an old timestamp, as a copy from an archive would have."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table.columns, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table.columns, rows), path)
+    os.utime(path, (1e9, 1e9))
 
 
 def load_box_scores(stream, league, folder):
@@ -101,3 +105,19 @@ def test_late_log_rows_add_move_and_remove_games_after_the_replay(spark, tmp_pat
         ("0000000002", 2, date(2002, 1, 5), "2001-02", 2),
         ("0000000003", 2, date(2002, 1, 6), "2001-02", 3),
     ]
+
+
+def test_a_running_job_keeps_its_table_current(spark, tmp_path):
+    landing, failed = tmp_path / "landing", (1, "7", awkward.START, "<html>")
+    land(landing, schemas.BOX_PAYLOADS, [failed])
+    job = jobs.fetch_monitor(jobs.read_landed(spark, str(landing), schemas.BOX_PAYLOADS), str(tmp_path / "out"))
+    query = job.start(str(tmp_path / "progress"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.read()) == [(date(2023, 7, 10), 22, 1, 1, 1.0, 6)]
+        land(tmp_path / "next", schemas.BOX_PAYLOADS, [failed])
+        (tmp_path / "next").rename(landing / "next")
+        query.processAllAvailable()
+        assert rows_of(job.read()) == [(date(2023, 7, 10), 22, 2, 2, 1.0, 12)]
+    finally:
+        query.stop()
