@@ -1,6 +1,6 @@
 """Features without gaps, and repeatable splits of the training table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -45,7 +45,7 @@ def with_fold(training: DataFrame, folds: int, seed: int) -> DataFrame:
     return training.withColumn("fold", F.floor(uniform_draw(seed, "player_id") * folds))
 
 
-def assembler(features: Sequence[str]) -> VectorAssembler:
+def assembler(features: Iterable[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 

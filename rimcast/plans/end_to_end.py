@@ -132,6 +132,6 @@ class FullRun:
         forest, split = fit_on_split(self.read_final("training_table"), self.settings.model)
         columns = (*PLAYER_SEASON, "player_name", "ts_pct", "per", "ws", "selected")
         scored = materialize(forest.score(split).select(*columns, "team_abbreviation", "split_name", "predicted"))
-        is_forecast = (F.col("split_name") == "holdout") & F.lit(forest.trees is not None)
+        is_forecast = (F.col("split_name") == "holdout") & F.lit(forest.has_trees)
         predictions = scored.select(*columns, F.when(is_forecast, F.col("predicted")).alias("predicted"))
         run_together([partial(self.write_final, "predictions", predictions), partial(write_report, scored, self.final)])
