@@ -20,14 +20,6 @@ def normalized(box_scores: DataFrame) -> DataFrame:
     return with_padded_ids(box_scores).withColumns(all_finite(doubles))
 
 
-def with_digest(player_box_scores: DataFrame) -> DataFrame:
-    """Normalized box scores with a ``digest`` on which only rows that are equal in all columns agree."""
-    # Adding 0 makes -0.0 equal 0.0, and as text a timestamp keeps its microseconds.
-    values = ", ".join(f"{name} + 0 AS {name}" for name in PLAYER_RATES)
-    row = f"to_json(struct(game_id, team_id, player_id, {values}, note, string(loaded_at) AS loaded_at))"
-    return normalized(player_box_scores).withColumn("digest", F.expr(f"unhex(sha2({row}, 256))"))
-
-
 def latest_revisions(player_box_scores: DataFrame) -> DataFrame:
     """The last-loaded row of each game and player, and the number of ``copies`` that it stands for."""
     rows = normalized(player_box_scores).select(*GAME_PLAYER, "loaded_at", *COMPARED)

@@ -22,8 +22,16 @@ from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import payloads
 from rimcast.sources.cells import accepted
-from rimcast.sources.loaders import BoxScoreStore, GameLogStore, Quarantine, TotalsStore, load_seasons
-from rimcast.sources.stored import PartitionedTable, StoredTable
+from rimcast.sources.loaders import (
+    Backlog,
+    BoxScoreStore,
+    GameLogStore,
+    InputStores,
+    Quarantine,
+    TotalsStore,
+    load_seasons,
+)
+from rimcast.sources.stored import PartitionedTable
 from rimcast.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -135,9 +143,10 @@ def ratings_refresh(
     """
     league, folder = League(spark, data_dir, settings), output_folder(spark, output_dir)
     stored = PartitionedTable(spark, f"{folder}/player_ratings.parquet", _RATING_COLUMNS)
+    inputs = InputStores.in_folder(spark, folder)
     feeds = (schemas.SEASON_PAYLOADS, schemas.BOX_PAYLOADS)
-    covered = [StoredTable(spark, table_path(f"{folder}/refreshed", feed), {"payload_id": "bigint"}) for feed in feeds]
-    new = [league[feed].join(ids.read(), "payload_id", "left_anti") for feed, ids in zip(feeds, covered)]
+    backlogs = [Backlog.of(league[feed], table_path(f"{folder}/refreshed", feed)) for feed in feeds]
+    season_backlog, box_backlog = backlogs
 
     def ratings_so_far() -> DataFrame:
         if not stored.exists():
@@ -145,42 +154,24 @@ def ratings_refresh(
         old = stored.read().selectExpr(*PLAYER_SEASON, "per AS old_per", "ws AS old_ws", "false AS is_new")
         return materialize(old)
 
-    before, (updated, touched) = run_together([ratings_so_far, partial(_update_inputs, league, folder, *new)])
-    if seasons := set(stored.partitions_of(touched)):
+    before, updated = run_together([ratings_so_far, partial(_update_inputs, league, inputs, season_backlog)])
+    # The seasons are read off the stored rows that stem from new responses, whichever run wrote them.
+    touched = [season_backlog.among(store.table.read()) for store in inputs.season_stores]
+    touched.append(updated.games.join(box_backlog.among(inputs.boxes.read()).select("game_id").distinct(), "game_id"))
+    if seasons := set(stored.partitions_of(stack(rows.select("season") for rows in touched))):
         fresh = updated.limited_to(seasons).rated(*PLAYER_SEASON)
         stored.replace_partitions(fresh, emptied=seasons - set(stored.partitions_of(fresh)))
     log.info("Rated %d seasons anew", len(seasons))
-    run_together(partial(ids.append, responses) for ids, responses in zip(covered, new))
+    run_together(backlog.mark_handled for backlog in backlogs)
     return stored.read().join(before, PLAYER_SEASON, "left").fillna({"is_new": True})
 
 
-def _update_inputs(
-    league: League, folder: str, season_payloads: DataFrame, box_payloads: DataFrame
-) -> tuple[League, DataFrame]:
-    """Bring the inputs stored in ``folder`` up to date. Returns them, and the seasons that the responses touch.
-
-    The seasons are read off the stored rows that stem from the responses, whichever run wrote them.
-    """
-    spark = league.spark
-    logs, boxes = GameLogStore.in_folder(spark, folder), BoxScoreStore.in_folder(spark, folder)
-    totals = [TotalsStore.in_folder(spark, folder, table) for table in (schemas.PLAYER_TOTALS, schemas.TEAM_TOTALS)]
-    stores = [logs, *totals]
-    copy_boxes = partial(boxes.start_from, league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES])
-    run_together([copy_boxes, *(partial(store.start_from, league[store.declared]) for store in stores)])
-
-    load_seasons(season_payloads, league.settings.seasons, stores, Quarantine.for_seasons(spark, folder))
-    games = materialize(clean_games(logs.table.read(), league.settings.window))
+def _update_inputs(league: League, inputs: InputStores, season_backlog: Backlog) -> League:
+    """Take the league's responses into the stored inputs, and return the league that those then make up."""
+    inputs.start_from({table.name: league[table] for table in schemas.RATING_INPUTS})
+    responses = season_backlog.among(league[schemas.SEASON_PAYLOADS])
+    load_seasons(responses, league.settings.seasons, inputs.season_stores, inputs.quarantine)
+    games = materialize(clean_games(inputs.logs.table.read(), league.settings.window))
     # All game responses are offered, as an earlier one may belong to a game that has only now been logged.
-    boxes.load(games, league[schemas.BOX_PAYLOADS])
-
-    inputs = {store.declared.name: store.table.read() for store in stores}
-    touched = [_stemming_from(rows, season_payloads) for rows in inputs.values()]
-    touched.append(games.join(_stemming_from(boxes.read(), box_payloads).select("game_id").distinct(), "game_id"))
-    inputs[schemas.CLEANED_GAME_LOGS.name] = games
-    inputs[schemas.PLAYER_BOX_SCORES.name] = boxes.players.read()
-    inputs[schemas.TEAM_BOX_SCORES.name] = boxes.teams.read()
-    return replace(league, given=inputs), stack(rows.select("season") for rows in touched)
-
-
-def _stemming_from(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    return stored.where("payload_id IS NOT NULL").join(responses, "payload_id", "left_semi")
+    inputs.boxes.load(games, league[schemas.BOX_PAYLOADS])
+    return replace(league, given=inputs.read() | {schemas.CLEANED_GAME_LOGS.name: games})

@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,7 +26,8 @@ _checkpoint_dir_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a local session may leave that unset; it then gets a temporary folder that lasts as long as
+    the Python process.
     """
     context = spark.sparkContext
     with _checkpoint_dir_lock:
@@ -33,10 +35,15 @@ def shared_folder(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rimcast-"))
+            context.setCheckpointDir(configured or _temporary_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="rimcast-", ignore_cleanup_errors=True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """Where a job writes: ``output_dir``, or a new folder inside the shared one."""
     folder = output_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

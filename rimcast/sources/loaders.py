@@ -1,8 +1,8 @@
 """Bringing fetched rows into stored tables. Each loader can be repeated, or rerun after a stop, without harm."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,3 +175,66 @@ def load_seasons(
     """Parse the season responses that concern the ``stores`` once, and merge them into each."""
     rows = materialize(season_rows(payloads, seasons, [store.declared for store in stores]))
     run_together([*(partial(store.merge, rows) for store in stores), partial(quarantine.add, rows)])
+
+
+@dataclass(frozen=True)
+class InputStores:
+    """All five inputs of the ratings, stored in one folder."""
+
+    logs: GameLogStore
+    player_totals: TotalsStore
+    team_totals: TotalsStore
+    boxes: BoxScoreStore
+    quarantine: Quarantine
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "InputStores":
+        return cls(
+            GameLogStore.in_folder(spark, folder),
+            TotalsStore.in_folder(spark, folder, schemas.PLAYER_TOTALS),
+            TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS),
+            BoxScoreStore.in_folder(spark, folder),
+            Quarantine.for_seasons(spark, folder),
+        )
+
+    @property
+    def season_stores(self) -> tuple[GameLogStore | TotalsStore, ...]:
+        """The stores that season responses feed."""
+        return self.logs, self.player_totals, self.team_totals
+
+    def start_from(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create the tables that do not exist yet as copies of the given ones, which go by name."""
+        boxes = (tables[schemas.PLAYER_BOX_SCORES.name], tables[schemas.TEAM_BOX_SCORES.name])
+        copies = [partial(store.start_from, tables[store.declared.name]) for store in self.season_stores]
+        run_together([partial(self.boxes.start_from, *boxes), *copies])
+
+    def read(self) -> dict[str, DataFrame]:
+        return {
+            schemas.PLAYER_BOX_SCORES.name: self.boxes.players.read(),
+            schemas.TEAM_BOX_SCORES.name: self.boxes.teams.read(),
+            **{store.declared.name: store.table.read() for store in self.season_stores},
+        }
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The responses of one feed that a job has not seen through yet, going by a stored list of those it has."""
+
+    handled: StoredTable
+    ids: DataFrame
+
+    @classmethod
+    def of(cls, payloads: DataFrame, path: str) -> "Backlog":
+        handled = StoredTable(payloads.sparkSession, path, {"payload_id": "bigint"})
+        return cls(handled, materialize(payloads.select("payload_id").join(handled.read(), "payload_id", "left_anti")))
+
+    @cached_property
+    def size(self) -> int:
+        return self.ids.count()
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The responses, or the rows that stem from responses, that belong to the backlog."""
+        return rows.join(broadcast_keys(self.ids, self.size), "payload_id", "left_semi")
+
+    def mark_handled(self) -> None:
+        self.handled.append(self.ids)

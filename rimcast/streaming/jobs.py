@@ -32,6 +32,14 @@ _ANY_AGE = "36500d"
 # Names have no season to file them under, so they are spread over this many folders by hash.
 NAME_BUCKETS = 8
 
+_COUNTED_COLUMNS = schemas.PLAYER_BOX_SCORES.columns | {"season": "string"}
+_AVERAGE_COLUMNS = {
+    "player_id": "bigint",
+    "season": "string",
+    "box_rows": "bigint",
+    **dict.fromkeys(RATE_FEATURES, "double"),
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -94,13 +102,12 @@ def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: st
     Every counted row has to be remembered for good. They are kept in a table rather than in Spark's
     state, which would grow without bound on the executors and send all copies of a row to one task.
     """
-    spark, key = player_box_scores.sparkSession, {"player_id": "bigint", "season": "string"}
-    values = dict.fromkeys(RATE_FEATURES, "double")
-    seen = PartitionedTable(spark, f"{folder}/counted_rows.parquet", key | {"digest": "binary"} | values)
-    averages = PartitionedTable(spark, f"{folder}/player_season_rates.parquet", key | {"box_rows": "bigint"} | values)
+    spark = player_box_scores.sparkSession
+    seen = PartitionedTable(spark, f"{folder}/counted_rows.parquet", _COUNTED_COLUMNS)
+    averages = PartitionedTable(spark, f"{folder}/player_season_rates.parquet", _AVERAGE_COLUMNS)
 
     def update(batch: DataFrame) -> None:
-        counted = rates.counted_rows(box_scores.with_digest(batch), game_list)
+        counted = rates.counted_rows(box_scores.normalized(batch), game_list)
         arrived = materialize(counted.select(*seen.columns).distinct())
         seasons, _ = run_together([partial(seen.partitions_of, arrived), partial(seen.append, arrived)])
         players = broadcast_keys(arrived.select(PLAYER_SEASON).distinct(), seasons.total())
