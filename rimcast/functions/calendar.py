@@ -10,7 +10,7 @@ GAME_ID_LENGTH = 10
 
 def padded_game_id(column: str = "game_id") -> Column:
     """A game id with its leading zeros restored. Longer ids stay whole."""
-    return F.expr(f"lpad(`{column}`, greatest(length(`{column}`), {GAME_ID_LENGTH}), '0')")
+    return F.expr(f"IF(length(`{column}`) < {GAME_ID_LENGTH}, lpad(`{column}`, {GAME_ID_LENGTH}, '0'), `{column}`)")
 
 
 def season_label(end_year: Column) -> Column:

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rimcast.plans import (
@@ -95,14 +97,24 @@ EXPECTED = {
     streams.stream_team_totals_upsert: streams_sql.MERGED_TEAM_TOTALS,
 }
 
-every_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons a few at a time, as one job leaves most cores idle on tables this small."""
+
+    def compare(job, folder):
+        assert_matches_sql(job(spark, folder), folder, EXPECTED[job])
 
-@every_job
-def test_on_the_sample_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, EXPECTED[job])
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, EXPECTED[job])
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_the_job_returns_what_its_sql_does(comparisons, job, tables):
+    comparisons[job, tables].result()
