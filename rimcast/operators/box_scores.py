@@ -26,22 +26,20 @@ def latest_revisions(player_box_scores: DataFrame) -> DataFrame:
     return last_per_key(rows, GAME_PLAYER, ["loaded_at", *COMPARED], F.count("*").alias("copies")).drop("loaded_at")
 
 
-def from_first_payload(rows: DataFrame) -> DataFrame:
-    """Of each game's fetched rows, those of the response that landed first."""
-    chosen = rows.groupBy("game_id").agg(F.min("payload_id").alias("payload_id"))
-    return rows.join(chosen, "payload_id", "left_semi")
+def first_payloads(rows: DataFrame) -> DataFrame:
+    """For each game among the fetched rows, the ``payload_id`` that landed first."""
+    return rows.groupBy("game_id").agg(F.min("payload_id").alias("payload_id"))
 
 
-def from_newest_payload(rows: DataFrame) -> DataFrame:
-    """Of each game's fetched rows, those of the response that was fetched last."""
-    chosen = last_per_key(rows.select("game_id", "fetched_at", "payload_id"), ["game_id"], ["fetched_at", "payload_id"])
-    return rows.join(chosen, "payload_id", "left_semi")
+def newest_payloads(rows: DataFrame) -> DataFrame:
+    """For each game among the fetched rows, the ``payload_id`` that was fetched last."""
+    return last_per_key(rows.select("game_id", "fetched_at", "payload_id"), ["game_id"], ["fetched_at", "payload_id"])
 
 
 def refetched_players(player_rows: DataFrame) -> DataFrame:
     """One row per game and player, from the game's newest response."""
-    newest = from_newest_payload(player_rows).select(*GAME_PLAYER, "row_pos", *COMPARED)
-    return first_per_key(newest, GAME_PLAYER, ["row_pos"]).drop("row_pos")
+    newest = player_rows.join(newest_payloads(player_rows), "payload_id", "left_semi")
+    return first_per_key(newest.select(*GAME_PLAYER, "row_pos", *COMPARED), GAME_PLAYER, ["row_pos"]).drop("row_pos")
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:

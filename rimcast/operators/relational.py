@@ -52,8 +52,8 @@ def join_keeping_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean that tells whether ``others`` holds a row's key. No row is added or lost."""
-    # Spark splits a hot key only if both sides of a join come straight from a shuffle. Packing the
-    # keys after ``distinct`` gives that side a shuffle of its own.
+    # Spark splits a hot key only in a join that shares its shuffle with no aggregate before or after
+    # it. Joining on the packed keys ensures that.
     found = others.select(*keys).dropna().distinct().select(F.struct(*keys).alias(flag))
     return rows.join(found, F.struct(*keys) == F.col(flag), "left").withColumn(flag, F.isnotnull(flag))
 

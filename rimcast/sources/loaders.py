@@ -97,11 +97,12 @@ class BoxScoreStore:
         rows = materialize(box_rows(responses))
 
         def write(table: StoredTable, target: str, needed: str) -> None:
-            offered = accepted(rows).where(F.col("target") == target).join(wanted.where(needed), "game_id", "left_semi")
-            chosen = box_scores.from_newest_payload(offered) if reload else box_scores.from_first_payload(offered)
+            offered = accepted(rows).where(F.col("target") == target)
+            preferred = box_scores.newest_payloads(offered) if reload else box_scores.first_payloads(offered)
+            chosen = preferred.join(wanted.where(needed), "game_id", "left_semi")
+            loaded = offered.join(chosen, "payload_id", "left_semi").withColumnRenamed("fetched_at", "loaded_at")
             # No game spans two files, so a stop amid publishing leaves each game whole or absent.
-            whole_games = chosen.withColumnRenamed("fetched_at", "loaded_at").repartition("game_id")
-            (table.overwrite if reload else table.append)(whole_games)
+            (table.overwrite if reload else table.append)(loaded.repartition("game_id"))
 
         run_together(
             [

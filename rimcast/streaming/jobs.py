@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimcast import schemas
 from rimcast.operators import box_scores, games, labels, rates
+from rimcast.operators.relational import flag_matches
 from rimcast.runtime import broadcast_keys, materialize, run_together
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import RATE_FEATURES, GameWindow, LabelYears, SeasonRange
@@ -108,10 +109,11 @@ def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: st
 
     def update(batch: DataFrame) -> None:
         counted = rates.counted_rows(box_scores.normalized(batch), game_list)
-        arrived = materialize(counted.select(*seen.columns).distinct())
-        seasons, _ = run_together([partial(seen.partitions_of, arrived), partial(seen.append, arrived)])
-        players = broadcast_keys(arrived.select(PLAYER_SEASON).distinct(), seasons.total())
-        their_rows = seen.read_partitions(seasons).join(players, PLAYER_SEASON, "left_semi").distinct()
+        arrived = materialize(counted.select(*seen.columns))
+        seasons, _ = run_together([partial(seen.partitions_of, arrived), partial(seen.append, arrived.distinct())])
+        players = broadcast_keys(arrived.select(PLAYER_SEASON), seasons.total())
+        history = flag_matches(seen.read_partitions(seasons), players, PLAYER_SEASON, "changed")
+        their_rows = history.where("changed").distinct()
         averages.upsert(materialize(rates.player_means(their_rows)), PLAYER_SEASON)
 
     return StreamJob(player_box_scores, update, averages.read)
