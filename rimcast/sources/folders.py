@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path, which means the same on every executor."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
