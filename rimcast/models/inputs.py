@@ -6,6 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.functions.calendar import season_end_year
 from rimcast.functions.numbers import uniform_draw
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import COUNTING_FEATURES, ModelSettings
@@ -32,9 +33,18 @@ def is_held_out(settings: ModelSettings) -> Column:
     return F.col("season") == settings.target_season
 
 
+def is_past(settings: ModelSettings) -> Column:
+    """Whether a row may be learned from: it is neither of the season to predict nor of a later one."""
+    is_later = season_end_year() > int(settings.target_season[:4]) + 1
+    return ~is_held_out(settings) & ~is_later.eqNullSafe(True)
+
+
 def with_split(training: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Add ``split_name``. A row's split depends on its key and the seed alone, never on the table's layout."""
-    drawn = uniform_draw(settings.seed, *PLAYER_SEASON) < settings.train_share
+    """Add ``split_name``. A row's split depends on its key and the seed alone, never on the table's layout.
+
+    Seasons after the one to predict are all ``test``.
+    """
+    drawn = is_past(settings) & (uniform_draw(settings.seed, *PLAYER_SEASON) < settings.train_share)
     return training.withColumn(
         "split_name", F.when(is_held_out(settings), "holdout").when(drawn, "train").otherwise("test")
     )
@@ -49,6 +59,14 @@ def assembler(features: Iterable[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def training_sample(rows: DataFrame, n_rows: int, settings: ModelSettings) -> DataFrame:
+    """At most ``max_training_rows`` of the ``n_rows`` player-seasons, chosen and laid out by key and seed alone."""
+    bound, lot = settings.max_training_rows, uniform_draw(settings.seed + 1, *PLAYER_SEASON)
+    # The filter lets about twice the bound through, so that no task meets many more rows than it keeps.
+    drawn = rows.where(lot * n_rows < 2 * bound).orderBy(lot, *PLAYER_SEASON).limit(bound)
+    return fixed_layout(drawn, min(n_rows, bound))
+
+
 def fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     """Partition and order player-seasons by their keys alone.
 

@@ -56,8 +56,8 @@ class LabelYears:
 class ModelSettings:
     """The season to predict, the model's inputs and the shape of the forest.
 
-    ``min_leaf_share`` is the least share of the training rows in a leaf. It bounds the size of a tree
-    however many rows there are, and the default has no effect up to 100,000 rows.
+    A forest learns from at most ``max_training_rows`` labelled rows, drawn by their keys and the seed.
+    That bounds the model and the cost of a fit. Every row is scored all the same.
     """
 
     target_season: str = "2022-23"
@@ -68,7 +68,7 @@ class ModelSettings:
     max_depth: int = 30
     features_per_split: int = 3
     bins: int = 64
-    min_leaf_share: float = 1e-5
+    max_training_rows: int = 100_000
 
 
 @dataclass(frozen=True)

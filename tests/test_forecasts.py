@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimcast.models import evaluation, experiments
 from rimcast.models.forest import SelectionForest
-from rimcast.models.inputs import with_fold, with_split
+from rimcast.models.inputs import training_sample, with_fold, with_split
 from rimcast.plans import exploration, features, features_sql, forecasts
 from rimcast.plans.league import League
 from rimcast.settings import FEATURES, ModelSettings, Settings
@@ -108,39 +108,90 @@ def test_points_are_among_the_most_important_features(spark, data_dir):
     assert "pts" in [row.feature for row in ranking[:4]]
 
 
-def test_the_backtest_trains_on_earlier_seasons_only(spark, data_dir, labels):
-    seasons = ("1996-97", "2021-22", TARGET, "2030-31")
-    results = forecasts.forest_season_backtest(spark, data_dir, Settings(model=FEW_TREES), seasons).collect()
-    assert sorted(row.season for row in results) == ["2021-22", TARGET]
+def test_the_backtest_finds_most_selections_of_each_recent_season(spark, data_dir, labels):
+    results = forecasts.forest_season_backtest(spark, data_dir).collect()
+    assert sorted(row.season for row in results) == ["2020-21", "2021-22", TARGET]
     for row in results:
         own = labels[labels.season == row.season]
         assert row.n_train == (labels.season < row.season).sum()
         assert (row.n_rows, row.n_selected) == (len(own), own.selected.sum())
-        assert row.recall_score == row.tp / row.n_selected >= 0.5
+        assert row.recall_score == row.tp / row.n_selected >= 0.6
+        assert row.precision_score == row.tp / (row.tp + row.fp) >= 0.6
+
+
+def test_the_backtest_skips_seasons_without_rows_or_without_a_past(training):
+    assert experiments.backtest(training, ("1996-97", "2030-31"), FEW_TREES).isEmpty()
 
 
 def test_tuning_predicts_every_past_row_once_per_depth(spark, data_dir, labels):
-    results = sorted(forecasts.forest_tuning(spark, data_dir, Settings(model=FEW_TREES), depths=(0, 3, 12)).collect())
+    results = sorted(forecasts.forest_tuning(spark, data_dir).collect())
     past = labels[labels.season != TARGET]
-    assert [row[:3] for row in results] == [(depth, len(past), past.selected.sum()) for depth in (0, 3, 12)]
-    assert [row for row in results if row.best] == [max(results, key=lambda row: row.f1_score)]
-    assert results[0].f1_score == 0 and results[2].f1_score >= 0.6
+    assert [row[:3] for row in results] == [(depth, len(past), past.selected.sum()) for depth in (5, 10, 30)]
+    (best,) = [row for row in results if row.best]
+    assert best == max(results, key=lambda row: row.f1_score) and best.f1_score >= 0.6
+    assert len({(row.tp, row.fp) for row in results}) > 1
 
 
 def test_feature_sets_are_compared_on_the_held_out_season(spark, data_dir, labels):
-    results = forecasts.forest_feature_set_comparison(spark, data_dir, Settings(model=FEW_TREES)).collect()
+    results = forecasts.forest_feature_set_comparison(spark, data_dir).collect()
     assert {row.feature_set: row.n_features for row in results} == {"totals": 12, "per_game": 12, "no_ratings": 10}
     for row in results:
         assert row.n_rows == (labels.season == TARGET).sum()
-        assert row.f1_score == 2 * row.tp / (row.tp + row.fp + row.n_selected) >= 0.45
+        assert row.f1_score == 2 * row.tp / (row.tp + row.fp + row.n_selected)
+        assert row.f1_score >= (0.6 if row.feature_set == "totals" else 0.45)
 
 
 def test_the_roster_has_the_real_size(spark, data_dir, labels):
-    roster = forecasts.forest_roster_picks(spark, data_dir, Settings(model=FEW_TREES)).toPandas().sort_values("place")
+    roster = forecasts.forest_roster_picks(spark, data_dir).toPandas().sort_values("place")
     assert list(roster.place) == list(range(1, labels[labels.season == TARGET].selected.sum() + 1))
     assert roster.probability.is_monotonic_decreasing and roster.selected.mean() >= 0.6
 
 
+@pytest.fixture
+def fitted_rows(monkeypatch):
+    """Collects the rows that forests are asked to learn from, and spares the fits."""
+    asked, fit = [], SelectionForest.fit
+
+    def note_and_skip(rows, settings):
+        asked.append(rows.toPandas())
+        return fit(rows.limit(0), settings)
+
+    monkeypatch.setattr(SelectionForest, "fit", note_and_skip)
+    return asked
+
+
+def test_the_roster_is_not_learned_from_a_season_without_selections(training, labels, fitted_rows):
+    experiments.pick_roster(training, FEW_TREES)
+    assert set(fitted_rows[0].season) == set(labels.season[labels.selected == 1]) - {TARGET}
+    assert "1998-99" in set(labels.season) - set(fitted_rows[0].season)
+
+
+def test_one_of_the_compared_feature_sets_is_per_game(training, fitted_rows):
+    experiments.compare_feature_sets(training, FEW_TREES)
+    per_game, totals, _ = sorted(fitted_rows, key=lambda rows: rows.pts.sum())
+    played = totals[totals.gp > 0]
+    assert per_game.blk.sum() == pytest.approx((played.blk / played.gp).sum())
+    assert per_game.ws.sum() == pytest.approx(totals.ws.sum())
+
+
+def test_no_fit_for_an_earlier_season_sees_the_future(training, fitted_rows):
+    settings = replace(FEW_TREES, target_season="2020-21")
+    forecasts.fit_on_split(training, settings)
+    experiments.pick_roster(training, settings)
+    experiments.tune_depth(training, [3], 2, settings)
+    assert [rows.season.max() for rows in fitted_rows] == 4 * ["2019-20"]
+
+
+def test_a_bounded_sample_is_the_same_in_any_layout_and_every_row_is_still_scored(training, labels):
+    settings, layouts = replace(FEW_TREES, max_training_rows=200), (training, training.repartition(7))
+    sample, again = (rows_of(training_sample(rows, len(labels), settings), "player_id", "season") for rows in layouts)
+    assert sample == again and len(sample) == 200 and len({season for _, season in sample}) > 20
+    forests = [SelectionForest.fit(rows, settings) for rows in layouts]
+    scores, repeated = (rows_of(forest.score(training), "player_id", "season", "probability") for forest in forests)
+    assert scores == repeated and len(scores) == len(labels)
+    assert max(tree.numNodes for tree in forests[0].model.stages[-1].trees) < 60
+
+
 def test_unseen_labels_and_the_input_layout_do_not_affect_the_fit(training):
     flipped = with_split(training, FEW_TREES).withColumn(
         "selected", F.expr("IF(split_name = 'train', selected, 1 - selected)")
