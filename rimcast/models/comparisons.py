@@ -32,10 +32,10 @@ def contested(projected: DataFrame, neighbours: int) -> DataFrame:
     return outvoted.selectExpr("player_id", "player_name", verdict, "selected_neighbours", *COMPONENTS)
 
 
-def look_alikes(standardized: DataFrame, axes: Sequence[str], season: str, matches: int, reach: float) -> DataFrame:
+def look_alikes(standardized: DataFrame, axes: Sequence[str], season: str, matches: int) -> DataFrame:
     """For each player of ``season``, the most similar seasons of other players in other years."""
     points = standardized.select("player_id", "season", "selected", *axes)
     current, past = points.where(F.col("season") == season), points.where(F.col("season") != season)
-    nearest = nearest_neighbours(current, past, Space(axes, "player_id"), matches, reach)
+    nearest = nearest_neighbours(current, past, Space(axes, "player_id"), matches)
     placed = top_per_group(nearest, ["player_id"], ["distance", "match_season", "match_player_id"], matches)
     return placed.select("player_id", "place", "match_player_id", "match_season", "match_selected", "distance")

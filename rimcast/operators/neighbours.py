@@ -1,8 +1,9 @@
-"""A nearest-neighbour join that never compares all pairs.
+"""An exact nearest-neighbour join that never compares all pairs.
 
 Space is cut, level by level, into boxes that hold a bounded number of candidates. A query first
 searches the box that it lies in, which gives an upper bound on its k-th distance, and then only the
-other boxes within that distance. Boxes are found by equi-joins and searched with NumPy.
+other boxes whose candidates extend to within that distance. Boxes are found by equi-joins and searched
+with NumPy.
 """
 
 from collections.abc import Sequence
@@ -46,13 +47,12 @@ class Space:
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, space: Space, k: int, reach: float = 1.0, box_rows: int = BOX_ROWS
+    queries: DataFrame, candidates: DataFrame, space: Space, k: int, box_rows: int = BOX_ROWS
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query by Euclidean distance; ties go to the lower owner.
 
     Each owner may occur once among the queries. The result has the query's owner, ``place``,
-    ``distance`` and the candidate's other columns prefixed with ``match_``. The search is exact unless
-    ``reach`` is below 1; a missed candidate is then at least ``reach`` times as far as the k-th match.
+    ``distance`` and the candidate's other columns prefixed with ``match_``.
     """
     boxed, levels = _build_boxes(_thin_copies(candidates, space, k), space, box_rows)
     starting = _at_root(queries.select(space.owner, *space.axes, F.lit(np.inf).alias("radius")))
@@ -63,7 +63,8 @@ def nearest_neighbours(
         # A query that found too few candidates at home keeps its infinite radius and looks everywhere.
         bounds = found.groupBy(space.owner).agg(F.when(F.count("*") == k, F.max("distance")).alias("bound"))
         bounded = at_home.join(bounds, space.owner, "left").withColumn("radius", F.least("radius", "bound"))
-        visits = _descend(_at_root(bounded.withColumnRenamed("box", "home")), levels, _within_reach(space, reach))
+        setting_out = _at_root(bounded.withColumnRenamed("box", "home"))
+        visits = _descend(setting_out, _extents(boxed, len(levels), space), _within_radius(space))
         found = stack([found, _search(visits.where("box != home").select(at_home.columns), boxed, space, k)])
     return top_per_group(found, [space.owner], found.columns[1:], k)
 
@@ -100,7 +101,7 @@ def _build_boxes(candidates: DataFrame, space: Space, box_rows: int) -> tuple[Da
         drawn = uniform_draw(len(levels), *candidates.columns) * F.col("count") < _SAMPLE_ROWS
         samples = boxed.join(crowded, "box").where(drawn).select("box", "count", *space.axes).groupBy("box")
         level = samples.applyInPandas(cut, f"cut_box string, part int, {ddl(dict.fromkeys(space.bounds, 'double'))}")
-        levels.append(broadcast_summary(_clip(level, levels[-1], space) if levels else level))
+        levels.append(broadcast_summary(level))
         boxed = _descend(boxed, levels[-1:], _contains(space))
 
 
@@ -123,13 +124,16 @@ def _cut_in_two(points: np.ndarray, low: np.ndarray, high: np.ndarray, enough: f
     ]
 
 
-def _clip(level: DataFrame, parents: DataFrame, space: Space) -> DataFrame:
-    """Close the open sides of each part with the bounds of the box that it was cut from."""
-    name = F.concat_ws("/", "cut_box", "part").alias("cut_box")
-    outer = parents.select(name, F.struct(*space.bounds).alias("parent"))
-    lows = [f"greatest(low_{axis}, parent.low_{axis}) AS low_{axis}" for axis in space.axes]
-    highs = [f"least(high_{axis}, parent.high_{axis}) AS high_{axis}" for axis in space.axes]
-    return level.join(outer, "cut_box").selectExpr("cut_box", "part", *lows, *highs)
+def _extents(boxed: DataFrame, depth: int, space: Space) -> list[DataFrame]:
+    """The parts of each level again, shrunk to the least and greatest coordinates of their candidates."""
+    lows = [F.min(axis).alias(f"low_{axis}") for axis in space.axes]
+    highs = [F.max(axis).alias(f"high_{axis}") for axis in space.axes]
+
+    def parts_of(level: int) -> DataFrame:
+        name = F.substring_index("box", "/", level).alias("cut_box"), F.get(F.split("box", "/"), level).alias("part")
+        return broadcast_summary(boxed.groupBy(*name).agg(*lows, *highs).where("part IS NOT NULL"))
+
+    return [parts_of(level) for level in range(1, depth + 1)]
 
 
 def _descend(placed: DataFrame, levels: Sequence[DataFrame], enters: Column) -> DataFrame:
@@ -144,9 +148,9 @@ def _contains(space: Space) -> Column:
     return F.expr(" AND ".join(f"low_{axis} <= {axis} AND {axis} < high_{axis}" for axis in space.axes))
 
 
-def _within_reach(space: Space, reach: float) -> Column:
+def _within_radius(space: Space) -> Column:
     gaps = (f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in space.axes)
-    return F.expr(f"sqrt({' + '.join(gaps)})") <= F.col("radius") * reach
+    return F.expr(f"sqrt({' + '.join(gaps)})") <= F.col("radius") * (1 + _ROUNDING_ROOM)
 
 
 def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFrame:

@@ -8,13 +8,12 @@ a sparse, symmetric, diagonally dominant system, by conjugate gradients. The dom
 effect is further from the solution than the largest residual divided by ``PRIOR_GAMES``.
 """
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.operators.box_scores import normalized
-from rimcast.operators.relational import stack
 from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import TEAM_SEASON
 
@@ -24,29 +23,16 @@ PRIOR_GAMES = 5
 TOLERANCE = 1e-9
 MAX_STEPS = 10_000
 
-# A season with at most this many distinct pairings is solved by one task; a larger one by the cluster.
-PAIRINGS_PER_TASK = 500_000
-
 
-def adjusted_pace(
-    team_box_scores: DataFrame, game_seasons: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK
-) -> DataFrame:
+def adjusted_pace(team_box_scores: DataFrame, game_seasons: DataFrame) -> DataFrame:
     """Raw and opponent-adjusted pace per team and season, from the logged games with exactly two sides."""
     pairings = materialize(_pairings(team_box_scores, game_seasons))
-    seasons = pairings.groupBy("season").agg(
-        F.expr("sum(pace_sum) / sum(games) AS league_pace"), (F.count("*") <= pairings_per_task).alias("small")
-    )
-    seasons = broadcast_summary(seasons)
-    pairings = pairings.join(seasons, "season").withColumn("excess", F.expr("pace_sum - games * league_pace"))
-    solved = [_solve_per_task(pairings.where("small"))]
-    if not seasons.where("NOT small").isEmpty():
-        solved.append(_solve_on_cluster(pairings.where("NOT small")))
-    teams = pairings.groupBy(*TEAM_SEASON).agg(
-        F.sum("games").alias("games"),
-        F.max("league_pace").alias("league_pace"),
-        F.expr("sum(pace_sum) / sum(games) AS raw_pace"),
+    mean_pace = F.expr("sum(pace_sum) / sum(games)")
+    seasons = broadcast_summary(pairings.groupBy("season").agg(mean_pace.alias("league_pace")))
+    teams = pairings.groupBy(*TEAM_SEASON).agg(F.sum("games").alias("games"), mean_pace.alias("raw_pace"))
+    return _with_effects(teams.join(seasons, "season"), pairings).selectExpr(
+        *TEAM_SEASON, "games", "league_pace", "raw_pace", "league_pace + effect AS adjusted_pace"
     )
-    return teams.join(stack(solved), TEAM_SEASON).selectExpr(*teams.columns, "league_pace + effect AS adjusted_pace")
 
 
 def _pairings(team_box_scores: DataFrame, game_seasons: DataFrame) -> DataFrame:
@@ -65,36 +51,16 @@ def _pairings(team_box_scores: DataFrame, game_seasons: DataFrame) -> DataFrame:
     return met.groupBy(*TEAM_SEASON, "opponent_id").agg(F.count("*").alias("games"), F.sum("pace").alias("pace_sum"))
 
 
-def _solve_per_task(pairings: DataFrame) -> DataFrame:
-    seasons = pairings.select(*TEAM_SEASON, "opponent_id", "games", "excess").groupBy("season")
-    return seasons.applyInPandas(_solve_season, "team_id bigint, season string, effect double")
-
-
-def _solve_season(pairings: pd.DataFrame) -> pd.DataFrame:
-    team_ids, team = np.unique(pairings["team_id"], return_inverse=True)
-    opponent = np.searchsorted(team_ids, pairings["opponent_id"])
-    games = pairings["games"].to_numpy(float)
-    weight = np.bincount(team, games) + PRIOR_GAMES
-    residual = np.bincount(team, pairings["excess"])
-    effect, direction, previous = np.zeros_like(weight), np.zeros_like(weight), np.inf
-    for _ in range(MAX_STEPS):
-        if _converged(np.abs(residual).max(), np.abs(effect).max()):
-            return pd.DataFrame({"team_id": team_ids, "season": pairings["season"].iloc[0], "effect": effect})
-        energy = residual @ (residual / weight)
-        direction = residual / weight + energy / previous * direction
-        image = weight * direction + np.bincount(team, games * direction[opponent])
-        stride = energy / (direction @ image)
-        effect, residual, previous = effect + stride * direction, residual - stride * image, energy
-    raise ArithmeticError(f"The pace effects did not converge in {MAX_STEPS} steps")
-
-
-def _solve_on_cluster(pairings: DataFrame) -> DataFrame:
-    """The same method in the form of Chronopoulos and Gear: one join and one sum over all teams per step."""
-    teams = pairings.groupBy(*TEAM_SEASON).agg(
-        (F.sum("games") + PRIOR_GAMES).alias("weight"), F.sum("excess").alias("residual")
+def _with_effects(teams: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Conjugate gradients in the form of Chronopoulos and Gear, which needs one sum over all teams per step."""
+    state = teams.withColumns(
+        {
+            "weight": F.col("games") + PRIOR_GAMES,
+            "residual": F.expr("games * (raw_pace - league_pace)"),
+            **dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)),
+        }
     )
-    state = teams.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)))
-    previous, stride = np.inf, 1.0
+    previous, stride = math.inf, 1.0
     for _ in range(MAX_STEPS):
         state = materialize(_with_pull(state, pairings))
         energy, curvature, worst, largest = state.selectExpr(
@@ -103,8 +69,8 @@ def _solve_on_cluster(pairings: DataFrame) -> DataFrame:
             "max(abs(residual))",
             "max(abs(effect))",
         ).first()
-        if _converged(worst, largest):
-            return state.select(*TEAM_SEASON, "effect")
+        if worst is None or worst / PRIOR_GAMES <= TOLERANCE * max(1.0, largest):
+            return state
         momentum = energy / previous
         previous, stride = energy, energy / (curvature - momentum * energy / stride)
         direction = F.expr("residual / weight") + momentum * F.col("direction")
@@ -120,7 +86,3 @@ def _with_pull(state: DataFrame, pairings: DataFrame) -> DataFrame:
     met = pairings.join(scaled, ["opponent_id", "season"])
     opposed = met.groupBy(*TEAM_SEASON).agg(F.expr("sum(games * scaled) AS opposed"))
     return state.join(opposed, TEAM_SEASON).selectExpr(*state.columns, "residual + opposed AS pull")
-
-
-def _converged(worst_residual: float, largest_effect: float) -> bool:
-    return worst_residual / PRIOR_GAMES <= TOLERANCE * max(1.0, largest_effect)

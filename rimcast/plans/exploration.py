@@ -76,15 +76,10 @@ def player_archetypes(spark: SparkSession, data_dir: str, settings: Settings = D
     return archetypes(standardized, z_names(settings.model.features), groups, settings.model.seed)
 
 
-def similar_players(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, matches: int = 5, reach: float = 0.5
-) -> DataFrame:
-    """Find the past player-seasons most like each player of the season to predict, and whether they were selected.
-
-    A ``reach`` of 1 makes the search exact; the default skips boxes that seldom hold a better match.
-    """
+def similar_players(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, matches: int = 5) -> DataFrame:
+    """Find the past player-seasons most like each player of the season to predict, and whether they were selected."""
     standardized, model = League(spark, data_dir, settings).standardized, settings.model
-    return comparisons.look_alikes(standardized, z_names(model.features), model.target_season, matches, reach)
+    return comparisons.look_alikes(standardized, z_names(model.features), model.target_season, matches)
 
 
 def _target_season(spark: SparkSession, data_dir: str, settings: Settings) -> League:

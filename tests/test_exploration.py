@@ -113,7 +113,7 @@ def test_every_archetype_occurs_even_among_mostly_identical_players(spark, place
     assert [typed[player] for player in range(300)] == sorted(typed.values())
 
 
-def test_similar_players_are_nearly_the_nearest(spark, data_dir, points):
+def test_similar_players_are_the_nearest(spark, data_dir, points):
     found = exploration.similar_players(spark, data_dir).toPandas().sort_values("place")
     current, past = points[points.season == TARGET].set_index("player_id"), points[points.season != TARGET]
     assert found.groupby("player_id").size().to_dict() == dict.fromkeys(current.index, 5)
@@ -126,4 +126,4 @@ def test_similar_players_are_nearly_the_nearest(spark, data_dir, points):
         assert np.allclose(matches.distance, distances[places]) and matches.distance.is_monotonic_increasing
         assert list(matches.match_selected) == list(past.selected.iloc[places])
         good += np.sum(distances[places] <= np.sort(distances[owners != player])[4])
-    assert good >= 0.9 * len(found)
+    assert good == len(found)

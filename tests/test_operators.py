@@ -164,8 +164,18 @@ def test_nearest_neighbours_are_exact(spark, cloud):
     assert_same_rows(rows_of(found, "id", "place", "match_id", "distance"), expected)
 
 
-@pytest.mark.parametrize("pairings_per_task", [10, 1000])
-def test_pace_effects_solve_their_system_in_one_task_or_on_the_cluster(spark, pairings_per_task):
+def test_neighbours_in_twelve_dimensions_are_exact_across_many_boxes(spark):
+    rng, axes = np.random.default_rng(4), [f"axis{number}" for number in range(12)]
+    points = rng.normal(size=(1500, 3)) @ rng.normal(size=(3, 12)) + 0.3 * rng.normal(size=(1500, 12))
+    rows = [(key, *point) for key, point in enumerate(points)]
+    table = frame(spark, {"id": "bigint"} | dict.fromkeys(axes, "double"), rows)
+    found = nearest_neighbours(table.where("id < 200"), table.where("id >= 200"), Space(axes, "id"), 5, box_rows=16)
+    nearest = 200 + np.linalg.norm(points[:200, None] - points[200:], axis=2).argsort(axis=1)[:, :5]
+    expected = [(key, place, int(match)) for key in range(200) for place, match in enumerate(nearest[key], 1)]
+    assert_same_rows(rows_of(found, "id", "place", "match_id"), expected)
+
+
+def test_pace_effects_solve_their_system(spark):
     rng = random.Random(6)
     pairs = [[0, rng.randrange(1, 7)] if number % 3 else rng.sample(range(7), 2) for number in range(90)]
     games = [(str(number), "busy", pair) for number, pair in enumerate(pairs)]
@@ -175,5 +185,5 @@ def test_pace_effects_solve_their_system_in_one_task_or_on_the_cluster(spark, pa
     boxes = frame(spark, schemas.TEAM_BOX_SCORES, [(game, team, value) for game, team, _, value in sides] + ignored)
     seasons = [(game.zfill(10), season) for game, season, _ in [*games, ("92", "busy", []), ("93", "busy", [])]]
     game_seasons = frame(spark, {"game_id": "string", "season": "string"}, seasons)
-    adjusted = pace.adjusted_pace(boxes, game_seasons, pairings_per_task)
+    adjusted = pace.adjusted_pace(boxes, game_seasons)
     assert_same_rows(rows_of(adjusted), solve_pace(sides))
