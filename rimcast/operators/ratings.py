@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.functions.numbers import all_finite, finite
-from rimcast.operators.relational import derive, join_keeping_left
+from rimcast.operators.relational import derive, join_apart, join_keeping_left
 from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import PLAYER_SEASON, TEAM_COUNTS, TEAM_SEASON
 
@@ -107,7 +107,7 @@ def team_context(teams: DataFrame) -> DataFrame:
 def qualified_players(player_totals: DataFrame, player_rates: DataFrame, teams: DataFrame) -> DataFrame:
     """The player-seasons with minutes, box scores and a known team, with the columns of all three tables."""
     players = join_keeping_left(player_totals.where(finite("mins") > 0), player_rates, PLAYER_SEASON)
-    return players.join(teams, TEAM_SEASON)
+    return join_apart(players, teams, TEAM_SEASON)
 
 
 def rating_terms(player_totals: DataFrame, player_rates: DataFrame, context: DataFrame) -> DataFrame:

@@ -50,10 +50,18 @@ def join_keeping_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right.drop(*shared), list(keys))
 
 
+def join_apart(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join whose hot keys Spark can split, whatever is done with the same keys before or after it.
+
+    Spark splits only a join that has its shuffle to itself. Joining on the packed keys ensures that.
+    """
+    packed = others.dropna(subset=keys).withColumn("_keys", F.struct(*keys)).drop(*keys)
+    return rows.join(packed, F.struct(*keys) == F.col("_keys")).drop("_keys")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean that tells whether ``others`` holds a row's key. No row is added or lost."""
-    # Spark splits a hot key only in a join that shares its shuffle with no aggregate before or after
-    # it. Joining on the packed keys ensures that.
+    # The keys are packed for the same reason as in join_apart.
     found = others.select(*keys).dropna().distinct().select(F.struct(*keys).alias(flag))
     return rows.join(found, F.struct(*keys) == F.col(flag), "left").withColumn(flag, F.isnotnull(flag))
 

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -79,6 +80,29 @@ def csv_lines(folder):
     return parts[0][0], [line for part in parts for line in part[1:]]
 
 
+@contextmanager
+def task_metrics(spark, event_log):
+    """Yield a mapping that, after the block, holds the metrics of its tasks by stage."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    start, by_stage = Path(event_log.name).stat().st_size, defaultdict(list)
+    yield by_stage
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    with open(event_log.name, "rb") as events:
+        events.seek(start)
+        for event in (json.loads(line) for line in events if line.startswith(b'{"Event":"SparkListenerTaskEnd"')):
+            if event["Task End Reason"]["Reason"] == "Success":
+                by_stage[event["Stage ID"]].append(event["Task Metrics"])
+
+
+def records_read(metrics_by_stage):
+    """How many rows the tasks read from files, checkpoints included."""
+    return sum(task["Input Metrics"]["Records Read"] for tasks in metrics_by_stage.values() for task in tasks)
+
+
+def data_files(folder):
+    return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
+
+
 def solve_pace(sides):
     """Opponent-adjusted pace by a dense solve, from (game, team, season, pace) rows with two per game."""
     seasons = defaultdict(lambda: defaultdict(list))

@@ -1,7 +1,4 @@
-"""With one key on a third of the box scores, no task may read much more than its share of any large shuffle."""
-
-import json
-from collections import defaultdict
+"""With one key on a third of the rows, no task may read much more than its share of any large shuffle."""
 
 import pytest
 
@@ -9,7 +6,9 @@ from rimcast import runtime, schemas
 from rimcast.operators import box_scores, rates
 from rimcast.operators.relational import flag_matches
 from rimcast.operators.running import running_means
+from rimcast.plans import ratings, reports
 from rimcast.streaming.jobs import rate_averager
+from tests.support import task_metrics
 
 ROWS = 120_000
 LARGEST_SHARE = 0.2
@@ -19,6 +18,7 @@ AT_SCALE = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
@@ -57,15 +57,45 @@ def skewed_tables(spark):
     return runtime.materialize(boxes), runtime.materialize(games)
 
 
+@pytest.fixture(scope="module")
+def hot_team_dir(spark, tmp_path_factory):
+    """A league of one season in which one team fields a third of the players."""
+    folder, teams = tmp_path_factory.mktemp("hot_team"), ROWS // 12
+    values = {
+        "row_ord": "team",
+        "game_id": "team",
+        "team_id": "team",
+        "player_id": "id",
+        "season": "'1999-00'",
+        "game_date": "'2000-01-01'",
+        "loaded_at": "'2000-01-01'",
+    }
+    for table in schemas.RATING_INPUTS:
+        size, team = (ROWS, "IF(id % 3 = 0, 0, id DIV 12)") if "player_id" in table.columns else (teams, "id")
+        columns = (
+            f"CAST({values.get(name, f'1 + 99 * rand({seed})')} AS {sql_type}) AS {name}"
+            for seed, (name, sql_type) in enumerate(table.columns.items())
+        )
+        rows = spark.range(size, numPartitions=16).selectExpr("id", f"{team} AS team").selectExpr(*columns)
+        rows.write.parquet(f"{folder}/{table.name}.parquet")
+    return str(folder)
+
+
+def assert_evenly_shuffled(metrics):
+    reads = [[task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks] for tasks in metrics.values()]
+    shares = [max(tasks) / sum(tasks) for tasks in reads if sum(tasks) >= ROWS / 4]
+    assert shares and max(shares) <= LARGEST_SHARE
+
+
 @pytest.mark.parametrize("work", WORK)
 def test_a_hot_key_is_spread_over_tasks(spark, at_scale, event_log, tmp_path, work):
-    start = event_log.tell()
-    WORK[work](*skewed_tables(spark), str(tmp_path))
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-
-    reads = defaultdict(list)
-    for event in (json.loads(line) for line in event_log if line.startswith(b'{"Event":"SparkListenerTaskEnd"')):
-        reads[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-    event_log.seek(start)
-    shares = [max(tasks) / sum(tasks) for tasks in reads.values() if sum(tasks) >= ROWS / 4]
-    assert shares and max(shares) <= LARGEST_SHARE
+    with task_metrics(spark, event_log) as metrics:
+        WORK[work](*skewed_tables(spark), str(tmp_path))
+    assert_evenly_shuffled(metrics)
+
+
+@pytest.mark.parametrize("job", [reports.team_win_shares, ratings.player_ratings], ids=lambda job: job.__name__)
+def test_a_hot_team_is_spread_over_the_tasks_of_a_whole_job(spark, at_scale, event_log, hot_team_dir, job):
+    with task_metrics(spark, event_log) as metrics:
+        job(spark, hot_team_dir).toArrow()
+    assert_evenly_shuffled(metrics)
