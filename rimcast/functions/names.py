@@ -1,7 +1,8 @@
 """Folding of Latin accents, so that names from different sources compare equal."""
 
+import json
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -18,6 +19,8 @@ _COMPOSED_LATIN = range(0x00C0, 0x212C)
 
 _MARKED_LATIN_LETTER = r"([\p{IsLatin}&&\p{L}])\p{M}++"
 
+ASCII_RUN_OR_CHARACTER = r"\p{ASCII}++|\P{ASCII}"
+
 
 def first_word(name: Column) -> Column:
     """The text before the first space, or all of it."""
@@ -31,16 +34,21 @@ def is_ascii(text: Column) -> Column:
 def fold_accents(name: Column) -> Column:
     """Spell Latin letters without their marks. Case, spacing, punctuation and other scripts stay."""
     unmarked = F.regexp_replace(name, _MARKED_LATIN_LETTER, "$1")
-    return F.when(is_ascii(name), name).otherwise(_respell(unmarked, _latin_spellings()))
+    return F.when(is_ascii(name), name).otherwise(respell(unmarked, _latin_spellings()))
 
 
-def _respell(text: Column, spellings: Mapping[str, str]) -> Column:
+def respell(text: Column, spellings: Mapping[str, str]) -> Column:
+    """Replace characters beyond ASCII by their spellings. Only the few with another length need a lookup."""
     single = {letter: spelling for letter, spelling in spellings.items() if len(spelling) == 1}
+    others = {letter: spelling for letter, spelling in spellings.items() if letter not in single}
+    lookup = F.from_json(F.lit(json.dumps(others)), "map<string, string>")
     text = F.translate(text, "".join(single), "".join(single.values()))
-    for letter, spelling in spellings.items():
-        if letter not in single:
-            text = F.replace(text, F.lit(letter), F.lit(spelling))
-    return text
+    return piecewise(text, ASCII_RUN_OR_CHARACTER, lambda piece: F.coalesce(F.try_element_at(lookup, piece), piece))
+
+
+def piecewise(text: Column, pattern: str, change: Callable[[Column], Column]) -> Column:
+    """Cut a text into the matches of a pattern that leaves nothing out, change each and join them again."""
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), change), "")
 
 
 @cache

@@ -1,13 +1,12 @@
 """Names in other scripts as ASCII, and a key on which their differing romanizations agree."""
 
-import re
 import unicodedata
+from functools import cache
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rimcast.functions.names import SPECIAL_LETTERS, is_ascii
+from rimcast.functions.names import ASCII_RUN_OR_CHARACTER, SPECIAL_LETTERS, is_ascii, piecewise, respell
 
 # Common English romanization of the Russian alphabet, then of Ukrainian and South Slavic letters.
 CYRILLIC = {
@@ -33,20 +32,30 @@ EQUIVALENT_SPELLINGS = {"x": "ks", "q": "k", "w": "v", "y": "i", "kh": "h", "zh"
 
 _SPELLINGS = SPECIAL_LETTERS | CYRILLIC | GREEK | PUNCTUATION
 
-# Scripts whose Unicode letter names start with the letter's sound ("BEN") instead of spelling it ("KA").
-_ALPHABETS = ("ARABIC", "ARMENIAN", "GEORGIAN", "HEBREW")
-_LETTER_NAME = re.compile(r"(\w+) .*?(?:LETTER|SYLLABLE|CHARACTER) (?:.*? )??(\w+)(?: WITH .*)?")
+# From the no-break space to the letterlike symbols, and the Latin ligatures and full-width forms.
+_SPELLED_CODES = (*range(0x00A0, 0x2150), *range(0xFB00, 0xFB07), *range(0xFF01, 0xFF5F))
+
+_MARKED_LETTER = r"([\p{IsLatin}\p{IsGreek}\p{IsCyrillic}])\p{M}++"
+_WORD_OR_GAP = r"\p{L}++|\P{L}++"
+_IN_CAPITALS = r"^\p{Lu}{2,}+\z"
 
 
 def romanized(name: Column) -> Column:
-    """A name in ASCII. Only names that are not ASCII yet are sent to Python.
+    """A name in ASCII. A word in capitals stays in capitals.
 
-    Scripts without a table here are spelled after their Unicode letter names. Characters that have no
-    such reading, as in Chinese, are written as ``[u+4e2d]``, so different names stay different.
+    Latin, Cyrillic and Greek letters are respelled. Any other character is written by its code, as in
+    ``[u+4e2d]``, rather than guessed at, so that different names stay different.
     """
-    # Marked non-deterministic so that a filter or join on the result does not send the names to Python twice.
-    respell = F.pandas_udf(_romanize_all, "string").asNondeterministic()
-    return F.coalesce(respell(F.when(~is_ascii(name), name)), name)
+
+    def spelled(word: Column) -> Column:
+        plain = respell(word, _spellings())
+        return F.when(word.rlike(_IN_CAPITALS), F.upper(plain)).otherwise(plain)
+
+    def escaped(piece: Column) -> Column:
+        return F.when(is_ascii(piece), piece).otherwise(F.format_string("[u+%x]", F.ascii(piece)))
+
+    words = piecewise(F.regexp_replace(name, _MARKED_LETTER, "$1"), _WORD_OR_GAP, spelled)
+    return F.when(is_ascii(name), name).otherwise(piecewise(words, ASCII_RUN_OR_CHARACTER, escaped))
 
 
 def loose_key(ascii_name: Column) -> Column:
@@ -57,24 +66,17 @@ def loose_key(ascii_name: Column) -> Column:
     return F.regexp_replace(key, "[^a-z0-9]++", "")
 
 
-def _romanize_all(names: pd.Series) -> pd.Series:
-    return names.map(lambda name: "".join(map(_spell, unicodedata.normalize("NFC", name))), na_action="ignore")
+@cache
+def _spellings() -> dict[str, str]:
+    """The tables, with the capitals and the accented and compatibility forms of their letters."""
+    spelled = {character: _spell(character) for character in [*_SPELLINGS, *map(chr, _SPELLED_CODES)]}
+    return {character: spelling for character, spelling in spelled.items() if spelling.isascii()}
 
 
 def _spell(character: str) -> str:
-    if character.isascii():
-        return character
-    if character in _SPELLINGS:
-        return _SPELLINGS[character]
-    if character != character.lower():
-        return "".join(map(_spell, character.lower())).capitalize()
-    parts = unicodedata.normalize("NFKD", character)
-    name = unicodedata.name(character, "")
-    if parts != character and "SYLLABLE" not in name:
-        return "".join(map(_spell, parts))
-    if unicodedata.category(character) in ("Mn", "Mc", "Me", "Cf", "Lm"):
-        return ""
-    if reading := _LETTER_NAME.fullmatch(name):
-        script, sound = reading.groups()
-        return (sound[0] if script in _ALPHABETS else sound).lower()
-    return f"[u+{ord(character):x}]"
+    if character.isascii() or character in _SPELLINGS:
+        return _SPELLINGS.get(character, character)
+    if character.lower() in _SPELLINGS:
+        return _SPELLINGS[character.lower()].capitalize()
+    parts = [part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part)]
+    return "".join(map(_spell, parts)) if parts and parts != [character] else character

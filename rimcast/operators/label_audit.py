@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.romanize import loose_key, romanized
 from rimcast.operators.labels import LABEL, with_name_keys, with_season_year
-from rimcast.operators.relational import derive, flag_matches, stack
+from rimcast.operators.relational import derive, evaluate_once, flag_matches, stack
 from rimcast.operators.spelling import similar_spellings
 from rimcast.runtime import broadcast_summary, materialize
 
@@ -42,11 +42,14 @@ def spelling_suggestions(
 
 def romanized_matches(selections: DataFrame, player_totals: DataFrame) -> DataFrame:
     """For each label that names no player, the players of its year whose romanized name sounds the same."""
+
+    def keyed(rows: DataFrame, column: str) -> DataFrame:
+        spelled = evaluate_once(rows, "ascii_name", romanized(F.col(column)))
+        return spelled.withColumn("match_key", loose_key(F.col("ascii_name")))
+
     players = _named_players(player_totals)
-    labels = _unknown_labels(selections, players).withColumn("match_key", loose_key(romanized(F.col("label_name"))))
-    spelled = players.withColumn("ascii_name", romanized(F.col("player_name")))
-    keyed = spelled.withColumn("match_key", loose_key(F.col("ascii_name")))
-    found = labels.where("match_key != ''").join(keyed, ["season_year", "match_key"])
+    labels = keyed(_unknown_labels(selections, players), "label_name").drop("ascii_name")
+    found = labels.where("match_key != ''").join(keyed(players, "player_name"), ["season_year", "match_key"])
     return found.select("label_name", "season_year", *_PLAYER, "ascii_name")
 
 

@@ -91,9 +91,11 @@ def test_names_in_other_scripts_become_ascii(check):
         "Жорик Щукин": "Zhorik Shchukin",
         "Ђорђе Ильин": "Djordje Ilin",
         "Νίκος Θάνου": "Nikos Thanou",
-        "ნინო": "nino",
-        "さとう": "satou",
-        "민수": "minsu",
+        "ЖОРИК ЩУКИН-Цой, Ж.": "ZHORIK SHCHUKIN-Tsoi, Zh.",
+        "Андреи\u0306 Perc\u030cic": "Andrei Percic",
+        "किरण": "[u+915][u+93f][u+930][u+923]",
+        "करुण": "[u+915][u+930][u+941][u+923]",
+        "😀 Jo": "[u+1f600] Jo",
         "Łukasz O’Perčić": "Lukasz O'Percic",
         "中": "[u+4e2d]",
         "Bo Lund": "Bo Lund",
