@@ -27,37 +27,55 @@ FETCH_ORDER = {"fetched_at": "timestamp_ntz", "payload_id": "bigint", "row_pos":
 # The order in which fetched rows landed.
 LANDING_ORDER = ["payload_id", "row_pos"]
 
-# Spark stops reading after the first JSON value. Inside this envelope, trailing text spoils the
-# parse or the closing mark, and a second value shows up as a second body.
-_ENVELOPE = """concat('{"bodies":[', body, '],"closed":true}')"""
-_BODY_TYPE = "struct<resultSets: array<struct<headers: array<string>, rowSet: array<array<string>>>>>"
-_ENVELOPE_FIELDS = f"bodies: array<{_BODY_TYPE}>, closed: boolean"
-
-# The typed parser is fast but cannot tell broken JSON from valid JSON of another shape. The variant
-# parser can, and is asked only about the few bodies on which the first one stumbles.
-_PARSE = f"""transform(
-    array(from_json({_ENVELOPE}, 'struct<{_ENVELOPE_FIELDS}, stumbled: string>',
-        map('columnNameOfCorruptRecord', 'stumbled', 'allowSingleQuotes', 'false'))),
-    typed -> IF(typed.stumbled IS NULL,
-        named_struct('bodies', typed.bodies, 'closed', typed.closed),
-        try_variant_get(try_parse_json({_ENVELOPE}), '$', 'struct<{_ENVELOPE_FIELDS}>')))[0]"""
+# Standard JSON only: no single quotes and no bare NaN or Infinity. A value of another shape sets "stumbled".
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'stumbled')"""
+
+# Spark stops reading after the first JSON value, so the body is listed before a seal: its own hash, which
+# no body can contain. Exactly one complete object leaves the seal in second place.
+_IS_ONE_OBJECT = f"""exists(array(sha1(body)), seal -> exists(
+    array(from_json(concat('[', body, ',{{"seal":"', seal, '"}}]'), 'array<struct<seal: string>>', {_STRICT})),
+    listed -> size(listed) = 2 AND get(listed, 0) IS NOT NULL AND get(listed, 1).seal = seal))"""
+
+_TABLE_FIELDS = "headers: array<string>, rowSet: array<array<string>>"
 
 
 def parse_payloads(payloads: DataFrame, tables_needed: int) -> DataFrame:
     """Add each response's ``tables``, or the ``reason`` why it is unusable. Works on streams too."""
-    found = "parsed.bodies[0].resultSets"
-    needed = f"slice({found}, 1, {tables_needed})"
-    reason = rf"""CASE
+    syntax = rf"""CASE
         WHEN body IS NULL OR NOT body RLIKE r'(?U)\S' THEN 'empty_body'
-        WHEN (parsed.closed AND size(parsed.bodies) = 1 AND parsed.bodies[0] IS NOT NULL) IS NOT TRUE
-            THEN 'bad_json'
-        WHEN {found} IS NULL OR size({found}) = 0 THEN 'no_tables'
-        WHEN size({found}) < {tables_needed} THEN 'too_few_tables'
-        WHEN exists({needed}, t -> t.headers IS NULL OR t.rowSet IS NULL OR exists(t.rowSet, r -> r IS NULL))
+        WHEN ({_IS_ONE_OBJECT}) IS NOT TRUE THEN 'bad_json'
+    END"""
+    shape = f"""CASE
+        WHEN found IS NULL OR size(found) = 0 THEN 'no_tables'
+        WHEN size(found) < {tables_needed} THEN 'too_few_tables'
+        WHEN exists(found, t -> t.headers IS NULL OR t.rowSet IS NULL OR exists(t.rowSet, r -> r IS NULL))
             THEN 'bad_table'
     END"""
-    parsed = evaluate_once(payloads, "parsed", F.expr(_PARSE))
-    return derive(parsed, {"reason": reason, "tables": f"IF(reason IS NULL, {needed}, NULL)"}).drop("parsed")
+    checked = evaluate_once(payloads, "bad_syntax", F.expr(syntax))
+    parsed = evaluate_once(checked, "found", F.expr(f"IF(bad_syntax IS NULL, {_tables('body', tables_needed)}, NULL)"))
+    judged = derive(parsed, {"reason": f"coalesce(bad_syntax, {shape})", "tables": "IF(reason IS NULL, found, NULL)"})
+    return judged.drop("bad_syntax", "found")
+
+
+def _tables(body: str, count: int) -> str:
+    """SQL for the first ``count`` tables of a valid JSON object, with null for one of another shape.
+
+    One typed parse reads nearly every body. Where it stumbles, the tables are typed one by one, so that an
+    odd table which is not needed spoils nothing.
+    """
+
+    def parsed(text: str, fields: str, result: str) -> str:
+        typed = f"from_json({text}, 'struct<{fields}, stumbled: string>', {_STRICT})"
+        return f"transform(array({typed}), parsed -> {result})[0]"
+
+    # An entry is listed as text whether it is an object or a string, but only an object has a path into it.
+    is_object = f"get_json_object({body}, concat('$.resultSets[', place, '].rowSet')) IS NOT NULL"
+    table = f"IF(parsed.stumbled IS NULL AND {is_object}, struct(parsed.headers, parsed.rowSet), NULL)"
+    entries = parsed(body, "resultSets: array<string>", f"slice(parsed.resultSets, 1, {count})")
+    one_by_one = f"transform({entries}, (entry, place) -> {parsed('entry', _TABLE_FIELDS, table)})"
+    at_once = f"IF(parsed.stumbled IS NULL, slice(parsed.resultSets, 1, {count}), {one_by_one})"
+    return parsed(body, f"resultSets: array<struct<{_TABLE_FIELDS}>>", at_once)
 
 
 def season_rows(
