@@ -17,6 +17,9 @@ _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|script{_NAME_ENDS}.*?(?:</script\s*+>|\z)
 _ANY_TAG = rf"</?[A-Za-z]{_ATTRIBUTES}>"
 _ENTITY_OR_TEXT = r"&(?:#0*[0-9]{1,8}+|#[xX]0*[0-9A-Fa-f]{1,8}+|[A-Za-z0-9]++);?|&|[^&]++"
 
+# Spark searches a map from its start, so the entities that pages really use come first.
+_NAMED_ENTITIES = dict.fromkeys(("nbsp;", "amp;", "quot;", "apos;", "lt;", "gt;")) | html5
+
 # Browsers read these numeric entities as Windows-1252 characters instead of control codes.
 _WINDOWS_CODES = bytes(range(0x80, 0xA0))
 
@@ -51,7 +54,7 @@ def plain_text(markup: Column) -> Column:
 
 
 def _decoded(piece: Column) -> Column:
-    named = F.from_json(F.lit(json.dumps(html5)), "map<string, string>")
+    named = F.from_json(F.lit(json.dumps(_NAMED_ENTITIES)), "map<string, string>")
     digits = F.regexp_extract(piece, "[0-9A-Fa-f]++", 0)
     code = F.when(piece.ilike("&#x%"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
     return (

@@ -11,7 +11,7 @@ from rimcast.operators import label_audit, labels
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import stack
 from rimcast.plans.league import League
-from rimcast.runtime import materialize, output_folder, run_together
+from rimcast.runtime import materialize, output_folder, run_together, spread
 from rimcast.settings import DEFAULTS, Settings
 from rimcast.sources import pages
 from rimcast.sources.exports import write_csv
@@ -34,8 +34,8 @@ def selection_labels(
     folder = output_folder(spark, output_dir)
     saved = read_table(spark, data_dir, schemas.ROSTER_PAGES)
     aliases = League(spark, aliases_dir or data_dir).aliases
-    found = labels.canonical_selections(pages.selected_names(saved, settings.labels), aliases).distinct()
-    unusable = pages.unusable_pages(saved, settings.labels)
+    names, unusable = pages.names_and_rejects(spread(saved, "page_id"), settings.labels)
+    found = labels.canonical_selections(names, aliases).distinct()
     selections, _ = run_together(
         [partial(materialize, found), partial(StoredTable.write, unusable, f"{folder}/rejects/roster_pages.parquet")]
     )

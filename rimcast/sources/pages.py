@@ -20,8 +20,6 @@ NOT_PLAYERS = ("Reserves", "Team Totals")
 # The words that mark the list item about injuries.
 NOTE_MARKER = "Did not play"
 
-UNUSABLE = ("no_html", "too_few_tables")
-
 
 def with_status(pages: DataFrame, years: LabelYears) -> DataFrame:
     """Add each page's ``visible`` markup, its ``n_tables`` and its ``status``, which is ``ok`` if it is usable."""
@@ -36,10 +34,14 @@ def with_status(pages: DataFrame, years: LabelYears) -> DataFrame:
     return counted.withColumn("status", status)
 
 
-def unusable_pages(pages: DataFrame, years: LabelYears) -> DataFrame:
-    """The pages of label years that have to be fetched again, with the ``reason``."""
-    judged = with_status(pages.where(_is_label_year(years)), years)
-    return judged.where(F.col("status").isin(*UNUSABLE)).selectExpr(*pages.columns, "status AS reason")
+def names_and_rejects(pages: DataFrame, years: LabelYears) -> tuple[DataFrame, DataFrame]:
+    """From one pass: the ``selected_names``, and the pages to fetch again, with their ``reason``."""
+    judged, is_usable = with_status(pages.where(_is_label_year(years)), years), F.col("status") == "ok"
+    reject = F.when(~is_usable, F.struct(*pages.columns, F.col("status").alias("reason")))
+    mentions = F.inline_outer(F.when(is_usable, F.concat(_roster_cells(), _note_links())))
+    texts = _with_text(judged.withColumn("reject", reject).select("season_year", "reject", mentions))
+    found = materialize(texts.where(_is_player() | F.isnotnull("reject")).select("season_year", "raw_name", "reject"))
+    return found.where("reject IS NULL").drop("reject"), found.where("reject IS NOT NULL").select("reject.*")
 
 
 def roster_names(pages: DataFrame, years: LabelYears) -> DataFrame:
