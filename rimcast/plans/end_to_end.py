@@ -34,10 +34,11 @@ def full_run(
 
     Tables go to ``raw_data``, ``cleaned_data`` and ``final_data`` in the output folder; ``raw_data``
     then serves as a data folder for other jobs. A run in the same folder skips the stages that are
-    finished there, so use a new folder for new inputs or settings.
+    finished there, so use a new folder for new inputs. Another data folder or other settings are refused.
     Returns the training table's rows with the prediction for the held-out season.
     """
     run = FullRun(spark, data_dir, output_folder(spark, output_dir), settings)
+    folders.pin_settings(spark, f"{run.folder}/_finished", folders.full_address(spark, data_dir), settings)
     for stage in run.stages:
         finished = f"{run.folder}/_finished/{stage.__name__}"
         if folders.exists(spark, finished):

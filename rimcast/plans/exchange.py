@@ -27,9 +27,9 @@ _REJECT_COLUMNS = (*DELIVERY_ORDER, "kind", "reason", "line_text")
 def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Import the delivered CSV files by header name into one typed table per kind, and return them stacked.
 
-    Lines that cannot be imported go to ``rejects``.
+    The tables are stored under ``imported``. Lines that cannot be imported go to ``rejects`` there.
     """
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/imported"
     rows = _import(_delivered_lines(spark, data_dir))
 
     def store(table: schemas.Table) -> DataFrame:

@@ -16,8 +16,7 @@ def clean_game_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the list of games that count: one row per game before the all-star break, with full-length ids."""
-    tables.check_columns(spark, data_dir, schemas.GAME_LOGS, schemas.CLEANED_GAME_LOGS.columns)
-    logs = tables.read_table(spark, data_dir, schemas.GAME_LOGS)
+    logs = tables.read_table(spark, data_dir, schemas.GAME_LOGS, schemas.CLEANED_GAME_LOGS.columns)
     tables.fail_on([tables.null_keys(logs, schemas.GAME_LOGS)])
     path = tables.table_path(output_folder(spark, output_dir), schemas.CLEANED_GAME_LOGS)
     return StoredTable.write(games.clean_games(logs, settings.window), path)

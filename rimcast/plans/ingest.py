@@ -28,10 +28,10 @@ def season_ingest(
 ) -> DataFrame:
     """Split the season responses into game logs, player totals and team totals.
 
-    Each table is stored by season in place of an earlier one, and what cannot be used goes to
-    ``rejects``. Returns the three stored tables stacked, repeats included.
+    Each table is stored by season under ``ingested``, in place of an earlier one, and what cannot be used
+    goes to ``rejects`` there. Returns the three stored tables stacked, repeats included.
     """
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/ingested"
     rows = materialize(payloads.season_rows(read_table(spark, data_dir, schemas.SEASON_PAYLOADS), settings.seasons))
 
     def store(table: schemas.Table) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current as responses land.
 
-The data folder is only read. Each job keeps its tables in the output folder, starts them as copies of
-the data folder's when they do not exist yet, and can be run again at any time without harm.
+The data folder is only read. Each job keeps its tables under ``stored`` in the output folder, starts them as
+copies of the data folder's when they do not exist yet, and can be run again at any time without harm.
 """
 
 import logging
@@ -53,7 +53,7 @@ def box_score_load(
 ) -> DataFrame:
     """Add the games that the stored box scores lack from the landed responses, and return both tables."""
     league = League(spark, data_dir, settings)
-    store = BoxScoreStore.in_folder(spark, output_folder(spark, output_dir))
+    store = BoxScoreStore.in_folder(spark, _store_folder(spark, output_dir))
     store.start_from(league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES])
     store.load(league.games, league[schemas.BOX_PAYLOADS])
     return store.read().select(*BOX_ROW_COLUMNS)
@@ -64,7 +64,7 @@ def box_score_reload(
 ) -> DataFrame:
     """Rebuild both stored box-score tables from each game's newest response, discarding what they held."""
     league = League(spark, data_dir, settings)
-    store = BoxScoreStore.in_folder(spark, output_folder(spark, output_dir))
+    store = BoxScoreStore.in_folder(spark, _store_folder(spark, output_dir))
     store.load(league.games, league[schemas.BOX_PAYLOADS], reload=True)
     return store.read().select(*BOX_ROW_COLUMNS, "row_pos")
 
@@ -98,8 +98,12 @@ def box_score_corrections(spark: SparkSession, data_dir: str, output_dir: str |
     return report
 
 
+def _store_folder(spark: SparkSession, output_dir: str | None) -> str:
+    return f"{output_folder(spark, output_dir)}/stored"
+
+
 def _compact_table(spark: SparkSession, output_dir: str | None) -> PartitionedTable:
-    path = f"{output_folder(spark, output_dir)}/compact_player_box_scores.parquet"
+    path = f"{_store_folder(spark, output_dir)}/compact_player_box_scores.parquet"
     return PartitionedTable(spark, path, _COMPACT_COLUMNS)
 
 
@@ -111,7 +115,7 @@ def player_totals_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge fetched player totals into the stored ones, the newest fetch winning, and return the table."""
-    folder = output_folder(spark, output_dir)
+    folder = _store_folder(spark, output_dir)
     store = TotalsStore.in_folder(spark, folder, schemas.PLAYER_TOTALS)
     _take_in(League(spark, data_dir, settings), store, folder)
     return store.table.read().selectExpr(*schemas.PLAYER_TOTALS.columns, "outcome", "payload_id")
@@ -121,7 +125,7 @@ def game_log_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the fetched game-log rows that the stored log lacks, in landing order, and return the log."""
-    folder = output_folder(spark, output_dir)
+    folder = _store_folder(spark, output_dir)
     store = GameLogStore.in_folder(spark, folder)
     _take_in(League(spark, data_dir, settings), store, folder)
     return store.table.read()

@@ -1,17 +1,35 @@
 """The few file-system calls that Spark's readers and writers do not cover, on any Hadoop file system."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FolderInUse(ValueError):
+    """An output folder holds another job's table, or the results of other settings."""
+
+
+class Layout(NamedTuple):
+    """The columns inside a Parquet table's files, and those that its subfolders are named by."""
+
+    in_files: frozenset[str]
+    in_folders: tuple[str, ...] = ()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    file_system, path = _resolve(spark, location)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
 def full_address(spark: SparkSession, location: str) -> str:
     """The location with its scheme and absolute path, which means the same on every executor."""
     file_system, path = _resolve(spark, location)
@@ -32,12 +50,53 @@ def publish(spark: SparkSession, draft: str, location: str) -> None:
 
 @contextmanager
 def drafting(spark: SparkSession, location: str) -> Iterator[str]:
-    """Yield a path beside ``location`` to write to, and publish it only if the writing succeeds."""
-    draft = f"{location.rstrip('/')}.draft-{uuid.uuid4().hex}"
+    """Yield a path beside ``location`` to write to, and publish it only if the writing succeeds.
+
+    Nothing is deleted: what lay at ``location`` before is kept in the folder ``_replaced`` beside it.
+    """
+    parent, name = posixpath.split(location.rstrip("/"))
+    version = uuid.uuid4().hex
+    draft, earlier = posixpath.join(parent, f"{name}.draft-{version}"), posixpath.join(parent, "_replaced")
     yield draft
+    if exists(spark, location):
+        make_folder(spark, earlier)
+        publish(spark, location, f"{earlier}/{name}.{version}")
     publish(spark, draft, location)
 
 
+def pin_settings(spark: SparkSession, folder: str, *settings: object) -> None:
+    """Record what a folder's lasting results depend on, or fail if other settings are on record there."""
+    location, wanted = f"{folder}/_settings.txt", "".join(f"{part!r}\n" for part in settings)
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        with drafting(spark, location) as draft, closing(file_system.create(_resolve(spark, draft)[1])) as file:
+            file.write(wanted.encode())
+    with closing(file_system.open(path)) as file:
+        if (recorded := file.readAllBytes().decode()) != wanted:
+            raise FolderInUse(f"Use a new output folder: {folder} was made with other settings:\n{recorded}")
+
+
+def parquet_layout(spark: SparkSession, location: str) -> Layout | None:
+    """A table's layout, going by the footer of one of its files, or None if it has no files."""
+    file_system, root = _resolve(spark, location)
+    parquet, configuration = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+
+    def layouts(path, in_folders: tuple[str, ...]) -> Iterator[Layout]:
+        for entry in file_system.listStatus(path):
+            column, equals, _ = entry.getPath().getName().partition("=")
+            if column.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                yield from layouts(entry.getPath(), (*in_folders, column) if equals else in_folders)
+            else:
+                file = parquet.util.HadoopInputFile.fromStatus(entry, configuration)
+                with closing(parquet.ParquetFileReader.open(file)) as reader:
+                    fields = reader.getFileMetaData().getSchema().getFields()
+                yield Layout(frozenset(field.getName().lower() for field in fields.toArray()), in_folders)
+
+    return next(layouts(root, ()), None) if file_system.exists(root) else None
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,12 +1,13 @@
 """Parquet tables that jobs keep between runs.
 
 Spark publishes a write only after all its tasks have succeeded, so a lost executor never leaves half
-a result. Plain Parquet has no transactions, though: give each table one writer at a time.
+a result. Plain Parquet has no transactions, though: give each table one writer at a time. A table
+neither reads nor changes a folder whose columns or partitions are not its own.
 """
 
 from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ class StoredTable:
         return table.read()
 
     def exists(self) -> bool:
+        self._refuse_foreign_files()
         return folders.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -44,16 +46,26 @@ class StoredTable:
         return self.spark.read.schema(ddl(self.columns)).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        """Write a new version beside the table and swap it in, so that a failure leaves the old one in place."""
+        self._refuse_foreign_files()
+        with folders.drafting(self.spark, self.path) as draft:
+            self._writer(rows).parquet(draft)
 
     def append(self, rows: DataFrame) -> None:
+        self._refuse_foreign_files()
         self._writer(rows).parquet(self.path, mode="append")
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, whole or not at all. A table that exists is left alone."""
         if not self.exists():
-            with folders.drafting(self.spark, self.path) as draft:
-                replace(self, path=draft).append(rows)
+            self.overwrite(rows)
+
+    def _layout(self) -> folders.Layout:
+        return folders.Layout(frozenset(self.columns))
+
+    def _refuse_foreign_files(self) -> None:
+        if (found := folders.parquet_layout(self.spark, self.path)) not in (None, self._layout()):
+            raise folders.FolderInUse(f"{self.path} holds another table: {found} instead of {self._layout()}")
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0).where(F.lit(False)))
@@ -130,6 +142,9 @@ class PartitionedTable(StoredTable):
             surviving = self.partitions_of(kept.where(is_among(self.by, only_losing)))
             self.replace_partitions(stack([kept, rows]), emptied=only_losing - set(surviving))
 
+    def _layout(self) -> folders.Layout:
+        return folders.Layout(frozenset(self.columns) - {self.by}, (self.by,))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         named = self._conform(rows).withColumn(self.by, F.expr(f"IF({self.by} = '', '{_EMPTY_VALUE}', {self.by})"))
         # Rebalancing gives a small partition one file and cuts a large one into as many as it needs.

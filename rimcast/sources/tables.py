@@ -1,12 +1,13 @@
 """Input tables: one Parquet file or folder per table, named ``<table>.parquet``, in a data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.operators.relational import stack
 from rimcast.schemas import Table, ddl
+from rimcast.sources import folders
 
 
 class InvalidInput(ValueError):
@@ -17,17 +18,22 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema. Other columns in its files are ignored."""
-    return spark.read.schema(ddl(table.columns)).parquet(table_path(data_dir, table))
+def read_table(spark: SparkSession, data_dir: str, table: Table, columns: Iterable[str] | None = None) -> DataFrame:
+    """Read a data folder's table: all its declared columns, or the named ones."""
+    declared = {name: table.columns[name] for name in columns or table.columns}
+    return read_parquet(spark, table_path(data_dir, table), declared)
 
 
-def check_columns(spark: SparkSession, data_dir: str, table: Table, needed: Iterable[str]) -> None:
-    """Fail if the stored table lacks a column, which a declared schema would silently read as null."""
-    stored = {name.lower() for name in spark.read.parquet(table_path(data_dir, table)).columns}
-    missing = [name for name in needed if name not in stored]
-    if missing:
-        raise InvalidInput(f"{table.name} lacks the columns {', '.join(missing)}")
+def read_parquet(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """Read exactly the declared columns. Fails if the files lack one, which Spark would silently read as null."""
+    if layout := folders.parquet_layout(spark, path):
+        require_columns(path.removesuffix(".parquet"), columns, {*layout.in_files, *layout.in_folders})
+    return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
+
+
+def require_columns(source: str, needed: Iterable[str], present: Collection[str]) -> None:
+    if missing := [name for name in needed if name not in present]:
+        raise InvalidInput(f"{source} lacks the columns {', '.join(missing)}")
 
 
 def null_keys(rows: DataFrame, table: Table) -> DataFrame:

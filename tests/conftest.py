@@ -60,13 +60,20 @@ def only_plans_that_scale(event_log):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+def samples_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir(request, samples_dir):
+    return os.path.join(samples_dir, request.config.getoption("--scale"))
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(samples_dir):
+    return os.path.join(samples_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from rimcast.plans.end_to_end import FullRun, full_run
 from rimcast.plans.league import League
 from rimcast.settings import GameWindow, ModelSettings, SeasonRange, Settings
 from rimcast.sources import exports
+from rimcast.sources.folders import FolderInUse
 from tests.support import assert_matches_sql, assert_same_rows, csv_lines, rows_of
 
 QUICK = Settings(model=ModelSettings(trees=10, max_depth=8))
@@ -37,6 +38,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
     assert written and written < set(tmp_path.rglob("part-*"))
     assert_matches_sql(resumed.drop("predicted"), awkward_dir, end_to_end_sql.LABELLED_RATINGS_FROM_RESPONSES)
     assert_same_rows(rows_of(resumed), rows_of(full_run(spark, awkward_dir, settings=QUICK)))
+    with pytest.raises(FolderInUse, match="trees=10"):
+        full_run(spark, awkward_dir, str(tmp_path))
     rejects = {path.stem: spark.read.parquet(str(path)).count() for path in tmp_path.glob("*/rejects/*")}
     assert set(rejects) == {"season_payloads", "box_payloads", "roster_pages"} and all(rejects.values())
 

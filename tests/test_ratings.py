@@ -117,8 +117,17 @@ def test_null_and_repeated_keys_stop_the_ratings_before_anything_is_written(spar
     assert not (tmp_path / "out").exists()
 
 
-def test_a_missing_column_stops_the_cleaning(spark, tmp_path):
-    path = f"{write_tables(tmp_path, example())}/{schemas.GAME_LOGS.name}.parquet"
-    pq.write_table(pq.read_table(path).drop_columns("game_date"), path)
-    with pytest.raises(InvalidInput, match="game_logs lacks the columns game_date"):
-        games.clean_game_logs(spark, str(tmp_path))
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (games.clean_game_logs, schemas.GAME_LOGS, "game_date"),
+        (ratings.player_ratings, schemas.PLAYER_TOTALS, "stl"),
+        (features.feature_table, schemas.PLAYER_BOX_SCORES, "pie"),
+    ],
+)
+def test_a_missing_column_stops_a_job_before_it_writes(spark, tmp_path, job, table, column):
+    path = f"{write_tables(tmp_path, example())}/{table.name}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(InvalidInput, match=f"{table.name} lacks the columns {column}"):
+        job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()

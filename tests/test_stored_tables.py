@@ -1,25 +1,31 @@
 """Stored tables and their loaders: repeats, stops and reruns."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from rimcast import schemas
-from rimcast.plans import ingest, maintenance, maintenance_sql
+from rimcast.plans import exchange, exchange_sql, ingest, ingest_sql, maintenance, maintenance_sql
 from rimcast.settings import SeasonRange
+from rimcast.sources.folders import FolderInUse
 from rimcast.sources.loaders import BoxScoreStore, GameLogStore, Quarantine, load_seasons
-from rimcast.sources.stored import PartitionedTable
+from rimcast.sources.stored import PartitionedTable, StoredTable
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, frame, response, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    response,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 COLUMNS = {"id": "int", "season": "string", "value": "string"}
 
 
-def data_files(folder):
-    return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
-
-
 def box_payload(payload_id, game, players, hour=0):
     tables = (["TEAM_ID", "PLAYER_ID"], [[1, player] for player in players]), (["TEAM_ID"], [[1]])
     return payload_id, str(game), datetime(2023, 7, 10, hour), response(*tables)
@@ -53,6 +59,39 @@ def test_a_missing_table_is_empty_and_an_existing_one_is_not_started_again(spark
     assert rows_of(table.read(), "id", "season") == [(1, "007"), (2, "007"), (3, ""), (4, None), (5, "x/y %")]
 
 
+def test_a_folder_with_other_columns_or_partitions_is_neither_read_nor_changed(spark, table):
+    before, rows = data_files(table.path), frame(spark, COLUMNS, [(9, "new", "z")])
+    for foreign in (StoredTable(spark, table.path, COLUMNS), PartitionedTable(spark, table.path, COLUMNS | {"n": "int"})):
+        for use in (lambda _: foreign.read(), foreign.start_from, foreign.append, foreign.overwrite):
+            with pytest.raises(FolderInUse):
+                use(rows)
+    assert data_files(table.path) == before
+
+
+def test_an_overwrite_that_fails_keeps_the_table_and_one_that_succeeds_sets_it_aside(spark, table, tmp_path):
+    before = data_files(table.path)
+    with pytest.raises(PySparkException, match="disk full"):
+        table.overwrite(table.read().selectExpr("id", "season", "IF(id = 5, raise_error('disk full'), 'z') AS value"))
+    assert data_files(table.path) == before
+    table.overwrite(table.read().where("id = 1"))
+    assert rows_of(table.read()) == [(1, "007", "a")]
+    assert [data_files(earlier) for earlier in (tmp_path / "_replaced").iterdir()] == [before]
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["stores first", "imports first"])
+def test_jobs_that_share_an_output_folder_leave_each_other_alone(spark, awkward_dir, tmp_path, step):
+    expected = [
+        (maintenance.player_totals_upsert, maintenance_sql.PLAYER_TOTALS_UPSERT),
+        (maintenance.game_log_append, maintenance_sql.GAME_LOG_APPEND),
+        (maintenance.box_score_load, maintenance_sql.BOX_SCORE_LOAD),
+        (ingest.season_ingest, ingest_sql.SEASON_INGEST),
+        (exchange.csv_import, exchange_sql.CSV_IMPORT),
+    ]
+    results = [(job(spark, awkward_dir, str(tmp_path)), query) for job, query in expected[::step]]
+    for stored, query in results:
+        assert_matches_sql(stored, awkward_dir, query)
+
+
 def test_an_upsert_rewrites_only_its_partitions(spark, table):
     before = data_files(table.path)
     table.upsert(frame(spark, COLUMNS, [(2, "007", None), (6, "new", "f")]), ["id"])
@@ -119,7 +158,7 @@ def test_corrections_change_just_what_they_report(spark, awkward_dir, tmp_path):
     def stored():
         return {row[:2]: row[2] for row in rows_of(spark.read.parquet(str(path)), "game_id", "player_id", "pie")}
 
-    path = tmp_path / "compact_player_box_scores.parquet"
+    path = tmp_path / "stored" / "compact_player_box_scores.parquet"
     maintenance.box_score_compaction(spark, awkward_dir, str(tmp_path))
     expected = stored()
     for change in maintenance.box_score_corrections(spark, awkward_dir, str(tmp_path)).collect():
