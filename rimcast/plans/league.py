@@ -60,6 +60,13 @@ class League:
         """The season of every logged game. As a checkpoint, it lets Spark split a hot game in a join."""
         return materialize(games.game_seasons(self[schemas.GAME_LOGS]))
 
+    @cached_property
+    def filed_games(self) -> DataFrame:
+        """The games that count, each with the season of its first log row, under which its box scores are stored."""
+        if self.settings.window.both_teams:
+            return self.game_seasons.join(self.games, "game_id", "left_semi")
+        return self.games
+
     @cached_property
     def team_rates(self) -> DataFrame:
         return rates.team_rates(self[schemas.TEAM_BOX_SCORES], self.games)

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.operators import box_scores
-from rimcast.operators.games import clean_games
+from rimcast.operators.games import with_padded_ids
 from rimcast.operators.relational import stack
 from rimcast.plans.ingest import BOX_ROW_COLUMNS
 from rimcast.plans.league import League
 from rimcast.runtime import broadcast_keys, materialize, output_folder, run_together, spread
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
-from rimcast.sources import payloads
+from rimcast.sources import folders, payloads
 from rimcast.sources.cells import accepted
 from rimcast.sources.loaders import (
     Backlog,
@@ -54,8 +54,8 @@ def box_score_load(
     """Add the games that the stored box scores lack from the landed responses, and return both tables."""
     league = League(spark, data_dir, settings)
     store = BoxScoreStore.in_folder(spark, _store_folder(spark, output_dir))
-    store.start_from(league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES])
-    store.load(league.games, league[schemas.BOX_PAYLOADS])
+    store.start_from(league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES], league[schemas.GAME_LOGS])
+    store.load(league.filed_games, league[schemas.BOX_PAYLOADS])
     return store.read().select(*BOX_ROW_COLUMNS)
 
 
@@ -65,7 +65,7 @@ def box_score_reload(
     """Rebuild both stored box-score tables from each game's newest response, discarding what they held."""
     league = League(spark, data_dir, settings)
     store = BoxScoreStore.in_folder(spark, _store_folder(spark, output_dir))
-    store.load(league.games, league[schemas.BOX_PAYLOADS], reload=True)
+    store.load(league.filed_games, league[schemas.BOX_PAYLOADS], reload=True)
     return store.read().select(*BOX_ROW_COLUMNS, "row_pos")
 
 
@@ -142,15 +142,16 @@ def ratings_refresh(
 ) -> DataFrame:
     """Take newly landed responses into the stored inputs, and rate again only the seasons that they touch.
 
-    Returns all stored ratings beside their values before the refresh. A response counts as new until a
-    refresh that covered it has finished, so a stop at any point loses nothing.
+    Returns all stored ratings beside their values before the refresh. The job keeps inputs of its own, under
+    ``refresh``. A response counts as new until a refresh that covered it has finished, so a stop at any
+    point loses nothing, and without new responses no input is read.
     """
-    league, folder = League(spark, data_dir, settings), output_folder(spark, output_dir)
+    league, folder = League(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/refresh"
+    folders.pin_settings(spark, folder, settings.seasons, settings.window)
     stored = PartitionedTable(spark, f"{folder}/player_ratings.parquet", _RATING_COLUMNS)
     inputs = InputStores.in_folder(spark, folder)
     feeds = (schemas.SEASON_PAYLOADS, schemas.BOX_PAYLOADS)
     backlogs = [Backlog.of(league[feed], table_path(f"{folder}/refreshed", feed)) for feed in feeds]
-    season_backlog, box_backlog = backlogs
 
     def ratings_so_far() -> DataFrame:
         if not stored.exists():
@@ -158,24 +159,37 @@ def ratings_refresh(
         old = stored.read().selectExpr(*PLAYER_SEASON, "per AS old_per", "ws AS old_ws", "false AS is_new")
         return materialize(old)
 
-    before, updated = run_together([ratings_so_far, partial(_update_inputs, league, inputs, season_backlog)])
-    # The seasons are read off the stored rows that stem from new responses, whichever run wrote them.
-    touched = [season_backlog.among(store.table.read()) for store in inputs.season_stores]
-    touched.append(updated.games.join(box_backlog.among(inputs.boxes.read()).select("game_id").distinct(), "game_id"))
-    if seasons := set(stored.partitions_of(stack(rows.select("season") for rows in touched))):
-        fresh = updated.limited_to(seasons).rated(*PLAYER_SEASON)
+    before, seasons = run_together([ratings_so_far, partial(_update_inputs, league, inputs, *backlogs)])
+    if seasons:
+        touched = replace(league, given=inputs.read()).limited_to(seasons)
+        touched = replace(touched, given=inputs.read(box_seasons=stored.partitions_of(touched.filed_games)))
+        fresh = touched.rated(*PLAYER_SEASON)
         stored.replace_partitions(fresh, emptied=seasons - set(stored.partitions_of(fresh)))
     log.info("Rated %d seasons anew", len(seasons))
     run_together(backlog.mark_handled for backlog in backlogs)
     return stored.read().join(before, PLAYER_SEASON, "left").fillna({"is_new": True})
 
 
-def _update_inputs(league: League, inputs: InputStores, season_backlog: Backlog) -> League:
-    """Take the league's responses into the stored inputs, and return the league that those then make up."""
-    inputs.start_from({table.name: league[table] for table in schemas.RATING_INPUTS})
-    responses = season_backlog.among(league[schemas.SEASON_PAYLOADS])
-    load_seasons(responses, league.settings.seasons, inputs.season_stores, inputs.quarantine)
-    games = materialize(clean_games(inputs.logs.table.read(), league.settings.window))
-    # All game responses are offered, as an earlier one may belong to a game that has only now been logged.
-    inputs.boxes.load(games, league[schemas.BOX_PAYLOADS])
-    return replace(league, given=inputs.read() | {schemas.CLEANED_GAME_LOGS.name: games})
+def _update_inputs(league: League, inputs: InputStores, season_backlog: Backlog, box_backlog: Backlog) -> set[str]:
+    """Take the new responses into the stored inputs, and return the seasons that they touch.
+
+    Those are read off the stored rows that stem from the responses, whichever run wrote them.
+    """
+    inputs.start_from({table.name: league[table] for table in schemas.RATING_INPUTS}, league.settings.window)
+    touched, n_logged, game_responses = [], 0, box_backlog.among(league[schemas.BOX_PAYLOADS])
+    if season_backlog.extent.size:
+        responses = season_backlog.among(league[schemas.SEASON_PAYLOADS])
+        load_seasons(responses, league.settings.seasons, inputs.season_stores, inputs.quarantine)
+        touched += [season_backlog.among(store.table.read()) for store in inputs.season_stores]
+        logged = materialize(season_backlog.among(inputs.logs.table.read()).select("game_id").distinct())
+        if n_logged := logged.count():
+            inputs.list_games(broadcast_keys(logged, n_logged), league.settings.window)
+            # An earlier response may belong to a game that has only now been logged.
+            concerned = logged.union(with_padded_ids(game_responses).select("game_id"))
+            game_responses = with_padded_ids(league[schemas.BOX_PAYLOADS]).join(concerned, "game_id", "left_semi")
+    if n_logged or box_backlog.extent.size:
+        updated = replace(league, given=inputs.read())
+        inputs.boxes.load(updated.filed_games, game_responses)
+        loaded = box_backlog.among(inputs.boxes.read()).select("game_id").distinct()
+        touched.append(updated.games.join(loaded, "game_id"))
+    return set(inputs.games.partitions_of(stack(rows.select("season") for rows in touched))) if touched else set()

@@ -11,6 +11,7 @@ from rimcast.plans.ingest import BOX_ROW_COLUMNS
 from rimcast.plans.league import League
 from rimcast.runtime import output_folder
 from rimcast.settings import DEFAULTS, Settings
+from rimcast.sources import folders
 from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore
 from rimcast.streaming import jobs
 from rimcast.streaming.replay import Replay
@@ -20,10 +21,10 @@ def checkpointed_box_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load box scores batch by batch as their responses land, so that a stop loses and repeats nothing."""
-    league, folder = League(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/box_load"
+    league, folder = League(spark, data_dir, settings), _job_folder(spark, output_dir, "box_load", settings.window)
     store = BoxScoreStore.in_folder(spark, folder)
     loaded = _replay(league, schemas.BOX_PAYLOADS, "payload_id", folder).through(
-        lambda responses: jobs.box_score_loader(responses, league.games, store), strict_order=True
+        lambda responses: jobs.box_score_loader(responses, league.filed_games, store), strict_order=True
     )
     return loaded.select(*BOX_ROW_COLUMNS, "row_pos")
 
@@ -32,9 +33,10 @@ def stream_clean_game_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the list of games that count current while log rows arrive in any order."""
-    folder = f"{output_folder(spark, output_dir)}/game_cleaning"
-    return _replay(League(spark, data_dir), schemas.GAME_LOGS, "row_ord", folder).through(
-        lambda logs: jobs.game_cleaner(logs, settings.window, f"{folder}/cleaned_game_logs.parquet")
+    window, buckets = settings.window, settings.streams.buckets
+    folder = _job_folder(spark, output_dir, "game_cleaning", window, buckets)
+    return _replay(League(spark, data_dir, settings), schemas.GAME_LOGS, "row_ord", folder).through(
+        lambda logs: jobs.game_cleaner(logs, window, folder, buckets)
     )
 
 
@@ -42,16 +44,19 @@ def stream_player_season_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each player's season averages current as box scores arrive, counting redelivered rows once."""
-    league, folder = League(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/player_rates"
+    league, buckets = League(spark, data_dir, settings), settings.streams.buckets
+    folder = _job_folder(spark, output_dir, "player_rates", settings.window, buckets)
     return _replay(league, schemas.PLAYER_BOX_SCORES, "unix_date(date(loaded_at))", folder).through(
-        lambda box_scores: jobs.rate_averager(box_scores, league.games, folder)
+        lambda box_scores: jobs.rate_averager(box_scores, league.games, folder, buckets)
     )
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Watch a long collection: how many game responses landed in each hour, and how many of them failed."""
-    folder = f"{output_folder(spark, output_dir)}/fetch_health"
-    return _replay(League(spark, data_dir), schemas.BOX_PAYLOADS, "payload_id", folder).through(
+    folder = _job_folder(spark, output_dir, "fetch_health")
+    return _replay(League(spark, data_dir, settings), schemas.BOX_PAYLOADS, "payload_id", folder).through(
         lambda responses: jobs.fetch_monitor(responses, f"{folder}/hourly_counts.parquet")
     )
 
@@ -60,9 +65,10 @@ def stream_selection_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each player's selection years current as roster pages land."""
-    league, folder = League(spark, data_dir), f"{output_folder(spark, output_dir)}/selection_counts"
+    league, years, buckets = League(spark, data_dir, settings), settings.labels, settings.streams.buckets
+    folder = _job_folder(spark, output_dir, "selection_counts", years, buckets)
     return _replay(league, schemas.ROSTER_PAGES, "page_id", folder).through(
-        lambda pages: jobs.selection_counter(pages, league.aliases, settings.labels, f"{folder}/appearances.parquet")
+        lambda pages: jobs.selection_counter(pages, league.aliases, years, f"{folder}/appearances.parquet", buckets)
     )
 
 
@@ -70,7 +76,7 @@ def stream_team_totals_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep the stored team totals current as season responses land, the newest fetch winning."""
-    league, folder = League(spark, data_dir), f"{output_folder(spark, output_dir)}/totals_merge"
+    league, folder = League(spark, data_dir, settings), _job_folder(spark, output_dir, "totals_merge", settings.seasons)
     store = TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS)
     store.start_from(league[schemas.TEAM_TOTALS])
     merged = _replay(league, schemas.SEASON_PAYLOADS, "payload_id", folder).through(
@@ -79,5 +85,12 @@ def stream_team_totals_upsert(
     return merged.selectExpr(*schemas.TEAM_TOTALS.columns, "payload_id")
 
 
+def _job_folder(spark: SparkSession, output_dir: str | None, name: str, *fixed_settings: object) -> str:
+    """A stream never looks at a row twice, so the settings that shaped its table must stay as they were."""
+    folder = f"{output_folder(spark, output_dir)}/{name}"
+    folders.pin_settings(spark, folder, *fixed_settings)
+    return folder
+
+
 def _replay(league: League, table: schemas.Table, order: str, folder: str) -> Replay:
-    return Replay(league[table], table, order, folder)
+    return Replay(league[table], table, order, folder, league.settings.streams)

@@ -1,22 +1,22 @@
 """Bringing fetched rows into stored tables. Each loader can be repeated, or rerun after a stop, without harm."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.functions.numbers import finite
 from rimcast.operators import box_scores
-from rimcast.operators.games import unloaded_games, with_padded_ids
+from rimcast.operators.games import clean_games, game_seasons, unloaded_games, with_padded_ids
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import first_per_key, last_per_key, stack
 from rimcast.runtime import broadcast_keys, materialize, run_together, spread
-from rimcast.settings import SeasonRange
+from rimcast.settings import GameWindow, SeasonRange
 from rimcast.sources.cells import accepted, rejected
-from rimcast.sources.payloads import FETCH_ORDER, LANDING_ORDER, box_rows, fetched_rows, season_rows
+from rimcast.sources.payloads import BOX_TABLES, FETCH_ORDER, LANDING_ORDER, box_rows, fetched_rows, season_rows
 from rimcast.sources.stored import PartitionedTable, StoredTable
 from rimcast.sources.tables import table_path
 
@@ -50,19 +50,23 @@ class Quarantine:
 
 @dataclass(frozen=True)
 class BoxScoreStore:
-    """The stored player and team box scores, and what could not be loaded into them."""
+    """The stored player and team box scores, and what could not be loaded into them.
 
-    players: StoredTable
-    teams: StoredTable
+    A game is filed under the season of its first log row, which stays the same as the log grows. Games
+    that the store started with before they were logged lie under null, where every lookup also searches.
+    """
+
+    players: PartitionedTable
+    teams: PartitionedTable
     quarantine: Quarantine
 
     @classmethod
     def at(cls, spark: SparkSession, players: str, teams: str, quarantine: Quarantine) -> "BoxScoreStore":
         """A store whose two tables lie at the given locations."""
-        source = {"payload_id": "bigint", "row_pos": "int"}
+        source = {"payload_id": "bigint", "row_pos": "int", "season": "string"}
         return cls(
-            StoredTable(spark, players, schemas.PLAYER_BOX_SCORES.columns | source),
-            StoredTable(spark, teams, schemas.TEAM_BOX_SCORES.columns | source),
+            PartitionedTable(spark, players, schemas.PLAYER_BOX_SCORES.columns | source),
+            PartitionedTable(spark, teams, schemas.TEAM_BOX_SCORES.columns | source),
             quarantine,
         )
 
@@ -71,10 +75,17 @@ class BoxScoreStore:
         players, teams = table_path(folder, schemas.PLAYER_BOX_SCORES), table_path(folder, schemas.TEAM_BOX_SCORES)
         return cls.at(spark, players, teams, Quarantine.for_games(spark, folder))
 
-    def start_from(self, player_box_scores: DataFrame, team_box_scores: DataFrame) -> None:
-        """Create the tables that do not exist yet as copies of the given ones."""
-        copies = ((self.players, player_box_scores), (self.teams, team_box_scores))
-        run_together(partial(table.start_from, box_scores.normalized(rows)) for table, rows in copies)
+    def start_from(self, player_box_scores: DataFrame, team_box_scores: DataFrame, logs: DataFrame) -> None:
+        """Create the tables that do not exist yet as copies of the given ones, filed by the game ``logs``."""
+        given = ((self.players, player_box_scores), (self.teams, team_box_scores))
+        if copies := [(table, box_scores.normalized(rows)) for table, rows in given if not table.exists()]:
+            seasons = materialize(game_seasons(logs))
+            seasons = broadcast_keys(seasons, seasons.count())
+            run_together(partial(table.start_from, rows.join(seasons, "game_id", "left")) for table, rows in copies)
+
+    def covering(self, seasons: Collection[str]) -> list[DataFrame]:
+        """The parts of the player and of the team table in which the games of these seasons can lie."""
+        return [table.read_partitions({*seasons, None}).drop("season") for table in (self.players, self.teams)]
 
     def read(self) -> DataFrame:
         """Both tables stacked, with ``target`` telling them apart."""
@@ -84,25 +95,29 @@ class BoxScoreStore:
     def load(self, games: DataFrame, payloads: DataFrame, reload: bool = False) -> None:
         """Give each table the listed games that it lacks, from the first response that has rows for it.
 
+        ``games`` names each game's ``season`` in the store, and only the seasons of the responses are read.
         Responses for other games, or for games that both tables hold, are not even parsed. With
         ``reload`` both tables are rebuilt instead, from each game's newest response that has rows.
         """
-        listed = games.select("game_id")
+        answered = games.join(with_padded_ids(payloads).select("game_id").distinct(), "game_id", "left_semi")
+        listed = materialize(answered.groupBy("game_id").agg(F.min("season").alias("season")))
         if reload:
             wanted = listed.withColumns({"needs_players": F.lit(True), "needs_teams": F.lit(True)})
         else:
-            wanted = materialize(unloaded_games(listed, self.players.read(), self.teams.read()))
+            wanted = materialize(unloaded_games(listed, *self.covering(self.players.partitions_of(listed))))
         wanted = broadcast_keys(wanted, wanted.count())
         responses = with_padded_ids(spread(payloads, "payload_id")).join(wanted, "game_id", "left_semi")
         rows = materialize(box_rows(responses))
 
-        def write(table: StoredTable, target: str, needed: str) -> None:
+        def write(table: PartitionedTable, target: str, needed: str) -> None:
             offered = accepted(rows).where(F.col("target") == target)
             preferred = box_scores.newest_payloads(offered) if reload else box_scores.first_payloads(offered)
-            chosen = preferred.join(wanted.where(needed), "game_id", "left_semi")
-            loaded = offered.join(chosen, "payload_id", "left_semi").withColumnRenamed("fetched_at", "loaded_at")
-            # No game spans two files, so a stop amid publishing leaves each game whole or absent.
-            (table.overwrite if reload else table.append)(loaded.repartition("game_id"))
+            chosen = preferred.join(wanted.where(needed), "game_id").select("payload_id", "season")
+            loaded = offered.join(chosen, "payload_id").withColumnRenamed("fetched_at", "loaded_at")
+            if reload:
+                table.overwrite(loaded)
+            else:
+                table.append_together(loaded, "game_id")
 
         run_together(
             [
@@ -163,8 +178,10 @@ class GameLogStore:
 
     def merge(self, rows: DataFrame) -> None:
         """Append the first fetched row of each game and team that the log lacks, continuing its ``row_ord``."""
-        stored, side = self.table.read(), ["game_id", "team_id"]
         incoming = with_padded_ids(fetched_rows(rows, self.declared))
+        if incoming.isEmpty():
+            return
+        stored, side = self.table.read(), ["game_id", "team_id"]
         new = first_per_key(incoming, side, LANDING_ORDER).join(stored.select(side).distinct(), side, "left_anti")
         (next_ord,) = stored.selectExpr("coalesce(max(row_ord) + 1, 0)").first()
         self.table.append(number_rows(new, LANDING_ORDER, "row_ord", start=next_ord))
@@ -180,12 +197,13 @@ def load_seasons(
 
 @dataclass(frozen=True)
 class InputStores:
-    """All five inputs of the ratings, stored in one folder."""
+    """All five inputs of the ratings and the list of games that count, stored in one folder."""
 
     logs: GameLogStore
     player_totals: TotalsStore
     team_totals: TotalsStore
     boxes: BoxScoreStore
+    games: PartitionedTable
     quarantine: Quarantine
 
     @classmethod
@@ -195,6 +213,7 @@ class InputStores:
             TotalsStore.in_folder(spark, folder, schemas.PLAYER_TOTALS),
             TotalsStore.in_folder(spark, folder, schemas.TEAM_TOTALS),
             BoxScoreStore.in_folder(spark, folder),
+            PartitionedTable(spark, table_path(folder, schemas.CLEANED_GAME_LOGS), schemas.CLEANED_GAME_LOGS.columns),
             Quarantine.for_seasons(spark, folder),
         )
 
@@ -203,16 +222,23 @@ class InputStores:
         """The stores that season responses feed."""
         return self.logs, self.player_totals, self.team_totals
 
-    def start_from(self, tables: Mapping[str, DataFrame]) -> None:
-        """Create the tables that do not exist yet as copies of the given ones, which go by name."""
-        boxes = (tables[schemas.PLAYER_BOX_SCORES.name], tables[schemas.TEAM_BOX_SCORES.name])
+    def start_from(self, tables: Mapping[str, DataFrame], window: GameWindow) -> None:
+        """Create the tables that do not exist yet from the given ones, which go by name."""
+        logs = tables[schemas.GAME_LOGS.name]
+        boxes = partial(self.boxes.start_from, *(tables[table.name] for table in BOX_TABLES.values()), logs)
         copies = [partial(store.start_from, tables[store.declared.name]) for store in self.season_stores]
-        run_together([partial(self.boxes.start_from, *boxes), *copies])
+        run_together([boxes, *copies, partial(self.games.start_from, clean_games(logs, window))])
+
+    def list_games(self, game_ids: DataFrame, window: GameWindow) -> None:
+        """Add to the game list what the log now says about these games. Its other games are not cleaned again."""
+        their_rows = self.logs.table.read().join(game_ids, "game_id", "left_semi")
+        self.games.upsert(materialize(clean_games(their_rows, window)), ["row_ord"])
 
-    def read(self) -> dict[str, DataFrame]:
+    def read(self, box_seasons: Collection[str] = ()) -> dict[str, DataFrame]:
+        """The tables by name. The box scores cover only the given seasons."""
         return {
-            schemas.PLAYER_BOX_SCORES.name: self.boxes.players.read(),
-            schemas.TEAM_BOX_SCORES.name: self.boxes.teams.read(),
+            schemas.CLEANED_GAME_LOGS.name: self.games.read(),
+            **{table.name: rows for table, rows in zip(BOX_TABLES.values(), self.boxes.covering(box_seasons))},
             **{store.declared.name: store.table.read() for store in self.season_stores},
         }
 
@@ -230,12 +256,16 @@ class Backlog:
         return cls(handled, materialize(payloads.select("payload_id").join(handled.read(), "payload_id", "left_anti")))
 
     @cached_property
-    def size(self) -> int:
-        return self.ids.count()
+    def extent(self) -> Row:
+        """The ``size`` of the backlog, and its ``first`` and ``last`` id."""
+        return self.ids.selectExpr("count(*) AS size", "min(payload_id) AS first", "max(payload_id) AS last").first()
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The responses, or the rows that stem from responses, that belong to the backlog."""
-        return rows.join(broadcast_keys(self.ids, self.size), "payload_id", "left_semi")
+        # Ids rise as responses land, so the range lets Parquet skip all older files by their statistics.
+        recent = rows.where(F.col("payload_id").between(self.extent.first, self.extent.last))
+        return recent.join(broadcast_keys(self.ids, self.extent.size), "payload_id", "left_semi")
 
     def mark_handled(self) -> None:
-        self.handled.append(self.ids)
+        if self.extent.size:
+            self.handled.append(self.ids)

@@ -129,23 +129,17 @@ class PartitionedTable(StoredTable):
             kept = self.read_partitions(touched).join(replaced, list(keys), "left_anti")
             self.replace_partitions(stack([kept, rows]))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Take out the stored rows that match ``keys`` on all its columns, wherever they lie, and put ``rows`` in.
-
-        Both arguments are read more than once, so they should be cached or checkpointed.
-        """
-        keys = broadcast_keys(keys, keys.count())
-        gaining = set(self.partitions_of(rows))
-        only_losing = set(self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))) - gaining
-        if gaining or only_losing:
-            kept = self.read_partitions(gaining | only_losing).join(keys, keys.columns, "left_anti")
-            surviving = self.partitions_of(kept.where(is_among(self.by, only_losing)))
-            self.replace_partitions(stack([kept, rows]), emptied=only_losing - set(surviving))
+    def append_together(self, rows: DataFrame, key: str) -> None:
+        """Append such that no ``key`` spans two files. A stop amid publishing then leaves each whole or absent."""
+        self._refuse_foreign_files()
+        self._named(rows).repartitionByRange(self.by, key).write.partitionBy(self.by).parquet(self.path, mode="append")
 
     def _layout(self) -> folders.Layout:
         return folders.Layout(frozenset(self.columns) - {self.by}, (self.by,))
 
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return self._conform(rows).withColumn(self.by, F.expr(f"IF({self.by} = '', '{_EMPTY_VALUE}', {self.by})"))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        named = self._conform(rows).withColumn(self.by, F.expr(f"IF({self.by} = '', '{_EMPTY_VALUE}', {self.by})"))
         # Rebalancing gives a small partition one file and cuts a large one into as many as it needs.
-        return named.hint("rebalance", self.by).write.partitionBy(self.by)
+        return self._named(rows).hint("rebalance", self.by).write.partitionBy(self.by)

@@ -15,24 +15,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimcast import schemas
 from rimcast.operators import box_scores, games, labels, rates
-from rimcast.operators.relational import flag_matches
-from rimcast.runtime import broadcast_keys, materialize, run_together
+from rimcast.operators.relational import flag_matches, stack
+from rimcast.runtime import broadcast_keys, materialize
 from rimcast.schemas import PLAYER_SEASON
-from rimcast.settings import RATE_FEATURES, GameWindow, LabelYears, SeasonRange
+from rimcast.settings import DEFAULTS, RATE_FEATURES, GameWindow, LabelYears, SeasonRange
 from rimcast.sources import pages, payloads
 from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore, load_seasons
 from rimcast.sources.stored import PartitionedTable
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH, BUCKETS = DEFAULTS.streams.files_per_batch, DEFAULTS.streams.buckets
 
 # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
-# Names have no season to file them under, so they are spread over this many folders by hash.
-NAME_BUCKETS = 8
-
 _COUNTED_COLUMNS = schemas.PLAYER_BOX_SCORES.columns | {"season": "string"}
 _AVERAGE_COLUMNS = {
     "player_id": "bigint",
@@ -66,12 +63,10 @@ class StreamJob:
 
 
 def read_landed(
-    spark: SparkSession, landing_dir: str, table: schemas.Table, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, landing_dir: str, table: schemas.Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the table's rows from the Parquet files that land in a folder, oldest files first."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, maxFilesPerTrigger=files_per_batch)
     return reader.schema(schemas.ddl(table.columns)).parquet(landing_dir)
 
 
@@ -85,38 +80,50 @@ def totals_merger(responses: DataFrame, seasons: SeasonRange, store: TotalsStore
     return StreamJob(responses, lambda batch: load_seasons(batch, seasons, [store], quarantine), store.table.read)
 
 
-def game_cleaner(logs: DataFrame, window: GameWindow, path: str) -> StreamJob:
-    """Keep the list of games that count. A late row from earlier in the log can add, move or remove a game."""
-    table = PartitionedTable(logs.sparkSession, path, schemas.CLEANED_GAME_LOGS.columns)
-    keys = ["game_id", "team_id"] if window.both_teams else ["game_id"]
+def game_cleaner(logs: DataFrame, window: GameWindow, folder: str, buckets: int = BUCKETS) -> StreamJob:
+    """Keep the list of games that count. A late row from earlier in the log can add, move or remove a game.
+
+    Every game's first row has to be remembered for good, so it is kept in a table and not in Spark's state.
+    """
+    columns, bucket = schemas.CLEANED_GAME_LOGS.columns, _bucket("game_id", buckets)
+    first_rows = _filed_table(logs, f"{folder}/first_log_rows.parquet", columns | {"game_date": "string"})
+    cleaned = _filed_table(logs, f"{folder}/cleaned_game_logs.parquet", columns)
 
     def revise(batch: DataFrame) -> None:
-        first_rows = materialize(batch)
-        table.replace_keys(first_rows.select(keys), games.games_within(first_rows, window))
+        arrived = materialize(games.with_padded_ids(batch).withColumn("folder", bucket))
+        if touched := first_rows.partitions_of(arrived):
+            rivals = stack([first_rows.read_partitions(touched), arrived])
+            firsts = materialize(games.first_logged(rivals, window.both_teams))
+            first_rows.replace_partitions(firsts)
+            counted = games.games_within(firsts, window).withColumn("folder", bucket)
+            listed = cleaned.partitions_of(cleaned.read_partitions(touched))
+            cleaned.replace_partitions(counted, emptied=set(listed) - set(cleaned.partitions_of(counted)))
 
-    return StreamJob(games.first_logged(logs.select(*table.columns), window.both_teams), revise, table.read)
+    return StreamJob(logs.select(*columns), revise, lambda: cleaned.read().drop("folder"))
 
 
-def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: str) -> StreamJob:
+def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep each player's season averages. A row that is delivered again counts once; a revised one anew.
 
-    Every counted row has to be remembered for good. They are kept in a table rather than in Spark's
-    state, which would grow without bound on the executors and send all copies of a row to one task.
+    Every counted row has to be remembered for good. They are kept in a table, by season and player bucket,
+    rather than in Spark's state, which would grow without bound on the executors.
     """
-    spark = player_box_scores.sparkSession
-    seen = PartitionedTable(spark, f"{folder}/counted_rows.parquet", _COUNTED_COLUMNS)
-    averages = PartitionedTable(spark, f"{folder}/player_season_rates.parquet", _AVERAGE_COLUMNS)
+    whole_row, filed_under = F.struct(*_COUNTED_COLUMNS), F.concat_ws("_", "season", _bucket("player_id", buckets))
+    seen = _filed_table(player_box_scores, f"{folder}/counted_rows.parquet", _COUNTED_COLUMNS)
+    averages = _filed_table(player_box_scores, f"{folder}/player_season_rates.parquet", _AVERAGE_COLUMNS)
 
     def update(batch: DataFrame) -> None:
-        counted = rates.counted_rows(box_scores.normalized(batch), game_list)
-        arrived = materialize(counted.select(*seen.columns))
-        seasons, _ = run_together([partial(seen.partitions_of, arrived), partial(seen.append, arrived.distinct())])
-        players = broadcast_keys(arrived.select(PLAYER_SEASON), seasons.total())
-        history = flag_matches(seen.read_partitions(seasons), players, PLAYER_SEASON, "changed")
-        their_rows = history.where("changed").distinct()
-        averages.upsert(materialize(rates.player_means(their_rows)), PLAYER_SEASON)
+        counted = rates.counted_rows(box_scores.normalized(batch), game_list).select(whole_row.alias("row"))
+        arrived = materialize(counted.distinct().select("row.*").withColumn("folder", filed_under))
+        if touched := seen.partitions_of(arrived):
+            known = seen.read_partitions(touched).select(whole_row.alias("known"))
+            seen.append(arrived.join(known, whole_row == F.col("known"), "left_anti"))
+            players = broadcast_keys(arrived.select(PLAYER_SEASON), touched.total())
+            their_rows = flag_matches(seen.read_partitions(touched), players, PLAYER_SEASON, "changed").where("changed")
+            means = rates.player_means(their_rows).withColumn("folder", filed_under)
+            averages.upsert(materialize(means), PLAYER_SEASON)
 
-    return StreamJob(player_box_scores, update, averages.read)
+    return StreamJob(player_box_scores, update, lambda: averages.read().drop("folder"))
 
 
 def fetch_monitor(responses: DataFrame, path: str) -> StreamJob:
@@ -132,14 +139,24 @@ def fetch_monitor(responses: DataFrame, path: str) -> StreamJob:
     return _upserting(health, path, ["fetch_date", "fetch_hour"], folder=F.col("fetch_date"))
 
 
-def selection_counter(roster_pages: DataFrame, aliases: DataFrame, years: LabelYears, path: str) -> StreamJob:
+def selection_counter(
+    roster_pages: DataFrame, aliases: DataFrame, years: LabelYears, path: str, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep each player's set of selection years."""
     appearances = labels.appearances(labels.canonical_selections(pages.selected_names(roster_pages, years), aliases))
-    return _upserting(appearances, path, ["player_name"], folder=F.pmod(F.xxhash64("player_name"), NAME_BUCKETS))
+    return _upserting(appearances, path, ["player_name"], folder=_bucket("player_name", buckets))
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), buckets).cast("string")
+
+
+def _filed_table(stream: DataFrame, path: str, columns: dict[str, str]) -> PartitionedTable:
+    return PartitionedTable(stream.sparkSession, path, columns | {"folder": "string"}, by="folder")
 
 
 def _upserting(aggregates: DataFrame, path: str, keys: list[str], folder: Column) -> StreamJob:
     """Store the groups that a batch changed in place of their earlier values, partitioned by ``folder``."""
     filed = aggregates.withColumn("folder", folder.cast("string"))
-    table = PartitionedTable(filed.sparkSession, path, dict(filed.dtypes), by="folder")
+    table = _filed_table(filed, path, dict(aggregates.dtypes))
     return StreamJob(filed, lambda batch: table.upsert(materialize(batch), keys), lambda: table.read().drop("folder"))

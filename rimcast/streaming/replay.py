@@ -1,5 +1,6 @@
 """Feeding a stored table's history to a streaming job, so that the job can then go on with live files."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.schemas import Table
+from rimcast.settings import StreamSettings
 from rimcast.sources import folders
-from rimcast.streaming.jobs import FILES_PER_BATCH, StreamJob, read_landed
+from rimcast.streaming.jobs import StreamJob, read_landed
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 
 
 @dataclass(frozen=True)
@@ -25,28 +27,38 @@ class Replay:
     table: Table
     order: str
     folder: str
-    deliveries: int = DELIVERIES
+    settings: StreamSettings = StreamSettings()
 
     def through(self, make_job: Callable[[DataFrame], StreamJob], strict_order: bool = False) -> DataFrame:
         """Run the job over the history and return its stored table.
 
-        With ``strict_order`` each delivery is one batch, as its files have no order among themselves.
+        The files of a delivery have no order among themselves. With ``strict_order`` there are therefore
+        as many deliveries as it takes for each to fit into one batch.
         """
-        spark, landing = self.history.sparkSession, f"{self.folder}/landing"
-        waiting = f"{self.folder}/waiting"
+        spark, waiting, landing = self.history.sparkSession, f"{self.folder}/waiting", f"{self.folder}/landing"
         if not folders.exists(spark, waiting):
             with folders.drafting(spark, waiting) as draft:
-                self._with_parts().write.partitionBy("part").parquet(draft)
+                parted = self._in_single_batches() if strict_order else self._in_equal_shares()
+                parted.write.partitionBy("part").parquet(draft)
         folders.make_folder(spark, landing)
-        job = make_job(read_landed(spark, landing, self.table, None if strict_order else FILES_PER_BATCH))
-        for part in range(self.deliveries):
-            if folders.exists(spark, f"{waiting}/part={part}"):
-                folders.publish(spark, f"{waiting}/part={part}", f"{landing}/history-{part}")
+        job = make_job(read_landed(spark, landing, self.table, self.settings.files_per_batch))
+        parts = sorted(int(name.removeprefix("part=")) for name in folders.names_in(spark, waiting) if "=" in name)
+        # What a stopped run had landed comes before the next delivery.
+        if folders.names_in(spark, landing):
+            job.start(f"{self.folder}/progress").awaitTermination()
+        for part in parts:
+            folders.publish(spark, f"{waiting}/part={part}", f"{landing}/history-{part}")
             job.start(f"{self.folder}/progress").awaitTermination()
         return job.read()
 
-    def _with_parts(self) -> DataFrame:
+    def _in_equal_shares(self) -> DataFrame:
         placed = self.history.withColumn("place", F.expr(self.order).cast("double"))
-        shares = [part / self.deliveries for part in range(1, self.deliveries)]
+        shares = [part / MIN_DELIVERIES for part in range(1, MIN_DELIVERIES)]
         passed = [(F.col("place") > cut).cast("int") for cut in placed.approxQuantile("place", shares, 0.01)]
         return placed.withColumn("part", sum(passed, F.lit(0)))
+
+    def _in_single_batches(self) -> DataFrame:
+        files = max(math.ceil(self.history.count() / self.settings.rows_per_file), MIN_DELIVERIES)
+        files_per_part = min(files // MIN_DELIVERIES, self.settings.files_per_batch)
+        ordered = self.history.repartitionByRange(files, F.expr(self.order))
+        return ordered.withColumn("part", F.floor(F.spark_partition_id() / files_per_part))

@@ -18,6 +18,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 

@@ -17,9 +17,11 @@ from tests.support import (
     assert_same_rows,
     data_files,
     frame,
+    records_read,
     response,
     rows_of,
     run_sql,
+    task_metrics,
     write_tables,
 )
 
@@ -43,7 +45,7 @@ def table(spark, tmp_path):
 def load(spark, tmp_path):
     """Load responses for the listed games 1 to 3, and return the store's rows."""
     store = BoxScoreStore.in_folder(spark, str(tmp_path))
-    games = frame(spark, {"game_id": "string"}, [(f"{game:010d}",) for game in (1, 2, 3)])
+    games = frame(spark, {"game_id": "string", "season": "string"}, [(f"{game:010d}", str(game)) for game in (1, 2, 3)])
 
     def run(*landed, reload=False):
         store.load(games, frame(spark, schemas.BOX_PAYLOADS, landed), reload)
@@ -99,8 +101,8 @@ def test_an_upsert_rewrites_only_its_partitions(spark, table):
     assert {path.parent.name for path in before ^ data_files(table.path)} == {"season=007", "season=new"}
 
 
-def test_replacing_keys_can_move_rows_and_empty_partitions(spark, table):
-    table.replace_keys(frame(spark, {"id": "int"}, [(1,), (3,), (4,), (5,)]), frame(spark, COLUMNS, [(3, "new", "c")]))
+def test_partitions_can_be_replaced_and_emptied(spark, table):
+    table.replace_partitions(frame(spark, COLUMNS, [(2, "007", "b"), (3, "new", "c")]), emptied=["", None, "x/y %"])
     assert rows_of(table.read()) == [(2, "007", "b"), (3, "new", "c")]
 
 
@@ -179,17 +181,39 @@ def test_a_refresh_redoes_only_touched_seasons_even_after_a_stop(spark, tmp_path
     landed = [row for row in tables["season_payloads"] if row[2] == "2021-22"]
     landed.append((999, "player_totals", "1998-99", "Pre All-Star", awkward.START, benched))
     maintenance.ratings_refresh(spark, write_tables(tmp_path / "before", tables | {"season_payloads": []}), output)
-    before = data_files(f"{output}/player_ratings.parquet")
+    before = data_files(f"{output}/refresh/player_ratings.parquet")
 
     data = write_tables(tmp_path / "after", tables | {"season_payloads": landed})
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(maintenance.League, "limited_to", stop)
         maintenance.ratings_refresh(spark, data, output)
     assert_matches_sql(maintenance.ratings_refresh(spark, data, output), data, maintenance_sql.RATINGS_REFRESH)
-    after = data_files(f"{output}/player_ratings.parquet")
+    after = data_files(f"{output}/refresh/player_ratings.parquet")
     assert {path.parent.name for path in before ^ after} == {"season=1998-99", "season=2021-22"}
 
     columns = ("player_id", "season", "per", "ws")
     repeated = rows_of(maintenance.ratings_refresh(spark, data, output), *columns)
     assert_same_rows(repeated, rows_of(run_sql(data, maintenance_sql.RATINGS_REFRESH), *columns))
-    assert data_files(f"{output}/player_ratings.parquet") == after
+    assert data_files(f"{output}/refresh/player_ratings.parquet") == after
+
+
+def test_a_refresh_reads_only_the_seasons_with_news(spark, event_log, tmp_path):
+    def refresh(name, **responses):
+        data = write_tables(tmp_path / name, tables | responses)
+        with task_metrics(spark, event_log) as metrics:
+            refreshed = maintenance.ratings_refresh(spark, data, str(tmp_path / "out"))
+        assert_matches_sql(refreshed, data, maintenance_sql.RATINGS_REFRESH)
+        return records_read(metrics)
+
+    bulk, tables = 30_000, awkward.tables() | {"season_payloads": [], "box_payloads": []}
+    tables["game_logs"] += [(10_000 + number, "777", 1, "2010-01-05", "2009-10") for number in range(bulk)]
+    tables["game_logs"].append((9_999, "778", 1, "2021-01-05", "2020-21"))
+    tables["player_box_scores"] += bulk * [dict(game_id="777", team_id=1, player_id=1, loaded_at=awkward.START)]
+    totals = response((["PLAYER_ID", "TEAM_ID", "MIN"], [[0, awkward.TEAMS[0], 5]]))
+    news = {
+        "season_payloads": [(1, "player_totals", "2020-21", "Pre All-Star", awkward.START, totals)],
+        "box_payloads": [box_payload(1, 778, [0, 1, 2])],
+    }
+    assert refresh("first") > bulk
+    assert refresh("news", **news) < bulk / 3
+    assert refresh("idle", **news) < 2 * len(tables["player_totals"])

@@ -12,11 +12,23 @@ from pyspark.errors import StreamingQueryException
 from rimcast import schemas
 from rimcast.plans import games_sql, maintenance_sql, streams, streams_sql
 from rimcast.plans.league import League
-from rimcast.settings import DEFAULTS
+from rimcast.settings import DEFAULTS, Settings, StreamSettings
+from rimcast.sources.folders import FolderInUse
 from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore
 from rimcast.streaming import jobs
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    records_read,
+    rows_of,
+    run_sql,
+    task_metrics,
+    write_tables,
+)
 
 
 def land(folder, table, rows):
@@ -107,6 +119,50 @@ def test_late_log_rows_add_move_and_remove_games_after_the_replay(spark, tmp_pat
     ]
 
 
+def test_responses_are_loaded_in_bounded_batches_in_their_order(spark, awkward_dir, tmp_path, monkeypatch):
+    def note_and_load(store, games, batch):
+        batches.append(sorted(payload_id for (payload_id,) in rows_of(batch, "payload_id")))
+        load(store, games, batch)
+
+    batches, load = [], BoxScoreStore.load
+    monkeypatch.setattr(BoxScoreStore, "load", note_and_load)
+    small = Settings(streams=StreamSettings(files_per_batch=2, rows_per_file=25))
+    loaded = streams.checkpointed_box_load(spark, awkward_dir, str(tmp_path), small)
+    assert_matches_sql(loaded, awkward_dir, maintenance_sql.FIRST_FETCHED_BOX_SCORES)
+    assert len(batches) > 3 and max(map(len, batches)) <= 50
+    assert sum(batches, []) == list(range(len(awkward.tables()["box_payloads"])))
+
+
+def test_a_small_batch_of_log_rows_touches_only_its_bucket(spark, event_log, tmp_path):
+    logs = frame(spark, schemas.GAME_LOGS, [(game, str(game), 1, "2000-01-05", "1999-00") for game in range(6400)])
+    job = jobs.game_cleaner(logs, DEFAULTS.window, str(tmp_path), buckets=32)
+    job.store_batch(job.changes.where("row_ord > 0"))
+    before = data_files(tmp_path)
+    with task_metrics(spark, event_log) as metrics:
+        job.store_batch(job.changes.where("row_ord = 0"))
+    assert records_read(metrics) < 6400 / 4 and job.read().count() == 6400
+    assert len({path.parent.name for path in before ^ data_files(tmp_path)}) == 1
+
+
+def test_a_small_or_redelivered_batch_of_box_scores_touches_only_its_bucket(spark, event_log, tmp_path):
+    boxes = frame(spark, schemas.PLAYER_BOX_SCORES, [("1", 1, player) for player in range(6400)])
+    games = frame(spark, schemas.CLEANED_GAME_LOGS, [dict(game_id="0000000001", team_id=1, season="1999-00")])
+    job = jobs.rate_averager(boxes, games, str(tmp_path), buckets=32)
+    job.store_batch(boxes)
+    before, counted = data_files(tmp_path), data_files(tmp_path / "counted_rows.parquet")
+    with task_metrics(spark, event_log) as metrics:
+        job.store_batch(boxes.where("player_id = 7"))
+    assert records_read(metrics) < 6400 / 4 and set(rows_of(job.read(), "box_rows")) == {(1,)}
+    assert data_files(tmp_path / "counted_rows.parquet") == counted
+    assert len({path.parent.name for path in before ^ data_files(tmp_path)}) == 1
+
+
+def test_the_buckets_of_a_stream_cannot_change_later(spark, empty_dir, tmp_path):
+    streams.stream_selection_counts(spark, empty_dir, str(tmp_path))
+    with pytest.raises(FolderInUse):
+        streams.stream_selection_counts(spark, empty_dir, str(tmp_path), Settings(streams=StreamSettings(buckets=9)))
+
+
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
     landing, failed = tmp_path / "landing", (1, "7", awkward.START, "<html>")
     land(landing, schemas.BOX_PAYLOADS, [failed])
