@@ -22,6 +22,7 @@ from rimcast.sources.tables import read_table, table_path
 DELIVERY_ORDER = ["file_id", "line_no"]
 
 _REJECT_COLUMNS = (*DELIVERY_ORDER, "kind", "reason", "line_text")
+_REJECTS = "rejects/csv_lines.parquet"
 
 
 def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,14 +31,17 @@ def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None
     The tables are stored under ``imported``. Lines that cannot be imported go to ``rejects`` there.
     """
     folder = f"{output_folder(spark, output_dir)}/imported"
-    rows = _import(_delivered_lines(spark, data_dir))
+    typed = with_padded_ids(deliveries.typed_rows(_delivered_lines(spark, data_dir)))
+    trimmed = typed.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+    rows = materialize(trimmed.selectExpr(*_REJECT_COLUMNS, *deliveries.READER.columns))
 
     def store(table: schemas.Table) -> DataFrame:
-        stored = StoredTable.write(_rows_of(rows, table), table_path(folder, table))
+        stored = StoredTable.write(_rows_of(rows, table, DELIVERY_ORDER), table_path(folder, table))
         return stored.withColumn("kind", F.lit(table.name))
 
     writes = [partial(store, table) for table in schemas.RATING_INPUTS]
-    *tables, _ = run_together([*writes, partial(_store_rejects, rows, folder)])
+    store_rejects = partial(StoredTable.write, rejected(rows).select(*_REJECT_COLUMNS), f"{folder}/{_REJECTS}")
+    *tables, _ = run_together([*writes, store_rejects])
     return stack(tables).selectExpr(*DELIVERY_ORDER, "kind", *SEASON_ROW_COLUMNS, *schemas.PLAYER_RATES, "oreb_pct")
 
 
@@ -83,7 +87,7 @@ def rate_csv_folders(
     and the ratings as CSV; lines that cannot be imported go to ``rejects``.
     """
     folder = output_folder(spark, output_dir)
-    league = League(spark, data_dir, settings, given=_inputs_from_folders(spark, data_dir, folder))
+    league = league_of_folders(spark, data_dir, folder, settings)
     rated = ranked_ratings(league).drop("ws_rank")
     outputs = {"cleaned_game_logs": league.games, "player_ratings": rated}
     run_together(partial(exports.write_csv, rows, f"{folder}/{name}.csv") for name, rows in outputs.items())
@@ -96,7 +100,7 @@ def import_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | Non
     A ``selections`` folder, with the headers Player and Years, is taken along. Returns each table's size.
     """
     folder = output_folder(spark, output_dir)
-    inputs = _inputs_from_folders(spark, data_dir, folder)
+    inputs = dict(league_of_folders(spark, data_dir, folder, DEFAULTS).given)
     labels = f"{data_dir}/{schemas.SELECTIONS.name}"
     if folders.exists(spark, labels):
         selections = exports.read_csv(spark, labels, schemas.SELECTIONS.columns, schemas.LABEL_HEADERS)
@@ -110,31 +114,24 @@ def import_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stack(run_together(partial(store, table) for table in schemas.INPUTS if table.name in inputs))
 
 
-def _inputs_from_folders(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
-    """The five rating inputs, with the game logs in delivery order and one row of totals per key."""
-    rows = _import(deliveries.lines_of_folders(spark, data_dir), "IF(reason IS NULL, NULL, file_name) AS file_name")
-    _store_rejects(rows, folder)
-    inputs = {table.name: _rows_of(rows, table) for table in schemas.RATING_INPUTS}
-    inputs[schemas.GAME_LOGS.name] = number_rows(inputs[schemas.GAME_LOGS.name], DELIVERY_ORDER, "row_ord", start=0)
+def league_of_folders(spark: SparkSession, csv_dir: str, folder: str, settings: Settings) -> League:
+    """The league that folders of CSV files make up. Their typed and their rejected lines are stored in ``folder``.
+
+    The game logs keep the order of the files, and of repeated totals the last one stays.
+    """
+    rows, rejects = deliveries.import_folders(spark, csv_dir, f"{folder}/csv_lines.parquet")
+    StoredTable.write(rejects, f"{folder}/{_REJECTS}")
+    order = deliveries.FILE_ORDER
+    inputs = {table.name: _rows_of(rows, table, order) for table in schemas.RATING_INPUTS}
+    inputs[schemas.GAME_LOGS.name] = number_rows(inputs[schemas.GAME_LOGS.name], order, "row_ord", start=0)
     for totals in (schemas.PLAYER_TOTALS, schemas.TEAM_TOTALS):
-        inputs[totals.name] = last_per_key(inputs[totals.name], totals.key, DELIVERY_ORDER)
-    return inputs
+        inputs[totals.name] = last_per_key(inputs[totals.name], totals.key, order)
+    return League(spark, csv_dir, settings, inputs)
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lines_of_texts(read_table(spark, data_dir, schemas.CSV_FILES))
 
 
-def _import(lines: DataFrame, *extras: str) -> DataFrame:
-    """Type all lines once, keeping the text of the rejected ones only."""
-    typed = with_padded_ids(deliveries.typed_rows(lines))
-    trimmed = typed.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-    return materialize(trimmed.selectExpr(*_REJECT_COLUMNS, *extras, *deliveries.READER.columns))
-
-
-def _rows_of(rows: DataFrame, table: schemas.Table) -> DataFrame:
-    return accepted(rows).where(F.col("kind") == table.name).selectExpr(*DELIVERY_ORDER, *table.delivered)
-
-
-def _store_rejects(rows: DataFrame, folder: str) -> None:
-    StoredTable.write(rejected(rows).drop(*deliveries.READER.columns), f"{folder}/rejects/csv_lines.parquet")
+def _rows_of(rows: DataFrame, table: schemas.Table, order: list[str]) -> DataFrame:
+    return accepted(rows).where(F.col("kind") == table.name).selectExpr(*order, *table.delivered)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.delimited import split_fields
 from rimcast.functions.numbers import DECIMAL_NUMBER
+from rimcast.operators.games import with_padded_ids
 from rimcast.operators.numbering import number_rows
-from rimcast.operators.relational import derive, evaluate_once
-from rimcast.runtime import materialize, spread
+from rimcast.operators.relational import derive, evaluate_once, stack
+from rimcast.runtime import broadcast_summary, spread
 from rimcast.schemas import RATING_INPUTS
-from rimcast.sources.cells import CellReader
+from rimcast.sources import folders
+from rimcast.sources.cells import CellReader, rejected
 from rimcast.sources.exports import UNNAMED_HEADER
 
 READER = CellReader("kind", {table.name: table for table in RATING_INPUTS})
@@ -22,6 +24,10 @@ READER = CellReader("kind", {table.name: table for table in RATING_INPUTS})
 # The ways in which delivered files spell a missing value.
 MISSING_MARKS = ("", "NaN", "n/a")
 
+FILE_ORDER = ["file_id", "block", "serial"]
+
+_MAX_BROADCAST_FILES = 100_000
+
 
 def lines_of_texts(files: DataFrame) -> DataFrame:
     """The numbered lines of files that are held in a table. Files of unknown kinds are ignored."""
@@ -41,52 +47,58 @@ def unpack_texts(files: DataFrame, folder: str) -> None:
     writer.partitionBy("kind").mode("overwrite").text(folder)
 
 
-def lines_of_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files in ``<folder>/<kind>`` or ``<folder>/kind=<kind>``.
+def import_folders(spark: SparkSession, folder: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Type the files at any depth below ``<folder>/<kind>`` or ``<folder>/kind=<kind>``, and store them by kind.
 
-    ``file_id`` rises with the files' names, in which numbers compare as numbers. Large files are read
-    in blocks by many tasks; only the blocks' first lines and line counts are brought together.
+    Returns the typed rows as stored at ``path``, which ``FILE_ORDER`` sorts as in the files, and the rejected
+    lines with their numbers. ``file_id`` rises with the files' names, in which numbers compare as numbers.
+    Large files are read in blocks by many tasks; only the files' first lines are brought together.
     """
-    scanned = spark.read.schema("value string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = materialize(
-        scanned.selectExpr(
+    first_blocks = _scan(spark, folder, F.col("_metadata.file_block_start") == 0)
+    headers = first_blocks.groupBy("file_name", "kind").agg(F.min_by("line_text", "serial").alias("header_line"))
+    zero_led = f"regexp_replace(file_name, '[0-9]+', '{'0' * 20}$0')"
+    natural_name = F.expr(f"regexp_replace({zero_led}, '0*([0-9]{{20,}})', '$1')")
+    files = _with_headers(number_rows(headers, [natural_name, "file_name"], "file_id")).drop("kind")
+    files = broadcast_summary(files, _MAX_BROADCAST_FILES)
+
+    typed = with_padded_ids(_with_reason(_scan(spark, folder, F.lit(True)).join(files, "file_name")))
+    text = "IF(reason IS NULL, NULL, line_text) AS line_text"
+    lines = typed.selectExpr(*FILE_ORDER, "reason", text, *READER.columns, "kind")
+    lines.write.partitionBy("kind").option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    stored = spark.read.schema(lines.schema).parquet(path)
+    rejects = _numbered_rejects(stored).join(files.select("file_id", "file_name"), "file_id")
+    return stored, rejects.select("file_id", "line_no", "kind", "reason", "line_text", "file_name")
+
+
+def _scan(spark: SparkSession, folder: str, wanted_block: Column) -> DataFrame:
+    """The lines of the wanted blocks. ``serial`` counts up without gaps within a block."""
+
+    def of_kind(kind: str) -> DataFrame:
+        roots = [root for root in (f"{folder}/{kind}", f"{folder}/kind={kind}") if folders.exists(spark, root)]
+        scanned = spark.read.schema("value string").text(roots, lineSep="\n", recursiveFileLookup=True)
+        return scanned.where(wanted_block).selectExpr(
+            f"'{kind}' AS kind",
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
             r"regexp_replace(value, r'\r\z', '') AS line_text",
         )
-    )
-    numbered = lines.join(_with_headers(_blocks(lines).where(_is_known_kind())), ["file_name", "block"])
-    return derive(numbered, {"line_no": "serial - first_serial + lines_before + 1"})
-
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: its file's kind, number and header line, and how many lines precede it."""
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count("*").alias("n_lines"),
-        F.min("serial").alias("first_serial"),
-        F.min_by("line_text", "serial").alias("first_line"),
-    )
-    zero_led = f"regexp_replace(file_name, '[0-9]+', '{'0' * 20}$0')"
-    natural_name = F.expr(f"regexp_replace({zero_led}, '0*([0-9]{{20,}})', '$1')")
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    return number_rows(blocks, [natural_name, "file_name", "block"], "block_no").select(
-        F.regexp_extract("file_name", "/(?:kind=)?([^/]*)/[^/]*$", 1).alias("kind"),
-        "file_name",
-        "block",
-        "first_serial",
-        F.first("block_no").over(in_file).alias("file_id"),
-        F.first("first_line").over(in_file).alias("header_line"),
-        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
-    )
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    return stack(map(of_kind, READER.tables))
 
 
-def _known_files(files: DataFrame) -> DataFrame:
-    return files.where(_is_known_kind() & (F.col("file_text") != ""))
+def _numbered_rejects(lines: DataFrame) -> DataFrame:
+    """The rejected lines with their ``line_no``. Header and blank lines count, but are not rejects."""
+    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
+    blocks = blocks.withColumn("last_no", F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block")))
+    numbered = derive(rejected(lines).join(blocks, ["file_id", "block"]), {"line_no": "last_no - last_serial + serial"})
+    return numbered.where("line_no > 1 AND line_text != ''")
 
 
-def _is_known_kind() -> Column:
-    return F.col("kind").isin(*READER.tables)
+def _known_files(files: DataFrame) -> DataFrame:
+    return files.where(F.col("kind").isin(*READER.tables) & (F.col("file_text") != ""))
 
 
 def _with_headers(files: DataFrame) -> DataFrame:
