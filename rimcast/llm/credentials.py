@@ -47,7 +47,7 @@ KINDS = (
     Kind("assign", "secret", True, rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 12),
     Kind("access", "identifier", True, r"(AKIA[A-Z0-9]{14,})"),
     Kind("hex", "digest", True, r"([0-9a-f]{16,})"),
-    Kind("account", "identifier", False, rf"(?i:{_ACCOUNT_FIELDS}){_ASSIGNED}([\w.@-]+)"),
+    Kind("account", "identifier", False, rf"(?i:{_ACCOUNT_FIELDS}){_ASSIGNED}([\w.@-]*\w)"),
     Kind("account", "identifier", False, r"://([\w.%-]+):[^\s:/@]+@"),
     Kind("password", "secret", False, rf"""(?i:passw(?:or)?d|pwd|secret|token|_key){_ASSIGNED}([^\s"',;&]+)""", 4),
     Kind("password", "secret", False, r"://[\w.%-]+:([^\s:/@]+)@"),
