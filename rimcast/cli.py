@@ -17,6 +17,7 @@ from rimcast.plans import (
     features,
     forecasts,
     games,
+    handover,
     ingest,
     labels,
     maintenance,
@@ -31,7 +32,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     end_to_end, ingest, games, ratings, labels, features, forecasts, exploration,
-    reports, audits, exchange, maintenance, streams,
+    reports, audits, exchange, handover, maintenance, streams,
 )
 
 _COMMON_PARAMETERS = ("spark", "data_dir", "output_dir", "settings")

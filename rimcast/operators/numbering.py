@@ -4,7 +4,7 @@ The table is sorted into range partitions. Each partition counts locally, and is
 total of the partitions before it, which takes one number per partition.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,9 +27,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 def running_total(rows: DataFrame, order: Order, weight: str, name: str) -> DataFrame:
     """Sum the whole numbers in ``weight`` over each row and all rows before it."""
-    placed = _place(rows, order)
-    local = F.sum(weight).over(Window.partitionBy(F.expr(_SLICE)).orderBy("_id"))
-    return placed.withColumn(name, _earlier_slices(placed, F.sum(weight)) + local).drop("_id")
+    return running_totals(rows, order, {name: weight})
+
+
+def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, str]) -> DataFrame:
+    """Several running totals in the same order, each under its name, with a single sort."""
+    placed, so_far = _place(rows, order), Window.partitionBy(F.expr(_SLICE)).orderBy("_id")
+    totals = {name: _earlier_slices(placed, F.sum(of)) + F.sum(of).over(so_far) for name, of in weights.items()}
+    return placed.withColumns(totals).drop("_id")
 
 
 def rank_within(

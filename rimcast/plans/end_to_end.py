@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.operators import games, labels
-from rimcast.operators.numbering import number_rows
-from rimcast.operators.relational import last_per_key
 from rimcast.plans.forecasts import fit_on_split, write_report
 from rimcast.plans.labels import selection_labels
 from rimcast.plans.league import League
 from rimcast.runtime import materialize, output_folder, run_together
 from rimcast.schemas import PLAYER_SEASON
 from rimcast.settings import DEFAULTS, Settings
-from rimcast.sources import folders, payloads
+from rimcast.sources import folders
 from rimcast.sources.exports import write_csv
-from rimcast.sources.loaders import BoxScoreStore, Quarantine
+from rimcast.sources.loaders import BoxScoreStore, publish_raw_tables
 from rimcast.sources.stored import StoredTable
 from rimcast.sources.tables import read_table, table_path
 
@@ -91,20 +89,8 @@ class FullRun:
         return StoredTable.write(rows, f"{self.final}/{name}.parquet")
 
     def ingest_seasons(self) -> None:
-        """Store the game logs in landing order, and the newest fetch of each player's and team's totals."""
         responses = read_table(self.spark, self.data_dir, schemas.SEASON_PAYLOADS)
-        rows = materialize(payloads.season_rows(responses, self.settings.seasons))
-
-        def store(table: schemas.Table) -> None:
-            fetched = payloads.fetched_rows(rows, table)
-            if table is schemas.GAME_LOGS:
-                resolved = number_rows(fetched, payloads.LANDING_ORDER, "row_ord", start=0)
-            else:
-                resolved = last_per_key(fetched, table.key, list(payloads.FETCH_ORDER))
-            StoredTable.write(resolved, table_path(self.raw, table))
-
-        writes = [partial(store, table) for table in payloads.SEASON_TABLES]
-        run_together([*writes, partial(Quarantine.for_seasons(self.spark, self.raw).replace, rows)])
+        publish_raw_tables(responses, self.settings.seasons, self.raw)
 
     def clean_games(self) -> None:
         logs = read_table(self.spark, self.raw, schemas.GAME_LOGS)

@@ -80,9 +80,10 @@ def _last_delivered(kind: str, owner: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {owner}, season ORDER BY file_id DESC, line_no DESC) = 1"""
 
 
-RATINGS_FROM_CSV = using(
-    on_inputs(
-        f"SELECT player_name, player_id, season, per, ws FROM ({RATING_TERMS})",
+def on_delivered_files(query: str) -> str:
+    """``query`` over the five rating inputs as the delivered files give them."""
+    delivered = on_inputs(
+        query,
         game_logs="""
         SELECT *, row_number() OVER (ORDER BY file_id, line_no) AS row_ord FROM imported WHERE kind = 'game_logs'""",
         player_box_scores="SELECT * EXCLUDE (season) FROM imported WHERE kind = 'player_box_scores'",
@@ -90,6 +91,8 @@ RATINGS_FROM_CSV = using(
         player_totals=f"""
         SELECT {each("#", schemas.PLAYER_TOTALS.columns)} {_last_delivered("player_totals", "player_id")}""",
         team_totals=f"SELECT {each('#', schemas.TEAM_TOTALS.columns)} {_last_delivered('team_totals', 'team_id')}",
-    ),
-    imported=CSV_IMPORT,
-)
+    )
+    return using(delivered, imported=CSV_IMPORT)
+
+
+RATINGS_FROM_CSV = on_delivered_files(f"SELECT player_name, player_id, season, per, ws FROM ({RATING_TERMS})")

@@ -63,7 +63,7 @@ def pca_contested_selections(
 def pca_prediction_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place the players about whom the forest is wrong in the component plane, to see what it misjudges."""
     league, features = League(spark, data_dir, settings), settings.model.features
-    forest, _ = fit_on_split(league.model_rows, settings.model)
+    forest, _ = fit_on_split(league.model_rows, settings.model, settings.stored.forest)
     projected = components.project(league.standardized, _fit(league), features)
     error = "IF(selected = 1, 'missed', 'not_selected') AS error"
     wrong = forest.score(projected).where("selected != predicted")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rimcast import schemas
 from rimcast.models import evaluation
 from rimcast.models.inputs import fill_gaps, is_held_out, with_split
-from rimcast.operators import labels, statistics
+from rimcast.operators import drift, labels, statistics
 from rimcast.plans.league import League
 from rimcast.runtime import output_folder, run_together
 from rimcast.schemas import PLAYER_SEASON
@@ -25,6 +25,18 @@ def feature_table(
     return features
 
 
+def defensive_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the feature table with defensive figures per possession and the points that each team allows.
+
+    Returns the keys and the further columns. The models use any of them that their features name.
+    """
+    path = f"{output_folder(spark, output_dir)}/defensive_features.parquet"
+    stored = StoredTable.write(League(spark, data_dir, settings).defensive_features, path)
+    return stored.select(*PLAYER_SEASON, "team_id", *schemas.DEFENSE_COLUMNS)
+
+
 def training_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -79,6 +91,12 @@ def feature_correlations(spark: SparkSession, data_dir: str, settings: Settings
     return statistics.correlations(statistics.standardize(past, variables, by="held_out"), variables)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far each feature has moved in the season to predict, before a stored forest is trusted with it."""
+    vectors = _vectors(League(spark, data_dir, settings).model_rows, settings)
+    return drift.distribution_drift(vectors, settings.model.features, "held_out")
+
+
 def selection_feature_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe each feature among selected and unselected players, in the past and in the season to predict."""
     vectors = _vectors(League(spark, data_dir, settings).model_rows, settings)

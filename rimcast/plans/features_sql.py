@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from rimcast.plans.common_sql import SEASON_YEAR, each, using
-from rimcast.plans.games_sql import PLAYER_SEASON_RATES
+from rimcast.plans.games_sql import CLEAN_GAME_LOGS, PADDED_LOGS, PLAYER_SEASON_RATES, TEAM_SEASON_RATES
 from rimcast.plans.labels_sql import name_key
 from rimcast.plans.ratings_sql import RATING_TERMS
 from rimcast.settings import FEATURES
@@ -16,11 +16,36 @@ JOIN (SELECT player_id, season, per, ws FROM ({RATING_TERMS})) USING (player_id,
 
 _FEATURES_BY_YEAR = f"SELECT *, {SEASON_YEAR} AS season_year FROM ({FEATURE_TABLE})"
 
-TRAINING_TABLE = f"""
-SELECT *, CAST(
-    EXISTS (FROM selections s WHERE s.player_name = f.player_name AND s.season_year = f.season_year) AS INTEGER
-) AS selected
-FROM ({_FEATURES_BY_YEAR}) f QUALIFY player_id = max(player_id) OVER (PARTITION BY player_name, season)"""
+
+def labelled(features: str) -> str:
+    return f"""
+    SELECT *, CAST(
+        EXISTS (FROM selections s WHERE s.player_name = f.player_name AND s.season_year = f.season_year) AS INTEGER
+    ) AS selected
+    FROM (SELECT *, {SEASON_YEAR} AS season_year FROM ({features})) f
+    QUALIFY player_id = max(player_id) OVER (PARTITION BY player_name, season)"""
+
+
+TRAINING_TABLE = labelled(FEATURE_TABLE)
+
+DEFENSIVE_FEATURES = using(
+    f"""
+    SELECT player_id, season, team_id, oreb, reb - oreb AS dreb, pf,
+        {each("100 * # / nullif(mins * pace / 48, 0) AS #_per100", ("dreb", "stl", "blk", "pf"))},
+        coalesce(team_games, 0) AS team_games, pts_allowed, 100 * pts_allowed / nullif(pace, 0) AS def_rating
+    FROM player_totals
+    SEMI JOIN ({FEATURE_TABLE}) USING (player_id, season)
+    JOIN ({TEAM_SEASON_RATES}) USING (team_id, season)
+    LEFT JOIN allowed USING (team_id, season)""",
+    sides=f"FROM ({PADDED_LOGS}) QUALIFY row_ord = min(row_ord) OVER (PARTITION BY game_id, team_id)",
+    allowed=f"""
+    SELECT team_id, season, count(*) AS team_games, avg(conceded) AS pts_allowed
+    FROM (
+        SELECT game_id, team_id, sum(pts) OVER game - pts AS conceded FROM sides WINDOW game AS (PARTITION BY game_id)
+        QUALIFY count(*) OVER game = 2 AND count(pts) OVER game = 2
+    ) JOIN (SELECT game_id, season FROM ({CLEAN_GAME_LOGS})) USING (game_id)
+    GROUP BY ALL""",
+)
 
 TRAINING_TABLE_FOLDED_NAMES = using(
     """
@@ -53,6 +78,21 @@ FEATURE_CORRELATIONS = using(
     past=f"FROM ({FEATURE_VECTORS}) WHERE NOT held_out",
 )
 
+FEATURE_DRIFT = f"""
+SELECT feature, n_current, n_past, max(abs(current_up_to / n_current - past_up_to / n_past)) AS distance,
+    count(*) FILTER (held_out AND amount < lowest) AS n_below,
+    count(*) FILTER (held_out AND amount > highest) AS n_above
+FROM (
+    SELECT *, count(*) FILTER (held_out) OVER whole AS n_current, count(*) FILTER (NOT held_out) OVER whole AS n_past,
+        count(*) FILTER (held_out) OVER up_to AS current_up_to, count(*) FILTER (NOT held_out) OVER up_to AS past_up_to,
+        min(amount) FILTER (NOT held_out) OVER whole AS lowest, max(amount) FILTER (NOT held_out) OVER whole AS highest
+    FROM (
+        SELECT held_out, unnest({list(FEATURES)}) AS feature, unnest([{each("round(#, 9)", FEATURES)}]) AS amount
+        FROM ({FEATURE_VECTORS})
+    )
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY amount)
+) GROUP BY ALL"""
+
 SELECTION_FEATURE_PROFILE = f"""
 SELECT held_out, selected, feature, count(*) AS n_rows, avg(amount) AS mean_value, stddev_pop(amount) AS sd_value,
     min(amount) AS min_value, median(amount) AS median_value, max(amount) AS max_value

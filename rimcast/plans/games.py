@@ -34,13 +34,14 @@ def pending_games(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def team_season_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Average each team's pace and offensive-rebound share over the season's games that count for it."""
-    return League(spark, data_dir, settings).team_rates
+    league = League(spark, data_dir, settings)
+    return rates.team_rates(league[schemas.TEAM_BOX_SCORES], league[schemas.CLEANED_GAME_LOGS])
 
 
 def player_season_sums(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sum each player's possessions and pace per season. A player missing here is not rated."""
     league = League(spark, data_dir, settings)
-    return rates.player_sums(league[schemas.PLAYER_BOX_SCORES], league.games)
+    return rates.player_sums(league[schemas.PLAYER_BOX_SCORES], league[schemas.CLEANED_GAME_LOGS])
 
 
 def player_season_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

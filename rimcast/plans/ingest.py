@@ -62,6 +62,18 @@ def payload_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return StoredTable.write(sized, f"{output_folder(spark, output_dir)}/rejects/payloads.parquet").drop("body")
 
 
+def feed_extra_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store every cell of both feeds that the typed tables have no column for, beside the keys of its row."""
+    feeds = {
+        "season": payloads.season_extras(read_table(spark, data_dir, schemas.SEASON_PAYLOADS), settings.seasons),
+        "box": payloads.box_extras(spread(read_table(spark, data_dir, schemas.BOX_PAYLOADS), "payload_id")),
+    }
+    cells = stack(rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items())
+    return StoredTable.write(cells, f"{output_folder(spark, output_dir)}/extra_cells.parquet")
+
+
 def payload_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns the season feed adds, drops, moves or leaves empty from one response to the next."""
     return payloads.header_usage(read_table(spark, data_dir, schemas.SEASON_PAYLOADS))

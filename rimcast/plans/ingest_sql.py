@@ -75,6 +75,38 @@ BOX_PAYLOAD_ROWS = using(
     )""",
 )
 
+_READ_HEADERS = ", ".join(
+    f"('{name}', '{schemas.header_of(column)}')"
+    for name, table in (_SEASON_TABLES | _BOX_TABLES).items()
+    for column in table.delivered
+    if column not in ("season", "note")
+)
+
+FEED_EXTRA_COLUMNS = using(
+    f"""
+    SELECT feed, table_name, payload_id, row_pos, game_id, team_id, player_id, header_name,
+        CASE WHEN json_type(listed, '$[*]')[pos] NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN cells[pos] END
+            AS cell_text,
+        {typed("cells[pos]", "double")} AS cell_number
+    FROM (
+        SELECT *, list_position(headers, header_name) AS pos
+        FROM (SELECT *, unnest(list_distinct(headers)) AS header_name FROM usable NATURAL JOIN listed_rows)
+    )
+    ANTI JOIN (VALUES {_READ_HEADERS}) known(table_name, header_name) USING (table_name, header_name)""",
+    usable=f"""
+    SELECT 'season' AS feed, endpoint AS table_name, payload_id, row_pos, game_id, team_id, player_id
+    FROM ({SEASON_INGEST})
+    UNION ALL SELECT 'box', target, payload_id, row_pos, game_id, team_id, player_id FROM ({BOX_PAYLOAD_ROWS})""",
+    listed_rows=" UNION ALL ".join(
+        f"SELECT {name} AS table_name, payload_id, row_pos, headers, cells, listed FROM ({_table_rows(*source)})"
+        for name, source in (
+            ("endpoint", ("season_payloads", 1, 1)),
+            ("'player'", ("box_payloads", 2, 1)),
+            ("'team'", ("box_payloads", 2, 2)),
+        )
+    ),
+)
+
 PAYLOAD_REJECTS = f"""
 SELECT feed, payload_id, reason, length(body) AS body_chars
 FROM (

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimcast import schemas
 from rimcast.models.inputs import fill_gaps
-from rimcast.operators import games, labels, rates, ratings
-from rimcast.operators.relational import is_among
+from rimcast.operators import defense, games, labels, rates, ratings
+from rimcast.operators.relational import is_among, join_keeping_left
 from rimcast.operators.statistics import standardize
 from rimcast.runtime import broadcast_summary, materialize
-from rimcast.settings import COUNTING_FEATURES, DEFAULTS, RATE_FEATURES, Settings
-from rimcast.sources.tables import read_table
-
-_PROFILE = ("season", "player_id", "player_name", "team_id", "team_abbreviation", "gp", "mins")
+from rimcast.settings import DEFAULTS, RATING_FEATURES, Settings
+from rimcast.sources.exports import read_csv
+from rimcast.sources.tables import read_parquet, read_table
 
 
 @dataclass(frozen=True)
@@ -23,7 +22,8 @@ class League:
     """The tables of one data folder and what derives from them, each built at most once.
 
     ``given`` holds DataFrames, by table name, to use in place of the folder's tables. It may also hold
-    the cleaned game logs, which are otherwise derived.
+    the cleaned game logs, which are otherwise derived. The stored stages of the settings are read in
+    place of the steps that lead to them.
     """
 
     spark: SparkSession
@@ -33,7 +33,18 @@ class League:
     seasons: Collection[str] | None = None
 
     def __getitem__(self, table: schemas.Table) -> DataFrame:
-        return self.given[table.name] if table.name in self.given else read_table(self.spark, self.data_dir, table)
+        stored = self.settings.stored
+        if table.name in self.given:
+            return self.given[table.name]
+        if table is schemas.CLEANED_GAME_LOGS and stored.cleaned_games:
+            return read_parquet(self.spark, stored.cleaned_games, table.columns)
+        if table is schemas.CLEANED_GAME_LOGS:
+            return games.clean_games(self[schemas.GAME_LOGS], self.settings.window)
+        if table is schemas.SELECTIONS and stored.selections:
+            return read_csv(self.spark, stored.selections, table.columns, schemas.LABEL_HEADERS).dropna()
+        if table in (schemas.PLAYER_BOX_SCORES, schemas.TEAM_BOX_SCORES) and stored.box_scores:
+            return read_table(self.spark, stored.box_scores, table)
+        return read_table(self.spark, self.data_dir, table)
 
     def limited_to(self, seasons: Collection[str]) -> "League":
         """Derive only these seasons. Their rows stay the same, as seasons never affect each other."""
@@ -45,10 +56,10 @@ class League:
 
     @cached_property
     def games(self) -> DataFrame:
-        """The games that count, with the team that each counts for."""
-        if schemas.CLEANED_GAME_LOGS.name in self.given:
-            return self._limit(self[schemas.CLEANED_GAME_LOGS])
-        return materialize(self._limit(games.clean_games(self[schemas.GAME_LOGS], self.settings.window)))
+        """The games that count, with the team that each counts for, ready to be read several times."""
+        cleaned = self._limit(self[schemas.CLEANED_GAME_LOGS])
+        is_stored = schemas.CLEANED_GAME_LOGS.name in self.given or self.settings.stored.cleaned_games
+        return cleaned if is_stored else materialize(cleaned)
 
     @cached_property
     def game_list(self) -> DataFrame:
@@ -103,16 +114,42 @@ class League:
 
     @cached_property
     def features(self) -> DataFrame:
-        return self.rated(*_PROFILE, *COUNTING_FEATURES, *RATE_FEATURES)
+        stored, columns = self.settings.stored, schemas.FEATURE_COLUMNS
+        if stored.feature_table:
+            return self._limit(read_csv(self.spark, stored.feature_table, columns))
+        if stored.ratings:
+            # A season is never null, so an empty field stands for empty text.
+            rated = read_csv(self.spark, stored.ratings, schemas.RATING_COLUMNS).fillna({"season": ""})
+            players = join_keeping_left(self._players, self.player_rates, schemas.PLAYER_SEASON)
+            return players.join(rated, schemas.PLAYER_SEASON).select(*columns)
+        return self.rated(*(name for name in columns if name not in RATING_FEATURES))
+
+    @cached_property
+    def defensive_features(self) -> DataFrame:
+        allowed = defense.points_allowed(self[schemas.GAME_LOGS], self.game_list)
+        return defense.with_defense(self.features, self._players, self.team_rates, allowed)
+
+    @cached_property
+    def model_features(self) -> DataFrame:
+        """``features``, and those of the defensive ones that the model is set to use."""
+        if self._further_features:
+            return self.defensive_features.select(*schemas.FEATURE_COLUMNS, *self._further_features)
+        return self.features
 
     def labelled(self, *columns: str) -> DataFrame:
-        """The training table's rows with their keys, name, ratings and label, and only the named other columns."""
+        """The training table's rows with at least their keys, name, ratings and label and the named columns."""
+        stored = self.settings.stored
+        if stored.training_table or stored.feature_table or stored.ratings:
+            return self.training
         rated = self.rated(*schemas.PLAYER_SEASON, "player_name", *columns)
         return labels.label_by_name(rated, self[schemas.SELECTIONS])
 
     @cached_property
     def training(self) -> DataFrame:
-        return labels.label_by_name(self.features, self[schemas.SELECTIONS])
+        if path := self.settings.stored.training_table:
+            columns = schemas.FEATURE_COLUMNS | self._further_features | {"season_year": "int", "selected": "int"}
+            return self._limit(read_csv(self.spark, path, columns).fillna({"season": ""}))
+        return labels.label_by_name(self.model_features, self[schemas.SELECTIONS])
 
     @cached_property
     def model_rows(self) -> DataFrame:
@@ -125,6 +162,10 @@ class League:
         features = self.settings.model.features
         return standardize(fill_gaps(self.model_rows, features), features, by="season")
 
+    @property
+    def _further_features(self) -> dict[str, str]:
+        return {name: kind for name, kind in schemas.DEFENSE_COLUMNS.items() if name in self.settings.model.features}
+
     @property
     def _players(self) -> DataFrame:
         return self._limit(self[schemas.PLAYER_TOTALS])

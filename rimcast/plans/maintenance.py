@@ -45,8 +45,6 @@ _COMPACT_COLUMNS = {
     "copies": "bigint",
 }
 
-_RATING_COLUMNS = {"player_id": "bigint", "season": "string", "per": "double", "ws": "double"}
-
 
 def box_score_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -148,7 +146,7 @@ def ratings_refresh(
     """
     league, folder = League(spark, data_dir, settings), f"{output_folder(spark, output_dir)}/refresh"
     folders.pin_settings(spark, folder, settings.seasons, settings.window)
-    stored = PartitionedTable(spark, f"{folder}/player_ratings.parquet", _RATING_COLUMNS)
+    stored = PartitionedTable(spark, f"{folder}/player_ratings.parquet", schemas.RATING_COLUMNS)
     inputs = InputStores.in_folder(spark, folder)
     feeds = (schemas.SEASON_PAYLOADS, schemas.BOX_PAYLOADS)
     backlogs = [Backlog.of(league[feed], table_path(f"{folder}/refreshed", feed)) for feed in feeds]

@@ -10,6 +10,7 @@ from rimcast import schemas
 from rimcast.operators import rates, ratings
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import flag_matches
+from rimcast.plans.games import team_season_rates
 from rimcast.plans.league import League
 from rimcast.runtime import broadcast_keys, materialize, output_folder, run_together
 from rimcast.schemas import PLAYER_SEASON
@@ -45,7 +46,8 @@ def _check_inputs(league: League) -> None:
 
 def league_constants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute each season's league totals and the constants, such as a possession's value, behind the ratings."""
-    return ratings.league_constants(League(spark, data_dir, settings).teams)
+    totals = tables.read_table(spark, data_dir, schemas.TEAM_TOTALS)
+    return ratings.league_constants(ratings.team_seasons(totals, team_season_rates(spark, data_dir, settings)))
 
 
 def unadjusted_per(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

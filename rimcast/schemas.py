@@ -172,6 +172,28 @@ CLEANED_GAME_LOGS = Table(
     required=("game_id", "team_id", "season", "row_ord"),
 )
 
+FEATURE_COLUMNS = {
+    "season": "string",
+    "player_id": "bigint",
+    "player_name": "string",
+    "team_id": "bigint",
+    "team_abbreviation": "string",
+    "gp": "bigint",
+    "mins": "double",
+    **dict.fromkeys(("pts", "reb", "ast", "stl", "blk", "tov", "fg3m"), "bigint"),
+    **dict.fromkeys(("ts_pct", "usg_pct", "pie", "per", "ws"), "double"),
+}
+
+DEFENSE_COLUMNS = {
+    **dict.fromkeys(("oreb", "dreb", "pf"), "bigint"),
+    **dict.fromkeys(("dreb_per100", "stl_per100", "blk_per100", "pf_per100"), "double"),
+    "team_games": "bigint",
+    "pts_allowed": "double",
+    "def_rating": "double",
+}
+
+RATING_COLUMNS = {"player_id": "bigint", "season": "string", "per": "double", "ws": "double"}
+
 RATING_INPUTS = (GAME_LOGS, PLAYER_TOTALS, TEAM_TOTALS, PLAYER_BOX_SCORES, TEAM_BOX_SCORES)
 DOCUMENTS = (SEASON_PAYLOADS, BOX_PAYLOADS, CSV_FILES, ROSTER_PAGES)
 INPUTS = (*RATING_INPUTS, *DOCUMENTS, SELECTIONS, COHORT_PICKS, NAME_ALIASES)

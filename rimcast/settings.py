@@ -1,6 +1,6 @@
 """Everything about a run that a user may want to change."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # The model's features, in order: seven season totals, three mean rates from the box scores, and two ratings.
 FEATURES = ("pts", "reb", "ast", "stl", "blk", "tov", "fg3m", "ts_pct", "usg_pct", "pie", "per", "ws")
@@ -85,6 +85,23 @@ class StreamSettings:
     buckets: int = 8
 
 
+@dataclass(frozen=True)
+class StoredStages:
+    """Results of earlier jobs to start from. What is named here is read, and not derived or fitted again.
+
+    Each is the path that its job wrote, such as ``training_table.csv`` or ``selection_forest`` in an output
+    folder. ``box_scores`` is the folder with both loaded tables.
+    """
+
+    cleaned_games: str | None = None
+    box_scores: str | None = None
+    ratings: str | None = None
+    feature_table: str | None = None
+    selections: str | None = None
+    training_table: str | None = None
+    forest: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     seasons: SeasonRange = SeasonRange()
@@ -92,6 +109,11 @@ class Settings:
     labels: LabelYears = LabelYears()
     model: ModelSettings = ModelSettings()
     streams: StreamSettings = StreamSettings()
+    stored: StoredStages = StoredStages()
+
+    def starting_from(self, **paths: str) -> "Settings":
+        """These settings with further ``StoredStages``."""
+        return replace(self, stored=replace(self.stored, **paths))
 
 
 DEFAULTS = Settings()

@@ -1,12 +1,13 @@
 """Headered CSV that reads back without loss, written as one file per task."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rimcast.functions.numbers import all_finite, read_as
 from rimcast.operators.numbering import Order, number_rows
 from rimcast.schemas import header_of
+from rimcast.sources.tables import require_columns
 
 ROW_INDEX = "row_index"
 
@@ -34,14 +35,20 @@ def write_indexed_csv(rows: DataFrame, path: str, order: Order, columns: list[st
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    headers: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read the declared ``columns`` by header name from files that share one header line.
 
     Everything is read as text first, so ids keep their leading zeros and ``1.0`` is a whole number.
-    For files of mixed layouts, use ``sources.deliveries``.
+    A missing column is an error, or null if it is ``optional``. For files of mixed layouts, use
+    ``sources.deliveries``.
     """
-    titles = {ROW_INDEX: UNNAMED_HEADER, **(headers or {})}
+    titles = {name: header_of(name) for name in columns} | {ROW_INDEX: UNNAMED_HEADER} | dict(headers or {})
     fields = spark.read.csv(path, multiLine=True, **_DIALECT)
-    texts = {name: f"`{titles.get(name, header_of(name))}`" for name in columns}
+    require_columns(path, (titles[name] for name in columns if name not in optional), fields.columns)
+    texts = {name: f"`{titles[name]}`" if titles[name] in fields.columns else "string(NULL)" for name in columns}
     return fields.selectExpr(*(f"{read_as(columns[name], text)} AS {name}" for name, text in texts.items()))

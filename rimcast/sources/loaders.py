@@ -16,7 +16,15 @@ from rimcast.operators.relational import first_per_key, last_per_key, stack
 from rimcast.runtime import broadcast_keys, materialize, run_together, spread
 from rimcast.settings import GameWindow, SeasonRange
 from rimcast.sources.cells import accepted, rejected
-from rimcast.sources.payloads import BOX_TABLES, FETCH_ORDER, LANDING_ORDER, box_rows, fetched_rows, season_rows
+from rimcast.sources.payloads import (
+    BOX_TABLES,
+    FETCH_ORDER,
+    LANDING_ORDER,
+    SEASON_TABLES,
+    box_rows,
+    fetched_rows,
+    season_rows,
+)
 from rimcast.sources.stored import PartitionedTable, StoredTable
 from rimcast.sources.tables import table_path
 
@@ -195,6 +203,25 @@ def load_seasons(
     run_together([*(partial(store.merge, rows) for store in stores), partial(quarantine.add, rows)])
 
 
+def publish_raw_tables(payloads: DataFrame, seasons: SeasonRange, folder: str) -> dict[str, DataFrame]:
+    """Make ``folder`` a data folder from season responses alone, and return its three tables by name.
+
+    The game logs are numbered in landing order, and of each player's and team's totals the newest fetch stays.
+    """
+    rows = materialize(season_rows(payloads, seasons))
+
+    def store(table: schemas.Table) -> tuple[str, DataFrame]:
+        fetched = fetched_rows(rows, table)
+        if table is schemas.GAME_LOGS:
+            resolved = number_rows(fetched, LANDING_ORDER, "row_ord", start=0)
+        else:
+            resolved = last_per_key(fetched, table.key, list(FETCH_ORDER))
+        return table.name, StoredTable.write(resolved, table_path(folder, table))
+
+    quarantine = partial(Quarantine.for_seasons(payloads.sparkSession, folder).replace, rows)
+    return dict(run_together([*(partial(store, table) for table in SEASON_TABLES), quarantine])[:-1])
+
+
 @dataclass(frozen=True)
 class InputStores:
     """All five inputs of the ratings and the list of games that count, stored in one folder."""

@@ -6,10 +6,11 @@ A response body is a JSON object whose ``resultSets`` lists tables, each with ``
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast import schemas
+from rimcast.functions.numbers import read_as
 from rimcast.operators.games import with_padded_ids
 from rimcast.operators.relational import derive, evaluate_once
 from rimcast.runtime import materialize, spread
@@ -39,6 +40,11 @@ _IS_ONE_OBJECT = f"""exists(array(sha1(body)), seal -> exists(
 
 _TABLE_FIELDS = "headers: array<string>, rowSet: array<array<string>>"
 
+# Group 1 is a whole key of an object; group 2 is the closing quote of any other string.
+_KEY_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|"(?:[^"\\]++|\\.)*+(")'
+
+_BOX_READER = CellReader("target", BOX_TABLES, known=["game_id"])
+
 
 def parse_payloads(payloads: DataFrame, tables_needed: int) -> DataFrame:
     """Add each response's ``tables``, or the ``reason`` why it is unusable. Works on streams too."""
@@ -86,11 +92,8 @@ def season_rows(
     Totals are wanted for one segment of the season, game logs for any. Keyless rows and unusable
     responses (one row each) carry a ``reason`` and their ``rejected_text``.
     """
-    in_segment = (F.col("endpoint") == schemas.GAME_LOGS.name) | (F.col("season_segment") == seasons.segment)
-    reader = CellReader("endpoint", {table.name: table for table in tables}, known=["season"])
-    wanted = payloads.where(F.col("endpoint").isin(*reader.tables) & F.col("season").isin(seasons.labels) & in_segment)
-    parsed = parse_payloads(spread(wanted, "payload_id"), 1)
-    return _table_rows(parsed.withColumn("table", F.expr("tables[0]")), reader)
+    reader = _season_reader(tables)
+    return _table_rows(_season_tables(payloads, seasons, reader), reader)
 
 
 def fetched_rows(rows: DataFrame, table: schemas.Table) -> DataFrame:
@@ -103,11 +106,64 @@ def box_rows(payloads: DataFrame) -> DataFrame:
 
     Keyless rows and unusable responses (one row each) carry a ``reason`` and their ``rejected_text``.
     """
+    return _table_rows(_box_tables(payloads), _BOX_READER).withColumn("note", F.expr("nullif(note, '')"))
+
+
+def season_extras(payloads: DataFrame, seasons: SeasonRange) -> DataFrame:
+    """One row per usable row of ``season_rows`` and header that its table has no column for."""
+    reader = _season_reader(SEASON_TABLES)
+    return _extra_cells(_season_tables(payloads, seasons, reader), reader, F.lit(0))
+
+
+def box_extras(payloads: DataFrame) -> DataFrame:
+    """One row per usable row of ``box_rows`` and header that is neither a key nor one of the rates."""
+    return _extra_cells(_box_tables(payloads), _BOX_READER, _index_in(F.lit(list(BOX_TABLES)), F.col("target")))
+
+
+def _season_reader(tables: Sequence[schemas.Table]) -> CellReader:
+    return CellReader("endpoint", {table.name: table for table in tables}, known=["season"])
+
+
+def _season_tables(payloads: DataFrame, seasons: SeasonRange, reader: CellReader) -> DataFrame:
+    in_segment = (F.col("endpoint") == schemas.GAME_LOGS.name) | (F.col("season_segment") == seasons.segment)
+    wanted = payloads.where(F.col("endpoint").isin(*reader.tables) & F.col("season").isin(seasons.labels) & in_segment)
+    return parse_payloads(spread(wanted, "payload_id"), 1).withColumn("table", F.expr("tables[0]"))
+
+
+def _box_tables(payloads: DataFrame) -> DataFrame:
     parsed = parse_payloads(with_padded_ids(payloads), len(BOX_TABLES))
     by_target = F.map_from_arrays(F.lit(list(BOX_TABLES)), "tables")
-    tables = parsed.select("*", F.explode_outer(by_target).alias("target", "table"))
-    rows = _table_rows(tables, CellReader("target", BOX_TABLES, known=["game_id"]))
-    return rows.withColumn("note", F.expr("nullif(note, '')"))
+    return parsed.select("*", F.explode_outer(by_target).alias("target", "table"))
+
+
+def _extra_cells(tables: DataFrame, reader: CellReader, table_number: Column) -> DataFrame:
+    """The cells under unread headers: ``cell_text`` unless they are JSON numbers, and any ``cell_number`` in them."""
+    read = F.when(F.lit(False), None)
+    for kind, table in reader.tables.items():
+        headers = [schemas.header_of(name) for name in table.delivered if name not in ("season", "note")]
+        read = read.when(F.col(reader.kind_column) == kind, F.lit(headers))
+    extras = F.transform(
+        F.array_except(F.array_compact("headers"), read),
+        lambda name: F.struct(name.alias("header_name"), _index_in(F.col("headers"), name).alias("at")),
+    )
+    # The parser gives every cell as text. In a copy with emptied strings, only numbers still start like one.
+    emptied = accepted(tables).withColumn("emptied", F.regexp_replace("body", _KEY_OR_STRING, "$1$2$2"))
+    shapes = F.get(F.expr(_tables("emptied", len(BOX_TABLES))), table_number)["rowSet"]
+    headed = emptied.select("payload_id", reader.kind_column, *reader.known, "table.*", shapes.alias("shapes"))
+    located = evaluate_once(evaluate_once(headed, "extras", extras), "positions", reader.positions())
+    rows = located.select("*", F.posexplode(F.arrays_zip("rowSet", "shapes")).alias("row_pos", "pair"))
+    keyed = evaluate_once(reader.read(rows.withColumn("cells", F.col("pair.rowSet"))), "keyless", reader.lacks_key())
+    cells = keyed.where("NOT keyless").select("*", F.inline("extras")).withColumn("cell", F.expr("get(cells, at)"))
+    return cells.selectExpr(
+        f"{reader.kind_column} AS table_name",
+        *("payload_id", "row_pos", "game_id", "team_id", "player_id", "header_name"),
+        "IF(get(pair.shapes, at) RLIKE '^[-0-9]', NULL, cell) AS cell_text",
+        f"{read_as('double', 'cell')} AS cell_number",
+    )
+
+
+def _index_in(values: Column, value: Column) -> Column:
+    return (F.array_position(values, value) - 1).cast("int")
 
 
 def _table_rows(tables: DataFrame, reader: CellReader) -> DataFrame:

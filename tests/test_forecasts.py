@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rimcast.models import evaluation, experiments
 from rimcast.models.forest import SelectionForest
 from rimcast.models.inputs import training_sample, with_fold, with_split
-from rimcast.plans import exploration, features, features_sql, forecasts
+from rimcast.plans import exploration, features, features_sql, forecasts, handover, handover_sql
 from rimcast.plans.league import League
 from rimcast.settings import FEATURES, ModelSettings, Settings
 from tests.support import csv_lines, frame, rows_of, run_sql
@@ -41,6 +41,11 @@ def scores(spark, data_dir, model_dir):
     return forecasts.forest_scores(spark, data_dir, model_dir).toPandas()
 
 
+@pytest.fixture(scope="module")
+def from_stored(scores, model_dir):
+    return Settings().starting_from(forest=f"{model_dir}/selection_forest")
+
+
 def test_the_split_is_complete_balanced_and_independent_of_layout(spark, data_dir, labels, training):
     result = features.train_test_split(spark, data_dir)
     split = result.toPandas()
@@ -69,6 +74,29 @@ def test_scores_rank_unseen_selections_high(scores, labels, model_dir):
     assert SelectionForest.load(f"{model_dir}/selection_forest").features == FEATURES
 
 
+def test_a_stored_forest_scores_supplied_seasons_without_a_fit(spark, data_dir, scores, from_stored, fitted_rows):
+    supplied = handover.score_supplied_seasons(spark, data_dir, settings=from_stored).toPandas()
+    holdout, delivered = (supplied[supplied.source == source] for source in ("holdout", "delivered"))
+    assert len(holdout.merge(scores)) == len(holdout) == (scores.season == TARGET).sum() and not fitted_rows
+    expected = run_sql(data_dir, handover_sql.DELIVERED_FEATURES).to_pandas()
+    assert len(delivered.merge(expected)) == len(delivered) == len(expected)
+    passed_over, picked = delivered.groupby("predicted").pts.mean()
+    assert 0.03 <= delivered.predicted.mean() <= 0.15 and picked >= 2 * passed_over
+
+
+def test_contributions_add_up_to_each_probability(spark, data_dir, scores, from_stored):
+    explained = forecasts.prediction_explanations(spark, data_dir, settings=from_stored).toPandas().sort_values("place")
+    probabilities = scores[scores.season == TARGET].set_index("player_id").probability
+    assert len(explained) == 12 * len(probabilities)
+    for player, rows in explained.groupby("player_id"):
+        assert sorted(rows.feature) == sorted(FEATURES) and rows.contribution.abs().is_monotonic_decreasing
+        assert set(rows.probability) == {probabilities[player]} and list(rows.place) == list(range(1, 13))
+        assert rows.base_rate.iloc[0] + rows.contribution.sum() == pytest.approx(probabilities[player], abs=1e-9)
+    assert explained.base_rate.iloc[0] == pytest.approx(scores[scores.split_name == "train"].selected.mean(), abs=0.02)
+    points = explained[explained.feature == "pts"]
+    assert points.contribution.corr(points.feature_value) >= 0.4
+
+
 def test_a_second_fit_gives_metrics_that_agree_with_the_scores(spark, data_dir, scores):
     counts = Counter(zip(scores.split_name, scores.selected, scores.predicted))
     measured = forecasts.forest_metrics(spark, data_dir).collect()

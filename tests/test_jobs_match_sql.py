@@ -13,6 +13,8 @@ from rimcast.plans import (
     features_sql,
     games,
     games_sql,
+    handover,
+    handover_sql,
     ingest,
     ingest_sql,
     labels,
@@ -33,6 +35,9 @@ EXPECTED = {
     ingest.box_payload_rows: ingest_sql.BOX_PAYLOAD_ROWS,
     ingest.payload_rejects: ingest_sql.PAYLOAD_REJECTS,
     ingest.payload_header_drift: ingest_sql.PAYLOAD_HEADER_DRIFT,
+    ingest.feed_extra_columns: ingest_sql.FEED_EXTRA_COLUMNS,
+    handover.raw_table_handover: handover_sql.RAW_TABLE_HANDOVER,
+    handover.relabel_stored_features: handover_sql.RELABELLED_FEATURES,
     games.clean_game_logs: games_sql.CLEAN_GAME_LOGS,
     games.pending_games: games_sql.PENDING_GAMES,
     games.team_season_rates: games_sql.TEAM_SEASON_RATES,
@@ -58,6 +63,8 @@ EXPECTED = {
     labels.label_name_suggestions: labels_sql.LABEL_NAME_SUGGESTIONS,
     labels.namesake_collisions: labels_sql.NAMESAKE_COLLISIONS,
     features.feature_table: features_sql.FEATURE_TABLE,
+    features.defensive_features: features_sql.DEFENSIVE_FEATURES,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.training_table: features_sql.TRAINING_TABLE,
     features.training_table_folded_names: features_sql.TRAINING_TABLE_FOLDED_NAMES,
     features.feature_vectors: features_sql.FEATURE_VECTORS,

@@ -1,5 +1,6 @@
 """Stored tables and their loaders: repeats, stops and reruns."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -63,8 +64,10 @@ def test_a_missing_table_is_empty_and_an_existing_one_is_not_started_again(spark
 
 def test_a_folder_with_other_columns_or_partitions_is_neither_read_nor_changed(spark, table):
     before, rows = data_files(table.path), frame(spark, COLUMNS, [(9, "new", "z")])
-    for foreign in (StoredTable(spark, table.path, COLUMNS), PartitionedTable(spark, table.path, COLUMNS | {"n": "int"})):
-        for use in (lambda _: foreign.read(), foreign.start_from, foreign.append, foreign.overwrite):
+    for foreign in (StoredTable(spark, table.path, COLUMNS), replace(table, columns=COLUMNS | {"more": "int"})):
+        with pytest.raises(FolderInUse):
+            foreign.read()
+        for use in (foreign.start_from, foreign.append, foreign.overwrite):
             with pytest.raises(FolderInUse):
                 use(rows)
     assert data_files(table.path) == before
