@@ -15,9 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rimcast import schemas
 from rimcast.operators import box_scores, games, labels, rates
-from rimcast.operators.relational import flag_matches, stack
-from rimcast.runtime import broadcast_keys, materialize
-from rimcast.schemas import PLAYER_SEASON
+from rimcast.operators.relational import stack
+from rimcast.runtime import materialize
 from rimcast.settings import DEFAULTS, RATE_FEATURES, GameWindow, LabelYears, SeasonRange
 from rimcast.sources import pages, payloads
 from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore, load_seasons
@@ -118,10 +117,8 @@ def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: st
         if touched := seen.partitions_of(arrived):
             known = seen.read_partitions(touched).select(whole_row.alias("known"))
             seen.append(arrived.join(known, whole_row == F.col("known"), "left_anti"))
-            players = broadcast_keys(arrived.select(PLAYER_SEASON), touched.total())
-            their_rows = flag_matches(seen.read_partitions(touched), players, PLAYER_SEASON, "changed").where("changed")
-            means = rates.player_means(their_rows).withColumn("folder", filed_under)
-            averages.upsert(materialize(means), PLAYER_SEASON)
+            means = rates.player_means(seen.read_partitions(touched))
+            averages.replace_partitions(means.withColumn("folder", filed_under))
 
     return StreamJob(player_box_scores, update, lambda: averages.read().drop("folder"))
 
