@@ -12,16 +12,16 @@ import xxhash
 CHUNK_BYTES = 4 << 20
 
 
-def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive rows with about ``size`` bytes of text, which bounds the working arrays. No text is cut."""
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive rows with about ``CHUNK_BYTES`` of text, which bounds the working arrays. No text is cut."""
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of batches with a ``text`` column, in the portions of ``chunk_slices``."""
-    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"], size))
+    return (batch[rows] for batch in batches for rows in chunk_slices(batch["text"]))
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,6 @@ from rimcast.sources import folders
 
 TEXT_BYTES_PER_PART = 256 << 20
 
-_TEXT_BYTES_PER_BATCH = 12 << 20
 _TOKENS_PER_BATCH = 1 << 21
 _PARTS = pa.schema({"name": pa.string(), "id_type": pa.string(), "n_docs": pa.int64(), "n_tokens": pa.int64()})
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
@@ -77,10 +76,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     address, shipped = files.new_folder(spark, folder), spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = chunks(batches, _TEXT_BYTES_PER_BATCH)
+        waiting = chunks(batches)
         if (first := next(waiting, None)) is not None:
-            name, encoder = files.attempt_name(), Encoder(shipped.value, id_type)
-            n_docs, n_tokens = _write_part(f"{address}/{name}", chain([first], waiting), encoder, end_id)
+            name, encoder = files.attempt_name(), Encoder(shipped.value)
+            n_docs, n_tokens = _write_part(f"{address}/{name}", chain([first], waiting), encoder, end_id, id_type)
             yield pa.record_batch([[name], [id_type], [n_docs], [n_tokens]], schema=_PARTS)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -109,7 +108,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartitionByRange(max(manifest.count(), 1), "name").mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 
-def _write_part(stem: str, batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> tuple[int, int]:
+def _write_part(
+    stem: str, batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, id_type: str
+) -> tuple[int, int]:
     n_docs = n_tokens = 0
     with (
         files.create(f"{stem}.tokens") as tokens,
@@ -119,7 +120,7 @@ def _write_part(stem: str, batches: Iterable[pa.RecordBatch], encoder: Encoder,
         offsets.write(np.zeros(1, "<u8"))
         for batch in batches:
             ids, places = encoder.encode(batch["text"])
-            tokens.write(np.insert(ids, places[1:], end_id))
+            tokens.write(np.insert(ids.astype(id_type), places[1:], end_id))
             offsets.write((n_tokens + places + np.arange(len(places)))[1:].astype("<u8"))
             doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
             n_docs, n_tokens = n_docs + len(batch), n_tokens + len(ids) + len(batch)

@@ -7,6 +7,7 @@ times faster. Tokenizers of any other kind get the whole texts.
 
 import json
 import os
+import re
 import string
 
 import numpy as np
@@ -15,11 +16,18 @@ from tokenizers import Tokenizer
 
 from rimcast.llm.batches import raw_bytes
 
-_CACHE_BYTES = 96 << 20
-_PIECES_PER_CALL = 128
+_CACHE_BYTES = 12 << 20
 
-# Kinds of byte. A mark is a space or punctuation, and a lead opens a character from U+00C0 to U+07FF.
-_OTHER, _LETTER, _MARK, _SPACE, _NEWLINE, _LEAD = range(6)
+# Kinds of byte. A lead opens a character from U+00C0 to U+07FF, none of which is white space. Marks are the
+# digits and punctuation of ASCII; those that occur in special tokens are reserved.
+_OTHER, _LEAD, _LETTER, _RESERVED, _MARK, _SPACE, _NEWLINE = range(7)
+
+# Latin or Cyrillic letters after at most one space, which the byte-level splitter leaves whole.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+
+# A byte-level vocabulary spells a byte as in Latin-1 if that is visible, and the others from U+0100 on.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLINGS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 def default_tokenizer_path() -> str:
@@ -30,11 +38,11 @@ def default_tokenizer_path() -> str:
 class Encoder:
     """A tokenizer, given as the text of its JSON file, with a bounded memory of the pieces it has encoded."""
 
-    def __init__(self, definition: str, id_type: str):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._id_type = np.dtype(id_type)
+        self._model = self._tokenizer.model
         self._byte_kinds = _byte_kinds(json.loads(definition))
         self._forget()
 
@@ -42,55 +50,59 @@ class Encoder:
         """The ids of all texts back to back, and the offsets of the texts among them."""
         data, offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = _safe_cuts(self._byte_kinds[data])
+        if self._byte_kinds is not None:
+            is_cut[2:-1] = _safe_cuts(self._byte_kinds[data])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         codes = self._learn(pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)))
-        packed, places = raw_bytes(self._packed_ids.take(codes))
-        return packed.view(self._id_type), places[np.searchsorted(cuts, offsets)] // self._id_type.itemsize
+        ids = self._ids.take(codes)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _forget(self) -> None:
-        self._pieces, self._packed_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def _learn(self, pieces: pa.Array) -> pa.Array:
         """Encode the pieces that are new, and return where each piece is in the memory."""
-        if self._pieces.nbytes + self._packed_ids.nbytes > _CACHE_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces = coded.dictionary
-        new = (self._pieces.slice(at, _PIECES_PER_CALL) for at in range(known, len(self._pieces), _PIECES_PER_CALL))
-        self._packed_ids = pa.concat_arrays([self._packed_ids, *map(self._pack, new)])
+        new = pa.array(map(self._ids_of, coded.dictionary[known:].to_numpy(zero_copy_only=False)), self._ids.type)
+        self._pieces, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new])
         return coded.indices[known:]
 
-    def _pack(self, pieces: pa.Array) -> pa.Array:
-        """The ids of each piece, as bytes."""
-        plain = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(plain, is_pretokenized=True, add_special_tokens=False)
-        places = np.searchsorted(encoding.word_ids, np.arange(len(plain) + 1)) * self._id_type.itemsize
-        buffers = [None, pa.py_buffer(places), pa.py_buffer(np.array(encoding.ids, self._id_type))]
-        return pa.Array.from_buffers(pa.large_binary(), len(plain), buffers)
+    def _ids_of(self, piece: str) -> list[int]:
+        if self._byte_kinds is not None and _ONE_WORD.fullmatch(piece):
+            spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
 
 
 def _safe_cuts(kinds: np.ndarray) -> np.ndarray:
     """For each byte from the third on, whether a byte-level tokenizer surely starts afresh there."""
+    is_visible = (kinds >= _LETTER) & (kinds <= _MARK)
     earlier, before, here = kinds[:-2], kinds[1:-1], kinds[2:]
-    after_letter = (before == _LETTER) & (here >= _MARK) & (here <= _NEWLINE)
-    before_space = (here == _SPACE) & ((before == _MARK) | (earlier == _LEAD))
-    line_start = (here == _LETTER) & (before == _NEWLINE) & ((earlier == _LETTER) | (earlier == _MARK))
+    after_letter = (before == _LETTER) & (here >= _MARK)
+    before_space = (here == _SPACE) & (is_visible[1:-1] | (earlier == _LEAD))
+    line_start = (here == _LETTER) & (before == _NEWLINE) & is_visible[:-2]
     return after_letter | before_space | line_start
 
 
-def _byte_kinds(definition: dict) -> np.ndarray:
-    """The kind of each byte value. For a tokenizer whose texts must not be cut, all are ``_OTHER``."""
-    kinds, added = np.full(256, _OTHER, np.uint8), definition.get("added_tokens", ())
-    splitter = definition.get("pre_tokenizer") or {}
-    is_plain = {"type": "ByteLevel", "add_prefix_space": False}.items() <= splitter.items()
-    reserved = {character for token in added for character in token["content"]}
-    strips = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    rewrites = definition.get("normalizer") or strips or reserved & {" ", "\n"}
-    if is_plain and splitter.get("use_regex", True) and not rewrites:
-        kinds[[ord(letter) for letter in string.ascii_letters]] = _LETTER
-        kinds[[ord(mark) for mark in string.punctuation if mark not in reserved]] = _MARK
-        kinds[ord(" ")], kinds[ord("\n")], kinds[0xC3:0xE0] = _SPACE, _NEWLINE, _LEAD
+def _byte_kinds(definition: dict) -> np.ndarray | None:
+    """The kind of each byte value, or None for a tokenizer whose texts must not be cut."""
+    splitter, special = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
+    is_plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
+    if not is_plain or definition.get("normalizer") or any(map(_reaches_into_words, special)):
+        return None
+    kinds, reserved = np.full(256, _OTHER, np.uint8), "".join(token["content"] for token in special)
+    kinds[list(string.ascii_letters.encode())] = _LETTER
+    for mark in string.digits + string.punctuation:
+        kinds[ord(mark)] = _RESERVED if mark in reserved else _MARK
+    kinds[ord(" ")], kinds[ord("\n")], kinds[0xC3:0xE0] = _SPACE, _NEWLINE, _LEAD
     return kinds
+
+
+def _reaches_into_words(token: dict) -> bool:
+    """Whether a special token depends on its neighbours, holds white space, or could be part of a word."""
+    text = token["content"]
+    return token["lstrip"] or token["rstrip"] or token["single_word"] or text.split() != [text] or text.isalpha()
