@@ -2,6 +2,9 @@
 
 Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``. Every stage's result is stored as Parquet and
 read back for the next, so a lost executor repeats no earlier stage and each step can be inspected.
+
+All stages take texts of any length and empty tables. All but the last return the columns that they were
+given, whatever their names, and rows as they were.
 """
 
 import argparse
@@ -19,27 +22,42 @@ from rimcast.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train a quality classifier on the documents' weak labels, and drop those that it rejects."""
+    """Train a quality classifier on the documents' weak labels, and drop those that it rejects.
+
+    A null text, or one without words, is rejected. Repeated rows share their verdict.
+    """
     return fit_quality_scorer(docs).keep_good(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    One row stays per id. Rows without an id or without words have no duplicates and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Each row is judged by its text alone, and a null or empty text is clean.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to the weights 1, 2, 3 in turn. A document appears once for each use, up to three times."""
+    """Bring the sources to the weights 1, 2, 3 in turn. A document appears once for each use, up to three times.
+
+    Null is a source of its own, repeated rows count separately, and a text without words is not taken.
+    """
     return plan_mix(docs, cyclic_weights(docs)).documents()
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and return each document's place in them and the checksum of its ids."""
+    """Write the token files, and return each document's place in them and the checksum of its ids.
+
+    Every row is written, also where an id repeats. A null text is empty, and null ids come last.
+    """
     return export_tokens(docs, output_dir)
 
 
