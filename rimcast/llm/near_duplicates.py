@@ -4,8 +4,9 @@
 2. Each band of a signature names a bucket. Only documents that share a bucket are looked at again.
 3. Every such document is compared with one other: its *hub*, the best-connected document that it meets
    in any bucket. That joins up the bulk of a group of copies in linear time, however large it is.
-4. Buckets that still span several components are *disputed*. A member that shares too few shingles with
-   other components can have no further link and leaves, which clears the buckets of mere boilerplate.
+4. Buckets that still span several components are *disputed*. The shingles that a member shares with other
+   components limit how large a partner it can have. It leaves the buckets that hold none so small, which
+   clears those of common passages and of templates just below the threshold.
 5. What is still disputed is compared in full, in tiles of bounded size that each emit a spanning forest.
    Members of the largest component are not compared with each other again.
 
@@ -66,8 +67,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_do
 
     labelled = members.join(rough.toDF("id", "component"), "id", "left")
     disputed = materialize(_disputed(labelled.withColumn("component", F.coalesce("component", "id"))))
-    viable = materialize(_with_enough_shared(disputed, candidates, minhash))
-    rest = _compare(_tiles(materialize(_disputed(viable)), block_docs), candidates, minhash)
+    viable = materialize(_with_largest_partner(disputed, candidates, minhash))
+    rest = _compare(_tiles(materialize(_arena_seats(viable)), block_docs), candidates, minhash)
 
     components = connected_components(copies.union(rough).union(rest)).toDF("id", "component")
     return sketches.select("id", "size").join(components, "id", "left").selectExpr(
@@ -120,21 +121,24 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return pairs.withColumn("component", F.col("id"))
 
 
+def _spans_components() -> Column:
+    return (F.min("component") < F.max("component")).alias("is_split")
+
+
 def _disputed(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with only those ``buckets`` and with their ``arenas``.
+    """The members of buckets that span several components, with only those ``buckets``."""
+    seats = members.select("id", "component", "hub", F.explode("buckets").alias("bucket"))
+    split = seats.groupBy("bucket").agg(_spans_components()).where("is_split")
+    in_dispute = look_up(seats, split, "bucket", "left_semi")
+    return in_dispute.groupBy("id", "component", "hub").agg(F.collect_set("bucket").alias("buckets"))
 
-    A bucket's arena is the best hub of its members. Overlapping buckets mostly share it, and are compared as one.
-    """
-    seats = members.withColumn("bucket", F.explode("buckets")).drop("buckets", "arenas")
-    is_split = (F.min("component") < F.max("component")).alias("is_split")
-    split = seats.groupBy("bucket").agg(is_split, F.max("hub")["id"].alias("arena")).where("is_split")
-    return look_up(seats, split, "bucket").groupBy(seats.drop("bucket").columns).agg(
-        F.collect_set("bucket").alias("buckets"), F.collect_set("arena").alias("arenas")
-    )
 
+def _with_largest_partner(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could still link to another component, with their ``size`` and that of the largest partner.
 
-def _with_enough_shared(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members, with their ``size``, of whose shingles enough occur in other components to allow a link."""
+    A link needs ``(100 + percent) * intersection >= percent * (size + partner's size)``, and no intersection
+    exceeds the number of a member's shingles that occur in other components.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -145,21 +149,33 @@ def _with_enough_shared(members: DataFrame, candidates: DataFrame, minhash: MinH
 
     texts = candidates.join(join_side(members.select("id", "component")), "id")
     shingles = texts.select("id", "component", "text").mapInArrow(spread, from_arrow_schema(_SHINGLES))
-    is_split = (F.min("component") < F.max("component")).alias("is_split")
-    common = shingles.groupBy("shingle").agg(is_split).where("is_split")
+    common = shingles.groupBy("shingle").agg(_spans_components()).where("is_split")
     shared = look_up(shingles, common, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
-    sizes = texts.groupBy("id").agg(F.min("size").alias("least_size"), F.sum("size").alias("size"))
-    viable = shared.join(sizes, "id").where(100 * F.col("shared") >= minhash.percent * F.col("least_size"))
-    return members.join(viable.select("id", "size"), "id")
+    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
+    sizes = texts.groupBy("id").agg(F.min("size").alias("size"), places.alias("places"))
+    viable = shared.join(sizes, "id").where(100 * F.col("shared") >= minhash.percent * F.col("size"))
+    largest_partner = F.expr(f"shared * {100 + minhash.percent} DIV {minhash.percent} - size")
+    return members.join(viable.withColumn("largest_partner", largest_partner), "id")
+
+
+def _arena_seats(members: DataFrame) -> DataFrame:
+    """One row for each member and ``arena`` in which it still has to be compared.
+
+    A bucket's arena is the best hub of its members. Overlapping buckets mostly share it, and are compared as one.
+    """
+    seats = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    buckets = seats.groupBy("bucket").agg(
+        _spans_components(), F.min("size").alias("smallest"), F.max("hub")["id"].alias("arena")
+    )
+    needed = look_up(seats, buckets.where("is_split"), "bucket").where("smallest <= largest_partner")
+    return needed.select("id", "component", "places", "arena").distinct()
 
 
-def _tiles(members: DataFrame, block_docs: int) -> DataFrame:
+def _tiles(seats: DataFrame, block_docs: int) -> DataFrame:
     """Deal each arena into blocks, and name for every member the pairs of blocks that it is compared in.
 
     The members of the arena's heaviest component fill the last blocks, which never meet each other.
     """
-    places = F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places")
-    seats = members.select("id", "component", places, F.explode("arenas").alias("arena"))
     parties = seats.groupBy("arena", "component").agg(F.sum("places").alias("places"))
     heaviest = F.max(F.struct("places", "component"))
     arenas = parties.groupBy("arena").agg(
@@ -173,7 +189,7 @@ def _tiles(members: DataFrame, block_docs: int) -> DataFrame:
     def tile(other: Column) -> Column:
         return F.xxhash64("arena", F.least(block, other), F.greatest(block, other))
 
-    dealt = look_up(seats, arenas, "arena")
+    dealt = look_up(seats, arenas.where(outer > 0), "arena")
     dealt = dealt.withColumn("block", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return dealt.select("id", "component", F.transform(F.array_remove(partners, block), tile).alias("tiles"))
@@ -194,4 +210,5 @@ def _compare(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataF
             yield pa.record_batch([list(ends) for ends in zip(*links)], schema=_LINKS)
 
     rows = seats.join(candidates, "id").select(F.explode("tiles").alias("tile"), "component", "signature", "text")
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, from_arrow_schema(_LINKS))
+    # Tiles differ widely in size, which ranges even out and hashing does not.
+    return rows.repartitionByRange("tile").sortWithinPartitions("tile").mapInArrow(link, from_arrow_schema(_LINKS))
