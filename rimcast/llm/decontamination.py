@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.llm.columns import gaps_between, let, matches, merged_spans, text_or_empty, unused_name
-from rimcast.llm.joins import join_side
+from rimcast.llm.joins import join_by_content, join_side
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -40,14 +40,14 @@ def mark_contamination(
     """
     digest, found = unused_name(docs, "digest"), unused_name(docs, "found")
     hits = _verified_hits(docs, _benchmark_windows(benchmark, window_words))
+    places = F.collect_set(F.struct("start", "end"))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     per_text = hits.groupBy(F.col("digest").alias(digest)).agg(
-        F.struct(
-            merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        ).alias(found)
+        F.struct(merged_spans(places).alias("spans"), item_ids.alias("item_ids")).alias(found),
+        (F.count("*") / F.size(places)).alias("copies"),
     )
     spans = F.coalesce(F.col(found)["spans"], F.array())
-    marked = docs.join(join_side(per_text), _digest() == F.col(digest), "left").withColumns(
+    marked = join_by_content(docs.withColumn(digest, _digest()), per_text, digest, "doc_id").withColumns(
         {
             "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
             "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
@@ -85,8 +85,8 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The text beside the whole ``row``, whose columns no result can then replace."""
-    return docs.select("text", F.struct("*").alias("row"))
+    """The id and text beside the whole ``row``, whose columns no result can then replace."""
+    return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

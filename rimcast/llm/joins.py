@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.llm.columns import unused_name
 from rimcast.runtime import materialize
 
 # A session setting with the largest table, in bytes, that may be sent to every executor.
@@ -17,9 +18,27 @@ def join_side(rows: DataFrame) -> DataFrame:
     sort-merge join whose hot keys Spark's adaptive execution splits. The result is the same.
     """
     stored = materialize(rows)
-    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-    return stored.hint("broadcast" if (size or 0) <= limit else "merge")
+    return stored.hint("broadcast" if _is_small(stored) else "merge")
+
+
+def join_by_content(rows: DataFrame, contents: DataFrame, digest: str, row_id: str) -> DataFrame:
+    """Add to ``rows`` the columns that ``contents`` holds for their ``digest``, or nulls.
+
+    ``contents`` has one row per digest, with its number of ``copies`` among the rows. It is broadcast if
+    small. Otherwise the digests with more than a task's share are salted by ``row_id``. Spark cannot be left
+    to split them, because it goes by compressed bytes and copies compress to almost nothing.
+    """
+    stored = materialize(contents)
+    if _is_small(stored):
+        return rows.join(F.broadcast(stored.drop("copies")), digest, "left")
+    (total,), lane = stored.agg(F.sum("copies")).first(), unused_name(rows, "lane")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = stored.withColumn(lane, F.ceil(F.col("copies") * tasks / total)).drop("copies")
+    # Fewer digests than there are tasks can have more than one lane.
+    hot = F.broadcast(sized.where(F.col(lane) > 1).select(digest, lane))
+    salted = rows.join(hot, digest, "left").withColumn(lane, F.pmod(F.xxhash64(row_id), F.coalesce(lane, F.lit(1))))
+    in_every_lane = sized.withColumn(lane, F.explode(F.sequence(F.lit(0), F.col(lane) - 1)))
+    return salted.join(in_every_lane.hint("merge"), [digest, lane], "left").drop(lane)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -30,3 +49,8 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     """
     inverted = summary.withColumn("inverted_key", F.bitwise_not(key)).drop(key)
     return rows.join(inverted, F.bitwise_not(key) == F.col("inverted_key"), how).drop("inverted_key")
+
+
+def _is_small(stored: DataFrame) -> bool:
+    (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= int(stored.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))

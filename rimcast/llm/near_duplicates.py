@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rimcast.llm.batches import chunks
 from rimcast.llm.columns import text_or_empty, unused_name
 from rimcast.llm.components import connected_components
-from rimcast.llm.joins import join_side, look_up
+from rimcast.llm.joins import join_by_content, join_side, look_up
 from rimcast.llm.minhash import BYTES_PER_MINIMUM, MinHash, Sketch
 from rimcast.runtime import materialize
 
@@ -56,8 +56,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_do
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
     sketches = materialize(_sketches(texts, minhash))
     linkable = sketches.where("id IS NOT NULL AND size > 0")
-    firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    with_first = linkable.join(join_side(firsts.drop("last")), "digest", "left")
+    firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    with_first = join_by_content(linkable, firsts.where("copies > 1"), "digest", "id")
     copies = with_first.where("id > first").select("id", "first")
 
     members = materialize(_bucket_members(with_first.where("first IS NULL OR id = first"), minhash))

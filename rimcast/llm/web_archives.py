@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rimcast.llm import files, warc, zip_directory
 from rimcast.llm.columns import text_or_empty
-from rimcast.llm.joins import join_side
+from rimcast.llm.joins import join_by_content
 from rimcast.llm.zip_directory import DamagedArchive
 from rimcast.runtime import materialize
 from rimcast.sources import folders
@@ -57,7 +57,7 @@ def write_packages(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
     originals = rows.groupBy("content").agg(first, F.count("*").alias("copies")).where("copies > 1")
-    marked = rows.join(join_side(originals.drop("copies")), "content", "left").selectExpr(
+    marked = join_by_content(rows, originals, "content", "page_id").selectExpr(
         "page_id", "url", "payload", "nullif(original.page_id, page_id) AS refers_to", "original.url AS original_url"
     )
 
