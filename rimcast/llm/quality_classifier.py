@@ -84,7 +84,7 @@ def fit_quality_scorer(
     lot, texts = draw("text", seed=seed), docs.select(text_or_empty().alias("text"))
     drawn = texts.where(lot * n_docs < max_training_docs).where(F.col("text").rlike(WORD)).distinct()
     n_folds = min(n_docs, max_training_docs) // _DOCS_PER_FOLD or 1
-    sample = with_votes(drawn, labellers).orderBy(lot).limit(max_training_docs)
+    sample = with_votes(drawn.orderBy(lot).limit(max_training_docs).repartition(n_folds), labellers)
 
     def fit(fold: pa.Table) -> pa.Table:
         fold = fold.sort_by("text")
