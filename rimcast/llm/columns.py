@@ -53,22 +53,3 @@ def last_at_most(ordered: Column, length: int, value: Column) -> Column:
 def draw(*values: Column | str, seed: int) -> Column:
     """A number from 0 up to 1 that looks random but depends on the values and the seed alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(1 << 53)
-
-
-def gaps_between(spans: Column, end: Column) -> Column:
-    """The stretches before, between and after sorted, disjoint spans with a ``start`` and an ``end``."""
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], end)
-    return F.zip_with(starts, ends, lambda first, last: F.struct(first.alias("start"), last.alias("end")))
-
-
-def merged_spans(spans: Column) -> Column:
-    """The union of spans with a ``start`` and an exclusive ``end``, as sorted spans that do not touch."""
-
-    def merge(starts: Column, ends: Column) -> Column:
-        # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
-        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
-        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
-        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-
-    edges = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
-    return let(edges, lambda sides: merge(sides[0], sides[1]))

@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rimcast.llm.columns import gaps_between, let, merged_spans, text_or_empty, unused_name
+from rimcast.llm.columns import text_or_empty
 
 REACH = 300
 
@@ -84,31 +84,39 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     Every row is scanned whole and by itself, so other columns may be null and repeated rows stay. A null
     or empty text has no parts, and an empty table gives an empty result.
     """
-    return docs.withColumn("credentials", _scan(reach))
+
+    @F.arrow_udf(from_arrow_type(_SPANS))
+    def credentials(texts: pa.Array) -> pa.Array:
+        return pa.array(_scan(texts, reach), _SPANS)
+
+    return docs.withColumn("credentials", credentials(text_or_empty()))
 
 
 def redact_credentials(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
     """All rows, with each stretch of text that ``find_credentials`` reports replaced by ``mask``. Null stays null."""
-    found = unused_name(docs, "found")
 
-    def masked(text: Column) -> Column:
-        gaps = gaps_between(merged_spans(F.col(found)), F.length(text))
-        kept = F.transform(gaps, lambda gap: text.substr(gap["start"] + 1, gap["end"] - gap["start"]))
-        return F.array_join(kept, mask)
+    @F.arrow_udf("string")
+    def redacted(texts: pa.Array) -> pa.Array:
+        found = zip(texts, _scan(texts, reach))
+        return pa.array([_masked(text.as_py(), spans, mask) if spans else None for text, spans in found], pa.string())
 
-    redacted = F.when(F.size(found) > 0, let(text_or_empty(), masked)).otherwise(F.col("text"))
-    return docs.withColumn(found, _scan(reach)).withColumn("text", redacted).drop(found)
+    return docs.withColumn("text", F.coalesce(redacted(text_or_empty()), "text"))
 
 
-def _scan(reach: int) -> Column:
-    @F.arrow_udf(from_arrow_type(_SPANS))
-    def credentials(texts: pa.Array) -> pa.Array:
-        # One automaton over the whole batch rules out most texts before Python looks at any.
-        suspects = pc.match_substring_regex(texts, _ANY_PART).to_pylist()
-        found = [_link(_parts(texts[row].as_py()), reach) if suspect else [] for row, suspect in enumerate(suspects)]
-        return pa.array(found, _SPANS)
+def _scan(texts: pa.Array, reach: int) -> list[list[tuple]]:
+    # One automaton over the whole batch rules out most texts before Python looks at any.
+    suspects = pc.match_substring_regex(texts, _ANY_PART).to_pylist()
+    return [_link(_parts(texts[row].as_py()), reach) if suspect else [] for row, suspect in enumerate(suspects)]
+
 
-    return credentials(text_or_empty())
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
+    """The text with one mask for each run of spans that overlap or touch."""
+    kept, done = [], 0
+    for _, start, end, _ in spans:
+        if start > done or not kept:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return mask.join([*kept, text[done:]])
 
 
 def _parts(text: str) -> list[Part]:

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.columns import gaps_between, let, matches, merged_spans, text_or_empty, unused_name
+from rimcast.llm.columns import let, matches, text_or_empty, unused_name
 from rimcast.llm.joins import join_by_content, join_side
 
 WINDOW_WORDS = 13
@@ -43,7 +43,7 @@ def mark_contamination(
     places = F.collect_set(F.struct("start", "end"))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     per_text = hits.groupBy(F.col("digest").alias(digest)).agg(
-        F.struct(merged_spans(places).alias("spans"), item_ids.alias("item_ids")).alias(found),
+        F.struct(_merged_spans(places).alias("spans"), item_ids.alias("item_ids")).alias(found),
         (F.count("*") / F.size(places)).alias("copies"),
     )
     spans = F.coalesce(F.col(found)["spans"], F.array())
@@ -75,7 +75,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
     marked = mark_contamination(_packed(docs), benchmark, window_words)
 
     def outside_spans(pieces: Column) -> Column:
-        gaps = gaps_between(F.col("hit_spans"), F.size(pieces))
+        gaps = _gaps_between(F.col("hit_spans"), F.size(pieces))
         return F.flatten(F.transform(gaps, lambda gap: F.slice(pieces, gap["start"] + 1, gap["end"] - gap["start"])))
 
     lead = F.regexp_extract(text_or_empty(), f"^[{_SEPARATORS}]*", 0)
@@ -127,3 +127,22 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
 
 def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def _gaps_between(spans: Column, end: Column) -> Column:
+    """The stretches before, between and after sorted, disjoint spans with a ``start`` and an ``end``."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], end)
+    return F.zip_with(starts, ends, lambda first, last: F.struct(first.alias("start"), last.alias("end")))
+
+
+def _merged_spans(spans: Column) -> Column:
+    """The union of spans with a ``start`` and an exclusive ``end``, as sorted spans that do not touch."""
+
+    def merge(starts: Column, ends: Column) -> Column:
+        # With starts and ends sorted apart, a gap lies wherever a start exceeds the end before it.
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    edges = F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"]))
+    return let(edges, lambda sides: merge(sides[0], sides[1]))
