@@ -29,6 +29,7 @@ BYTES_PER_TASK = 128 << 20
 
 _WARC_MEMBER, _INDEX_MEMBER, _PAGES_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj", "pages/pages.jsonl"
 _BATCH_BYTES = 8 << 20
+_MAX_GAP_BYTES = 64 << 10
 _INDEX_BATCH_ROWS = 10_000
 
 _PACKAGES = pa.schema({"name": pa.string(), "n_records": pa.int64()})
@@ -198,10 +199,27 @@ def _index_entry(line: bytes, archives: dict[str, tuple[int, int]]) -> dict:
 
 
 def _records(entries: Iterable[dict]) -> Iterator[dict]:
-    for package, own_entries in groupby(entries, key=lambda entry: entry["package"]):
+    for (package, error), own_entries in groupby(entries, key=lambda entry: (entry["package"], entry["error"])):
+        if error:
+            yield from own_entries
+            continue
         with files.open_ranged(package) as file:
-            for entry in own_entries:
-                yield entry if entry["error"] else entry | _decoded(file.read_at(entry["length"], entry["offset"]))
+            for start, end, neighbours in _ranges(own_entries):
+                stored = file.read_at(end - start, start)
+                for entry in neighbours:
+                    yield entry | _decoded(stored[entry["offset"] - start : entry["offset"] - start + entry["length"]])
+
+
+def _ranges(entries: Iterable[dict]) -> Iterator[tuple[int, int, list[dict]]]:
+    """Gather records that lie close together, so that a remote store gets a few large requests."""
+    start, end, neighbours = 0, 0, []
+    for entry in entries:
+        if neighbours and (entry["offset"] - end > _MAX_GAP_BYTES or end - start >= _BATCH_BYTES):
+            yield start, end, neighbours
+            neighbours = []
+        neighbours.append(entry)
+        start, end = neighbours[0]["offset"], max(end, entry["offset"] + entry["length"])
+    yield start, end, neighbours
 
 
 def _decoded(stored: bytes) -> dict:

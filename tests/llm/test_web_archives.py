@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zipfile
 
 import pyarrow as pa
 import pytest
 
-from rimcast.llm import jobs, warc, zip_directory
+from rimcast.llm import jobs, warc, web_archives, zip_directory
 from rimcast.llm.joins import BROADCAST_LIMIT
 from rimcast.llm.web_archives import fetch_records, read_index, read_packages, write_packages
 from tests.llm.corpus import configured, sample_rows
@@ -69,7 +70,8 @@ def test_odd_pages_and_copies(spark, tmp_path, limit):
 
 
 def test_packages_open_with_standard_tools_and_single_records_can_be_fetched(spark, tmp_path):
-    pages = [(number, f"https://www.example.org/{number}", f"<p>{number}</p>") for number in range(9)]
+    bodies = [random.Random(seed).randbytes(50_000).hex() for seed in range(9)]
+    pages = [(number, f"https://www.example.org/{number}", html) for number, html in enumerate(bodies)]
     write_packages(frame(spark, PAGE, pages).coalesce(1), str(tmp_path))
     (path,) = tmp_path.glob("*.wacz")
     with zipfile.ZipFile(path) as package:
@@ -80,8 +82,8 @@ def test_packages_open_with_standard_tools_and_single_records_can_be_fetched(spa
             assert resource["hash"] == f"sha256:{hashlib.sha256(package.read(resource['path'])).hexdigest()}"
 
     (tmp_path / "left-by-a-lost-task.wacz").write_bytes(path.read_bytes())
-    wanted = read_index(spark, str(tmp_path)).where("url LIKE '%/7'")
-    assert rows_of(fetch_records(wanted), "page_id", "payload") == [(7, b"<p>7</p>")]
+    wanted = read_index(spark, str(tmp_path)).where("url RLIKE '/[0178]'")
+    assert rows_of(fetch_records(wanted), "page_id", "payload") == [(at, bodies[at].encode()) for at in (0, 1, 7, 8)]
     with pytest.raises(FileExistsError):
         write_packages(frame(spark, PAGE, pages), str(tmp_path))
 
@@ -110,6 +112,12 @@ def test_the_directory_locates_every_member(tmp_path, monkeypatch, zip64_from):
         assert {member.name: b"".join(zip_directory.stream_member(file, member)) for member in members} == contents
 
 
+def test_only_records_that_lie_close_together_share_a_request():
+    places = [(0, 10), (10, 5), (1000, 1), (10**6, 9 << 20), (10**6 + (9 << 20), 7)]
+    ranges = web_archives._ranges({"offset": offset, "length": length} for offset, length in places)
+    assert [(end - start, len(entries)) for start, end, entries in ranges] == [(1001, 3), (9 << 20, 1), (7, 1)]
+
+
 def test_a_changed_payload_fails_its_digest():
     record, _ = warc.encode_page({"page_id": 1, "url": "u", "payload": b"true", "refers_to": None}, "2020")
     with pytest.raises(zip_directory.DamagedArchive, match="digest"):
