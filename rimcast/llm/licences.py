@@ -27,6 +27,7 @@ MAX_EXTRA_EXAMPLES = 50_000
 MIN_TEMPLATE_SHARE = 0.7
 
 _VARIANTS = 16
+_EXCERPT_WORDS = 12
 _DROPPED_SHARE, _HELD_OUT_SHARE = 0.15, 0.25
 _REGULARIZATION = 3e-5
 _TEMPERATURES = [0.5, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0, 3.0]
@@ -147,10 +148,18 @@ def fit_licence_model(
 def _built_in_examples(templates: Sequence[tuple[str, Sequence[str]]]) -> list[dict]:
     named = [*licence_texts.NAMES.items(), (UNKNOWN, licence_texts.OTHER_NAMES)]
     grants = [(family, [grant % name for grant in licence_texts.GRANTS]) for family, names in named for name in names]
-    groups = [*grants, *templates, (UNKNOWN, licence_texts.LOOK_ALIKES)]
+    excerpts = [(family, _excerpts(text)) for family, texts in templates for text in texts]
+    groups = [*grants, *templates, *excerpts, (UNKNOWN, licence_texts.LOOK_ALIKES)]
     return [{"family": family, "text": text} for family, texts in groups for text in texts]
 
 
+def _excerpts(passage: str) -> list[str]:
+    """Overlapping stretches of a long passage, as paragraphs often quote only a part of it."""
+    words = passage.split()
+    starts = range(0, len(words) - _EXCERPT_WORDS, _EXCERPT_WORDS // 3)
+    return [" ".join(words[start : start + _EXCERPT_WORDS]) for start in starts]
+
+
 def _varied(paragraphs: DataFrame) -> DataFrame:
     """The n-grams of each paragraph, whole and in variants that lack some, and stray words as ``unknown``."""
     whole = paragraphs.withColumn("grams", F.array_distinct(_grams(F.col("text"))))
