@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from posixpath import normpath
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,11 +40,11 @@ _JOB_MODULES = (
 _COMMON_PARAMETERS = ("spark", "data_dir", "output_dir", "settings")
 
 
-def jobs() -> dict[str, Job]:
-    """The public functions in ``plans`` that take a session and a data folder."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """The public functions of the modules that take a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -51,10 +53,10 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rimcast", description="Basketball ratings and all-star forecasts on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES, prog: str = "rimcast") -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description=sys.modules[prog].__doc__)
     commands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", required=True, metavar="DIR", help="the folder with the input tables")
@@ -67,16 +69,18 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES, prog: str = "rimcast"
+) -> None:
     """Run one job. With ``--output``, its result is stored there as ``results/<job>.parquet``."""
-    parser = build_parser()
+    parser = build_parser(modules, prog)
     given = vars(parser.parse_args(argv))
     if given["output"] and normpath(given["output"]) == normpath(given["data"]):
         parser.error("--output must differ from --data, or a job could replace its own input tables")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("rimcast").setLevel(logging.INFO)
 
-    job = jobs()[given["job"]]
+    job = jobs(modules)[given["job"]]
     arguments = _chosen(_own_options(job), given)
     if _takes(job, "output_dir"):
         arguments["output_dir"] = given["output"]
