@@ -8,15 +8,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send rows to Python a chunk at a time, unless it has a limit of its own.
+
+    With texts, Spark's default batches reach 64 MB, and both the JVM and Python hold on to several of them.
+    """
+    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        docs.sparkSession.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
+    return docs
 
 
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about ``CHUNK_BYTES`` of text, which bounds the working arrays. No text is cut."""
-    chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
     starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    for start, end in pairwise([*starts, len(texts)]):
+        yield slice(start, end)
+    # Python workers outlive their tasks, and Arrow would keep all that it has ever needed at once.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

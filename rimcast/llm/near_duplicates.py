@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rimcast.llm.batches import chunks
+from rimcast.llm.batches import chunks, in_small_batches
 from rimcast.llm.columns import text_or_empty, unused_name
 from rimcast.llm.components import connected_components
 from rimcast.llm.joins import join_by_content, join_side, look_up
@@ -96,7 +96,7 @@ def _sketches(texts: DataFrame, minhash: MinHash, with_text: bool = False) -> Da
             columns = [batch["id"], list(map(len, sets)), digests, minhash.signatures(sets), batch["text"]]
             yield pa.record_batch(columns[: len(schema)], schema=schema)
 
-    return texts.mapInArrow(sketch, from_arrow_schema(schema))
+    return in_small_batches(texts).mapInArrow(sketch, from_arrow_schema(schema))
 
 
 def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.llm.batches import Words, chunk_slices, hash_strings, scramble
+from rimcast.llm.batches import Words, chunk_slices, hash_strings, in_small_batches, scramble
 from rimcast.llm.columns import WORD, draw, text_or_empty
 from rimcast.llm.weak_labels import LABELLERS, Labellers, fit_label_model, with_votes
 
@@ -44,11 +44,12 @@ class QualityScorer:
         Every row is scored by its own whole text, so other columns may be null and repeated rows stay. A
         null text, or one without words, scores 0. An empty table gives an empty result.
         """
-        return docs.withColumn("quality", self._quality()).withColumn("kept", F.col("quality") >= threshold)
+        scored = in_small_batches(docs).withColumn("quality", self._quality())
+        return scored.withColumn("kept", F.col("quality") >= threshold)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, that ``score`` calls kept."""
-        return docs.where(self._quality() >= threshold)
+        return in_small_batches(docs).where(self._quality() >= threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame(pa.table({"weights": [self.weights]})).write.parquet(path)
