@@ -30,8 +30,9 @@ class Trees(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, forest_path: str) -> "Trees":
         """Read Spark ML's table of nodes, whose size the forest's ``max_training_rows`` bounds."""
-        stored = spark.read.parquet(f"{forest_path}/stages/*RandomForest*/data")
-        nodes = stored.select("treeID", "nodeData.*").selectExpr(
+        stored = spark.read.option("basePath", forest_path).parquet(f"{forest_path}/grove=*/data")
+        nodes = stored.select("grove", "treeID", "nodeData.*").selectExpr(
+            "grove",
             "treeID",
             "id",
             "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS value",
@@ -40,8 +41,8 @@ class Trees(NamedTuple):
             "leftChild",
             "rightChild",
         )
-        ordered = nodes.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
-        _, number, value, feature, threshold, left, right = (column.to_numpy() for column in ordered.columns)
+        ordered = nodes.toArrow().sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
+        _, _, number, value, feature, threshold, left, right = (column.to_numpy() for column in ordered.columns)
         root = np.arange(len(number)) - number
         return cls(np.unique(root), value, feature, threshold, root + left, root + right)
 

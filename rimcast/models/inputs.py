@@ -64,14 +64,14 @@ def training_sample(rows: DataFrame, n_rows: int, settings: ModelSettings) -> Da
     bound, lot = settings.max_training_rows, uniform_draw(settings.seed + 1, *PLAYER_SEASON)
     # The filter lets about twice the bound through, so that no task meets many more rows than it keeps.
     drawn = rows.where(lot * n_rows < 2 * bound).orderBy(lot, *PLAYER_SEASON).limit(bound)
-    return fixed_layout(drawn, min(n_rows, bound))
+    return fixed_layout(drawn, min(n_rows, bound), min_tasks=1)
 
 
-def fixed_layout(rows: DataFrame, n_rows: int) -> DataFrame:
+def fixed_layout(rows: DataFrame, n_rows: int, min_tasks: int = _MIN_TASKS) -> DataFrame:
     """Partition and order player-seasons by their keys alone.
 
     Spark ML draws its random numbers per partition, so a fit repeats only if the layout does, whatever
     the cluster's size and whichever tasks are retried.
     """
-    tasks = max(n_rows // _ROWS_PER_TASK, min(n_rows // _MIN_ROWS_PER_TASK, _MIN_TASKS), 1)
+    tasks = max(n_rows // _ROWS_PER_TASK, min(n_rows // _MIN_ROWS_PER_TASK, min_tasks), 1)
     return rows.repartition(tasks, *PLAYER_SEASON).sortWithinPartitions(*PLAYER_SEASON)

@@ -217,7 +217,7 @@ def test_a_bounded_sample_is_the_same_in_any_layout_and_every_row_is_still_score
     forests = [SelectionForest.fit(rows, settings) for rows in layouts]
     scores, repeated = (rows_of(forest.score(training), "player_id", "season", "probability") for forest in forests)
     assert scores == repeated and len(scores) == len(labels)
-    assert max(tree.numNodes for tree in forests[0].model.stages[-1].trees) < 60
+    assert max(tree.numNodes for tree in forests[0].groves[0].trees) < 60
 
 
 def test_unseen_labels_and_the_input_layout_do_not_affect_the_fit(training):
