@@ -1,7 +1,7 @@
 """Sharding along a Hilbert curve, so that a filter on any of several columns needs only a few shards.
 
 Each column is quantised by rank, the cells are threaded on the curve, and the curve is cut into runs of
-equally many rows. The cuts come from the key columns alone; whole rows are shuffled once. Only built-in
+equally many rows. The cuts come from keys and sizes alone; whole rows are shuffled once. Only built-in
 Spark functions run.
 """
 
@@ -19,6 +19,7 @@ from rimcast.operators.numbering import running_total
 from rimcast.runtime import run_together
 
 _BOUNDS = "_bounds.parquet"
+_BYTES_BESIDE_TEXT = 100
 
 
 def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8) -> DataFrame:
@@ -35,12 +36,14 @@ def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, bits
         raise ValueError("Sharding needs at least one shard, and from 1 to 63 bits in all dimensions together")
     total = max(docs.count(), 1)
     axes = [unused_name(docs, f"axis{number}") for number in range(len(dimensions))]
-    grids = run_together(lambda name=name: _Cuts.of(docs, F.col(name), 1 << bits, total) for name in dimensions)
+    grids = run_together(lambda name=name: _Cuts.of(docs, F.col(name), F.lit(1), 1 << bits) for name in dimensions)
     cells = [_share(grid.rows_before(grid.locate()), 1 << bits, total) for grid in grids]
     curved = with_hilbert_index(docs.withColumns(dict(zip(axes, cells))), axes, bits, "curve_index")
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs, run = _Cuts.of(curved, F.struct("curve_index", "doc_id"), tasks, total), unused_name(docs, "run")
+    # Tasks get equally many bytes, because the curve gathers long texts if length is a dimension.
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_BESIDE_TEXT
+    runs, run = _Cuts.of(curved, F.struct("curve_index", "doc_id"), size, tasks), unused_name(docs, "run")
     within_run = F.row_number().over(Window.partitionBy(run).orderBy("curve_index", "doc_id", "text"))
     placed = curved.withColumn(run, runs.locate()).repartitionById(tasks, run)
     placed = placed.withColumn("slot", runs.rows_before(F.col(run)) + within_run - 1).drop(run)
@@ -107,16 +110,18 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Ranges of a value with about equally many rows, from exact counts. Equal values share a range."""
+    """Ranges of a value with about equal weight, and their exact numbers of rows. Equal values share a range."""
 
     value: Column
     lowest: Column
     sizes: list[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, value: Column, ranges: int, total: int) -> "_Cuts":
-        counts = running_total(rows.groupBy(value.alias("value")).count(), ["value"], "count", "through")
-        number = _share(F.col("through") - F.col("count"), ranges, total)
+    def of(cls, rows: DataFrame, value: Column, weight: Column, ranges: int) -> "_Cuts":
+        counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("count"), F.sum(weight).alias("weight"))
+        counts = running_total(counts, ["value"], "weight", "through")
+        (total,) = counts.agg(F.sum("weight")).first()
+        number = _share(F.col("through") - F.col("weight"), ranges, total or 1)
         found = sorted(counts.groupBy(number).agg(F.to_json(F.array(F.min("value"))), F.sum("count")).collect())
         lowest = constant([json.loads(low)[0] for _, low, _ in found], f"array<{dict(counts.dtypes)['value']}>")
         return cls(value, lowest, [size for *_, size in found])
