@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents, and removing the passages or the documents.
 
-Every window of consecutive document words is hashed and probed against the set of benchmark window
-hashes. The few that hit are verified word for word. Only built-in Spark functions run, and while the
-benchmark and the hits are small enough to broadcast, no text is shuffled.
+Every window of consecutive document words is hashed and probed against the broadcast set of benchmark
+window hashes, which for a large benchmark is a Bloom filter. The few that hit are verified word for word.
+Only built-in Spark functions run, and while the hits are small enough to broadcast, no text is shuffled.
 """
 
 import string
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.llm.columns import let, matches, text_or_empty, unused_name
-from rimcast.llm.joins import join_by_content, join_side
+from rimcast.llm.joins import hash_screen, join_by_content, join_side
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -39,7 +39,7 @@ def mark_contamination(
     Texts of any length are scanned whole. With an empty benchmark every document is clean.
     """
     digest, found = unused_name(docs, "digest"), unused_name(docs, "found")
-    hits = _verified_hits(docs, _benchmark_windows(benchmark, window_words))
+    hits = _verified_hits(docs, benchmark, window_words)
     places = F.collect_set(F.struct("start", "end"))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     per_text = hits.groupBy(F.col("digest").alias(digest)).agg(
@@ -89,21 +89,27 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """One row per distinct window, with its hash, its length and the items that hold it."""
-    items = _with_words(benchmark, F.col("item_id").cast("string").alias("item_id")).where(F.size("words") > 0)
-    windows = _windows(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))), "item_id")
-    return windows.groupBy("phrase", "hash", "length").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+def _verified_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Every occurrence of a benchmark window: the text's ``digest``, ``start``, ``end`` and the ``item_ids``.
 
+    Short items are first looked for by as many opening words as the shortest has. So each place in a
+    text is probed at most twice, however many lengths the items come in.
+    """
+    items = _with_words(benchmark, F.col("item_id").cast("string").alias("item_id")).where(F.size("words") > 0)
+    items = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
+    length, windows = F.col("length"), _windows(items)
+    is_short = length < window_words
+    (short_lengths,) = items.where(is_short).agg(F.sort_array(F.collect_set(length))).first()
+    openings = _hashed(windows.where(is_short), F.lit(min(short_lengths, default=window_words)))
+    screen = hash_screen(windows.unionByName(openings))
+    known = join_side(windows.groupBy(_phrase()).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
 
-def _verified_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    known = join_side(windows)
-    hashes = join_side(known.select("hash").distinct())
-    (lengths,) = known.agg(F.collect_set("length")).first()
     texts = _with_words(docs, _digest().alias("digest"))
-    scanned = _windows(texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))), "digest")
-    hits = scanned.join(hashes, "hash").join(known.select("phrase", "item_ids"), "phrase")
-    return hits.select("digest", "start", (F.col("start") + F.col("length")).alias("end"), "item_ids")
+    begun = screen(_windows(texts.withColumn("length", F.explode(F.lit([window_words, *short_lengths[:1]])))))
+    whole_lengths = F.when(is_short, F.lit(short_lengths).cast("array<int>")).otherwise(F.array(length))
+    ended = _hashed(begun, F.explode(whole_lengths)).withColumn("end", F.col("start") + length)
+    likely = screen(ended.where(F.col("end") <= F.size("words"))).select("digest", "start", "end", _phrase())
+    return likely.join(known, "phrase").drop("phrase")
 
 
 def _with_words(rows: DataFrame, key: Column) -> DataFrame:
@@ -112,17 +118,20 @@ def _with_words(rows: DataFrame, key: Column) -> DataFrame:
     return words.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every run of ``length`` words. Generated code builds a ``phrase`` only for rows that get to need it."""
+def _windows(texts: DataFrame) -> DataFrame:
+    """A row for every run of ``length`` words, with its ``start`` and ``hash``."""
     last = F.size("words") - F.col("length")
-    placed = texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return placed.select(
-        key,
-        "start",
-        "length",
-        F.xxhash64(F.slice("word_hashes", F.col("start") + 1, F.col("length"))).alias("hash"),
-        F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length"))).alias("phrase"),
-    )
+    return _hashed(texts.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))), F.col("length"))
+
+
+def _hashed(windows: DataFrame, length: Column) -> DataFrame:
+    """Give the windows a new ``length`` and the ``hash`` that goes with it."""
+    own_words = F.slice("word_hashes", F.col("start") + 1, F.col("length"))
+    return windows.withColumn("length", length).withColumn("hash", F.xxhash64(own_words))
+
+
+def _phrase() -> Column:
+    return F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length"))).alias("phrase")
 
 
 def _digest() -> Column:

@@ -1,5 +1,8 @@
 """Joins that hold up when one side is huge or one key has a large share of the rows."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from rimcast.runtime import materialize
 BROADCAST_LIMIT = "spark.rimcast.maxBroadcastBytes"
 _DEFAULT_LIMIT = 32 << 20
 
+# A block of a Bloom filter is a row of two 64-bit numbers: its place and its bits.
+_BYTES_PER_BLOCK, _HASHES_PER_BLOCK, _BITS_PER_HASH = 16, 2, 4
+
 
 def join_side(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and measure them, for a join with a much larger table.
@@ -21,6 +27,28 @@ def join_side(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if _is_small(stored) else "merge")
 
 
+def hash_screen(hashes: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose 64-bit ``hash`` is among ``hashes``, and never shuffles them.
+
+    Within the limit the set itself is broadcast. A larger one is folded into a blocked Bloom filter that
+    fits the limit. That loses no row but lets a few others pass, so the caller has to verify what remains.
+    """
+    stored = materialize(hashes.select("hash").distinct())
+    if _is_small(stored):
+        return lambda rows: rows.join(F.broadcast(stored), "hash")
+    n_blocks = max(min(stored.count() // _HASHES_PER_BLOCK, _limit(stored) // _BYTES_PER_BLOCK), 1)
+    block = F.shiftrightunsigned("hash", 6 * _BITS_PER_HASH) % n_blocks
+    chosen = (F.expr(f"shiftleft(1L, int(shiftright(hash, {6 * at}) & 63))") for at in range(_BITS_PER_HASH))
+    bits = reduce(lambda one, other: one.bitwiseOR(other), chosen)
+    blocks = materialize(stored.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("set_bits")))
+
+    def screened(rows: DataFrame) -> DataFrame:
+        probed = rows.join(F.broadcast(blocks), block == F.col("block"))
+        return probed.where(bits.bitwiseAND(F.bitwise_not("set_bits")) == 0).drop("block", "set_bits")
+
+    return screened
+
+
 def join_by_content(rows: DataFrame, contents: DataFrame, digest: str, row_id: str) -> DataFrame:
     """Add to ``rows`` the columns that ``contents`` holds for their ``digest``, or nulls.
 
@@ -53,4 +81,8 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
 
 def _is_small(stored: DataFrame) -> bool:
     (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return (size or 0) <= int(stored.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+    return (size or 0) <= _limit(stored)
+
+
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))

@@ -7,7 +7,7 @@ from rimcast.llm import jobs, jobs_sql
 from rimcast.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
 from rimcast.llm.joins import BROADCAST_LIMIT
 from tests.llm.corpus import ITEM, ascii_lower, configured, documents, invented_words, odd_rows, run_corpus_sql
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, task_metrics
 
 QUESTION = " ".join(invented_words(20, seed=1))
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -38,7 +38,7 @@ def test_the_sample_corpus_matches_sql(spark, data_dir):
     assert rows_of(result) == rows_of(expected)
 
 
-@pytest.mark.parametrize("limit", ["1000000", "0"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limit", ["1000000", "400", "0"], ids=["hash set", "bloom filter", "full bloom filter"])
 def test_overlapping_windows_and_short_items_match_brute_force(spark, limit):
     rng = random.Random(3)
 
@@ -52,6 +52,23 @@ def test_overlapping_windows_and_short_items_match_brute_force(spark, limit):
         assert_same_rows(rows_of(marked, *RESULT), list(brute_force(docs, items, width=5)))
 
 
+def test_a_benchmark_beyond_the_broadcast_limit_leaves_the_windows_unshuffled(spark, event_log):
+    items = [(number, " ".join(invented_words(4 + number % 30, seed=1000 + number))) for number in range(120)]
+    docs = [(number, " ".join([*invented_words(5000, seed=number), items[number][1]])) for number in range(40)]
+    with configured(spark, {BROADCAST_LIMIT: "10000"}), task_metrics(spark, event_log) as metrics:
+        marked = rows_of(mark_contamination(documents(spark, docs), frame(spark, ITEM, items)), *RESULT)
+    assert_same_rows(marked, list(brute_force(docs, items)))
+    written = (task["Shuffle Write Metrics"]["Shuffle Records Written"] for tasks in metrics.values() for task in tasks)
+    assert sum(written) < 0.05 * 40 * 5000
+
+
+def test_a_short_item_at_the_end_of_a_text_hits_only_its_own_words(spark):
+    items = [(1, "red fox"), (2, "red fox runs"), (3, "red fox runs far off")]
+    docs = [(1, "A red fox"), (2, "A red fox runs far"), (3, "red")]
+    marked = rows_of(mark_contamination(documents(spark, docs), frame(spark, ITEM, items)), *RESULT)
+    assert marked == [(1, 3, 2, ["1"], True), (2, 5, 3, ["1", "2"], True), (3, 1, 0, [], False)]
+
+
 def test_a_twentieth_of_the_words_contaminates_wherever_it_lies(spark):
     window = QUESTION.title().split()[3:16]
     docs = [(size, " ".join(invented_words(size - 13, seed=2) + window)) for size in (13, 260, 261, 100_000)]
