@@ -64,6 +64,20 @@ def drafting(spark: SparkSession, location: str) -> Iterator[str]:
     publish(spark, draft, location)
 
 
+def finish_swap(spark: SparkSession, location: str) -> None:
+    """Publish the draft of a run that stopped right after it had set the earlier version aside.
+
+    That happens only once a draft is complete, and both carry the same version in their names.
+    """
+    parent, name = posixpath.split(location.rstrip("/"))
+    if exists(spark, location) or not exists(spark, earlier := posixpath.join(parent, "_replaced")):
+        return
+    for sibling in names_in(spark, parent):
+        stem, _, version = sibling.rpartition(".draft-")
+        if stem == name and exists(spark, f"{earlier}/{name}.{version}"):
+            publish(spark, posixpath.join(parent, sibling), location)
+
+
 def pin_settings(spark: SparkSession, folder: str, *settings: object) -> None:
     """Record what a folder's lasting results depend on, or fail if other settings are on record there."""
     location, wanted = f"{folder}/_settings.txt", "".join(f"{part!r}\n" for part in settings)

@@ -37,7 +37,7 @@ class StoredTable:
         return table.read()
 
     def exists(self) -> bool:
-        self._refuse_foreign_files()
+        self._check_folder()
         return folders.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
@@ -47,12 +47,12 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Write a new version beside the table and swap it in, so that a failure leaves the old one in place."""
-        self._refuse_foreign_files()
+        self._check_folder()
         with folders.drafting(self.spark, self.path) as draft:
             self._writer(rows).parquet(draft)
 
     def append(self, rows: DataFrame) -> None:
-        self._refuse_foreign_files()
+        self._check_folder()
         self._writer(rows).parquet(self.path, mode="append")
 
     def start_from(self, rows: DataFrame) -> None:
@@ -63,7 +63,9 @@ class StoredTable:
     def _layout(self) -> folders.Layout:
         return folders.Layout(frozenset(self.columns))
 
-    def _refuse_foreign_files(self) -> None:
+    def _check_folder(self) -> None:
+        """Complete an interrupted overwrite, which would pass for an empty table, and refuse foreign files."""
+        folders.finish_swap(self.spark, self.path)
         if (found := folders.parquet_layout(self.spark, self.path)) not in (None, self._layout()):
             raise folders.FolderInUse(f"{self.path} holds another table: {found} instead of {self._layout()}")
 
@@ -131,7 +133,7 @@ class PartitionedTable(StoredTable):
 
     def append_together(self, rows: DataFrame, key: str) -> None:
         """Append such that no ``key`` spans two files. A stop amid publishing then leaves each whole or absent."""
-        self._refuse_foreign_files()
+        self._check_folder()
         self._named(rows).repartitionByRange(self.by, key).write.partitionBy(self.by).parquet(self.path, mode="append")
 
     def _layout(self) -> folders.Layout:

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from rimcast import schemas
 from rimcast.plans import exchange, exchange_sql, ingest, ingest_sql, maintenance, maintenance_sql
 from rimcast.settings import SeasonRange
+from rimcast.sources import folders
 from rimcast.sources.folders import FolderInUse
 from rimcast.sources.loaders import BoxScoreStore, GameLogStore, Quarantine, load_seasons
 from rimcast.sources.stored import PartitionedTable, StoredTable
@@ -83,6 +84,21 @@ def test_an_overwrite_that_fails_keeps_the_table_and_one_that_succeeds_sets_it_a
     assert [data_files(earlier) for earlier in (tmp_path / "_replaced").iterdir()] == [before]
 
 
+def test_an_overwrite_that_stopped_amid_its_swap_is_completed_by_the_next_run(spark, table, monkeypatch):
+    def stop_before_the_draft(session, source, location, publish=folders.publish):
+        if location == table.path:
+            raise InterruptedError
+        publish(session, source, location)
+
+    folders.make_folder(spark, f"{table.path}.draft-unfinished")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "publish", stop_before_the_draft)
+        table.overwrite(table.read().where("id = 1"))
+    assert not folders.exists(spark, table.path)
+    table.start_from(frame(spark, COLUMNS, [(9, "seed", "z")]))
+    assert rows_of(table.read()) == [(1, "007", "a")]
+
+
 @pytest.mark.parametrize("step", [1, -1], ids=["stores first", "imports first"])
 def test_jobs_that_share_an_output_folder_leave_each_other_alone(spark, awkward_dir, tmp_path, step):
     expected = [
