@@ -6,8 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which in Java's patterns includes the vertical tab.
+WORD = r"\S+"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -19,6 +19,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def split_words(text: Column) -> Column:
+    """All matches of ``WORD``. Splitting at a single character is about twice as fast as matching them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t\n\x0B\f\r]", " "), " "), "")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"

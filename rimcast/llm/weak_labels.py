@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.columns import WORD, let, matches, text_or_empty
+from rimcast.llm.columns import let, matches, split_words, text_or_empty
 from rimcast.llm.measures import Measures, measures_of
 
 Labellers = Mapping[str, Callable[[Measures], Column]]
@@ -28,6 +28,10 @@ _MAX_ITERATIONS, _TOLERANCE = 1000, 1e-9
 
 _SENTENCE = r"""^\s*\p{Lu}[\p{L}\p{N} ,;:'’"()-]{15,400}[.!?]$"""
 
+# The search starts from the blank after a word, and so skips the letters. Java looks back by UTF-16 units, so
+# the letter or digit is matched from its first unit, across as many as it has.
+_AFTER_ODD_WORD = r"""\s(?<=[^a-z\s]\s)(?<![\p{L}\p{N}]{1,2}["')]?[.,;:!?]?\s)"""
+
 # The commonest function words of English, German, French and Spanish.
 _FUNCTION_WORDS = (
     "the of and to a in is that it for "
@@ -61,8 +65,7 @@ def _function_word_share(m: Measures) -> Column:
 
 def _odd_word_share(m: Measures) -> Column:
     """Words that end in anything but a letter or digit and at most one punctuation mark."""
-    plain = F.regexp_count(m["text"], F.lit(r"""[\p{L}\p{N}]["')]?[.,;:!?]?(?:\s|$)"""))
-    return _per(m["n_words"] - plain, m["n_words"], 5)
+    return _per(F.regexp_count(F.concat(m["text"], F.lit(" ")), F.lit(_AFTER_ODD_WORD)), m["n_words"], 5)
 
 
 def _sentence_share(m: Measures) -> Column:
@@ -128,7 +131,7 @@ def with_votes(docs: DataFrame, labellers: Labellers = LABELLERS) -> DataFrame:
         raise ValueError(f"Give from 1 to {MAX_LABELLERS} labellers")
     measures = measures_of(F.col("text"), F.col("words"))
     votes = F.array(*(F.coalesce(labeller(measures), F.lit(ABSTAIN)) for labeller in labellers.values()))
-    split = docs.select(text_or_empty().alias("text")).withColumn("words", matches(F.col("text"), WORD))
+    split = docs.select(text_or_empty().alias("text")).withColumn("words", split_words(F.col("text")))
     return split.select("text", votes.alias("votes"))
 
 

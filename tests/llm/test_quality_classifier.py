@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rimcast.llm import jobs
 from rimcast.llm.quality_classifier import QualityScorer, fit_quality_scorer
-from rimcast.llm.weak_labels import BAD, GOOD, LABELLERS, LabelModel, fit_label_model
+from rimcast.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, LabelModel, fit_label_model, with_votes
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import rows_of
 
@@ -49,6 +49,13 @@ def test_a_labeller_that_guesses_is_found_out(corpus):
     assert min(sound) > 0.9 and guessed < 0.56
 
 
+def test_words_with_odd_endings_are_voted_down_in_any_script(spark):
+    plain, odd = ["cat", "Été,", "42.", '"so".', "𠀀", "(𠀀)."], ["cat!!", "-", "😀", "a/", "..."]
+    expected = {"\n ".join([word] * 6): [BAD if word in odd else ABSTAIN] for word in plain + odd}
+    voted = with_votes(documents(spark, enumerate(expected)), {"odd_words": LABELLERS["odd_words"]})
+    assert dict(rows_of(voted)) == expected
+
+
 def test_held_out_documents_are_judged_as_their_labels_say(scorer, corpus, labels):
     assert_agrees_with(labels, scorer.score(corpus))
 
