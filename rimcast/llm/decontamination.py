@@ -16,8 +16,8 @@ from rimcast.llm.joins import hash_screen, join_by_content, join_side
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java looks single characters up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
