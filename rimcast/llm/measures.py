@@ -54,7 +54,10 @@ def _repeat_words(words: Column) -> Column:
         widths = F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(widths, F.lit(0), lambda total, width: total + width)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    def window_hashes(of_words: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(*(of_words[start + at] for at in range(REPEAT_WINDOW))))
+
+    hashes = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     phrases = F.transform(
         starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("phrase"), start.alias("start"))
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.columns import WORD, matches, text_or_empty, unused_name
+from rimcast.llm.columns import split_words, text_or_empty, unused_name
 from rimcast.llm.measures import Measures, measures_of
 from rimcast.operators.relational import evaluate_once
 
@@ -117,6 +117,6 @@ def _measured(docs: DataFrame, report: Sequence[str]) -> tuple[DataFrame, Measur
     """The rows with their words and reported measures, all measures, and the name of the column of words."""
     words = unused_name(docs, "words")
     measures = measures_of(text_or_empty(), F.col(words))
-    split = docs.withColumn(words, matches(text_or_empty(), WORD))
+    split = docs.withColumn(words, split_words(text_or_empty()))
     measured = split.withColumns({name: measures[name] for name in report})
     return measured, measures | {name: F.col(name) for name in report}, words
