@@ -15,6 +15,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
+def text_digest() -> Column:
+    """128 bits that stand for the text."""
+    return F.substring(F.unhex(F.sha2(text_or_empty(), 256)), 1, 16)
+
+
 def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -2,7 +2,8 @@
 
 Every window of consecutive document words is hashed and probed against the broadcast set of benchmark
 window hashes, which for a large benchmark is a Bloom filter. The few that hit are verified word for word.
-Only built-in Spark functions run, and while the hits are small enough to broadcast, no text is shuffled.
+Only built-in Spark functions run. While the hits are small enough to broadcast, no text is shuffled; beyond
+that, only the rows that may have a hit are.
 """
 
 import string
@@ -10,8 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.columns import let, matches, text_or_empty, unused_name
-from rimcast.llm.joins import hash_screen, join_by_content, join_side
+from rimcast.llm.columns import let, matches, text_digest, text_or_empty, unused_name
+from rimcast.llm.joins import HashScreen, join_by_content, join_side
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -43,13 +44,14 @@ def mark_contamination(
     places = F.collect_set(F.struct("start", "end"))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     per_text = hits.groupBy(F.col("digest").alias(digest)).agg(
-        F.struct(_merged_spans(places).alias("spans"), item_ids.alias("item_ids")).alias(found),
-        (F.count("*") / F.size(places)).alias("copies"),
+        F.struct(_merged_spans(places).alias("spans"), item_ids.alias("item_ids")).alias(found)
     )
     spans = F.coalesce(F.col(found)["spans"], F.array())
-    marked = join_by_content(docs.withColumn(digest, _digest()), per_text, digest, "doc_id").withColumns(
+    # Words are counted first, so that a caller who wants only the counts sends no text through the join.
+    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+    counted = docs.withColumns({"n_words": n_words, digest: text_digest()})
+    marked = join_by_content(counted, per_text, digest, "doc_id").withColumns(
         {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
             "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
             "hit_spans": spans,
             "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
@@ -101,10 +103,10 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) ->
     is_short = length < window_words
     (short_lengths,) = items.where(is_short).agg(F.sort_array(F.collect_set(length))).first()
     openings = _hashed(windows.where(is_short), F.lit(min(short_lengths, default=window_words)))
-    screen = hash_screen(windows.unionByName(openings))
+    screen = HashScreen.of(windows.unionByName(openings), F.col("hash")).passing
     known = join_side(windows.groupBy(_phrase()).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
 
-    texts = _with_words(docs, _digest().alias("digest"))
+    texts = _with_words(docs, text_digest().alias("digest"))
     begun = screen(_windows(texts.withColumn("length", F.explode(F.lit([window_words, *short_lengths[:1]])))))
     whole_lengths = F.when(is_short, F.lit(short_lengths).cast("array<int>")).otherwise(F.array(length))
     ended = _hashed(begun, F.explode(whole_lengths)).withColumn("end", F.col("start") + length)
@@ -134,10 +136,6 @@ def _phrase() -> Column:
     return F.concat_ws(" ", F.slice("words", F.col("start") + 1, F.col("length"))).alias("phrase")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(text_or_empty(), 256))
-
-
 def _gaps_between(spans: Column, end: Column) -> Column:
     """The stretches before, between and after sorted, disjoint spans with a ``start`` and an ``end``."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], end)

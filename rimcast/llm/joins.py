@@ -1,9 +1,8 @@
 """Joins that hold up when one side is huge or one key has a large share of the rows."""
 
-from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.llm.columns import unused_name
@@ -27,46 +26,80 @@ def join_side(rows: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if _is_small(stored) else "merge")
 
 
-def hash_screen(hashes: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps the rows whose 64-bit ``hash`` is among ``hashes``, and never shuffles them.
+@dataclass(frozen=True)
+class HashScreen:
+    """Tells, without a shuffle, which rows may have their 64-bit hash in a set.
 
     Within the limit the set itself is broadcast. A larger one is folded into a blocked Bloom filter that
     fits the limit. That loses no row but lets a few others pass, so the caller has to verify what remains.
     """
-    stored = materialize(hashes.select("hash").distinct())
-    if _is_small(stored):
-        return lambda rows: rows.join(F.broadcast(stored), "hash")
-    n_blocks = max(min(stored.count() // _HASHES_PER_BLOCK, _limit(stored) // _BYTES_PER_BLOCK), 1)
-    block = F.shiftrightunsigned("hash", 6 * _BITS_PER_HASH) % n_blocks
-    chosen = (F.expr(f"shiftleft(1L, int(shiftright(hash, {6 * at}) & 63))") for at in range(_BITS_PER_HASH))
-    bits = reduce(lambda one, other: one.bitwiseOR(other), chosen)
-    blocks = materialize(stored.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("set_bits")))
 
-    def screened(rows: DataFrame) -> DataFrame:
-        probed = rows.join(F.broadcast(blocks), block == F.col("block"))
-        return probed.where(bits.bitwiseAND(F.bitwise_not("set_bits")) == 0).drop("block", "set_bits")
+    blocks: DataFrame
+    n_blocks: int | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: Column) -> "HashScreen":
+        stored = materialize(rows.select(value.alias("hash")).distinct())
+        if _is_small(stored):
+            return cls(stored.select("hash", F.lit(-1).cast("long")))
+        n_blocks = max(min(stored.count() // _HASHES_PER_BLOCK, _limit(stored) // _BYTES_PER_BLOCK), 1)
+        return cls(materialize(stored.groupBy(_block("hash", n_blocks)).agg(F.bit_or(_bits("hash")))), n_blocks)
+
+    def split(self, rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash in ``column`` may be in the set, and those whose hash is not."""
+        block, set_bits = unused_name(rows, "block"), unused_name(rows, "set_bits")
+        blocks = F.broadcast(self.blocks.toDF(block, set_bits))
+        probed = rows.join(blocks, _block(column, self.n_blocks) == F.col(block), "left")
+        passes = F.isnotnull(block)
+        if self.n_blocks:
+            passes &= _bits(column).bitwiseAND(F.bitwise_not(set_bits)) == 0
+        return probed.where(passes).drop(block, set_bits), probed.where(~passes).drop(block, set_bits)
 
-    return screened
+    def passing(self, rows: DataFrame, column: str = "hash") -> DataFrame:
+        return self.split(rows, column)[0]
 
 
 def join_by_content(rows: DataFrame, contents: DataFrame, digest: str, row_id: str) -> DataFrame:
-    """Add to ``rows`` the columns that ``contents`` holds for their ``digest``, or nulls.
+    """Add to ``rows`` the columns that ``contents``, with one row per ``digest``, holds for them, or nulls.
 
-    ``contents`` has one row per digest, with its number of ``copies`` among the rows. It is broadcast if
-    small. Otherwise the digests with more than a task's share are salted by ``row_id``. Spark cannot be left
-    to split them, because it goes by compressed bytes and copies compress to almost nothing.
+    ``contents`` is broadcast if small. Otherwise its digests screen the rows, and only those that may match
+    are shuffled. Digests that many of them share are spread over several lanes, whether they match or not.
+    Spark cannot be left to split them, because it goes by compressed bytes and copies compress to almost nothing.
     """
     stored = materialize(contents)
     if _is_small(stored):
-        return rows.join(F.broadcast(stored.drop("copies")), digest, "left")
-    (total,), lane = stored.agg(F.sum("copies")).first(), unused_name(rows, "lane")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sized = stored.withColumn(lane, F.ceil(F.col("copies") * tasks / total)).drop("copies")
-    # Fewer digests than there are tasks can have more than one lane.
-    hot = F.broadcast(sized.where(F.col(lane) > 1).select(digest, lane))
-    salted = rows.join(hot, digest, "left").withColumn(lane, F.pmod(F.xxhash64(row_id), F.coalesce(lane, F.lit(1))))
-    in_every_lane = sized.withColumn(lane, F.explode(F.sequence(F.lit(0), F.col(lane) - 1)))
-    return salted.join(in_every_lane.hint("merge"), [digest, lane], "left").drop(lane)
+        return rows.join(F.broadcast(stored), digest, "left")
+    key, lane = unused_name(rows, "key"), unused_name(rows, "lane")
+    likely, others = HashScreen.of(stored, F.xxhash64(digest)).split(rows.withColumn(key, F.xxhash64(digest)), key)
+    hot, lanes = heavy_hitters(likely, key, lane), F.coalesce(lane, F.lit(1))
+    salted = likely.join(hot, key, "left").withColumn(lane, salt(lanes, row_id))
+    spread = stored.withColumn(key, F.xxhash64(digest)).join(hot, key, "left").drop(key)
+    in_every_lane = spread.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    joined = salted.join(in_every_lane.hint("merge"), [digest, lane], "left")
+    return joined.unionByName(others, allowMissingColumns=True).drop(key, lane)
+
+
+def heavy_hitters(rows: DataFrame, key: str, lanes: str) -> DataFrame:
+    """The values of ``key`` on more than one task's share of the rows, and how many ``lanes`` each fills.
+
+    There are fewer of them than tasks, so they are marked for broadcasting.
+    """
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias(lanes)))
+    (total,) = counts.agg(F.sum(lanes)).first()
+    sized = counts.withColumn(lanes, F.ceil(F.col(lanes) * shuffle_tasks(rows) / (total or 1)))
+    return F.broadcast(materialize(sized.where(F.col(lanes) > 1)))
+
+
+def salt(lanes: Column, *distinguishing: str) -> Column:
+    """One of ``lanes`` for each row. Even equal rows are spread, as widely as their input partitions are.
+
+    The order within a partition plays no part, so a repeated task sends every row the same way again.
+    """
+    return (F.pmod(F.xxhash64(*distinguishing), lanes) + F.spark_partition_id()) % lanes
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -79,6 +112,15 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return rows.join(inverted, F.bitwise_not(key) == F.col("inverted_key"), how).drop("inverted_key")
 
 
+def _block(column: str, n_blocks: int | None) -> Column:
+    return F.shiftrightunsigned(column, 6 * _BITS_PER_HASH) % n_blocks if n_blocks else F.col(column)
+
+
+def _bits(column: str) -> Column:
+    chosen = (f"shiftleft(1L, int(shiftright({column}, {6 * at}) & 63))" for at in range(_BITS_PER_HASH))
+    return F.expr(" | ".join(chosen))
+
+
 def _is_small(stored: DataFrame) -> bool:
     (size,) = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     return (size or 0) <= _limit(stored)
