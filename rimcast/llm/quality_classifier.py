@@ -5,17 +5,22 @@ probabilities train a logistic regression on hashed features, which then scores
 judges the form of a text, such as spam, lists and repetition, and not what the text says.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rimcast.llm.batches import Words, chunk_slices, hash_strings, in_small_batches, scramble
-from rimcast.llm.columns import WORD, draw, text_or_empty
+from rimcast.llm.batches import Words, chunk_slices, chunks, hash_strings, scramble
+from rimcast.llm.columns import text_or_empty
+from rimcast.llm.sampling import distinct_sample
 from rimcast.llm.weak_labels import LABELLERS, Labellers, fit_label_model, with_votes
+from rimcast.runtime import spread
 
 MAX_TRAINING_DOCS = 10_000
 FEATURE_BITS = 16
@@ -24,10 +29,13 @@ FEATURE_BITS = 16
 _PADDING_WORDS = 20
 # The weights of the padding and the intercept follow those of the hashed features.
 _PADDING, _INTERCEPT, _N_WEIGHTS = range(1 << FEATURE_BITS, (1 << FEATURE_BITS) + 3)
-_DOCS_PER_FOLD = 1250
-_STEPS_PER_FOLD = 30_000
+_STEPS = 50_000
 _LEARNING_RATE = 1.0
 
+_EXAMPLES = pa.schema(
+    {"order": pa.int64(), "good": pa.float64(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float32())}
+)
+
 # A word's shape has one sign for each run of capitals, of other letters and of digits, and keeps the rest.
 _SHAPE_SIGNS = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}{2,}", "AA"), (r"\p{Lu}", "A"), (r"\p{N}+", "0"))
 
@@ -44,12 +52,12 @@ class QualityScorer:
         Every row is scored by its own whole text, so other columns may be null and repeated rows stay. A
         null text, or one without words, scores 0. An empty table gives an empty result.
         """
-        scored = in_small_batches(docs).withColumn("quality", self._quality())
+        scored = docs.withColumn("quality", self._quality())
         return scored.withColumn("kept", F.col("quality") >= threshold)
 
     def keep_good(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, that ``score`` calls kept."""
-        return in_small_batches(docs).where(self._quality() >= threshold)
+        return docs.where(self._quality() >= threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame(pa.table({"weights": [self.weights]})).write.parquet(path)
@@ -77,25 +85,27 @@ def fit_quality_scorer(
 ) -> QualityScorer:
     """Estimate the labellers' accuracies on all of ``docs``, and train a scorer on the posterior labels.
 
-    The scorer is fitted on at most ``max_training_docs`` distinct whole texts, drawn by their seeded hash,
-    so copies count once and the layout of the rows plays no part. Texts without words are left out. If no
-    text remains, the scorer is undecided and keeps every text that has words.
+    The scorer is fitted on ``max_training_docs`` distinct whole texts, drawn by their seeded hash, or on all
+    if there are fewer. In both steps copies count once and texts without words not at all, so neither they
+    nor the layout of the rows change the model. If no text has words, the scorer is undecided and keeps all that do.
     """
-    label_model, n_docs = fit_label_model(docs, labellers), docs.count()
-    lot, texts = draw("text", seed=seed), docs.select(text_or_empty().alias("text"))
-    drawn = texts.where(lot * n_docs < max_training_docs).where(F.col("text").rlike(WORD)).distinct()
-    n_folds = min(n_docs, max_training_docs) // _DOCS_PER_FOLD or 1
-    sample = with_votes(drawn.orderBy(lot).limit(max_training_docs).repartition(n_folds), labellers)
+    label_model, sample = fit_label_model(docs, labellers), distinct_sample(docs, max_training_docs, seed)
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            good = label_model.posterior(np.array(batch["votes"].to_pylist()))
+            indices, values = zip(*_vectors(Words.of(batch["text"])))
+            order = hash_strings(batch["text"]).view(np.int64)
+            yield pa.record_batch([order, good, list(indices), list(values)], schema=_EXAMPLES)
 
-    def fit(fold: pa.Table) -> pa.Table:
-        fold = fold.sort_by("text")
-        good = label_model.posterior(np.array(fold["votes"].to_pylist()))
-        return pa.table({"fold": fold["fold"][:1], "weights": [_descend(fold["text"].combine_chunks(), good, seed)]})
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ((column.to_numpy(zero_copy_only=False) for column in batch.columns) for batch in batches)
+        examples = sorted((example for own in columns for example in zip(*own)), key=itemgetter(0))
+        yield pa.record_batch({"weights": [_descend([example[1:] for example in examples], seed)]})
 
-    # Each task fits one fold of the sample, and the mean of their models is the result.
-    folds = sample.withColumn("fold", F.pmod(F.xxhash64("text"), n_folds)).groupBy("fold")
-    models = [weights for _, weights in sorted(folds.applyInArrow(fit, "fold long, weights array<double>").collect())]
-    return QualityScorer(np.mean(models, axis=0) if models else np.zeros(_N_WEIGHTS))
+    examples = with_votes(spread(sample, "lot"), labellers).mapInArrow(prepare, from_arrow_schema(_EXAMPLES))
+    fitted = examples.repartition(1).mapInArrow(fit, "weights array<double>").first()
+    return QualityScorer(np.array(fitted.weights) if fitted else np.zeros(_N_WEIGHTS))
 
 
 def _features(words: Words) -> np.ndarray:
@@ -112,18 +122,22 @@ def _features(words: Words) -> np.ndarray:
     return (np.stack([word, shape, words.runs(shape, 2), recurrence]) >> (64 - FEATURE_BITS)).view(np.int64)
 
 
-def _descend(texts: pa.Array, good: np.ndarray, seed: int) -> np.ndarray:
-    """Logistic regression on soft labels by stochastic gradient descent."""
-    weights, vectors = np.zeros(_N_WEIGHTS), []
-    for words in (Words.of(texts[rows]) for rows in chunk_slices(texts)):
-        for own in np.split(_features(words), np.cumsum(words.counts)[:-1], axis=1):
-            indices, counts = np.unique(own, return_counts=True)
-            shares = np.append(counts, _PADDING_WORDS) / (own.shape[1] + _PADDING_WORDS)
-            vectors.append((np.append(indices, [_PADDING, _INTERCEPT]), np.append(shares, 1)))
-    picks = np.random.default_rng(seed).integers(len(vectors), size=_STEPS_PER_FOLD)
-    for pick, rate in zip(picks, np.linspace(_LEARNING_RATE, 0, _STEPS_PER_FOLD)):
-        indices, values = vectors[pick]
-        weights[indices] += rate * (good[pick] - _logistic(weights[indices] @ values)) * values
+def _vectors(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the weights that it uses and how strongly."""
+    for own in np.split(_features(words), np.cumsum(words.counts)[:-1], axis=1):
+        indices, counts = np.unique(own, return_counts=True)
+        shares = np.append(counts, _PADDING_WORDS) / (own.shape[1] + _PADDING_WORDS)
+        yield np.append(indices, [_PADDING, _INTERCEPT]).astype(np.int32), np.append(shares, 1).astype(np.float32)
+
+
+def _descend(examples: Sequence[tuple[float, np.ndarray, np.ndarray]], seed: int) -> np.ndarray:
+    """Logistic regression on soft labels and their vectors, by stochastic gradient descent."""
+    weights = np.zeros(_N_WEIGHTS)
+    picks = np.random.default_rng(seed).integers(len(examples), size=_STEPS) if examples else ()
+    for pick, rate in zip(picks, np.linspace(_LEARNING_RATE, 0, _STEPS)):
+        good, indices, values = examples[pick]
+        own = weights[indices]
+        weights[indices] = own + rate * (good - _logistic(own @ values)) * values
     return weights
 
 

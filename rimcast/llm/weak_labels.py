@@ -2,7 +2,7 @@
 
 Each labeller is right with some unknown accuracy whenever it votes, independently of the others (Dawid and
 Skene, 1979; Ratner et al., 2016). Expectation-maximisation needs only how often each combination of votes
-occurs, so the whole corpus is summed up by one small aggregate.
+occurs, so the whole corpus is summed up in one small table.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.columns import let, matches, split_words, text_or_empty
+from rimcast.llm.columns import WORD, let, matches, split_words, text_or_empty
 from rimcast.llm.measures import Measures, measures_of
 
 Labellers = Mapping[str, Callable[[Measures], Column]]
@@ -136,7 +136,11 @@ def with_votes(docs: DataFrame, labellers: Labellers = LABELLERS) -> DataFrame:
 
 
 def fit_label_model(docs: DataFrame, labellers: Labellers = LABELLERS) -> LabelModel:
-    """Estimate the model from the votes on all documents. Without documents it keeps its starting values."""
-    combinations = with_votes(docs, labellers).groupBy("votes").count().orderBy("votes").toArrow()
+    """Estimate the model from the votes on all distinct texts with words. Without any it keeps its starting values.
+
+    Copies count once, or a single text could decide which labellers are right.
+    """
+    voted = with_votes(docs.where(F.col("text").rlike(WORD)), labellers).select("votes", F.xxhash64("text"))
+    combinations = voted.distinct().groupBy("votes").count().orderBy("votes").toArrow()
     votes = np.array(combinations["votes"].to_pylist(), np.int8).reshape(-1, len(labellers))
     return LabelModel.estimate(votes, combinations["count"].to_numpy())

@@ -1,13 +1,19 @@
 """The junk texts here are made up for the tests."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
-from rimcast.llm import jobs
+from rimcast.llm import jobs, sampling
+from rimcast.llm.columns import draw
 from rimcast.llm.quality_classifier import QualityScorer, fit_quality_scorer
 from rimcast.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, LabelModel, fit_label_model, with_votes
-from tests.llm.corpus import documents, odd_rows, prose, sample_rows
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, words_of
 from tests.support import rows_of
 
 
@@ -89,3 +95,78 @@ def test_odd_rows_and_clashing_columns(spark, scorer, tmp_path):
 def test_a_corpus_without_junk_is_kept_whole(spark, count):
     docs = documents(spark, [(number, prose(20 + 9 * number, seed=number)) for number in range(count)])
     assert fit_quality_scorer(docs).keep_good(docs).count() == count
+
+
+def with_blanks_and_copies(docs, blanks, copies, copied):
+    filler = docs.sparkSession.range(blanks + copies).select(
+        F.when(F.col("id") < copies, copied).when(F.col("id") % 1000 == 0, " \n").alias("text")
+    )
+    return docs.unionByName(filler, allowMissingColumns=True)
+
+
+@pytest.mark.parametrize(("size", "spare"), [(1, 50), (40, 50), (40, -40), (500, 50)])
+def test_the_sample_is_the_distinct_texts_with_the_lowest_hashes(spark, monkeypatch, size, spare):
+    monkeypatch.setattr(sampling, "_SPARE_TEXTS", spare)
+    docs = documents(spark, [(number, f"text {number}") for number in range(300)])
+    by_lot = [text for _, text in sorted(docs.select(draw("text", seed=0), "text").collect())]
+    padded = with_blanks_and_copies(docs, 20_000, 20_000, by_lot[0])
+    assert sorted(text for (text,) in rows_of(sampling.distinct_sample(padded, size), "text")) == sorted(by_lot[:size])
+
+
+def test_millions_of_blanks_and_many_copies_leave_the_model_unchanged(spark):
+    good = [prose(150 + number, seed=number) for number in range(80)]
+    junk = [f"BUY!! NOW!! $$$ #{number} *** " * (30 + number) for number in range(20)]
+    docs = documents(spark, enumerate(good + junk))
+    alone, padded = map(fit_quality_scorer, (docs, with_blanks_and_copies(docs, 2_000_000, 5000, good[0])))
+    assert np.array_equal(alone.weights, padded.weights)
+    assert sorted(text for (text,) in rows_of(padded.keep_good(docs), "text")) == sorted(good)
+
+
+def test_the_label_model_matches_expectation_maximisation_text_by_text(spark, small_data_dir):
+    docs = jobs.read_corpus_table(spark, small_data_dir)
+    ballots = [votes for text, votes in dict(rows_of(with_votes(docs))).items() if words_of(text)]
+    share, accuracies = 0.5, [0.7] * len(LABELLERS)
+    for _ in range(300):
+        likelihoods = [
+            [math.prod(a if vote == truth else 1 - a for vote, a in zip(votes, accuracies) if vote) for truth in (1, -1)]
+            for votes in ballots
+        ]
+        good = [share * if_good / (share * if_good + (1 - share) * if_bad) for if_good, if_bad in likelihoods]
+        cast = [[p if vote == GOOD else 1 - p for vote, p in zip(own, good) if vote] for own in zip(*ballots)]
+        share = (sum(good) + 1) / (len(good) + 2)
+        accuracies = [max((sum(right) + 2.8) / (len(right) + 4), 0.5) for right in cast]
+    model = fit_label_model(docs)
+    assert [model.good_share, *model.accuracies] == pytest.approx([share, *accuracies], abs=1e-6)
+
+
+def plain_quality(text, weights):
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    def shape_of(word):
+        word = regex.sub(r"\p{Lu}+", lambda run: "A" * min(len(run[0]), 2), word)
+        return regex.sub(r"\p{N}+", "0", regex.sub(r"[\p{Ll}\p{Lo}\p{M}]+", "a", word))
+
+    words, (*_, padding, intercept) = words_of(text), weights
+    shapes = [xxhash.xxh3_64_intdigest(shape_of(word).encode(), 1) for word in words] + [0]
+    phrases, total = Counter(tuple(words[at : at + 3]) for at in range(len(words))), 20 * padding
+    for at, word in enumerate(words):
+        pair = mixed((shapes[at] * 0x9E3779B97F4A7C15 + shapes[at + 1]) % 2**64)
+        recurrence = mixed(phrases[tuple(words[at : at + 3])].bit_length())
+        hashes = (xxhash.xxh3_64_intdigest(word.encode()), shapes[at], pair, recurrence)
+        total += sum(weights[value >> 48] for value in hashes)
+    return 1 / (1 + math.exp(-total / (len(words) + 20) - intercept)) if words else 0
+
+
+def test_scores_match_a_word_by_word_scorer(spark, scorer, small_data_dir):
+    docs = documents(spark, sample_rows(small_data_dir, "documents", "doc_id", "text") + odd_rows())
+    for text, quality in rows_of(scorer.score(docs), "text", "quality"):
+        assert quality == pytest.approx(plain_quality(text, scorer.weights.tolist()), abs=1e-9)
+
+
+def test_a_score_right_at_the_threshold_is_kept(spark, scorer):
+    undecided, docs = QualityScorer(np.zeros_like(scorer.weights)), documents(spark, [(1, "some words")])
+    assert rows_of(undecided.score(docs), "quality", "kept") == [(0.5, True)]
+    assert rows_of(undecided.score(docs, math.nextafter(0.5, 1)), "kept") == [(False,)]
