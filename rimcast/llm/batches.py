@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +10,26 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
+from rimcast.runtime import materialize
+
 CHUNK_BYTES = 2 << 20
 
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """Have the session send rows to Python a chunk at a time, unless it has a limit of its own.
+def materialize_in_chunks(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and meanwhile send texts to Python a chunk at a time, unless the session has its own limit.
 
     With texts, Spark's default batches reach 64 MB, and both the JVM and Python hold on to several of them.
     """
-    if docs.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
-        docs.sparkSession.conf.set(_BATCH_LIMIT, CHUNK_BYTES)
-    return docs
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is not None:
+        return materialize(rows)
+    settings.set(_BATCH_LIMIT, CHUNK_BYTES)
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(_BATCH_LIMIT)
 
 
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
@@ -49,9 +56,13 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_bytes(values: pa.Array) -> np.ndarray:
+    """The values of a string or binary array as Python's bytes."""
+    return values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def hash_strings(values: pa.Array, seed: int = 0) -> np.ndarray:
-    plain = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter((xxhash.xxh3_64_intdigest(value, seed) for value in plain), np.uint64, len(plain))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(values), repeat(seed)), np.uint64, len(values))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rimcast.llm.batches import chunks, in_small_batches
+from rimcast.llm.batches import chunks, materialize_in_chunks
 from rimcast.llm.columns import text_or_empty, unused_name
 from rimcast.llm.components import connected_components
 from rimcast.llm.joins import join_by_content, join_side, look_up
@@ -54,7 +54,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_do
     to nothing, has no component and is kept. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
-    sketches = materialize(_sketches(texts, minhash))
+    sketches = materialize_in_chunks(_sketches(texts, minhash))
     linkable = sketches.where("id IS NOT NULL AND size > 0")
     firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     with_first = join_by_content(linkable, firsts.where("copies > 1"), "digest", "id")
@@ -62,7 +62,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_do
 
     members = materialize(_bucket_members(with_first.where("first IS NULL OR id = first"), minhash))
     their_texts = texts.join(join_side(members.select("id")), "id", "left_semi").distinct()
-    candidates = materialize(_sketches(their_texts, minhash, with_text=True).drop("digest"))
+    candidates = materialize_in_chunks(_sketches(their_texts, minhash, with_text=True).drop("digest"))
     rough = connected_components(_compare(_hub_pairs(members), candidates, minhash))
 
     labelled = members.join(rough.toDF("id", "component"), "id", "left")
@@ -96,7 +96,7 @@ def _sketches(texts: DataFrame, minhash: MinHash, with_text: bool = False) -> Da
             columns = [batch["id"], list(map(len, sets)), digests, minhash.signatures(sets), batch["text"]]
             yield pa.record_batch(columns[: len(schema)], schema=schema)
 
-    return in_small_batches(texts).mapInArrow(sketch, from_arrow_schema(schema))
+    return texts.mapInArrow(sketch, from_arrow_schema(schema))
 
 
 def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:

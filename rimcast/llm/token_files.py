@@ -23,11 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from rimcast.llm import files
-from rimcast.llm.batches import chunks, in_small_batches
+from rimcast.llm.batches import chunks, materialize_in_chunks
 from rimcast.llm.columns import text_or_empty
 from rimcast.llm.tokenization import Encoder, default_tokenizer_path
 from rimcast.operators.numbering import running_total
-from rimcast.runtime import materialize
 from rimcast.sources import folders
 
 TEXT_BYTES_PER_PART = 256 << 20
@@ -88,7 +87,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     # The start of the text lets the rows of a frequent id spread over parts, and keeps the sampled keys small.
     order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 64)]
     ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(order[0], "text")
-    written = materialize(in_small_batches(ordered).mapInArrow(write, from_arrow_schema(_PARTS)))
+    written = materialize_in_chunks(ordered.mapInArrow(write, from_arrow_schema(_PARTS)))
     parts = running_total(written, ["name"], "n_tokens", "end")
     parts.selectExpr(*_PARTS.names, "end - n_tokens AS first_token").write.parquet(files.manifest_path(folder))
 

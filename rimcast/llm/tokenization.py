@@ -27,12 +27,12 @@ _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
 
 # A byte-level vocabulary spells a byte as in Latin-1 if that is visible, and the others from U+0100 on.
 _INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
-_BYTE_SPELLINGS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+BYTE_SPELLINGS = [0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
-def default_tokenizer_path() -> str:
-    """The byte-level vocabulary of 50,000 tokens in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; by default the byte-level one of 50,000 tokens."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class Encoder:
@@ -73,7 +73,7 @@ class Encoder:
 
     def _ids_of(self, piece: str) -> list[int]:
         if self._byte_kinds is not None and _ONE_WORD.fullmatch(piece):
-            spelled = piece.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+            spelled = piece.encode().decode("latin-1").translate(BYTE_SPELLINGS)
             return [token.id for token in self._model.tokenize(spelled)]
         return self._tokenizer.encode(piece, add_special_tokens=False).ids
 
