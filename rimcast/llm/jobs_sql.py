@@ -63,3 +63,44 @@ SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(reached) AS component
 FROM sets JOIN reachable USING (doc_id)
 GROUP BY doc_id
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+totals AS (SELECT lang, CAST(sum(len(words)) AS BIGINT) AS n FROM pieces GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang,
+            unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS phrase
+        FROM pieces, range(1, 4) AS widths(width)
+    )
+    GROUP BY lang, phrase
+    HAVING count(*) >= 10
+),
+nested AS (
+    SELECT part.lang, part.phrase
+    FROM (SELECT lang, f, unnest([words[1:2], words[2:3]]) AS words FROM counts WHERE len(words) = 3) longer
+    JOIN counts part USING (lang, words)
+    WHERE 100 * longer.f >= 50 * part.f
+),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, tail.f AS r,
+        CAST(1000000 * CAST(cuts.f AS HUGEINT) * cuts.f // (CAST(head.f AS HUGEINT) * tail.f) AS BIGINT) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN nested USING (lang, phrase)) cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[1:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
