@@ -11,6 +11,8 @@ _DEFAULT_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Send texts to Python in small batches; the JVM and Python each hold on to several.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Keep generated code around, so that streams and iterative jobs do not compile it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression is slow for wide formulas.
