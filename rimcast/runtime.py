@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 MAX_SUMMARY_ROWS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 
+_MAX_ESTIMATE_DIGITS = 60
+
 T = TypeVar("T")
 
 _checkpoint_dir_lock = threading.Lock()
@@ -54,7 +56,20 @@ def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # A checkpoint inherits its plan's estimated size, which every join squares. In a loop, merely multiplying
+    # such numbers soon takes minutes, so an estimate that has lost all meaning is dropped.
+    estimate = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return pin_partitions(stored) if len(str(estimate)) > _MAX_ESTIMATE_DIGITS else stored
+
+
+def pin_partitions(rows: DataFrame) -> DataFrame:
+    """``rows``, planned once and not stored, so that every later pass over them sees the same partitions.
+
+    Spark otherwise splits files anew for each action, going by the number of cores that it has at the time.
+    """
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
 
 
 def broadcast_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:

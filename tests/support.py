@@ -81,6 +81,18 @@ def csv_lines(folder):
     return parts[0][0], [line for part in parts for line in part[1:]]
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 @contextmanager
 def task_metrics(spark, event_log):
     """Yield a mapping that, after the block, holds the metrics of its tasks by stage."""
@@ -100,6 +112,16 @@ def records_read(metrics_by_stage):
     return sum(task["Input Metrics"]["Records Read"] for tasks in metrics_by_stage.values() for task in tasks)
 
 
+def shuffled_bytes(metrics_by_stage):
+    tasks = (task for own in metrics_by_stage.values() for task in own)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def bytes_written(metrics_by_stage):
+    """How much the tasks wrote to tables."""
+    return sum(task["Output Metrics"]["Bytes Written"] for tasks in metrics_by_stage.values() for task in tasks)
+
+
 def data_files(folder):
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*")}
 

@@ -48,3 +48,11 @@ def test_concurrent_actions_keep_their_order_their_job_group_and_their_errors(sp
         context.setLocalProperty("spark.jobGroup.id", None)
     with pytest.raises(ZeroDivisionError):
         runtime.run_together([lambda: 1, lambda: 1 / 0])
+
+
+def test_size_estimates_stay_short_in_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(10):
+        rows = runtime.materialize(rows.join(rows.distinct(), "id"))
+    assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2]
