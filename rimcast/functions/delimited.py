@@ -8,6 +8,12 @@ _QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 
 
+def ends_in_quotes(column: str, starts_inside: bool = False) -> Column:
+    """Whether a quoted field is still open at the end of a line, which may itself begin inside one."""
+    line = F.concat(F.lit('"' * starts_inside), column, F.lit(","))
+    return F.when(F.col(column).contains('"'), ~line.rlike(rf"^(?:{_FIELD},)++\z")).otherwise(starts_inside)
+
+
 def split_fields(column: str) -> Column:
     """A line's fields, unquoted and untrimmed, or null if a quote never closes."""
     line = f"`{column}`"

@@ -17,16 +17,17 @@ from rimcast.runtime import broadcast_summary, spread
 from rimcast.schemas import RATING_INPUTS
 from rimcast.sources import folders
 from rimcast.sources.cells import CellReader, rejected
-from rimcast.sources.exports import UNNAMED_HEADER
+from rimcast.sources.exports import MAX_BROADCAST_FILES
 
 READER = CellReader("kind", {table.name: table for table in RATING_INPUTS})
 
 # The ways in which delivered files spell a missing value.
 MISSING_MARKS = ("", "NaN", "n/a")
 
-FILE_ORDER = ["file_id", "block", "serial"]
+# What Spark calls a first column whose header is empty.
+UNNAMED_HEADER = "_c0"
 
-_MAX_BROADCAST_FILES = 100_000
+FILE_ORDER = ["file_id", "block", "serial"]
 
 
 def lines_of_texts(files: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def import_folders(spark: SparkSession, folder: str, path: str) -> tuple[DataFra
     zero_led = f"regexp_replace(file_name, '[0-9]+', '{'0' * 20}$0')"
     natural_name = F.expr(f"regexp_replace({zero_led}, '0*([0-9]{{20,}})', '$1')")
     files = _with_headers(number_rows(headers, [natural_name, "file_name"], "file_id")).drop("kind")
-    files = broadcast_summary(files, _MAX_BROADCAST_FILES)
+    files = broadcast_summary(files, MAX_BROADCAST_FILES)
 
     typed = with_padded_ids(_with_reason(_scan(spark, folder, F.lit(True)).join(files, "file_name")))
     text = "IF(reason IS NULL, NULL, line_text) AS line_text"

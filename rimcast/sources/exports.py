@@ -1,18 +1,24 @@
 """Headered CSV that reads back without loss, written as one file per task."""
 
+import csv
 from collections.abc import Collection, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from rimcast.functions.delimited import split_fields
 from rimcast.functions.numbers import all_finite, read_as
 from rimcast.operators.numbering import Order, number_rows
+from rimcast.operators.relational import evaluate_once
+from rimcast.runtime import broadcast_summary
 from rimcast.schemas import header_of
+from rimcast.sources import folders
+from rimcast.sources.csv_records import CsvFiles
 from rimcast.sources.tables import require_columns
 
 ROW_INDEX = "row_index"
 
-# What Spark calls a first column whose header is empty.
-UNNAMED_HEADER = "_c0"
+MAX_BROADCAST_FILES = 100_000
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -20,12 +26,14 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write ``rows`` in place of earlier output, under the feed's headers unless ``headers`` names others.
 
-    Missing and non-finite values become empty fields. Sorted rows stay sorted across the part files.
+    Missing and non-finite values become empty fields. Sorted rows stay sorted across the part files. The
+    earlier output stays in place until the new one is complete, and is then moved to ``_replaced``.
     """
     doubles = [name for name, sql_type in rows.dtypes if sql_type == "double"]
     titles = [(headers or {}).get(name, header_of(name)) for name in rows.columns]
     titled = rows.withColumns(all_finite(doubles)).toDF(*titles)
-    titled.write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
+    with folders.drafting(rows.sparkSession, path) as draft:
+        titled.write.csv(draft, emptyValue="", **_DIALECT)
 
 
 def write_indexed_csv(rows: DataFrame, path: str, order: Order, columns: list[str]) -> None:
@@ -41,14 +49,22 @@ def read_csv(
     headers: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read the declared ``columns`` by header name from files that share one header line.
+    """Read the declared ``columns`` from a file or folder, by the names in each file's own header.
 
-    Everything is read as text first, so ids keep their leading zeros and ``1.0`` is a whole number.
-    A missing column is an error, or null if it is ``optional``. For files of mixed layouts, use
-    ``sources.deliveries``.
+    Everything is read as text first, so ids keep their leading zeros and ``1.0`` is a whole number. A column
+    that a file lacks is an error, or null if it is ``optional``. Empty and absent fields are null; blank lines
+    and repeats of the header are skipped. Large files are read by many tasks, whatever their fields hold.
     """
-    titles = {name: header_of(name) for name in columns} | {ROW_INDEX: UNNAMED_HEADER} | dict(headers or {})
-    fields = spark.read.csv(path, multiLine=True, **_DIALECT)
-    require_columns(path, (titles[name] for name in columns if name not in optional), fields.columns)
-    texts = {name: f"`{titles[name]}`" if titles[name] in fields.columns else "string(NULL)" for name in columns}
-    return fields.selectExpr(*(f"{read_as(columns[name], text)} AS {name}" for name, text in texts.items()))
+    titles = {name: header_of(name) for name in columns} | {ROW_INDEX: ""} | dict(headers or {})
+    folders.finish_swap(spark, path)
+    files, layouts = CsvFiles.at(spark, path), []
+    for file, header in (files.headers or {path: ""}).items():
+        present = next(csv.reader([header]))
+        require_columns(file, (titles[name] for name in columns if name not in optional), present)
+        positions = [present.index(titles[name]) if titles[name] in present else -1 for name in columns]
+        layouts.append({"file": file, "header": header, "positions": positions})
+    by_file = broadcast_summary(spark.createDataFrame(pa.Table.from_pylist(layouts)), MAX_BROADCAST_FILES)
+    records = files.records.join(by_file, "file").where("text != header")
+    fields = (f"nullif(get(cells, int(positions[{at}])), '') AS {name}" for at, name in enumerate(columns))
+    texts = evaluate_once(records, "cells", split_fields("text")).selectExpr(*fields)
+    return texts.selectExpr(*(f"{read_as(sql_type, name)} AS {name}" for name, sql_type in columns.items()))
