@@ -2,11 +2,12 @@
 
 1. A rolling hash cuts every text into chunks. The cuts depend on the content alone, so a passage gives the same
    chunks wherever it stands. They may fall inside a word.
-2. The chunks' digests are counted over the whole corpus, and each chunk that occurs again is encoded once.
+2. The chunks' hashes are counted over the whole corpus, and each chunk that occurs again is encoded once.
 3. Every document takes the ids of its shared chunks and encodes the rest. Each join is then encoded anew, in a
    window that widens until it agrees with both sides.
 
-The ids equal those of the whole text. Only digests, shared chunks and the documents that have any are shuffled.
+The ids equal those of the whole text. Broadcast screens pick out the shared chunks and the documents that have
+any, and only those are shuffled. A hash only decides what is worth sharing; chunks are matched by their bytes.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rimcast.llm.batches import as_bytes, chunk_slices, chunks, materialize_in_chunks, raw_bytes, scramble
 from rimcast.llm.bpe_codec import WORD_BREAK, Codec, Piece
 from rimcast.llm.columns import text_digest, text_or_empty, unused_name
-from rimcast.llm.joins import join_by_content
+from rimcast.llm.joins import HashScreen, heavy_hitters, join_in_lanes
 from rimcast.llm.tokenization import default_tokenizer_path
 
 MEAN_CHUNK_BYTES = 512
@@ -35,9 +36,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 _GEAR = (scramble(np.arange(1, 257, dtype=np.uint64)) >> 32).astype(np.uint32)
 _WINDOW_BYTES = 16
 
-_CHUNK = pa.struct({"chunk": pa.binary(), "start": pa.int32(), "end": pa.int32()})
-_CHUNKED = pa.schema({"digest": pa.binary(), "chunks": pa.list_(_CHUNK)})
-_ENCODED = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
+_CHUNK = pa.struct({"hash": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+_CHUNKED = pa.schema({"digest": pa.binary(), "chunks": pa.list_(_CHUNK), "text": pa.binary()})
 
 
 def encode_documents(
@@ -52,7 +52,7 @@ def encode_documents(
     A null or empty text has no ids, and texts may have any length. An empty table gives no rows.
     """
     definition = _shipped_tokenizer(docs, tokenizer_path)
-    digest, known, result = (unused_name(docs, stem) for stem in ("digest", "known", "result"))
+    known, result = unused_name(docs, "known"), unused_name(docs, "result")
     fields = {"token_ids": pa.list_(pa.int32())} | ({"decoded": pa.string()} if decode else {})
 
     @F.arrow_udf(from_arrow_schema(pa.schema(fields)))
@@ -63,10 +63,9 @@ def encode_documents(
                 ids = _as_lists(list(map(codec.stitch, as_bytes(texts[rows]), _pieces(pieces[rows]))), codec.id_type)
                 yield pa.StructArray.from_arrays([ids, codec.decode(ids)] if decode else [ids], list(fields))
 
-    reusable = shared_chunks(docs, definition, mean_chunk_bytes).toDF(digest, known)
-    supplied = join_by_content(docs.withColumn(digest, text_digest()), reusable, digest, "doc_id")
+    supplied = with_shared_chunks(docs, known, definition, mean_chunk_bytes)
     done = supplied.withColumn(result, encoded(text_or_empty(), F.coalesce(known, F.array())))
-    return done.withColumns({name: F.col(result)[name] for name in fields}).drop(digest, known, result)
+    return done.withColumns({name: F.col(result)[name] for name in fields}).drop(known, result)
 
 
 def decode_documents(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -83,34 +82,31 @@ def decode_documents(rows: DataFrame, tokenizer_path: str | None = None) -> Data
     return rows.withColumn("decoded", decoded(F.col("token_ids").cast("array<int>")))
 
 
-def shared_chunks(docs: DataFrame, definition: Broadcast, mean_chunk_bytes: int) -> DataFrame:
-    """For the ``digest`` of each text with chunks that occur more than once: their ``start``, ``end`` and ``ids``."""
+def with_shared_chunks(docs: DataFrame, name: str, definition: Broadcast, mean_chunk_bytes: int) -> DataFrame:
+    """Add the ``start``, ``end`` and ``ids`` of each row's chunks that occur more than once, in order, or null."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            listed = map(_listed_chunks, as_bytes(batch["text"]), chunk_bounds(batch["text"], mean_chunk_bytes))
-            yield pa.record_batch([batch["digest"], list(listed)], schema=_CHUNKED)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            ids = map(_codec(definition.value).encode, as_bytes(batch["text"]))
-            yield pa.record_batch([batch["chunk"], list(ids)], schema=_ENCODED)
-
-    texts = docs.select("doc_id", text_digest().alias("digest"), text_or_empty().cast("binary").alias("text"))
-    chunked = texts.drop("doc_id").mapInArrow(cut, from_arrow_schema(_CHUNKED))
-    distinct = chunked.groupBy("digest", "chunks").agg(F.count("*").alias("copies"))
-    uses = materialize_in_chunks(distinct).select("digest", "copies", F.inline("chunks"))
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_codec(definition.value).encode, as_bytes(texts)), pa.binary())
 
-    counts = uses.groupBy("chunk").agg(F.sum("copies").alias("n_uses")).where("n_uses > 1")
-    shared = materialize_in_chunks(join_by_content(uses, counts, "chunk", "digest").where("n_uses IS NOT NULL"))
-    origins = shared.groupBy("chunk").agg(F.min(F.struct("digest", "start", "end")).alias("origin"))
-    wanted = origins.groupBy("origin.digest").agg(F.collect_list(F.struct("chunk", "origin")).alias("wanted"))
-    found = join_by_content(texts, wanted, "digest", "doc_id").select("text", F.inline("wanted"))
-    contents = found.selectExpr("chunk", "substring(text, origin.start + 1, origin.end - origin.start) AS text")
+    hashes = materialize_in_chunks(_chunked(docs, mean_chunk_bytes).select("digest", "chunks.hash"))
+    hashes = hashes.withColumn("hash", F.explode("hash"))
+    shared = HashScreen.of(hashes.groupBy("hash").count().where("count > 1"), F.col("hash"))
+    digest, key = unused_name(docs, "digest"), unused_name(docs, "key")
+    keyed = docs.withColumn(digest, text_digest()).withColumn(key, F.xxhash64(digest))
+    sharing, others = HashScreen.of(shared.passing(hashes), F.xxhash64("digest")).split(keyed, key)
 
-    encodings = contents.distinct().mapInArrow(encode, from_arrow_schema(_ENCODED))
-    served = join_by_content(shared, encodings, "chunk", "digest")
-    return served.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("known"))
+    # A chunk that a large part of the corpus holds is encoded once in each of its lanes.
+    hot = heavy_hitters(shared.passing(hashes), "hash", "lanes")
+    uses = shared.passing(_chunked(sharing, mean_chunk_bytes).select("digest", "text", F.inline("chunks")))
+    distinct = uses.join(hot, "hash", "left").groupBy(
+        F.expr("substring(text, start + 1, end - start) AS chunk"), F.expr("pmod(xxhash64(digest), lanes)")
+    )
+    listed = distinct.agg(F.collect_set(F.struct(F.hex("digest").alias("digest"), "start", "end")).alias("uses"))
+    served = listed.select(encode("chunk").alias("ids"), "uses").select("ids", F.inline("uses"))
+    pieces = F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias(name)
+    supplied = join_in_lanes(sharing, served.groupBy(F.unhex("digest").alias(digest)).agg(pieces), digest, "doc_id")
+    return supplied.unionByName(others, allowMissingColumns=True).drop(digest, key)
 
 
 def chunk_bounds(texts: pa.Array, mean_bytes: int) -> list[list[int]]:
@@ -132,10 +128,20 @@ def chunk_bounds(texts: pa.Array, mean_bytes: int) -> list[list[int]]:
     return [[0, *(own - start).tolist(), end - start] for own, (start, end) in zip(by_text, pairwise(offsets.tolist()))]
 
 
-def _listed_chunks(text: bytes, bounds: list[int]) -> list[tuple[bytes, int, int]]:
-    """The chunks worth sharing. Repairing the joins of one without a word break would encode all of it again."""
-    worthwhile = ((start, end) for start, end in pairwise(bounds) if WORD_BREAK.search(text, start, end))
-    return [(xxhash.xxh3_128_digest(text[start:end]), start, end) for start, end in worthwhile]
+def _chunked(docs: DataFrame, mean_bytes: int) -> DataFrame:
+    """Each text with the ``chunks`` worth sharing. Repairs would encode all of one without a word break again."""
+
+    def listed(text: bytes, bounds: list[int]) -> list[tuple[int, int, int]]:
+        worthwhile = ((start, end) for start, end in pairwise(bounds) if WORD_BREAK.search(text, start, end))
+        return [(xxhash.xxh3_64_intdigest(text[start:end]) >> 1, start, end) for start, end in worthwhile]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            found = map(listed, as_bytes(batch["text"]), chunk_bounds(batch["text"], mean_bytes))
+            yield pa.record_batch([batch["digest"], list(found), batch["text"]], schema=_CHUNKED)
+
+    texts = docs.select(text_digest().alias("digest"), text_or_empty().cast("binary").alias("text"))
+    return texts.mapInArrow(cut, from_arrow_schema(_CHUNKED))
 
 
 def _pieces(known: pa.ListArray) -> Iterator[list[Piece]]:

@@ -63,20 +63,25 @@ def join_by_content(rows: DataFrame, contents: DataFrame, digest: str, row_id: s
     """Add to ``rows`` the columns that ``contents``, with one row per ``digest``, holds for them, or nulls.
 
     ``contents`` is broadcast if small. Otherwise its digests screen the rows, and only those that may match
-    are shuffled. Digests that many of them share are spread over several lanes, whether they match or not.
-    Spark cannot be left to split them, because it goes by compressed bytes and copies compress to almost nothing.
+    are shuffled, by ``join_in_lanes``.
     """
-    stored = materialize(contents)
+    stored, key = materialize(contents), unused_name(rows, "key")
     if _is_small(stored):
         return rows.join(F.broadcast(stored), digest, "left")
-    key, lane = unused_name(rows, "key"), unused_name(rows, "lane")
     likely, others = HashScreen.of(stored, F.xxhash64(digest)).split(rows.withColumn(key, F.xxhash64(digest)), key)
-    hot, lanes = heavy_hitters(likely, key, lane), F.coalesce(lane, F.lit(1))
-    salted = likely.join(hot, key, "left").withColumn(lane, salt(lanes, row_id))
-    spread = stored.withColumn(key, F.xxhash64(digest)).join(hot, key, "left").drop(key)
-    in_every_lane = spread.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    joined = salted.join(in_every_lane.hint("merge"), [digest, lane], "left")
-    return joined.unionByName(others, allowMissingColumns=True).drop(key, lane)
+    return join_in_lanes(likely, stored, digest, row_id).unionByName(others, allowMissingColumns=True).drop(key)
+
+
+def join_in_lanes(rows: DataFrame, contents: DataFrame, digest: str, row_id: str) -> DataFrame:
+    """A shuffled left join that spreads the digests which many rows share over several lanes, matched or not.
+
+    Spark cannot be left to split them, because it goes by compressed bytes and copies compress to almost nothing.
+    """
+    lane = unused_name(rows, "lane")
+    hot, lanes = heavy_hitters(rows, digest, lane), F.coalesce(lane, F.lit(1))
+    salted = rows.join(hot, digest, "left").withColumn(lane, _salt(lanes, row_id))
+    in_every_lane = contents.join(hot, digest, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(in_every_lane.hint("merge"), [digest, lane], "left").drop(lane)
 
 
 def heavy_hitters(rows: DataFrame, key: str, lanes: str) -> DataFrame:
@@ -90,14 +95,6 @@ def heavy_hitters(rows: DataFrame, key: str, lanes: str) -> DataFrame:
     return F.broadcast(materialize(sized.where(F.col(lanes) > 1)))
 
 
-def salt(lanes: Column, *distinguishing: str) -> Column:
-    """One of ``lanes`` for each row. Even equal rows are spread, as widely as their input partitions are.
-
-    The order within a partition plays no part, so a repeated task sends every row the same way again.
-    """
-    return (F.pmod(F.xxhash64(*distinguishing), lanes) + F.spark_partition_id()) % lanes
-
-
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -112,6 +109,14 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return rows.join(inverted, F.bitwise_not(key) == F.col("inverted_key"), how).drop("inverted_key")
 
 
+def _salt(lanes: Column, row_id: str) -> Column:
+    """One of ``lanes`` for each row. Even rows with one id are spread, as widely as their input partitions are.
+
+    The order within a partition plays no part, so a repeated task sends every row the same way again.
+    """
+    return (F.pmod(F.xxhash64(row_id), lanes) + F.spark_partition_id()) % lanes
+
+
 def _block(column: str, n_blocks: int | None) -> Column:
     return F.shiftrightunsigned(column, 6 * _BITS_PER_HASH) % n_blocks if n_blocks else F.col(column)
 
