@@ -1,8 +1,10 @@
 """Shingle sets, their MinHash signatures, and the links within a small group of documents."""
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +15,7 @@ from rimcast.llm.batches import Words, hash_strings, scramble
 
 BYTES_PER_MINIMUM = 2
 
-_SHINGLES_PER_STEP = 512
+_HASHES_PER_STEP, _LEAST_STEP = 128_000, 64
 
 
 class Sketch(NamedTuple):
@@ -46,21 +48,24 @@ class MinHash:
         ends = starts + np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
         return [_sorted_distinct(runs[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
 
-    def signatures(self, sets: Sequence[np.ndarray]) -> list[bytes]:
-        """For each set, the low 16 bits of its minimum under each of ``bands * rows`` hash functions.
+    @property
+    def miss_probability(self) -> float:
+        """The chance that a pair right at the threshold shares no band."""
+        return max((1 - (self.percent / 100) ** self.rows) ** self.bands, sys.float_info.epsilon)
 
-        The functions come from the universal multiply-add family ``(a * x + b) mod 2 ** 32`` with odd ``a``.
-        """
-        count = self.bands * self.rows
-        drawn = scramble(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(self.seed * count))[:, None]
-        factors, addends = (drawn >> 32).astype(np.uint32) | 1, drawn.astype(np.uint32)
-        minima = np.full((len(sets), count), 0xFFFFFFFF, np.uint32)
-        for least, shingles in zip(minima, sets):
-            for start in range(0, len(shingles), _SHINGLES_PER_STEP):
-                hashed = factors * shingles[start : start + _SHINGLES_PER_STEP].astype(np.uint32)
-                hashed += addends
-                np.minimum(least, hashed.min(axis=1), out=least)
-        return [least.tobytes() for least in minima.astype("<u2")]
+    def signatures(self, sets: Sequence[np.ndarray]) -> list[bytes]:
+        """For each set, the low 16 bits of its minimum under each of ``bands * rows`` hash functions."""
+        return [self.minima(shingles, self.bands * self.rows).astype("<u2").tobytes() for shingles in sets]
+
+    def minima(self, shingles: np.ndarray, count: int, family: int = 0) -> np.ndarray:
+        """A set's least value under each of ``count`` hash functions. Each ``family`` has functions of its own."""
+        factors, addends = _hash_functions(count, self.seed * count + (family << 48))
+        least, step = np.full(count, 0xFFFFFFFF, np.uint32), max(_HASHES_PER_STEP // count, _LEAST_STEP)
+        for start in range(0, len(shingles), step):
+            hashed = factors * shingles[start : start + step].astype(np.uint32)
+            hashed += addends
+            np.minimum(least, hashed.min(axis=1), out=least)
+        return least
 
     def spanning_links(self, group: Sequence[Sketch]) -> Iterator[tuple[int, int]]:
         """Just enough pairs of labels to connect all that similarity connects within the group.
@@ -89,6 +94,13 @@ class MinHash:
         return shared > 0 and 100 * shared >= self.percent * (len(both) - shared)
 
 
+@lru_cache(maxsize=16)
+def _hash_functions(count: int, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """``a`` and ``b`` for functions from the universal multiply-add family ``(a * x + b) mod 2 ** 32``, ``a`` odd."""
+    drawn = scramble(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(first))[:, None]
+    return (drawn >> 32).astype(np.uint32) | 1, drawn.astype(np.uint32)
+
+
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     ordered, is_new = np.sort(values), np.ones(len(values), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]

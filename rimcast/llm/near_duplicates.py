@@ -7,11 +7,13 @@
 4. Buckets that still span several components are *disputed*. The shingles that a member shares with other
    components limit how large a partner it can have. It leaves the buckets that hold none so small, which
    clears those of common passages and of templates just below the threshold.
-5. What is still disputed is compared in full, in tiles of bounded size that each emit a spanning forest.
-   Members of the largest component are not compared with each other again.
+5. What is still disputed gathers in *arenas*. A crowded arena is banded again, on the shingles that it does
+   not have in common; see ``rebanding``.
+6. The remaining groups are screened on short bitmaps; see ``tiles``. Texts are fetched only for the clusters
+   that pass, and each of those emits a spanning forest.
 
-Every link is confirmed on the full shingle sets, and no pair that shares a bucket is passed over unless
-it is connected already or provably dissimilar.
+Every link is confirmed on the full shingle sets. Only the two bandings can miss one, each as rarely as
+``MinHash`` states.
 """
 
 from collections.abc import Iterator
@@ -29,15 +31,16 @@ from rimcast.llm.columns import text_or_empty, unused_name
 from rimcast.llm.components import connected_components
 from rimcast.llm.joins import join_by_content, join_side, look_up
 from rimcast.llm.minhash import BYTES_PER_MINIMUM, MinHash, Sketch
+from rimcast.llm.rebanding import split_crowded
+from rimcast.llm.tiles import deal_tiles, in_tiles, parity_bitmap, screen_tiles, spans_components
 from rimcast.runtime import materialize
 
-BLOCK_DOCS = 128
+BLOCK_DOCS = 256
 
 # A document counts as several in a block for every so many shingles, so that long texts make small blocks.
-_SHINGLES_PER_PLACE = 8192
+_SHINGLES_PER_PLACE = 4096
 _LINKS_PER_BATCH = 10_000
 
-_SKETCHES = pa.schema({"id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "signature": pa.binary()})
 _SHINGLES = pa.schema({"id": pa.int64(), "component": pa.int64(), "shingle": pa.int64()})
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
 
@@ -46,57 +49,91 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_do
     """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are split at ASCII white space, with A-Z lower-cased. ``component_id`` is the smallest id that
-    links reach, and that document is the one ``kept``. ``block_docs`` sizes the tiles and has no effect on
+    links reach, and the rows with that id are ``kept``. ``block_docs`` sizes the tiles and has no effect on
     the result.
 
     Texts of any length count whole. A null text, or one without words, has no shingles and no links. Rows
-    with the same id are one document, linked wherever one of its texts is. A row without an id is linked
-    to nothing, has no component and is kept. Other columns are ignored; an empty table gives no rows.
+    are linked by their texts alone, so rows that share an id may lie in different groups. A row without an id is
+    linked to nothing, has no component and is kept. Other columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
-    sketches = materialize_in_chunks(_sketches(texts, minhash))
-    linkable = sketches.where("id IS NOT NULL AND size > 0")
+    return _with_leaders(docs, minhash, block_docs).selectExpr(
+        "identity.doc_id",
+        "size AS n_shingles",
+        "leader.doc_id AS component_id",
+        "identity.doc_id <=> leader.doc_id AS kept",
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """One row, with the smallest id, of each group that ``find_near_duplicates`` finds, and all rows without an id.
+
+    Rows equal in id and text become one, also if the text has no words. Unrelated texts that share an id all stay.
+    """
+    identity, is_leader, place = (unused_name(docs, stem) for stem in ("identity", "is_leader", "place"))
+    grouped = _with_leaders(docs, minhash, BLOCK_DOCS).where("identity.doc_id IS NOT NULL")
+    exceptions = grouped.groupBy("identity", "leader").count().where("identity != leader OR count > 1")
+    exceptions = exceptions.selectExpr("identity", "identity = leader").toDF(identity, is_leader)
+    marked = join_by_content(docs.withColumn(identity, _identity()), exceptions, identity, identity)
+    first = F.row_number().over(Window.partitionBy(identity).orderBy(identity))
+    repeated = marked.where(F.col(is_leader)).withColumn(place, first).where(F.col(place) == 1).drop(place)
+    return marked.where(F.isnull(is_leader)).union(repeated).drop(identity, is_leader)
+
+
+def _with_leaders(docs: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
+    """Each row's ``identity`` and ``size``, and its ``leader``: the least identity in its group."""
+    texts = docs.select(_identity().alias("identity"), text_or_empty().alias("text"))
+    sketches = materialize_in_chunks(_sketches(texts, minhash).withColumn("id", F.monotonically_increasing_id()))
+    linkable = sketches.where("identity.doc_id IS NOT NULL AND size > 0")
     firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    with_first = join_by_content(linkable, firsts.where("copies > 1"), "digest", "id")
+    with_first = join_by_content(linkable, firsts.where("copies > 1").drop("copies"), "digest", "id")
     copies = with_first.where("id > first").select("id", "first")
 
     members = materialize(_bucket_members(with_first.where("first IS NULL OR id = first"), minhash))
-    their_texts = texts.join(join_side(members.select("id")), "id", "left_semi").distinct()
-    candidates = materialize_in_chunks(_sketches(their_texts, minhash, with_text=True).drop("digest"))
+    wanted = sketches.select("identity", "id").join(members, "id", "left_semi")
+    their_texts = join_by_content(texts, wanted, "identity", "identity").select("id", "text").dropna().distinct()
+    candidates = materialize_in_chunks(_candidates(their_texts, minhash))
     rough = connected_components(_compare(_hub_pairs(members), candidates, minhash))
 
     labelled = members.join(rough.toDF("id", "component"), "id", "left")
     disputed = materialize(_disputed(labelled.withColumn("component", F.coalesce("component", "id"))))
-    viable = materialize(_with_largest_partner(disputed, candidates, minhash))
-    rest = _compare(_tiles(materialize(_arena_seats(viable)), block_docs), candidates, minhash)
+    viable = materialize_in_chunks(_with_largest_partner(disputed, candidates, minhash))
+    seats = split_crowded(materialize(_arena_seats(viable)), candidates, minhash, block_docs)
+    suspects = materialize(screen_tiles(deal_tiles(seats, block_docs), candidates, minhash.percent))
 
-    components = connected_components(copies.union(rough).union(rest)).toDF("id", "component")
-    return sketches.select("id", "size").join(components, "id", "left").selectExpr(
-        "id AS doc_id", "size AS n_shingles", "coalesce(component, id) AS component_id", "component IS NULL AS kept"
-    )
+    links = copies.union(rough).union(_compare(suspects, candidates, minhash))
+    placed = sketches.join(connected_components(links).toDF("id", "component"), "id", "left")
+    placed = materialize(placed.selectExpr("identity", "size", "coalesce(component, id) AS component"))
+    leaders = placed.groupBy("component").agg(F.min("identity").alias("leader"), F.count("*").alias("n_rows"))
+    led = join_by_content(placed, leaders.where("n_rows > 1").drop("n_rows"), "component", "identity")
+    return led.selectExpr("identity", "size", "coalesce(leader, identity) AS leader")
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of ``docs`` that ``find_near_duplicates`` keeps. Of rows that share an id, the first by text stays."""
-    verdicts = find_near_duplicates(docs, minhash).groupBy("doc_id", "kept").count()
-    exceptions = join_side(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)").drop("count"))
-    place, repeated = unused_name(docs, "place"), docs.join(exceptions.where("kept"), "doc_id", "left_semi")
-    numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    kept = docs.join(exceptions, "doc_id", "left_anti").union(numbered.where(F.col(place) == 1).drop(place))
-    return kept.to(docs.schema)
+def _identity() -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
 
+def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            sets = minhash.shingle_sets(batch["text"])
+            found = {"size": list(map(len, sets)), "digest": list(map(xxhash.xxh3_128_digest, sets))}
+            yield pa.record_batch({"identity": batch["identity"], **found, "signature": minhash.signatures(sets)})
 
-def _sketches(texts: DataFrame, minhash: MinHash, with_text: bool = False) -> DataFrame:
-    schema = _SKETCHES.append(pa.field("text", pa.string())) if with_text else _SKETCHES
+    schema = "identity struct<doc_id: long, text_hash: long>, size long, digest binary, signature binary"
+    return texts.mapInArrow(sketch, schema)
+
+
+def _candidates(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The texts with all that a comparison needs."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             sets = minhash.shingle_sets(batch["text"])
-            digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-            columns = [batch["id"], list(map(len, sets)), digests, minhash.signatures(sets), batch["text"]]
-            yield pa.record_batch(columns[: len(schema)], schema=schema)
+            found = {"size": list(map(len, sets)), "signature": minhash.signatures(sets)}
+            bitmaps = list(map(parity_bitmap, sets))
+            yield pa.record_batch({"id": batch["id"], "text": batch["text"], **found, "bitmap": bitmaps})
 
-    return texts.mapInArrow(sketch, from_arrow_schema(schema))
+    return texts.mapInArrow(sketch, "id long, text string, size long, signature binary, bitmap binary")
 
 
 def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -121,14 +158,10 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return pairs.withColumn("component", F.col("id"))
 
 
-def _spans_components() -> Column:
-    return (F.min("component") < F.max("component")).alias("is_split")
-
-
 def _disputed(members: DataFrame) -> DataFrame:
     """The members of buckets that span several components, with only those ``buckets``."""
     seats = members.select("id", "component", "hub", F.explode("buckets").alias("bucket"))
-    split = seats.groupBy("bucket").agg(_spans_components()).where("is_split")
+    split = seats.groupBy("bucket").agg(spans_components()).where("is_split")
     in_dispute = look_up(seats, split, "bucket", "left_semi")
     return in_dispute.groupBy("id", "component", "hub").agg(F.collect_set("bucket").alias("buckets"))
 
@@ -149,53 +182,28 @@ def _with_largest_partner(members: DataFrame, candidates: DataFrame, minhash: Mi
 
     texts = candidates.join(join_side(members.select("id", "component")), "id")
     shingles = texts.select("id", "component", "text").mapInArrow(spread, from_arrow_schema(_SHINGLES))
-    common = shingles.groupBy("shingle").agg(_spans_components()).where("is_split")
+    common = shingles.groupBy("shingle").agg(spans_components()).where("is_split")
     shared = look_up(shingles, common, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("shared"))
-    places = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-    sizes = texts.groupBy("id").agg(F.min("size").alias("size"), places.alias("places"))
+    sizes = texts.select("id", "size", F.ceil(F.col("size") / _SHINGLES_PER_PLACE).alias("places"))
     viable = shared.join(sizes, "id").where(100 * F.col("shared") >= minhash.percent * F.col("size"))
     largest_partner = F.expr(f"shared * {100 + minhash.percent} DIV {minhash.percent} - size")
     return members.join(viable.withColumn("largest_partner", largest_partner), "id")
 
 
 def _arena_seats(members: DataFrame) -> DataFrame:
-    """One row for each member and ``arena`` in which it still has to be compared.
+    """A seat for each member and arena in which it still has to be compared.
 
     A bucket's arena is the best hub of its members. Overlapping buckets mostly share it, and are compared as one.
     """
     seats = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
     buckets = seats.groupBy("bucket").agg(
-        _spans_components(), F.min("size").alias("smallest"), F.max("hub")["id"].alias("arena")
+        spans_components(), F.min("size").alias("smallest"), F.max("hub")["id"].alias("arena")
     )
     needed = look_up(seats, buckets.where("is_split"), "bucket").where("smallest <= largest_partner")
-    return needed.select("id", "component", "places", "arena").distinct()
-
-
-def _tiles(seats: DataFrame, block_docs: int) -> DataFrame:
-    """Deal each arena into blocks, and name for every member the pairs of blocks that it is compared in.
-
-    The members of the arena's heaviest component fill the last blocks, which never meet each other.
-    """
-    parties = seats.groupBy("arena", "component").agg(F.sum("places").alias("places"))
-    heaviest = F.max(F.struct("places", "component"))
-    arenas = parties.groupBy("arena").agg(
-        heaviest["component"].alias("main"),
-        F.ceil(heaviest["places"] / block_docs).alias("inner"),
-        F.ceil((F.sum("places") - heaviest["places"]) / block_docs).alias("outer"),
-    )
-    inner, outer, block = F.col("inner"), F.col("outer"), F.col("block")
-    is_inner, lot = F.col("component") == F.col("main"), F.xxhash64("id")
-
-    def tile(other: Column) -> Column:
-        return F.xxhash64("arena", F.least(block, other), F.greatest(block, other))
-
-    dealt = look_up(seats, arenas.where(outer > 0), "arena")
-    dealt = dealt.withColumn("block", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    return dealt.select("id", "component", F.transform(F.array_remove(partners, block), tile).alias("tiles"))
+    return needed.selectExpr("arena AS group", "component AS party", "id", "component", "places").distinct()
 
 
-def _compare(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+def _compare(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links between the components of the documents in each tile."""
 
     def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Sketch]]:
@@ -209,6 +217,5 @@ def _compare(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataF
         for links in batched((pair for tile in tiles for pair in minhash.spanning_links(tile)), _LINKS_PER_BATCH):
             yield pa.record_batch([list(ends) for ends in zip(*links)], schema=_LINKS)
 
-    rows = seats.join(candidates, "id").select(F.explode("tiles").alias("tile"), "component", "signature", "text")
-    # Tiles differ widely in size, which ranges even out and hashing does not.
-    return rows.repartitionByRange("tile").sortWithinPartitions("tile").mapInArrow(link, from_arrow_schema(_LINKS))
+    rows = in_tiles(members, candidates.select("id", "signature", "text"))
+    return materialize_in_chunks(rows.mapInArrow(link, from_arrow_schema(_LINKS)))

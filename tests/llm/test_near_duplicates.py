@@ -5,13 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rimcast.llm import jobs, jobs_sql
+from rimcast.llm import jobs, jobs_sql, near_duplicates
 from rimcast.llm.components import connected_components
 from rimcast.llm.joins import BROADCAST_LIMIT
 from rimcast.llm.minhash import MinHash
 from rimcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.llm.corpus import ascii_lower, configured, documents, invented_words, odd_rows, run_corpus_sql, words_of
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.corpus import ascii_lower, documents, invented_words, odd_rows, run_corpus_sql, words_of
+from tests.support import assert_same_rows, configured, frame, rows_of, shuffled_bytes, task_metrics
 
 
 def smallest_reachable(nodes, links):
@@ -61,18 +61,79 @@ def test_no_link_is_lost_in_crowded_buckets(spark, block_docs, limit):
         assert_same_rows(rows_of(found), brute_force(rows))
 
 
+def product_pages(count, choices=20, seed=0):
+    """One template of 200 words, in which every 16th is one of a few that belong to its place."""
+    rng, template = random.Random(seed), invented_words(200, seed)
+    pages = (
+        (f"{word}{rng.randrange(choices)}" if at % 16 == 4 else word for at, word in enumerate(template))
+        for _ in range(count)
+    )
+    return list(enumerate(map(" ".join, pages)))
+
+
+def components_by_matrix(rows):
+    """The same as ``brute_force``, for many texts with few different shingles."""
+    columns, cells = {}, []
+    for number, words in enumerate(text.split() for _, text in rows):
+        cells += [(number, columns.setdefault(run, len(columns))) for run in zip(*(words[at:] for at in range(5)))]
+    has = np.zeros((len(rows), len(columns)), np.float32)
+    has[tuple(np.transpose(cells))] = 1
+    sizes = has.sum(axis=1)
+    links = np.argwhere(np.triu(7 * (has @ has.T) >= 3 * (sizes + sizes[:, None]), 1)).tolist()
+    return sorted(smallest_reachable(range(len(rows)), links).items())
+
+
+def test_pages_from_one_template_cost_far_less_than_all_their_pairs(spark, event_log, monkeypatch):
+    def counting_pairs(name):
+        def counted(members, *arguments, work=getattr(near_duplicates, name)):
+            tiles = members.selectExpr("explode(tiles)").groupBy("col").count()
+            tiles_of[name].append(tiles.selectExpr("coalesce(sum(count * (count - 1) / 2), 0)"))
+            return work(members, *arguments)
+
+        monkeypatch.setattr(near_duplicates, name, counted)
+
+    counting_pairs("screen_tiles")
+    counting_pairs("_compare")
+    costs = []
+    for rows in (product_pages(1500), product_pages(6000)):
+        tiles_of = {"screen_tiles": [], "_compare": []}
+        with task_metrics(spark, event_log) as metrics:
+            found = sorted(rows_of(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id"))
+        assert found == components_by_matrix(rows)
+        costs.append([shuffled_bytes(metrics), *(sum(one.first()[0] for one in own) for own in tiles_of.values())])
+    assert any(doc_id != component for doc_id, component in found)
+    assert max(np.divide(costs[1], costs[0])) <= 2.5**2 and max(costs[1][1:]) < 0.06 * 6000**2 / 2
+
+
+def test_banding_again_loses_no_link_between_bare_and_filled_templates(spark):
+    rng, texts = random.Random(2), []
+    for _, page in product_pages(1400, choices=9):
+        blanks = set(rng.sample(range(4, 200, 16), rng.choice([0] * 40 + [2, 4, 6, 8, 10, 13])))
+        texts.append(" ".join("blank" if at in blanks else word for at, word in enumerate(page.split())))
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(documents(spark, rows), block_docs=50)
+    assert sorted(rows_of(found, "doc_id", "component_id")) == components_by_matrix(rows)
+
+
+def test_unrelated_texts_that_share_an_id_all_stay(spark):
+    one, two, three = (" ".join(invented_words(60, seed)) for seed in range(3))
+    rows = [(1, one), (7, f"{one} more"), (7, two), (7, two), (7, three), (7, None), (7, None), (8, f"{three} more")]
+    kept = rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text")
+    assert_same_rows(kept, [(1, one), (7, two), (7, three), (7, None)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows()
     near_long_text = (910, rows[5][1] + " end")
     same_as_no_id, same_as_second_text = (911, rows[1][1]), (912, rows[9][1])
-    extra = ("kept", "id", "count", "_place", "a.b")
+    extra = ("kept", "id", "count", "_place", "_identity", "leader", "a.b")
     docs = documents(spark, [*rows, near_long_text, same_as_no_id, same_as_second_text], extra)
     found = rows_of(find_near_duplicates(docs), "doc_id", "component_id", "kept")
     linked = [(910, 904, False), (911, 911, True), (912, 906, False)]
     assert_same_rows(found, [(row[0], row[0], True) for row in rows] + linked)
     kept = drop_near_duplicates(docs.select("text", *(f"`{name}`" for name in docs.columns if name != "text")))
     assert kept.columns[:2] == ["text", "doc_id"]
-    assert rows_of(kept, *docs.columns) == rows_of(documents(spark, [*rows[:7], rows[9], same_as_no_id], extra))
+    assert rows_of(kept, *docs.columns) == rows_of(documents(spark, [*rows[:7], *rows[8:], same_as_no_id], extra))
 
 
 def test_an_empty_table(spark):
