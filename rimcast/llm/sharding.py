@@ -1,22 +1,23 @@
 """Sharding along a Hilbert curve, so that a filter on any of several columns needs only a few shards.
 
 Each column is quantised by rank, the cells are threaded on the curve, and the curve is cut into runs of
-equally many rows. The cuts come from keys and sizes alone; whole rows are shuffled once. Only built-in
-Spark functions run.
+equally many rows. The cuts come from one checkpoint of keys and sizes; whole rows are read a second time and
+shuffled once. Only built-in Spark functions run.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimcast.llm.columns import constant, last_at_most, unused_name
+from rimcast.llm.joins import heavy_hitters, shuffle_tasks
 from rimcast.operators.numbering import running_total
-from rimcast.runtime import run_together
+from rimcast.runtime import materialize, run_together
 
 _BOUNDS = "_bounds.parquet"
 _BYTES_BESIDE_TEXT = 100
@@ -26,27 +27,28 @@ def shard_by_curve(docs: DataFrame, dimensions: Sequence[str], shards: int, bits
     """Add ``curve_index``, ``shard`` and ``slot``, the row's place in its shard from 0.
 
     ``dimensions`` are columns of any sortable type, each cut into at most ``2 ** bits`` cells. Rows are
-    ordered by curve index, then ``doc_id`` and ``text``, so even a cell with most of the rows is spread
-    over tasks and shards. The row counts of the shards are at most one apart.
+    ordered by curve index, then ``doc_id`` and a hash of the ``text``, so even a cell with most of the rows is
+    spread over tasks and shards, whatever their ids. The row counts of the shards are at most one apart.
 
     Nulls sort first. Repeated rows get neighbouring places. With fewer rows than shards, some shards
     stay empty, and an empty table gives an empty result. The length of a text plays no part.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs at least one shard, and from 1 to 63 bits in all dimensions together")
-    total = max(docs.count(), 1)
-    axes = [unused_name(docs, f"axis{number}") for number in range(len(dimensions))]
-    grids = run_together(lambda name=name: _Cuts.of(docs, F.col(name), F.lit(1), 1 << bits) for name in dimensions)
-    cells = [_share(grid.rows_before(grid.locate()), 1 << bits, total) for grid in grids]
-    curved = with_hilbert_index(docs.withColumns(dict(zip(axes, cells))), axes, bits, "curve_index")
+    point, tie, run = (unused_name(docs, stem) for stem in ("point", "tie", "run"))
+    axes, tasks = [unused_name(docs, f"axis{number}") for number in range(len(dimensions))], shuffle_tasks(docs)
+    coordinates = F.struct(*(F.col(name).alias(axis) for name, axis in zip(dimensions, axes)))
+    docs, keys = _with_keys(docs.withColumn(point, coordinates), point, tie)
+    total = max(keys.count(), 1)
+    grids = run_together(partial(_Cuts.of, keys, F.col(point)[axis], F.lit(1), 1 << bits) for axis in axes)
+    cells = {axis: _share(grid.rows_before(grid.locate()), 1 << bits, total) for axis, grid in zip(axes, grids)}
+    docs, keys = (with_hilbert_index(rows.withColumns(cells), axes, bits, "curve_index") for rows in (docs, keys))
 
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Tasks get equally many bytes, because the curve gathers long texts if length is a dimension.
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_BESIDE_TEXT
-    runs, run = _Cuts.of(curved, F.struct("curve_index", "doc_id"), size, tasks), unused_name(docs, "run")
-    within_run = F.row_number().over(Window.partitionBy(run).orderBy("curve_index", "doc_id", "text"))
-    placed = curved.withColumn(run, runs.locate()).repartitionById(tasks, run)
-    placed = placed.withColumn("slot", runs.rows_before(F.col(run)) + within_run - 1).drop(run)
+    runs = _Cuts.of(keys, F.struct("curve_index", tie), F.col("size"), tasks)
+    within_run = F.row_number().over(Window.partitionBy(run).orderBy("curve_index", tie))
+    placed = docs.drop(point).withColumn(run, runs.locate()).repartitionById(tasks, run)
+    placed = placed.withColumn("slot", runs.rows_before(F.col(run)) + within_run - 1).drop(run, tie)
     placed = placed.withColumn("shard", _share(F.col("slot"), shards, total).cast("int"))
     first_of_shard = F.call_function("div", F.col("shard").cast("long") * total + shards - 1, F.lit(shards))
     return placed.withColumn("slot", F.col("slot") - first_of_shard)
@@ -108,6 +110,29 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int, name: st
     return rows
 
 
+def _with_keys(docs: DataFrame, point: str, tie: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``tie`` that orders them within a cell, and a checkpoint of just ``point``, ``tie`` and size.
+
+    Rows that repeat too often for one task are numbered, in a checkpoint so that every read sees the same numbers.
+    """
+    fingerprint, lanes = unused_name(docs, "fingerprint"), unused_name(docs, "lanes")
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_BESIDE_TEXT).alias("size")
+    marked = docs.withColumn(fingerprint, F.xxhash64("doc_id", "text"))
+
+    def tied(rows: DataFrame, serial: Column) -> DataFrame:
+        parts = F.struct("doc_id", fingerprint, serial.cast("long").alias("serial"))
+        return rows.withColumn(tie, parts).drop(fingerprint)
+
+    rows = tied(marked, F.lit(0))
+    keys = materialize(rows.select(point, tie, size))
+    hot = heavy_hitters(keys.select(f"{tie}.{fingerprint}"), fingerprint, lanes)
+    if hot.isEmpty():
+        return rows, keys
+    numbered = materialize(tied(marked.join(hot, fingerprint, "left_semi"), F.monotonically_increasing_id()))
+    rows = tied(marked.join(hot, fingerprint, "left_anti"), F.lit(0)).unionByName(numbered)
+    return rows, materialize(rows.select(point, tie, size))
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """Ranges of a value with about equal weight, and their exact numbers of rows. Equal values share a range."""

@@ -6,8 +6,8 @@ import pytest
 from rimcast.llm import jobs, jobs_sql
 from rimcast.llm.decontamination import cut_contaminated_spans, drop_contaminated, mark_contamination
 from rimcast.llm.joins import BROADCAST_LIMIT
-from tests.llm.corpus import ITEM, ascii_lower, configured, documents, invented_words, odd_rows, run_corpus_sql
-from tests.support import assert_same_rows, frame, rows_of, task_metrics
+from tests.llm.corpus import ITEM, ascii_lower, documents, invented_words, odd_rows, run_corpus_sql
+from tests.support import assert_same_rows, configured, frame, rows_of, shuffled_bytes, task_metrics
 
 QUESTION = " ".join(invented_words(20, seed=1))
 RESULT = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -62,6 +62,15 @@ def test_a_benchmark_beyond_the_broadcast_limit_leaves_the_windows_unshuffled(sp
     assert sum(written) < 0.05 * 40 * 5000
 
 
+def test_hits_beyond_the_broadcast_limit_leave_the_clean_texts_unshuffled(spark, event_log):
+    docs = [(number, " ".join(invented_words(150, number)) + f" {QUESTION}" * (number < 60)) for number in range(2000)]
+    with configured(spark, {BROADCAST_LIMIT: "2000"}):
+        clean = drop_contaminated(documents(spark, docs), frame(spark, ITEM, [(7, QUESTION)]))
+        with task_metrics(spark, event_log) as metrics:
+            assert_same_rows(rows_of(clean, "doc_id", "text"), docs[60:])
+    assert 0 < shuffled_bytes(metrics) < 0.1 * sum(len(text) for _, text in docs)
+
+
 def test_a_short_item_at_the_end_of_a_text_hits_only_its_own_words(spark):
     items = [(1, "red fox"), (2, "red fox runs"), (3, "red fox runs far off")]
     docs = [(1, "A red fox"), (2, "A red fox runs far"), (3, "red")]

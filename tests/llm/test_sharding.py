@@ -1,4 +1,6 @@
+import random
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from itertools import pairwise, product
 
@@ -6,8 +8,8 @@ import pytest
 
 from rimcast.llm import jobs
 from rimcast.llm.sharding import read_shards, shard_by_curve, shards_within, with_hilbert_index, write_shards
-from tests.llm.corpus import DOCUMENT, configured, documents, odd_rows, sample_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.corpus import DOCUMENT, documents, odd_rows, sample_rows
+from tests.support import assert_same_rows, configured, frame, rows_of
 
 
 def assert_even_runs(sharded, shards):
@@ -38,6 +40,41 @@ def test_the_sample_corpus_comes_back_whole_from_even_shards(spark, data_dir):
     assert_even_runs(result, 24)
 
 
+def place_on_curve(x, y, side):
+    """The textbook recursion: find the quadrant, and turn it so that it looks like the whole."""
+    if side == 1:
+        return 0
+    half = side // 2
+    quadrant, x, y = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half)), x % half, y % half
+    turned = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+    return quadrant * half**2 + place_on_curve(*turned, half)
+
+
+def test_shards_and_slots_match_a_plain_sort(spark):
+    rng, shards, side = random.Random(2), 7, 16
+    rows = [
+        (doc_id, "text", rng.choice([None, *"aabcdefg"]), "web", rng.choice([None, 5, rng.randrange(1000)]))
+        for doc_id in [None, *rng.sample(range(-500, 500), 300)]
+    ]
+    rows += rows[:1] * 150 + rows[1:9]
+
+    def nulls_first(value):
+        return (value is not None, value or 0)
+
+    def cells(column):
+        ordered = sorted(nulls_first(row[column]) for row in rows)
+        return [bisect_left(ordered, nulls_first(row[column])) * side // len(rows) for row in rows]
+
+    places = [place_on_curve(x, y, side) for x, y in zip(cells(2), cells(4))]
+    expected, filled = [], Counter()
+    for number, (place, row) in enumerate(sorted(zip(places, rows), key=lambda one: (one[0], nulls_first(one[1][0])))):
+        shard = number * shards // len(rows)
+        expected.append((row[0], place, shard, filled[shard]))
+        filled[shard] += 1
+    sharded = shard_by_curve(documents(spark, rows), ["lang", "n_chars"], shards, bits=4)
+    assert_same_rows(rows_of(sharded, "doc_id", "curve_index", "shard", "slot"), expected)
+
+
 def test_a_filter_on_either_dimension_opens_few_shards(spark, tmp_path):
     points = spark.range(4096).selectExpr("id AS doc_id", "'' AS text", "id % 64 AS x", "pow(id DIV 64, 3) AS y")
     folder = str(tmp_path / "shards")
