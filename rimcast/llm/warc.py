@@ -108,4 +108,6 @@ def _escaped(url: str | None) -> str:
 
 
 def _integer(value: str | None) -> int | None:
+    if value is not None and not -(1 << 63) <= int(value) < 1 << 63:
+        raise DamagedArchive("a number in the record's header exceeds 64 bits")
     return None if value is None else int(value)

@@ -58,7 +58,7 @@ def write_packages(
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))).alias("original")
     originals = rows.groupBy("content").agg(first, F.count("*").alias("copies")).where("copies > 1")
-    marked = join_by_content(rows, originals, "content", "page_id").selectExpr(
+    marked = join_by_content(rows, originals.drop("copies"), "content", "page_id").selectExpr(
         "page_id", "url", "payload", "nullif(original.page_id, page_id) AS refers_to", "original.url AS original_url"
     )
 
@@ -80,7 +80,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per indexed record: its ``url`` and ``mime``, and its ``offset`` and ``length`` in its ``package``.
 
     The packages are those in the folder's manifest or, without one, all ``.wacz`` and ``.zip`` files below
-    it. A damaged package or index line gives a row with an ``error``, and the rest is still read.
+    it. A missing or damaged package or index line gives a row with an ``error``, and the rest is still read.
     """
     if folders.exists(spark, files.manifest_path(folder)):
         location = F.concat(F.lit(f"{folders.full_address(spark, folder)}/"), "name")
@@ -158,8 +158,8 @@ def _file_name(member: str) -> str:
 
 
 def _index_entries(package: str) -> Iterator[dict]:
-    with files.open_ranged(package) as file:
-        try:
+    try:
+        with files.open_ranged(package) as file:
             members = zip_directory.read_directory(file)
             archives = {
                 _file_name(member.name): (zip_directory.data_offset(file, member), member.stored_size)
@@ -173,8 +173,9 @@ def _index_entries(package: str) -> Iterator[dict]:
                 content = zip_directory.stream_member(file, index)
                 lines = _lines(zip_directory.inflate(content, warc.GZIP) if index.name.endswith(".gz") else content)
                 yield from (_index_entry(line, archives) for line in lines if line.strip() and line[:1] != b"!")
-        except (ValueError, zlib.error) as damage:
-            yield {"error": str(damage)}
+    # Any other failure to read may pass, so it is left to Spark's retries.
+    except (ValueError, zlib.error, FileNotFoundError) as damage:
+        yield {"error": str(damage)}
 
 
 def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
@@ -190,12 +191,13 @@ def _index_entry(line: bytes, archives: dict[str, tuple[int, int]]) -> dict:
     try:
         fields = json.loads(line.split(b" ", 2)[2])
         name, offset, length = fields["filename"], int(fields["offset"]), int(fields["length"])
-    except (ValueError, LookupError, TypeError):
+        url, mime = (pa.scalar(fields.get(key), pa.string()).as_py() for key in ("url", "mime"))
+        start, size = archives.get(name, (0, 0))
+    except (ValueError, LookupError, TypeError, OverflowError, RecursionError):
         return {"error": "unreadable index line"}
-    start, size = archives.get(name, (0, 0))
     if not 0 <= offset < offset + length <= size:
-        return {"url": fields.get("url"), "error": f"the record lies in no uncompressed member {name}"}
-    return {"offset": start + offset, "length": length, "url": fields.get("url"), "mime": fields.get("mime")}
+        return {"url": url, "error": f"the record lies in no uncompressed member {name!r}"}
+    return {"offset": start + offset, "length": length, "url": url, "mime": mime}
 
 
 def _records(entries: Iterable[dict]) -> Iterator[dict]:

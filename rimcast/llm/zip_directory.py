@@ -26,7 +26,7 @@ class _Record(NamedTuple):
 _END = _Record(b"PK\x05\x06", "<12xIIH")
 _ZIP64_LOCATOR = _Record(b"PK\x06\x07", "<8xQ4x")
 _ZIP64_END = _Record(b"PK\x06\x06", "<40xQQ")
-_CENTRAL_HEADER = _Record(b"PK\x01\x02", "<8xHH8xIIHHH8xI")
+_CENTRAL_HEADER = _Record(b"PK\x01\x02", "<8xHH4xIIIHHH8xI")
 _LOCAL_HEADER = _Record(b"PK\x03\x04", "<26xHH")
 
 STORED, DEFLATED = 0, 8
@@ -43,15 +43,16 @@ class DamagedArchive(ValueError):
 class Member(NamedTuple):
     name: str
     method: int
+    checksum: int
     stored_size: int
     header_offset: int
 
 
 def read_directory(file: pa.NativeFile) -> list[Member]:
     size, offset = _locate_directory(file)
-    directory, at, members = file.read_at(size, offset), 0, []
+    directory, at, members = _read(file, offset, size), 0, []
     while at < size:
-        flags, method, stored_size, full_size, *lengths, header_offset = _CENTRAL_HEADER.unpack(directory, at)
+        flags, method, checksum, stored_size, full_size, *lengths, header_offset = _CENTRAL_HEADER.unpack(directory, at)
         name_at = at + _CENTRAL_HEADER.size
         extra_at = name_at + lengths[0]
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
@@ -59,25 +60,33 @@ def read_directory(file: pa.NativeFile) -> list[Member]:
             raise DamagedArchive(f"{name} is encrypted")
         extra = directory[extra_at : extra_at + lengths[1]]
         _, stored_size, header_offset = _widen((full_size, stored_size, header_offset), extra)
-        members.append(Member(name, method, stored_size, header_offset))
+        members.append(Member(name, method, checksum, stored_size, header_offset))
         at = name_at + sum(lengths)
     return members
 
 
 def data_offset(file: pa.NativeFile, member: Member) -> int:
     """Where a member's bytes begin. Only its local header tells, as that has extra fields of its own."""
-    size = _LOCAL_HEADER.size
-    return member.header_offset + size + sum(_LOCAL_HEADER.unpack(file.read_at(size, member.header_offset)))
+    header = _read(file, member.header_offset, _LOCAL_HEADER.size)
+    start = member.header_offset + len(header) + sum(_LOCAL_HEADER.unpack(header))
+    if start + member.stored_size > file.size():
+        raise DamagedArchive(f"{member.name} reaches beyond the end of the package")
+    return start
 
 
 def stream_member(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """A member's content, piece by piece."""
+    """A member's content, piece by piece. After the last piece, it has to match its checksum."""
     if member.method not in (STORED, DEFLATED):
         raise DamagedArchive(f"{member.name} uses the unsupported compression method {member.method}")
     start = data_offset(file, member)
     end = start + member.stored_size
     pieces = (file.read_at(min(_READ_BYTES, end - at), at) for at in range(start, end, _READ_BYTES))
-    return pieces if member.method == STORED else inflate(pieces, -zlib.MAX_WBITS)
+    checksum = 0
+    for piece in pieces if member.method == STORED else inflate(pieces, -zlib.MAX_WBITS):
+        checksum = zlib.crc32(piece, checksum)
+        yield piece
+    if checksum != member.checksum:
+        raise DamagedArchive(f"{member.name} does not match its checksum")
 
 
 def inflate(pieces: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
@@ -92,6 +101,12 @@ def inflate(pieces: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
     yield stream.flush()
 
 
+def _read(file: pa.NativeFile, offset: int, size: int) -> bytes:
+    if offset + size > file.size():
+        raise DamagedArchive("the directory points beyond the end of the package")
+    return file.read_at(size, offset)
+
+
 def _locate_directory(file: pa.NativeFile) -> tuple[int, int]:
     """The size and offset of the central directory, from the ZIP64 end record if there is one."""
     length = min(file.size(), _ZIP64_LOCATOR.size + _END.size + _MAX_COMMENT)
@@ -104,7 +119,7 @@ def _locate_directory(file: pa.NativeFile) -> tuple[int, int]:
         raise DamagedArchive("no end of central directory record")
     if at >= _ZIP64_LOCATOR.size and tail.startswith(_ZIP64_LOCATOR.signature, at - _ZIP64_LOCATOR.size):
         (end_offset,) = _ZIP64_LOCATOR.unpack(tail, at - _ZIP64_LOCATOR.size)
-        return _ZIP64_END.unpack(file.read_at(_ZIP64_END.size, end_offset))
+        return _ZIP64_END.unpack(_read(file, end_offset, _ZIP64_END.size))
     return _END.unpack(tail, at)[:2]
 
 

@@ -6,15 +6,17 @@ import hashlib
 import json
 import random
 import zipfile
+from itertools import product
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rimcast.llm import jobs, warc, web_archives, zip_directory
 from rimcast.llm.joins import BROADCAST_LIMIT
 from rimcast.llm.web_archives import fetch_records, read_index, read_packages, write_packages
-from tests.llm.corpus import configured, sample_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.corpus import sample_rows
+from tests.support import assert_same_rows, configured, frame, rows_of
 
 PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
 RESULT = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
@@ -112,6 +114,30 @@ def test_the_directory_locates_every_member(tmp_path, monkeypatch, zip64_from):
         assert {member.name: b"".join(zip_directory.stream_member(file, member)) for member in members} == contents
 
 
+@pytest.mark.parametrize("zip64_from", [10, zipfile.ZIP64_LIMIT])
+def test_any_changed_byte_of_the_directory_gives_the_records_or_an_error(spark, tmp_path, monkeypatch, zip64_from):
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
+    foreign_package(tmp_path / "intact.wacz", {"a.warc": [resource_record("urn:one", b"1")]})
+    intact = (tmp_path / "intact.wacz").read_bytes()
+    for at, flipped in product(range(intact.index(b"PK\x01\x02"), len(intact)), (0x01, 0x80, 0xFF)):
+        (tmp_path / f"{at}-{flipped}.wacz").write_bytes(intact[:at] + bytes([intact[at] ^ flipped]) + intact[at + 1 :])
+    records = rows_of(read_packages(spark, str(tmp_path)), "package", "payload", "error")
+    assert len({package for package, *_ in records}) == len(list(tmp_path.iterdir()))
+    assert {(payload, error is None) for _, payload, error in records} == {(b"1", True), (None, False)}
+
+
+def test_index_lines_with_wrong_types_and_missing_packages_give_error_rows(spark, tmp_path):
+    record = resource_record("urn:one", b"1")
+    faults = [{}, {"url": 7}, {"filename": ["a.warc"]}, {"mime": {}}, {"offset": 1e999}, {"url": "\ud800"}]
+    lines = [json.dumps({"filename": "a.warc", "offset": 0, "length": len(record)} | fault) for fault in faults]
+    with zipfile.ZipFile(tmp_path / "odd.wacz", "w") as package:
+        package.writestr("archive/a.warc", record)
+        package.writestr("indexes/index.cdxj", "".join(f"key 2020 {line}\n" for line in [*lines, "[]", "7"]))
+    pq.write_table(pa.table({"name": ["odd.wacz", "gone.wacz"]}), tmp_path / "manifest.parquet")
+    found = read_packages(spark, str(tmp_path)).selectExpr("payload", "error IS NULL")
+    assert_same_rows(rows_of(found), [(b"1", True)] + 8 * [(None, False)])
+
+
 def test_only_records_that_lie_close_together_share_a_request():
     places = [(0, 10), (10, 5), (1000, 1), (10**6, 9 << 20), (10**6 + (9 << 20), 7)]
     ranges = web_archives._ranges({"offset": offset, "length": length} for offset, length in places)
