@@ -7,7 +7,7 @@ that holds the text, and nothing is shuffled.
 """
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -39,7 +39,9 @@ class Part(NamedTuple):
     kind: Kind
 
 
-_ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_EQUALS = r"""["']?\x20*[:=]\x20*"""
+_ASSIGNED = rf"""{_EQUALS}["']?"""
+_SECRET_FIELDS = "passw(?:or)?d|pwd|secret|token|(?:api|_)key"
 _ACCOUNT_FIELDS = "user(?:_?name)?|login|(?:client|key|account)_?s?id"
 
 # Of two parts that start together, the one listed first comes first.
@@ -49,7 +51,9 @@ KINDS = (
     Kind("hex", "digest", True, r"([0-9a-f]{16,})"),
     Kind("account", "identifier", False, rf"(?i:{_ACCOUNT_FIELDS}){_ASSIGNED}([\w.@-]*\w)"),
     Kind("account", "identifier", False, r"://([\w.%-]+):[^\s:/@]+@"),
-    Kind("password", "secret", False, rf"""(?i:passw(?:or)?d|pwd|secret|token|_key){_ASSIGNED}([^\s"',;&]+)""", 4),
+    Kind("password", "secret", False, rf'(?i:{_SECRET_FIELDS}){_EQUALS}"([^"\n]+)"', 4),
+    Kind("password", "secret", False, rf"(?i:{_SECRET_FIELDS}){_EQUALS}'([^'\n]+)'", 4),
+    Kind("password", "secret", False, rf"""(?i:{_SECRET_FIELDS}){_ASSIGNED}([^\s"',;&]+)""", 4),
     Kind("password", "secret", False, r"://[\w.%-]+:([^\s:/@]+)@"),
     Kind("key", "secret", False, r"([A-Za-z0-9+/]{32,}={0,2})"),
     Kind("endpoint", "endpoint", False, r"://(?:[^\s/@]+@)?([\w.-]*\w(?::\d+)?)"),
@@ -79,7 +83,8 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     A part has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and ``linked_start``,
     the start of the nearest complementary part of its scope within ``reach`` characters, or null. Of two
-    equally near partners the earlier one is named. A weak part inside another candidate is left out.
+    equally near partners the earlier one is named. A weak part inside another candidate is left out. A weak
+    secret that overlaps a strong part is the rest of it, and is reported even without a partner.
 
     Every row is scanned whole and by itself, so other columns may be null and repeated rows stay. A null
     or empty text has no parts, and an empty table gives an empty result.
@@ -142,19 +147,21 @@ def _looks_random(value: str) -> bool:
 
 def _link(parts: list[Part], reach: int) -> list[tuple]:
     """Join each part's surroundings with the complementary parts of its scope, and drop lone weak parts."""
-    lanes = defaultdict(list)
+    starts, ends = defaultdict(list), defaultdict(list)
     for part in parts:
-        lanes[part.scope, part.kind.role].append(part)
+        starts[part.scope, part.kind.role].append(part.start)
+        insort(ends[part.scope, part.kind.role], (part.end, -part.start))
+    strong = [part for part in parts if part.kind.is_strong]
+    strong_starts, strong_ends = [part.start for part in strong], sorted(part.end for part in strong)
     reported = []
     for part in parts:
         neighbours = []
-        for role in COMPLEMENTS[part.kind.role]:
-            lane = lanes[part.scope, role]
-            before = bisect_right(lane, part.start, key=lambda other: other.end)
-            after = bisect_left(lane, part.end, key=lambda other: other.start)
-            neighbours += [(part.start - other.end, other.start) for other in lane[max(before - 1, 0) : before]]
-            neighbours += [(other.start - part.end, other.start) for other in lane[after : after + 1]]
+        for lane in ((part.scope, role) for role in COMPLEMENTS[part.kind.role]):
+            before, after = bisect_right(ends[lane], (part.start, 0)), bisect_left(starts[lane], part.end)
+            neighbours += [(part.start - end, -start) for end, start in ends[lane][max(before - 1, 0) : before]]
+            neighbours += [(start - part.end, start) for start in starts[lane][after : after + 1]]
         _, partner = min((pair for pair in neighbours if pair[0] <= reach), default=(None, None))
-        if part.kind.is_strong or partner is not None:
+        overlaps_strong = bisect_left(strong_starts, part.end) > bisect_right(strong_ends, part.start)
+        if part.kind.is_strong or partner is not None or (overlaps_strong and part.kind.role == "secret"):
             reported.append((part.kind.name, part.start, part.end, partner))
     return reported

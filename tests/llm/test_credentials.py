@@ -4,8 +4,8 @@ import hashlib
 import random
 import re
 
-from rimcast.llm import jobs
-from rimcast.llm.credentials import find_credentials, redact_credentials
+from rimcast.llm import credentials, jobs
+from rimcast.llm.credentials import COMPLEMENTS, find_credentials, redact_credentials
 from tests.llm.corpus import documents, odd_rows, physical_plan, sample_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -57,6 +57,41 @@ def test_strong_patterns_match_brute_force_on_jumbled_text(spark):
     assert {span[0] for spans in found for span in spans} == set(STRONG)
 
 
+def links_of_all_pairs(text, reach):
+    parts = credentials._parts(text)
+    for part in parts:
+        gaps = [(max(other.start - part.end, part.start - other.end), other) for other in parts]
+        near = [
+            (gap, other.start)
+            for gap, other in gaps
+            if 0 <= gap <= reach
+            and other.kind.role in COMPLEMENTS[part.kind.role]
+            and "\n\n" not in text[min(part.start, other.start) : max(part.start, other.start)]
+        ]
+        extends = part.kind.role == "secret" and any(gap < 0 and other.kind.is_strong for gap, other in gaps)
+        if near or extends or part.kind.is_strong:
+            yield part.kind.name, part.start, part.end, min(near)[1] if near else None
+
+
+def test_links_match_a_comparison_of_all_pairs_on_jumbled_text(spark):
+    rng, pieces = random.Random(6), [ACCESS, KEY, "user=al", "pwd=abcd", "token=", "host=db.example", "192.0.2.7"]
+    pieces += ["0123abcd" * 2, "sql://bo:s3c!@", "!", '"', "😀", "\n", "\n\n", *[" "] * 8]
+    texts = ["".join(rng.choices(pieces, k=40)) for _ in range(500)]
+    found = rows_of(find_credentials(documents(spark, enumerate(texts)), reach=12), "text", "credentials")
+    for text, parts in found:
+        assert [tuple(part.values()) for part in parts] == list(links_of_all_pairs(text, 12))
+    assert len({part["kind"] for _, parts in found for part in parts if part["linked_start"]}) == 7
+
+
+def test_a_password_is_masked_to_its_end(spark):
+    cases = {
+        "password=correcthorse!battery#9 next": "password=*** next",
+        'apikey: "correcthorse battery; staple".': 'apikey: "***".',
+    }
+    redacted = redact_credentials(documents(spark, enumerate(cases)), mask="***")
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(cases.values()))
+
+
 def test_weak_parts_count_only_beside_a_complementary_part(spark):
     cases = {
         f"The build id is {KEY}.": [],
