@@ -23,8 +23,11 @@ SAMPLE_ROWS = 2000
 
 @dataclass(frozen=True)
 class Rule:
+    """A rule has to accept any text, unless it names as its ``guard`` an earlier rule that rejects the others."""
+
     name: str
     fails: Callable[[Measures], Column]
+    guard: str | None = None
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,7 @@ def plan_cascade(
 
     The next rule is always the one with the most rejections per cost among the documents that the
     earlier ones let through, so a rule gains nothing by repeating another. Ties go to the cheaper rule.
+    No rule comes before its guard, or is tried on what that rejects.
     """
     if not rules:
         return []
@@ -89,7 +93,9 @@ def plan_cascade(
     while costs:
         reached = max(sum(outcome.rows for outcome in outcomes), 1)
         shares = {at: sum(outcome.rows for outcome in outcomes if outcome.failed[at]) / reached for at in costs}
-        best = max(costs, key=lambda at: (shares[at] / costs[at], -costs[at]))
+        waiting = {rules[at].name for at in costs}
+        ready = (at for at in costs if rules[at].guard not in waiting)
+        best = max(ready, key=lambda at: (shares[at] / costs[at], -costs[at]))
         steps.append(Step(rules[best], costs.pop(best), shares[best]))
         outcomes = [outcome for outcome in outcomes if not outcome.failed[best]]
     return steps
@@ -103,9 +109,12 @@ def _try_rules(sample: DataFrame, rules: Sequence[Rule], report: Sequence[str])
         return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     # Array elements are evaluated in order, so the executor's clock is read before and after every rule.
-    readings = [clock()]
+    readings, passed = [clock()], {None: F.lit(True)}
     for rule in rules:
-        readings += [rule.fails(measures).cast("long"), clock()]
+        if rule.guard not in passed:
+            raise ValueError(f"The guard of {rule.name} has to be a rule that is listed before it")
+        fails = F.when(passed[rule.guard], F.coalesce(rule.fails(measures), F.lit(False)))
+        readings, passed[rule.name] = [*readings, fails.cast("long"), clock()], ~fails
     trace, verdicts = F.col("trace"), range(1, len(readings), 2)
     traced = evaluate_once(measured, "trace", F.array(*readings))
     spent = F.array(*(F.sum(trace[at + 1] - trace[at - 1]) for at in verdicts))

@@ -2,8 +2,10 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rimcast.llm import jobs
@@ -22,13 +24,24 @@ def brute_force(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plainly_kept(text):
+    n_words, chars, symbols, dup_lines, repeat_words = brute_force(text)
+    text, kinds = text or "", Counter(map(unicodedata.category, text or ""))
+    return (
+        n_words >= max(10, 5 * repeat_words, 4 * symbols, 10 * text.count("\ufffd"))
+        and 2 * dup_lines <= sum(bool(words_of(line)) for line in text.split("\n"))
+        and 2 * max(n_words, kinds["Lu"], len(re.findall("[0-9]", text))) <= chars <= 20 * n_words
+        and "lorem ipsum dolor" not in text.lower()
+    )
+
+
 def test_the_sample_corpus_is_measured_and_judged(spark, data_dir):
     result = jobs.rule_verdicts(spark, data_dir)
     assert not re.search("Exchange|Python|Arrow", physical_plan(result))
     judged = {doc_id: rest for doc_id, *rest in rows_of(result)}
     for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text"):
         *measures, base_failed, kept = judged[doc_id]
-        assert tuple(measures) == brute_force(text)
+        assert tuple(measures) == brute_force(text) and kept == plainly_kept(text)
         assert base_failed == (measures[0] < 10 or 5 * measures[4] > measures[0]) and not (base_failed and kept)
     labels = [label for label in sample_rows(data_dir, "labels", "doc_id", "quality") if None not in label]
     assert sum(judged[doc_id][-1] == good for doc_id, good in labels) >= 0.95 * len(labels)
@@ -42,6 +55,7 @@ def test_measures_match_brute_force_on_repetitive_and_odd_texts(spark):
     judged = apply_rules(docs, report=jobs.REPORTED_MEASURES).toArrow()
     expected = [(row[0], *brute_force(row[1]), "_words", "a.b") for row in rows]
     assert_same_rows(rows_of(judged, "doc_id", *jobs.REPORTED_MEASURES, "_words", "a.b"), expected)
+    assert all(kept == plainly_kept(text) for text, kept in rows_of(judged, "text", "kept"))
     assert rows_of(judged, "doc_id", "kept") == rows_of(apply_rules(docs, RULES[::-1], sample_rows=5), "doc_id", "kept")
 
 
@@ -79,9 +93,13 @@ def test_cheap_and_selective_rules_come_first_and_redundant_ones_last(spark):
 
 
 def test_a_rejected_document_never_reaches_the_later_rules(spark):
-    rules = [Rule("empty", lambda m: m["n_words"] == 0), Rule("divides", lambda m: 1 / m["n_words"] > 2)]
-    judged = apply_rules(documents(spark, [(1, None), (2, "word")]), rules, sample_rows=0)
-    assert rows_of(judged, "doc_id", "failed_rule") == [(1, "empty"), (2, None)]
+    empty = Rule("empty", lambda m: m["n_words"] == 0)
+    divides = Rule("divides", lambda m: 2 / m["n_words"] < 1, guard="empty")
+    docs = documents(spark, [(1, None), (2, "word"), *((3, "three more words") for _ in range(50))])
+    judged = apply_rules(docs, [empty, divides])
+    assert set(rows_of(judged, "doc_id", "failed_rule")) == {(1, "empty"), (2, None), (3, "divides")}
+    with pytest.raises(ValueError, match="listed before"):
+        apply_rules(docs, [divides, empty])
 
 
 def test_no_rows_and_no_rules(spark):
