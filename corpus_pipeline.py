@@ -32,7 +32,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id.
 
-    One row stays per id. Rows without an id or without words have no duplicates and stay.
+    Rows equal in id and text become one, and unrelated texts stay even if they share an id. Other rows without
+    words have no duplicates, and all rows without an id stay.
     """
     return drop_near_duplicates(docs)
 
@@ -48,17 +49,19 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to the weights 1, 2, 3 in turn. A document appears once for each use, up to three times.
 
-    Null is a source of its own, repeated rows count separately, and a text without words is not taken.
+    Null is a source of its own, repeated rows count separately, and a text without words is not taken. The
+    rows come in training order, in which every prefix is close to the target shares.
     """
-    return plan_mix(docs, cyclic_weights(docs)).documents()
+    return plan_mix(docs, cyclic_weights(docs)).in_order()
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the token files, and return each document's place in them and the checksum of its ids.
 
-    Every row is written, also where an id repeats. A null text is empty, and null ids come last.
+    Every row is written, in the order in which it was stored, also where an id is null or repeats.
+    A null text is empty.
     """
-    return export_tokens(docs, output_dir)
+    return export_tokens(docs, output_dir, keep_order=True)
 
 
 STAGES = [

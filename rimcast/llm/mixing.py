@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.columns import WORD, draw, text_or_empty
-from rimcast.llm.joins import join_side
+from rimcast.llm.columns import WORD, draw, text_or_empty, unused_name
+from rimcast.llm.joins import join_side, shuffle_tasks
 from rimcast.operators.numbering import number_rows, running_total
 from rimcast.runtime import materialize
 
@@ -49,6 +49,13 @@ class Mix:
             used = used.withColumn("document", F.col("document").withField(position, F.col("words_before")))
         return used.select("document.*")
 
+    def in_order(self) -> DataFrame:
+        """``documents`` in training order, in partitions of equally many words. Written files keep that order."""
+        position, tasks = unused_name(self.docs, "position"), shuffle_tasks(self.docs)
+        (last,) = self.schedule.agg(F.max("words_before")).first()
+        stretch = F.call_function("div", F.col(position), F.lit((last or 0) // tasks + 1)).cast("int")
+        return self.documents(position).repartitionById(tasks, stretch).sortWithinPartitions(position).drop(position)
+
 
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget: int | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0

@@ -1,10 +1,11 @@
 """A tokenized corpus as flat binary files that a training loop can memory-map.
 
-Each part consists of three files of little-endian numbers:
+Each part consists of four files of little-endian numbers:
 
 - ``<name>.tokens``: the unsigned token ids of its documents back to back, in 16 bits if the vocabulary fits;
 - ``<name>.offsets``: unsigned 64-bit positions in that file, one per document and one for the end;
-- ``<name>.doc_ids``: signed 64-bit ids. Documents without an id come last and have no entry.
+- ``<name>.doc_ids``: signed 64-bit ids, one per document;
+- ``<name>.no_ids``: the unsigned 64-bit numbers of the documents that have no id, and 0 in its place.
 
 The manifest lists the parts with ``first_token``, the prefix sum of the tokens before them. No task
 has to wait for another, and adding that base to an offset gives the position in the whole corpus.
@@ -12,12 +13,13 @@ has to wait for another, and adding that base to an offset gives the position in
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
@@ -33,6 +35,7 @@ TEXT_BYTES_PER_PART = 256 << 20
 
 _TOKENS_PER_BATCH = 1 << 19
 _PARTS = pa.schema({"name": pa.string(), "id_type": pa.string(), "n_docs": pa.int64(), "n_tokens": pa.int64()})
+_WRITTEN = _PARTS.append(pa.field("stretch", pa.string()))
 _DOCUMENTS = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
@@ -46,6 +49,7 @@ class TokenPart:
     tokens: np.ndarray
     offsets: np.ndarray
     doc_ids: np.ndarray
+    no_ids: np.ndarray
 
     @classmethod
     def open(cls, folder: str, name: str, id_type: str) -> "TokenPart":
@@ -53,7 +57,8 @@ class TokenPart:
             with files.open_ranged(f"{folder}/{name}.{suffix}") as file:
                 return np.frombuffer(file.read_buffer(), number_type)
 
-        return cls(mapped("tokens", id_type), mapped("offsets", "<u8"), mapped("doc_ids", "<i8"))
+        ids = mapped("doc_ids", "<i8"), mapped("no_ids", "<u8")
+        return cls(mapped("tokens", id_type), mapped("offsets", "<u8"), *ids)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -62,12 +67,17 @@ class TokenPart:
         return self.tokens[self.offsets[number] : self.offsets[number + 1]]
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 0) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 0, keep_order: bool = False
+) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) into a new folder, in ascending ``doc_id`` order.
 
     Every row becomes one document: the ids of its whole text, however long, and then ``end_id``. No other
     special token is added. A null text is empty. Rows with the same id all stay, ordered by text, and null
     ids come last. Other columns are ignored, and an empty table gives a folder without parts.
+
+    With ``keep_order`` nothing is shuffled. The rows stay in the order of the files that they were read from, or
+    else in that of their partitions, so a stored mix keeps its training order.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
@@ -75,20 +85,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     address, shipped = files.new_folder(spark, folder), spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = chunks(batches)
-        if (first := next(waiting, None)) is not None:
-            name, encoder = files.attempt_name(), Encoder(shipped.value)
-            n_docs, n_tokens = _write_part(f"{address}/{name}", chain([first], waiting), encoder, end_id, id_type)
-            yield pa.record_batch([[name], [id_type], [n_docs], [n_tokens]], schema=_PARTS)
+        encoder = Encoder(shipped.value)
+        for stretch, own in groupby(_within_stretches(batches), key=lambda batch: batch["stretch"][0].as_py()):
+            name = files.attempt_name()
+            n_docs, n_tokens = _write_part(f"{address}/{name}", own, encoder, end_id, id_type)
+            yield pa.record_batch([[name], [id_type], [n_docs], [n_tokens], [stretch]], schema=_WRITTEN)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    n_parts = max(spark.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_PART + 1)
-    # The start of the text lets the rows of a frequent id spread over parts, and keeps the sampled keys small.
-    order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 64)]
-    ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(order[0], "text")
-    written = materialize_in_chunks(ordered.mapInArrow(write, from_arrow_schema(_PARTS)))
-    parts = running_total(written, ["name"], "n_tokens", "end")
+    ordered = texts.withColumn("stretch", _file_stretch()) if keep_order else _by_id(texts)
+    written = materialize_in_chunks(ordered.mapInArrow(write, from_arrow_schema(_WRITTEN)))
+    parts = running_total(written, ["stretch", "name"], "n_tokens", "end")
     parts.selectExpr(*_PARTS.names, "end - n_tokens AS first_token").write.parquet(files.manifest_path(folder))
 
 
@@ -107,6 +113,27 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartitionByRange(max(manifest.count(), 1), "name").mapInArrow(read, from_arrow_schema(_DOCUMENTS))
 
 
+def _by_id(texts: DataFrame) -> DataFrame:
+    (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    n_parts = max(texts.sparkSession.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_PART + 1)
+    # The start of the text lets the rows of a frequent id spread over parts, and keeps the sampled keys small.
+    order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 64)]
+    ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(order[0], "text")
+    return ordered.withColumn("stretch", F.lit(""))
+
+
+def _file_stretch() -> Column:
+    """A name for the block of a file that a row comes from. They sort by file, with longer numbers last."""
+    file = F.input_file_name()
+    return F.format_string("%09d %s %019d", F.length(file), file, F.input_file_block_start())
+
+
+def _within_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches):
+        ends = pc.run_end_encode(batch["stretch"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+
 def _write_part(
     stem: str, batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, id_type: str
 ) -> tuple[int, int]:
@@ -115,20 +142,22 @@ def _write_part(
         files.create(f"{stem}.tokens") as tokens,
         files.create(f"{stem}.offsets") as offsets,
         files.create(f"{stem}.doc_ids") as doc_ids,
+        files.create(f"{stem}.no_ids") as no_ids,
     ):
         offsets.write(np.zeros(1, "<u8"))
         for batch in batches:
             ids, places = encoder.encode(batch["text"])
             tokens.write(np.insert(ids.astype(id_type), places[1:], end_id))
             offsets.write((n_tokens + places + np.arange(len(places)))[1:].astype("<u8"))
-            doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
+            doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
+            no_ids.write((n_docs + pc.indices_nonzero(batch["doc_id"].is_null()).to_numpy()).astype("<u8"))
             n_docs, n_tokens = n_docs + len(batch), n_tokens + len(ids) + len(batch)
     return n_docs, n_tokens
 
 
 def _documents(part: TokenPart, first_token: int) -> Iterator[pa.RecordBatch]:
     offsets = part.offsets.astype(np.int64)
-    doc_ids = pa.concat_arrays([pa.array(part.doc_ids), pa.nulls(len(part) - len(part.doc_ids), pa.int64())])
+    doc_ids = pa.array(part.doc_ids, mask=np.isin(np.arange(len(part)), part.no_ids))
     batch_starts = np.flatnonzero(np.diff(offsets[1:] // _TOKENS_PER_BATCH, prepend=-1)).tolist()
     for first, end in pairwise([*batch_starts, len(part)]):
         places = offsets[first : end + 1]

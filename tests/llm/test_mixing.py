@@ -2,8 +2,10 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from rimcast.llm import jobs
+from rimcast.llm.columns import draw
 from rimcast.llm.mixing import cyclic_weights, plan_mix
 from tests.llm.corpus import documents, odd_rows, sample_rows, words_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -59,6 +61,28 @@ def test_odd_rows_and_capped_sources(spark):
     assert Counter((row[0], len(words_of(row[1]))) for row in taken) == Counter(uses)
 
 
+def test_the_schedule_is_that_of_a_queue_served_one_document_at_a_time(spark):
+    # Targets of 120, 240 and 360 words, with sizes that make many finish times equal.
+    sizes = {"a": [10, 20] * 17, "b": [20, 40, 20], "c": [30, 60, 30, 10]}
+    listed = [(source, size) for source, own in sizes.items() for size in own]
+    docs = documents(spark, [(number, "word " * size, "en", source) for number, (source, size) in enumerate(listed)])
+    lot = draw(F.struct("doc_id", "source", F.xxhash64("text")), "epoch", seed=0)
+    uses = docs.withColumn("epoch", F.expr("explode(sequence(1L, 3L))")).select("epoch", lot, "doc_id").collect()
+    queues = {source: [at for *_, at in sorted(uses) if listed[at][0] == source] for source in sizes}
+    targets, served, expected, ties = {"a": 120, "b": 240, "c": 360}, Counter(), [], 0
+    while True:
+        heads = sorted(((served[name] + listed[own[0]][1]) / targets[name], name) for name, own in queues.items() if own)
+        doc_id = queues[heads[0][1]].pop(0)
+        source, size = listed[doc_id]
+        if served.total() + size / 2 > 720:
+            break
+        expected.append((served.total(), doc_id))
+        served[source] += size
+        ties += heads[0][0] == heads[1][0]
+    mixed = plan_mix(docs, cyclic_weights(docs)).documents("position")
+    assert sorted(rows_of(mixed, "position", "doc_id")) == expected and ties > 3
+
+
 def test_every_prefix_is_fair_and_the_order_depends_on_the_seed_alone(spark):
     docs = documents(spark, [(number, "ten words " * 5, "en", "abc"[number % 3]) for number in range(300)])
     weights = frame(spark, WEIGHT, [("a", 1.0), ("b", 1.0), ("b", 2.0), ("c", None), ("absent", 5.0)])

@@ -5,8 +5,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENT, ITEM, odd_rows, prose
-from tests.support import arrow_table, rows_of
+from rimcast.llm.mixing import cyclic_weights, plan_mix
+from tests.llm.corpus import DOCUMENT, ITEM, documents, odd_rows, prose
+from tests.support import arrow_table, configured, rows_of
 
 QUESTION = prose(30, seed=-1000)
 
@@ -23,20 +24,35 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     junk = [(100 + number, prose(9, seed=number).upper().replace(" ", "!! ") * 20, "en", "a") for number in range(10)]
     copies = [(200, clean[0][1], "en", "a"), (201, clean[1][1] + " One more sentence.", "en", "b")]
     leaked = [(300, f"{prose(200, seed=300)}\n{QUESTION}", "en", "c")]
-    odd = odd_rows()[:8]
+    odd = [*odd_rows(), *((400, prose(150, seed), "en", "a") for seed in (401, 402, 403))]
     data = data_folder(tmp_path / "data", clean + junk + copies + leaked + odd)
     result = corpus_pipeline.run(spark, data, str(tmp_path / "out"))
 
     *tables, _ = (pq.read_table(tmp_path / "out" / f"{name}.parquet") for name, _ in corpus_pipeline.STAGES)
     assert all(table.column_names == [*DOCUMENT, "kept", "size"] for table in tables)
     good, distinct, uncontaminated, mixed = (Counter(table["doc_id"].to_pylist()) for table in tables)
-    assert uncontaminated == Counter([*range(60), None, 904, 905])
+    assert uncontaminated == Counter([*range(60), None, 904, 905, 400, 400, 400]) + Counter({906: good[906]})
+    assert good[906] > 0
     assert distinct == uncontaminated + Counter([300]) and good == distinct + Counter([200, 201, 905])
-    assert set(mixed) <= set(uncontaminated) and max(mixed.values()) == 3
+    assert set(mixed) <= set(uncontaminated) and max(Counter(rows_of(tables[-1])).values()) == 3
     assert Counter(doc_id for (doc_id,) in rows_of(result, "doc_id")) == mixed
     stored_bytes = sum(path.stat().st_size for path in (tmp_path / "out" / "tokens").glob("*.tokens"))
     assert stored_bytes == 2 * sum(count for (count,) in rows_of(result, "n_tokens"))
 
 
+def test_every_prefix_of_the_token_files_keeps_the_target_shares(spark, tmp_path):
+    rows = [(number, prose(99, seed=number), "en", "abc"[number % 3]) for number in range(240)]
+    docs, stored = documents(spark, rows), str(tmp_path / "mix")
+    corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).write.parquet(stored)
+    with configured(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        written = corpus_pipeline.write_tokens(spark, spark.read.parquet(stored), str(tmp_path))
+    in_files = [doc_id for _, doc_id in sorted(rows_of(written, "start", "doc_id"))]
+    planned = plan_mix(docs, cyclic_weights(docs)).documents("position")
+    assert in_files == [doc_id for _, doc_id in sorted(rows_of(planned, "position", "doc_id"))]
+    for length in range(len(in_files)):
+        taken = Counter(doc_id % 3 for doc_id in in_files[:length])
+        assert all(abs(taken[source] - length * (source + 1) / 6) <= 1 for source in range(3))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path / "data", [])).isEmpty()
