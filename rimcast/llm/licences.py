@@ -1,220 +1,164 @@
 """Finding licence notices with a trained paragraph classifier.
 
-A multinomial logistic regression on word unigrams and bigrams gives each paragraph a licence family or
-``unknown``. Held-out examples calibrate its confidence and the prior of ``unknown``. A predicted family
-is confirmed if the paragraph also contains most of one of that family's templates.
+A logistic regression on hashed word unigrams and bigrams gives each paragraph one probability per licence family,
+so that it can hold several. The class ``unknown`` stands for licence wording of any other family. A prediction
+is confirmed if the paragraph also fits one of the family's templates: most of a standard passage, or a granting
+phrase filled with its name. A name alone confirms nothing.
 
 The fitted model is a literal in the query plan, so the scan is one projection of built-in functions:
 every paragraph is classified where its document lies, without Python and without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.llm import licence_texts
-from rimcast.llm.columns import constant, constant_rows, draw, last_at_most, let, matches, text_or_empty
-from rimcast.runtime import materialize
+from rimcast.llm.columns import constant, let, matches, text_or_empty
+from rimcast.operators.relational import evaluate_once
 
-UNKNOWN = "unknown"
-MAX_FEATURES = 20_000
-MAX_EXTRA_EXAMPLES = 50_000
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
+FEATURE_BITS = 24
 MIN_TEMPLATE_SHARE = 0.7
 
-_VARIANTS = 16
-_EXCERPT_WORDS = 12
-_DROPPED_SHARE, _HELD_OUT_SHARE = 0.15, 0.25
-_REGULARIZATION = 3e-5
-_TEMPERATURES = [0.5, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0, 3.0]
-_UNKNOWN_SHIFTS = [shift / 2 for shift in range(-6, 7)]
+# How the terms of a licence speak of themselves.
+CLAUSE = r"\bthis license\b"
 
-# A paragraph ends at a blank line, or at a line break after a sentence. Other line breaks only wrap it.
-_PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n|[.!?][ \r]\n))"
+# How many paragraphs before and after a notice make up its surroundings.
+_REACH = 8
 
-# Words too common to tell anything by themselves. They count only inside bigrams.
-_FILLERS = "a all an and any are as at be by for in is it may no not of on or that the this to with you".split()
+# A paragraph ends at a line without words, or at a line break after a sentence. Other line breaks only wrap it.
+_PARAGRAPH_BREAK = r"\n(?:[\s#*/;-]*\n|(?<=[.!?]\n|[.!?][ \r]\n))"
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``weights`` has a row per n-gram of the sorted ``vocabulary`` and a column per family, ``unknown`` first."""
+    """``weights`` has a row for each of the hashed n-grams in ``buckets``, and a column per family.
+
+    Per family, ``passages`` lists the bigrams of its standard texts and ``grants`` is the pattern of its granting
+    phrases. ``calibration_error`` is the mean gap between probability and accuracy on wording held out of training.
+    """
 
     families: list[str]
-    vocabulary: list[str]
+    buckets: list[int]
     weights: list[list[float]]
     intercepts: list[float]
-    templates: list[list[str]]
-
-    def probabilities(self, grams: Column) -> Column:
-        """The calibrated probability of each family, for a paragraph with these known n-grams."""
-        vocabulary, weights = constant(self.vocabulary, "array<string>"), constant(self.weights, "array<array<double>>")
-
-        def add(margins: Column, gram: Column) -> Column:
-            row = last_at_most(vocabulary, len(self.vocabulary), gram)
-            return F.zip_with(margins, weights[row], lambda margin, weight: margin + weight)
-
-        return _softmax(F.aggregate(grams, F.lit(self.intercepts), add))
-
-    def known_grams(self, paragraph: Column) -> Column:
-        return F.array_distinct(F.filter(_grams(paragraph), lambda gram: gram.isin(self.vocabulary)))
-
-    def template_share(self, paragraph: Column, family: Column) -> Column:
-        """The largest share of a template's bigrams that the paragraph holds, among the templates of a family."""
-        texts = constant(self.templates, "array<array<string>>")[family]
-        templates = F.transform(texts, lambda text: F.array_distinct(let(_words(text), _bigrams)))
+    passages: list[list[list[str]]]
+    grants: list[str]
+    calibration_error: float
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LicenceModel":
+        return cls(**json.loads(spark.read.text(path).first().value))
+
+    def probabilities(self, words: Column) -> Column:
+        """The calibrated probability of each family, or null for words without any n-gram that has weights."""
+        # Spark searches a map entry by entry, so the buckets are dealt into short lists by their remainder.
+        slots = [{} for _ in range(len(self.buckets) + 1)]
+        for bucket, row in zip(self.buckets, self.weights):
+            slots[bucket % len(slots)][bucket] = row
+        keys = constant([list(slot) for slot in slots], "array<array<bigint>>")
+        rows = constant([list(slot.values()) for slot in slots], "array<array<array<double>>>")
+
+        def add(margins: Column, bucket: Column) -> Column:
+            slot = bucket % len(slots)
+            return F.zip_with(margins, rows[slot][F.array_position(keys[slot], bucket) - 1], lambda a, b: a + b)
+
+        def scored(known: Column) -> Column:
+            margins = F.when(F.size(known) > 0, F.aggregate(F.array_distinct(known), F.lit(self.intercepts), add))
+            return F.transform(margins, lambda margin: 1 / (1 + F.exp(-margin)))
+
+        known = F.filter(hashed(grams_of(words)), lambda bucket: F.array_contains(keys[bucket % len(slots)], bucket))
+        return let(known, scored)
+
+    def predictions(self, words: Column) -> Column:
+        """The families that are more likely than not, each with how well the words fit its templates."""
+        passages = constant(self.passages, "array<array<array<string>>>")
+
+        def passage_share(family: Column, found: Column) -> Column:
+            shares = F.transform(passages[family], lambda own: F.size(F.array_intersect(own, found)) / F.size(own))
+            return F.coalesce(F.array_max(shares), F.lit(0.0))
 
-        def best(found: Column) -> Column:
-            shares = F.transform(
-                templates, lambda own: F.try_divide(F.size(F.array_intersect(own, found)), F.size(own))
+        def predicted(probability: Column, family: Column) -> Column:
+            fields = (
+                F.lit(self.families)[family].alias("family"),
+                probability.alias("probability"),
+                let(bigrams_of(words), lambda found: passage_share(family, found)).alias("passage_share"),
+                F.regexp_like(F.array_join(words, " "), F.lit(self.grants)[family]).alias("is_granted"),
             )
-            return F.coalesce(F.array_max(shares), F.lit(0.0))
+            return F.when(probability > 0.5, F.struct(*fields))
 
-        return let(let(_words(paragraph), _bigrams), best)
+        return F.array_compact(F.transform(self.probabilities(words), predicted))
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_template_share: float = MIN_TEMPLATE_SHARE) -> DataFrame:
     """Add the ``notices`` in each text, and ``licences``: the sorted families of the confirmed ones.
 
-    A notice is a paragraph whose likeliest class is not ``unknown``. It has the ``paragraph`` number from
-    0, its ``family`` and ``probability``, its ``template_share``, and ``confirmed``: whether that share
-    reaches ``min_template_share``. A tie between classes goes to ``unknown``, then to the first by name.
+    A notice has its ``paragraph`` number from 0, a ``family`` whose ``probability`` is above one half (exactly one
+    half is not), its ``template_share``, and ``confirmed``: whether that share reaches ``min_template_share``.
+    Surroundings count in two ways. Amid the terms of a licence, granting phrases only cite other licences. And beside
+    a licence, a reservation of rights is not ``proprietary``. ``licences`` holds ``unknown`` only if nothing else.
 
     Every row is scanned whole and by itself, so other columns may be null and repeated rows stay. A null
     or empty text has no notices, and an empty table gives an empty result.
     """
 
-    def notice(paragraph: Column, number: Column) -> Column:
-        def described(probabilities: Column) -> Column:
-            family = F.array_position(probabilities, F.array_max(probabilities)) - 1
-            fields = {
-                "paragraph": number,
-                "family": F.lit(model.families)[family],
-                "probability": F.array_max(probabilities),
-                "template_share": model.template_share(paragraph, family),
-            }
-            return F.when(family > 0, F.struct(*(value.alias(name) for name, value in fields.items())))
-
+    def classified(words: Column) -> Column:
+        is_clause = F.array_join(words, " ").rlike(CLAUSE).alias("is_clause")
         return let(
-            model.known_grams(paragraph),
-            lambda grams: F.when(F.size(grams) > 0, let(model.probabilities(grams), described)),
+            model.predictions(words), lambda found: F.when(F.size(found) > 0, F.struct(found.alias("found"), is_clause))
         )
 
-    found = F.array_compact(F.transform(F.split(text_or_empty(), _PARAGRAPH_BREAK), notice))
-    notices = F.transform(found, lambda one: one.withField("confirmed", one["template_share"] >= min_template_share))
-    confirmed = F.filter("notices", lambda one: one["confirmed"])["family"]
-    return docs.withColumn("notices", notices).withColumn("licences", F.sort_array(F.array_distinct(confirmed)))
-
-
-def fit_licence_model(
-    spark: SparkSession,
-    extra_examples: DataFrame | None = None,
-    extra_templates: Mapping[str, Sequence[str]] | None = None,
-    max_extra_examples: int = MAX_EXTRA_EXAMPLES,
-) -> LicenceModel:
-    """Train and calibrate the classifier on the built-in texts and on your own.
-
-    ``extra_templates`` maps known or new families to further standard passages. ``extra_examples`` holds
-    paragraphs (``family``, ``text``), of which at most ``max_extra_examples`` are drawn by hash; rows with
-    nulls are ignored. Words are runs of ASCII letters and digits, so notices have to be in Latin script.
-    """
-    templates = [*licence_texts.NAMES.items(), *licence_texts.PASSAGES.items(), *(extra_templates or {}).items()]
-    paragraphs = constant_rows(spark, _built_in_examples(templates), "family: string, text: string")
-    if extra_examples is not None:
-        extra = extra_examples.select("family", "text").dropna().distinct()
-        paragraphs = paragraphs.union(extra.orderBy(F.xxhash64("family", "text")).limit(max_extra_examples))
-    examples = materialize(_varied(paragraphs))
-    (names,) = examples.agg(F.collect_set("family")).first()
-    families, vocabulary = [UNKNOWN, *sorted(set(names) - {UNKNOWN})], _vocabulary(examples)
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    label = F.array_position(F.lit(families), F.col("family")) - 1
-    labelled = vectorizer.transform(examples).withColumn("label", label)
-    regression = LogisticRegression(family="multinomial", regParam=_REGULARIZATION, standardization=False)
-    fitted = regression.fit(labelled.where("NOT held_out"))
-    temperature, unknown_shift = _calibration(fitted.transform(labelled.where("held_out")))
+    def is_licence(one: Column) -> Column:
+        return (one["family"] != PROPRIETARY) & (one["is_granted"] | (one["passage_share"] >= min_template_share))
 
-    intercepts = fitted.interceptVector.toArray() / temperature
-    intercepts[0] += unknown_shift
-    weights = (fitted.coefficientMatrix.toArray().T / temperature).round(4)
-    by_family = [[text for name, texts in templates if name == family for text in texts] for family in families]
-    return LicenceModel(families, vocabulary, weights.tolist(), intercepts.round(4).tolist(), by_family)
-
-
-def _built_in_examples(templates: Sequence[tuple[str, Sequence[str]]]) -> list[dict]:
-    named = [*licence_texts.NAMES.items(), (UNKNOWN, licence_texts.OTHER_NAMES)]
-    grants = [(family, [grant % name for grant in licence_texts.GRANTS]) for family, names in named for name in names]
-    excerpts = [(family, _excerpts(text)) for family, texts in templates for text in texts]
-    groups = [*grants, *templates, *excerpts, (UNKNOWN, licence_texts.LOOK_ALIKES)]
-    return [{"family": family, "text": text} for family, texts in groups for text in texts]
-
-
-def _excerpts(passage: str) -> list[str]:
-    """Overlapping stretches of a long passage, as paragraphs often quote only a part of it."""
-    words = passage.split()
-    starts = range(0, len(words) - _EXCERPT_WORDS, _EXCERPT_WORDS // 3)
-    return [" ".join(words[start : start + _EXCERPT_WORDS]) for start in starts]
-
-
-def _varied(paragraphs: DataFrame) -> DataFrame:
-    """The n-grams of each paragraph, whole and in variants that lack some, and stray words as ``unknown``."""
-    whole = paragraphs.withColumn("grams", F.array_distinct(_grams(F.col("text"))))
-    variants = whole.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-    is_varied = F.col("variant") > 0
-
-    def lot(gram: Column) -> Column:
-        return draw("text", "variant", gram, seed=0)
-
-    thinned = variants.withColumn("grams", F.filter("grams", lambda gram: ~is_varied | (lot(gram) >= _DROPPED_SHARE)))
-    stray_words = F.filter("grams", lambda gram: ~gram.contains(" ") & (lot(gram) < 0.4))
-    strays = variants.where("variant % 4 = 1").withColumns({"family": F.lit(UNKNOWN), "grams": stray_words})
-    held_out = is_varied & (draw("text", "variant", seed=1) < _HELD_OUT_SHARE)
-    return thinned.union(strays).select("family", "grams", held_out.alias("held_out"))
-
-
-def _vocabulary(examples: DataFrame) -> list[str]:
-    """The commonest n-grams of the examples, but for those made of fillers alone, in sorted order."""
-    grams = examples.select(F.explode("grams").alias("gram"))
-    telling = grams.where(~F.forall(F.split("gram", " "), lambda word: word.isin(_FILLERS)))
-    commonest = telling.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(MAX_FEATURES)
-    return sorted(gram for gram, _ in commonest.collect())
-
-
-def _calibration(held_out: DataFrame) -> tuple[float, float]:
-    """The temperature, and the shift of the margin of ``unknown``, with the least log loss."""
-    tried = held_out.select("label", vector_to_array("rawPrediction").alias("margins"))
-    tried = tried.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
-    tried = tried.withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
-    margins = F.transform(
-        "margins", lambda margin, at: margin / F.col("temperature") + F.when(at == 0, F.col("shift")).otherwise(0)
-    )
-    losses = tried.groupBy("temperature", "shift").agg(F.avg(-F.log(_softmax(margins)[F.col("label")])).alias("loss"))
-    return losses.orderBy("loss", "temperature", "shift").first()[:2]
+    def notices_of(paragraphs: Column, number: Column) -> Column:
+        first, reach = F.greatest(number + 1 - _REACH, F.lit(1)), F.lit(_REACH)
+        before = F.array_compact(F.slice(paragraphs, first, F.least(number, reach)))
+        own, after = paragraphs[number]["found"], F.array_compact(F.slice(paragraphs, number + 2, reach))
+        amid_terms = F.array_contains(before["is_clause"], True) & F.array_contains(after["is_clause"], True)
+        beside_licence = F.exists(F.concat(F.flatten(before["found"]), own, F.flatten(after["found"])), is_licence)
 
+        def notice(one: Column) -> Column:
+            share = F.when(one["is_granted"] & ~amid_terms, 1.0).otherwise(one["passage_share"])
+            fields = {
+                "paragraph": number,
+                "family": one["family"],
+                "probability": one["probability"],
+                "template_share": share,
+                "confirmed": (share >= min_template_share) & ~((one["family"] == PROPRIETARY) & beside_licence),
+            }
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _softmax(margins: Column) -> Column:
-    def normalized(odds: Column) -> Column:
-        total = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one)
-        return let(total, lambda known: F.transform(odds, lambda one: one / known))
+        return F.transform(own, notice)
 
-    def exponentials(values: Column) -> Column:
-        return let(F.array_max(values), lambda top: F.transform(values, lambda value: F.exp(value - top)))
+    def all_notices(paragraphs: Column) -> Column:
+        return F.flatten(F.array_compact(F.transform(paragraphs, lambda _, number: notices_of(paragraphs, number))))
 
-    return let(let(margins, exponentials), normalized)
+    paragraphs = F.transform(F.split(text_or_empty(), _PARAGRAPH_BREAK), lambda text: let(words_of(text), classified))
+    confirmed = F.array_distinct(F.filter("notices", lambda one: one["confirmed"])["family"])
+    licences = F.when(F.size(confirmed) > 1, F.array_remove(confirmed, UNKNOWN)).otherwise(confirmed)
+    return evaluate_once(docs, "notices", let(paragraphs, all_notices)).withColumn("licences", F.sort_array(licences))
 
 
-def _words(text: Column) -> Column:
-    return matches(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), "[a-z0-9]+")
+def words_of(text: Column) -> Column:
+    """Runs of ASCII letters in lower case, colons and copyright signs. Versions say nothing about a family and go."""
+    spelled = F.replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit("cc0"), F.lit("cc zero"))
+    return matches(F.regexp_replace(spelled, r"v(?:ersion|\.)?\s*(?=[0-9])", " "), "[a-z]+|[:©]")
 
 
-def _bigrams(words: Column) -> Column:
+def bigrams_of(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
     return F.transform(seconds, lambda second, at: F.concat_ws(" ", words[at], second))
 
 
-def _grams(text: Column) -> Column:
-    return let(_words(text), lambda words: F.concat(words, _bigrams(words)))
+def grams_of(words: Column) -> Column:
+    return F.concat(words, bigrams_of(words))
+
+
+def hashed(grams: Column) -> Column:
+    return F.transform(grams, lambda gram: F.crc32(gram) % (1 << FEATURE_BITS))

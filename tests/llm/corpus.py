@@ -3,7 +3,6 @@
 import random
 import re
 import string
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow.parquet as pq
@@ -73,17 +72,5 @@ def run_corpus_sql(data_dir, query):
         return database.sql(query).to_arrow_table()
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -6,8 +6,8 @@ import pytest
 
 from rimcast.llm import jobs, jobs_sql, phrase_counts
 from rimcast.llm.collocations import mine_collocations, score_phrases
-from tests.llm.corpus import ascii_lower, configured, documents, odd_rows, physical_plan, run_corpus_sql
-from tests.support import assert_same_rows, rows_of
+from tests.llm.corpus import ascii_lower, documents, odd_rows, physical_plan, run_corpus_sql
+from tests.support import assert_same_rows, configured, rows_of
 
 # Ranges and batches so small that nearly every phrase is parted from its beginnings and its extensions.
 CUT_EVERYWHERE = {

@@ -10,8 +10,8 @@ import pytest
 from rimcast.llm import jobs
 from rimcast.llm.importance import HashedNgrams, resample
 from rimcast.llm.joins import BROADCAST_LIMIT
-from tests.llm.corpus import ITEM, ascii_lower, configured, documents, invented_words, odd_rows, prose, sample_rows
-from tests.support import assert_same_rows, frame, rows_of
+from tests.llm.corpus import ITEM, ascii_lower, documents, invented_words, odd_rows, prose, sample_rows
+from tests.support import assert_same_rows, configured, frame, rows_of
 
 
 def brute_force(docs, targets, percent=10, min_words=20, lengths=(1,), n_buckets=10_000):

@@ -1,12 +1,18 @@
 """The notices, and the companies and licences that do not exist, are made up for the tests."""
 
+import math
 import re
+import zlib
+from dataclasses import replace
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from rimcast.llm import jobs
-from rimcast.llm.licences import fit_licence_model, scan_licences
-from tests.llm.corpus import documents, odd_rows, physical_plan, prose, sample_rows
+from rimcast.llm import jobs, licence_texts
+from rimcast.llm.licence_training import FOLDS, built_in_examples, fit_licence_model
+from rimcast.llm.licences import FEATURE_BITS, LicenceModel, scan_licences
+from tests.llm.corpus import documents, invented_words, odd_rows, physical_plan, prose, sample_rows
 from tests.support import frame, rows_of
 
 # None of these is among the training texts.
@@ -27,13 +33,46 @@ UNSEEN = {
     "The data may be reused under CC BY-NC-SA 4.0.": "CC-BY-NC",
     "To the extent possible, rights are waived: CC0 1.0": "public-domain",
     "© 2031 Imaginary Widgets Ltd. ALL RIGHTS RESERVED": "proprietary",
-    "Licensed under the Imaginary Widgets Source License, version 1.": None,
+    "Licensed under the Imaginary Widgets Source License, version 1.": "unknown",
     "My fishing license expired, so all my weekends are free.": None,
     "Wir gehen mit dem Hund und mit der Katze.": None,
     "The general said that public rights must be reserved for all.": None,
     "An Apache helicopter flew over the campus of MIT.": None,
 }
 
+TRICKY = {
+    "// SPDX-License-Identifier: GPL-2.0": ["GPL"],
+    "Licensed under GPLv3.": ["GPL"],
+    "Photo licensed under CC BY-NC 2.0": ["CC-BY-NC"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "The plug-in is offered under the LGPL v2.1 or the Mozilla Public License 2.0.": ["LGPL", "MPL"],
+    "Copyright 2031 Imaginary Widgets. All rights reserved.\nUse is governed by a BSD-style license.": ["BSD"],
+    "SPDX-License-Identifier: EPL-2.0": ["unknown"],
+    "Distributed under the Boost Software License, Version 1.0.": ["unknown"],
+    "This project is not licensed under the MIT License.": [],
+    "Sadly the drivers were never released under the GPL.": [],
+    "The article compares the GNU GPL with other approaches to sharing.": [],
+    "Chapter 3 discusses the Apache License 2.0 and the GNU Lesser General Public License.": [],
+    **{name: [] for names in licence_texts.NAMES.values() for name in names},
+}
+
+# The whole licences that Debian and its relatives install. Training sees a sentence or two of each, or nothing.
+INSTALLED = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache": ["Apache-2.0"],
+    "BSD": ["BSD"],
+    "GPL": ["GPL-1", "GPL-2", "GPL-3"],
+    "LGPL": ["LGPL-2", "LGPL-2.1", "LGPL-3"],
+    "MPL": ["MPL-1.1", "MPL-2.0"],
+    "public-domain": ["CC0-1.0"],
+    "unknown": ["GFDL-1.2", "GFDL-1.3"],
+}
+
+
+def licences_of(spark, model, texts):
+    found = dict(rows_of(scan_licences(documents(spark, enumerate(texts)), model), "doc_id", "licences"))
+    return [found[number] for number in range(len(found))]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -47,6 +86,43 @@ def test_unseen_notices_get_their_family_and_look_alikes_none(spark, model):
     assert len(missed := [text for text, family in UNSEEN.items() if found[text] != family]) <= 1, missed
 
 
+def test_short_forms_and_choices_count_but_denials_and_mere_names_do_not(spark, model):
+    assert dict(zip(TRICKY, licences_of(spark, model, TRICKY))) == TRICKY
+
+
+@pytest.mark.skipif(not INSTALLED.exists(), reason="this system has no folder of common licences")
+def test_a_whole_licence_is_not_taken_for_those_that_it_cites(spark, model):
+    expected = {name: [family] for family, names in WHOLE_TEXTS.items() for name in names}
+    assert dict(zip(expected, licences_of(spark, model, [(INSTALLED / name).read_text() for name in expected]))) == expected
+
+
+def test_probabilities_match_a_plain_scorer_after_saving_and_loading(spark, model, tmp_path):
+    def plainly(text):
+        spelled = text.lower().replace("licenc", "licens").replace("cc0", "cc zero")
+        words = re.findall("[a-z]+|[:©]", re.sub(r"v(ersion|\.)?\s*(?=[0-9])", " ", spelled))
+        buckets = {zlib.crc32(gram.encode()) % 2**FEATURE_BITS for gram in [*words, *map(" ".join, pairwise(words))]}
+        rows = [row for bucket, row in zip(model.buckets, model.weights) if bucket in buckets]
+        margins = zip(model.families, map(sum, zip(model.intercepts, *rows)))
+        return {family: 1 / (1 + math.exp(-margin)) for family, margin in margins if margin > 0}
+
+    model.save(spark, str(tmp_path / "model"))
+    loaded = LicenceModel.load(spark, str(tmp_path / "model"))
+    for text, notices in rows_of(scan_licences(documents(spark, enumerate(UNSEEN)), loaded), "text", "notices"):
+        assert {notice["family"]: notice["probability"] for notice in notices} == pytest.approx(plainly(text))
+
+
+def test_calibration_holds_out_whole_source_texts(model):
+    examples = built_in_examples([("MIT", "A made-up passage.")])
+    for wording in ("A made-up passage.", "The fonts are covered by", "Many companies avoid", "She renewed her"):
+        assert len({example.fold for example in examples if wording in example.text}) == 1
+    assert {example.fold for example in examples} == set(range(FOLDS)) and 0 < model.calibration_error < 0.1
+
+
+def test_a_family_exactly_as_likely_as_not_is_no_notice(spark, model):
+    undecided = replace(model, weights=[[0.0] * len(row) for row in model.weights], intercepts=[0.0] * len(model.families))
+    assert rows_of(scan_licences(documents(spark, [(1, "License: MIT")]), undecided), "notices") == [([],)]
+
+
 def test_the_notices_of_the_sample_corpus_are_found_without_python_or_shuffle(spark, data_dir):
     cues = {"MIT L": "MIT", "Apache L": "Apache", "GNU G": "GPL", "BY-NC": "CC-BY-NC", "rights res": "proprietary"}
     texts = sample_rows(data_dir, "documents", "doc_id", "text")
@@ -73,10 +149,12 @@ def test_every_paragraph_of_long_and_odd_texts_is_classified(spark, model):
     assert scan_licences(documents(spark, []), model).isEmpty()
 
 
-def test_a_family_of_your_own_can_be_added(spark):
+def test_a_family_and_many_examples_of_your_own_leave_the_built_in_families_alone(spark):
     notice = "Widgets made from these plans may be sold only on rainy days, says the Imaginary Widgets Covenant."
-    examples = [("widgets", "See the Imaginary Widgets Covenant."), ("unknown", "Rainy days.")]
+    examples = [("widgets", "See the Imaginary Widgets Covenant."), ("none", "Rainy days.")]
+    examples += [("none", " ".join(invented_words(40, seed))) for seed in range(2000)]
     labelled = frame(spark, {"family": "string", "text": "string"}, [*examples, (None, "x"), ("y", None)])
     model = fit_licence_model(spark, labelled, {"widgets": [notice]})
-    scanned = scan_licences(documents(spark, [(1, notice.replace("these", "our").upper())]), model)
-    assert rows_of(scanned, "licences") == [(["widgets"],)]
+    texts = {family: f"Released under the {names[0]}." for family, names in licence_texts.NAMES.items()}
+    texts |= {"proprietary": "All rights reserved.", "widgets": notice.replace("these", "our").upper()}
+    assert licences_of(spark, model, texts.values()) == [[family] for family in texts]
