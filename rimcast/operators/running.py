@@ -1,4 +1,4 @@
-"""Moving and cumulative means over ordered groups of any size."""
+"""Moving means, cumulative means and runs of equal values over ordered groups of any size."""
 
 from collections.abc import Sequence
 
@@ -33,6 +33,34 @@ def running_means(
     )
 
 
+def number_runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], piece_rows: int = PIECE_ROWS
+) -> DataFrame:
+    """Add ``run_no``, which starts at 1 in each group and rises wherever one of the ``values`` changes.
+
+    Null equals only null, and keys must not be null. Large groups are cut into pieces as in ``running_means``.
+    """
+    rows, value, piece = materialize(rows), F.struct(*values), [*keys, "piece"]
+
+    def numbered(some: DataFrame, groups: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        marked = some.withColumn("run_no", (~value.eqNullSafe(F.lag(value).over(window))).cast("int"))
+        return marked.withColumn("run_no", F.sum("run_no").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+
+    large = rows.groupBy(*keys).count().where(F.col("count") > piece_rows).drop("count")
+    if large.isEmpty():
+        return numbered(rows, keys)
+    pieces = materialize(numbered(_cut(rows, materialize(large), order, piece_rows), piece))
+    window = Window.partitionBy(*keys).orderBy("piece")
+    ends = pieces.groupBy(*piece).agg(
+        F.max("run_no").alias("runs"), F.min_by(value, "run_no").alias("first"), F.max_by(value, "run_no").alias("last")
+    )
+    goes_on = F.col("first").eqNullSafe(F.lag("last").over(window))
+    ends = ends.withColumn("new_runs", F.col("runs") - goes_on.cast("int"))
+    shifts = ends.select(*piece, (F.sum("new_runs").over(window) - F.col("runs")).alias("shift"))
+    return pieces.join(shifts, piece).selectExpr(*rows.columns, "run_no + shift AS run_no")
+
+
 def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, span: int) -> DataFrame:
     """Add the count and sum so far, and the ``recent`` values, newest first."""
     window = Window.partitionBy(*keys).orderBy(*order)

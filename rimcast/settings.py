@@ -76,8 +76,8 @@ class StreamSettings:
     """How much a stream takes on at once.
 
     A batch has at most ``files_per_batch`` files. History that has to keep its order is landed in files of
-    about ``rows_per_file`` rows. Stored results are spread over ``buckets`` folders by key, and a batch
-    rewrites only those that it touches; choose more of them for a large table, before the first run.
+    about ``rows_per_file`` rows. Stored results are spread over ``buckets`` folders by key, each of which
+    is searched and compacted by itself; choose more of them for a large table, before the first run.
     """
 
     files_per_batch: int = 1000

@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,32 @@ def names_in(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def two_levels_in(spark: SparkSession, location: str) -> list[str]:
+    """The partition folders two levels below a table's, as ``a=1/b=2``."""
+    outer = [name for name in names_in(spark, location) if "=" in name]
+    return [f"{name}/{inner}" for name in outer for inner in names_in(spark, f"{location}/{name}") if "=" in inner]
+
+
+def size(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as file:
+        return file.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear whole or not at all. Its name must be free."""
+    draft = f"{location}.draft-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path)) as file:
+        file.write(text.encode())
+    publish(spark, draft, location)
+
+
 def full_address(spark: SparkSession, location: str) -> str:
     """The location with its scheme and absolute path, which means the same on every executor."""
     file_system, path = _resolve(spark, location)
@@ -81,13 +108,10 @@ def finish_swap(spark: SparkSession, location: str) -> None:
 def pin_settings(spark: SparkSession, folder: str, *settings: object) -> None:
     """Record what a folder's lasting results depend on, or fail if other settings are on record there."""
     location, wanted = f"{folder}/_settings.txt", "".join(f"{part!r}\n" for part in settings)
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        with drafting(spark, location) as draft, closing(file_system.create(_resolve(spark, draft)[1])) as file:
-            file.write(wanted.encode())
-    with closing(file_system.open(path)) as file:
-        if (recorded := file.readAllBytes().decode()) != wanted:
-            raise FolderInUse(f"Use a new output folder: {folder} was made with other settings:\n{recorded}")
+    if not exists(spark, location):
+        publish_text(spark, location, wanted)
+    if (recorded := read_text(spark, location)) != wanted:
+        raise FolderInUse(f"Use a new output folder: {folder} was made with other settings:\n{recorded}")
 
 
 def parquet_layout(spark: SparkSession, location: str) -> Layout | None:
@@ -112,5 +136,12 @@ def parquet_layout(spark: SparkSession, location: str) -> Layout | None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    make_path, configuration = _hadoop(spark)
+    path = make_path(location)
+    return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession):
+    """Looking a class up in the JVM takes a round trip for every part of its name, so it is done once."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()

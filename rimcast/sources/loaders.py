@@ -3,19 +3,21 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.functions.numbers import finite
-from rimcast.operators import box_scores
+from rimcast.operators import box_scores, history
 from rimcast.operators.games import clean_games, game_seasons, unloaded_games, with_padded_ids
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import first_per_key, last_per_key, stack
 from rimcast.runtime import broadcast_keys, materialize, run_together, spread
 from rimcast.settings import GameWindow, SeasonRange
 from rimcast.sources.cells import accepted, rejected
+from rimcast.sources.layered import LayeredTable
 from rimcast.sources.payloads import (
     BOX_TABLES,
     FETCH_ORDER,
@@ -125,7 +127,7 @@ class BoxScoreStore:
             if reload:
                 table.overwrite(loaded)
             else:
-                table.append_together(loaded, "game_id")
+                table.append(loaded)
 
         run_together(
             [
@@ -195,8 +197,40 @@ class GameLogStore:
         self.table.append(number_rows(new, LANDING_ORDER, "row_ord", start=next_ord))
 
 
+@dataclass(frozen=True)
+class TotalsHistory:
+    """Every version that a player's totals have had.
+
+    All fetches are kept, also unchanged ones, because a fetch that lands late can split a version in two.
+    """
+
+    fetches: LayeredTable
+    versions: PartitionedTable
+    declared = schemas.PLAYER_TOTALS
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "TotalsHistory":
+        columns = cls.declared.columns | FETCH_ORDER
+        return cls(
+            LayeredTable.at(spark, f"{folder}/fetches.parquet", columns, F.col("season"), history.one_per_fetch),
+            PartitionedTable(spark, f"{folder}/versions.parquet", history.VERSION_COLUMNS),
+        )
+
+    def merge(self, rows: DataFrame) -> None:
+        """Take in the player totals among the checkpointed season ``rows``, and version only their players anew."""
+        fetched, key = fetched_rows(rows, self.declared), list(self.declared.key)
+        players = materialize(fetched.select(key).distinct())
+        if n_players := players.count():
+            self.fetches.add(fetched)
+            theirs = self.fetches.near(players).join(broadcast_keys(players, n_players), key, "left_semi")
+            self.versions.upsert(materialize(history.totals_versions(history.one_per_fetch(theirs))), key)
+
+
 def load_seasons(
-    payloads: DataFrame, seasons: SeasonRange, stores: Sequence[TotalsStore | GameLogStore], quarantine: Quarantine
+    payloads: DataFrame,
+    seasons: SeasonRange,
+    stores: Sequence[TotalsStore | GameLogStore | TotalsHistory],
+    quarantine: Quarantine,
 ) -> None:
     """Parse the season responses that concern the ``stores`` once, and merge them into each."""
     rows = materialize(season_rows(payloads, seasons, [store.declared for store in stores]))
@@ -293,6 +327,14 @@ class Backlog:
         recent = rows.where(F.col("payload_id").between(self.extent.first, self.extent.last))
         return recent.join(broadcast_keys(self.ids, self.extent.size), "payload_id", "left_semi")
 
+    def in_parts(self, parts: int) -> list["Backlog"]:
+        """The backlog as up to so many ranges of about equally many ids, in landing order."""
+        shares = [part / parts for part in range(1, parts)]
+        (cuts,) = self.ids.agg(F.percentile_approx("payload_id", [*shares, 1.0])).first()
+        ends = sorted({self.extent.first - 1, *cuts, self.extent.last}) if cuts else []
+        ranges = (F.col("payload_id").between(before + 1, last) for before, last in pairwise(ends))
+        return [Backlog(self.handled, self.ids.where(within)) for within in ranges]
+
     def mark_handled(self) -> None:
         if self.extent.size:
             self.handled.append(self.ids)

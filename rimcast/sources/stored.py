@@ -1,24 +1,22 @@
 """Parquet tables that jobs keep between runs.
 
 Spark publishes a write only after all its tasks have succeeded, so a lost executor never leaves half
-a result. Plain Parquet has no transactions, though: give each table one writer at a time. A table
-neither reads nor changes a folder whose columns or partitions are not its own.
+a result. A partitioned table also survives a stop while it is published; see ``manifest``. Give each table one
+writer at a time. A table neither reads nor changes a folder whose columns or partitions are not its own.
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.operators.relational import is_among, stack
 from rimcast.runtime import broadcast_keys
 from rimcast.schemas import ddl
 from rimcast.sources import folders
-
-# Spark files an empty partition value together with null, so it needs a name of its own.
-_EMPTY_VALUE = "__EMPTY__"
+from rimcast.sources.manifest import COMMIT, EMPTY_VALUE, Layer, Manifest, commit_name, is_in_layers
 
 
 @dataclass(frozen=True)
@@ -49,11 +47,11 @@ class StoredTable:
         """Write a new version beside the table and swap it in, so that a failure leaves the old one in place."""
         self._check_folder()
         with folders.drafting(self.spark, self.path) as draft:
-            self._writer(rows).parquet(draft)
+            self._create(rows, draft)
 
     def append(self, rows: DataFrame) -> None:
         self._check_folder()
-        self._writer(rows).parquet(self.path, mode="append")
+        self._conform(rows).write.parquet(self.path, mode="append")
 
     def start_from(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, whole or not at all. A table that exists is left alone."""
@@ -82,22 +80,32 @@ class StoredTable:
             )
         )
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._conform(rows).write
+    def _create(self, rows: DataFrame, path: str) -> None:
+        self._conform(rows).write.parquet(path)
 
 
 @dataclass(frozen=True)
 class PartitionedTable(StoredTable):
     """A stored table with one folder per value of the text column ``by``.
 
-    An update rewrites only the partitions that it touches.
+    An update writes only to the partitions that it touches, and takes effect in all of them at once or in none.
     """
 
     by: str = "season"
 
-    def read(self) -> DataFrame:
-        value = f"IF({self.by} = '{_EMPTY_VALUE}', '', {self.by}) AS {self.by}"
-        return super().read().selectExpr(*(value if name == self.by else name for name in self.columns))
+    def manifest(self) -> Manifest:
+        self._check_folder()
+        return Manifest.of(self.spark, self.path)
+
+    def exists(self) -> bool:
+        return self.manifest().number > 0
+
+    def read(self, after_commit: int = 0) -> DataFrame:
+        """The table's rows, or only those that were added after the manifest with a given number."""
+        if not (manifest := self.manifest()).layers:
+            return self._no_rows()
+        added_by = F.substring_index(COMMIT, "-", 1).cast("long")
+        return manifest.read(self.columns, self.by).where(added_by > after_commit).drop(COMMIT)
 
     def read_partitions(self, values: Collection[str | None]) -> DataFrame:
         return self.read().where(is_among(self.by, values))
@@ -111,14 +119,9 @@ class PartitionedTable(StoredTable):
 
         ``rows`` may be derived from this very table.
         """
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        for value in emptied:
-            self.spark.sql(
-                f"INSERT OVERWRITE {{files}} PARTITION ({self.by} = :value) SELECT * FROM {{nothing}}",
-                {"value": _EMPTY_VALUE if value == "" else value},
-                files=super().read(),
-                nothing=self._no_rows().drop(self.by),
-            )
+        manifest = self.manifest()
+        kept = {layer: size for layer, size in manifest.layers.items() if layer.partition not in emptied}
+        manifest.commit(self._write(rows, self.path, manifest.number + 1), kept, replacing=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of stored rows with the same ``keys``, which must decide the partition.
@@ -131,17 +134,28 @@ class PartitionedTable(StoredTable):
             kept = self.read_partitions(touched).join(replaced, list(keys), "left_anti")
             self.replace_partitions(stack([kept, rows]))
 
-    def append_together(self, rows: DataFrame, key: str) -> None:
-        """Append such that no ``key`` spans two files. A stop amid publishing then leaves each whole or absent."""
-        self._check_folder()
-        self._named(rows).repartitionByRange(self.by, key).write.partitionBy(self.by).parquet(self.path, mode="append")
+    def append(self, rows: DataFrame, mark: int | None = None) -> None:
+        """Add ``rows``. A ``mark`` enters the manifest with them, so that a rerun can tell whether they got in."""
+        manifest = self.manifest()
+        manifest.commit(self._write(rows, self.path, manifest.number + 1), manifest.layers, mark=mark)
+
+    def rewrite(self, layers: Collection[Layer], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Put the merged rows of some layers in their place. They count as added no later than the last commit."""
+        manifest = self.manifest()
+        rows = manifest.read(self.columns, self.by).where(is_in_layers(self.by, layers)).drop(COMMIT)
+        kept = {layer: manifest.layers[layer] for layer in manifest.layers.keys() - set(layers)}
+        manifest.commit(self._write(merge(rows), self.path, manifest.number), kept)
 
     def _layout(self) -> folders.Layout:
-        return folders.Layout(frozenset(self.columns) - {self.by}, (self.by,))
+        return folders.Layout(frozenset(self.columns) - {self.by}, (self.by, COMMIT))
 
-    def _named(self, rows: DataFrame) -> DataFrame:
-        return self._conform(rows).withColumn(self.by, F.expr(f"IF({self.by} = '', '{_EMPTY_VALUE}', {self.by})"))
+    def _create(self, rows: DataFrame, path: str) -> None:
+        Manifest(self.spark, path).commit(self._write(rows, path, 1), {})
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, path: str, number: int) -> str:
+        """Write files that no reader sees yet, and return the name of their commit."""
+        name, value = commit_name(number), F.expr(f"IF({self.by} = '', '{EMPTY_VALUE}', {self.by})")
         # Rebalancing gives a small partition one file and cuts a large one into as many as it needs.
-        return self._named(rows).hint("rebalance", self.by).write.partitionBy(self.by)
+        filed = self._conform(rows).withColumn(self.by, value).hint("rebalance", self.by)
+        filed.withColumn(COMMIT, F.lit(name)).write.partitionBy(self.by, COMMIT).parquet(path, mode="append")
+        return name

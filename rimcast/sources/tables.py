@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rimcast.operators.relational import stack
 from rimcast.schemas import Table, ddl
 from rimcast.sources import folders
+from rimcast.sources.manifest import COMMIT, Manifest
 
 
 class InvalidInput(ValueError):
@@ -28,6 +29,9 @@ def read_parquet(spark: SparkSession, path: str, columns: dict[str, str]) -> Dat
     """Read exactly the declared columns. Fails if the files lack one, which Spark would silently read as null."""
     if layout := folders.parquet_layout(spark, path):
         require_columns(path.removesuffix(".parquet"), columns, {*layout.in_files, *layout.in_folders})
+        if layout.in_folders[1:] == (COMMIT,) and (manifest := Manifest.of(spark, path)).number:
+            by = layout.in_folders[0]
+            return manifest.read(columns | {by: "string"}, by).selectExpr(*columns)
     return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 

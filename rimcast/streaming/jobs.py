@@ -1,7 +1,8 @@
 """What each stream computes, and how it stores a batch.
 
 Spark may hand a batch over twice after a stop, so every sink here gives the same table when it is
-repeated. There are no watermarks: a row counts however late it arrives.
+repeated. There are no watermarks: a row counts however late it arrives. Where any key can change at any time,
+a batch is stored as delta files that are merged on read, so it writes only about as much as it brings.
 """
 
 import logging
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rimcast import schemas
+from rimcast.functions.calendar import dated_within, leading_date
 from rimcast.operators import box_scores, games, labels, rates
-from rimcast.operators.relational import stack
 from rimcast.runtime import materialize
 from rimcast.settings import DEFAULTS, RATE_FEATURES, GameWindow, LabelYears, SeasonRange
 from rimcast.sources import pages, payloads
+from rimcast.sources.layered import LayeredTable
 from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore, load_seasons
 from rimcast.sources.stored import PartitionedTable
 
@@ -30,12 +32,12 @@ FILES_PER_BATCH, BUCKETS = DEFAULTS.streams.files_per_batch, DEFAULTS.streams.bu
 _ANY_AGE = "36500d"
 
 _COUNTED_COLUMNS = schemas.PLAYER_BOX_SCORES.columns | {"season": "string"}
-_AVERAGE_COLUMNS = {
-    "player_id": "bigint",
-    "season": "string",
+_SUMS = {
     "box_rows": "bigint",
-    **dict.fromkeys(RATE_FEATURES, "double"),
+    **{f"{name}_sum": "double" for name in RATE_FEATURES},
+    **{f"{name}_count": "bigint" for name in RATE_FEATURES},
 }
+_APPEARANCE_COLUMNS = {"player_name": "string", "appearances": "int", "season_years": "array<int>"}
 
 
 @dataclass(frozen=True)
@@ -82,45 +84,43 @@ def totals_merger(responses: DataFrame, seasons: SeasonRange, store: TotalsStore
 def game_cleaner(logs: DataFrame, window: GameWindow, folder: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep the list of games that count. A late row from earlier in the log can add, move or remove a game.
 
-    Every game's first row has to be remembered for good, so it is kept in a table and not in Spark's state.
+    Every game's first row has to be remembered for good, so it is kept in the table and not in Spark's state.
+    Where that row lies outside the window, it is stored as a marker that hides the game.
     """
-    columns, bucket = schemas.CLEANED_GAME_LOGS.columns, _bucket("game_id", buckets)
-    first_rows = _filed_table(logs, f"{folder}/first_log_rows.parquet", columns | {"game_date": "string"})
-    cleaned = _filed_table(logs, f"{folder}/cleaned_game_logs.parquet", columns)
-
-    def revise(batch: DataFrame) -> None:
-        arrived = materialize(games.with_padded_ids(batch).withColumn("folder", bucket))
-        if touched := first_rows.partitions_of(arrived):
-            rivals = stack([first_rows.read_partitions(touched), arrived])
-            firsts = materialize(games.first_logged(rivals, window.both_teams))
-            first_rows.replace_partitions(firsts)
-            counted = games.games_within(firsts, window).withColumn("folder", bucket)
-            listed = cleaned.partitions_of(cleaned.read_partitions(touched))
-            cleaned.replace_partitions(counted, emptied=set(listed) - set(cleaned.partitions_of(counted)))
-
-    return StreamJob(logs.select(*columns), revise, lambda: cleaned.read().drop("folder"))
+    columns, earliest = schemas.CLEANED_GAME_LOGS.columns, partial(games.first_logged, both_teams=window.both_teams)
+    path, stored = f"{folder}/cleaned_game_logs.parquet", columns | {"counts": "boolean"}
+    cleaned = LayeredTable.at(logs.sparkSession, path, stored, _bucket("game_id", buckets), earliest)
+    judged = logs.select(*columns).withColumns({"counts": dated_within(window), "game_date": leading_date()})
+    return StreamJob(judged, cleaned.add, lambda: cleaned.read().where("counts").drop("counts"))
 
 
 def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep each player's season averages. A row that is delivered again counts once; a revised one anew.
 
     Every counted row has to be remembered for good. They are kept in a table, by season and player bucket,
-    rather than in Spark's state, which would grow without bound on the executors.
+    rather than in Spark's state, which would grow without bound on the executors. The averages are stored as sums
+    and counts, each delta marked with the last commit of counted rows that it covers, so none is added twice.
     """
-    whole_row, filed_under = F.struct(*_COUNTED_COLUMNS), F.concat_ws("_", "season", _bucket("player_id", buckets))
-    seen = _filed_table(player_box_scores, f"{folder}/counted_rows.parquet", _COUNTED_COLUMNS)
-    averages = _filed_table(player_box_scores, f"{folder}/player_season_rates.parquet", _AVERAGE_COLUMNS)
+    spark, whole_row = player_box_scores.sparkSession, F.struct(*_COUNTED_COLUMNS)
+    bucket, summed = _bucket("player_id", buckets), {"player_id": "bigint", "season": "string"} | _SUMS
+    filed = F.concat_ws("_", "season", bucket)
+    seen = LayeredTable.at(spark, f"{folder}/counted_rows.parquet", _COUNTED_COLUMNS, filed, lambda rows: rows)
+    sums = LayeredTable.at(spark, f"{folder}/player_season_sums.parquet", summed, bucket, _add_up)
 
     def update(batch: DataFrame) -> None:
         counted = rates.counted_rows(box_scores.normalized(batch), game_list).select(whole_row.alias("row"))
-        arrived = materialize(counted.distinct().select("row.*").withColumn("folder", filed_under))
-        if touched := seen.partitions_of(arrived):
-            known = seen.read_partitions(touched).select(whole_row.alias("known"))
-            seen.append(arrived.join(known, whole_row == F.col("known"), "left_anti"))
-            means = rates.player_means(seen.read_partitions(touched))
-            averages.replace_partitions(means.withColumn("folder", filed_under))
+        arrived = materialize(counted.distinct().select("row.*"))
+        known = seen.near(arrived).where(_within_range_of(arrived, "loaded_at")).select(whole_row.alias("known"))
+        seen.add(arrived.join(known, whole_row == F.col("known"), "left_anti"), compact=False)
+        unsummed = seen.deltas.read(after_commit=sums.deltas.manifest().mark)
+        parts = {f"{name}_sum": F.col(name) for name in RATE_FEATURES} | {"box_rows": F.lit(1)}
+        parts |= {f"{name}_count": F.isnotnull(name).cast("int") for name in RATE_FEATURES}
+        sums.add(unsummed.withColumns(parts), mark=seen.deltas.manifest().number)
+        seen.compact()
 
-    return StreamJob(player_box_scores, update, lambda: averages.read().drop("folder"))
+    means = (f"try_divide({name}_sum, {name}_count) AS {name}" for name in RATE_FEATURES)
+    averages = [*schemas.PLAYER_SEASON, "box_rows", *means]
+    return StreamJob(player_box_scores, update, lambda: sums.read().selectExpr(*averages))
 
 
 def fetch_monitor(responses: DataFrame, path: str) -> StreamJob:
@@ -133,27 +133,33 @@ def fetch_monitor(responses: DataFrame, path: str) -> StreamJob:
         F.expr("count(reason) / count(*) AS reject_share"),
         F.expr("sum(coalesce(length(body), 0)) AS body_chars"),
     )
-    return _upserting(health, path, ["fetch_date", "fetch_hour"], folder=F.col("fetch_date"))
+    filed = health.withColumn("folder", F.col("fetch_date").cast("string"))
+    table, key = PartitionedTable(filed.sparkSession, path, dict(filed.dtypes), "folder"), ["fetch_date", "fetch_hour"]
+    return StreamJob(filed, lambda batch: table.upsert(materialize(batch), key), lambda: table.read().drop("folder"))
 
 
 def selection_counter(
     roster_pages: DataFrame, aliases: DataFrame, years: LabelYears, path: str, buckets: int = BUCKETS
 ) -> StreamJob:
     """Keep each player's set of selection years."""
-    appearances = labels.appearances(labels.canonical_selections(pages.selected_names(roster_pages, years), aliases))
-    return _upserting(appearances, path, ["player_name"], folder=_bucket("player_name", buckets))
+
+    def unite(rows: DataFrame) -> DataFrame:
+        return labels.appearances(rows.withColumn("season_year", F.explode("season_years")))
+
+    table = LayeredTable.at(aliases.sparkSession, path, _APPEARANCE_COLUMNS, _bucket("player_name", buckets), unite)
+    selections = labels.canonical_selections(pages.selected_names(roster_pages, years), aliases)
+    return StreamJob(selections.selectExpr("player_name", "array(season_year) AS season_years"), table.add, table.read)
 
 
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), buckets).cast("string")
 
 
-def _filed_table(stream: DataFrame, path: str, columns: dict[str, str]) -> PartitionedTable:
-    return PartitionedTable(stream.sparkSession, path, columns | {"folder": "string"}, by="folder")
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*schemas.PLAYER_SEASON).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _upserting(aggregates: DataFrame, path: str, keys: list[str], folder: Column) -> StreamJob:
-    """Store the groups that a batch changed in place of their earlier values, partitioned by ``folder``."""
-    filed = aggregates.withColumn("folder", folder.cast("string"))
-    table = _filed_table(filed, path, dict(aggregates.dtypes))
-    return StreamJob(filed, lambda batch: table.upsert(materialize(batch), keys), lambda: table.read().drop("folder"))
+def _within_range_of(rows: DataFrame, timestamp: str) -> Column:
+    """A test that every copy of one of the ``rows`` passes, and by which Parquet skips the files of other times."""
+    ends = rows.agg(F.min(timestamp).cast("string"), F.max(timestamp).cast("string")).first()
+    return F.col(timestamp).between(*(F.lit(end).cast("timestamp_ntz") for end in ends)) | F.isnull(timestamp)

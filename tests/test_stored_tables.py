@@ -5,14 +5,18 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.plans import exchange, exchange_sql, ingest, ingest_sql, maintenance, maintenance_sql
 from rimcast.settings import SeasonRange
 from rimcast.sources import folders
 from rimcast.sources.folders import FolderInUse
+from rimcast.sources.layered import LayeredTable, outgrown
 from rimcast.sources.loaders import BoxScoreStore, GameLogStore, Quarantine, load_seasons
+from rimcast.sources.manifest import Layer, commit_name
 from rimcast.sources.stored import PartitionedTable, StoredTable
+from rimcast.sources.tables import read_parquet
 from tests import awkward
 from tests.support import (
     assert_matches_sql,
@@ -117,7 +121,58 @@ def test_an_upsert_rewrites_only_its_partitions(spark, table):
     before = data_files(table.path)
     table.upsert(frame(spark, COLUMNS, [(2, "007", None), (6, "new", "f")]), ["id"])
     assert rows_of(table.read(), "id", "value") == [(1, "a"), (2, None), (3, "c"), (4, "d"), (5, "e"), (6, "f")]
-    assert {path.parent.name for path in before ^ data_files(table.path)} == {"season=007", "season=new"}
+    assert {path.parts[0] for path in before ^ data_files(table.path)} == {"season=007", "season=new"}
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_inside_an_upsert_leaves_all_its_partitions_old_or_all_new(spark, table, monkeypatch, renames):
+    def stop_after_some(*arguments, publish=folders.publish, allowed=iter(range(renames))):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        publish(*arguments)
+
+    old, changes = rows_of(table.read()), [(2, "007", "B"), (4, None, "D"), (6, "new", "F")]
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "publish", stop_after_some)
+        table.upsert(frame(spark, COLUMNS, changes), ["id"])
+    # The first rename is that of the manifest.
+    expected = sorted(old[::2] + changes) if renames else old
+    assert rows_of(table.read()) == rows_of(read_parquet(spark, table.path, COLUMNS)) == expected
+    table.append(frame(spark, COLUMNS, [(7, "later", "g")]))
+    plain = rows_of(spark.read.parquet(table.path), "id", "value")
+    assert plain == rows_of(table.read(), "id", "value") == [*(row[::2] for row in expected), (7, "g")]
+
+
+def test_a_writer_that_was_overtaken_changes_nothing(spark, table):
+    outdated = table.manifest()
+    table.append(frame(spark, COLUMNS, [(6, "007", "f")]))
+    with pytest.raises(FolderInUse, match="Another writer"):
+        outdated.commit(commit_name(2), {})
+    assert table.read().count() == 6
+
+
+def test_compaction_changes_no_row_and_spares_the_large_old_delta(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    counts = LayeredTable.at(spark, str(tmp_path / "counts"), {"id": "bigint", "n": "bigint"}, F.lit(0), add_up)
+    counts.add(spark.range(50_000).withColumn("n", F.lit(1)))
+    first = data_files(counts.deltas.path)
+    for _ in range(5):
+        counts.add(spark.range(2).withColumn("n", F.lit(10)))
+    assert rows_of(counts.read().groupBy("n").count()) == [(1, 49_998), (51, 2)]
+    assert len(counts.deltas.manifest().layers) == 3 and first < data_files(counts.deltas.path)
+
+
+def test_deltas_stay_few_and_rows_are_seldom_rewritten():
+    sizes, rewritten = {}, 0
+    for number in range(10_000):
+        sizes[Layer("a", commit_name(number))] = 1
+        if due := outgrown(sizes):
+            sizes[due[-1]] = sum(map(sizes.pop, due))
+            rewritten += sizes[due[-1]]
+        assert len(sizes) <= 21
+    assert sum(sizes.values()) == 10_000 and rewritten < 6 * 10_000
 
 
 def test_partitions_can_be_replaced_and_emptied(spark, table):
@@ -208,7 +263,7 @@ def test_a_refresh_redoes_only_touched_seasons_even_after_a_stop(spark, tmp_path
         maintenance.ratings_refresh(spark, data, output)
     assert_matches_sql(maintenance.ratings_refresh(spark, data, output), data, maintenance_sql.RATINGS_REFRESH)
     after = data_files(f"{output}/refresh/player_ratings.parquet")
-    assert {path.parent.name for path in before ^ after} == {"season=1998-99", "season=2021-22"}
+    assert {path.parts[0] for path in before ^ after} == {"season=1998-99", "season=2021-22"}
 
     columns = ("player_id", "season", "per", "ws")
     repeated = rows_of(maintenance.ratings_refresh(spark, data, output), *columns)

@@ -2,25 +2,31 @@
 
 import os
 import random
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rimcast import schemas
+from rimcast.operators.relational import stack
 from rimcast.plans import games_sql, maintenance_sql, streams, streams_sql
 from rimcast.plans.league import League
+from rimcast.runtime import materialize
 from rimcast.settings import DEFAULTS, Settings, StreamSettings
 from rimcast.sources.folders import FolderInUse
 from rimcast.sources.loaders import BoxScoreStore, Quarantine, TotalsStore
+from rimcast.sources.stored import PartitionedTable
 from rimcast.streaming import jobs
 from tests import awkward
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    bytes_written,
     data_files,
     frame,
     records_read,
@@ -30,6 +36,8 @@ from tests.support import (
     write_tables,
 )
 
+RATE_TABLES = ("counted_rows.parquet", "player_season_sums.parquet")
+
 
 def land(folder, table, rows):
     """Add a file with an old timestamp, as a copy from an archive would have."""
@@ -141,7 +149,7 @@ def test_a_small_batch_of_log_rows_touches_only_its_bucket(spark, event_log, tmp
     with task_metrics(spark, event_log) as metrics:
         job.store_batch(job.changes.where("row_ord = 0"))
     assert records_read(metrics) < 6400 / 4 and job.read().count() == 6400
-    assert len({path.parent.name for path in before ^ data_files(tmp_path)}) == 1
+    assert len({path.parent for path in before ^ data_files(tmp_path)}) == 1
 
 
 def test_a_small_or_redelivered_batch_of_box_scores_touches_only_its_bucket(spark, event_log, tmp_path):
@@ -149,12 +157,59 @@ def test_a_small_or_redelivered_batch_of_box_scores_touches_only_its_bucket(spar
     games = frame(spark, schemas.CLEANED_GAME_LOGS, [dict(game_id="0000000001", team_id=1, season="1999-00")])
     job = jobs.rate_averager(boxes, games, str(tmp_path), buckets=32)
     job.store_batch(boxes)
-    before, counted = data_files(tmp_path), data_files(tmp_path / "counted_rows.parquet")
+    before = data_files(tmp_path)
     with task_metrics(spark, event_log) as metrics:
         job.store_batch(boxes.where("player_id = 7"))
     assert records_read(metrics) < 6400 / 4 and set(rows_of(job.read(), "box_rows")) == {(1,)}
-    assert data_files(tmp_path / "counted_rows.parquet") == counted
-    assert len({path.parent.name for path in before ^ data_files(tmp_path)}) == 1
+    assert data_files(tmp_path) == before
+    job.store_batch(boxes.where("player_id = 7").withColumn("pie", F.lit(0.5)))
+    assert Counter(path.parts[0] for path in before ^ data_files(tmp_path)) == dict.fromkeys(RATE_TABLES, 1)
+
+
+def keyed_job(spark, name, keys, folder):
+    """A job whose input has one row for each of a range of keys."""
+    keys = spark.range(keys.start, keys.stop, keys.step).withColumn("code", F.hex(F.xxhash64("id")))
+    if name == "game_cleaner":
+        columns = "id AS row_ord", "code AS game_id", "1 AS team_id", "'2000-01-05' AS game_date", "'1999-00' AS season"
+        return jobs.game_cleaner(keys.selectExpr(*columns), DEFAULTS.window, folder)
+    if name == "rate_averager":
+        boxes = materialize(keys.selectExpr("'1' AS game_id", "1L AS team_id", "id AS player_id", "sin(id) AS pie"))
+        games = frame(spark, schemas.CLEANED_GAME_LOGS, [dict(game_id="0000000001", team_id=1, season="1999-00")])
+        return jobs.rate_averager(stack([frame(spark, schemas.PLAYER_BOX_SCORES, []), boxes]), games, folder)
+    html = "'<table><table><tr><td>' || code || '<table>' AS html"
+    pages = keys.selectExpr("id AS page_id", "2000 AS season_year", html)
+    return jobs.selection_counter(pages, frame(spark, schemas.NAME_ALIASES, []), DEFAULTS.labels, folder)
+
+
+@pytest.mark.parametrize("name", ["game_cleaner", "rate_averager", "selection_counter"])
+def test_a_batch_of_a_thousand_keys_writes_no_more_into_a_tenfold_table(spark, event_log, tmp_path, name):
+    written = []
+    for size in (10_000, 100_000):
+        job = keyed_job(spark, name, range(size), str(tmp_path / str(size)))
+        job.store_batch(job.changes)
+        with task_metrics(spark, event_log) as metrics:
+            job.store_batch(keyed_job(spark, name, range(-500, 500), str(tmp_path)).changes)
+        written.append(bytes_written(metrics))
+        assert job.read().count() == size + 500
+    assert 0 < written[1] <= 1.1 * written[0]
+
+
+def test_rows_counted_just_before_a_stop_reach_the_averages_once(spark, tmp_path, monkeypatch):
+    def stop_before_the_sums(table, rows, mark=None, append=PartitionedTable.append):
+        if mark:
+            raise InterruptedError
+        append(table, rows)
+
+    job = keyed_job(spark, "rate_averager", range(3), str(tmp_path))
+    for revision in range(5):
+        batch = job.changes.withColumn("pie", F.lit(float(revision)))
+        if revision == 2:
+            with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+                patched.setattr(PartitionedTable, "append", stop_before_the_sums)
+                job.store_batch(batch)
+        job.store_batch(batch)
+    assert rows_of(job.read(), "box_rows", "pie", "ts_pct") == [(5, 2.0, None)] * 3
+    assert {path.parts[0].rpartition(".")[0] for path in data_files(tmp_path / "_replaced")} == set(RATE_TABLES)
 
 
 def test_the_buckets_of_a_stream_cannot_change_later(spark, empty_dir, tmp_path):
