@@ -2,8 +2,8 @@
 
 Space is cut, level by level, into boxes that hold a bounded number of candidates. A query first
 searches the box that it lies in, which gives an upper bound on its k-th distance, and then only the
-other boxes whose candidates extend to within that distance. Boxes are found by equi-joins and searched
-with NumPy.
+other boxes whose candidates extend to within that distance. Boxes are found by equi-joins. Inside a box the
+same is done once more, with small leaves along its principal axes; see ``leaf_search``.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimcast.functions.numbers import uniform_draw
+from rimcast.operators.leaf_search import nearest_pairs
 from rimcast.operators.relational import stack, top_per_group
 from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import ddl
@@ -26,7 +28,7 @@ QUERIES_PER_LANE = 2048
 _CUTS_PER_LEVEL = 6
 _SAMPLE_ROWS = 8192
 
-# Distances from a matrix product are only used to shortlist, with this much room for their rounding error.
+# The distance to a box is given this much room for its rounding error.
 _ROUNDING_ROOM = 1e-12
 
 
@@ -47,17 +49,23 @@ class Space:
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, space: Space, k: int, box_rows: int = BOX_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    space: Space,
+    k: int,
+    box_rows: int = BOX_ROWS,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query by Euclidean distance; ties go to the lower owner.
 
     Each owner may occur once among the queries. The result has the query's owner, ``place``,
-    ``distance`` and the candidate's other columns prefixed with ``match_``.
+    ``distance`` and the candidate's other columns prefixed with ``match_``. ``compared`` counts the distances
+    that the search computes.
     """
     boxed, levels = _build_boxes(_thin_copies(candidates, space, k), space, box_rows)
     starting = _at_root(queries.select(space.owner, *space.axes, F.lit(np.inf).alias("radius")))
     at_home = _descend(starting, levels, _contains(space))
-    found = _search(at_home, boxed, space, k)
+    found = _search(at_home, boxed, space, k, compared)
     if levels:
         found = materialize(found)
         # A query that found too few candidates at home keeps its infinite radius and looks everywhere.
@@ -65,7 +73,8 @@ def nearest_neighbours(
         bounded = at_home.join(bounds, space.owner, "left").withColumn("radius", F.least("radius", "bound"))
         setting_out = _at_root(bounded.withColumnRenamed("box", "home"))
         visits = _descend(setting_out, _extents(boxed, len(levels), space), _within_radius(space))
-        found = stack([found, _search(visits.where("box != home").select(at_home.columns), boxed, space, k)])
+        away = visits.where("box != home").select(at_home.columns)
+        found = stack([found, _search(away, boxed, space, k, compared)])
     return top_per_group(found, [space.owner], found.columns[1:], k)
 
 
@@ -153,7 +162,7 @@ def _within_radius(space: Space) -> Column:
     return F.expr(f"sqrt({' + '.join(gaps)})") <= F.col("radius") * (1 + _ROUNDING_ROOM)
 
 
-def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFrame:
+def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int, compared: Accumulator | None) -> DataFrame:
     """The ``k`` best matches of each query, up to its ``radius``, within each box that it visits.
 
     A box with many visitors is copied to several lanes, so that no task gets more than its share.
@@ -162,11 +171,13 @@ def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFr
     carried = [owner, *(name for name in boxed.columns if name not in (owner, "box", *axes))]
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or candidates.empty:
+            return pd.DataFrame()
         candidates = candidates.sort_values(carried)
-        barred = np.equal.outer(queries[owner].to_numpy(), candidates[owner].to_numpy())
-        query, match, distance = _nearest_pairs(
-            queries[axes].to_numpy(), candidates[axes].to_numpy(), barred, queries["radius"].to_numpy(), k
-        )
+        points, owners = ([side[name].to_numpy() for side in (queries, candidates)] for name in (axes, owner))
+        query, match, distance, n_compared = nearest_pairs(*points, tuple(owners), queries["radius"].to_numpy(), k)
+        if compared is not None:
+            compared.add(n_compared)
         matches = candidates[carried].iloc[match].add_prefix("match_")
         return matches.assign(**{owner: queries[owner].to_numpy()[query], "distance": distance})
 
@@ -182,24 +193,3 @@ def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int) -> DataFr
     types = dict(boxed.dtypes)
     result = {owner: types[owner], "distance": "double", **{f"match_{name}": types[name] for name in carried}}
     return asking.cogroup(offered).applyInPandas(search, ddl(result))
-
-
-def _nearest_pairs(
-    queries: np.ndarray, candidates: np.ndarray, barred: np.ndarray, radii: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, candidate index and distance of each query's ``k`` nearest; ties go to the earlier candidate."""
-    query_norms, candidate_norms = (queries**2).sum(axis=1), (candidates**2).sum(axis=1)
-    # The squared distances, less the query's own norm.
-    scores = (-2 * queries) @ candidates.T
-    scores += candidate_norms
-    scores[barred] = np.inf
-    limits = radii**2 - query_norms
-    if np.isinf(radii).any() and len(candidates) > k:
-        limits = np.minimum(limits, np.partition(scores, k - 1, axis=1)[:, k - 1])
-    limits += _ROUNDING_ROOM * (query_norms + candidate_norms.max(initial=0) + 1)
-    query, match = np.nonzero(scores < limits[:, None])
-
-    distance = np.sqrt(sum((queries[query, axis] - candidates[match, axis]) ** 2 for axis in range(queries.shape[1])))
-    order = np.lexsort((match, distance, query))
-    chosen = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-    return query[chosen], match[chosen], distance[chosen]

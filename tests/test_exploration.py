@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rimcast.models.archetypes import archetypes
+from rimcast.operators.neighbours import Space, nearest_neighbours
 from rimcast.operators.statistics import z_names
 from rimcast.plans import exploration, features_sql
 from rimcast.settings import FEATURES
@@ -127,3 +128,12 @@ def test_similar_players_are_the_nearest(spark, data_dir, points):
         assert list(matches.match_selected) == list(past.selected.iloc[places])
         good += np.sum(distances[places] <= np.sort(distances[owners != player])[4])
     assert good == len(found)
+
+
+def test_the_search_for_similar_players_compares_under_a_tenth_of_all_pairs(spark, samples_dir):
+    scores = run_sql(f"{samples_dir}/sf0.1", features_sql.STANDARDIZED_FEATURES)
+    table, compared = spark.createDataFrame(scores), spark.sparkContext.accumulator(0)
+    current, past = table.where(table.season == TARGET), table.where(table.season != TARGET)
+    found = nearest_neighbours(current, past, Space(AXES, "player_id"), 5, compared=compared)
+    assert found.count() == 5 * current.count()
+    assert 0 < compared.value < 0.1 * current.count() * past.count()
