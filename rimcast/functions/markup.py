@@ -43,6 +43,14 @@ def first_element(markup: Column, tag: str) -> Column:
     return F.regexp_extract(markup, _element(tag, tag), 0)
 
 
+def first_link(markup: Column) -> Column:
+    """The ``href`` of the first ``a`` element, quoted or not, or empty text."""
+    href, quoted = r"\shref\s*+=\s*+", r""""[^"]*+"|'[^']*+'"""
+    tag = F.regexp_extract(markup, f"(?i){_start_tag('a')}", 0)
+    value = F.regexp_extract(tag, rf"(?i)^(?:(?!{href})(?:=\s*+(?:{quoted})|[^>]))*+{href}({quoted}|[^\s>]*+)", 1)
+    return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")
+
+
 def without_table_head(table: Column) -> Column:
     return F.regexp_replace(table, _element("thead", "thead|tbody|tfoot"), "")
 

@@ -66,6 +66,30 @@ def namesakes(rated: DataFrame, selections: DataFrame) -> DataFrame:
     return members.select(*_PLAYER, "namesakes", "kept", "name_selected")
 
 
+def link_verdicts(linked_names: DataFrame, player_totals: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each distinct year, label and link: the player linked to, the one that the name matches, and a ``verdict``.
+
+    Of namesakes the name matches the highest id, as in the training table.
+    """
+    keyed = with_name_keys(linked_names, aliases, "raw_name")
+    labels = keyed.selectExpr("season_year", "name_key AS label_name", "linked_id").distinct()
+    players = with_season_year(player_totals.select(*_PLAYER))
+    by_name = players.groupBy("season_year", F.col("player_name").alias("label_name"))
+    matched = labels.join(by_name.agg(F.max("player_id").alias("matched_id")), ["season_year", "label_name"], "left")
+    by_id = players.groupBy("season_year", F.col("player_id").alias("linked_id"))
+    # As a checkpoint, it lets Spark split the labels without a link, which all have the same key.
+    linked = materialize(by_id.agg(F.max(F.struct("season", "player_name")).alias("player")))
+    both = matched.join(linked, ["season_year", "linked_id"], "left")
+    verdict = """CASE
+        WHEN linked_id IS NULL THEN 'no_link'
+        WHEN player IS NULL THEN 'unknown_player'
+        WHEN matched_id IS NULL THEN 'missed'
+        WHEN matched_id != linked_id THEN 'wrong_player'
+        ELSE 'right'
+    END AS verdict"""
+    return both.selectExpr(*labels.columns, "player.player_name AS linked_name", "matched_id", verdict)
+
+
 def _named_players(player_totals: DataFrame) -> DataFrame:
     return with_season_year(player_totals.select(*_PLAYER).where("player_name IS NOT NULL"))
 

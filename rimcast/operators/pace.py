@@ -8,21 +8,19 @@ a sparse, symmetric, diagonally dominant system, by conjugate gradients. The dom
 effect is further from the solution than the largest residual divided by ``PRIOR_GAMES``.
 """
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.operators.box_scores import normalized
+from rimcast.operators.solver import conjugate_gradients
 from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import TEAM_SEASON
 
 # Every team is treated as if it had also played this many games at the league's pace.
 PRIOR_GAMES = 5
 
-TOLERANCE = 1e-9
-MAX_STEPS = 10_000
-
 
 def adjusted_pace(team_box_scores: DataFrame, game_seasons: DataFrame) -> DataFrame:
     """Raw and opponent-adjusted pace per team and season, from the logged games with exactly two sides."""
@@ -30,7 +28,8 @@ def adjusted_pace(team_box_scores: DataFrame, game_seasons: DataFrame) -> DataFr
     mean_pace = F.expr("sum(pace_sum) / sum(games)")
     seasons = broadcast_summary(pairings.groupBy("season").agg(mean_pace.alias("league_pace")))
     teams = pairings.groupBy(*TEAM_SEASON).agg(F.sum("games").alias("games"), mean_pace.alias("raw_pace"))
-    return _with_effects(teams.join(seasons, "season"), pairings).selectExpr(
+    unknowns = teams.join(seasons, "season").withColumn("residual", F.expr("games * (raw_pace - league_pace)"))
+    return conjugate_gradients(unknowns, partial(_with_pull, pairings), PRIOR_GAMES).selectExpr(
         *TEAM_SEASON, "games", "league_pace", "raw_pace", "league_pace + effect AS adjusted_pace"
     )
 
@@ -51,38 +50,8 @@ def _pairings(team_box_scores: DataFrame, game_seasons: DataFrame) -> DataFrame:
     return met.groupBy(*TEAM_SEASON, "opponent_id").agg(F.count("*").alias("games"), F.sum("pace").alias("pace_sum"))
 
 
-def _with_effects(teams: DataFrame, pairings: DataFrame) -> DataFrame:
-    """Conjugate gradients in the form of Chronopoulos and Gear, which needs one sum over all teams per step."""
-    state = teams.withColumns(
-        {
-            "weight": F.col("games") + PRIOR_GAMES,
-            "residual": F.expr("games * (raw_pace - league_pace)"),
-            **dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)),
-        }
-    )
-    previous, stride = math.inf, 1.0
-    for _ in range(MAX_STEPS):
-        state = materialize(_with_pull(state, pairings))
-        energy, curvature, worst, largest = state.selectExpr(
-            "sum(residual * residual / weight)",
-            "sum(pull * residual / weight)",
-            "max(abs(residual))",
-            "max(abs(effect))",
-        ).first()
-        if worst is None or worst / PRIOR_GAMES <= TOLERANCE * max(1.0, largest):
-            return state
-        momentum = energy / previous
-        previous, stride = energy, energy / (curvature - momentum * energy / stride)
-        direction = F.expr("residual / weight") + momentum * F.col("direction")
-        image = F.col("pull") + momentum * F.col("image")
-        moved = {"effect": F.col("effect") + stride * direction, "residual": F.col("residual") - stride * image}
-        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("pull")
-    raise ArithmeticError(f"The pace effects did not converge in {MAX_STEPS} steps")
-
-
-def _with_pull(state: DataFrame, pairings: DataFrame) -> DataFrame:
-    """Add ``pull``: the system's matrix applied to the scaled residuals."""
-    scaled = state.selectExpr("team_id AS opponent_id", "season", "residual / weight AS scaled")
-    met = pairings.join(scaled, ["opponent_id", "season"])
+def _with_pull(pairings: DataFrame, state: DataFrame) -> DataFrame:
+    state = state.withColumn("scaled", F.col("residual") / (F.col("games") + PRIOR_GAMES))
+    met = pairings.join(state.selectExpr("team_id AS opponent_id", "season", "scaled"), ["opponent_id", "season"])
     opposed = met.groupBy(*TEAM_SEASON).agg(F.expr("sum(games * scaled) AS opposed"))
     return state.join(opposed, TEAM_SEASON).selectExpr(*state.columns, "residual + opposed AS pull")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast import schemas
-from rimcast.operators import games, pace, rates, sketches
+from rimcast.operators import games, impact, pace, rates, sketches
 from rimcast.plans.league import League
 from rimcast.runtime import output_folder
 from rimcast.settings import DEFAULTS, Settings
@@ -55,6 +55,19 @@ def opponent_adjusted_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.adjusted_pace(league[schemas.TEAM_BOX_SCORES], games.game_seasons(league[schemas.GAME_LOGS]))
 
 
+def player_adjusted_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, penalty: float = impact.PENALTY
+) -> DataFrame:
+    """Rate each player's offense and defense from the games' scores, allowing for teammates and opponents.
+
+    Both are points per 100 possessions, so a low ``adj_defense`` is good. A higher ``penalty`` pulls players
+    with few games further towards the league's rate.
+    """
+    league = League(spark, data_dir, settings)
+    box_scores, logs = league[schemas.PLAYER_BOX_SCORES], league[schemas.GAME_LOGS]
+    return impact.adjusted_impact(box_scores, logs, league.game_list, penalty)
+
+
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how single-game rates are spread in each season, as a yardstick for outliers."""
     league = League(spark, data_dir)

@@ -110,6 +110,13 @@ def label_name_suggestions(spark: SparkSession, data_dir: str, max_distance: int
     )
 
 
+def label_link_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check whom each name on the saved pages would label against the player that the page links to."""
+    league = League(spark, data_dir)
+    linked = pages.linked_names(league[schemas.ROSTER_PAGES], settings.labels)
+    return label_audit.link_verdicts(linked, league[schemas.PLAYER_TOTALS], league.aliases)
+
+
 def namesake_collisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the rated players who share a name within a season, and the one that the training table keeps."""
     league = League(spark, data_dir, settings)

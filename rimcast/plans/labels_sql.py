@@ -35,8 +35,8 @@ FROM (
     FROM roster_pages
 )"""
 
-ROSTER_NAMES = using(
-    f"""FROM (SELECT page_id, season_year, table_no, row_no, {_TEXT} AS raw_name FROM first_cells)
+_ROSTER_CELLS = using(
+    f"""FROM (SELECT *, {_TEXT} AS raw_name FROM first_cells)
     WHERE raw_name NOT IN ('', 'Reserves', 'Team Totals')""",
     rosters=rf"""
     SELECT page_id, season_year, table_no, regexp_split_to_array(regexp_replace(
@@ -49,13 +49,13 @@ ROSTER_NAMES = using(
     FROM rosters""",
 )
 
-DID_NOT_PLAY_NAMES = using(
-    f"FROM (SELECT page_id, season_year, link_no, {_TEXT} AS raw_name FROM links) WHERE raw_name != ''",
+_NOTE_LINKS = using(
+    f"FROM (SELECT *, {_TEXT} AS raw_name FROM links) WHERE raw_name != ''",
     notes=rf"""
     SELECT page_id, season_year, regexp_extract_all(
         list_filter(regexp_extract_all(shown, '(?is)<li\b.*?(</li>|$)'),
             lambda item: contains(item, 'Did not play'))[1],
-        '(?is)<a(?:\s[^>]*)?>(.*?)(?:</a>|$)', 1) AS snippets
+        '(?is)(<a(?:\s[^>]*)?>.*?)(?:</a>|$)', 1) AS snippets
     FROM ({_PAGES}) WHERE status = 'ok'""",
     links="""
     SELECT page_id, season_year, CAST(generate_subscripts(snippets, 1) AS INTEGER) AS link_no,
@@ -63,6 +63,10 @@ DID_NOT_PLAY_NAMES = using(
     FROM notes""",
 )
 
+ROSTER_NAMES = f"SELECT * EXCLUDE (snippet) FROM ({_ROSTER_CELLS})"
+
+DID_NOT_PLAY_NAMES = f"SELECT * EXCLUDE (snippet) FROM ({_NOTE_LINKS})"
+
 SELECTION_LABELS = using(
     f"SELECT DISTINCT {name_key('raw_name')} AS player_name, season_year FROM mentions",
     mentions=f"FROM ({ROSTER_NAMES}) UNION ALL BY NAME FROM ({DID_NOT_PLAY_NAMES})",
@@ -129,3 +133,24 @@ NAMESAKE_COLLISIONS = f"""
 SELECT player_id, season, player_name, count(*) OVER alike AS namesakes, player_id = max(player_id) OVER alike AS kept,
     EXISTS (FROM selections s WHERE s.player_name = r.player_name AND s.season_year = r.season_year) AS name_selected
 FROM ({_RATED}) r WINDOW alike AS (PARTITION BY player_name, season) QUALIFY namesakes > 1"""
+
+LABEL_LINK_AUDIT = using(
+    """
+    SELECT labels.*, linked.player_name AS linked_name,
+        (SELECT max(player_id) FROM players WHERE season_year = labels.season_year AND player_name = label_name)
+            AS matched_id,
+        CASE
+            WHEN linked_id IS NULL THEN 'no_link'
+            WHEN linked.player_id IS NULL THEN 'unknown_player'
+            WHEN matched_id = linked_id THEN 'right'
+            ELSE IF(matched_id IS NULL, 'missed', 'wrong_player')
+        END AS verdict
+    FROM labels LEFT JOIN players linked ON linked.season_year = labels.season_year AND linked.player_id = linked_id""",
+    players=f"SELECT player_id, player_name, {SEASON_YEAR} AS season_year FROM player_totals",
+    labels=rf"""
+    SELECT DISTINCT season_year, {name_key("raw_name")} AS label_name, CAST('0x' || nullif(regexp_extract(
+        regexp_extract(snippet, '(?i)<a(\s[^>]*)?>'),
+        '\s(?i:href)\s*=\s*["'']?/people/([[:xdigit:]]{{1,15}})\.html["''\s>]', 1
+    ), '') AS BIGINT) AS linked_id
+    FROM (FROM ({_ROSTER_CELLS}) UNION ALL BY NAME FROM ({_NOTE_LINKS}))""",
+)

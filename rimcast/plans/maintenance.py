@@ -6,13 +6,14 @@ copies of the data folder's when they do not exist yet, and can be run again at
 
 import logging
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast import schemas
-from rimcast.operators import box_scores
+from rimcast.operators import box_scores, history
 from rimcast.operators.games import with_padded_ids
 from rimcast.operators.relational import stack
 from rimcast.plans.ingest import BOX_ROW_COLUMNS
@@ -28,6 +29,7 @@ from rimcast.sources.loaders import (
     GameLogStore,
     InputStores,
     Quarantine,
+    TotalsHistory,
     TotalsStore,
     load_seasons,
 )
@@ -119,6 +121,36 @@ def player_totals_upsert(
     return store.table.read().selectExpr(*schemas.PLAYER_TOTALS.columns, "outcome", "payload_id")
 
 
+def player_totals_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS, loads: int = 3
+) -> DataFrame:
+    """Keep every version of the fetched player totals, with what changed and for how long it held.
+
+    The responses that are new since the last run are taken in over several ``loads``, each of which is final, so
+    a stopped run resumes at the load it was in. A fetch that lands late takes its place by the time it was made.
+    """
+    if loads < 1:
+        raise ValueError("At least one load is needed")
+    responses, folder = League(spark, data_dir)[schemas.SEASON_PAYLOADS], f"{output_folder(spark, output_dir)}/history"
+    folders.pin_settings(spark, folder, settings.seasons)
+    store, quarantine = TotalsHistory.in_folder(spark, folder), Quarantine.for_seasons(spark, folder)
+    for backlog in Backlog.of(responses, f"{folder}/loaded.parquet").in_parts(loads):
+        load_seasons(backlog.among(responses), settings.seasons, [store], quarantine)
+        backlog.mark_handled()
+    return store.versions.read()
+
+
+def player_totals_as_of(spark: SparkSession, data_dir: str, moment: str = "9999-12-31") -> DataFrame:
+    """Read the player totals as they were known at a moment, such as 2023-07-10T12:00.
+
+    The data folder is the output folder of ``player_totals_history``.
+    """
+    versions = TotalsHistory.in_folder(spark, f"{data_dir}/history").versions
+    if not versions.exists():
+        raise FileNotFoundError(versions.path)
+    return history.as_of(versions.read(), datetime.fromisoformat(moment))
+
+
 def game_log_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the jobs in ``maintenance``, in DuckDB's SQL."""
 
 from rimcast import schemas
+from rimcast.operators.history import TRACKED
 from rimcast.plans.common_sql import PADDED_ID, each, finite, on_inputs, using
 from rimcast.plans.games_sql import CLEAN_GAME_LOGS, GAME_SEASONS, PADDED_LOGS, PLAYER_BOXES, TEAM_BOXES
 from rimcast.plans.ingest import BOX_ROW_COLUMNS
@@ -105,3 +106,26 @@ _REFRESHED_TERMS = on_inputs(
 RATINGS_REFRESH = f"""
 SELECT player_id, season, fresh.per, fresh.ws, stale.per AS old_per, stale.ws AS old_ws, stale.mins IS NULL AS is_new
 FROM ({_REFRESHED_TERMS}) fresh LEFT JOIN ({RATING_TERMS}) stale USING (player_id, season)"""
+
+PLAYER_TOTALS_HISTORY = using(
+    f"""
+    SELECT player_id, season, CAST(row_number() OVER versions AS INTEGER) AS version_no, fetched_at AS valid_from,
+        lead(fetched_at) OVER versions AS valid_to, payload_id,
+        coalesce(lead(fetch_no) OVER versions, n_fetches + 1) - fetch_no AS fetches,
+        list_filter([{each("CASE WHEN fetch_no > 1 AND earlier.# IS DISTINCT FROM # THEN '#' END", TRACKED)}],
+            lambda title: title IS NOT NULL) AS changed_columns,
+        {each("#", TRACKED)}
+    FROM compared
+    WHERE earlier IS DISTINCT FROM struct_pack({each("#", TRACKED)})
+    WINDOW versions AS (PARTITION BY player_id, season ORDER BY fetched_at)""",
+    kept=f"""
+    FROM ({SEASON_INGEST}) JOIN (SELECT payload_id, fetched_at FROM season_payloads) USING (payload_id)
+    WHERE endpoint = 'player_totals'
+    QUALIFY row_number() OVER (
+        PARTITION BY player_id, season, fetched_at ORDER BY payload_id DESC, row_pos DESC) = 1""",
+    compared=f"""
+    SELECT *, row_number() OVER in_time AS fetch_no, count(*) OVER (PARTITION BY player_id, season) AS n_fetches,
+        lag(struct_pack({each("#", TRACKED)})) OVER in_time AS earlier
+    FROM kept
+    WINDOW in_time AS (PARTITION BY player_id, season ORDER BY fetched_at)""",
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rimcast import schemas
-from rimcast.operators import games, trends
+from rimcast.operators import games, history, trends
 from rimcast.plans.league import League
 from rimcast.settings import DEFAULTS, FEATURES, Settings
 
@@ -36,3 +36,10 @@ def player_rolling_form(spark: SparkSession, data_dir: str, settings: Settings =
     """Follow each player's impact through a season: per game, over the last five games, and so far."""
     league = League(spark, data_dir, settings)
     return trends.rolling_form(league[schemas.PLAYER_BOX_SCORES], league.game_list)
+
+
+def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each player's season into spells with one team, to show trades and what the ratings credit elsewhere."""
+    league = League(spark, data_dir)
+    inputs = (schemas.PLAYER_BOX_SCORES, schemas.GAME_LOGS, schemas.PLAYER_TOTALS)
+    return history.team_stints(*(league[table] for table in inputs))

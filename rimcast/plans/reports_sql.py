@@ -1,8 +1,8 @@
 """The results of the jobs in ``reports``, in DuckDB's SQL."""
 
-from rimcast.plans.common_sql import each
+from rimcast.plans.common_sql import VALID_DATE, each
 from rimcast.plans.features_sql import FEATURE_TABLE, TRAINING_TABLE
-from rimcast.plans.games_sql import CLEAN_GAME_LOGS, games_before_the_break
+from rimcast.plans.games_sql import CLEAN_GAME_LOGS, PADDED_LOGS, games_before_the_break
 from rimcast.plans.maintenance_sql import BOX_SCORE_COMPACTION
 from rimcast.settings import FEATURES
 
@@ -52,3 +52,25 @@ SELECT player_id, game_id, games.season, game_date, CAST(row_number() OVER form
 FROM ({BOX_SCORE_COMPACTION}) JOIN ({CLEAN_GAME_LOGS}) games USING (game_id)
 WHERE pie IS NOT NULL AND game_date IS NOT NULL
 WINDOW form AS (PARTITION BY player_id, games.season ORDER BY game_date, game_id)"""
+
+PLAYER_TEAM_STINTS = f"""
+WITH dated AS (
+    SELECT game_id, {VALID_DATE} AS played_on FROM ({PADDED_LOGS})
+    QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY row_ord) = 1
+),
+lines AS (
+    SELECT *, row_number() OVER (PARTITION BY player_id, season ORDER BY played_on, game_id) AS game_no,
+        row_number() OVER (PARTITION BY player_id, season, team_id ORDER BY played_on, game_id) AS game_for_team
+    FROM ({BOX_SCORE_COMPACTION}) JOIN dated USING (game_id)
+    WHERE played_on IS NOT NULL
+),
+stints AS (
+    SELECT player_id, season, team_id, min(game_no) AS first_no, min(played_on) AS first_date,
+        max(played_on) AS last_date, count(*) AS games, sum(coalesce(poss, 0)) AS poss_sum
+    FROM lines GROUP BY player_id, season, team_id, game_no - game_for_team
+)
+SELECT player_id, season, CAST(row_number() OVER (own ORDER BY first_no) AS INTEGER) AS stint_no, stints.team_id,
+    first_date, last_date, games, poss_sum, poss_sum / nullif(sum(poss_sum) OVER own, 0) AS poss_share,
+    stints.team_id = player_totals.team_id AS is_totals_team
+FROM stints LEFT JOIN player_totals USING (player_id, season)
+WINDOW own AS (PARTITION BY player_id, season)"""

@@ -20,6 +20,9 @@ NOT_PLAYERS = ("Reserves", "Team Totals")
 # The words that mark the list item about injuries.
 NOTE_MARKER = "Did not play"
 
+# The address of a player's own page, which holds the player's id in hexadecimal.
+PLAYER_PAGE = r"^/people/([0-9A-Fa-f]{1,15})\.html\z"
+
 
 def with_status(pages: DataFrame, years: LabelYears) -> DataFrame:
     """Add each page's ``visible`` markup, its ``n_tables`` and its ``status``, which is ``ok`` if it is usable."""
@@ -60,6 +63,13 @@ def selected_names(pages: DataFrame, years: LabelYears) -> DataFrame:
     return _names(pages, years, F.concat(_roster_cells(), _note_links())).select("season_year", "raw_name")
 
 
+def linked_names(pages: DataFrame, years: LabelYears) -> DataFrame:
+    """The ``selected_names`` with the ``linked_id`` of the player whose page each links to, or null."""
+    digits = F.regexp_extract(markup.first_link(F.col("mention")), PLAYER_PAGE, 1)
+    linked_id = F.conv(digits, 16, 10).try_cast("bigint").alias("linked_id")
+    return _names(pages, years, F.concat(_roster_cells(), _note_links())).select("season_year", "raw_name", linked_id)
+
+
 def audit(pages: DataFrame, years: LabelYears) -> DataFrame:
     """Each page's status, what it yields, and the earlier page of which it is a copy."""
     judged = evaluate_once(with_status(pages, years), "digest", F.sha2("html", 256))

@@ -1,13 +1,14 @@
 """The jobs that estimate or iterate, against exact answers."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rimcast.operators import sketches
-from rimcast.plans import games, games_sql
+from rimcast import schemas
+from rimcast.operators import impact, sketches
+from rimcast.plans import games, games_sql, maintenance_sql
 from tests.support import assert_same_rows, frame, rows_of, run_sql, solve_pace
 
 
@@ -21,6 +22,50 @@ def test_adjusted_pace_equals_a_dense_solve(spark, folder):
     assert_same_rows(rows_of(games.opponent_adjusted_pace(spark, folder)), expected)
 
 
+def solve_impact(lines, points, penalty=10):
+    """Ridge regression by a dense solve, from (season, game, team, player, poss) rows and points by game and team."""
+    seasons = defaultdict(lambda: defaultdict(lambda: defaultdict(dict)))
+    for season, game, team, player, poss in lines:
+        if points.get((game, team)) is not None:
+            seasons[season][game][team][player] = poss
+    for season, played in seasons.items():
+        sides = [(game, team, *(set(teams) - {team})) for game, teams in played.items() for team in teams]
+        sides = [side for side in sides if len(side) == 3]
+        counts = Counter(player for game, team, _ in sides for player in played[game][team])
+        places, shares = {player: at for at, player in enumerate(counts)}, np.zeros((len(sides), 2, len(counts)))
+        for row, (game, *teams) in enumerate(sides):
+            for end, own in enumerate(played[game][team] for team in teams):
+                shares[row, end, list(map(places.get, own))] = np.divide(list(own.values()), sum(own.values()) / 5)
+        rates = np.array([500 * points[game, team] / sum(played[game][team].values()) for game, team, _ in sides])
+        design, league = shares.reshape(len(sides), 2 * len(counts)), rates.sum() / max(len(sides), 1)
+        effects = np.linalg.solve(design.T @ design + penalty * np.eye(2 * len(counts)), design.T @ (rates - league))
+        for player, offense, defense in zip(counts, *(league + effects.reshape(2, len(counts)))):
+            yield player, season, counts[player], league, offense, defense
+
+
+def test_adjusted_impact_equals_a_dense_solve(spark, folder):
+    lines = f"""
+    SELECT games.season, game_id, boxes.team_id, player_id, poss
+    FROM ({maintenance_sql.BOX_SCORE_COMPACTION}) boxes JOIN ({games_sql.CLEAN_GAME_LOGS}) games USING (game_id)
+    WHERE poss > 0"""
+    scores = f"SELECT game_id, team_id, first(pts ORDER BY row_ord) FROM ({games_sql.PADDED_LOGS}) GROUP BY ALL"
+    points = {(game, team): pts for game, team, pts in rows_of(run_sql(folder, scores))}
+    expected = list(solve_impact(rows_of(run_sql(folder, lines)), points))
+    assert expected
+    assert_same_rows(rows_of(games.player_adjusted_impact(spark, folder)), expected)
+
+
+def test_adjusted_impact_is_the_same_when_a_season_spans_blocks_and_a_player_fits_none(spark):
+    ids = [f"{game:010d}" for game in range(4)]
+    lines = [("s", game, 1, 1, 50.0) for game in ids]
+    lines += [("s", game, 2, 2 + at // 2, 60.0) for at, game in enumerate(ids)]
+    points = {(game, team): 7 * at + team for at, game in enumerate(ids) for team in (1, 2)}
+    boxes = frame(spark, schemas.PLAYER_BOX_SCORES, [line[1:] for line in lines])
+    logs = frame(spark, schemas.GAME_LOGS, [(0, *side, None, "s", None, pts) for side, pts in points.items()])
+    solved = impact.adjusted_impact(boxes, logs, logs.where("team_id = 1"), penalty=3, block_terms=3)
+    assert_same_rows(rows_of(solved), list(solve_impact(lines, points, penalty=3)))
+
+
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
     boxes = run_sql(folder, games_sql.PLAYER_BOXES_BY_SEASON).to_pandas()
     values = boxes.melt("season", list(sketches.RATE_METRICS)).dropna().groupby(["season", "variable"])["value"]

@@ -61,6 +61,7 @@ EXPECTED = {
     labels.appearance_leaderboard: labels_sql.APPEARANCE_LEADERBOARD,
     labels.unmatched_labels: labels_sql.UNMATCHED_LABELS,
     labels.label_name_suggestions: labels_sql.LABEL_NAME_SUGGESTIONS,
+    labels.label_link_audit: labels_sql.LABEL_LINK_AUDIT,
     labels.namesake_collisions: labels_sql.NAMESAKE_COLLISIONS,
     features.feature_table: features_sql.FEATURE_TABLE,
     features.defensive_features: features_sql.DEFENSIVE_FEATURES,
@@ -77,6 +78,7 @@ EXPECTED = {
     reports.season_over_season: reports_sql.SEASON_OVER_SEASON,
     reports.team_win_shares: reports_sql.TEAM_WIN_SHARES,
     reports.player_rolling_form: reports_sql.PLAYER_ROLLING_FORM,
+    reports.player_team_stints: reports_sql.PLAYER_TEAM_STINTS,
     audits.input_validation: audits_sql.INPUT_VALIDATION,
     audits.game_log_anomalies: audits_sql.GAME_LOG_ANOMALIES,
     audits.box_score_coverage: audits_sql.BOX_SCORE_COVERAGE,
@@ -94,6 +96,7 @@ EXPECTED = {
     maintenance.box_score_compaction: maintenance_sql.BOX_SCORE_COMPACTION,
     maintenance.box_score_corrections: maintenance_sql.BOX_SCORE_CORRECTIONS,
     maintenance.player_totals_upsert: maintenance_sql.PLAYER_TOTALS_UPSERT,
+    maintenance.player_totals_history: maintenance_sql.PLAYER_TOTALS_HISTORY,
     maintenance.game_log_append: maintenance_sql.GAME_LOG_APPEND,
     maintenance.ratings_refresh: maintenance_sql.RATINGS_REFRESH,
     streams.checkpointed_box_load: maintenance_sql.FIRST_FETCHED_BOX_SCORES,
