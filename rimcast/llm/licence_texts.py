@@ -59,6 +59,7 @@ GRANTS = (
     "Image by Jo Example, %s",
     "Photo by Sam Sample / %s",
     "Photo: Jo Example (%s)",
+    "Cover photo by the author, %s",
     "Picture credit: the museum, %s",
     "© Example Ltd., %s",
     "Source code: %s",
@@ -84,11 +85,20 @@ CHOICES = (
     "License: %s and %s",
     "Dual licensed under the %s and the %s.",
     "You may use it under either %s or %s, at your option.",
+    "Available under the %s or the %s.",
+    "Code is under the %s, and pictures under %s.",
 )
 
 # Made-up sentences that name a licence without granting it.
 MENTIONS = (
     "%s",
+    "%s.",
+    "(%s)",
+    "The %s",
+    "A %s",
+    "On the %s",
+    "... and the %s",
+    "... or %s",
     "What is the %s?",
     "It isn't distributed under the terms of the %s.",
     "Such code cannot be put under the %s.",
