@@ -22,12 +22,12 @@ MAX_EXTRA_EXAMPLES = 50_000
 FOLDS = 4
 
 # Every family fills the slots equally often, and is paired with a few others in every choice.
-_NAMES, _PARTNERS = max(map(len, licence_texts.NAMES.values())), 3
+_NAMES, _PARTNERS = max(map(len, licence_texts.NAMES.values())), 6
 _EXAMPLES_PER_TEXT, _EXCERPT_WORDS = 24, 14
 _EPOCHS, _LEARNING_RATE, _DROPPED_SHARE = 3, 0.5, 0.05
 
 # The part of each correction that goes to all families, so that granting and denying words are learnt for all.
-_SHARED_STEP = 0.3
+_SHARED_STEP = 0.1
 
 _CALIBRATION_BINS = 10
 

@@ -66,7 +66,7 @@ def links_of_all_pairs(text, reach):
             for gap, other in gaps
             if 0 <= gap <= reach
             and other.kind.role in COMPLEMENTS[part.kind.role]
-            and "\n\n" not in text[min(part.start, other.start) : max(part.start, other.start)]
+            and not re.search("\n *\n", text[min(part.start, other.start) : max(part.start, other.start)])
         ]
         extends = part.kind.role == "secret" and any(gap < 0 and other.kind.is_strong for gap, other in gaps)
         if near or extends or part.kind.is_strong:

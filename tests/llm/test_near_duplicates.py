@@ -62,13 +62,16 @@ def test_no_link_is_lost_in_crowded_buckets(spark, block_docs, limit):
 
 
 def product_pages(count, choices=20, seed=0):
-    """One template of 200 words, in which every 16th is one of a few that belong to its place."""
-    rng, template = random.Random(seed), invented_words(200, seed)
-    pages = (
-        (f"{word}{rng.randrange(choices)}" if at % 16 == 4 else word for at, word in enumerate(template))
-        for _ in range(count)
-    )
-    return list(enumerate(map(" ".join, pages)))
+    """One template of 200 words, in which every 16th is one of a few that belong to its place.
+
+    Every hundredth page shares eight of the thirteen with the page before it, which is just enough for a link.
+    """
+    rng, template, fillings = random.Random(seed), invented_words(200, seed), []
+    for number in range(count):
+        kept = fillings[-1][:8] if number % 100 == 99 else []
+        fillings.append(kept + rng.choices(range(choices), k=13 - len(kept)))
+    form = " ".join(word + "{}" * (at % 16 == 4) for at, word in enumerate(template))
+    return [(number, form.format(*own)) for number, own in enumerate(fillings)]
 
 
 def components_by_matrix(rows):
@@ -101,7 +104,7 @@ def test_pages_from_one_template_cost_far_less_than_all_their_pairs(spark, event
             found = sorted(rows_of(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id"))
         assert found == components_by_matrix(rows)
         costs.append([shuffled_bytes(metrics), *(sum(one.first()[0] for one in own) for own in tiles_of.values())])
-    assert any(doc_id != component for doc_id, component in found)
+    assert sum(doc_id != component for doc_id, component in found) >= 60
     assert max(np.divide(costs[1], costs[0])) <= 2.5**2 and max(costs[1][1:]) < 0.06 * 6000**2 / 2
 
 
