@@ -136,16 +136,17 @@ FROM ({_RATED}) r WINDOW alike AS (PARTITION BY player_name, season) QUALIFY nam
 
 LABEL_LINK_AUDIT = using(
     """
-    SELECT labels.*, linked.player_name AS linked_name,
-        (SELECT max(player_id) FROM players WHERE season_year = labels.season_year AND player_name = label_name)
-            AS matched_id,
+    SELECT labels.*, linked.player_name AS linked_name, matched_id,
         CASE
             WHEN linked_id IS NULL THEN 'no_link'
             WHEN linked.player_id IS NULL THEN 'unknown_player'
             WHEN matched_id = linked_id THEN 'right'
             ELSE IF(matched_id IS NULL, 'missed', 'wrong_player')
         END AS verdict
-    FROM labels LEFT JOIN players linked ON linked.season_year = labels.season_year AND linked.player_id = linked_id""",
+    FROM labels
+    LEFT JOIN (SELECT season_year, player_name AS label_name, max(player_id) AS matched_id FROM players GROUP BY ALL)
+        USING (season_year, label_name)
+    LEFT JOIN players linked ON linked.season_year = labels.season_year AND linked.player_id = linked_id""",
     players=f"SELECT player_id, player_name, {SEASON_YEAR} AS season_year FROM player_totals",
     labels=rf"""
     SELECT DISTINCT season_year, {name_key("raw_name")} AS label_name, CAST('0x' || nullif(regexp_extract(
