@@ -6,8 +6,8 @@ needs ``t / (1 + t)`` of both sizes together in common, of which the core suppli
 ``c``. That gives each document a *floor*, and the uncommon shingles of two linked documents are at least as
 similar as the lower of their floors, while those of unrelated pages have next to nothing in common.
 
-A few trial bands show how often a group's members collide by chance. From that each group gets the band length,
-and the least floor, that spare it the most comparisons, and enough bands to miss a link as rarely as the first
+A few trial bands show how often a group's members collide by chance. From that each group gets a least floor,
+bands long enough to keep the chance pairs nearly linear, and enough of them to miss a link as rarely as the first
 banding does. Members below that floor are nearly all core; they still meet everyone of another component.
 """
 
@@ -23,10 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rimcast.llm.batches import as_bytes, chunks, materialize_in_chunks, scramble
 from rimcast.llm.columns import draw
-from rimcast.llm.joins import join_by_content, look_up
+from rimcast.llm.joins import HashScreen, join_by_content, look_up
 from rimcast.llm.minhash import MinHash
 from rimcast.llm.tiles import SEAT, group_sizes, spans_components
-from rimcast.operators.relational import stack
+from rimcast.operators.relational import derive, stack
 from rimcast.runtime import materialize
 
 # The core is what a third of a few dozen members have. Its choice affects the work but not the links.
@@ -35,6 +35,9 @@ _TRIAL_BANDS, _MOST_ROWS = 3, 10
 _LOWEST_FLOOR, _HIGHEST_FLOOR = 5, 95
 _DOCS_PER_BATCH = 64
 
+# The chance pairs that a group of n members may have, and how many bucket keys one pair beyond that is worth.
+_PAIR_BUDGET, _KEYS_PER_EXCESS_PAIR = "2.5 * pow(n, 1.25)", 50
+
 # The trials and the bands use hash functions that are independent of each other and of the first banding.
 _TRIAL_FAMILY, _BAND_FAMILY = 1, 2
 
@@ -62,7 +65,8 @@ def split_crowded(seats: DataFrame, documents: DataFrame, minhash: MinHash, bloc
 
     banded = materialize_in_chunks(_banded(planned.where("is_banded"), minhash))
     buckets = banded.withColumns({"group": F.explode("buckets"), "party": F.col("component")}).select(*SEAT)
-    shared = look_up(buckets, buckets.groupBy("group").agg(spans_components()).where("is_split"), "group", "left_semi")
+    split = HashScreen.of(buckets.groupBy("group").agg(spans_components()).where("is_split"), F.col("group"))
+    shared = split.passing(buckets, "group")
     return materialize(stack([look_up(seats, crowded, "group", "left_anti"), shared, *_unbanded(planned)]))
 
 
@@ -104,13 +108,21 @@ def _profiles(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _plans(profiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """``least_floor``, ``rows`` and ``bands`` for the groups in which bands spare more pairs than they cost."""
+    """For the groups in which bands spare more pairs than they cost: the ``least_floor``, and how many bands.
+
+    The ``short`` bands have ``rows`` minima and the ``long`` ones one more, so the work grows without jumps.
+    """
     eligible = profiles.where(F.col("floor") >= _LOWEST_FLOOR)
     tried = eligible.select("group", "component", F.posexplode("trials").alias("trial", "bucket"))
     parties = tried.groupBy("group", "trial", "bucket", "component").agg(F.count("*").cast("double").alias("n"))
     buckets = parties.groupBy("group", "trial", "bucket").agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"))
     lengths = buckets.groupBy("group", F.expr(f"trial DIV {_TRIAL_BANDS} + 1 AS rows"))
-    by_length = lengths.agg((F.sum("pairs") / _TRIAL_BANDS).alias("chance_pairs"))
+    by_length = lengths.agg((F.sum("pairs") / _TRIAL_BANDS).alias("pairs_per_short")).withColumn(
+        "pairs_per_long", F.lead("pairs_per_short").over(Window.partitionBy("group").orderBy("rows"))
+    )
+
+    def bands(share: Column, rows: Column) -> Column:
+        return F.ceil(share * math.log(minhash.miss_probability) / F.log1p(-F.pow(F.col("floor") / 100, rows)))
 
     def from_floor_up(members: Column) -> Column:
         return F.sum(members.cast("double")).over(Window.partitionBy("group").orderBy(F.desc("floor")))
@@ -118,17 +130,25 @@ def _plans(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     by_floor = eligible.groupBy("group", "floor").agg(
         from_floor_up(F.count("*")).alias("n"), from_floor_up(F.expr("count_if(component != main)")).alias("n_outer")
     )
-    bands = F.ceil(math.log(minhash.miss_probability) / F.log1p(-F.pow(F.col("floor") / 100, "rows")))
-    options = by_floor.join(by_length, "group").withColumns({"bands": bands, "least_floor": F.col("floor")})
-    options = options.withColumn("saving", F.expr("n_outer * (n - n_outer / 2) - bands * (n + chance_pairs)"))
-    best = F.max(F.struct("saving", "least_floor", "rows", "bands")).alias("best")
-    return options.where("saving > 0").groupBy("group").agg(best).select("group", "best.*")
+    share, rows = F.col("long_percent") / 100, F.col("rows")
+    options = by_floor.join(by_length, "group").withColumn("long_percent", F.expr("explode(sequence(0, 100, 2))"))
+    formulas = {
+        "least_floor": "floor",
+        "pairs": "short * pairs_per_short + long * pairs_per_long",
+        "work": "(short + long) * n + pairs",
+        "spared": "n_outer * (n - n_outer / 2)",
+        "cost": f"work + {_KEYS_PER_EXCESS_PAIR} * (greatest(pairs - {_PAIR_BUDGET}, 0) - spared)",
+    }
+    options = derive(options.withColumns({"short": bands(1 - share, rows), "long": bands(share, rows + 1)}), formulas)
+    best = F.min(F.struct("cost", "least_floor", "rows", "short", "long")).alias("best")
+    return options.where("work < spared").groupBy("group").agg(best).select("group", "best.*")
 
 
 def _banded(planned: DataFrame, minhash: MinHash) -> DataFrame:
     def with_buckets(member: dict) -> dict:
-        uncommon = np.frombuffer(member["uncommon"], np.uint32)
-        own = _buckets(uncommon, member["bands"], member["rows"], minhash, _BAND_FAMILY)[:, -1]
+        uncommon, short = np.frombuffer(member["uncommon"], np.uint32), member["short"]
+        buckets = _buckets(uncommon, short + member["long"], member["rows"] + 1, minhash, _BAND_FAMILY)
+        own = np.append(buckets[:short, -2], buckets[short:, -1])
         return member | {"buckets": (own ^ np.uint64(member["group"])).view(np.int64)}
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
