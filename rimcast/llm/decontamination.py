@@ -43,9 +43,8 @@ def mark_contamination(
     hits = _verified_hits(docs, benchmark, window_words)
     places = F.collect_set(F.struct("start", "end"))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    per_text = hits.groupBy(F.col("digest").alias(digest)).agg(
-        F.struct(_merged_spans(places).alias("spans"), item_ids.alias("item_ids")).alias(found)
-    )
+    summary = F.struct(_merged_spans(places).alias("spans"), item_ids.alias("item_ids"), F.max("size").alias("size"))
+    per_text = hits.groupBy(F.col("digest").alias(digest)).agg(summary.alias(found))
     spans = F.coalesce(F.col(found)["spans"], F.array())
     # Words are counted first, so that a caller who wants only the counts sends no text through the join.
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
@@ -57,7 +56,8 @@ def mark_contamination(
             "item_ids": F.coalesce(F.col(found)["item_ids"], F.array()),
         }
     )
-    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
+    # The verdict takes the size from the hits, so that a filter need not count the words of clean texts.
+    contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col(found)["size"])
     return marked.withColumn("contaminated", contaminated).drop(digest, found)
 
 
@@ -92,7 +92,7 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _verified_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Every occurrence of a benchmark window: the text's ``digest``, ``start``, ``end`` and the ``item_ids``.
+    """Every occurrence of a benchmark window: the text's ``digest`` and ``size``, ``start``, ``end`` and ``item_ids``.
 
     Short items are first looked for by as many opening words as the shortest has. So each place in a
     text is probed at most twice, however many lengths the items come in.
@@ -110,7 +110,8 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) ->
     begun = screen(_windows(texts.withColumn("length", F.explode(F.lit([window_words, *short_lengths[:1]])))))
     whole_lengths = F.when(is_short, F.lit(short_lengths).cast("array<int>")).otherwise(F.array(length))
     ended = _hashed(begun, F.explode(whole_lengths)).withColumn("end", F.col("start") + length)
-    likely = screen(ended.where(F.col("end") <= F.size("words"))).select("digest", "start", "end", _phrase())
+    size = F.size("words").cast("long")
+    likely = screen(ended.where(F.col("end") <= size)).select("digest", size.alias("size"), "start", "end", _phrase())
     return likely.join(known, "phrase").drop("phrase")
 
 
