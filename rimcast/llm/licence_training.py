@@ -177,8 +177,9 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
 
 def _words_by_family(spark: SparkSession, texts: Sequence[tuple[str, str]], families: list[str]) -> list[list]:
     listed = [{"family": family, "text": text} for family, text in texts]
-    split = constant_rows(spark, listed, "family: string, text: string").select("family", words_of(F.col("text"))).collect()
-    return [[words for own, words in split if own == family] for family in families]
+    split = constant_rows(spark, listed, "family: string, text: string").select("family", words_of(F.col("text")))
+    found = split.collect()
+    return [[words for own, words in found if own == family] for family in families]
 
 
 def _grant_patterns(names: list[list[list[str]]]) -> list[str]:

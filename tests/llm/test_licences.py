@@ -93,7 +93,8 @@ def test_short_forms_and_choices_count_but_denials_and_mere_names_do_not(spark,
 @pytest.mark.skipif(not INSTALLED.exists(), reason="this system has no folder of common licences")
 def test_a_whole_licence_is_not_taken_for_those_that_it_cites(spark, model):
     expected = {name: [family] for family, names in WHOLE_TEXTS.items() for name in names}
-    assert dict(zip(expected, licences_of(spark, model, [(INSTALLED / name).read_text() for name in expected]))) == expected
+    texts = [(INSTALLED / name).read_text() for name in expected]
+    assert dict(zip(expected, licences_of(spark, model, texts))) == expected
 
 
 def test_probabilities_match_a_plain_scorer_after_saving_and_loading(spark, model, tmp_path):
@@ -119,7 +120,8 @@ def test_calibration_holds_out_whole_source_texts(model):
 
 
 def test_a_family_exactly_as_likely_as_not_is_no_notice(spark, model):
-    undecided = replace(model, weights=[[0.0] * len(row) for row in model.weights], intercepts=[0.0] * len(model.families))
+    zeros = [0.0] * len(model.families)
+    undecided = replace(model, weights=[zeros] * len(model.weights), intercepts=zeros)
     assert rows_of(scan_licences(documents(spark, [(1, "License: MIT")]), undecided), "notices") == [([],)]
 
 

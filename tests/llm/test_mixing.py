@@ -71,7 +71,7 @@ def test_the_schedule_is_that_of_a_queue_served_one_document_at_a_time(spark):
     queues = {source: [at for *_, at in sorted(uses) if listed[at][0] == source] for source in sizes}
     targets, served, expected, ties = {"a": 120, "b": 240, "c": 360}, Counter(), [], 0
     while True:
-        heads = sorted(((served[name] + listed[own[0]][1]) / targets[name], name) for name, own in queues.items() if own)
+        heads = sorted(((served[key] + listed[own[0]][1]) / targets[key], key) for key, own in queues.items() if own)
         doc_id = queues[heads[0][1]].pop(0)
         source, size = listed[doc_id]
         if served.total() + size / 2 > 720:

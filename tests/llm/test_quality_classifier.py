@@ -128,7 +128,7 @@ def test_the_label_model_matches_expectation_maximisation_text_by_text(spark, sm
     share, accuracies = 0.5, [0.7] * len(LABELLERS)
     for _ in range(300):
         likelihoods = [
-            [math.prod(a if vote == truth else 1 - a for vote, a in zip(votes, accuracies) if vote) for truth in (1, -1)]
+            [math.prod(a if vote == fact else 1 - a for vote, a in zip(votes, accuracies) if vote) for fact in (1, -1)]
             for votes in ballots
         ]
         good = [share * if_good / (share * if_good + (1 - share) * if_bad) for if_good, if_bad in likelihoods]
