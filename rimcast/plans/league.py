@@ -58,8 +58,7 @@ class League:
     def games(self) -> DataFrame:
         """The games that count, with the team that each counts for, ready to be read several times."""
         cleaned = self._limit(self[schemas.CLEANED_GAME_LOGS])
-        is_stored = schemas.CLEANED_GAME_LOGS.name in self.given or self.settings.stored.cleaned_games
-        return cleaned if is_stored else materialize(cleaned)
+        return cleaned if self._has_stored_games else materialize(cleaned)
 
     @cached_property
     def game_list(self) -> DataFrame:
@@ -71,12 +70,19 @@ class League:
         """The season of every logged game. As a checkpoint, it lets Spark split a hot game in a join."""
         return materialize(games.game_seasons(self[schemas.GAME_LOGS]))
 
+    @cached_property
+    def first_log_rows(self) -> DataFrame:
+        """The first row of every logged game, for loaders that need both its season and whether it counts."""
+        return materialize(games.first_logged(self[schemas.GAME_LOGS].select(*schemas.CLEANED_GAME_LOGS.columns)))
+
     @cached_property
     def filed_games(self) -> DataFrame:
         """The games that count, each with the season of its first log row, under which its box scores are stored."""
         if self.settings.window.both_teams:
-            return self.game_seasons.join(self.games, "game_id", "left_semi")
-        return self.games
+            return self.first_log_rows.join(self.games, "game_id", "left_semi")
+        if self._has_stored_games:
+            return self.games
+        return self._limit(games.games_within(self.first_log_rows, self.settings.window))
 
     @cached_property
     def team_rates(self) -> DataFrame:
@@ -162,6 +168,10 @@ class League:
         features = self.settings.model.features
         return standardize(fill_gaps(self.model_rows, features), features, by="season")
 
+    @property
+    def _has_stored_games(self) -> bool:
+        return schemas.CLEANED_GAME_LOGS.name in self.given or bool(self.settings.stored.cleaned_games)
+
     @property
     def _further_features(self) -> dict[str, str]:
         return {name: kind for name, kind in schemas.DEFENSE_COLUMNS.items() if name in self.settings.model.features}

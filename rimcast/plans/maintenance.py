@@ -54,7 +54,7 @@ def box_score_load(
     """Add the games that the stored box scores lack from the landed responses, and return both tables."""
     league = League(spark, data_dir, settings)
     store = BoxScoreStore.in_folder(spark, _store_folder(spark, output_dir))
-    store.start_from(league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES], league[schemas.GAME_LOGS])
+    store.start_from(league[schemas.PLAYER_BOX_SCORES], league[schemas.TEAM_BOX_SCORES], league.first_log_rows)
     store.load(league.filed_games, league[schemas.BOX_PAYLOADS])
     return store.read().select(*BOX_ROW_COLUMNS)
 

@@ -85,11 +85,11 @@ class BoxScoreStore:
         players, teams = table_path(folder, schemas.PLAYER_BOX_SCORES), table_path(folder, schemas.TEAM_BOX_SCORES)
         return cls.at(spark, players, teams, Quarantine.for_games(spark, folder))
 
-    def start_from(self, player_box_scores: DataFrame, team_box_scores: DataFrame, logs: DataFrame) -> None:
-        """Create the tables that do not exist yet as copies of the given ones, filed by the game ``logs``."""
+    def start_from(self, player_box_scores: DataFrame, team_box_scores: DataFrame, logged: DataFrame) -> None:
+        """Create the tables that do not exist yet as copies of the given ones. ``logged`` has each game's season."""
         given = ((self.players, player_box_scores), (self.teams, team_box_scores))
         if copies := [(table, box_scores.normalized(rows)) for table, rows in given if not table.exists()]:
-            seasons = materialize(game_seasons(logs))
+            seasons = materialize(logged.select("game_id", "season"))
             seasons = broadcast_keys(seasons, seasons.count())
             run_together(partial(table.start_from, rows.join(seasons, "game_id", "left")) for table, rows in copies)
 
@@ -286,7 +286,8 @@ class InputStores:
     def start_from(self, tables: Mapping[str, DataFrame], window: GameWindow) -> None:
         """Create the tables that do not exist yet from the given ones, which go by name."""
         logs = tables[schemas.GAME_LOGS.name]
-        boxes = partial(self.boxes.start_from, *(tables[table.name] for table in BOX_TABLES.values()), logs)
+        box_tables = (tables[table.name] for table in BOX_TABLES.values())
+        boxes = partial(self.boxes.start_from, *box_tables, game_seasons(logs))
         copies = [partial(store.start_from, tables[store.declared.name]) for store in self.season_stores]
         run_together([boxes, *copies, partial(self.games.start_from, clean_games(logs, window))])
 
