@@ -65,7 +65,8 @@ def test_a_late_fetch_splits_a_version_even_if_its_load_is_stopped(spark, tmp_pa
         load("stopped", landed)
     assert rows_of(maintenance.player_totals_as_of(spark, output, "2023-07-10T04:00"), "pts") == [(10,)]
 
-    split = [(1, at(1), at(3), 1, 2, []), (2, at(3), at(5), 5, 1, ["reb", "pts"]), (3, at(5), None, 4, 1, ["reb", "pts"])]
+    changed = ["reb", "pts"]
+    split = [(1, at(1), at(3), 1, 2, []), (2, at(3), at(5), 5, 1, changed), (3, at(5), None, 4, 1, changed)]
     assert load("resumed", landed) == split
     before = data_files(output)
     assert load("repeated", landed) == split and data_files(output) == before

@@ -45,7 +45,8 @@ def test_links_tell_which_labels_reach_their_player(spark, tmp_path):
 
 def test_cells_under_unknown_headers_are_kept_with_their_keys(spark, tmp_path):
     fetched = datetime(2023, 7, 10)
-    totals = response((["TEAM_ID", "PTS", "RANK", "CITY"], [[7, 900, 3, "Oak"], [None, 1, 1, "Elm"], [8, 5, "4.5", "n/a"]]))
+    teams = [[7, 900, 3, "Oak"], [None, 1, 1, "Elm"], [8, 5, "4.5", "n/a"]]
+    totals = response((["TEAM_ID", "PTS", "RANK", "CITY"], teams))
     game = response((["TEAM_ID", "PLAYER_ID", "SEAT"], [[7, 1, -2.5]]), (["TEAM_ID", "PACE"], [[7, 99]]))
     tables = {
         "season_payloads": [(1, "team_totals", "1999-00", "Pre All-Star", fetched, totals)],
