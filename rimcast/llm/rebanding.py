@@ -6,7 +6,7 @@ needs ``t / (1 + t)`` of both sizes together in common, of which the core suppli
 ``c``. That gives each document a *floor*, and the uncommon shingles of two linked documents are at least as
 similar as the lower of their floors, while those of unrelated pages have next to nothing in common.
 
-A few trial bands show how often a group's members collide by chance. From that each group gets a least floor,
+Trial bands on a sample show how often members collide by chance. From that each group gets a least floor,
 bands long enough to keep the chance pairs nearly linear, and enough of them to miss a link as rarely as the first
 banding does. Members below that floor are nearly all core; they still meet everyone of another component.
 """
@@ -29,9 +29,9 @@ from rimcast.llm.tiles import SEAT, group_sizes, spans_components
 from rimcast.operators.relational import derive, stack
 from rimcast.runtime import materialize
 
-# The core is what a third of a few dozen members have. Its choice affects the work but not the links.
+# The core is what a third of a few dozen members have. It and the trials affect the work but not the links.
 _CORE_SAMPLE, _CORE_SHARE = 48, 1 / 3
-_TRIAL_BANDS, _MOST_ROWS = 3, 10
+_TRIAL_PLACES, _TRIAL_BANDS, _MOST_ROWS = 2048, 96, 10
 _LOWEST_FLOOR, _HIGHEST_FLOOR = 5, 95
 _DOCS_PER_BATCH = 64
 
@@ -42,11 +42,7 @@ _PAIR_BUDGET, _KEYS_PER_EXCESS_PAIR = "2.5 * pow(n, 1.25)", 50
 _TRIAL_FAMILY, _BAND_FAMILY = 1, 2
 
 _MEMBER = dict.fromkeys(("id", "component", "places"), pa.int64())
-_PROFILES = pa.schema(
-    _MEMBER
-    | {"group": pa.int64(), "main": pa.int64()}
-    | {"floor": pa.int32(), "uncommon": pa.binary(), "trials": pa.list_(pa.int64())}
-)
+_PROFILES = pa.schema(_MEMBER | {"group": pa.int64(), "main": pa.int64(), "floor": pa.int32(), "uncommon": pa.binary()})
 _BANDED = pa.schema(_MEMBER | {"buckets": pa.list_(pa.int64())})
 
 
@@ -60,7 +56,7 @@ def split_crowded(seats: DataFrame, documents: DataFrame, minhash: MinHash, bloc
         return seats
     members = look_up(seats, crowded, "group").join(documents.select("id", "text"), "id")
     profiles = materialize_in_chunks(_profiles(materialize(members), minhash))
-    planned = join_by_content(profiles.drop("trials"), _plans(profiles, minhash), "group", "id")
+    planned = join_by_content(profiles, _plans(profiles, minhash), "group", "id")
     planned = materialize(planned.withColumn("is_banded", F.expr("(floor >= least_floor) IS TRUE")))
 
     banded = materialize_in_chunks(_banded(planned.where("is_banded"), minhash))
@@ -81,7 +77,7 @@ def _unbanded(planned: DataFrame) -> list[DataFrame]:
 
 
 def _profiles(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each member's ``floor`` in percent, its ``uncommon`` shingles, and its buckets in the ``trials``."""
+    """Each member's ``floor`` in percent and its ``uncommon`` shingles."""
 
     def find_core(sample: pa.Table) -> pa.Table:
         sets = [own for batch in chunks(sample.to_batches()) for own in minhash.shingle_sets(batch["text"])]
@@ -89,12 +85,11 @@ def _profiles(members: DataFrame, minhash: MinHash) -> DataFrame:
         core = shingles[counts >= max(_CORE_SHARE * len(sets), 2)]
         return pa.table({"group": sample["group"][:1], "core": [core.tobytes()]})
 
-    def describe(shingles: np.ndarray, core: bytes | None) -> tuple[int, bytes, np.ndarray]:
+    def describe(shingles: np.ndarray, core: bytes | None) -> tuple[int, bytes]:
         uncommon = np.setdiff1d(shingles, np.frombuffer(core or b"", np.uint64), assume_unique=True)
         needed = len(shingles) * minhash.percent / (100 + minhash.percent) - (len(shingles) - len(uncommon)) / 2
         floor = math.floor(100 * needed / (len(uncommon) - needed)) if needed > 0 else 0
-        trials = _buckets(uncommon, _TRIAL_BANDS, _MOST_ROWS, minhash, _TRIAL_FAMILY)
-        return min(floor, _HIGHEST_FLOOR), uncommon.astype(np.uint32).tobytes(), trials.T.ravel().view(np.int64)
+        return min(floor, _HIGHEST_FLOOR), uncommon.astype(np.uint32).tobytes()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -113,13 +108,7 @@ def _plans(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     The ``short`` bands have ``rows`` minima and the ``long`` ones one more, so the work grows without jumps.
     """
     eligible = profiles.where(F.col("floor") >= _LOWEST_FLOOR)
-    tried = eligible.select("group", "component", F.posexplode("trials").alias("trial", "bucket"))
-    parties = tried.groupBy("group", "trial", "bucket", "component").agg(F.count("*").cast("double").alias("n"))
-    buckets = parties.groupBy("group", "trial", "bucket").agg(F.expr("(sum(n) * sum(n) - sum(n * n)) / 2 AS pairs"))
-    lengths = buckets.groupBy("group", F.expr(f"trial DIV {_TRIAL_BANDS} + 1 AS rows"))
-    by_length = lengths.agg((F.sum("pairs") / _TRIAL_BANDS).alias("pairs_per_short")).withColumn(
-        "pairs_per_long", F.lead("pairs_per_short").over(Window.partitionBy("group").orderBy("rows"))
-    )
+    by_length = _chance_pairs(eligible, minhash)
 
     def bands(share: Column, rows: Column) -> Column:
         return F.ceil(share * math.log(minhash.miss_probability) / F.log1p(-F.pow(F.col("floor") / 100, rows)))
@@ -144,6 +133,28 @@ def _plans(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     return options.where("work < spared").groupBy("group").agg(best).select("group", "best.*")
 
 
+def _chance_pairs(profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each group: about how many pairs of different components a band of ``rows``, or of one more, holds."""
+
+    def pairs_in(buckets: np.ndarray) -> int:
+        sizes = np.unique(buckets, return_counts=True)[1]
+        return (sizes * (sizes - 1) // 2).sum()
+
+    def try_bands(sample: pa.Table) -> pa.Table:
+        sets = (np.frombuffer(own, np.uint32) for own in sample["uncommon"].to_pylist())
+        by_length = np.array([_buckets(own, _TRIAL_BANDS, _MOST_ROWS, minhash, _TRIAL_FAMILY) for own in sets]).T
+        components = scramble(sample["component"].to_numpy().view(np.uint64))
+        pairs = np.array([pairs_in(buckets) - pairs_in(buckets + components) for buckets in by_length])
+        pairs = pairs / _TRIAL_BANDS * (sample["n"][0].as_py() / len(sample)) ** 2
+        lengths = {"group": pa.repeat(sample["group"][0], _MOST_ROWS - 1), "rows": np.arange(1, _MOST_ROWS)}
+        return pa.table(lengths | {"pairs_per_short": pairs[:-1], "pairs_per_long": pairs[1:]})
+
+    totals = profiles.groupBy("group").agg(F.count("*").alias("n"), F.sum("places").alias("all_places"))
+    sampled = look_up(profiles, totals, "group").where(draw("id", seed=0) * F.col("all_places") < _TRIAL_PLACES)
+    schema = "group long, rows long, pairs_per_short double, pairs_per_long double"
+    return sampled.groupBy("group").applyInArrow(try_bands, schema)
+
+
 def _banded(planned: DataFrame, minhash: MinHash) -> DataFrame:
     def with_buckets(member: dict) -> dict:
         uncommon, short = np.frombuffer(member["uncommon"], np.uint32), member["short"]
