@@ -27,12 +27,10 @@ NAMES = {
     "public-domain": ("CC0", "CC0 1.0 Universal", "Creative Commons Zero", "Unlicense", "Public Domain"),
 }
 
-# Made-up names that stand for all licences outside the known families.
+# The shapes of made-up names, with a random word at %s, that stand for all licences outside the known families.
 OTHER_NAMES = (
-    "Example Corporation End User License Agreement", "Sample Public License", "Open Garden License",
-    "Community Data Agreement", "Harbour Software License", "Free Lettering License", "GNU Sample Manual License",
-    "Quill License", "Lantern Source License", "Tern-1.0", "XQL", "Zephyr-2.1", "Plover", "WXPL",
-    "Meadow Software License", "Kestrel Public License", "Open Atlas License",
+    "%s", "%s-2.0", "%s 1.1", "%s License", "%s License, Version 1.0", "%s Software License", "%s Public License",
+    "%s Source License", "Open %s License", "GNU %s License", "%s End User License Agreement", "%s Data Agreement",
 )
 
 # Sentences that put a work under the licence named at %s.

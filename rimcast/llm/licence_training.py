@@ -5,6 +5,7 @@ the user's. The folds that calibrate the model are split by source text, so they
 """
 
 import random
+import string
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise, product
@@ -23,7 +24,8 @@ FOLDS = 4
 
 # Every family fills the slots equally often, and is paired with a few others in every choice.
 _NAMES, _PARTNERS = max(map(len, licence_texts.NAMES.values())), 6
-_EXAMPLES_PER_TEXT, _EXCERPT_WORDS = 24, 14
+_EXAMPLES_PER_TEXT, _EXAMPLES_PER_PASSAGE, _EXCERPT_WORDS = 24, 72, 12
+_RANDOM_WORDS = 150
 _EPOCHS, _LEARNING_RATE, _DROPPED_SHARE = 3, 0.5, 0.05
 
 # The part of each correction that goes to all families, so that granting and denying words are learnt for all.
@@ -103,12 +105,17 @@ def _sentences(passages: Sequence[tuple[str, str]]) -> Iterator[tuple[str, str,
     rng = random.Random(0)
     parts = (licence_texts.SUBJECTS, licence_texts.NEGATIONS, licence_texts.ARTICLES, licence_texts.ENDINGS)
     known = [(family, names[at % len(names)]) for family, names in licence_texts.NAMES.items() for at in range(_NAMES)]
-    for family, name in [*known, *((UNKNOWN, name) for name in licence_texts.OTHER_NAMES)]:
-        yield from ((source, source % name, [family]) for source in licence_texts.GRANTS)
-        yield from ((source, source % name, []) for source in licence_texts.MENTIONS)
+    random_words = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(_RANDOM_WORDS)]
+
+    def spelled(name: str) -> str:
+        return name.replace("%s", rng.choice(random_words))
+
+    for family, name in [*known, *((UNKNOWN, name) for name in 3 * licence_texts.OTHER_NAMES)]:
+        yield from ((source, source % spelled(name), [family]) for source in licence_texts.GRANTS)
+        yield from ((source, source % spelled(name), []) for source in licence_texts.MENTIONS)
         for verb, is_denied in product(licence_texts.VERBS, (False, False, True)):
             subject, negation, article, ending = map(rng.choice, parts)
-            sentence = f"{subject} {negation * is_denied} {verb} under {article} {name}{ending}"
+            sentence = f"{subject} {negation * is_denied} {verb} under {article} {spelled(name)}{ending}"
             yield f"{verb} under", sentence, [] if is_denied else [family]
     for (family, name), source, _ in product(known, licence_texts.CHOICES, range(_PARTNERS)):
         second_family, second = rng.choice(known)
@@ -118,9 +125,9 @@ def _sentences(passages: Sequence[tuple[str, str]]) -> Iterator[tuple[str, str,
     for family, text in passages:
         # A passage that names its licence may share the rest with others, so it is never cut.
         words, is_named = text.split(), any(name in text for name in licence_texts.NAMES.get(family, ()))
-        for number in range(_EXAMPLES_PER_TEXT):
+        for number in range(_EXAMPLES_PER_PASSAGE):
             length = len(words) if is_named or number % 2 else min(_EXCERPT_WORDS, len(words))
-            start = rng.randint(0, len(words) - length)
+            start = rng.choice([0, rng.randint(0, len(words) - length)])
             yield text, " ".join(words[start : start + length]), [family]
 
 

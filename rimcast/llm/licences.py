@@ -25,8 +25,8 @@ MIN_TEMPLATE_SHARE = 0.7
 # How the terms of a licence speak of themselves.
 CLAUSE = r"\bthis license\b"
 
-# How many paragraphs before and after a notice make up its surroundings.
-_REACH = 8
+# How many paragraphs away a clause, and a licence, still bear on a notice.
+_CLAUSE_REACH, _LICENCE_REACH = 24, 8
 
 # A paragraph ends at a line without words, or at a line break after a sentence. Other line breaks only wrap it.
 _PARAGRAPH_BREAK = r"\n(?:[\s#*/;-]*\n|(?<=[.!?]\n|[.!?][ \r]\n))"
@@ -108,20 +108,20 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
     """
 
     def classified(words: Column) -> Column:
-        is_clause = F.array_join(words, " ").rlike(CLAUSE).alias("is_clause")
-        return let(
-            model.predictions(words), lambda found: F.when(F.size(found) > 0, F.struct(found.alias("found"), is_clause))
-        )
+        is_clause = F.array_contains(words, "license") & F.array_join(words, " ").rlike(CLAUSE)
+        return F.struct(F.coalesce(model.predictions(words), F.array()).alias("found"), is_clause.alias("is_clause"))
 
     def is_licence(one: Column) -> Column:
         return (one["family"] != PROPRIETARY) & (one["is_granted"] | (one["passage_share"] >= min_template_share))
 
     def notices_of(paragraphs: Column, number: Column) -> Column:
-        first, reach = F.greatest(number + 1 - _REACH, F.lit(1)), F.lit(_REACH)
-        before = F.array_compact(F.slice(paragraphs, first, F.least(number, reach)))
-        own, after = paragraphs[number]["found"], F.array_compact(F.slice(paragraphs, number + 2, reach))
-        amid_terms = F.array_contains(before["is_clause"], True) & F.array_contains(after["is_clause"], True)
-        beside_licence = F.exists(F.concat(F.flatten(before["found"]), own, F.flatten(after["found"])), is_licence)
+        def before(reach: int) -> Column:
+            return F.slice(paragraphs, F.greatest(number + 1 - reach, F.lit(1)), F.least(number, F.lit(reach)))
+
+        sides = before(_CLAUSE_REACH), F.slice(paragraphs, number + 2, _CLAUSE_REACH)
+        amid_terms = F.array_contains(sides[0]["is_clause"], True) & F.array_contains(sides[1]["is_clause"], True)
+        nearby = F.concat(before(_LICENCE_REACH), F.slice(paragraphs, number + 1, _LICENCE_REACH + 1))
+        beside_licence = F.exists(F.flatten(nearby["found"]), is_licence)
 
         def notice(one: Column) -> Column:
             share = F.when(one["is_granted"] & ~amid_terms, 1.0).otherwise(one["passage_share"])
@@ -134,10 +134,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_template_share: floa
             }
             return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        return F.transform(own, notice)
+        return F.transform(paragraphs[number]["found"], notice)
 
     def all_notices(paragraphs: Column) -> Column:
-        return F.flatten(F.array_compact(F.transform(paragraphs, lambda _, number: notices_of(paragraphs, number))))
+        return F.flatten(F.transform(paragraphs, lambda _, number: notices_of(paragraphs, number)))
 
     paragraphs = F.transform(F.split(text_or_empty(), _PARAGRAPH_BREAK), lambda text: let(words_of(text), classified))
     confirmed = F.array_distinct(F.filter("notices", lambda one: one["confirmed"])["family"])
