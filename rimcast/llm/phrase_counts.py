@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rimcast.llm.batches import Words, as_bytes, chunks, hash_strings, materialize_in_chunks, raw_bytes
+from rimcast.llm.batches import Words, as_bytes, chunks, hash_strings, materialize_in_chunks, raw_bytes, scramble
 from rimcast.llm.columns import text_or_empty
 from rimcast.llm.joins import shuffle_tasks
 
@@ -45,21 +45,21 @@ def count_phrases(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
     a returned phrase is returned too, as it is at least as frequent.
     """
     # A key is the language and the words, joined by spaces. In hexadecimal, a language holds no separator.
-    language = F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)))
+    language = F.hex(F.coalesce(F.make_valid_utf8("lang"), F.lit(NO_LANGUAGE)))
     texts = docs.select(language.alias("lang"), text_or_empty().alias("text"))
     (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     dealer = _Dealer.of(max(shuffle_tasks(docs), size // TEXT_BYTES_PER_GROUP))
     tasks = max(shuffle_tasks(docs), dealer.n_groups // _GROUPS_PER_TASK)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            yield dealer.deal(_count_chunk(batch, longest), TaskContext.get().partitionId(), step=0)
+        for pieces in chunks(map(_pieces, chunks(batches))):
+            yield dealer.deal(*_count_pieces(pieces, longest), TaskContext.get().partitionId())
 
     def add_up(blocks: DataFrame, step: int) -> DataFrame:
         def in_group(group: tuple, received: pa.Table) -> pa.Table:
             counts = _summed(received)
             if step < dealer.steps:
-                return pa.table(dealer.deal(counts, group[0].as_py(), step))
+                return pa.table(dealer.deal(counts, hash_strings(counts["key"], step), group[0].as_py()))
             return pa.table(counts.filter(pc.greater_equal(counts["count"], min_count)))
 
         schema = from_arrow_schema(_BLOCKS if step < dealer.steps else _COUNTS)
@@ -90,8 +90,8 @@ class _Dealer:
     def n_groups(self) -> int:
         return self.fan_out**self.steps
 
-    def deal(self, counts: pa.RecordBatch, origin: int, step: int) -> pa.RecordBatch:
-        digits = (hash_strings(counts["key"], seed=step) % self.fan_out).astype(np.uint16)
+    def deal(self, counts: pa.RecordBatch, hashes: np.ndarray, origin: int) -> pa.RecordBatch:
+        digits = (hashes % self.fan_out).astype(np.uint16)
         ordered, sizes = counts.take(np.argsort(digits, kind="stable")), np.bincount(digits)
         bounds = np.append(0, np.cumsum(sizes[sizes > 0]))
         lines = as_bytes(pc.binary_join(pa.ListArray.from_arrays(bounds, ordered["key"]), "\n"))
@@ -101,25 +101,31 @@ class _Dealer:
         return pa.record_batch([groups.tolist(), list(map(pack, lines)), list(map(pack, numbers))], schema=_BLOCKS)
 
 
-def _count_chunk(batch: pa.RecordBatch, longest: int) -> pa.RecordBatch:
-    """Count by numbers: a phrase is that of its beginning and that of its last word. Each is spelled only once."""
+def _pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The lower-cased stretches between the texts' breaks, each with its language."""
     data, offsets = raw_bytes(batch["text"])
     lines = pa.LargeStringArray.from_buffers(len(batch), *map(pa.py_buffer, (offsets, _LOWER_CASE_LINES[data])))
     pieces = pc.split_pattern(lines.cast(pa.string()), "\n")
-    words, languages = Words.of(pieces.values), batch["lang"].cast(pa.string()).dictionary_encode()
-    language_of_piece = languages.indices.take(pc.list_parent_indices(pieces)).to_numpy()
+    return pa.record_batch({"lang": batch["lang"].take(pc.list_parent_indices(pieces)), "text": pieces.values})
 
-    keys, phrases, starts = [languages.dictionary], language_of_piece[words.rows], np.arange(len(words.codes))
-    counts, piece_ends = [np.bincount(phrases, minlength=len(keys[0]))], np.cumsum(words.counts)[words.rows]
+
+def _count_pieces(pieces: pa.RecordBatch, longest: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The counts and hashes of all phrases. Each is counted by the numbers of its beginning and its last word."""
+    words, languages = Words.of(pieces["text"]), pieces["lang"].cast(pa.string()).dictionary_encode()
+    phrases, starts = languages.indices.to_numpy()[words.rows], np.arange(len(words.codes))
+    keys, counts = [languages.dictionary], [np.bincount(phrases, minlength=len(languages.dictionary))]
+    hashes, word_hashes = [hash_strings(languages.dictionary)], hash_strings(words.distinct, seed=1)
+    piece_ends = np.cumsum(words.counts)[words.rows]
     for extra in range(longest):
         goes_on = starts + extra < piece_ends[starts]
         starts = starts[goes_on]
         coded = pa.array(phrases[goes_on].astype(np.int64) << 32 | words.codes[starts + extra]).dictionary_encode()
         distinct, phrases = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        beginnings, last_words = keys[-1].take(distinct >> 32), words.distinct.take(distinct & 0xFFFFFFFF)
-        keys.append(pc.binary_join_element_wise(beginnings, last_words, " "))
+        beginnings, last_words = distinct >> 32, distinct & 0xFFFFFFFF
+        keys.append(pc.binary_join_element_wise(keys[-1].take(beginnings), words.distinct.take(last_words), " "))
+        hashes.append(scramble(hashes[-1][beginnings] + word_hashes[last_words]))
         counts.append(np.bincount(phrases))
-    return pa.record_batch([pa.concat_arrays(keys), np.concatenate(counts)], schema=_COUNTS)
+    return pa.record_batch([pa.concat_arrays(keys), np.concatenate(counts)], schema=_COUNTS), np.concatenate(hashes)
 
 
 def _summed(blocks: pa.Table) -> pa.RecordBatch:
