@@ -1,14 +1,14 @@
 """Banding a crowded group of documents a second time, on the shingles that it does not have in common.
 
 Pages made from one template share most of their bands without being duplicates. Let the group's *core* be any
-set of shingles, and let a document have ``size`` shingles, ``c`` of them in the core. A link of similarity ``t``
-needs ``t / (1 + t)`` of both sizes together in common, of which the core supplies at most the mean of the two
-``c``. That gives each document a *floor*, and the uncommon shingles of two linked documents are at least as
+set of shingles, and a document's *changes* those that it adds to the core or lacks of it. Two documents differ in
+exactly the shingles that their changes differ in, and a link of similarity ``t`` allows ``(1 - t) / (1 + t)`` of
+both sizes for that. So each document has a *floor*, and the changes of two linked documents are at least as
 similar as the lower of their floors, while those of unrelated pages have next to nothing in common.
 
 Trial bands on a sample show how often members collide by chance. From that each group gets a least floor,
 bands long enough to keep the chance pairs nearly linear, and enough of them to miss a link as rarely as the first
-banding does. Members below that floor are nearly all core; they still meet everyone of another component.
+banding does. Members below that floor are close to the core itself; they still meet everyone of another component.
 """
 
 import math
@@ -29,20 +29,20 @@ from rimcast.llm.tiles import SEAT, group_sizes, spans_components
 from rimcast.operators.relational import derive, stack
 from rimcast.runtime import materialize
 
-# The core is what a third of a few dozen members have. It and the trials affect the work but not the links.
-_CORE_SAMPLE, _CORE_SHARE = 48, 1 / 3
-_TRIAL_PLACES, _TRIAL_BANDS, _MOST_ROWS = 2048, 96, 10
+# The core is what most of a few dozen members have. It and the trials affect the work but not the links.
+_CORE_SAMPLE, _CORE_SHARE = 64, 0.5
+_TRIAL_PLACES, _TRIAL_BANDS, _MOST_ROWS = 2048, 80, 16
 _LOWEST_FLOOR, _HIGHEST_FLOOR = 5, 95
 _DOCS_PER_BATCH = 64
 
 # The chance pairs that a group of n members may have, and how many bucket keys one pair beyond that is worth.
-_PAIR_BUDGET, _KEYS_PER_EXCESS_PAIR = "2.5 * pow(n, 1.25)", 50
+_PAIR_BUDGET, _KEYS_PER_EXCESS_PAIR = "4.5 * pow(n, 1.25)", 50
 
 # The trials and the bands use hash functions that are independent of each other and of the first banding.
 _TRIAL_FAMILY, _BAND_FAMILY = 1, 2
 
 _MEMBER = dict.fromkeys(("id", "component", "places"), pa.int64())
-_PROFILES = pa.schema(_MEMBER | {"group": pa.int64(), "main": pa.int64(), "floor": pa.int32(), "uncommon": pa.binary()})
+_PROFILES = pa.schema(_MEMBER | {"group": pa.int64(), "main": pa.int64(), "floor": pa.int32(), "changes": pa.binary()})
 _BANDED = pa.schema(_MEMBER | {"buckets": pa.list_(pa.int64())})
 
 
@@ -77,19 +77,19 @@ def _unbanded(planned: DataFrame) -> list[DataFrame]:
 
 
 def _profiles(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each member's ``floor`` in percent and its ``uncommon`` shingles."""
+    """Each member's ``floor`` in percent and its ``changes``."""
 
     def find_core(sample: pa.Table) -> pa.Table:
         sets = [own for batch in chunks(sample.to_batches()) for own in minhash.shingle_sets(batch["text"])]
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        core = shingles[counts >= max(_CORE_SHARE * len(sets), 2)]
+        core = shingles[counts > _CORE_SHARE * len(sets)]
         return pa.table({"group": sample["group"][:1], "core": [core.tobytes()]})
 
     def describe(shingles: np.ndarray, core: bytes | None) -> tuple[int, bytes]:
-        uncommon = np.setdiff1d(shingles, np.frombuffer(core or b"", np.uint64), assume_unique=True)
-        needed = len(shingles) * minhash.percent / (100 + minhash.percent) - (len(shingles) - len(uncommon)) / 2
-        floor = math.floor(100 * needed / (len(uncommon) - needed)) if needed > 0 else 0
-        return min(floor, _HIGHEST_FLOOR), uncommon.astype(np.uint32).tobytes()
+        changes = np.setxor1d(shingles, np.frombuffer(core or b"", np.uint64), assume_unique=True)
+        needed = (len(changes) - len(shingles) * (100 - minhash.percent) / (100 + minhash.percent)) / 2
+        floor = math.floor(100 * needed / (len(changes) - needed)) if needed > 0 else 0
+        return min(floor, _HIGHEST_FLOOR), changes.astype(np.uint32).tobytes()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -141,7 +141,7 @@ def _chance_pairs(profiles: DataFrame, minhash: MinHash) -> DataFrame:
         return (sizes * (sizes - 1) // 2).sum()
 
     def try_bands(sample: pa.Table) -> pa.Table:
-        sets = (np.frombuffer(own, np.uint32) for own in sample["uncommon"].to_pylist())
+        sets = (np.frombuffer(own, np.uint32) for own in sample["changes"].to_pylist())
         by_length = np.array([_buckets(own, _TRIAL_BANDS, _MOST_ROWS, minhash, _TRIAL_FAMILY) for own in sets]).T
         components = scramble(sample["component"].to_numpy().view(np.uint64))
         pairs = np.array([pairs_in(buckets) - pairs_in(buckets + components) for buckets in by_length])
@@ -157,8 +157,8 @@ def _chance_pairs(profiles: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _banded(planned: DataFrame, minhash: MinHash) -> DataFrame:
     def with_buckets(member: dict) -> dict:
-        uncommon, short = np.frombuffer(member["uncommon"], np.uint32), member["short"]
-        buckets = _buckets(uncommon, short + member["long"], member["rows"] + 1, minhash, _BAND_FAMILY)
+        changes, short = np.frombuffer(member["changes"], np.uint32), member["short"]
+        buckets = _buckets(changes, short + member["long"], member["rows"] + 1, minhash, _BAND_FAMILY)
         own = np.append(buckets[:short, -2], buckets[short:, -1])
         return member | {"buckets": (own ^ np.uint64(member["group"])).view(np.int64)}
 

@@ -118,6 +118,13 @@ def test_banding_again_loses_no_link_between_bare_and_filled_templates(spark):
     assert sorted(rows_of(found, "doc_id", "component_id")) == components_by_matrix(rows)
 
 
+def test_banding_again_loses_no_link_between_texts_that_each_lack_part_of_the_core(spark):
+    rng, sentences = random.Random(3), [" ".join(invented_words(8, seed)) for seed in range(20)]
+    rows = [(number, " ".join(one for one in sentences if rng.random() < 0.7)) for number in range(1200)]
+    found = find_near_duplicates(documents(spark, rows), block_docs=50)
+    assert sorted(rows_of(found, "doc_id", "component_id")) == components_by_matrix(rows)
+
+
 def test_unrelated_texts_that_share_an_id_all_stay(spark):
     one, two, three = (" ".join(invented_words(60, seed)) for seed in range(3))
     rows = [(1, one), (7, f"{one} more"), (7, two), (7, two), (7, three), (7, None), (7, None), (8, f"{three} more")]
