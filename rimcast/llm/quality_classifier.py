@@ -104,8 +104,8 @@ def fit_quality_scorer(
         yield pa.record_batch({"weights": [_descend([example[1:] for example in examples], seed)]})
 
     examples = with_votes(spread(sample, "lot"), labellers).mapInArrow(prepare, from_arrow_schema(_EXAMPLES))
-    fitted = examples.repartition(1).mapInArrow(fit, "weights array<double>").first()
-    return QualityScorer(np.array(fitted.weights) if fitted else np.zeros(_N_WEIGHTS))
+    fitted = examples.repartition(1).mapInArrow(fit, "weights array<double>").collect()
+    return QualityScorer(np.array(fitted[0].weights) if fitted else np.zeros(_N_WEIGHTS))
 
 
 def _features(words: Words) -> np.ndarray:
