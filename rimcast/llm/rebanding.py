@@ -124,7 +124,8 @@ def _plans(profiles: DataFrame, minhash: MinHash) -> DataFrame:
     formulas = {
         "least_floor": "floor",
         "pairs": "short * pairs_per_short + long * pairs_per_long",
-        "work": "(short + long) * n + pairs",
+        # A low floor with long bands would take more of them than 64 bits can add up.
+        "work": "(double(short) + long) * n + pairs",
         "spared": "n_outer * (n - n_outer / 2)",
         "cost": f"work + {_KEYS_PER_EXCESS_PAIR} * (greatest(pairs - {_PAIR_BUDGET}, 0) - spared)",
     }
