@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rimcast.llm import jobs, jobs_sql, near_duplicates
+from rimcast.llm import jobs, jobs_sql, near_duplicates, rebanding
 from rimcast.llm.components import connected_components
 from rimcast.llm.joins import BROADCAST_LIMIT
 from rimcast.llm.minhash import MinHash
@@ -129,6 +129,17 @@ def test_banding_again_loses_no_link_between_texts_that_each_lack_part_of_the_co
     assert sorted(rows_of(found, "doc_id", "component_id")) == components_by_matrix(rows)
 
 
+def test_members_at_the_lowest_floor_still_give_a_plan_that_rarely_misses_a_link(spark):
+    """Their longest bands would number more than 64 bits can hold."""
+    rng, minhash, ids = np.random.default_rng(0), MinHash(), np.arange(600)
+    members = {"id": ids, "component": ids, "places": ids * 0 + 1, "group": ids * 0, "main": ids * 0}
+    profiles = pa.table(members | {"floor": np.where(ids < 10, 5, 50), "changes": [rng.bytes(240) for _ in ids]})
+    (plan,) = rebanding._plans(spark.createDataFrame(profiles), minhash).collect()
+    floor = plan.least_floor / 100
+    missed = (1 - floor**plan.rows) ** plan.short * (1 - floor ** (plan.rows + 1)) ** plan.long
+    assert missed <= minhash.miss_probability and plan.short + plan.long < len(ids)
+
+
 def test_unrelated_texts_that_share_an_id_all_stay(spark):
     one, two, three = (" ".join(invented_words(60, seed)) for seed in range(3))
     rows = [(1, one), (7, f"{one} more"), (7, two), (7, two), (7, three), (7, None), (7, None), (8, f"{three} more")]
