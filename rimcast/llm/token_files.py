@@ -73,8 +73,9 @@ def write_token_files(
     """Encode ``docs`` (``doc_id``, ``text``) into a new folder, in ascending ``doc_id`` order.
 
     Every row becomes one document: the ids of its whole text, however long, and then ``end_id``. No other
-    special token is added. A null text is empty. Rows with the same id all stay, ordered by text, and null
-    ids come last. Other columns are ignored, and an empty table gives a folder without parts.
+    special token is added. A null text is empty. Rows with the same id all stay, ordered by the first 64 characters
+    of their text and then by its hash, and null ids come last. Other columns are ignored, and an empty table gives
+    a folder without parts.
 
     With ``keep_order`` nothing is shuffled. The rows stay in the order of the files that they were read from, or
     else in that of their partitions, so a stored mix keeps its training order.
@@ -116,10 +117,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _by_id(texts: DataFrame) -> DataFrame:
     (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     n_parts = max(texts.sparkSession.sparkContext.defaultParallelism, size // TEXT_BYTES_PER_PART + 1)
-    # The start of the text lets the rows of a frequent id spread over parts, and keeps the sampled keys small.
-    order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 64)]
-    ordered = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(order[0], "text")
-    return ordered.withColumn("stretch", F.lit(""))
+    # Short keys spread the rows of a frequent id over parts. Equal rows can trade places, so their origin splits them.
+    order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 64), "text_hash"]
+    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ordered = keyed.repartitionByRange(n_parts, *order, "origin").sortWithinPartitions(*order)
+    return ordered.select("doc_id", "text", F.lit("").alias("stretch"))
 
 
 def _file_stretch() -> Column:
