@@ -103,7 +103,7 @@ def import_csv_folders(spark: SparkSession, data_dir: str, output_dir: str | Non
     inputs = dict(league_of_folders(spark, data_dir, folder, DEFAULTS).given)
     labels = f"{data_dir}/{schemas.SELECTIONS.name}"
     if folders.exists(spark, labels):
-        selections = exports.read_csv(spark, labels, schemas.SELECTIONS.columns, schemas.LABEL_HEADERS)
+        selections = exports.read_csv(spark, labels, schemas.SELECTIONS.columns, schemas.LABEL_HEADERS, strict=True)
         inputs[schemas.SELECTIONS.name] = selections.dropna()
 
     def store(table: schemas.Table) -> DataFrame:

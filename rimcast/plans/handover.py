@@ -95,7 +95,8 @@ def score_csv_table(
     """
     model = SelectionForest.load(forest)
     needed = {"player_id": "bigint", "season": "string"} | dict.fromkeys(model.features, "double")
-    supplied = exports.read_csv(spark, data_dir, _DESCRIPTION | needed, optional=_DESCRIPTION.keys() - needed.keys())
+    optional = _DESCRIPTION.keys() - needed.keys()
+    supplied = exports.read_csv(spark, data_dir, _DESCRIPTION | needed, optional=optional, strict=True)
     described = [F.col(name).try_cast(kind).alias(name) for name, kind in _DESCRIPTION.items()]
     scored = materialize(model.score(supplied).select(*PLAYER_SEASON, *described, "probability", "predicted"))
     exports.write_csv(scored, f"{output_folder(spark, output_dir)}/supplied_predictions.csv")

@@ -41,7 +41,7 @@ class League:
         if table is schemas.CLEANED_GAME_LOGS:
             return games.clean_games(self[schemas.GAME_LOGS], self.settings.window)
         if table is schemas.SELECTIONS and stored.selections:
-            return read_csv(self.spark, stored.selections, table.columns, schemas.LABEL_HEADERS).dropna()
+            return read_csv(self.spark, stored.selections, table.columns, schemas.LABEL_HEADERS, strict=True).dropna()
         if table in (schemas.PLAYER_BOX_SCORES, schemas.TEAM_BOX_SCORES) and stored.box_scores:
             return read_table(self.spark, stored.box_scores, table)
         return read_table(self.spark, self.data_dir, table)
@@ -122,10 +122,10 @@ class League:
     def features(self) -> DataFrame:
         stored, columns = self.settings.stored, schemas.FEATURE_COLUMNS
         if stored.feature_table:
-            return self._limit(read_csv(self.spark, stored.feature_table, columns))
+            return self._limit(read_csv(self.spark, stored.feature_table, columns, strict=True))
         if stored.ratings:
             # A season is never null, so an empty field stands for empty text.
-            rated = read_csv(self.spark, stored.ratings, schemas.RATING_COLUMNS).fillna({"season": ""})
+            rated = read_csv(self.spark, stored.ratings, schemas.RATING_COLUMNS, strict=True).fillna({"season": ""})
             players = join_keeping_left(self._players, self.player_rates, schemas.PLAYER_SEASON)
             return players.join(rated, schemas.PLAYER_SEASON).select(*columns)
         return self.rated(*(name for name in columns if name not in RATING_FEATURES))
@@ -154,7 +154,7 @@ class League:
     def training(self) -> DataFrame:
         if path := self.settings.stored.training_table:
             columns = schemas.FEATURE_COLUMNS | self._further_features | {"season_year": "int", "selected": "int"}
-            return self._limit(read_csv(self.spark, path, columns).fillna({"season": ""}))
+            return self._limit(read_csv(self.spark, path, columns, strict=True).fillna({"season": ""}))
         return labels.label_by_name(self.model_features, self[schemas.SELECTIONS])
 
     @cached_property

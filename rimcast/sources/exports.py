@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rimcast.functions.delimited import split_fields
 from rimcast.functions.numbers import all_finite, read_as
@@ -48,12 +49,16 @@ def read_csv(
     columns: Mapping[str, str],
     headers: Mapping[str, str] | None = None,
     optional: Collection[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Read the declared ``columns`` from a file or folder, by the names in each file's own header.
 
     Everything is read as text first, so ids keep their leading zeros and ``1.0`` is a whole number. A column
     that a file lacks is an error, or null if it is ``optional``. Empty and absent fields are null; blank lines
     and repeats of the header are skipped. Large files are read by many tasks, whatever their fields hold.
+
+    Fields beyond the header are ignored. They usually stem from an unquoted comma that has shifted the columns,
+    so with ``strict`` such a record fails the query that reads it.
     """
     titles = {name: header_of(name) for name in columns} | {ROW_INDEX: ""} | dict(headers or {})
     folders.finish_swap(spark, path)
@@ -62,9 +67,12 @@ def read_csv(
         present = next(csv.reader([header]))
         require_columns(file, (titles[name] for name in columns if name not in optional), present)
         positions = [present.index(titles[name]) if titles[name] in present else -1 for name in columns]
-        layouts.append({"file": file, "header": header, "positions": positions})
+        layouts.append({"file": file, "header": header, "positions": positions, "width": len(present)})
     by_file = broadcast_summary(spark.createDataFrame(pa.Table.from_pylist(layouts)), MAX_BROADCAST_FILES)
-    records = files.records.join(by_file, "file").where("text != header")
+    records = evaluate_once(files.records.join(by_file, "file").where("text != header"), "cells", split_fields("text"))
+    if strict:
+        complaint = F.format_string("%s has a record with more fields than its header: %.200s", "file", "text")
+        records = records.where(F.assert_true(F.size("cells") <= F.col("width"), complaint).isNull())
     fields = (f"nullif(get(cells, int(positions[{at}])), '') AS {name}" for at, name in enumerate(columns))
-    texts = evaluate_once(records, "cells", split_fields("text")).selectExpr(*fields)
+    texts = records.selectExpr(*fields)
     return texts.selectExpr(*(f"{read_as(sql_type, name)} AS {name}" for name, sql_type in columns.items()))
