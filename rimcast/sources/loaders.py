@@ -1,6 +1,6 @@
 """Bringing fetched rows into stored tables. Each loader can be repeated, or rerun after a stop, without harm."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -50,9 +50,10 @@ class Quarantine:
         return cls(StoredTable(spark, table_path(f"{folder}/rejects", schemas.BOX_PAYLOADS), columns))
 
     def add(self, rows: DataFrame) -> None:
-        """Keep the rejects among parsed ``rows``, unless their response is already on record."""
-        recorded = self.table.read().select("payload_id").distinct()
-        self.table.append(rejected(rows).join(recorded, "payload_id", "left_anti").hint("rebalance"))
+        """Keep the rejects among parsed ``rows``. Each is looked up by itself, so a rerun completes a torn write."""
+        place = F.struct(*(name for name in ("payload_id", "target", "row_pos") if name in self.table.columns))
+        recorded = self.table.read().select(place.alias("recorded"))
+        self.table.append(rejected(rows).join(recorded, place == F.col("recorded"), "left_anti").hint("rebalance"))
 
     def replace(self, rows: DataFrame) -> None:
         self.table.overwrite(rejected(rows).hint("rebalance"))
@@ -119,23 +120,22 @@ class BoxScoreStore:
         responses = with_padded_ids(spread(payloads, "payload_id")).join(wanted, "game_id", "left_semi")
         rows = materialize(box_rows(responses))
 
-        def write(table: PartitionedTable, target: str, needed: str) -> None:
+        def write(table: PartitionedTable, target: str, needed: str) -> Callable[[], None] | None:
             offered = accepted(rows).where(F.col("target") == target)
             preferred = box_scores.newest_payloads(offered) if reload else box_scores.first_payloads(offered)
             chosen = preferred.join(wanted.where(needed), "game_id").select("payload_id", "season")
             loaded = offered.join(chosen, "payload_id").withColumnRenamed("fetched_at", "loaded_at")
-            if reload:
-                table.overwrite(loaded)
-            else:
-                table.append(loaded)
+            return table.overwrite(loaded) if reload else table.prepare_append(loaded)
 
-        run_together(
+        commits = run_together(
             [
                 partial(write, self.players, "player", "needs_players"),
                 partial(write, self.teams, "team", "needs_teams"),
                 partial(self.quarantine.add, rows),
             ]
         )
+        # The responses of a loaded game are never parsed again, so it counts as loaded only once its rejects are safe.
+        run_together(filter(None, commits))
 
 
 @dataclass(frozen=True)
@@ -173,28 +173,37 @@ class TotalsStore:
 
 @dataclass(frozen=True)
 class GameLogStore:
-    """The stored game log, which only grows."""
+    """The stored game log, by season, which only grows.
 
-    table: StoredTable
+    A fetch enters whole or not at all, together with the next free ``row_ord`` as the table's mark. Half a fetch
+    would let the rerun number the rest out of order, and so change which team a game counts for.
+    """
+
+    table: PartitionedTable
     declared = schemas.GAME_LOGS
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "GameLogStore":
         columns = cls.declared.columns | {"payload_id": "bigint"}
-        return cls(StoredTable(spark, table_path(folder, cls.declared), columns))
+        return cls(PartitionedTable(spark, table_path(folder, cls.declared), columns))
 
     def start_from(self, logs: DataFrame) -> None:
         self.table.start_from(with_padded_ids(logs))
 
     def merge(self, rows: DataFrame) -> None:
         """Append the first fetched row of each game and team that the log lacks, continuing its ``row_ord``."""
-        incoming = with_padded_ids(fetched_rows(rows, self.declared))
-        if incoming.isEmpty():
+        side = ["game_id", "team_id"]
+        incoming = materialize(first_per_key(with_padded_ids(fetched_rows(rows, self.declared)), side, LANDING_ORDER))
+        n_incoming, *id_range = incoming.selectExpr("count(*)", "min(game_id)", "max(game_id)").first()
+        if not n_incoming:
             return
-        stored, side = self.table.read(), ["game_id", "team_id"]
-        new = first_per_key(incoming, side, LANDING_ORDER).join(stored.select(side).distinct(), side, "left_anti")
-        (next_ord,) = stored.selectExpr("coalesce(max(row_ord) + 1, 0)").first()
-        self.table.append(number_rows(new, LANDING_ORDER, "row_ord", start=next_ord))
+        # A game may be stored under another season than it is fetched for, so files are skipped by their ids alone.
+        stored, keys = self.table.read(), broadcast_keys(incoming.select(side), n_incoming)
+        known = stored.where(F.col("game_id").between(*id_range)).join(keys, side, "left_semi").select(side).distinct()
+        next_ord = self.table.manifest().mark or stored.selectExpr("coalesce(max(row_ord) + 1, 0)").first()[0]
+        new = number_rows(incoming.join(known, side, "left_anti"), LANDING_ORDER, "row_ord", start=next_ord)
+        if n_new := new.count():
+            self.table.append(new, mark=next_ord + n_new)
 
 
 @dataclass(frozen=True)

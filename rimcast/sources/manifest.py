@@ -84,7 +84,8 @@ class Manifest:
         written = {one: folders.size(self.spark, f"{self.path}/{found[one]}") for one in found if one.commit == name}
         replaced = {layer.partition for layer in written if replacing}
         kept = {layer: size for layer, size in kept.items() if layer.partition not in replaced}
-        following = replace(self, number=self.number + 1, layers={**kept, **written}, mark=mark or self.mark)
+        mark = self.mark if mark is None else mark
+        following = replace(self, number=self.number + 1, layers={**kept, **written}, mark=mark)
         if self._latest() != self.number:
             raise folders.FolderInUse(f"Another writer has changed {self.path}")
         following._publish()

@@ -8,6 +8,7 @@ writer at a time. A table neither reads nor changes a folder whose columns or pa
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ class StoredTable:
             self._create(rows, draft)
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` file by file. A stop can leave only some of them, so a rerun has to add what is missing."""
         self._check_folder()
         self._conform(rows).write.parquet(self.path, mode="append")
 
@@ -136,8 +138,12 @@ class PartitionedTable(StoredTable):
 
     def append(self, rows: DataFrame, mark: int | None = None) -> None:
         """Add ``rows``. A ``mark`` enters the manifest with them, so that a rerun can tell whether they got in."""
+        self.prepare_append(rows, mark)()
+
+    def prepare_append(self, rows: DataFrame, mark: int | None = None) -> Callable[[], None]:
+        """Write ``rows`` where no reader sees them yet, and return the quick step that adds them to the table."""
         manifest = self.manifest()
-        manifest.commit(self._write(rows, self.path, manifest.number + 1), manifest.layers, mark=mark)
+        return partial(manifest.commit, self._write(rows, self.path, manifest.number + 1), manifest.layers, mark=mark)
 
     def rewrite(self, layers: Collection[Layer], merge: Callable[[DataFrame], DataFrame]) -> None:
         """Put the merged rows of some layers in their place. They count as added no later than the last commit."""

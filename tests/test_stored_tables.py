@@ -21,12 +21,14 @@ from tests import awkward
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    configured,
     data_files,
     frame,
     records_read,
     response,
     rows_of,
     run_sql,
+    shuffled_bytes,
     task_metrics,
     write_tables,
 )
@@ -39,6 +41,20 @@ def box_payload(payload_id, game, players, hour=0):
     return payload_id, str(game), datetime(2023, 7, 10, hour), response(*tables)
 
 
+def fetch_log(store, folder, payload_id, sides_by_season):
+    """Merge one response per season, with the given games and teams, into a stored log."""
+    landed = [
+        (payload_id + number, "game_logs", season, None, awkward.START, response((["GAME_ID", "TEAM_ID"], sides)))
+        for number, (season, sides) in enumerate(sides_by_season.items())
+    ]
+    payloads = frame(store.table.spark, schemas.SEASON_PAYLOADS, landed)
+    load_seasons(payloads, SeasonRange(), [store], Quarantine.for_seasons(store.table.spark, str(folder)))
+
+
+def stop(*_):
+    raise InterruptedError
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     stored = PartitionedTable(spark, str(tmp_path / "my table"), COLUMNS)
@@ -196,6 +212,21 @@ def test_a_load_that_stopped_between_its_two_tables_is_completed(spark, load):
     assert load(box_payload(1, 1, [10])) == [("player", 1, 10, 1), ("team", 1, None, 1)]
 
 
+def test_a_load_that_stopped_before_storing_its_rejects_does_not_lose_them(load, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Quarantine, "add", stop)
+        load(box_payload(1, 1, [10, None]))
+    assert load(box_payload(1, 1, [10, None])) == [("player", 1, 10, 1), ("team", 1, None, 1)]
+    assert rows_of(load.store.quarantine.table.read(), "payload_id", "row_pos") == [(1, 1)]
+
+
+def test_a_rerun_completes_the_rejects_of_a_response_that_were_half_stored(spark, load):
+    rejects = load.store.quarantine.table
+    rejects.append(frame(spark, rejects.columns, [{"payload_id": 1, "target": "player", "row_pos": 1}]))
+    load(box_payload(1, 1, [10, None, None]))
+    assert rows_of(rejects.read(), "payload_id", "row_pos") == [(1, 1), (1, 2)]
+
+
 def test_a_reload_starts_over_from_the_newest_responses(load):
     load(box_payload(1, 1, [10]), box_payload(2, 2, [20]))
     again = [box_payload(3, 1, [11], hour=5), box_payload(4, 1, [12], hour=4), box_payload(5, 1, [], hour=6)]
@@ -215,6 +246,30 @@ def test_an_empty_game_log_is_numbered_from_zero(spark, tmp_path):
     assert logged == [(0, "0000000008", 1), (1, "0000000007", 1)]
 
 
+def test_a_stopped_fetch_leaves_no_trace_in_the_game_log_or_its_numbering(spark, tmp_path, monkeypatch):
+    store = GameLogStore.in_folder(spark, str(tmp_path))
+    first = {"row_ord": 40, "game_id": "1", "team_id": 1, "season": "1997-98"}
+    store.start_from(frame(spark, schemas.GAME_LOGS, [first]))
+    fetched = {"1999-00": [["1", 1], ["2", 1]], "2000-01": [["3", 1]]}
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(folders, "publish", stop)
+        fetch_log(store, tmp_path, 1, fetched)
+    assert rows_of(store.table.read(), "row_ord") == [(40,)]
+    fetch_log(store, tmp_path, 1, fetched)
+    fetch_log(store, tmp_path, 3, {"1999-00": [["2", 1], ["4", 1]]})
+    logged = store.table.read().selectExpr("row_ord", "int(game_id)")
+    assert rows_of(logged) == [(40, 1), (41, 2), (42, 3), (43, 4)]
+
+
+def test_a_fetch_does_not_shuffle_the_stored_game_log(spark, event_log, tmp_path):
+    store = GameLogStore.in_folder(spark, str(tmp_path))
+    store.start_from(spark.range(200_000).selectExpr("id row_ord", "string(id) game_id", "1 team_id", "'x' season"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), task_metrics(spark, event_log) as metrics:
+        fetch_log(store, tmp_path, 1, {"1999-00": [["0", 1], ["199999", 1], ["199999", 2]]})
+    assert rows_of(store.table.read().where("payload_id = 1"), "row_ord", "team_id") == [(200_000, 2)]
+    assert shuffled_bytes(metrics) < 20_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
