@@ -78,7 +78,7 @@ _SPANS = pa.list_(
 )
 
 
-def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_credentials(docs: DataFrame, reach: int = REACH, whole_matches: bool = False) -> DataFrame:
     """Add ``credentials``: the reported parts of each text, ordered by start.
 
     A part has a ``kind``, a ``start`` and an exclusive ``end`` in code points from 0, and ``linked_start``,
@@ -86,13 +86,15 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     equally near partners the earlier one is named. A weak part inside another candidate is left out. A weak
     secret that overlaps a strong part is the rest of it, and is reported even without a partner.
 
+    An ``assign`` part is the assigned value. With ``whole_matches`` it starts at the name before it instead.
+
     Every row is scanned whole and by itself, so other columns may be null and repeated rows stay. A null
     or empty text has no parts, and an empty table gives an empty result.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def credentials(texts: pa.Array) -> pa.Array:
-        return pa.array(_scan(texts, reach), _SPANS)
+        return pa.array(_scan(texts, reach, whole_matches), _SPANS)
 
     return docs.withColumn("credentials", credentials(text_or_empty()))
 
@@ -108,10 +110,13 @@ def redact_credentials(docs: DataFrame, mask: str = "[REDACTED]", reach: int = R
     return docs.withColumn("text", F.coalesce(redacted(text_or_empty()), "text"))
 
 
-def _scan(texts: pa.Array, reach: int) -> list[list[tuple]]:
+def _scan(texts: pa.Array, reach: int, whole_matches: bool = False) -> list[list[tuple]]:
     # One automaton over the whole batch rules out most texts before Python looks at any.
     suspects = pc.match_substring_regex(texts, _ANY_PART).to_pylist()
-    return [_link(_parts(texts[row].as_py()), reach) if suspect else [] for row, suspect in enumerate(suspects)]
+    return [
+        _link(_parts(texts[row].as_py(), whole_matches), reach) if suspect else []
+        for row, suspect in enumerate(suspects)
+    ]
 
 
 def _masked(text: str, spans: list[tuple], mask: str) -> str:
@@ -124,11 +129,11 @@ def _masked(text: str, spans: list[tuple], mask: str) -> str:
     return mask.join([*kept, text[done:]])
 
 
-def _parts(text: str) -> list[Part]:
+def _parts(text: str, whole_matches: bool = False) -> list[Part]:
     """All candidates of a text, by start."""
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
     candidates = [
-        Part(*match.span(1), bisect_left(breaks, match.start(1)), kind)
+        Part(*match.span(0 if whole_matches and kind.is_strong else 1), bisect_left(breaks, match.start(1)), kind)
         for kind, pattern in zip(KINDS, _PATTERNS)
         for match in pattern.finditer(text)
         if len(match[1]) >= kind.min_length and (kind.name != "key" or _looks_random(match[1]))

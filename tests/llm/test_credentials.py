@@ -19,9 +19,9 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -37,7 +37,7 @@ def parts_of(spark, texts):
 def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     result, expected = jobs.credential_spans(spark, data_dir), []
     for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text"):
-        listed = ",".join(":".join(map(str, span)) for span in strong_spans(text))
+        listed = ",".join(":".join(map(str, span)) for span in strong_spans(text, whole_matches=True))
         expected.append((doc_id, *map(listed.count, STRONG), hashlib.sha256(listed.encode()).hexdigest(), listed))
     only_strong = [
         (*row, ",".join(span for span in spans.split(",") if span.startswith(tuple(STRONG))))
@@ -47,6 +47,13 @@ def test_the_sample_corpus_matches_brute_force(spark, data_dir):
     assert "Exchange" not in physical_plan(result) and any(row[1] for row in expected)
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    documents(spark, [(1, f'😀 Token = "{ACCESS}" secret=short')]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:31,access:11:31"
+    expected = (1, 1, 1, 0, hashlib.sha256(listed.encode()).hexdigest(), f"{listed},password:40:45")
+    assert rows_of(jobs.credential_spans(spark, str(tmp_path))) == [expected]
+
+
 def test_strong_patterns_match_brute_force_on_jumbled_text(spark):
     rng = random.Random(2)
     pieces = ["token", "API_key", "paſſword", "=", ": ", '"', " ", "\n", "😀"]
