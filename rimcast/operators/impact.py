@@ -2,19 +2,24 @@
 
 A side's points per 100 possessions are modelled as the league's rate, plus the offensive effects of its players
 and the defensive effects of its opponents, each weighted by the player's share of the possessions. The effects are
-a ridge regression, solved by conjugate gradients without ever pairing players up. Tasks precondition it by solving
-blocks of neighbouring teams on their own, so that few steps over the whole table are needed.
+a ridge regression, solved by conjugate gradients without ever pairing players up.
+
+Players affect each other only if a chain of games links them, so the regression falls apart into independent groups.
+Those are packed into blocks of a bounded size, each of which a task solves outright. A group that is too large for a
+block is solved in steps over all its rows, which tasks precondition by solving blocks of neighbouring teams.
 """
 
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimcast.operators.box_scores import latest_revisions
 from rimcast.operators.games import first_logged
+from rimcast.operators.linkage import linked_groups
 from rimcast.operators.numbering import running_total
 from rimcast.operators.relational import join_apart
 from rimcast.operators.solver import conjugate_gradients
@@ -28,6 +33,7 @@ _ON_COURT = 5
 _SIDE = ["game_id", "team_id"]
 _EFFECT = [*PLAYER_SEASON, "is_defense"]
 _BLOCK_TOLERANCE = 1e-13
+_RATINGS = "player_id long, season string, games long, league_rate double, adj_offense double, adj_defense double"
 
 
 def adjusted_impact(
@@ -44,12 +50,72 @@ def adjusted_impact(
     """
     if not penalty > 0:
         raise ValueError("Without a positive penalty, teammates' effects cannot be told apart")
-    lines = materialize(latest_revisions(player_box_scores).where("poss > 0").select(*_SIDE, "player_id", "poss"))
-    sides = materialize(_sides(lines, logs, games))
-    seasons = broadcast_summary(sides.groupBy("season").agg(F.avg("rate").alias("league_rate")))
+    played = materialize(_played(latest_revisions(player_box_scores).where("poss > 0"), logs, games))
+    league_rate = F.expr("avg(sides[0].rate + sides[1].rate) / 2 AS league_rate")
+    seasons, blocks = broadcast_summary(played.groupBy("season").agg(league_rate)), _blocks(played, block_terms)
+
+    def games_of(anchors: DataFrame) -> DataFrame:
+        return join_apart(played, anchors, ["season", "anchor"]).join(seasons, "season")
+
+    packed = games_of(blocks.where("block IS NOT NULL")).select("season", "block", "league_rate", "sides")
+    solved = packed.groupBy("season", "block").applyInArrow(lambda block: _rate_block(block, penalty), _RATINGS)
+    if (too_large := blocks.where("block IS NULL")).isEmpty():
+        return solved
+    return solved.unionByName(_rate_in_steps(games_of(too_large), penalty, block_terms))
+
+
+def _played(lines: DataFrame, logs: DataFrame, games: DataFrame) -> DataFrame:
+    """Each usable game with its two ``sides``, and its lowest player id as its ``anchor``."""
+    points = first_logged(logs.select(*_SIDE, "pts", "row_ord"), both_teams=True).where("pts IS NOT NULL")
+    fielded = lines.groupBy(*_SIDE).agg(
+        (F.sum("poss") / _ON_COURT).alias("possessions"),
+        F.expr("collect_list(struct(player_id, poss)) FILTER (WHERE player_id IS NOT NULL) AS lines"),
+    )
+    side = F.expr("struct(team_id, possessions, 100D * pts / possessions AS rate, lines)")
+    paired = fielded.join(points, _SIDE).groupBy("game_id").agg(
+        F.count("*").alias("n"),
+        F.array(F.min(side), F.max(side)).alias("sides"),
+        F.min(F.array_min("lines.player_id")).alias("anchor"),
+    )
+    return paired.where("n = 2").drop("n").join(games.select("game_id", "season"), "game_id")
+
+
+def _blocks(played: DataFrame, block_terms: int) -> DataFrame:
+    """The ``block`` of each season's anchors. Linked games share one, or have null if they are too many for one."""
+    players = F.expr("concat(sides[0].lines.player_id, sides[1].lines.player_id)")
+    lines = played.select("season", F.col("anchor").alias("one"), F.explode(players).alias("player_id")).dropna()
+    links = lines.withColumn("other", F.min("one").over(Window.partitionBy(*PLAYER_SEASON)))
+    weights = played.groupBy("season", "anchor").agg(F.sum(2 * F.size(players)).alias("terms"))
+    linked = linked_groups(links, "season").withColumnRenamed("node", "anchor")
+    anchors = materialize(linked.join(weights, ["season", "anchor"]))
+    group = ["season", "group"]
+    groups = running_total(anchors.groupBy(group).agg(F.sum("terms").alias("terms")), group, "terms", "so_far")
+    blocks = groups.selectExpr(*group, f"IF(terms <= {block_terms}, so_far DIV {block_terms}, NULL) AS block")
+    return materialize(anchors.join(blocks, group).select("season", "anchor", "block"))
+
+
+def _rate_block(played: pa.Table, penalty: float) -> pa.Table:
+    """The ratings of the players in some games of one season, given that they play in no others."""
+    sides = played["sides"].combine_chunks().flatten()
+    lines, side = sides.field("lines").flatten(), sides.field("lines").value_parent_indices().to_numpy()
+    ids, player, games = np.unique(lines.field("player_id").to_numpy(), return_inverse=True, return_counts=True)
+    share = np.tile(lines.field("poss").to_numpy() / sides.field("possessions").to_numpy()[side], 2)
+    # The sides of a game follow each other, so the last bit of a side's number leads to its opponent.
+    scorer, effect = np.append(side, side ^ 1), np.append(player, player + len(ids))
+    season, league_rate = played["season"][0], played["league_rate"][0].as_py()
+    residual = np.bincount(effect, share * (sides.field("rate").to_numpy() - league_rate)[scorer])
+    offense, defense = league_rate + _solve(scorer, effect, share, penalty, residual).reshape(2, -1)
+    keys = {"player_id": ids, "season": pa.repeat(season, len(ids)), "games": games}
+    return pa.table(keys | {"league_rate": [league_rate] * len(ids), "adj_offense": offense, "adj_defense": defense})
+
+
+def _rate_in_steps(played: DataFrame, penalty: float, block_terms: int) -> DataFrame:
+    """Like ``_rate_block``, for any number of games."""
+    sides = played.selectExpr("*", "stack(2, sides[0], sides[1], sides[1], sides[0]) AS (own, opponent)")
+    lines = sides.select("game_id", "season", "league_rate", "own.*", "opponent", F.inline("own.lines"))
     both_ends = "stack(2, false, team_id, rate, true, opponent.team_id, opponent.rate) AS (is_defense, scorer, rate)"
-    terms = join_apart(lines, sides, _SIDE).selectExpr(*_SIDE, *PLAYER_SEASON, "poss / possessions AS share", both_ends)
-    terms = materialize(terms.join(seasons, "season"))
+    share = "poss / possessions AS share"
+    terms = materialize(lines.selectExpr(*_SIDE, *PLAYER_SEASON, "league_rate", share, both_ends))
 
     effects = terms.groupBy(*_EFFECT, "league_rate").agg(
         F.count("*").alias("games"),
@@ -70,17 +136,6 @@ def adjusted_impact(
     )
 
 
-def _sides(lines: DataFrame, logs: DataFrame, games: DataFrame) -> DataFrame:
-    """Both sides of each usable game: their ``possessions`` and ``rate``, and their ``opponent``."""
-    points = first_logged(logs.select(*_SIDE, "pts", "row_ord"), both_teams=True).where("pts IS NOT NULL")
-    played = lines.groupBy(*_SIDE).agg((F.sum("poss") / _ON_COURT).alias("possessions")).join(points, _SIDE)
-    side = F.expr("struct(team_id, possessions, 100D * pts / possessions AS rate)")
-    paired = played.groupBy("game_id").agg(F.count("*").alias("n"), F.min(side).alias("low"), F.max(side).alias("high"))
-    listed = paired.where("n = 2").join(games.select("game_id", "season"), "game_id")
-    both_ways = listed.selectExpr("game_id", "season", "stack(2, low, high, high, low) AS (own, opponent)")
-    return both_ways.select("game_id", "season", "own.*", "opponent")
-
-
 def _with_pull(terms: DataFrame, penalty: float, block_terms: int, state: DataFrame) -> DataFrame:
     # toDF gives the columns new identities, which Spark needs when both sides stem from one table.
     wanted, known = (
@@ -97,12 +152,20 @@ def _solve_block(effects: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
     """The effects that would cancel a block's residuals if all others stayed as they are."""
     side, share = terms.groupby(["game_id", "scorer"]).ngroup().to_numpy(), terms["share"].to_numpy()
     effect, diagonal = pd.Index(effects["unknown"]).get_indexer(terms["unknown"]), effects["diagonal"].to_numpy()
-    residual = direction = effects["residual"].to_numpy()
-    solution, enough = np.zeros(len(effects)), _BLOCK_TOLERANCE**2 * (residual @ residual)
+    return effects[["unknown"]].assign(scaled=_solve(side, effect, share, diagonal, effects["residual"].to_numpy()))
+
+
+def _solve(
+    side: np.ndarray, effect: np.ndarray, share: np.ndarray, diagonal: np.ndarray | float, residual: np.ndarray
+) -> np.ndarray:
+    """The effects that cancel ``residual``, where each term adds a ``share`` of an ``effect`` to a ``side``."""
+    solution, direction, enough = np.zeros(len(residual)), residual, _BLOCK_TOLERANCE**2 * (residual @ residual)
+    if not np.isfinite(enough):
+        raise ArithmeticError("The values are too large to solve for")
     while (energy := residual @ residual) > enough:
         changes = np.bincount(side, share * direction[effect])
-        image = np.bincount(effect, share * changes[side], len(effects)) + diagonal * direction
+        image = np.bincount(effect, share * changes[side], len(residual)) + diagonal * direction
         stride = energy / (direction @ image)
         solution, residual = solution + stride * direction, residual - stride * image
         direction = residual + (residual @ residual) / energy * direction
-    return effects[["unknown"]].assign(scaled=solution)
+    return solution

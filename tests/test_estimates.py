@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.operators import impact, sketches
+from rimcast.operators.linkage import linked_groups
 from rimcast.plans import games, games_sql, maintenance_sql
 from tests.support import assert_same_rows, frame, rows_of, run_sql, solve_pace
 
@@ -66,6 +67,37 @@ def test_adjusted_impact_is_the_same_when_a_season_spans_blocks_and_a_player_fit
     assert_same_rows(rows_of(solved), list(solve_impact(lines, points, penalty=3)))
 
 
+@pytest.mark.parametrize("long_circuit", [0, 12], ids=["all fit a block", "one does not"])
+def test_only_linked_players_who_fit_no_block_are_solved_in_steps(spark, monkeypatch, long_circuit):
+    def counting(unknowns, *arguments, solve=impact.conjugate_gradients):
+        stepped.update(row.player_id for row in unknowns.collect())
+        return solve(unknowns, *arguments)
+
+    # Team 0 fields another squad in every circuit.
+    lines = [
+        ("s", f"{100 * circuit + game:010d}", team, 10 * circuit + 2 * bool(team) + at, 20.0 + at * (game + circuit))
+        for circuit, n_games in enumerate([3, 4, 2, 5, long_circuit], 1)
+        for game in range(n_games)
+        for team in (0, circuit)
+        for at in range(1 if n_games > 5 else 2)
+    ]
+    points, stepped = {line[1:3]: 80 + 7 * at % 31 for at, line in enumerate(lines)}, set()
+    boxes = frame(spark, schemas.PLAYER_BOX_SCORES, [line[1:] for line in lines])
+    logs = frame(spark, schemas.GAME_LOGS, [(0, *side, None, "s", None, pts) for side, pts in points.items()])
+    monkeypatch.setattr(impact, "conjugate_gradients", counting)
+    solved = impact.adjusted_impact(boxes, logs, logs.where("team_id = 0"), block_terms=44)
+    assert_same_rows(rows_of(solved), list(solve_impact(lines, points)))
+    assert stepped == ({50, 52} if long_circuit else set())
+
+
+def test_a_chain_of_links_is_one_group_within_its_season(spark):
+    links = [("a", node, node + 1) for node in range(20) if node != 7] + [("b", 7, 8), ("b", 9, 9)]
+    table, groups = frame(spark, {"season": "string", "one": "bigint", "other": "bigint"}, links), defaultdict(list)
+    for season, node, group in sorted(linked_groups(table, "season").collect()):
+        groups[season, group].append(node)
+    assert list(groups.values()) == [list(range(8)), list(range(8, 21)), [7, 8], [9]]
+
+
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
     boxes = run_sql(folder, games_sql.PLAYER_BOXES_BY_SEASON).to_pandas()
     values = boxes.melt("season", list(sketches.RATE_METRICS)).dropna().groupby(["season", "variable"])["value"]
