@@ -214,12 +214,15 @@ def _update_inputs(league: League, inputs: InputStores, season_backlog: Backlog,
         logged = materialize(season_backlog.among(inputs.logs.table.read()).select("game_id").distinct())
         if n_logged := logged.count():
             inputs.list_games(broadcast_keys(logged, n_logged), league.settings.window)
-            # An earlier response may belong to a game that has only now been logged.
-            concerned = logged.union(with_padded_ids(game_responses).select("game_id"))
-            game_responses = with_padded_ids(league[schemas.BOX_PAYLOADS]).join(concerned, "game_id", "left_semi")
     if n_logged or box_backlog.extent.size:
         updated = replace(league, given=inputs.read())
-        inputs.boxes.load(updated.filed_games, game_responses)
+        games = updated.filed_games
+        if n_logged:
+            # An earlier response may belong to a game that has only now been logged. Narrowing down the games
+            # instead of the responses keeps their bodies out of this join.
+            concerned = logged.union(with_padded_ids(game_responses).select("game_id"))
+            games, game_responses = games.join(concerned, "game_id", "left_semi"), league[schemas.BOX_PAYLOADS]
+        inputs.boxes.load(games, game_responses)
         loaded = box_backlog.among(inputs.boxes.read()).select("game_id").distinct()
         touched.append(updated.games.join(loaded, "game_id"))
     return set(inputs.games.partitions_of(stack(rows.select("season") for rows in touched))) if touched else set()

@@ -13,8 +13,8 @@ from rimcast.functions.numbers import finite
 from rimcast.operators import box_scores, history
 from rimcast.operators.games import clean_games, game_seasons, unloaded_games, with_padded_ids
 from rimcast.operators.numbering import number_rows
-from rimcast.operators.relational import first_per_key, last_per_key, stack
-from rimcast.runtime import broadcast_keys, materialize, run_together, spread
+from rimcast.operators.relational import first_per_key, last_per_key, screen, stack
+from rimcast.runtime import broadcast_keys, fits_broadcast, materialize, run_together, spread
 from rimcast.settings import GameWindow, SeasonRange
 from rimcast.sources.cells import accepted, rejected
 from rimcast.sources.layered import LayeredTable
@@ -91,7 +91,12 @@ class BoxScoreStore:
         given = ((self.players, player_box_scores), (self.teams, team_box_scores))
         if copies := [(table, box_scores.normalized(rows)) for table, rows in given if not table.exists()]:
             seasons = materialize(logged.select("game_id", "season"))
-            seasons = broadcast_keys(seasons, seasons.count())
+            # The box scores are shuffled once: by season, or else to meet a list of games that is too long to send.
+            if fits_broadcast(seasons.count()):
+                seasons = F.broadcast(seasons)
+            else:
+                seasons = seasons.hint("shuffle_hash")
+                copies = [(table.without_shuffle(), rows) for table, rows in copies]
             run_together(partial(table.start_from, rows.join(seasons, "game_id", "left")) for table, rows in copies)
 
     def covering(self, seasons: Collection[str]) -> list[DataFrame]:
@@ -163,7 +168,9 @@ class TotalsStore:
         if not seasons:
             return
         fetched_keys = broadcast_keys(fetched.select(key).distinct(), seasons.total())
-        rivals = self.table.read_partitions(seasons).join(fetched_keys, key, "left_semi")
+        stored = self.table.read_partitions(seasons)
+        suspects = stored if fits_broadcast(seasons.total()) else screen(stored, fetched, key)
+        rivals = suspects.join(fetched_keys, key, "left_semi")
         original = F.expr("any(outcome != 'inserted') AS original")
         # A fetched row has no outcome yet, so it loses to its own stored copy.
         winners = last_per_key(stack([rivals, fetched]), key, [*FETCH_ORDER, "outcome"], original)

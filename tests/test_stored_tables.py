@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rimcast import schemas
+from rimcast import runtime, schemas
+from rimcast.operators import rates
 from rimcast.plans import exchange, exchange_sql, ingest, ingest_sql, maintenance, maintenance_sql
 from rimcast.settings import SeasonRange
 from rimcast.sources import folders
@@ -346,3 +347,37 @@ def test_a_refresh_reads_only_the_seasons_with_news(spark, event_log, tmp_path):
     assert refresh("first") > bulk
     assert refresh("news", **news) < bulk / 3
     assert refresh("idle", **news) < 2 * len(tables["player_totals"])
+
+
+BULK_GAMES, BULK_ROWS = 600, 24_000
+
+
+@pytest.fixture
+def bulk_tables(spark, monkeypatch):
+    """A league with too many games to broadcast, in which each game counts for a quarter of its box scores."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_KEYS", 10)
+    boxes = [
+        dict(game_id=str(row // 40), team_id=row % 4, player_id=row % 40, pie=row % 40, loaded_at=awkward.START)
+        for row in range(BULK_ROWS)
+    ]
+    logs = [(game, f"{game:010d}", 1, "2010-01-05", "2009-10") for game in range(BULK_GAMES)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield {"game_logs": logs, "player_box_scores": boxes}
+
+
+def shuffled_rows(metrics):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for own in metrics.values() for task in own)
+
+
+def test_box_scores_are_shuffled_once_to_be_stored_and_only_those_that_count_to_be_rated(
+    spark, event_log, tmp_path, bulk_tables
+):
+    logs, boxes = (frame(spark, one, bulk_tables[one.name]) for one in (schemas.GAME_LOGS, schemas.PLAYER_BOX_SCORES))
+    store = BoxScoreStore.in_folder(spark, str(tmp_path))
+    with task_metrics(spark, event_log) as storing:
+        store.start_from(boxes, frame(spark, schemas.TEAM_BOX_SCORES, []), logs)
+    with task_metrics(spark, event_log) as rating:
+        rated = rows_of(rates.player_rates(store.covering(["2009-10"])[0], logs), "player_id", "box_rows", "pie")
+    assert_same_rows(rated, [(player, BULK_GAMES, float(player)) for player in range(1, 40, 4)])
+    assert store.players.read_partitions(["2009-10"]).count() == BULK_ROWS
+    assert shuffled_rows(storing) < 1.2 * BULK_ROWS and shuffled_rows(rating) < 0.5 * BULK_ROWS
