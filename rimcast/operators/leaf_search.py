@@ -1,7 +1,8 @@
 """The nearest neighbours within one box of candidates, found by visiting few of its leaves.
 
-The box is turned to its principal axes. Along those, correlated features leave little empty room in the bounds of
-a leaf, so most leaves lie provably beyond a query's k-th neighbour. Distances come from the coordinates as given.
+The box is turned to its principal axes and halved again and again. Along those axes, correlated features leave little
+empty room in the bounds of a part, so most parts lie provably beyond a query's k-th neighbour. The turned coordinates
+only rule candidates out; distances come from the coordinates as given.
 """
 
 from typing import NamedTuple
@@ -10,8 +11,14 @@ import numpy as np
 
 LEAF_ROWS = 16
 
-# Bounds are computed from turned coordinates, with this much room for their rounding error.
-_ROUNDING_ROOM = 1e-9
+# A large box gets larger leaves, as one matrix product is cheaper than many small steps.
+_MAX_LEAVES = 512
+
+# Parts with at most this many leaves are searched first by the queries inside them, to get tight limits.
+_NEARBY_LEAVES = 16
+
+# Squared distances between turned coordinates get this much room for their rounding error.
+_ROUNDING_ROOM = 1e-11
 _PAIRS_PER_STEP = 1 << 18
 
 
@@ -24,56 +31,109 @@ class Matches(NamedTuple):
     n_compared: int
 
 
+class _Part(NamedTuple):
+    """Some candidates and their bounds. Unless it is a leaf, its ``halves`` follow each other along ``axis``."""
+
+    rows: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    axis: int = 0
+    halves: tuple["_Part", ...] = ()
+
+
 def nearest_pairs(
     queries: np.ndarray, candidates: np.ndarray, owners: tuple[np.ndarray, np.ndarray], radii: np.ndarray, k: int
 ) -> Matches:
     """Each query's ``k`` nearest candidates of another owner within its radius. Ties go to the earlier candidate."""
-    centre = candidates.mean(axis=0)
-    _, principal_axes = np.linalg.eigh((candidates - centre).T @ (candidates - centre))
-    asking, offered = ((points - centre) @ principal_axes for points in (queries, candidates))
-    leaves = _leaves(offered, np.arange(len(candidates)))
-    gaps = np.column_stack([_gaps(asking, offered[leaf]) for leaf in leaves])
-    gaps -= _ROUNDING_ROOM * (np.abs(asking).max(axis=1, keepdims=True) + np.abs(offered).max())
-    nearest_first = np.argsort(gaps, axis=1)
-    gaps = np.take_along_axis(gaps, nearest_first, axis=1)
-    members = np.array([np.pad(leaf, (0, LEAF_ROWS - len(leaf)), constant_values=-1) for leaf in leaves])
-
-    best, limits = Matches(np.empty(0, int), np.empty(0, int), np.empty(0), gaps.size), radii.copy()
-    visited, most = 0, max(_PAIRS_PER_STEP // (LEAF_ROWS * len(queries)), 1)
-    while visited < len(leaves):
-        # Each wave of leaves tightens the limits for the next.
-        wave = slice(visited, visited + min(visited // 2 + 1, most))
-        query, turn = np.nonzero(gaps[:, wave] <= limits[:, None])
-        query, match = np.repeat(query, LEAF_ROWS), members[nearest_first[:, wave][query, turn]].ravel()
-        is_allowed = (match >= 0) & (owners[0][query] != owners[1][match])
-        query, match, visited = query[is_allowed], match[is_allowed], wave.stop
-        distance = np.sqrt(sum(((queries[query] - candidates[match]) ** 2).T))
-        is_near = distance <= limits[query]
-        best = _best_of(best, Matches(query[is_near], match[is_near], distance[is_near], len(distance)), k)
-        is_last = _places(best.query) == k - 1
-        limits[best.query[is_last]] = best.distance[is_last]
-    return best
-
-
-def _leaves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    if len(rows) <= LEAF_ROWS:
-        return [rows]
-    ordered = rows[np.argsort(points[rows, points[rows].var(axis=0).argmax()], kind="stable")]
-    cut = -(-len(rows) // (2 * LEAF_ROWS)) * LEAF_ROWS
-    return _leaves(points, ordered[:cut]) + _leaves(points, ordered[cut:])
-
-
-def _gaps(points: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-    """How far each point lies from the bounds of a leaf."""
-    return np.linalg.norm(points - points.clip(leaf.min(axis=0), leaf.max(axis=0)), axis=1)
-
-
-def _best_of(one: Matches, other: Matches, k: int) -> Matches:
-    query, match, distance = map(np.append, one[:3], other[:3])
-    order = np.lexsort((match, distance, query))
-    chosen = order[_places(query[order]) < k]
-    return Matches(query[chosen], match[chosen], distance[chosen], one.n_compared + other.n_compared)
-
-
-def _places(sorted_queries: np.ndarray) -> np.ndarray:
-    return np.arange(len(sorted_queries)) - np.searchsorted(sorted_queries, sorted_queries)
+    search, everyone = _Search(queries, candidates, owners, radii, k), np.arange(len(queries))
+    leaf_rows = max(LEAF_ROWS, -(-len(candidates) // _MAX_LEAVES))
+    box = _halve(search.offered, np.arange(len(candidates)), leaf_rows)
+    search.start_nearby(box, everyone, _NEARBY_LEAVES * leaf_rows)
+    search.visit(box, everyone)
+    query, place = np.nonzero(search.matches < len(candidates))
+    return Matches(query, search.matches[query, place], search.distances[query, place], search.n_compared)
+
+
+def _halve(points: np.ndarray, rows: np.ndarray, leaf_rows: int) -> _Part:
+    own = points[rows]
+    if len(rows) <= leaf_rows:
+        return _Part(rows, own.min(axis=0), own.max(axis=0))
+    axis, cut = own.var(axis=0).argmax(), -(-len(rows) // (2 * leaf_rows)) * leaf_rows
+    ordered = rows[np.argpartition(own[:, axis], cut)]
+    lower, upper = _halve(points, ordered[:cut], leaf_rows), _halve(points, ordered[cut:], leaf_rows)
+    return _Part(rows, np.minimum(lower.low, upper.low), np.maximum(lower.high, upper.high), axis, (lower, upper))
+
+
+class _Search:
+    """Each query's best matches so far. A place that is still open lies at the radius, after the last candidate."""
+
+    def __init__(
+        self, queries: np.ndarray, candidates: np.ndarray, owners: tuple[np.ndarray, ...], radii: np.ndarray, k: int
+    ) -> None:
+        centre = candidates.mean(axis=0)
+        _, principal_axes = np.linalg.eigh((candidates - centre).T @ (candidates - centre))
+        self.queries, self.candidates, self.owners, self.k = queries, candidates, owners, k
+        self.asking, self.offered = ((points - centre) @ principal_axes for points in (queries, candidates))
+        self.room = _ROUNDING_ROOM * (_squares(self.asking) + _squares(self.offered).max())
+        self.matches = np.full((len(queries), k), len(candidates))
+        self.distances = np.repeat(radii[:, None], k, axis=1)
+        self.started_in: dict[int, np.ndarray] = {}
+        self.n_compared = 0
+
+    def start_nearby(self, part: _Part, query: np.ndarray, nearby_rows: int) -> None:
+        """Let each query search the part of at most ``nearby_rows`` that it lies in."""
+        if len(part.rows) <= nearby_rows:
+            self.visit(part, query)
+            self.started_in[id(part)] = query
+            return
+        lower, upper = part.halves
+        is_lower = self.asking[query, part.axis] < upper.low[part.axis]
+        self.start_nearby(lower, query[is_lower], nearby_rows)
+        self.start_nearby(upper, query[~is_lower], nearby_rows)
+
+    def visit(self, part: _Part, query: np.ndarray) -> None:
+        """Search a part for those queries that have not done so yet and can still find a better match in it."""
+        if id(part) in self.started_in:
+            query = np.setdiff1d(query, self.started_in[id(part)], assume_unique=True)
+        points = self.asking.take(query, axis=0)
+        self.n_compared += len(query)
+        query = query[_squares(points - np.minimum(np.maximum(points, part.low), part.high)) <= self._reach(query)]
+        if not len(query):
+            return
+        for half in part.halves:
+            self.visit(half, query)
+        if not part.halves:
+            step = max(_PAIRS_PER_STEP // len(part.rows), 1)
+            for start in range(0, len(query), step):
+                self._compare(query[start : start + step], part.rows)
+
+    def _reach(self, query: np.ndarray) -> np.ndarray:
+        return self.distances[query, -1] ** 2 + self.room[query]
+
+    def _compare(self, query: np.ndarray, leaf: np.ndarray) -> None:
+        points, members = self.asking[query], self.offered[leaf]
+        # The squared distances, less the query's own square.
+        rough, reach = points @ (-2 * members.T), self._reach(query) - _squares(points)
+        rough += _squares(members)
+        self.n_compared += rough.size
+        pairs = np.flatnonzero(rough <= reach[:, None])
+        if len(pairs) > 2 * self.k * len(query):
+            rough[self.owners[0][query, None] == self.owners[1][leaf]] = np.inf
+            reach = np.minimum(reach, np.partition(rough, self.k - 1)[:, self.k - 1] + self.room[query])
+            pairs = np.flatnonzero(rough <= reach[:, None])
+        query, match = query[pairs // len(leaf)], leaf[pairs % len(leaf)]
+        is_allowed = self.owners[0][query] != self.owners[1][match]
+        if is_allowed.any():
+            self._keep_best(query[is_allowed], match[is_allowed])
+
+    def _keep_best(self, query: np.ndarray, match: np.ndarray) -> None:
+        distance, changed = np.sqrt(sum(((self.queries[query] - self.candidates[match]) ** 2).T)), np.unique(query)
+        query, match = np.append(query, np.repeat(changed, self.k)), np.append(match, self.matches[changed])
+        distance = np.append(distance, self.distances[changed])
+        order = np.lexsort((match, distance, query))
+        best = order[np.searchsorted(query[order], changed)[:, None] + np.arange(self.k)]
+        self.matches[changed], self.distances[changed] = match[best], distance[best]
+
+
+def _squares(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)

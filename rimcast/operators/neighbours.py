@@ -4,6 +4,9 @@ Space is cut, level by level, into boxes that hold a bounded number of candidate
 searches the box that it lies in, which gives an upper bound on its k-th distance, and then only the
 other boxes whose candidates extend to within that distance. Boxes are found by equi-joins. Inside a box the
 same is done once more, with small leaves along its principal axes; see ``leaf_search``.
+
+A query is shuffled once for every box that it visits. Boxes therefore grow with the table, as far as a task
+can hold them, instead of becoming more.
 """
 
 from collections.abc import Sequence
@@ -22,6 +25,7 @@ from rimcast.runtime import broadcast_summary, materialize
 from rimcast.schemas import ddl
 
 BOX_ROWS = 4096
+MAX_BOX_ROWS = 1 << 19
 QUERIES_PER_LANE = 2048
 
 # One level cuts a box in two this many times over, going by a sample of this many of its points.
@@ -53,19 +57,23 @@ def nearest_neighbours(
     candidates: DataFrame,
     space: Space,
     k: int,
-    box_rows: int = BOX_ROWS,
+    box_rows: int | None = None,
     compared: Accumulator | None = None,
 ) -> DataFrame:
     """The ``k`` nearest candidates of each query by Euclidean distance; ties go to the lower owner.
 
     Each owner may occur once among the queries. The result has the query's owner, ``place``,
     ``distance`` and the candidate's other columns prefixed with ``match_``. ``compared`` counts the distances
-    that the search computes.
+    that the search computes. ``box_rows`` fixes the most candidates in a box, and has no effect on the result.
     """
-    boxed, levels = _build_boxes(_thin_copies(candidates, space, k), space, box_rows)
+    boxed = _at_root(_thin_copies(candidates, space, k))
+    # Twice the size of the parts that a single level makes.
+    box_rows = box_rows or min(max(2 * boxed.count() >> _CUTS_PER_LEVEL, BOX_ROWS), MAX_BOX_ROWS)
+    boxed, levels = _build_boxes(boxed, space, box_rows)
+    lane_rows = max(box_rows // 2, QUERIES_PER_LANE)
     starting = _at_root(queries.select(space.owner, *space.axes, F.lit(np.inf).alias("radius")))
     at_home = _descend(starting, levels, _contains(space))
-    found = _search(at_home, boxed, space, k, compared)
+    found = _search(at_home, boxed, space, k, lane_rows, compared)
     if levels:
         found = materialize(found)
         # A query that found too few candidates at home keeps its infinite radius and looks everywhere.
@@ -74,7 +82,7 @@ def nearest_neighbours(
         setting_out = _at_root(bounded.withColumnRenamed("box", "home"))
         visits = _descend(setting_out, _extents(boxed, len(levels), space), _within_radius(space))
         away = visits.where("box != home").select(at_home.columns)
-        found = stack([found, _search(away, boxed, space, k, compared)])
+        found = stack([found, _search(away, boxed, space, k, lane_rows, compared)])
     return top_per_group(found, [space.owner], found.columns[1:], k)
 
 
@@ -100,14 +108,14 @@ def _build_boxes(candidates: DataFrame, space: Space, box_rows: int) -> tuple[Da
         parts = pd.DataFrame(_cut_in_two(points, -bound, bound, enough, _CUTS_PER_LEVEL), columns=space.bounds)
         return parts.assign(cut_box=sample["box"].iloc[0], part=parts.index)
 
-    boxed, levels, crowding = _at_root(candidates), [], None
+    boxed, levels, crowding = candidates, [], None
     while True:
         crowded = broadcast_summary(boxed.groupBy("box").count().where(F.col("count") > box_rows))
         before, crowding = crowding, tuple(crowded.agg(F.count("*"), F.sum("count")).first())
         # Copies of one point cannot be parted, so a level may also end the loop by changing nothing.
         if not crowding[0] or crowding == before:
             return boxed, levels
-        drawn = uniform_draw(len(levels), *candidates.columns) * F.col("count") < _SAMPLE_ROWS
+        drawn = uniform_draw(len(levels), *candidates.drop("box").columns) * F.col("count") < _SAMPLE_ROWS
         samples = boxed.join(crowded, "box").where(drawn).select("box", "count", *space.axes).groupBy("box")
         level = samples.applyInPandas(cut, f"cut_box string, part int, {ddl(dict.fromkeys(space.bounds, 'double'))}")
         levels.append(broadcast_summary(level))
@@ -162,7 +170,9 @@ def _within_radius(space: Space) -> Column:
     return F.expr(f"sqrt({' + '.join(gaps)})") <= F.col("radius") * (1 + _ROUNDING_ROOM)
 
 
-def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int, compared: Accumulator | None) -> DataFrame:
+def _search(
+    visits: DataFrame, boxed: DataFrame, space: Space, k: int, lane_rows: int, compared: Accumulator | None
+) -> DataFrame:
     """The ``k`` best matches of each query, up to its ``radius``, within each box that it visits.
 
     A box with many visitors is copied to several lanes, so that no task gets more than its share.
@@ -181,7 +191,7 @@ def _search(visits: DataFrame, boxed: DataFrame, space: Space, k: int, compared:
         matches = candidates[carried].iloc[match].add_prefix("match_")
         return matches.assign(**{owner: queries[owner].to_numpy()[query], "distance": distance})
 
-    lanes = broadcast_summary(visits.groupBy("box").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("lanes")))
+    lanes = broadcast_summary(visits.groupBy("box").agg(F.ceil(F.count("*") / lane_rows).alias("lanes")))
     asking = visits.join(lanes, "box").withColumn("lane", F.pmod(F.xxhash64(owner), "lanes"))
     offered = boxed.join(lanes, "box").withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     # The search is heavy for its bytes, so a fixed number of tasks keeps Spark from merging them.

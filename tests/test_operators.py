@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimcast import schemas
-from rimcast.operators import numbering, pace, relational, statistics
+from rimcast.operators import neighbours, numbering, pace, relational, statistics
+from rimcast.operators.leaf_search import nearest_pairs
 from rimcast.operators.neighbours import Space, nearest_neighbours
 from rimcast.operators.running import running_means
 from rimcast.operators.spelling import similar_spellings
@@ -175,6 +176,30 @@ def test_neighbours_in_twelve_dimensions_are_exact_across_many_boxes(spark):
     assert_same_rows(rows_of(found, "id", "place", "match_id"), expected)
 
 
+def test_more_candidates_make_larger_boxes_and_no_more_visits(spark, monkeypatch):
+    def counting(visits, *arguments, search=neighbours._search):
+        visited.append(visits.count())
+        return search(visits, *arguments)
+
+    points, axes, visited = np.random.default_rng(7).normal(size=(9000, 8)), [f"axis{at}" for at in range(8)], []
+    table = frame(spark, {"id": "bigint"} | dict.fromkeys(axes, "double"), zip(range(9000), *points.T))
+    monkeypatch.setattr(neighbours, "BOX_ROWS", 16)
+    monkeypatch.setattr(neighbours, "_search", counting)
+    found = nearest_neighbours(table.where("id < 50"), table.where("id >= 50"), Space(axes, "id"), 5)
+    nearest = 50 + np.linalg.norm(points[:50, None] - points[50:], axis=2).argsort(axis=1)[:, :5]
+    expected = [(key, place, int(match)) for key in range(50) for place, match in enumerate(nearest[key], 1)]
+    assert_same_rows(rows_of(found, "id", "place", "match_id"), expected)
+    assert 4 * 50 < sum(visited) <= 64 * 50
+
+
+def test_a_large_box_is_searched_exactly_despite_ties_and_shared_owners():
+    points, owners = np.random.default_rng(8).integers(12, size=(40_000, 4)) + 1e6, np.arange(40_000) % 7
+    found = nearest_pairs(points[:60], points, (owners[:60], owners), np.full(60, np.inf), 5)
+    distances = np.where(owners[:60, None] == owners, np.inf, np.linalg.norm(points[:60, None] - points, axis=2))
+    assert np.array_equal(found.candidate, distances.argsort(axis=1, kind="stable")[:, :5].ravel())
+    assert found.n_compared < 60 * 1500
+
+
 def test_pace_effects_solve_their_system(spark):
     rng = random.Random(6)
     pairs = [[0, rng.randrange(1, 7)] if number % 3 else rng.sample(range(7), 2) for number in range(90)]
