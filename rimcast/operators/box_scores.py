@@ -20,9 +20,14 @@ def normalized(box_scores: DataFrame) -> DataFrame:
     return with_padded_ids(box_scores).withColumns(all_finite(doubles))
 
 
-def latest_revisions(player_box_scores: DataFrame) -> DataFrame:
-    """The last-loaded row of each game and player, and the number of ``copies`` that it stands for."""
+def latest_revisions(player_box_scores: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """The last-loaded row of each game and player, and the number of ``copies`` that it stands for.
+
+    ``games``, with one row per game, adds its columns. It is joined first, so that one shuffle serves both steps.
+    """
     rows = normalized(player_box_scores).select(*GAME_PLAYER, "loaded_at", *COMPARED)
+    if games is not None:
+        rows = rows.join(games, "game_id", "left")
     return last_per_key(rows, GAME_PLAYER, ["loaded_at", *COMPARED], F.count("*").alias("copies")).drop("loaded_at")
 
 

@@ -79,19 +79,22 @@ def box_score_compaction(spark: SparkSession, data_dir: str, output_dir: str | N
 def box_score_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the compacted games that were fetched again, and report the players whose rows that changed."""
     league, table = League(spark, data_dir), _compact_table(spark, output_dir)
+    if not table.exists():
+        table.start_from(_compacted(league))
 
-    def refetch() -> DataFrame:
-        rows = accepted(payloads.box_rows(spread(league[schemas.BOX_PAYLOADS], "payload_id")))
-        return materialize(box_scores.refetched_players(materialize(rows.where("target = 'player'").drop("note"))))
+    # Most responses are for games that are not stored, and most stored games have none. So the ids meet first.
+    responses, stored = with_padded_ids(league[schemas.BOX_PAYLOADS]), table.read()
+    fetched = responses.select("game_id").distinct()
+    games = materialize(stored.select("game_id", "season").distinct().join(fetched, "game_id"))
+    games = broadcast_keys(games, games.count())
 
-    def compact() -> None:
-        if not table.exists():
-            table.start_from(_compacted(league))
+    def refetch() -> DataFrame:
+        rows = accepted(payloads.box_rows(spread(responses, "payload_id").join(games, "game_id", "left_semi")))
+        refetched = box_scores.refetched_players(materialize(rows.where("target = 'player'").drop("note")))
+        return materialize(refetched.join(games, "game_id"))
 
-    refetched, _ = run_together([refetch, compact])
-    games = materialize(refetched.select("game_id").distinct())
-    old = materialize(table.read().join(broadcast_keys(games, games.count()), "game_id", "left_semi"))
-    new = materialize(refetched.join(old.select("game_id", "season").distinct(), "game_id"))
+    new, answered = run_together([refetch, partial(materialize, stored.join(games, "game_id", "left_semi"))])
+    old = answered.join(new.select("game_id").distinct(), "game_id", "left_semi")
     report = materialize(box_scores.differences(old, new))
     corrected = new.join(report.select("game_id").distinct(), "game_id", "left_semi")
     table.upsert(corrected.withColumn("copies", F.lit(1)), ["game_id"])
@@ -108,7 +111,7 @@ def _compact_table(spark: SparkSession, output_dir: str | None) -> PartitionedTa
 
 
 def _compacted(league: League) -> DataFrame:
-    return box_scores.latest_revisions(league[schemas.PLAYER_BOX_SCORES]).join(league.game_seasons, "game_id", "left")
+    return box_scores.latest_revisions(league[schemas.PLAYER_BOX_SCORES], league.game_seasons.hint("shuffle_hash"))
 
 
 def player_totals_upsert(

@@ -381,3 +381,15 @@ def test_box_scores_are_shuffled_once_to_be_stored_and_only_those_that_count_to_
     assert_same_rows(rated, [(player, BULK_GAMES, float(player)) for player in range(1, 40, 4)])
     assert store.players.read_partitions(["2009-10"]).count() == BULK_ROWS
     assert shuffled_rows(storing) < 1.2 * BULK_ROWS and shuffled_rows(rating) < 0.5 * BULK_ROWS
+
+
+def test_corrections_do_not_shuffle_the_games_that_stay(spark, event_log, tmp_path, bulk_tables):
+    landed = [box_payload(game, game, range(30)) for game in range(BULK_GAMES - 2, BULK_GAMES + 20)]
+    data, output = write_tables(tmp_path / "data", bulk_tables | {"box_payloads": landed}), str(tmp_path / "out")
+    with task_metrics(spark, event_log) as compacting:
+        maintenance.box_score_compaction(spark, data, output)
+    with task_metrics(spark, event_log) as correcting:
+        outcomes = rows_of(maintenance.box_score_corrections(spark, data, output), "outcome")
+    assert outcomes == 60 * [("changed",)] + 20 * [("removed",)]
+    assert spark.read.parquet(f"{output}/stored/compact_player_box_scores.parquet").count() == BULK_ROWS - 20
+    assert shuffled_rows(compacting) < 2.2 * BULK_ROWS and shuffled_rows(correcting) < 0.2 * BULK_ROWS
