@@ -5,67 +5,25 @@ tree, every split credits its feature with the change in that value.
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.models.forest import SelectionForest
+from rimcast.models.trees import Trees
 
 _PATHS_PER_STEP = 1_000_000
 
 
-class Trees(NamedTuple):
-    """The nodes of all trees. ``left`` and ``right`` are positions in these arrays, and a leaf's ``feature`` is -1."""
-
-    roots: np.ndarray
-    value: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-
-    @classmethod
-    def read(cls, spark: SparkSession, forest_path: str) -> "Trees":
-        """Read Spark ML's table of nodes, whose size the forest's ``max_training_rows`` bounds."""
-        stored = spark.read.option("basePath", forest_path).parquet(f"{forest_path}/grove=*/data")
-        nodes = stored.select("grove", "treeID", "nodeData.*").selectExpr(
-            "grove",
-            "treeID",
-            "id",
-            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS value",
-            "split.featureIndex",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "leftChild",
-            "rightChild",
-        )
-        ordered = nodes.toArrow().sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
-        _, _, number, value, feature, threshold, left, right = (column.to_numpy() for column in ordered.columns)
-        root = np.arange(len(number)) - number
-        return cls(np.unique(root), value, feature, threshold, root + left, root + right)
-
-    def credits(self, inputs: np.ndarray) -> np.ndarray:
-        """For each row of feature values, the credit of every feature, averaged over the trees."""
-        row, node = np.repeat(np.arange(len(inputs)), len(self.roots)), np.tile(self.roots, len(inputs))
-        totals = np.zeros(inputs.shape)
-        while (is_split := self.feature[node] >= 0).any():
-            row, node = row[is_split], node[is_split]
-            feature = self.feature[node]
-            child = np.where(inputs[row, feature] <= self.threshold[node], self.left[node], self.right[node])
-            np.add.at(totals, (row, feature), self.value[child] - self.value[node])
-            node = child
-        return totals / max(len(self.roots), 1)
-
-
 def explain(forest_path: str, rows: DataFrame) -> DataFrame:
     """One row per training-table row and feature, with its ``contribution`` and its ``place`` by size.
 
     A row's contributions and the ``base_rate`` add up to its ``probability``.
     """
     spark, forest = rows.sparkSession, SelectionForest.load(forest_path)
-    trees = Trees.read(spark, forest_path) if forest.has_trees else Trees(*np.zeros((6, 0), int))
+    trees = forest.trees
     shipped, n_features = spark.sparkContext.broadcast(tuple(trees)), len(forest.features)
 
     @F.arrow_udf("array<double>")

@@ -1,8 +1,19 @@
 """Scoring player-seasons that are delivered in many small files."""
 
+from pathlib import Path
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+
+from rimcast import schemas
+from rimcast.models.forest import SelectionForest
+from rimcast.models.trees import Trees
 from rimcast.plans import exchange_sql, handover
+from rimcast.settings import ModelSettings
+from rimcast.sources import deliveries
+from rimcast.sources.cells import accepted
 from tests import awkward
-from tests.support import rows_of, run_sql, write_tables
+from tests.support import configured, frame, rows_of, run_sql, task_metrics, write_tables
 
 
 def test_many_delivered_files_are_scored_through_few_stored_ones(spark, tmp_path):
@@ -13,3 +24,70 @@ def test_many_delivered_files_are_scored_through_few_stored_ones(spark, tmp_path
     expected = rows_of(run_sql(data, exchange_sql.RATINGS_FROM_CSV), "player_id", "season")
     assert expected and rows_of(scored, "player_id", "season") == expected
     assert len(list((tmp_path / "out" / "delivered").rglob("part-*"))) <= 5 * cores
+
+
+def test_rows_are_scored_in_batches_with_exactly_the_votes_of_spark_ml(spark, tmp_path):
+    rows = spark.range(600).selectExpr(
+        "id AS player_id",
+        "'2020-21' AS season",
+        "nullif(id % 50, 7) AS pts",
+        "sin(id) AS ws",
+        "int(pmod(hash(id), 100) < id % 50) AS selected",
+    )
+    fitted = SelectionForest.fit(rows, ModelSettings(features=("ws", "pts"), trees=30, max_depth=6))
+    voted = fitted.preparation.transform(rows)
+    for grove in fitted.groves:
+        voted = grove.transform(voted).drop("probability", "prediction")
+    votes = sum(vector_to_array(grove.getRawPredictionCol())[1] for grove in fitted.groves)
+    expected = dict(voted.select("player_id", votes / 30).collect())
+    assert len(set(expected.values())) > 100
+
+    fitted.save(str(tmp_path / "forest"))
+    for forest in (fitted, SelectionForest.load(str(tmp_path / "forest"))):
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "32"}):
+            scored = forest.score(rows).select("player_id", "probability")
+            assert dict(scored.collect()) == expected
+        assert "ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_value_at_the_threshold_goes_left_and_a_tree_may_be_a_single_leaf():
+    trees = Trees(
+        roots=np.array([0, 3]),
+        groves=np.array([0, 1]),
+        value=np.array([0.5, 0.0, 1.0, 0.5]),
+        feature=np.array([1, -1, -1, -1]),
+        threshold=np.array([2.0, 0.0, 0.0, 0.0]),
+        left=np.array([1, -1, -1, -1]),
+        right=np.array([2, -1, -1, -1]),
+    )
+    assert trees.probabilities(np.array([[9.0, 2.0], [0.0, 2.5], [9.0, -np.inf]])).tolist() == [0.25, 0.75, 0.25]
+    assert trees.probabilities(np.zeros((0, 2))).tolist() == []
+
+
+def test_files_too_many_to_broadcast_are_imported_without_shuffling_each_line(spark, event_log, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_FILES", 5)
+    lines = [(file + 1, f"{file:010}", team) for file in range(12) for team in range(500)]
+    texts = ("GAME_ID,TEAM_ID" + "".join(f"\n{file},{team}" for team in range(500)) for file in range(12))
+    files = [(number, "team_box_scores", text) for number, text in enumerate(texts)]
+    deliveries.unpack_texts(frame(spark, schemas.CSV_FILES, files), str(tmp_path / "delivered"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), task_metrics(spark, event_log) as stages:
+        stored, _ = deliveries.import_folders(spark, str(tmp_path / "delivered"), str(tmp_path / "typed"))
+    ordered = accepted(stored).orderBy(deliveries.FILE_ORDER).select("file_id", "game_id", "team_id")
+    assert [tuple(row) for row in ordered.collect()] == lines
+    tasks = (task for own in stages.values() for task in own)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < len(lines) / 10
+
+
+def test_file_names_are_not_rewritten_for_every_comparison_of_their_sort(spark, event_log, tmp_path):
+    folder = tmp_path / "delivered" / "team_box_scores"
+    folder.mkdir(parents=True)
+    for number in (100, 9, 10):
+        (folder / f"{number}.csv").write_text(f"GAME_ID,TEAM_ID\n1,{number}")
+    with task_metrics(spark, event_log):
+        start = Path(event_log.name).stat().st_size
+        stored, _ = deliveries.import_folders(spark, str(folder.parent), str(tmp_path / "typed"))
+    with open(event_log.name, "rb") as events:
+        events.seek(start)
+        plans = events.read()
+    assert b"Sort [" in plans and b"Sort [regexp_replace" not in plans
+    assert rows_of(accepted(stored), "file_id", "team_id") == [(1, 9), (2, 10), (3, 100)]
