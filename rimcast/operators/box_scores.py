Shuffle less in player_team_stints

Symptom: player_team_stints wrote and read 356 MB of shuffle for 47 MB of input.
Evidence: The box scores were shuffled four times: 148 MB to pick revisions, with four rates that stints never use, 65 MB to meet their games, 22 MB to count group sizes and 92 MB to order them.
Fix: Move them only twice, with the columns that stints need. The game join and the choice of revisions share a shuffle, which Spark still splits for a hot game, and group sizes are screened in hash buckets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 657 -> 633 s, shuffle 4.25 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.16 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 2846 -> 2127 s, shuffle 27.81 -> 11.92 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 0.95 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 1140 -> 887 s, shuffle 7.59 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.18 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 679 -> 679 MB.

@@ -1,5 +1,7 @@
 """Choosing among the copies, revisions and repeated fetches of box scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ def normalized(box_scores: DataFrame) -> DataFrame:
     return with_padded_ids(box_scores).withColumns(all_finite(doubles))
 
 
-def latest_revisions(player_box_scores: DataFrame, games: DataFrame | None = None) -> DataFrame:
+def latest_revisions(
+    player_box_scores: DataFrame, games: DataFrame | None = None, values: Sequence[str] = COMPARED
+) -> DataFrame:
     """The last-loaded row of each game and player, and the number of ``copies`` that it stands for.
 
     ``games``, with one row per game, adds its columns. It is joined first, so that one shuffle serves both steps.
+    ``values`` are the ``COMPARED`` columns that are needed. Those after them cannot change them, and are left out.
     """
-    rows = normalized(player_box_scores).select(*GAME_PLAYER, "loaded_at", *COMPARED)
+    order = ["loaded_at", *COMPARED[: max(map(COMPARED.index, values)) + 1]]
+    rows = normalized(player_box_scores).select(*GAME_PLAYER, *order)
     if games is not None:
         rows = rows.join(games, "game_id", "left")
-    return last_per_key(rows, GAME_PLAYER, ["loaded_at", *COMPARED], F.count("*").alias("copies")).drop("loaded_at")
+    return last_per_key(rows, GAME_PLAYER, order, F.count("*").alias("copies")).drop("loaded_at")
 
 
 def first_payloads(rows: DataFrame) -> DataFrame:

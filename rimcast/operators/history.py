@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.functions.calendar import leading_date
-from rimcast.operators.box_scores import latest_revisions
+from rimcast.operators.box_scores import GAME_PLAYER, latest_revisions
 from rimcast.operators.games import first_logged
 from rimcast.operators.relational import first_per_key, join_apart, last_per_key
 from rimcast.operators.running import number_runs
-from rimcast.runtime import materialize
+from rimcast.runtime import materialize, splitting_hot_keys
 from rimcast.schemas import PLAYER_SEASON, PLAYER_TOTALS
 
 TRACKED = {name: kind for name, kind in PLAYER_TOTALS.columns.items() if name not in PLAYER_SEASON}
@@ -35,8 +35,11 @@ def team_stints(player_box_scores: DataFrame, logs: DataFrame, player_totals: Da
     """
     firsts = first_logged(logs.select("game_id", "game_date", "season", "row_ord"))
     dated = firsts.select("game_id", "season", leading_date().alias("game_date")).where("game_date IS NOT NULL")
-    lines = latest_revisions(player_box_scores).select("game_id", "player_id", "team_id", "poss")
-    runs = number_runs(join_apart(lines, dated, ["game_id"]), PLAYER_SEASON, ["game_date", "game_id"], ["team_id"])
+    # As a checkpoint, the games let Spark split a hot one in the join.
+    latest = latest_revisions(player_box_scores, materialize(dated).hint("shuffle_hash"), ["team_id", "poss"])
+    lines = latest.select("season", *GAME_PLAYER, "poss", "team_id", "game_date").where("game_date IS NOT NULL")
+    with splitting_hot_keys(lines.sparkSession):
+        runs = number_runs(lines, PLAYER_SEASON, ["game_date", "game_id"], ["team_id"])
     stints = runs.groupBy(*PLAYER_SEASON, F.col("run_no").cast("int").alias("stint_no"), "team_id").agg(
         F.min("game_date").alias("first_date"),
         F.max("game_date").alias("last_date"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimcast.operators.numbering import number_rows
 from rimcast.operators.relational import stack
-from rimcast.runtime import materialize
+from rimcast.runtime import broadcast_summary, materialize
 
 PIECE_ROWS = 100_000
 
@@ -44,10 +44,12 @@ def number_runs(
 
     def numbered(some: DataFrame, groups: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*order)
-        marked = some.withColumn("run_no", (~value.eqNullSafe(F.lag(value).over(window))).cast("int"))
+        # Lagging the struct would make Spark shuffle it beside the columns that it repeats.
+        before = F.struct(*(F.lag(name).over(window).alias(name) for name in values))
+        marked = some.withColumn("run_no", ((F.row_number().over(window) == 1) | (value != before)).cast("int"))
         return marked.withColumn("run_no", F.sum("run_no").over(window.rowsBetween(Window.unboundedPreceding, 0)))
 
-    large = rows.groupBy(*keys).count().where(F.col("count") > piece_rows).drop("count")
+    large = _large_groups(rows, keys, piece_rows)
     if large.isEmpty():
         return numbered(rows, keys)
     pieces = materialize(numbered(_cut(rows, materialize(large), order, piece_rows), piece))
@@ -61,6 +63,18 @@ def number_runs(
     return pieces.join(shifts, piece).selectExpr(*rows.columns, "run_no + shift AS run_no")
 
 
+def _large_groups(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """The keys of the groups with more than ``piece_rows`` rows.
+
+    Counting every group shuffles nearly a row for each row. So they are first counted together, in buckets that
+    average a quarter of the limit, and one by one only where a bucket is over it.
+    """
+    bucket, is_large = F.pmod(F.xxhash64(*keys), 4 * rows.count() // piece_rows + 1), F.col("count") > piece_rows
+    crowded = broadcast_summary(rows.groupBy(bucket.alias("_bucket")).count().where(is_large).drop("count"))
+    suspects = rows.join(crowded, bucket == F.col("_bucket"), "left_semi")
+    return suspects.groupBy(*keys).count().where(is_large).drop("count")
+
+
 def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, span: int) -> DataFrame:
     """Add the count and sum so far, and the ``recent`` values, newest first."""
     window = Window.partitionBy(*keys).orderBy(*order)

@@ -4,8 +4,9 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -20,6 +21,13 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 _MAX_ESTIMATE_DIGITS = 60
 
+# Split a join's partition from twice the median size on. Spark never splits one below its advisory size.
+_EARLY_SPLITS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "0",
+}
+
 T = TypeVar("T")
 
 _checkpoint_dir_lock = threading.Lock()
@@ -72,6 +80,23 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
 
 
+@contextmanager
+def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
+    """For what is computed within the block, Spark splits a hot join key even if the next step shares its shuffle.
+
+    That step then gets a shuffle of its own, but only if a key really is hot. A task that does both steps holds more
+    than one that only joins, so it is split sooner than by default.
+    """
+    before = {name: spark.conf.get(name) for name in _EARLY_SPLITS}
+    for name, value in _EARLY_SPLITS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def broadcast_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
     """Prepare a summary with narrow rows, such as one row per season, for joining to a large table.
 

@@ -117,6 +117,11 @@ def shuffled_bytes(metrics_by_stage):
     return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
 
+def shuffled_rows(metrics_by_stage):
+    tasks = (task for own in metrics_by_stage.values() for task in own)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def bytes_written(metrics_by_stage):
     """How much the tasks wrote to tables."""
     return sum(task["Output Metrics"]["Bytes Written"] for tasks in metrics_by_stage.values() for task in tasks)

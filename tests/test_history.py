@@ -43,6 +43,30 @@ def at(hour):
     return datetime(2023, 7, 10, hour)
 
 
+def test_stints_follow_the_latest_revision_and_leave_out_null_keys(spark):
+    logs = [(day, str(day), 7, f"2000-01-0{day}", "1999-00") for day in (1, 2, 3)]
+    logs += [(4, "4", 7, "2000-01-04", None), (5, None, 7, "2000-01-05", "1999-00"), (6, "01", 7, "2001-01-01", "x")]
+    columns = ("game_id", "player_id", "loaded_at", "team_id", "poss", "pace")
+    lines = [
+        ("1", 1, at(1), 9, 99.0),
+        ("01", 1, at(2), None, 10.0),
+        ("2", 1, at(1), 7, 99.0),
+        ("2", 1, at(1), 8, 20.0, 99.0),
+        ("2", 1, at(1), 8, 30.0, 1.0),
+        ("3", 1, None, 9, 99.0),
+        ("3", 1, at(1), 8, float("nan")),
+        (None, 1, at(1), 9, 99.0),
+        ("4", 1, at(1), 7, 5.0),
+        ("1", None, at(1), 7, 5.0),
+    ]
+    boxes = frame(spark, schemas.PLAYER_BOX_SCORES, [dict(zip(columns, line)) for line in lines * 2])
+    totals = frame(spark, schemas.PLAYER_TOTALS, [(1, "1999-00", "Al", 8)])
+    assert rows_of(team_stints(boxes, frame(spark, schemas.GAME_LOGS, logs), totals).drop("season")) == [
+        (1, 1, None, date(2000, 1, 1), date(2000, 1, 1), 1, 10.0, 0.25, None),
+        (1, 2, 8, date(2000, 1, 2), date(2000, 1, 3), 2, 30.0, 0.75, True),
+    ]
+
+
 def fetch(payload_id, hour, pts, reb=None):
     body = response((["PLAYER_ID", "TEAM_ID", "PTS", "REB"], [[1, 7, pts, reb]]))
     return payload_id, "player_totals", "1999-00", "Pre All-Star", at(hour), body
