Shuffle less in player_rolling_form

Symptom: player_rolling_form wrote and read 287 MB of shuffle for 39 MB of input.
Evidence: The box scores were shuffled four times: 148 MB to pick revisions, with five columns that only break ties, 53 MB to meet their games, 17 MB to count group sizes and 60 MB to order them.
Fix: Move them only twice, with pie as their only value. The game join and the choice of revisions share a shuffle, only revisions that really tie are read again in full, and group sizes are screened in hash buckets. running_means now leaves checkpointing its input to the caller.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 498 -> 407 s, shuffle 3.31 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.50 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 1995 -> 1927 s, shuffle 21.01 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 3.00 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 722 -> 810 s, shuffle 6.00 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 537 -> 403 MB.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.numbers import all_finite
 from rimcast.operators.games import with_padded_ids
-from rimcast.operators.relational import derive, first_per_key, last_per_key
+from rimcast.operators.relational import derive, first_per_key, last_per_key, screen, stack
+from rimcast.runtime import materialize
 from rimcast.schemas import PLAYER_RATES
 
 GAME_PLAYER = ["game_id", "player_id"]
@@ -23,18 +24,34 @@ def normalized(box_scores: DataFrame) -> DataFrame:
 
 
 def latest_revisions(
-    player_box_scores: DataFrame, games: DataFrame | None = None, values: Sequence[str] = COMPARED
+    player_box_scores: DataFrame, games: DataFrame | None = None, values: Sequence[str] = COMPARED, how: str = "left"
 ) -> DataFrame:
     """The last-loaded row of each game and player, and the number of ``copies`` that it stands for.
 
-    ``games``, with one row per game, adds its columns. It is joined first, so that one shuffle serves both steps.
-    ``values`` are the ``COMPARED`` columns that are needed. Those after them cannot change them, and are left out.
+    ``games``, with one row per game, adds its columns by a join of the kind ``how``. That comes first, so that one
+    shuffle serves both steps. Of the ``COMPARED`` columns, only the ``values`` are shuffled and returned. If they skip
+    a column that breaks ties, the work is done now, and the tied rows are then read again in full.
     """
-    order = ["loaded_at", *COMPARED[: max(map(COMPARED.index, values)) + 1]]
-    rows = normalized(player_box_scores).select(*GAME_PLAYER, *order)
+    whole = normalized(player_box_scores).select(*GAME_PLAYER, "loaded_at", *COMPARED)
+    order, copies = ["loaded_at", *values], F.count("*").alias("copies")
+    rows = whole.select(*GAME_PLAYER, *order)
     if games is not None:
-        rows = rows.join(games, "game_id", "left")
-    return last_per_key(rows, GAME_PLAYER, order, F.count("*").alias("copies")).drop("loaded_at")
+        rows = rows.join(games, "game_id", how)
+    if tuple(values) == COMPARED[: len(values)]:
+        return last_per_key(rows, GAME_PLAYER, order, copies).drop("loaded_at")
+    # A tie matters only if ranking the last load's values the other way round picks another row.
+    reverse = F.struct("loaded_at", *(F.expr(f"coalesce(-double({name}), double('inf')) AS {name}") for name in values))
+    highest = last_per_key(rows, GAME_PLAYER, order, copies, F.max(reverse).alias("lowest"))
+    marked = highest.withColumn("tied", reverse != F.col("lowest")).drop("loaded_at", "lowest")
+    return _break_ties(materialize(marked), whole, values).drop("tied")
+
+
+def _break_ties(latest: DataFrame, whole: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``latest``, with the ``values`` of its ``tied`` rows chosen anew by all columns of the ``whole`` box scores."""
+    tied, key = materialize(latest.where("tied").drop(*values)), F.struct(*GAME_PLAYER)
+    winners = last_per_key(screen(whole, tied, GAME_PLAYER), GAME_PLAYER, ["loaded_at", *COMPARED])
+    settled = tied.join(winners.select(key.alias("key"), *values), key == F.col("key")).drop("key")
+    return stack([latest.where("NOT tied"), materialize(settled)])
 
 
 def first_payloads(rows: DataFrame) -> DataFrame:

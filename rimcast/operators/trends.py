@@ -9,6 +9,7 @@ from rimcast.functions.calendar import season_label
 from rimcast.operators.box_scores import latest_revisions
 from rimcast.operators.relational import top_per_group
 from rimcast.operators.running import running_means
+from rimcast.runtime import materialize, splitting_hot_keys
 from rimcast.schemas import PLAYER_SEASON, TEAM_SEASON
 
 FORM_GAMES = 5
@@ -79,10 +80,13 @@ def rolling_form(player_box_scores: DataFrame, games: DataFrame) -> DataFrame:
 
     ``games`` has one row per game, and the players of both its teams count.
     """
-    dated = games.where("game_date IS NOT NULL").select("game_id", "season", "game_date")
-    played = latest_revisions(player_box_scores).where("pie IS NOT NULL").join(dated, "game_id")
+    # As a checkpoint, the games let Spark split a hot one in the join.
+    dated = materialize(games.where("game_date IS NOT NULL").select("game_id", "season", "game_date"))
+    with splitting_hot_keys(games.sparkSession):
+        latest = latest_revisions(player_box_scores, dated.hint("shuffle_hash"), ["pie"], "inner")
+    played = latest.where("pie IS NOT NULL").select("game_id", "season", "player_id", "pie", "game_date")
+    form = running_means(played, PLAYER_SEASON, ["game_date", "game_id"], "pie", FORM_GAMES)
     columns = ("player_id", "game_id", "season", "game_date")
-    form = running_means(played.select(*columns, "pie"), PLAYER_SEASON, ["game_date", "game_id"], "pie", FORM_GAMES)
     return form.selectExpr(
         *columns, "int(position) AS game_no", "pie", "moving_mean AS pie_last5", "mean_so_far AS pie_to_date"
     )

@@ -5,6 +5,7 @@ import math
 import random
 import statistics as plain_statistics
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rimcast import schemas
 from rimcast.operators import neighbours, numbering, pace, relational, statistics
+from rimcast.operators.box_scores import latest_revisions
 from rimcast.operators.leaf_search import nearest_pairs
 from rimcast.operators.neighbours import Space, nearest_neighbours
 from rimcast.operators.running import running_means
@@ -35,6 +37,16 @@ def test_one_row_per_key_is_taken_whole(spark):
     assert_same_rows(rows_of(first), [("unversioned", "a", None, 3), ("x", None, 1, 1)])
 
 
+@pytest.mark.parametrize("values", [["team_id", "poss"], ["pie"], ["usg_pct", "team_id"]], ids="+".join)
+def test_the_latest_revision_is_the_same_whichever_values_are_asked_for(spark, values):
+    rng, rates = random.Random(1), [None, math.nan, -1.0, 0.0, 2.0]
+    keys = [[None, *map(str, range(20))], [None, 7, 8], [None, *range(20)]]
+    choices = [*keys, *[rates] * len(schemas.PLAYER_RATES), [None], [None, datetime(2000, 1, 1), datetime(2000, 1, 2)]]
+    boxes = frame(spark, schemas.PLAYER_BOX_SCORES, [tuple(map(rng.choice, choices)) for _ in range(1500)])
+    narrow = latest_revisions(boxes, values=values)
+    assert rows_of(narrow) == rows_of(latest_revisions(boxes), "game_id", "player_id", *values, "copies")
+
+
 def test_joins_and_unions_align_columns_by_name(spark):
     left = frame(spark, {"id": "int", "team": "string"}, [(1, "left"), (2, "alone")])
     right = frame(spark, {"team": "string", "id": "int", "pie": "double"}, [("right", 1, 0.5)])

@@ -1,5 +1,7 @@
 """Reports on a few rows whose answers were worked out by hand."""
 
+from datetime import date, datetime
+
 import pytest
 
 from rimcast import schemas
@@ -56,6 +58,29 @@ def test_teams_sum_their_win_shares_beside_their_record(spark, training):
     assert rows_of(teams) == [(7, FIRST, 2, 6.0, 1, 5, 2), (9, FIRST, 1, None, None, 0, 0)]
 
 
+def test_form_breaks_ties_by_the_other_rates_and_keeps_null_players_and_seasons(spark):
+    early, late = datetime(2000, 2, 1), datetime(2000, 2, 2)
+    listed = [(f"{day:010d}", 7, date(2000, 1, day), FIRST) for day in (1, 2, 3, 4)]
+    listed += [("0000000005", 7, date(2000, 1, 5), None), ("0000000006", 7, None, FIRST), (None, *listed[0][1:])]
+    lines = [
+        *[("1", 1, early, 9.0, 0.9), ("01", 1, late, 1.0, 0.25), ("1", 1, None, 9.0, 0.9)],
+        *[("2", 1, late, 1.0, 0.9), ("2", 1, late, 2.0, 0.75)],
+        *[("3", 1, late, 1.0, 0.9), ("3", 1, late, 2.0, None)],
+        *[("4", 1, early, 1.0, 0.9), ("4", 1, late, 1.0, float("nan"))],
+        *[("1", None, None, None, 0.9), ("1", None, None, 1.0, 0.5)],
+        *[(game, 1, late, 1.0, 0.125) for game in ("5", "6", "unlisted", None)],
+    ]
+    boxes = [dict(zip(("game_id", "player_id", "loaded_at", "poss", "pie"), line)) for line in lines * 2]
+    games = frame(spark, schemas.CLEANED_GAME_LOGS, listed)
+    assert rows_of(trends.rolling_form(frame(spark, schemas.PLAYER_BOX_SCORES, boxes), games).drop("game_date")) == [
+        (1, "0000000001", FIRST, 1, 0.25, 0.25, 0.25),
+        (1, "0000000002", FIRST, 2, 0.75, 0.5, 0.5),
+        (1, "0000000005", None, 1, 0.125, 0.125, 0.125),
+        (None, "0000000001", FIRST, 1, 0.5, 0.5, 0.5),
+    ]
+    assert trends.rolling_form(frame(spark, schemas.PLAYER_BOX_SCORES, []), games).isEmpty()
+
+
 def test_a_rule_takes_as_many_players_as_were_selected(training):
     measured = rule_baselines(training.where("season_year = 2000"), ["pts", "ws"])
     assert_same_rows(rows_of(measured), [(FIRST, "pts", 3, 1, 0, 0.0, 1 / 3), (FIRST, "ws", 3, 1, 1, 1.0, 1.0)])

@@ -3,7 +3,10 @@
 import pytest
 
 from rimcast import runtime, schemas
+from rimcast.operators.games import clean_games
 from rimcast.operators.history import team_stints
+from rimcast.operators.trends import rolling_form
+from rimcast.settings import DEFAULTS
 from tests.support import configured, frame, shuffled_bytes, shuffled_rows, task_metrics
 from tests.test_skew import AT_SCALE, ROWS, assert_evenly_shuffled
 
@@ -34,6 +37,10 @@ def stints(spark, boxes):
     return team_stints(boxes, logs(spark), frame(spark, schemas.PLAYER_TOTALS, [(1, "1999-00", "Al", 1)]))
 
 
+def form(spark, boxes):
+    return rolling_form(boxes, clean_games(logs(spark), DEFAULTS.window))
+
+
 def measured(spark, event_log, report, **columns):
     boxes = box_scores(spark, **columns)
     with task_metrics(spark, event_log) as metrics:
@@ -41,19 +48,19 @@ def measured(spark, event_log, report, **columns):
     return metrics
 
 
-@pytest.mark.parametrize("report", [stints])
+@pytest.mark.parametrize("report", [stints, form])
 def test_a_report_shuffles_box_scores_once_by_game_and_once_by_player(spark, event_log, report):
     assert shuffled_rows(measured(spark, event_log, report)) < 2.4 * ROWS
 
 
-@pytest.mark.parametrize("report", [stints])
+@pytest.mark.parametrize("report", [stints, form])
 def test_a_report_does_not_shuffle_rates_that_it_does_not_show(spark, event_log, report):
     blank = measured(spark, event_log, report, pace="0", ts_pct="0", usg_pct="0")
     assert shuffled_bytes(measured(spark, event_log, report)) < 1.05 * shuffled_bytes(blank)
 
 
 @pytest.mark.parametrize("player_id", ["id", "IF(id % 3 = 0, 0, id)"], ids=["many players", "many revisions"])
-@pytest.mark.parametrize("report", [stints])
+@pytest.mark.parametrize("report", [stints, form])
 def test_a_report_spreads_a_hot_game_over_tasks(spark, event_log, report, player_id):
     hot_game = "IF(id % 3 = 0, 0, id DIV 12)"
     assert_evenly_shuffled(measured(spark, event_log, report, game_id=hot_game, player_id=player_id))
