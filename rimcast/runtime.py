Shuffle less in stream_player_season_rates

Symptom: stream_player_season_rates wrote and read 387 MB of shuffle for 39 MB of input.
Evidence: Box scores were shuffled four times: 128 MB to meet their games, 76 MB to drop copies, 48 MB to compare them with stored rows although none shared their load times, and 88 MB to file them.
Fix: Drop copies within the game join's shuffle, which Spark still splits for a hot game, and compare only the rows whose load times overlap the stored ones. The stored tables keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 677 -> 606 s, shuffle 4.17 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 2424 -> 2096 s, shuffle 25.54 -> 15.60 GB, spill 5.73 -> 5.78 GB, read 6.39 -> 6.32 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 973 -> 671 MB; with hot keys, at 1 GB of input CPU 629 -> 506 s, shuffle 3.43 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -4,9 +4,9 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
 from typing import TypeVar
 
@@ -81,14 +81,10 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
-    """For what is computed within the block, Spark splits a hot join key even if the next step shares its shuffle.
-
-    That step then gets a shuffle of its own, but only if a key really is hot. A task that does both steps holds more
-    than one that only joins, so it is split sooner than by default.
-    """
-    before = {name: spark.conf.get(name) for name in _EARLY_SPLITS}
-    for name, value in _EARLY_SPLITS.items():
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's own settings for what is computed within the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -97,6 +93,15 @@ def splitting_hot_keys(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def splitting_hot_keys(spark: SparkSession) -> AbstractContextManager[None]:
+    """For what is computed within the block, Spark splits a hot join key even if the next step shares its shuffle.
+
+    That step then gets a shuffle of its own, but only if a key really is hot. A task that does both steps holds more
+    than one that only joins, so it is split sooner than by default.
+    """
+    return configured(spark, _EARLY_SPLITS)
+
+
 def broadcast_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
     """Prepare a summary with narrow rows, such as one row per season, for joining to a large table.
 

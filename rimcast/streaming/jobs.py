@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rimcast import schemas
 from rimcast.functions.calendar import dated_within, leading_date
 from rimcast.operators import box_scores, games, labels, rates
-from rimcast.runtime import materialize
+from rimcast.operators.relational import stack
+from rimcast.runtime import configured, materialize, splitting_hot_keys
 from rimcast.settings import DEFAULTS, RATE_FEATURES, GameWindow, LabelYears, SeasonRange
 from rimcast.sources import pages, payloads
 from rimcast.sources.layered import LayeredTable
@@ -31,6 +32,9 @@ FILES_PER_BATCH, BUCKETS = DEFAULTS.streams.files_per_batch, DEFAULTS.streams.bu
 # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+# Join without sorting where Spark finds all partitions of one side within its default advisory size.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 _COUNTED_COLUMNS = schemas.PLAYER_BOX_SCORES.columns | {"season": "string"}
 _SUMS = {
     "box_rows": "bigint",
@@ -101,17 +105,18 @@ def rate_averager(player_box_scores: DataFrame, game_list: DataFrame, folder: st
     rather than in Spark's state, which would grow without bound on the executors. The averages are stored as sums
     and counts, each delta marked with the last commit of counted rows that it covers, so none is added twice.
     """
-    spark, whole_row = player_box_scores.sparkSession, F.struct(*_COUNTED_COLUMNS)
+    spark = player_box_scores.sparkSession
     bucket, summed = _bucket("player_id", buckets), {"player_id": "bigint", "season": "string"} | _SUMS
     filed = F.concat_ws("_", "season", bucket)
     seen = LayeredTable.at(spark, f"{folder}/counted_rows.parquet", _COUNTED_COLUMNS, filed, lambda rows: rows)
     sums = LayeredTable.at(spark, f"{folder}/player_season_sums.parquet", summed, bucket, _add_up)
 
     def update(batch: DataFrame) -> None:
-        counted = rates.counted_rows(box_scores.normalized(batch), game_list).select(whole_row.alias("row"))
-        arrived = materialize(counted.distinct().select("row.*"))
-        known = seen.near(arrived).where(_within_range_of(arrived, "loaded_at")).select(whole_row.alias("known"))
-        seen.add(arrived.join(known, whole_row == F.col("known"), "left_anti"), compact=False)
+        counted = rates.counted_rows(box_scores.normalized(batch), game_list)
+        # Copies agree in game and team, so the join's shuffle also serves to drop them.
+        with splitting_hot_keys(batch.sparkSession), configured(batch.sparkSession, _HASH_JOINS):
+            arrived = materialize(counted.groupBy(*_COUNTED_COLUMNS).count().drop("count"))
+        seen.add(_new_rows(arrived, seen.near(arrived), "loaded_at"), compact=False)
         unsummed = seen.deltas.read(after_commit=sums.deltas.manifest().mark)
         parts = {f"{name}_sum": F.col(name) for name in RATE_FEATURES} | {"box_rows": F.lit(1)}
         parts |= {f"{name}_count": F.isnotnull(name).cast("int") for name in RATE_FEATURES}
@@ -159,6 +164,15 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*schemas.PLAYER_SEASON).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def _new_rows(arrived: DataFrame, stored: DataFrame, timestamp: str) -> DataFrame:
+    """The ``arrived`` rows that are not ``stored``. Only those from the time span that both cover are shuffled."""
+    known, whole_row = stored.where(_within_range_of(arrived, timestamp)), F.struct(*arrived.columns)
+    may_repeat = F.coalesce(_within_range_of(known, timestamp), F.lit(False))
+    packed = known.select(whole_row.alias("known"))
+    compared = arrived.where(may_repeat).join(packed, whole_row == F.col("known"), "left_anti")
+    return stack([arrived.where(~may_repeat), compared])
+
+
 def _within_range_of(rows: DataFrame, timestamp: str) -> Column:
     """A test that every copy of one of the ``rows`` passes, and by which Parquet skips the files of other times."""
     ends = rows.agg(F.min(timestamp).cast("string"), F.max(timestamp).cast("string")).first()

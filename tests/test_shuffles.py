@@ -7,7 +7,8 @@ from rimcast.operators.games import clean_games
 from rimcast.operators.history import team_stints
 from rimcast.operators.trends import rolling_form
 from rimcast.settings import DEFAULTS
-from tests.support import configured, frame, shuffled_bytes, shuffled_rows, task_metrics
+from rimcast.streaming.jobs import rate_averager
+from tests.support import configured, frame, rows_of, shuffled_bytes, shuffled_rows, task_metrics
 from tests.test_skew import AT_SCALE, ROWS, assert_evenly_shuffled
 
 PLAYERS = 2_003
@@ -66,6 +67,17 @@ def test_a_report_spreads_a_hot_game_over_tasks(spark, event_log, report, player
     assert_evenly_shuffled(measured(spark, event_log, report, game_id=hot_game, player_id=player_id))
 
 
+def test_a_stream_shuffles_newly_loaded_box_scores_once_by_game_and_once_by_folder(spark, event_log, tmp_path):
+    earlier, later = box_scores(spark), box_scores(spark, loaded_at="'2000-01-03'")
+    job = rate_averager(earlier, runtime.materialize(logs(spark)), str(tmp_path))
+    job.store_batch(earlier)
+    with task_metrics(spark, event_log) as metrics:
+        job.store_batch(later.union(earlier.where("player_id = 1")))
+    # The redelivered rows have the stored ones of their time shuffled as well.
+    assert shuffled_rows(metrics) < (2.4 + 1) * ROWS
+    assert rows_of(job.read().selectExpr("sum(box_rows)")) == [(2 * ROWS,)]
+
+
 def test_splitting_hot_keys_leaves_the_session_as_it_was(spark):
     with pytest.raises(InterruptedError), runtime.splitting_hot_keys(spark):
         raise InterruptedError

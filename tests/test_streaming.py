@@ -4,7 +4,7 @@ import os
 import random
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -166,6 +166,25 @@ def test_a_small_or_redelivered_batch_of_box_scores_touches_only_its_bucket(spar
     assert Counter(path.parts[0] for path in before ^ data_files(tmp_path)) == dict.fromkeys(RATE_TABLES, 1)
 
 
+def test_box_scores_count_once_whatever_load_times_their_batches_span(spark, tmp_path):
+    def line(hour, player=1, game="1", pie=0.5):
+        moment = hour and datetime(2000, 1, 1, hour, microsecond=1)
+        return dict(game_id=game, team_id=1, player_id=player, pie=pie, loaded_at=moment)
+
+    batches = [
+        [line(None), line(None, player=None, pie=None)],
+        [line(3), line(5), line(5), line(None), line(3, game=None)],
+        [],
+        [*map(line, (2, 3, 4, 6)), line(5, game="01"), line(5, pie=4.0), line(None, player=None, pie=float("nan"))],
+        [line(None), line(None, pie=1.0)],
+    ]
+    games = frame(spark, schemas.CLEANED_GAME_LOGS, [dict(game_id="0000000001", team_id=1, season="1999-00")])
+    job = jobs.rate_averager(frame(spark, schemas.PLAYER_BOX_SCORES, []), games, str(tmp_path))
+    for batch in batches:
+        job.store_batch(frame(spark, schemas.PLAYER_BOX_SCORES, batch))
+    assert rows_of(job.read(), "player_id", "box_rows", "pie") == [(1, 8, 1.0), (None, 1, None)]
+
+
 def keyed_job(spark, name, keys, folder):
     """A job whose input has one row for each of a range of keys."""
     keys = spark.range(keys.start, keys.stop, keys.step).withColumn("code", F.hex(F.xxhash64("id")))
